@@ -28,7 +28,9 @@ AREAS: dict[str, list[Job]] = {
         feeds.build_roster,
         feeds.ingest_box_scores,
         feeds.resume_box_score_ingest,
+        fields.flatten_all_fields,
         files.csv_scan,
+        files.load_stat_files,
         files.infer_csv_types,
         files.normalize_stat_files,
     ],
@@ -71,6 +73,7 @@ AREAS: dict[str, list[Job]] = {
     ],
     "Games": [
         features.game_features,
+        features.leak_free_game_features,
         features.join_home_team,
         features.join_player_games,
         features.running_team_records,
@@ -117,6 +120,7 @@ AREAS: dict[str, list[Job]] = {
         forecasts.next_game_points_model,
         forecasts.home_win_classifier,
         forecasts.team_score_model,
+        forecasts.predict_upcoming_games,
         end_to_end.pages_to_predictions,
     ],
     "Streaming": [

@@ -19,7 +19,7 @@ from matchframe import schemas
 _SHARED = {path.stem: path for path in sorted(Path(__file__).parent.glob("*.sql"))}
 
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
-_ZONE = f"(Z| UTC|[+-]{_CLOCK})"
+_ZONE = "(Z| UTC|[+-](18:00|(0[0-9]|1[0-7]):[0-5][0-9]))"
 _DATE = rf"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ]{_CLOCK}:[0-5][0-9](\.[0-9]{{1,6}})?{_ZONE}?)?"
 _WALL_TIME = f"""CASE WHEN regexp_full_match(#, '{_DATE}') AND # NOT LIKE '0000%'
     THEN TRY_CAST(regexp_replace(#, '{_ZONE}$', '') AS TIMESTAMP) END"""
@@ -35,9 +35,11 @@ _READERS = {
 def sql_definition(job: Callable) -> str | None:
     """One self-contained query for a job's result; None if the result is left open."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    query = path.read_text()
+    return self_contained(path.read_text()) if path.exists() else None
+
+
+def self_contained(query: str) -> str:
+    """The query with all shorthands written out."""
     tables = [f"{name} AS (\n{text})" for name, text in _shared_tables(query).items()]
     return _expand(f"WITH {', '.join(tables)}\nSELECT * FROM (\n{query})" if tables else query)
 

@@ -1,13 +1,14 @@
 """Reading date text.
 
 A date is readable if it is a real day, `YYYY-MM-DD`, optionally followed by a time of day, a
-fraction of a second and a zone (`Z`, ` UTC` or an offset). Everything else reads as null.
+fraction of a second and a zone: `Z`, ` UTC` or an offset of up to 18 hours. Everything else reads
+as null. Spark's casts check the calendar and the clock but accept many more spellings, so text is
+matched against these shapes first.
 """
 
-_HOUR_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME = rf"[T ]{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?"
-_ZONE = f"(?:Z| UTC|[+-]{_HOUR_MINUTE})"
-_READABLE = rf"^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:{_TIME}{_ZONE}?)?\z"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ZONE = r"(?:Z| UTC|[+-]\d\d:\d\d)"
 
 # Options under which Spark's CSV and JSON writers keep microseconds.
 EXACT_TIMESTAMP_FORMATS = {
@@ -16,31 +17,19 @@ EXACT_TIMESTAMP_FORMATS = {
 }
 
 
-def _has_offset(text: str) -> str:
-    return f"(octet_length({text}) > 10 AND substr({text}, -6, 1) IN ('+', '-'))"
-
-
-def _without_zone(text: str) -> str:
-    return f"IF({_has_offset(text)}, left({text}, octet_length({text}) - 6), rtrim('Z UTC', {text}))"
-
-
-def _if_readable(text: str, value: str) -> str:
-    return f"IF({text} RLIKE r'{_READABLE}', {value}, NULL)"
-
-
 def wall_time(text: str) -> str:
     """The time on the local clock, as a `timestamp_ntz`: the zone is dropped, not applied."""
-    return _if_readable(text, f"try_cast({_without_zone(text)} AS TIMESTAMP_NTZ)")
+    readable = rf"{text} RLIKE r'^{_DAY}(?:{_TIME}{_ZONE}?)?\z'"
+    return f"IF({readable}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
 def instant(text: str) -> str:
     """The moment that the text names. No time means midnight, and no zone means UTC."""
-    suffix = f"IF(octet_length({text}) = 10, 'T00:00:00Z', 'Z')"
-    as_if_utc = f"try_cast(concat({_without_zone(text)}, {suffix}) AS TIMESTAMP_LTZ)"
-    sign = f"IF(substr({text}, -6, 1) = '-', -1, 1)"
-    minutes = f"try_cast(substr({text}, -5, 2) AS INT) * 60 + try_cast(substr({text}, -2) AS INT)"
-    offset = f"IF({_has_offset(text)}, {sign} * ({minutes}) * 60000000L, 0L)"
-    return _if_readable(text, f"timestamp_micros(unix_micros({as_if_utc}) - {offset})")
+    with_zone = rf"""
+        CASE WHEN {text} RLIKE r'^{_DAY}{_TIME}{_ZONE}\z' THEN {text}
+             WHEN {text} RLIKE r'^{_DAY}(?:{_TIME})?\z'
+             THEN {text} || IF(octet_length({text}) = 10, 'T00:00:00Z', 'Z') END"""
+    return f"try_cast({with_zone} AS TIMESTAMP_LTZ)"
 
 
 def utc_year(moment: str) -> str:

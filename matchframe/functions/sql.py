@@ -1,6 +1,6 @@
 """Names and constants as SQL text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def quoted(name: str) -> str:
@@ -13,11 +13,28 @@ def listed(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def string(value: str) -> str:
+    """A text constant."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def double(value: float | None) -> str:
     """A constant that reads back as exactly the same double."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def key_hash(keys: Sequence[str]) -> str:
+    """One number for a row's key, whatever the types of its columns; 0 without any."""
+    return f"xxhash64({listed(keys)})" if keys else "0L"
+
+
+def looked_up(value: str, table: Mapping[int, int], default: int) -> str:
+    """The table's entry for a number, or the default. Only numbers in the table pay for a search."""
+    numbers = ", ".join(f"{number}L" for number in table)
+    entries = ", ".join(f"{number}L, {entry}" for number, entry in table.items())
+    return f"IF({value} IN ({numbers}), map({entries})[{value}], {default})" if table else str(default)
+
+
 def holds(condition: str) -> str:
     """True where the condition is true, false where it is false or unknown."""
     return f"coalesce({condition}, false)"

@@ -96,12 +96,12 @@ class TrainingState:
 
 def run_batches(
     state: TrainingState, inputs: np.ndarray, targets: np.ndarray, batch_size: int, rate: float
-) -> tuple[TrainingState, float]:
-    """Take one step per consecutive batch; return the new state and the mean batch loss."""
+) -> tuple[TrainingState, list[float]]:
+    """Take one step per consecutive batch; return the new state and each batch's loss."""
     biased, losses = with_bias_input(inputs), []
     for start in range(0, len(targets), batch_size):
         batch = slice(start, start + batch_size)
         loss, gradient = state.network.loss_and_gradient(biased[batch], targets[batch])
         state = state.step(gradient, rate)
         losses.append(loss)
-    return state, float(np.mean(losses))
+    return state, losses

@@ -44,13 +44,14 @@ class StatModel:
         return with_prediction(rows, self.network, [read(column) for column in self.inputs], name)
 
     def predict_players(
-        self, rows: DataFrame, questions: DataFrame, order: Sequence[str] = ("row_no",)
+        self, rows: DataFrame, questions: DataFrame, order: Sequence[str] = ("row_no",), keep: Sequence[str] = ()
     ) -> DataFrame:
         """Answer each of `lookups.player_questions` with the named player's first row, scored.
 
-        A name that nobody has gets no answer.
+        An answer holds that row's `order`, `keep` and input columns. A name that nobody has gets none.
         """
-        answers = self.transform(first_row_per_name(rows, questions, order))
+        candidates = rows.select(*PLAYER_NAME, *order, *keep, *self.inputs)
+        answers = self.transform(first_row_per_name(candidates, questions, order))
         return join_summary(questions, answers, PLAYER_NAME)
 
     def save(self, spark: SparkSession, folder: str) -> None:

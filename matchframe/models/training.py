@@ -8,37 +8,22 @@ shard this is plain sequential training. Rows stay on the executors; only weight
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from matchframe import settings
-from matchframe.functions.numbers import finite
-from matchframe.functions.sql import quoted
 from matchframe.models.checkpoints import Checkpoints
-from matchframe.models.network import (
-    HIDDEN_UNITS,
-    LEARNING_RATE,
-    Network,
-    TrainingState,
-    run_batches,
-    with_bias_input,
-)
+from matchframe.models.network import HIDDEN_UNITS, LEARNING_RATE, Network, TrainingState, run_batches, with_bias_input
+from matchframe.models.shards import Shard, ShardedRows, sharded
 from matchframe.operators import splits
-from matchframe.operators.grouping import aggregate
 
 log = logging.getLogger(__name__)
 
-# Shard results are averaged in groups of this size, level by level, until one group is left.
-_FAN_IN = 64
-_SHARDS_PER_PARTITION = 4
-_SHARD_RESULT = "model string, part bigint, rows bigint, batches bigint, loss double, state array<double>"
+# Few enough rows for their hidden activations to stay in the processor's cache.
+_ROWS_PER_PRODUCT = 512
 
 
 @dataclass(frozen=True)
@@ -71,28 +56,23 @@ def train_networks(
     `keys` identify a row and seed the shuffle. Networks begin with random weights unless `start`
     gives their states. With `checkpoints`, the states are saved after every epoch, and a later call
     goes on from there and ends with exactly the weights of an unbroken run. Raises a `ValueError`
-    if a value is missing, since a single NaN would spoil every weight.
+    if a value is missing.
     """
     states = dict(start or _random_states(objectives, options))
     finished_epochs = max(0, checkpoints.table.latest_version()) if checkpoints else 0
     if finished_epochs:
         log.info("Resuming after epoch %d", finished_epochs)
         states = checkpoints.load()
-    if finished_epochs >= options.epochs or not (row_count := rows.count()):
+    if finished_epochs >= options.epochs:
         return states
 
-    shards = splits.shard_count(row_count)
-    wanted = max(settings.parallelism(rows.sparkSession), shards // _SHARDS_PER_PARTITION)
-    columns = _columns_of(objectives.values())
-    sharded = (
-        splits.assign_shards(rows, keys, shards, options.seed)
-        .selectExpr("shard", "row_hash", *_as_doubles(columns))
-        .repartitionById(min(shards, wanted), "shard")
-        .sortWithinPartitions("shard")
-    )
-    with _cached_and_checked(sharded, columns) as cached:
+    with sharded(rows, keys, _columns_of(objectives.values()), options.seed) as data:
+        if not data.row_count:
+            return states
         for epoch in range(finished_epochs + 1, options.epochs + 1):
-            states = _run_epoch(cached, shards, epoch, objectives, states, options)
+            work = partial(_train_shard, epoch=epoch, objectives=objectives, states=states, options=options)
+            sums = data.sum_over_shards(work)
+            states = {name: _average_of_shards(state, sums[name], data) for name, state in states.items()}
             for name, state in states.items():
                 log.info("%s: epoch %d, mean batch loss %.6g", name, epoch, state.losses[-1])
             if checkpoints:
@@ -102,151 +82,68 @@ def train_networks(
 
 def train_full_batch(
     rows: DataFrame,
+    keys: Sequence[str],
     objective: Objective,
     network: Network,
     steps: int,
     learning_rate: float = LEARNING_RATE,
 ) -> TrainingState:
-    """Take Adam steps along the exact gradient over all rows, so that partitioning has no effect.
-
-    The state's `losses` hold the loss before each step.
-    """
+    """Take Adam steps along the exact gradient over all rows; `losses` holds the loss before each."""
     state = TrainingState.starting_from(network)
-    columns = _columns_of([objective])
-    with _cached_and_checked(rows.selectExpr(*_as_doubles(columns)), columns) as cached:
+    with sharded(rows, keys, _columns_of([objective]), splits.SEED) as data:
+        if not data.row_count:
+            return state
         for step in range(1, steps + 1):
-            task = partial(_sum_gradients, objective=objective, network=state.network)
-            parts = cached.mapInArrow(task, "place bigint, total double")
-            totals = sorted(aggregate(parts, ["place"], {"total": "sum(total)"}).collect())
-            if not totals:
-                break
-            row_count, loss, *gradient = (total for _, total in totals)
-            log.info("Loss before step %d: %.6g", step, loss / row_count)
-            state = state.with_loss(loss / row_count)
-            state = state.step(np.array(gradient) / row_count, learning_rate)
+            sums = data.sum_over_shards(partial(_sum_gradients, objective=objective, network=state.network))
+            state = state.with_loss(sums["loss"][0] / data.row_count)
+            log.info("Loss before step %d: %.6g", step, state.losses[-1])
+            state = state.step(sums["gradient"] / data.row_count, learning_rate)
     return state
 
 
-def _random_states(
-    objectives: Mapping[str, Objective], options: TrainingOptions
-) -> dict[str, TrainingState]:
+def _random_states(objectives: Mapping[str, Objective], options: TrainingOptions) -> dict[str, TrainingState]:
     return {
-        name: TrainingState.starting_from(
-            Network.random(len(objective.inputs), options.seed, options.hidden_units)
-        )
+        name: TrainingState.starting_from(Network.random(len(objective.inputs), options.seed, options.hidden_units))
         for name, objective in objectives.items()
     }
 
 
-def _columns_of(objectives) -> list[str]:
+def _columns_of(objectives: Iterable[Objective]) -> list[str]:
     return sorted({name for objective in objectives for name in (*objective.inputs, objective.target)})
 
 
-def _as_doubles(columns: Sequence[str]) -> list[str]:
-    return [f"double({quoted(name)}) AS {quoted(name)}" for name in columns]
-
-
-@contextmanager
-def _cached_and_checked(rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while training. Lost blocks are rebuilt from their lineage."""
-    cached = rows.persist()
-    try:
-        total = " + ".join(map(quoted, columns))
-        if spoiled := cached.where(f"{finite(f'({total})')} IS NULL").count():
-            raise ValueError(f"{spoiled} training rows have missing values; fill or drop them first")
-        yield cached
-    finally:
-        cached.unpersist()
-
-
-def _run_epoch(
-    sharded: DataFrame,
-    shards: int,
-    epoch: int,
-    objectives: Mapping[str, Objective],
-    states: Mapping[str, TrainingState],
-    options: TrainingOptions,
-) -> dict[str, TrainingState]:
-    def train_shard(shard: pa.Table) -> pa.Table:
-        return _train_shard(shard, objectives, states, options)
-
-    results = (
-        sharded.selectExpr("*", f"{splits.epoch_order(str(epoch))} AS turn")
-        .groupBy("shard")
-        .applyInArrow(train_shard, _SHARD_RESULT)
-    )
-    parts = shards
-    while parts > _FAN_IN:
-        grouped = results.selectExpr("*", f"part DIV {_FAN_IN} AS bundle").groupBy("model", "bundle")
-        results, parts = grouped.applyInArrow(_average, _SHARD_RESULT), math.ceil(parts / _FAN_IN)
-    remaining = results.toArrow()
-    return {
-        name: _advance(state, _average(remaining.filter(pc.field("model") == name)), shards)
-        for name, state in states.items()
-    }
-
-
-def _matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in columns])
-
-
 def _train_shard(
-    shard: pa.Table,
+    shard: Shard,
+    epoch: int,
     objectives: Mapping[str, Objective],
     states: Mapping[str, TrainingState],
     options: TrainingOptions,
-) -> pa.Table:
-    """One epoch on one shard: a `_SHARD_RESULT` row per network."""
-    shuffled, results = shard.sort_by("turn"), []
+) -> dict[str, np.ndarray]:
+    """One epoch on one shard. Per network: batches, their summed loss, and the state times the rows."""
+    order, sums = splits.epoch_permutation(shard.row_hashes, epoch), {}
     for name, objective in objectives.items():
-        inputs, targets = _matrix(shuffled, objective.inputs), shuffled[objective.target].to_numpy()
-        state, loss = run_batches(states[name], inputs, targets, options.batch_size, options.learning_rate)
-        results.append({
-            "model": name,
-            "part": shard["shard"][0].as_py(),
-            "rows": len(shard),
-            "batches": state.steps - states[name].steps,
-            "loss": loss,
-            "state": np.concatenate([state.network.weights, state.first_moment, state.second_moment]),
-        })
-    return pa.Table.from_pylist(results)
-
-
-def _average(results: pa.Table) -> pa.Table:
-    """Merge results of one network into one. A fixed order makes the sums repeat bit for bit."""
-    ordered = results.sort_by("part")
-    rows, batches = ordered["rows"].to_numpy(), ordered["batches"].to_numpy()
-    return pa.Table.from_pylist([{
-        "model": ordered["model"][0].as_py(),
-        "part": ordered["part"][0].as_py() // _FAN_IN,
-        "rows": rows.sum(),
-        "batches": batches.sum(),
-        "loss": np.average(ordered["loss"].to_numpy(), weights=batches),
-        "state": np.average(np.stack(ordered["state"].to_numpy()), axis=0, weights=rows),
-    }])
-
-
-def _advance(state: TrainingState, averaged: pa.Table, shards: int) -> TrainingState:
-    """The state after an epoch, from the average over all its shards."""
-    (result,) = averaged.to_pylist()
-    weights, first_moment, second_moment = np.reshape(result["state"], (3, -1))
-    return TrainingState(
-        Network(state.network.width, weights),
-        first_moment,
-        second_moment,
-        state.steps + math.ceil(result["batches"] / shards),
-        (*state.losses, result["loss"]),
-    )
-
-
-def _sum_gradients(
-    batches: Iterator[pa.RecordBatch], objective: Objective, network: Network
-) -> Iterator[pa.RecordBatch]:
-    """A partition's row count, summed loss and summed gradient, as one row per number."""
-    totals = np.zeros(2 + len(network.weights))
-    for batch in batches:
-        biased = with_bias_input(_matrix(batch, objective.inputs))
-        loss, gradient = network.loss_and_gradient(biased, batch[objective.target].to_numpy())
-        totals += len(batch) * np.concatenate([[1, loss], gradient])
-    if totals[0]:
-        yield pa.record_batch({"place": np.arange(len(totals)), "total": totals})
+        rows = shard.select([*objective.inputs, objective.target])[order]
+        state, losses = run_batches(states[name], rows[:, :-1], rows[:, -1], options.batch_size, options.learning_rate)
+        learned = np.concatenate([state.network.weights, state.first_moment, state.second_moment])
+        sums[name] = np.concatenate([[len(losses), sum(losses)], len(rows) * learned])
+    return sums
+
+
+def _average_of_shards(before: TrainingState, sums: np.ndarray, data: ShardedRows) -> TrainingState:
+    """The state after an epoch, from the results of `_train_shard` added up over all shards."""
+    batches, summed_loss = sums[:2]
+    weights, first_moment, second_moment = sums[2:].reshape(3, -1) / data.row_count
+    steps = before.steps + math.ceil(batches / data.shard_count)
+    after = TrainingState(Network(before.network.width, weights), first_moment, second_moment, steps, before.losses)
+    return after.with_loss(summed_loss / batches)
+
+
+def _sum_gradients(shard: Shard, objective: Objective, network: Network) -> dict[str, np.ndarray]:
+    """The loss and its gradient, summed over the rows of one shard."""
+    biased, targets = with_bias_input(shard.select(objective.inputs)), shard.select([objective.target])[:, 0]
+    sums = {"loss": np.zeros(1), "gradient": np.zeros_like(network.weights)}
+    for start in range(0, len(targets), _ROWS_PER_PRODUCT):
+        part = slice(start, start + _ROWS_PER_PRODUCT)
+        for name, mean in zip(sums, network.loss_and_gradient(biased[part], targets[part])):
+            sums[name] += mean * len(targets[part])
+    return sums

@@ -19,6 +19,16 @@ def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*aliased({name: quoted(name) for name in rows.columns} | {**expressions}))
 
 
+def derive_apart(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """`derive` for dozens of expressions that follow a wide join.
+
+    Spark would generate one method for the scan, the join and these expressions, and the JVM does
+    not compile methods beyond 8,000 bytes; interpreted, such a stage is about eight times slower.
+    A generator that yields every row once makes Spark begin a new method.
+    """
+    return derive(rows.selectExpr("*", "inline(array(struct()))"), expressions)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
     """Raise a `ValueError` that lists every one of the columns that the table lacks."""
     present = set(rows.columns)

@@ -107,14 +107,17 @@ def game_matrices(box: DataFrame, labels: Mapping[str, str] = HOME_WIN) -> DataF
     )
 
 
-def side_averages(
-    box: DataFrame, columns: Sequence[str], summaries: Mapping[str, str]
-) -> DataFrame:
+def over_players(columns: Sequence[str]) -> dict[str, str]:
+    """Aggregates for a side. Every player weighs the same, however long their history."""
+    return {"player_count": "count(*)", **{name: f"avg({name})" for name in mean_names(columns)}}
+
+
+def side_averages(box: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Two rows per game that sum up the prior averages of each side's players.
 
-    Columns: `game_id`, `game_time`, `side`, `team_id`, `score`, `opponent_score` and `summaries`,
-    which aggregate `history_rows` and `avg_<column>` over the side's players with history. A player
-    is on the side whose team their first row in the game names.
+    Columns: `game_id`, `game_time`, `side`, `team_id`, `score`, `opponent_score`, and `over_players`
+    of the side's players with history. A player is on the side whose team their first row in the
+    game names.
     """
     facts = {f"{side}_{fact}": f"game_{side}_team_{fact}" for side in SIDES for fact in ("id", "score")}
     players = prior_averages(box, columns, {"first_row_no": "row_no", **facts})
@@ -134,7 +137,7 @@ def side_averages(
     return aggregate(
         seats.where("counts OR row_no = first_row_no"),
         ["game_id", "game_time", "side", "team_id", "score", "opponent_score"],
-        {name: f"{summary} FILTER (WHERE counts)" for name, summary in summaries.items()},
+        {name: f"{summary} FILTER (WHERE counts)" for name, summary in over_players(columns).items()},
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.functions.sql import listed, quoted
+from matchframe.functions.sql import key_hash, listed, looked_up, quoted
+from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
 from matchframe.sources.tables import materialize
 
@@ -59,8 +60,8 @@ def join_many_to_many(
     """
     on = list(keys)
     if grids := _grids_of_heavy_keys(left, right, keys):
-        down = _by_key_hash(keys, {key_hash: grid[0] for key_hash, grid in grids.items()})
-        across = _by_key_hash(keys, {key_hash: grid[1] for key_hash, grid in grids.items()})
+        down = looked_up(key_hash(keys), {key: grid[0] for key, grid in grids.items()}, default=1)
+        across = looked_up(key_hash(keys), {key: grid[1] for key, grid in grids.items()}, default=1)
         left = _into_bands(left, "_down", down, "_across", across)
         right = _into_bands(right, "_across", across, "_down", down)
         on += ["_down", "_across"]
@@ -81,9 +82,9 @@ def _grids_of_heavy_keys(
     spark = left.sparkSession
     most_cells = _CELLS_PER_TASK * settings.parallelism(spark)
     min_pairs = settings.MIN_CELL_PAIRS.value(spark)
-    key_hash = f"xxhash64({listed(keys)}) AS key_hash"
-    both = left.dropna(subset=list(keys)).selectExpr(key_hash, "true AS is_left").union(
-        right.dropna(subset=list(keys)).selectExpr(key_hash, "false AS is_left")
+    both = union_sources(
+        side.dropna(subset=list(keys)).selectExpr(f"{key_hash(keys)} AS key_hash", f"{is_left} AS is_left")
+        for side, is_left in [(left, True), (right, False)]
     )
     sizes = {"left_rows": "count_if(is_left)", "right_rows": "count_if(NOT is_left)"}
     heavy = (
@@ -106,14 +107,6 @@ def _grid(cells: int, left_rows: int, right_rows: int) -> tuple[int, int]:
     return down, math.ceil(cells / down)
 
 
-def _by_key_hash(keys: Sequence[str], parts: Mapping[int, int]) -> str:
-    """The number of parts of a row's key; 1 for keys that are not listed."""
-    key_hash = f"xxhash64({listed(keys)})"
-    hashes = ", ".join(f"{value}L" for value in parts)
-    entries = ", ".join(f"{value}L, {count}" for value, count in parts.items())
-    return f"IF({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
-
-
 def _into_bands(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
     """Give each row one place on its own axis and a copy for every place on the other."""
     # The partition id spreads rows that are equal in every column.

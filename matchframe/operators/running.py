@@ -2,29 +2,23 @@
 
 A window over a key sorts all of the key's rows in a single task. Here a crowded key is first cut
 into consecutive slices. Each slice gets its own window, and the totals of the slices before it are
-added afterwards. The cuts only divide the work; any choice of cuts gives the same result.
+added afterwards.
 """
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from matchframe import settings
-from matchframe.functions.dates import EXACT_TIMESTAMP_FORMATS
 from matchframe.functions.sql import listed, quoted
 from matchframe.operators.columns import aliased, derive, union_sources
-from matchframe.operators.grouping import aggregate, first_rows
+from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_summary
+from matchframe.operators.slices import Slicing
 
-_SLICES_PER_TASK = 8
-_MOST_SLICES = 8192
-_PROBES_PER_SLICE = 16
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_END_OF_TIME = 2**63 - 1
 
 
 def running_totals(
@@ -42,121 +36,74 @@ def running_totals(
     own, and without keys the totals run through the whole table. `spread_like` may offer a table
     that is cheaper to scan than `rows` and has similar keys and order values, to place the cuts.
     """
-    cuts = _find_cuts(rows if spread_like is None else spread_like, keys, order)
-    sliced = _with_slice(rows, keys, order, cuts)
-    slice_keys = [*keys, "_is_cut", "_slice"]
-    frame = _UP_TO_HERE if include_current else _BEFORE_HERE
-    in_slice = f"OVER (PARTITION BY {listed(slice_keys)} ORDER BY {listed(order)} {frame})"
-    result = derive(sliced, {name: f"coalesce({sql} {in_slice}, 0)" for name, sql in totals.items()})
-    columns = [name for name in result.columns if name not in ("_is_cut", "_slice")]
-    if cuts:
-        # One row per slice of a cut key: at most twice `_MOST_SLICES` rows, whatever the data.
-        earlier = f"OVER (PARTITION BY {listed([*keys, '_is_cut'])} ORDER BY _slice {_BEFORE_HERE})"
-        carried = aggregate(sliced.where("_is_cut"), slice_keys, totals).selectExpr(
-            *map(quoted, slice_keys),
-            *aliased({f"_carried_{name}": f"sum({quoted(name)}) {earlier}" for name in totals}),
-        )
-        result = derive(
-            join_summary(result, F.broadcast(carried), slice_keys, "left"),
-            {name: f"{quoted(name)} + coalesce({quoted(f'_carried_{name}')}, 0)" for name in totals},
-        )
-    return result.selectExpr(*map(quoted, columns))
+    slicing = Slicing.find(rows if spread_like is None else spread_like, keys, order)
+    return _total_by_slice(rows, rows, slicing, totals, _UP_TO_HERE if include_current else _BEFORE_HERE)
 
 
 def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    spread_like: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, spread_like: DataFrame | None = None
 ) -> DataFrame:
     """Number the rows of each key, or of the whole table, from 0 without gaps, as a bigint."""
-    return running_totals(rows, keys, order, {name: "count(*)"}, False, spread_like)
+    return running_totals(rows, keys, order, {name: "count(*)"}, include_current=False, spread_like=spread_like)
 
 
 def totals_before(
-    requests: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tiebreak: str,
-    totals: Mapping[str, str],
+    requests: DataFrame, events: DataFrame, keys: Sequence[str], time: str, tiebreak: str, totals: Mapping[str, str]
 ) -> DataFrame:
     """Give each request the totals over its key's events that are strictly earlier.
 
-    Both tables hold the `keys`, `time` and `tiebreak` columns and share no others; `tiebreak` is
-    any varied column and lets a crowded instant be cut. Nothing precedes a null time, and a null
-    key has no events. `totals` must refer to event columns, which are null on requests, so count
-    with `count(column)`. Both tables are merged into one timeline: the cost is a single shuffle,
-    not one pair per request and event.
+    Both tables hold the `keys`, the instant `time` and `tiebreak`, and share no other column.
+    `tiebreak` is any varied column and lets a crowded instant be cut. A null key or time matches
+    nothing. `totals` must refer to event columns, which are null on requests, so count with
+    `count(column)`. The two tables are merged into one timeline: the cost is a single shuffle, not
+    a pair for each request and event.
     """
-    timeline = union_sources([
-        requests.selectExpr("*", "false AS _is_event"),
-        events.selectExpr("*", "true AS _is_event").dropna(subset=[*keys, time]),
-    ])
-    # Requests crowd where events do, and events are the cheaper of the two to scan.
-    lookalike = events.selectExpr("*", "explode(array(false, true)) AS _is_event")
-    order = [time, "_is_event", tiebreak]
-    totalled = running_totals(timeline, keys, order, totals, spread_like=lookalike)
-    return totalled.where("NOT _is_event").selectExpr(*map(quoted, [*requests.columns, *totals]))
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({listed(keys)})" if keys else "0L"
-
-
-def _place(keys: Sequence[str], order: Sequence[str]) -> str:
-    """A row's place in an order over the whole table that keeps each key together."""
-    return f"struct({_key_hash(keys)} AS _key_hash, {listed(order)})"
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
-    """At most `_MOST_SLICES` places at which crowded keys are cut, as key hash and JSON text.
-
-    One narrow pass hashes the rows into a fixed number of bins and keeps one probe per bin. Evenly
-    spaced probes of a key become its cuts, so a key with few probes stays whole.
-    """
-    spark = rows.sparkSession
-    slices = min(_MOST_SLICES, _SLICES_PER_TASK * settings.parallelism(spark))
-    bins = slices * _PROBES_PER_SLICE
-    drawn = (
-        rows.selectExpr(f"{_key_hash(keys)} AS _key_hash", *map(quoted, order))
-        .selectExpr("*", "xxhash64(*) AS _draw")
-        .selectExpr("*", f"pmod(_draw, {bins}) AS _bin")
+    # A request sorts just ahead of the events of its instant. Whatever cannot match sorts ahead of
+    # all events if it is a request, and behind all requests if it is an event.
+    has_keys = " AND ".join(["true", *(f"{quoted(key)} IS NOT NULL" for key in keys)])
+    tick = f"IF({has_keys}, 2 * unix_micros({quoted(time)}), NULL)"
+    asked = requests.selectExpr("*", f"coalesce({tick}, -{_END_OF_TIME}) AS _tick", "true AS _is_request")
+    happened = events.selectExpr(f"* EXCEPT ({quoted(time)})", f"coalesce({tick} + 1, {_END_OF_TIME}) AS _tick")
+    # Requests crowd where events do, so the cheaper events place the cuts, half of them as requests.
+    as_request = f"IF(_tick = {_END_OF_TIME}, -_tick, _tick - 1)"
+    lookalike = derive(happened, {"_tick": f"IF(xxhash64({quoted(tiebreak)}) < 0, {as_request}, _tick)"})
+    slicing = Slicing.find(lookalike, keys, ["_tick", tiebreak])
+    timeline = _total_by_slice(union_sources([asked, happened]), happened, slicing, totals, _UP_TO_HERE)
+    return timeline.where("_is_request").selectExpr(*map(quoted, [*requests.columns, *totals]))
+
+
+def _total_by_slice(
+    rows: DataFrame, contributing: DataFrame, slicing: Slicing, totals: Mapping[str, str], frame: str
+) -> DataFrame:
+    """Add the totals to `rows`, of which only the `contributing` ones add anything."""
+    slice_keys = [*slicing.keys, "_slice"]
+    in_slice = f"OVER (PARTITION BY {listed(slice_keys)} ORDER BY {listed(slicing.order)} {frame})"
+    result = slicing.assign(rows, "_slice").selectExpr(
+        "*", *aliased({name: f"coalesce({total} {in_slice}, 0)" for name, total in totals.items()})
     )
-    place = F.to_json(F.struct("_key_hash", *order), EXACT_TIMESTAMP_FORMATS)
-    probes = (
-        first_rows(drawn, ["_bin"], "_draw", count_as="_rows")
-        .orderBy("_key_hash", *order)
-        .select("_key_hash", "_rows", place.alias("_place"))
-        .take(bins)
+    if not slicing.cuts:
+        return result.drop("_slice")
+    # One row per cut, so `slices.MOST_CUTS` bounds this table whatever the size of the data.
+    carried = F.broadcast(_carried_into_slices(contributing, slicing, totals))
+    return join_summary(result, carried, slice_keys, "left").selectExpr(
+        *map(quoted, rows.columns),
+        *aliased({name: f"{quoted(name)} + coalesce(_carried.{quoted(name)}, 0)" for name in totals}),
     )
-    if not probes:
-        return []
-    rows_per_probe = sum(probe["_rows"] for probe in probes) / len(probes)
-    step = max(_PROBES_PER_SLICE, math.ceil(settings.MIN_SLICE_ROWS.value(spark) / rows_per_probe))
-    by_key = groupby(probes, key=lambda probe: probe["_key_hash"])
-    return [cut for _, of_key in by_key for cut in list(of_key)[step::step]]
 
 
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Row]
-) -> DataFrame:
-    """Add `_is_cut`, and `_slice`: the number of cuts at or before a row of a cut key."""
-    placed = rows.selectExpr("*", f"{_place(keys, order)} AS _place")
-    as_json = F.lit(f"[{','.join(cut['_place'] for cut in cuts)}]")
-    list_type = ArrayType(placed.schema["_place"].dataType)
-    hashes = ", ".join(sorted({f"{cut['_key_hash']}L" for cut in cuts}))
-    is_cut = f"{_key_hash(keys)} IN ({hashes})" if cuts else "false"
-    strides = ", ".join(str(2**bit) for bit in range(len(cuts).bit_length(), -1, -1))
-    binary_search = (
-        f"aggregate(array({strides}), 0, (passed, stride) -> "
-        "IF(get(_cuts, passed + stride - 1) <= _place, passed + stride, passed))"
+def _carried_into_slices(rows: DataFrame, slicing: Slicing, totals: Mapping[str, str]) -> DataFrame:
+    """For every slice after a key's first, the struct `_carried` with the totals of those before."""
+    sliced = slicing.assign(rows.where(slicing.is_cut()), "_slice")
+    per_slice = aggregate(sliced, [*slicing.keys, "_slice"], totals).selectExpr(
+        "*", f"{slicing.last_slice()} AS _last", "_slice < _last AS _is_followed"
     )
-    return placed.withColumn(
-        "_cuts", F.sort_array(F.from_json(as_json, list_type, EXACT_TIMESTAMP_FORMATS))
-    ).selectExpr(
-        *map(quoted, rows.columns),
-        f"{is_cut} AS _is_cut",
-        f"IF({is_cut}, {binary_search}, 0) AS _slice",
+    in_key = f"PARTITION BY {listed([*slicing.keys, '_is_followed'])} ORDER BY _slice"
+    so_far = ", ".join(aliased({name: f"sum({quoted(name)}) OVER ({in_key} {_UP_TO_HERE})" for name in totals}))
+    # A slice without contributing rows has no row here, so totals are handed on up to the next one.
+    return (
+        per_slice.selectExpr("*", f"struct({so_far}) AS _carried", f"lead(_slice) OVER ({in_key}) AS _next")
+        .where("_is_followed")
+        .selectExpr(
+            *map(quoted, slicing.keys), "_carried", "explode(sequence(_slice + 1, coalesce(_next, _last))) AS _slice"
+        )
     )

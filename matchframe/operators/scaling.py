@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.numbers import minmax
 from matchframe.functions.sql import double, flag, quoted
 from matchframe.operators.cleaning import coerce_numeric, fill_zero
-from matchframe.operators.columns import derive
+from matchframe.operators.columns import derive, derive_apart
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import broadcast_if_small, join_summary
 from matchframe.schemas import SCALED, Layout, ddl
@@ -171,7 +171,7 @@ def _scale(
         bounds = {alias: double(scaler.fitted[name][at]) for alias, (name, at) in kept.items()}
         return derive(numbers, {name: scaler.scaled(name) for name in columns} | bounds)
     ranges = broadcast_if_small(column_statistics(numbers, columns, ["min", "max"], by))
-    scaled = derive(
+    scaled = derive_apart(
         join_summary(numbers, ranges, by),
         {name: minmax(*map(quoted, [name, f"{name}_min", f"{name}_max"])) for name in columns},
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,14 @@ EPOCHS = 10
 
 # Shards are large enough for a worker to make progress on its own, and small enough for memory.
 _MIN_SHARD_ROWS = 2**14
-_MAX_SHARD_ROWS = 2**18
+_MAX_SHARD_ROWS = 2**17
 _PREFERRED_SHARDS = 64
 
+# From one epoch to the next, a row's turn moves on by a random stride of its own. Start and stride
+# are the two halves of its hash, so SQL and tasks arrive at the same order.
+_LOW_HALF = 2**32 - 1
+_TURN = f"((row_hash & {_LOW_HALF}) + epoch * shiftright(row_hash, 32)) & {_LOW_HALF}"
+
 _BITS_PER_PASS = 10
 _MOST_ROWS_TO_SORT = 100_000
 
@@ -94,9 +100,10 @@ def assign_shards(rows: DataFrame, keys: Sequence[str], shards: int, seed: int =
     return hashed.selectExpr("*", f"int(pmod(row_hash, {shards})) AS shard")
 
 
-def epoch_order(epoch: str) -> str:
-    """The expression that orders a shard's rows anew in each epoch."""
-    return f"xxhash64(int({epoch}), row_hash)"
+def epoch_permutation(row_hashes: np.ndarray, epoch: int) -> np.ndarray:
+    """The order in which an epoch visits a shard's rows, given sorted by hash; see `_TURN`."""
+    turns = ((row_hashes & _LOW_HALF) + epoch * (row_hashes >> 32)) & _LOW_HALF
+    return np.argsort(turns, kind="stable")
 
 
 def assign_batches(
@@ -110,7 +117,7 @@ def assign_batches(
 
     Batches count from 0 within a shard and epoch, and only the last may be short.
     """
-    shuffled = f"PARTITION BY epoch, shard ORDER BY {epoch_order('epoch')}, {listed(keys)}"
+    shuffled = f"PARTITION BY epoch, shard ORDER BY {_TURN}, row_hash, {listed(keys)}"
     batch = f"(row_number() OVER ({shuffled}) - 1) DIV {batch_size}"
     return (
         assign_shards(rows.select(*keys), keys, shard_count(rows.count()), seed)

@@ -1,6 +1,7 @@
 """Per-game features. Repeated and unplayed games stay, and dates are wall times."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from matchframe.operators.games import RECORD_COLUMNS, FeatureRules
 from matchframe.operators.joins import join_many_to_many
 from matchframe.schemas import SIDES
 from matchframe.sources.folders import output_folder
-from matchframe.sources.tables import read_table, write_table
+from matchframe.sources.tables import materialize, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,19 @@ def game_features(
     return game_steps.game_features(game_steps.scored_games(games), read_table(spark, data_dir, "teams"), rules)
 
 
+def leak_free_game_features(spark: SparkSession, data_dir: str, start: date = FeatureRules.start) -> DataFrame:
+    """Derive the columns of `game_features` without their quirks, as inputs for a win model.
+
+    Every finished game counts once, by its last row. Running records leave out the game's own result,
+    start anew each calendar year and count a visitor's real wins. Each game is measured against the
+    end of its own season. The record from `teams` stays as the club reported it.
+    """
+    rules = replace(_OWN_SEASON, start=start, true_visitor_wins=True, reset_each_season=True, include_current=False)
+    finished = game_steps.current_games(read_table(spark, data_dir, "games")).where(game_steps.IS_FINISHED)
+    games = materialize(game_steps.scored_games(finished))
+    return game_steps.game_features(games, read_table(spark, data_dir, "teams"), rules)
+
+
 def running_team_records(spark: SparkSession, data_dir: str, start: date = FeatureRules.start) -> DataFrame:
     """Give the running counters behind the win percentages of `game_features`, for all teams.
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.numbers import integer, number
 from matchframe.operators.cleaning import numeric_readings
-from matchframe.operators.columns import derive
+from matchframe.operators.columns import derive, union_sources
 from matchframe.operators.grouping import aggregate
+from matchframe.operators.joins import broadcast_if_small
+from matchframe.operators.running import number_rows
 from matchframe.operators.scaling import minmax_scale
 from matchframe.schemas import BOX, SCALED
 from matchframe.sources import raw_csv
@@ -39,6 +41,27 @@ def csv_scan(
     return _sound_lines(_stat_files(spark, data_dir, files_dir), output).select(*_LINE, *BOX)
 
 
+def load_stat_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Append the files that are not loaded yet to the box scores, giving the next `box_scores` table.
+
+    Each file becomes a `source`, and its sound lines get the next free row numbers, in order of file
+    name and line. A file whose name is a source already is passed over, so loading twice adds
+    nothing. Writes `broken_lines`.
+    """
+    output = output_folder(spark, output_dir, "load_stat_files")
+    loaded = read_table(spark, data_dir, "box_scores")
+    sources = broadcast_if_small(aggregate(loaded, ["source"], {"last_row_no": "max(row_no)"}))
+    (next_row_no,) = sources.selectExpr("coalesce(max(last_row_no) + 1, 0)").first()
+    files = _stat_files(spark, data_dir, files_dir)
+    lines = _sound_lines(files.join(sources, files.file_name == sources.source, "left_anti"), output)
+    added = number_rows(lines, [], _LINE, "place").selectExpr(
+        f"place + {next_row_no} AS row_no", "file_name AS source", *BOX
+    )
+    return union_sources([loaded, added])
+
+
 def normalize_stat_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.dates import wall_time
 from matchframe.operators.cleaning import numeric_readings
-from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import broadcast_if_small, join_summary
+from matchframe.operators.repeats import mark_repeats
 from matchframe.schemas import FEATURES, GAME_SCORES, SIDES
 from matchframe.sources.folders import output_folder
 from matchframe.sources.tables import read_table, write_table
@@ -23,18 +22,18 @@ def validate_box_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     box = read_table(spark, data_dir, "box_scores")
     value = numeric_readings(box, (*FEATURES, *GAME_SCORES))
-    negative = [f"{value[name]} < 0" for name in FEATURES]
+    negative = f"exists(array({', '.join(value[name] for name in FEATURES)}), value -> value < 0)"
     overshot = [f"{value[made]} > {value[tried]}" for made, tried in _MADE_AND_ATTEMPTED]
     checks = {
         "no_key": "id IS NULL OR game_id IS NULL OR player_id IS NULL",
         "bad_date": f"{wall_time('game_date')} IS NULL",
         "no_target": f"{value['pts']} IS NULL",
         "no_score": " OR ".join(f"{value[score]} IS NULL" for score in GAME_SCORES),
-        "impossible": " OR ".join(negative + overshot),
-        "repeat": "row_no <> kept_row_no",
+        "impossible": " OR ".join([negative, *overshot]),
+        "repeat": "is_repeat",
     }
     output = output_folder(spark, output_dir, "validate_box_scores")
-    quarantined = _separate(box, _with_kept_row(box, "min"), checks, output)
+    quarantined = _separate(box, mark_repeats(box, keep="first"), checks, output)
     return quarantined.select("row_no", "source", "id", "reasons")
 
 
@@ -46,7 +45,7 @@ def validate_games(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     games = read_table(spark, data_dir, "games")
     teams = read_table(spark, data_dir, "teams")
-    rows = _with_kept_row(games, "max")
+    rows = mark_repeats(games, keep="last")
     for side in SIDES:
         listed = teams.selectExpr(f"team_id AS {side}_team_id", f"true AS {side}_is_listed")
         rows = rows.join(listed, f"{side}_team_id", "left")
@@ -56,22 +55,12 @@ def validate_games(spark: SparkSession, data_dir: str, output_dir: str | None =
         **{f"unknown_{side}": f"{side}_is_listed IS NULL" for side in SIDES},
         "not_final": "NOT status <=> 'Final'",
         "no_winner": "coalesce(home_team_score = visitor_team_score, true)",
-        "superseded": "row_no <> kept_row_no",
+        "superseded": "is_repeat",
     }
     output = output_folder(spark, output_dir, "validate_games")
     return _separate(games, rows, checks, output).select("row_no", "id", "reasons")
 
 
-def _with_kept_row(rows: DataFrame, pick: str) -> DataFrame:
-    """Add `kept_row_no`, the 'min' or 'max' `row_no` of the id, to the rows of repeated ids.
-
-    Only repeated ids are joined back; while they are few, the wide rows are never shuffled.
-    """
-    copies = {"kept_row_no": f"{pick}(row_no)", "copies": "count(*)"}
-    repeated = aggregate(rows.where("id IS NOT NULL"), ["id"], copies).where("copies > 1")
-    return join_summary(rows, broadcast_if_small(repeated.drop("copies")), ["id"], "left")
-
-
 def _separate(original: DataFrame, rows: DataFrame, checks: Mapping[str, str], output: str) -> DataFrame:
     """Write the `clean` and `quarantine` tables with the original columns; return the latter."""
     failed = ", ".join(f"IF({fails}, '{reason}', NULL)" for reason, fails in checks.items())

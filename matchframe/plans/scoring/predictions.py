@@ -74,8 +74,7 @@ def player_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every question about a named player with the prediction for their first box score."""
     questions = player_questions(read_table(spark, data_dir, "lookups"))
-    rows = _normalized(spark, data_dir).select("row_no", "player_id", *PLAYER_NAME, *FEATURES)
-    answers = _stored_model(spark, data_dir).predict_players(rows, questions)
+    answers = _stored_model(spark, data_dir).predict_players(_normalized(spark, data_dir), questions, keep=["player_id"])
     return answers.select("lookup_id", "row_no", "player_id", "prediction")
 
 

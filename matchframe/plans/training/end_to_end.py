@@ -12,7 +12,7 @@ from matchframe.operators.scaling import MinMaxScaler
 from matchframe.operators.splits import train_test_split
 from matchframe.plans.training.holdout import evaluate
 from matchframe.plans.training.weights import POINTS
-from matchframe.schemas import FEATURES, PLAYER_NAME
+from matchframe.schemas import FEATURES
 from matchframe.sources import folders
 from matchframe.sources.pages import box_score_records, set_aside_bad_responses
 from matchframe.sources.tables import read_table, write_table
@@ -39,7 +39,7 @@ def pages_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
         run(spark, source, folder)
         folders.commit(spark, folder)
 
-    rows = spark.read.parquet(f"{normalized}/box_scores").select(*_RECORD, *PLAYER_NAME, *FEATURES)
+    rows = spark.read.parquet(f"{normalized}/box_scores")
     questions = player_questions(read_table(spark, data_dir, "lookups"))
     answers = StatModel.load(spark, f"{trained}/model").predict_players(rows, questions, _RECORD)
     return answers.selectExpr("lookup_id", *_RECORD, f"{POINTS.target} AS target", "prediction")

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.functions.names import is_single_token
 from matchframe.functions.sql import double
 from matchframe.models.regressor import StatModel, fit_model, fit_models
 from matchframe.models.scoring import error_summary
@@ -43,15 +44,14 @@ def player_stat_model(
 
     By default the target is also an input, and the standardizer sees the test rows, so the error
     flatters the model; `player_stat_model_leak_free` avoids both. The fitted model is saved as
-    `model`, and its predictions for any `player_names` are written to `player_predictions`.
+    `model`. Its predictions for `player_names`, or else for the first player in the table, are
+    logged and written to `player_predictions`.
     """
     output = output_folder(spark, output_dir, "player_stat_model")
     rows = _split_box_scores(spark, data_dir, [*features, target])
     model = fit_model(rows, _ROW, Objective(features, target), fit_scaler_on="all")
     model.save(spark, f"{output}/model")
-    if player_names:
-        answers = model.predict_players(rows, ask_for_players(spark, player_names))
-        write_table(answers.select(*PLAYER_NAME, "row_no", "prediction"), f"{output}/player_predictions")
+    _predict_by_name(model, rows, player_names or _first_name_in(read_table(spark, data_dir, "box_scores")), output)
     return _with_test_error(rows, _ROW, model, target, output)
 
 
@@ -132,6 +132,18 @@ def _split_box_scores(spark: SparkSession, data_dir: str, columns: Sequence[str]
     return normalize(box, list(dict.fromkeys(columns)))
 
 
+def _first_name_in(box: DataFrame) -> list[str]:
+    askable = box.where(" AND ".join(map(is_single_token, PLAYER_NAME))).select("row_no", *PLAYER_NAME)
+    return [f"{first} {last}" for _, first, last in askable.orderBy("row_no").take(1)]
+
+
+def _predict_by_name(model: StatModel, rows: DataFrame, names: Sequence[str], output: str) -> None:
+    answers = model.predict_players(rows, ask_for_players(rows.sparkSession, names))
+    stored = write_table(answers.select(*PLAYER_NAME, "prediction"), f"{output}/player_predictions")
+    for answer in stored.take(len(names)):
+        log.info("Prediction for %s %s: %.4f", *answer)
+
+
 def _from_other_features(statistic: str) -> Objective:
     return Objective([name for name in FEATURES if name != statistic], statistic)
 

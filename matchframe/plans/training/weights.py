@@ -45,7 +45,7 @@ def train_regressor_full_batch(
 ) -> DataFrame:
     """Train by whole-table gradient steps, which give the same weights on any cluster."""
     rows = normalize(read_table(spark, data_dir, "box_scores"), FEATURES)
-    state = train_full_batch(rows, POINTS, stored_network(spark, data_dir), steps)
+    state = train_full_batch(rows, ["row_no"], POINTS, stored_network(spark, data_dir), steps)
     return _publish(spark, state, output_folder(spark, output_dir, "train_regressor_full_batch"))
 
 

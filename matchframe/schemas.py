@@ -5,6 +5,8 @@ A layout maps column names to Spark SQL types, in column order.
 
 from collections.abc import Mapping
 
+from matchframe.functions.sql import quoted
+
 Layout = Mapping[str, str]
 
 # The statistics on a box-score line, in the order in which networks take them as inputs.
@@ -32,7 +34,7 @@ SIDES = ("home", "visitor")
 
 def ddl(layout: Layout) -> str:
     """The layout as a schema string for Spark's readers."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in layout.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in layout.items())
 
 
 def struct_of(layout: Layout) -> str:

@@ -1,6 +1,6 @@
 """Tuning knobs, read from the Spark session so that `--conf` can set them.
 
-They decide how work is divided among tasks. None of them changes a result.
+They decide how work is divided among tasks and batches.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ class Setting:
 
 
 # A key with more rows than this is cut into slices before a running total is taken over it.
-MIN_SLICE_ROWS = Setting("spark.matchframe.minSliceRows", 50_000)
+MIN_SLICE_ROWS = Setting("spark.matchframe.minSliceRows", 100_000)
 
 # A join key that yields more pairs than this is spread over several tasks.
 MIN_CELL_PAIRS = Setting("spark.matchframe.minCellPairs", 100_000)

@@ -7,12 +7,14 @@ HTTP status. The elements of that list are its records, and `pos` is a record's
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from matchframe.functions.dates import instant
-from matchframe.functions.sql import quoted
+from matchframe.functions.sql import quoted, string
 from matchframe.operators.columns import derive, flatten
 from matchframe.operators.grouping import latest_rows
 from matchframe.schemas import GAME, GAME_RECORD, STAT_RECORD, Layout, struct_of
+from matchframe.sources.folders import scratch_folder
 from matchframe.sources.tables import write_table
 
 # Of several records with one id, the greatest by these columns is the newest.
@@ -29,7 +31,7 @@ def _parse_body(page_type: str) -> str:
     """
     framed = """concat('{"pages":[', body, '],"whole":true}')"""
     frame_type = f"pages array<{page_type}>, whole boolean, flaw string"
-    return f"from_json({framed}, '{frame_type}', {_STRICT_JSON})"
+    return f"from_json({framed}, {string(frame_type)}, {_STRICT_JSON})"
 
 
 def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFrame:
@@ -43,7 +45,7 @@ def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFram
     untyped = _parse_body("struct<data array<string>>")
     one_by_one = (
         f"IF({untyped}.flaw IS NULL AND size({untyped}.pages) = 1, "
-        f"transform(get({untyped}.pages, 0).data, text -> from_json(text, '{record_type}')), NULL)"
+        f"transform(get({untyped}.pages, 0).data, text -> from_json(text, {string(record_type)})), NULL)"
     )
     records = f"""
         CASE WHEN _frame.whole IS NULL THEN NULL
@@ -71,6 +73,25 @@ def read_records(responses: DataFrame, record: Layout, keep: Sequence[str] = ())
     return exploded.select(*keep, "pos", "record.*")
 
 
+def infer_record_layout(responses: DataFrame) -> Layout:
+    """A layout for `read_records` with every field found in a good response, by Spark's inference."""
+    spark, folder = responses.sparkSession, f"{scratch_folder(responses.sparkSession)}/records"
+    good_bodies = parse_responses(responses).selectExpr("IF(records IS NULL, NULL, body) AS body")
+    texts = good_bodies.selectExpr("explode(from_json(body, 'data array<string>').data) AS text")
+    # The reader takes one record per line, and JSON allows line breaks only between its tokens.
+    texts.where("startswith(text, '{')").selectExpr(r"regexp_replace(text, r'[\r\n]', ' ')").write.text(folder)
+    return {field.name: _type_text(field.dataType) for field in spark.read.json(folder).schema} or _ID_ONLY
+
+
+def _type_text(data_type: DataType) -> str:
+    """Like `simpleString`, but with field names quoted, since the feed chooses them."""
+    if isinstance(data_type, StructType):
+        return struct_of({field.name: _type_text(field.dataType) for field in data_type})
+    if isinstance(data_type, ArrayType):
+        return f"array<{_type_text(data_type.elementType)}>"
+    return data_type.simpleString()
+
+
 def box_score_records(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The records of the box-score feed as flat rows, with their values unchanged."""
     return flatten(read_records(responses, STAT_RECORD, keep))

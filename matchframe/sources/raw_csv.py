@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe import settings
 from matchframe.functions.numbers import identifier, number
-from matchframe.functions.sql import quoted
 from matchframe.operators.columns import aliased, derive
 from matchframe.schemas import Layout
 
-_READERS = {"bigint": identifier, "double": number}
+_READERS = {"bigint": identifier, "double": number, "string": lambda text: f"nullif({text}, '')"}
 
 # Headers write nesting with dots, as in `game.id`, where tables use underscores.
 _FLAT_HEADER = "transform(header, written -> replace(written, '.', '_'))"
@@ -94,15 +93,18 @@ def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
     empty field is null, and so is junk in a numeric field. A line that is not sound comes with its
     text in `broken_line`, which is null on all other rows.
     """
-    per_file = {"_places": _column_places(layout), "absent_columns": absent_columns(layout)}
-    texts = split_lines(derive(with_headers(files), per_file), list(per_file)).selectExpr(
+    # Fields are read type by type in loops; an expression per column would be too long to compile.
+    by_type = {kind: [name for name in layout if layout[name] == kind] for kind in sorted(set(layout.values()))}
+    per_file = {f"_{kind}_places": _column_places(names) for kind, names in by_type.items()}
+    per_file["absent_columns"] = absent_columns(layout)
+    values = {
+        f"_{kind}_values": f"transform(_{kind}_places, at -> {_READERS[kind]('get(fields, at)')})" for kind in by_type
+    }
+    lines = derive(split_lines(derive(with_headers(files), per_file), list(per_file)), values)
+    return lines.selectExpr(
         "file_name",
         "line_no",
         "absent_columns",
         "IF(fields IS NULL, line, NULL) AS broken_line",
-        *aliased({name: f"nullif(get(fields, _places[{at}]), '')" for at, name in enumerate(layout)}),
-    )
-    return derive(
-        texts,
-        {name: _READERS[kind](quoted(name)) for name, kind in layout.items() if kind != "string"},
+        *aliased({name: f"get(_{kind}_values, {by_type[kind].index(name)})" for name, kind in layout.items()}),
     )

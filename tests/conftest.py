@@ -10,11 +10,14 @@ from tests.helpers import session_settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # The quick compiler alone suits many short queries best.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     # A zone with daylight saving shows up any job that leans on the session's zone.
     session = build_session("matchframe-tests", "local[*]", {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     })

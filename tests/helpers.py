@@ -1,14 +1,15 @@
 """Writing small input tables, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from matchframe.definitions import sql_definition
+from matchframe.definitions import self_contained, sql_definition
 from matchframe.schemas import INPUT_TABLES
 
 _ARROW_TYPES = {
@@ -21,6 +22,14 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a crash at a chosen point."""
+
+
+def stop(*_):
+    raise Stopped
+
+
 def append_rows(data_dir, name, rows):
     """Add a file to an input table. Columns that a row lacks are null."""
     folder = Path(data_dir) / f"{name}.parquet"
@@ -39,14 +48,14 @@ def write_tables(data_dir, tables):
 
 
 def run_sql(data_dir, query):
-    """Run a DuckDB query over the tables of a data folder."""
+    """Run a DuckDB query, with the shorthands of the SQL definitions, over a data folder."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(name)
-        return connection.sql(query).to_arrow_table()
+        return connection.sql(self_contained(query)).to_arrow_table()
 
 
 @contextmanager
@@ -64,6 +73,13 @@ def session_settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def physical_plan(rows):
+    """The plan as text; after an action, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(rows):
     """The rows of a DataFrame as sorted tuples."""
     return sorted((tuple(row) for row in rows.collect()), key=_sort_key)

@@ -1,10 +1,12 @@
 """Every job that SQL can state returns what its SQL definition returns."""
 
+import re
+
 import pytest
 
 from matchframe.catalog import JOBS
 from matchframe.definitions import sql_definition
-from tests.helpers import assert_matches_definition
+from tests.helpers import assert_matches_definition, physical_plan
 
 DEFINED = {name: job for name, job in JOBS.items() if sql_definition(job)}
 each_defined_job = pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
@@ -17,4 +19,6 @@ def test_on_sample_tables(spark, sample_dir, job):
 
 @each_defined_job
 def test_on_awkward_tables_as_if_they_were_huge(spark, awkward_dir, as_if_huge, job):
-    assert_matches_definition(job(spark, awkward_dir), job, awkward_dir)
+    result = job(spark, awkward_dir)
+    assert_matches_definition(result, job, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
