@@ -19,11 +19,6 @@ EPSILON = 1e-8
 BIAS_SLOT = -1
 
 
-def with_bias_input(inputs: np.ndarray) -> np.ndarray:
-    """Append a column of ones, so that one product applies weights and biases together."""
-    return np.column_stack([inputs, np.ones(len(inputs))])
-
-
 @dataclass(frozen=True, eq=False)
 class Network:
     """`width` inputs, one hidden ReLU layer and one output, with all weights in one vector."""
@@ -49,20 +44,23 @@ class Network:
         return self.weights[: -units - 1].reshape(-1, units), self.weights[-units - 1 :]
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        hidden, output = self.layers()
-        active = np.maximum(with_bias_input(inputs) @ hidden, 0)
-        # Unlike a matrix-vector product, this adds up every row in the same order.
-        return np.einsum("ru,u->r", active, output[:BIAS_SLOT]) + output[BIAS_SLOT]
+        return self._forward(inputs)[1]
 
-    def loss_and_gradient(self, biased: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean squared error on inputs from `with_bias_input`, and its gradient."""
-        hidden, output = self.layers()
-        active = np.maximum(biased @ hidden, 0)
-        errors = active @ output[:BIAS_SLOT] + (output[BIAS_SLOT] - targets)
+    def loss_and_gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean squared error, and its gradient in the order of `weights`."""
+        active, predictions = self._forward(inputs)
+        errors = predictions - targets
         slopes = errors * (2 / len(targets))
-        of_hidden = ((biased.T * slopes) @ np.sign(active)) * output[:BIAS_SLOT]
-        gradient = np.concatenate([of_hidden.ravel(), slopes @ active, [slopes.sum()]])
-        return float(errors @ errors) / len(targets), gradient
+        unit_slopes = np.outer(slopes, self.layers()[1][:BIAS_SLOT]) * (active > 0)
+        gradient = [(inputs.T @ unit_slopes).ravel(), unit_slopes.sum(axis=0), slopes @ active, [slopes.sum()]]
+        return float(errors @ errors) / len(targets), np.concatenate(gradient)
+
+    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's hidden activations and its output."""
+        hidden, output = self.layers()
+        active = np.maximum(inputs @ hidden[:BIAS_SLOT] + hidden[BIAS_SLOT], 0)
+        # Unlike a matrix-vector product, this adds up every row in the same order.
+        return active, np.einsum("ru,u->r", active, output[:BIAS_SLOT]) + output[BIAS_SLOT]
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,16 +90,3 @@ class TrainingState:
     def with_loss(self, loss: float) -> Self:
         """The state with one more entry in its record of losses, which has one per epoch."""
         return replace(self, losses=(*self.losses, float(loss)))
-
-
-def run_batches(
-    state: TrainingState, inputs: np.ndarray, targets: np.ndarray, batch_size: int, rate: float
-) -> tuple[TrainingState, list[float]]:
-    """Take one step per consecutive batch; return the new state and each batch's loss."""
-    biased, losses = with_bias_input(inputs), []
-    for start in range(0, len(targets), batch_size):
-        batch = slice(start, start + batch_size)
-        loss, gradient = state.network.loss_and_gradient(biased[batch], targets[batch])
-        state = state.step(gradient, rate)
-        losses.append(loss)
-    return state, losses

@@ -10,13 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from matchframe import settings
 from matchframe.functions.sql import quoted
 from matchframe.operators import splits
 
 # Shard results are added up in groups of this size, level by level, until one group is left.
 _FAN_IN = 64
-_SHARDS_PER_PARTITION = 8
 _BLOCK = "shard bigint, spoiled_rows bigint, row_hashes binary, matrix binary"
 _RESULT = "name string, part bigint, vector array<double>"
 
@@ -29,8 +27,12 @@ class Shard:
     row_hashes: np.ndarray
     matrix: np.ndarray
 
-    def select(self, columns: Sequence[str]) -> np.ndarray:
-        return self.matrix[:, [self.columns.index(name) for name in columns]]
+    def batches(self, columns: Sequence[str], size: int, order: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The given columns, `size` rows at a time, visiting the rows in `order` if there is one."""
+        places = np.array([self.columns.index(name) for name in columns])
+        visits = np.arange(len(self.matrix)) if order is None else order
+        for start in range(0, len(visits), size):
+            yield self.matrix.take(visits[start : start + size], axis=0).take(places, axis=1)
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,12 @@ class ShardedRows:
         columns = self.columns
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in batch.to_pylist()):
-                matrix = np.frombuffer(block["matrix"]).reshape(-1, len(columns))
-                vectors = work(Shard(columns, np.frombuffer(block["row_hashes"], np.int64), matrix))
+            for block in (block for batch in batches for block in batch.to_struct_array()):
+                matrix = np.frombuffer(block["matrix"].as_buffer()).reshape(-1, len(columns))
+                vectors = work(Shard(columns, np.frombuffer(block["row_hashes"].as_buffer(), np.int64), matrix))
+                part = block["shard"].as_py()
                 yield pa.RecordBatch.from_pylist(
-                    [{"name": name, "part": block["shard"], "vector": vector} for name, vector in vectors.items()]
+                    [{"name": name, "part": part, "vector": vector} for name, vector in vectors.items()]
                 )
 
         results, parts = self.blocks.mapInArrow(run, _RESULT), self.shard_count
@@ -75,7 +78,6 @@ def sharded(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], seed:
     """
     row_count = rows.count()
     shards = splits.shard_count(row_count)
-    partitions = min(shards, max(settings.parallelism(rows.sparkSession), shards // _SHARDS_PER_PARTITION))
 
     def pack(shard: pa.Table) -> pa.Table:
         ordered = shard.sort_by("row_hash")
@@ -87,14 +89,9 @@ def sharded(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], seed:
             "matrix": matrix.tobytes(),
         }])
 
-    blocks = (
-        splits.assign_shards(rows, keys, shards, seed)
-        .selectExpr("shard", "row_hash", *(f"double({name}) AS {name}" for name in map(quoted, columns)))
-        .repartitionById(partitions, "shard")
-        .groupBy("shard")
-        .applyInArrow(pack, _BLOCK)
-        .persist()
-    )
+    doubles = [f"double({name}) AS {name}" for name in map(quoted, columns)]
+    blocks = splits.deal_into_shards(rows, keys, doubles, shards, seed).groupBy("shard").applyInArrow(pack, _BLOCK)
+    blocks.persist()
     try:
         if spoiled := blocks.selectExpr("sum(spoiled_rows)").first()[0]:
             raise ValueError(f"{spoiled} training rows have missing values; fill or drop them first")

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from matchframe.models.checkpoints import Checkpoints
-from matchframe.models.network import HIDDEN_UNITS, LEARNING_RATE, Network, TrainingState, run_batches, with_bias_input
+from matchframe.models.network import HIDDEN_UNITS, LEARNING_RATE, Network, TrainingState
 from matchframe.models.shards import Shard, ShardedRows, sharded
 from matchframe.operators import splits
 
@@ -122,10 +122,13 @@ def _train_shard(
     """One epoch on one shard. Per network: batches, their summed loss, and the state times the rows."""
     order, sums = splits.epoch_permutation(shard.row_hashes, epoch), {}
     for name, objective in objectives.items():
-        rows = shard.select([*objective.inputs, objective.target])[order]
-        state, losses = run_batches(states[name], rows[:, :-1], rows[:, -1], options.batch_size, options.learning_rate)
+        state, losses = states[name], []
+        for batch in shard.batches([*objective.inputs, objective.target], options.batch_size, order):
+            loss, gradient = state.network.loss_and_gradient(batch[:, :-1], batch[:, -1])
+            state = state.step(gradient, options.learning_rate)
+            losses.append(loss)
         learned = np.concatenate([state.network.weights, state.first_moment, state.second_moment])
-        sums[name] = np.concatenate([[len(losses), sum(losses)], len(rows) * learned])
+        sums[name] = np.concatenate([[len(losses), sum(losses)], len(order) * learned])
     return sums
 
 
@@ -140,10 +143,9 @@ def _average_of_shards(before: TrainingState, sums: np.ndarray, data: ShardedRow
 
 def _sum_gradients(shard: Shard, objective: Objective, network: Network) -> dict[str, np.ndarray]:
     """The loss and its gradient, summed over the rows of one shard."""
-    biased, targets = with_bias_input(shard.select(objective.inputs)), shard.select([objective.target])[:, 0]
     sums = {"loss": np.zeros(1), "gradient": np.zeros_like(network.weights)}
-    for start in range(0, len(targets), _ROWS_PER_PRODUCT):
-        part = slice(start, start + _ROWS_PER_PRODUCT)
-        for name, mean in zip(sums, network.loss_and_gradient(biased[part], targets[part])):
-            sums[name] += mean * len(targets[part])
+    for batch in shard.batches([*objective.inputs, objective.target], _ROWS_PER_PRODUCT):
+        loss, gradient = network.loss_and_gradient(batch[:, :-1], batch[:, -1])
+        sums["loss"] += len(batch) * loss
+        sums["gradient"] += len(batch) * gradient
     return sums

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from matchframe.functions.dates import instant
 from matchframe.functions.numbers import finite, number
 from matchframe.functions.sql import quoted
-from matchframe.operators.columns import derive
+from matchframe.operators.columns import derive, require_columns
 from matchframe.schemas import SCALED
 
 
 def numeric_readings(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """For each column, the expression that reads it as a finite double or null."""
+    require_columns(rows, columns, "The table")
     types = dict(rows.dtypes)
     return {
         name: number(quoted(name)) if types[name] == "string" else finite(f"double({quoted(name)})")

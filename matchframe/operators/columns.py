@@ -20,9 +20,9 @@ def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
 
 
 def derive_apart(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """`derive` for dozens of expressions that follow a wide join.
+    """`derive` for dozens of expressions that follow other wide steps.
 
-    Spark would generate one method for the scan, the join and these expressions, and the JVM does
+    Spark would generate one method for a scan, its joins and these expressions, and the JVM does
     not compile methods beyond 8,000 bytes; interpreted, such a stage is about eight times slower.
     A generator that yields every row once makes Spark begin a new method.
     """

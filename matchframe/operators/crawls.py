@@ -26,7 +26,7 @@ def page_status(parsed: DataFrame, crawl: Sequence[str] = ("crawl_id",)) -> Data
         "attempts": "count(*)",
         "rate_limited": f"count_if(http_status = {RATE_LIMITED})",
         "last_status": "max_by(http_status, fetch_id)",
-        "good_fetch_id": "min(IF(records IS NULL, NULL, fetch_id))",
+        "good_fetch_id": "min(IF(is_good, fetch_id, NULL))",
         "total_fetch_id": f"min({announcing})",
         "total_pages": f"min_by(total_pages, {announcing})",
     })

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,28 +38,42 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     side of the join as well. A summary that is too large is joined by shuffle as usual.
     """
     stored = materialize(summary)
-    row_bytes = [f"{_BYTES_PER_FIELD * (len(stored.columns) + 1)}L"] + [
-        f"coalesce(octet_length({quoted(name)}), 0)"
-        for name, kind in stored.dtypes
-        if kind == "string"
-    ]
-    size = stored.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
-    fits = size <= settings.BROADCAST_BYTES.value(summary.sparkSession)
-    return F.broadcast(stored) if fits else stored
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
+def narrow_down(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose keys are not among the wanted ones, if that takes no shuffle; else keep all.
+
+    For steps that ignore other keys anyway, where a shuffle would cost more than it saves.
+    """
+    stored = materialize(wanted.select(*keys).distinct())
+    return join_summary(rows, F.broadcast(stored), keys, "left_semi") if _fits_broadcast(stored) else rows
+
+
+def _fits_broadcast(flat: DataFrame) -> bool:
+    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in flat.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(flat.columns) + 1)}L", *texts])
+    (size,) = flat.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= settings.BROADCAST_BYTES.value(flat.sparkSession)
 
 
 def join_many_to_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], multiplies: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    multiplies: bool = False,
+    right_like: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join in which a key may repeat on both sides. Null keys match nothing.
 
     The pairs of a heavy key are laid out as a grid: each left row joins one band of cells, each
     right row a crossing band, so every pair meets in exactly one cell and cells go to different
     tasks. Set `multiplies` if the output is far larger than the inputs; Spark would otherwise
-    choose the number of tasks by input size. Key columns need the same types on both sides.
+    choose the number of tasks by input size. `right_like` may offer a cheaper table with the same
+    keys as `right`, for counting them. Key columns need the same types on both sides.
     """
     on = list(keys)
-    if grids := _grids_of_heavy_keys(left, right, keys):
+    if grids := _grids_of_heavy_keys(left, right if right_like is None else right_like, keys):
         down = looked_up(key_hash(keys), {key: grid[0] for key, grid in grids.items()}, default=1)
         across = looked_up(key_hash(keys), {key: grid[1] for key, grid in grids.items()}, default=1)
         left = _into_bands(left, "_down", down, "_across", across)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.functions.sql import listed, quoted
-from matchframe.operators.columns import aliased, derive, union_sources
+from matchframe.operators.columns import aliased, derive, derive_apart, union_sources
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_summary
 from matchframe.operators.slices import Slicing
@@ -85,10 +85,8 @@ def _total_by_slice(
         return result.drop("_slice")
     # One row per cut, so `slices.MOST_CUTS` bounds this table whatever the size of the data.
     carried = F.broadcast(_carried_into_slices(contributing, slicing, totals))
-    return join_summary(result, carried, slice_keys, "left").selectExpr(
-        *map(quoted, rows.columns),
-        *aliased({name: f"{quoted(name)} + coalesce(_carried.{quoted(name)}, 0)" for name in totals}),
-    )
+    completed = {name: f"{quoted(name)} + coalesce(_carried.{quoted(name)}, 0)" for name in totals}
+    return derive_apart(join_summary(result, carried, slice_keys, "left"), completed).drop("_slice", "_carried")
 
 
 def _carried_into_slices(rows: DataFrame, slicing: Slicing, totals: Mapping[str, str]) -> DataFrame:

@@ -19,6 +19,7 @@ MOST_CUTS = 8192
 
 _SLICES_PER_TASK = 8
 _PROBES_PER_SLICE = 16
+_MIN_ROWS_WITHOUT_KEYS = 100
 
 
 class Cut(NamedTuple):
@@ -60,7 +61,7 @@ class Slicing:
             .take(bins)
         )
         # Without keys, slices are the only source of parallelism, so even small ones pay off.
-        min_rows = settings.MIN_SLICE_ROWS.value(spark) if keys else 0
+        min_rows = settings.MIN_SLICE_ROWS.value(spark) if keys else _MIN_ROWS_WITHOUT_KEYS
         row_count = max(1, sum(probe.bin_rows for probe in probes))
         step = max(_PROBES_PER_SLICE, math.ceil(min_rows * len(probes) / row_count))
         of_each_key = (list(group) for _, group in groupby(probes, lambda probe: probe.key_hash))

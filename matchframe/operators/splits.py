@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchframe import settings
 from matchframe.functions.sql import listed
 
 SEED = 42
@@ -24,6 +25,7 @@ EPOCHS = 10
 _MIN_SHARD_ROWS = 2**14
 _MAX_SHARD_ROWS = 2**17
 _PREFERRED_SHARDS = 64
+_SHARDS_PER_PARTITION = 8
 
 # From one epoch to the next, a row's turn moves on by a random stride of its own. Start and stride
 # are the two halves of its hash, so SQL and tasks arrive at the same order.
@@ -68,7 +70,7 @@ def _find_border(draws: DataFrame, share: float) -> tuple[int, int] | None:
                 draws = draws.where(prefix == value)
                 break
             rank -= size
-        if rank <= _MOST_ROWS_TO_SORT:
+        if size <= _MOST_ROWS_TO_SORT:
             break
     return tuple(draws.orderBy("draw", "tiebreak").offset(rank - 1).first())
 
@@ -94,10 +96,19 @@ def shard_count(rows: int) -> int:
     return max(1, spread, math.ceil(rows / _MAX_SHARD_ROWS))
 
 
-def assign_shards(rows: DataFrame, keys: Sequence[str], shards: int, seed: int = SEED) -> DataFrame:
-    """Add `shard`, the even part of the rows that one worker trains on, and `row_hash`."""
-    hashed = rows.selectExpr("*", f"xxhash64('shard', {seed}L, {listed(keys)}) AS row_hash")
-    return hashed.selectExpr("*", f"int(pmod(row_hash, {shards})) AS shard")
+def deal_into_shards(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], shards: int, seed: int = SEED
+) -> DataFrame:
+    """The `values` of each row with its `row_hash` and `shard`, every shard within one partition.
+
+    A shard is the even share of the rows that one worker trains on.
+    """
+    partitions = min(shards, max(settings.parallelism(rows.sparkSession), shards // _SHARDS_PER_PARTITION))
+    return (
+        rows.selectExpr(*values, f"xxhash64('shard', {seed}L, {listed(keys)}) AS row_hash")
+        .selectExpr("*", f"int(pmod(row_hash, {shards})) AS shard")
+        .repartitionById(partitions, "shard")
+    )
 
 
 def epoch_permutation(row_hashes: np.ndarray, epoch: int) -> np.ndarray:
@@ -120,7 +131,7 @@ def assign_batches(
     shuffled = f"PARTITION BY epoch, shard ORDER BY {_TURN}, row_hash, {listed(keys)}"
     batch = f"(row_number() OVER ({shuffled}) - 1) DIV {batch_size}"
     return (
-        assign_shards(rows.select(*keys), keys, shard_count(rows.count()), seed)
+        deal_into_shards(rows, keys, keys, shard_count(rows.count()), seed)
         .selectExpr("*", f"explode(sequence(1, {epochs})) AS epoch")
         .selectExpr(*keys, "epoch", "shard", f"{batch} AS batch")
     )

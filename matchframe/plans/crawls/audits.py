@@ -66,7 +66,7 @@ def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *_CRAWL,
         "page",
         "fetched_at",
-        f"CASE WHEN records IS NOT NULL THEN 'good' WHEN {limited} THEN 'limited' END AS outcome",
+        f"CASE WHEN is_good THEN 'good' WHEN {limited} THEN 'limited' END AS outcome",
         "posexplode_outer(records.id) AS (pos, id)",
     )
     once = "coalesce(pos, 0) = 0"

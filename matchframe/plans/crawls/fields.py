@@ -42,12 +42,14 @@ def flatten_all_fields(spark: SparkSession, data_dir: str, feed: str = "stats")
 
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # Most records share a few shapes, so paths are spelled out once per shape.
+        pages = zip(batch["feed"].to_pylist(), batch["body"])
+        shapes = Counter((feed, _shape(record)) for feed, body in pages for record in _records(body.as_py()))
         counts = Counter()
-        for feed, body in zip(batch["feed"].to_pylist(), batch["body"]):
-            for record in _records(body.as_py()):
-                counts.update(_fields(feed, record))
+        for (feed, shape), records in shapes.items():
+            counts.update({(feed, *field): records for field in _fields(shape)})
         if counts:
-            rows = [dict(zip(_FIELD, field), records=count) for field, count in counts.items()]
+            rows = [dict(zip(_FIELD, field), records=records) for field, records in counts.items()]
             yield pa.RecordBatch.from_pylist(rows)
 
 
@@ -60,13 +62,14 @@ def _records(body: str) -> list[dict]:
     return [record for record in data if isinstance(record, dict)] if isinstance(data, list) else []
 
 
-def _fields(feed: str, record: dict) -> set[tuple[str, str, str]]:
-    found, unopened = set(), [("", record)]
-    while unopened:
-        prefix, members = unopened.pop()
-        for key, value in members.items():
-            if kind := _JSON_KINDS.get(type(value)):
-                found.add((feed, prefix + key, kind))
-            elif value:
-                unopened.append((f"{prefix}{key}.", value))
-    return found
+def _shape(members: dict) -> tuple:
+    """An object's keys and, for each, the type of its value or the shape of the object there."""
+    return tuple(members), tuple([_shape(value) if type(value) is dict else type(value) for value in members.values()])
+
+
+def _fields(shape: tuple, prefix: str = "") -> Iterator[tuple[str, str]]:
+    for key, held in zip(*shape):
+        if isinstance(held, tuple):
+            yield from _fields(held, f"{prefix}{key}.")
+        elif held in _JSON_KINDS:
+            yield prefix + key, _JSON_KINDS[held]

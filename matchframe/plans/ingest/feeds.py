@@ -11,12 +11,12 @@ from matchframe.operators.crawls import RATE_LIMITED, crawl_progress, failed_pag
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import broadcast_if_small, join_summary
 from matchframe.operators.scaling import MinMaxScaler
-from matchframe.schemas import BOX, GAME_RECORD, PLAYER_RECORD
+from matchframe.schemas import BOX, GAME_RECORD, PLAYER_RECORD, STAT_RECORD
 from matchframe.sources import pages
 from matchframe.sources.csv_exports import write_csv, write_indexed_csv
 from matchframe.sources.folders import output_folder
 from matchframe.sources.page_store import PageStore
-from matchframe.sources.tables import materialize, read_table, write_table
+from matchframe.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,10 @@ def build_games(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     `bad_responses` and `unreadable_dates`.
     """
     output = output_folder(spark, output_dir, "build_games")
-    responses = read_table(spark, data_dir, "game_pages")
-    pages.set_aside_bad_responses(responses, output)
+    unpacked = pages.unpack(read_table(spark, data_dir, "game_pages"), GAME_RECORD, output)
     order = ["crawl_id", "page", "fetch_id", "pos"]
-    records = flatten(pages.read_records(responses, GAME_RECORD, keep=order[:-1]))
-    games = materialize(derive(records, {"date": instant("date"), "date_text": "date"}))
+    records = flatten(unpacked.records(keep=order[:-1]))
+    games = derive(records, {"date": instant("date"), "date_text": "date"})
 
     undated = games.where("date IS NULL").select(*order, "id", "date_text")
     if count := write_table(undated, f"{output}/unreadable_dates").count():
@@ -53,24 +52,21 @@ def build_roster(spark: SparkSession, data_dir: str, output_dir: str | None = No
     One row per record, repeats included. `team_id` is text, and both team columns are empty rather
     than null for a player without a team. Writes `bad_responses`.
     """
-    responses = read_table(spark, data_dir, "player_pages")
-    pages.set_aside_bad_responses(responses, output_folder(spark, output_dir, "build_roster"))
-    return derive(
-        pages.read_records(responses, PLAYER_RECORD, keep=["fetch_id"]),
-        {"team": text_or_empty("team.abbreviation"), "team_id": text_or_empty("team.id")},
-    )
+    output = output_folder(spark, output_dir, "build_roster")
+    players = pages.unpack(read_table(spark, data_dir, "player_pages"), PLAYER_RECORD, output).records(["fetch_id"])
+    return derive(players, {"team": text_or_empty("team.abbreviation"), "team_id": text_or_empty("team.id")})
 
 
 def ingest_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each crawl's box scores up to its first failed page, and record that page.
 
     A page counts once, by its first good response. Pages after a gap are left for the next crawl,
-    so that an export is always an unbroken run of pages. Writes `box_scores_csv` and
-    `failed_pages`.
+    so that an export is always an unbroken run of pages. Writes `box_scores_csv`,
+    `failed_pages` and `bad_responses`.
     """
     output = output_folder(spark, output_dir, "ingest_box_scores")
-    responses = read_table(spark, data_dir, "stat_pages")
-    status = materialize(page_status(pages.parse_responses(responses)))
+    unpacked = pages.unpack(read_table(spark, data_dir, "stat_pages"), STAT_RECORD, output)
+    status = page_status(unpacked.responses())
     progress = broadcast_if_small(crawl_progress(status))
     write_table(failed_pages(progress).where("failed_page IS NOT NULL"), f"{output}/failed_pages")
 
@@ -79,8 +75,8 @@ def ingest_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None
         .where("page >= 0 AND page < next_page AND page < total_pages")
         .selectExpr("good_fetch_id AS fetch_id")
     )
-    kept = responses.join(broadcast_if_small(unbroken), "fetch_id", "left_semi")
-    records = pages.box_score_records(kept, keep=["crawl_id", "page"])
+    landed = flatten(unpacked.records(keep=["fetch_id", "crawl_id", "page"]))
+    records = landed.join(broadcast_if_small(unbroken), "fetch_id", "left_semi").drop("fetch_id")
     write_csv(records.select(*BOX), f"{output}/box_scores_csv")
     return records
 

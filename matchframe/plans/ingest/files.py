@@ -9,8 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.numbers import integer, number
-from matchframe.operators.cleaning import numeric_readings
-from matchframe.operators.columns import derive, union_sources
+from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import broadcast_if_small
 from matchframe.operators.running import number_rows
@@ -38,7 +37,7 @@ def csv_scan(
     `broken_lines`, with file name and line number.
     """
     output = output_folder(spark, output_dir, "csv_scan")
-    return _sound_lines(_stat_files(spark, data_dir, files_dir), output).select(*_LINE, *BOX)
+    return _sound_lines(raw_csv.parse_files(_stat_files(spark, data_dir, files_dir), BOX), output)
 
 
 def load_stat_files(
@@ -55,7 +54,8 @@ def load_stat_files(
     sources = broadcast_if_small(aggregate(loaded, ["source"], {"last_row_no": "max(row_no)"}))
     (next_row_no,) = sources.selectExpr("coalesce(max(last_row_no) + 1, 0)").first()
     files = _stat_files(spark, data_dir, files_dir)
-    lines = _sound_lines(files.join(sources, files.file_name == sources.source, "left_anti"), output)
+    new_files = files.join(sources, files.file_name == sources.source, "left_anti")
+    lines = _sound_lines(raw_csv.parse_files(new_files, BOX), output)
     added = number_rows(lines, [], _LINE, "place").selectExpr(
         f"place + {next_row_no} AS row_no", "file_name AS source", *BOX
     )
@@ -73,12 +73,8 @@ def normalize_stat_files(
     output = output_folder(spark, output_dir, "normalize_stat_files")
     files = _stat_files(spark, data_dir, files_dir)
     _report_absent_columns(files, output)
-    lines = _sound_lines(files, output)
-    filled = derive(lines, {
-        name: f"IF(array_contains(absent_columns, '{name}'), NULL, coalesce({reading}, 0D))"
-        for name, reading in numeric_readings(lines, SCALED).items()
-    })
-    normalized = minmax_scale(filled.select(*_LINE, *BOX), SCALED, by=["file_name"])
+    filled = raw_csv.parse_files(files, BOX | dict.fromkeys(SCALED, "double"), fill_zero=True)
+    normalized = minmax_scale(_sound_lines(filled, output), SCALED, by=["file_name"])
     write_csv(normalized.select(*BOX), f"{output}/normalized_csv")
     return normalized
 
@@ -117,12 +113,12 @@ def _stat_files(spark: SparkSession, data_dir: str, files_dir: str | None) -> Da
     return read_table(spark, data_dir, "stat_files")
 
 
-def _sound_lines(files: DataFrame, output: str) -> DataFrame:
-    """Parse the files once, quarantine the broken lines and return the others."""
-    lines = materialize(raw_csv.parse_files(files, BOX))
+def _sound_lines(parsed: DataFrame, output: str) -> DataFrame:
+    """Run the parsing once, quarantine the broken lines and return the others."""
+    lines = materialize(parsed)
     broken = lines.where("broken_line IS NOT NULL").selectExpr(*_LINE, "broken_line AS line")
     write_table(broken, f"{output}/broken_lines")
-    return lines.where("broken_line IS NULL")
+    return lines.where("broken_line IS NULL").drop("broken_line")
 
 
 def _report_absent_columns(files: DataFrame, output: str) -> None:

@@ -10,7 +10,7 @@ from matchframe.functions.dates import instant
 from matchframe.operators import history, lookups
 from matchframe.operators.cleaning import coerce_numeric, finite_doubles, typed_box_scores
 from matchframe.operators.columns import derive
-from matchframe.operators.joins import join_many_to_many
+from matchframe.operators.joins import join_many_to_many, narrow_down
 from matchframe.operators.running import number_rows
 from matchframe.schemas import AVERAGED, BOX, FEATURES, PLAYER_NAME
 from matchframe.sources.tables import materialize, read_table
@@ -28,8 +28,9 @@ def rows_for_game(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = lookups.game_questions(read_table(spark, data_dir, "lookups"))
     box = finite_doubles(read_table(spark, data_dir, "box_scores"))
     wanted = lookups.asked_for(box, questions, ["game_id"])
-    answers = number_rows(wanted, ["game_id"], ["row_no"], "position")
-    return join_many_to_many(questions, answers, ["game_id"]).select("lookup_id", "row_no", "position", *BOX)
+    answers = number_rows(wanted, ["game_id"], ["row_no"], "position", spread_like=box)
+    handed_out = join_many_to_many(questions, answers, ["game_id"], right_like=box)
+    return handed_out.select("lookup_id", "row_no", "position", *BOX)
 
 
 def player_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,18 +45,17 @@ def player_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For a game, give each participant's averages over all their earlier box scores.
 
-    Players with history are numbered from 0 in order of first appearance. Only the rows of the
-    requested games' players are shuffled.
+    Players with history are numbered from 0 in order of first appearance.
     """
     questions = lookups.game_questions(read_table(spark, data_dir, "lookups"))
     box = typed_box_scores(read_table(spark, data_dir, "box_scores"))
     of_games = lookups.asked_for(box, questions, ["game_id"])
     lineups = history.participants(of_games).select("game_id", "player_id", "row_no")
     requests = materialize(history.with_game_facts(lineups, of_games))
-    of_players = lookups.asked_for(box, requests, ["player_id"])
+    of_players = narrow_down(box, requests, ["player_id"])
     averages = materialize(history.averages_before(requests, of_players).where("history_rows > 0"))
     answers = number_rows(averages, ["game_id"], ["row_no"], "position")
-    return join_many_to_many(questions, answers, ["game_id"]).selectExpr(
+    return join_many_to_many(questions, answers, ["game_id"], right_like=averages).selectExpr(
         "lookup_id",
         "player_id",
         "game_id",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import settings
 from matchframe.functions.names import is_single_token
 from matchframe.functions.results import beats
 from matchframe.operators.cleaning import coerce_numeric, numeric_readings
@@ -13,6 +14,9 @@ from matchframe.operators.scaling import normalize
 from matchframe.schemas import FEATURES, GAME_SCORES, PLAYER_NAME, SIDES
 from matchframe.sources.tables import read_table
 
+# A pattern of very many exports is paired up by several tasks, each for this many of them.
+_SOURCES_PER_TASK = 256
+
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many lines each pair of exports shares, and on how many they disagree.
@@ -38,8 +42,10 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     patterns = aggregate(shared, ["pattern"], {"ids": "count(*)", "low": "min(id)", "high": "max(id)"})
     pairs = (
-        patterns.selectExpr("*", "posexplode(pattern) AS (place, a)")
-        .selectExpr("ids", "low", "high", "a", "explode(slice(pattern, place + 2, size(pattern))) AS b")
+        patterns.selectExpr("*", f"explode(sequence(1, size(pattern), {_SOURCES_PER_TASK})) AS start")
+        .repartition(settings.parallelism(spark), "low", "start")
+        .selectExpr("*", f"posexplode(slice(pattern, start, {_SOURCES_PER_TASK})) AS (place, a)")
+        .selectExpr("ids", "low", "high", "a", "explode(slice(pattern, start + place + 1, size(pattern))) AS b")
         .selectExpr("*", "a.source AS source_a", "b.source AS source_b")
     )
     return aggregate(pairs, ["source_a", "source_b"], {

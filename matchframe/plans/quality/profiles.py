@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.numbers import is_clock
 from matchframe.functions.sql import holds
 from matchframe.operators.cleaning import coerce_numeric, numeric_readings
-from matchframe.operators.columns import unpivot
+from matchframe.operators.columns import derive, unpivot
 from matchframe.operators.grouping import aggregate
 from matchframe.schemas import FEATURES, SCALED
 from matchframe.sources.tables import read_table
@@ -15,7 +15,8 @@ _PERCENTS = (1, 25, 50, 75, 99)
 # A quantile's rank is off by at most one in this many values.
 _QUANTILE_ACCURACY = 2000
 
-# Sketches of 2 ** 14 registers estimate a distinct count with a standard error below 1 percent.
+# A sketch keeps the 2 ** 14 lowest hashes. It is exact up to that many values and has a standard
+# error below 1 percent beyond; neither repeats nor the order of rows move it.
 _SKETCH_BITS = 14
 
 
@@ -26,12 +27,13 @@ def coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     marks columns whose range the filled zeros stretch downward.
     """
     box = read_table(spark, data_dir, "box_scores")
-    numbers, types = numeric_readings(box, SCALED), dict(box.dtypes)
+    types = dict(box.dtypes)
+    box = derive(box, {f"{name}_number": reading for name, reading in numeric_readings(box, SCALED).items()})
     tallies = {"row_count": "count(*)"}
     for name in SCALED:
         tallies[f"{name}_filled"] = f"count({name})"
-        tallies[f"{name}_numbers"] = f"count({numbers[name]})"
-        tallies[f"{name}_least"] = f"min({numbers[name]})"
+        tallies[f"{name}_numbers"] = f"count({name}_number)"
+        tallies[f"{name}_least"] = f"min({name}_number)"
         tallies[f"{name}_clocks"] = f"count_if({is_clock(name)})" if types[name] == "string" else "0L"
     return unpivot(
         aggregate(box, ["source"], tallies),
@@ -70,7 +72,7 @@ def approx_season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct lines, games and players the exports cover in each season."""
     counted = {"line_count": "id", "game_count": "game_id", "player_count": "player_id"}
     estimates = {
-        name: f"hll_sketch_estimate(hll_sketch_agg({column}, {_SKETCH_BITS}))"
+        name: f"theta_sketch_estimate(theta_sketch_agg({column}, {_SKETCH_BITS}))"
         for name, column in counted.items()
     }
     box = read_table(spark, data_dir, "box_scores")

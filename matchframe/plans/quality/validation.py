@@ -1,4 +1,8 @@
-"""Separating the rows that later jobs can trust from those they cannot."""
+"""Separating the rows that later jobs can trust from those they cannot.
+
+Every row goes, whole, to exactly one of two tables: `checked/verdict=clean` or, with all its reasons,
+`checked/verdict=quarantine`. One pass writes both, so they always belong together.
+"""
 
 from collections.abc import Mapping
 
@@ -17,7 +21,7 @@ _MADE_AND_ATTEMPTED = (("fgm", "fga"), ("fg3m", "fg3a"), ("ftm", "fta"))
 def validate_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the box scores that would break or distort averages and models.
 
-    Every row goes, whole, to either `clean` or `quarantine`. Returns the quarantined rows with all
+    Writes a clean table and a quarantine under `checked`, and returns the quarantined rows with all
     their reasons; a 'repeat' is any but the first row of an id.
     """
     box = read_table(spark, data_dir, "box_scores")
@@ -40,7 +44,7 @@ def validate_box_scores(spark: SparkSession, data_dir: str, output_dir: str | No
 def validate_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the games rows that the feature job would drop, count twice or label wrongly.
 
-    Every row goes, whole, to either `clean` or `quarantine`. Returns the quarantined rows with all
+    Writes a clean table and a quarantine under `checked`, and returns the quarantined rows with all
     their reasons; any but the last row of an id is 'superseded'.
     """
     games = read_table(spark, data_dir, "games")
@@ -62,9 +66,9 @@ def validate_games(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _separate(original: DataFrame, rows: DataFrame, checks: Mapping[str, str], output: str) -> DataFrame:
-    """Write the `clean` and `quarantine` tables with the original columns; return the latter."""
+    """Write the rows with their original columns and `reasons`; return the quarantined ones."""
     failed = ", ".join(f"IF({fails}, '{reason}', NULL)" for reason, fails in checks.items())
-    fails_any = " OR ".join(f"({fails})" for fails in checks.values())
-    write_table(rows.where(f"({fails_any}) IS NOT TRUE").select(*original.columns), f"{output}/clean")
-    failing = rows.where(fails_any).selectExpr(*original.columns, f"array_compact(array({failed})) AS reasons")
-    return write_table(failing, f"{output}/quarantine")
+    judged = rows.selectExpr(*original.columns, f"array_compact(array({failed})) AS reasons").selectExpr(
+        "*", "IF(size(reasons) = 0, 'clean', 'quarantine') AS verdict"
+    )
+    return write_table(judged, f"{output}/checked", partition_by=["verdict"]).where("verdict = 'quarantine'")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import scaling
 from matchframe.operators.cleaning import coerce_numeric, drop_missing_target, fill_zero
-from matchframe.operators.columns import derive, unpivot
+from matchframe.operators.columns import derive_apart, unpivot
 from matchframe.operators.scaling import MinMaxScaler, Standardizer, column_statistics
 from matchframe.schemas import FEATURES, SCALED
 from matchframe.sources.csv_exports import write_csv
@@ -63,7 +63,8 @@ def scale_new_box_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     scaler = MinMaxScaler.load(spark, folder)
     records = box_score_records(read_table(spark, data_dir, "stat_pages"), keep=["fetch_id"])
     filled = fill_zero(records.select("fetch_id", "pos", "id", *SCALED), SCALED)
-    return scaler.transform(derive(filled, {"out_of_range": scaler.count_outside()}))
+    counted = derive_apart(filled, {"out_of_range": scaler.count_outside()})
+    return scaler.transform(counted)
 
 
 def _rows_with_target(spark: SparkSession, data_dir: str, target: str) -> DataFrame:

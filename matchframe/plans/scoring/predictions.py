@@ -1,6 +1,7 @@
 """Predictions and errors of the network in `net_weights`.
 
-The network takes the 19 features, normalized per export, and predicts normalized points.
+The network takes the 19 features, normalized per export, and predicts normalized points. It is
+read from the data folder or from `weights_dir`, such as the output folder of `train_regressor`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,72 +21,71 @@ from matchframe.schemas import FEATURES, PLAYER_NAME
 from matchframe.sources.tables import materialize, read_table
 
 
-def _stored_model(spark: SparkSession, data_dir: str) -> StatModel:
-    return StatModel(FEATURES, stored_network(spark, data_dir))
-
-
-def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize(read_table(spark, data_dir, "box_scores"), FEATURES, keep_ranges=["pts"])
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _normalized(spark, data_dir).selectExpr("*", "pts AS target")
-    return _stored_model(spark, data_dir).transform(rows)
-
-
-def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_rows(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Apply the stored network to every box score, in normalized units and in points."""
-    in_points = "pts_min + prediction * (pts_max - pts_min)"
-    return _scored(spark, data_dir).selectExpr("row_no", "target", "prediction", f"{in_points} AS predicted_points")
+    return _scored(spark, data_dir, weights_dir).selectExpr(
+        "row_no", "target", "prediction", "pts_min + prediction * (pts_max - pts_min) AS predicted_points"
+    )
 
 
-def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_squared_error(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Give the stored network's mean squared error, beside that of always predicting the mean."""
-    return error_summary(_scored(spark, data_dir))
+    return error_summary(_scored(spark, data_dir, weights_dir))
 
 
-def epoch_loss(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+def epoch_loss(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Give the stored network's loss on each consecutive batch, in load order, and the epoch loss.
 
     The epoch loss is the plain mean of the batch losses, so a short last batch weighs as much as a
     full one.
     """
-    errors = _scored(spark, data_dir).selectExpr("row_no", f"{SQUARED_ERROR} AS error")
-    load_order = read_table(spark, data_dir, "box_scores")
-    numbered = number_rows(errors, [], ["row_no"], "place", spread_like=load_order)
-    batches = materialize(aggregate(
-        numbered.selectExpr(f"place DIV {batch_size} AS batch", "error"),
-        ["batch"],
-        {"batch_size": "int(count(*))", "batch_loss": "avg(error)"},
-    ))
+    errors = materialize(_scored(spark, data_dir, weights_dir).selectExpr("row_no", f"{SQUARED_ERROR} AS error"))
+    batched = number_rows(errors, [], ["row_no"], "place").selectExpr(f"place DIV {batch_size} AS batch", "error")
+    batches = materialize(aggregate(batched, ["batch"], {"batch_size": "int(count(*))", "batch_loss": "avg(error)"}))
     (mean_loss,) = batches.selectExpr("avg(batch_loss)").first()
     return derive(batches, {"epoch_loss": double(mean_loss)})
 
 
-def player_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_prediction_errors(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Break the stored network's error down by player and season, to see whom it predicts badly."""
-    return aggregate(_scored(spark, data_dir).where("player_id IS NOT NULL"), ["player_id", "game_season"], {
+    scored = _scored(spark, data_dir, weights_dir).where("player_id IS NOT NULL")
+    return aggregate(scored, ["player_id", "game_season"], {
         "row_count": "count(*)",
         "mean_error": "avg(prediction - target)",
         "mse": f"avg({SQUARED_ERROR})",
     })
 
 
-def predict_player(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_player(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Answer every question about a named player with the prediction for their first box score."""
+    model, rows = _model_and_rows(spark, data_dir, weights_dir)
     questions = player_questions(read_table(spark, data_dir, "lookups"))
-    answers = _stored_model(spark, data_dir).predict_players(_normalized(spark, data_dir), questions, keep=["player_id"])
+    answers = model.predict_players(rows, questions, keep=["player_id"])
     return answers.select("lookup_id", "row_no", "player_id", "prediction")
 
 
-def predict_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_player_rows(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Answer every question about a named player with a prediction for each of their box scores.
 
     `position` numbers an answer's rows from 0 in load order.
     """
+    model, rows = _model_and_rows(spark, data_dir, weights_dir)
     questions = player_questions(read_table(spark, data_dir, "lookups"))
-    wanted = asked_for(_normalized(spark, data_dir), questions, PLAYER_NAME)
     values = ["player_id", "game_id", "prediction"]
-    scored = materialize(_stored_model(spark, data_dir).transform(wanted).select(*PLAYER_NAME, "row_no", *values))
+    wanted = asked_for(rows, questions, PLAYER_NAME)
+    scored = materialize(model.transform(wanted).select(*PLAYER_NAME, "row_no", *values))
     answers = number_rows(scored, PLAYER_NAME, ["row_no"], "position")
-    return join_many_to_many(questions, answers, PLAYER_NAME).select("lookup_id", "row_no", "position", *values)
+    handed_out = join_many_to_many(questions, answers, PLAYER_NAME, right_like=scored)
+    return handed_out.select("lookup_id", "row_no", "position", *values)
+
+
+def _model_and_rows(spark: SparkSession, data_dir: str, weights_dir: str | None) -> tuple[StatModel, DataFrame]:
+    model = StatModel(FEATURES, stored_network(spark, weights_dir or data_dir))
+    return model, normalize(read_table(spark, data_dir, "box_scores"), FEATURES, keep_ranges=["pts"])
+
+
+def _scored(spark: SparkSession, data_dir: str, weights_dir: str | None) -> DataFrame:
+    model, rows = _model_and_rows(spark, data_dir, weights_dir)
+    return model.transform(rows.selectExpr("*", "pts AS target"))

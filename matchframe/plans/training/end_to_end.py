@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.regressor import StatModel, fit_model
 from matchframe.operators.cleaning import fill_zero
+from matchframe.operators.columns import flatten
 from matchframe.operators.lookups import player_questions
 from matchframe.operators.scaling import MinMaxScaler
 from matchframe.operators.splits import train_test_split
 from matchframe.plans.training.holdout import evaluate
 from matchframe.plans.training.weights import POINTS
-from matchframe.schemas import FEATURES
+from matchframe.schemas import FEATURES, STAT_RECORD
 from matchframe.sources import folders
-from matchframe.sources.pages import box_score_records, set_aside_bad_responses
+from matchframe.sources.pages import unpack
 from matchframe.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -46,9 +47,8 @@ def pages_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _flatten(spark: SparkSession, source: str, folder: str) -> None:
-    responses = read_table(spark, source, "stat_pages")
-    set_aside_bad_responses(responses, folder)
-    write_table(box_score_records(responses, keep=["fetch_id"]), f"{folder}/box_scores")
+    unpacked = unpack(read_table(spark, source, "stat_pages"), STAT_RECORD, folder)
+    write_table(flatten(unpacked.records(keep=["fetch_id"])), f"{folder}/box_scores")
 
 
 def _normalize(spark: SparkSession, source: str, folder: str) -> None:

@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods; Spark's row-by-row operators are much faster than that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.dates import EXACT_TIMESTAMP_FORMATS
 from matchframe.operators.running import number_rows
 from matchframe.schemas import Layout, ddl
+from matchframe.sources.folders import check_replaceable
 
 ROW_INDEX = "row_index"
 
@@ -21,6 +22,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Store the rows as the export in `folder`, replacing an earlier one."""
+    check_replaceable(rows.sparkSession, folder)
     rows.write.mode("overwrite").options(**_DIALECT, **EXACT_TIMESTAMP_FORMATS).csv(folder)
 
 

@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
+_PATTERN_CHARACTERS = "*?[]{}"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,9 +30,10 @@ def _local_root() -> str:
 
 def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
     """The folder that a job writes into: the one asked for, or a new one under the shared root."""
-    if requested:
-        return requested.rstrip("/")
-    return f"{shared_root(spark)}/matchframe/{job}-{uuid.uuid4().hex}"
+    folder = requested.rstrip("/") if requested else f"{shared_root(spark)}/matchframe/{job}-{uuid.uuid4().hex}"
+    if set(folder) & set(_PATTERN_CHARACTERS):
+        raise ValueError(f"Spark would read {folder} as a pattern; choose a name without {_PATTERN_CHARACTERS}")
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -48,6 +50,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise a `FileExistsError` unless the place is free or holds an earlier, perhaps unfinished, output."""
+    file_system, path = _locate(spark, folder)
+    is_taken = file_system.exists(path) and len(file_system.listStatus(path)) > 0
+    if is_taken and not _matches(spark, f"{folder}/{{_SUCCESS,_temporary,part-00000*}}"):
+        raise FileExistsError(f"{folder} holds files that no job wrote; choose another output folder")
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark a folder as complete. The marker is one empty file, so it appears all at once."""
     file_system, path = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
@@ -60,11 +70,16 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def committed_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the complete folders directly inside `folder`."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{_COMMIT_MARKER}")
-    markers = file_system.globStatus(pattern) or []
+    markers = _matches(spark, f"{folder}/*/{_COMMIT_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def _locate(spark: SparkSession, location: str):
+def _matches(spark: SparkSession, pattern: str) -> list:
+    file_system, path = _locate(spark, pattern)
+    return list(file_system.globStatus(path) or [])
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -5,6 +5,7 @@ HTTP status. The elements of that list are its records, and `pos` is a record's
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -13,12 +14,13 @@ from matchframe.functions.dates import instant
 from matchframe.functions.sql import quoted, string
 from matchframe.operators.columns import derive, flatten
 from matchframe.operators.grouping import latest_rows
-from matchframe.schemas import GAME, GAME_RECORD, STAT_RECORD, Layout, struct_of
+from matchframe.schemas import GAME, RESPONSE, STAT_RECORD, Layout, struct_of
 from matchframe.sources.folders import scratch_folder
-from matchframe.sources.tables import write_table
+from matchframe.sources.tables import materialize, write_table
 
 # Of several records with one id, the greatest by these columns is the newest.
-ARRIVAL_ORDER = ("fetched_at", "fetch_id", "pos")
+ARRIVAL = ("fetched_at", "fetch_id")
+ARRIVAL_ORDER = (*ARRIVAL, "pos")
 
 _ID_ONLY = {"id": "bigint"}
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flaw')"
@@ -35,7 +37,7 @@ def _parse_body(page_type: str) -> str:
 
 
 def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFrame:
-    """Add `records` and `total_pages`; both are null unless the response is good.
+    """Add `is_good`, and `records` and `total_pages`, which are null unless the response is good.
 
     A value of the wrong type reads as null and does not cost the page its other records: such a
     page is parsed a second time, record by record.
@@ -56,6 +58,7 @@ def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFram
         .selectExpr("*", f"{records} AS records")
         .selectExpr(
             *map(quoted, responses.columns),
+            "records IS NOT NULL AS is_good",
             "records",
             "IF(records IS NULL, NULL, get(_frame.pages, 0).meta.total_pages) AS total_pages",
         )
@@ -76,7 +79,7 @@ def read_records(responses: DataFrame, record: Layout, keep: Sequence[str] = ())
 def infer_record_layout(responses: DataFrame) -> Layout:
     """A layout for `read_records` with every field found in a good response, by Spark's inference."""
     spark, folder = responses.sparkSession, f"{scratch_folder(responses.sparkSession)}/records"
-    good_bodies = parse_responses(responses).selectExpr("IF(records IS NULL, NULL, body) AS body")
+    good_bodies = parse_responses(responses).selectExpr("IF(is_good, body, NULL) AS body")
     texts = good_bodies.selectExpr("explode(from_json(body, 'data array<string>').data) AS text")
     # The reader takes one record per line, and JSON allows line breaks only between its tokens.
     texts.where("startswith(text, '{')").selectExpr(r"regexp_replace(text, r'[\r\n]', ' ')").write.text(folder)
@@ -97,10 +100,9 @@ def box_score_records(responses: DataFrame, keep: Sequence[str] = ()) -> DataFra
     return flatten(read_records(responses, STAT_RECORD, keep))
 
 
-def game_records(responses: DataFrame) -> DataFrame:
-    """The records of the games feed as flat rows with their instant, behind `ARRIVAL_ORDER`."""
-    games = flatten(read_records(responses, GAME_RECORD, ["fetched_at", "fetch_id"]))
-    return derive(games.select(*ARRIVAL_ORDER, *GAME), {"date": instant("date")})
+def flat_games(records: DataFrame) -> DataFrame:
+    """Records of the games feed as rows of the games table, dated by instant, behind `ARRIVAL_ORDER`."""
+    return derive(flatten(records).select(*ARRIVAL_ORDER, *GAME), {"date": instant("date")})
 
 
 def newest_records(records: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -111,11 +113,29 @@ def newest_records(records: DataFrame, count_as: str | None = None) -> DataFrame
 def bad_responses(responses: DataFrame) -> DataFrame:
     """The responses that are not good, unchanged. Works on streams as well."""
     # A generator in place of a filter, which Spark would push down with a parse per field used.
-    once_if_bad = "explode(IF(records IS NULL, array(true), NULL)) AS _is_bad"
+    once_if_bad = "explode(IF(is_good, NULL, array(true))) AS _is_bad"
     columns = list(map(quoted, responses.columns))
     return parse_responses(responses).selectExpr(*columns, once_if_bad).drop("_is_bad")
 
 
-def set_aside_bad_responses(responses: DataFrame, output_dir: str) -> None:
-    """Keep the responses that are not good in `bad_responses` under the output folder."""
-    write_table(bad_responses(responses), f"{output_dir}/bad_responses")
+@dataclass(frozen=True)
+class UnpackedPages:
+    """Responses whose bodies have been parsed, for jobs that go over them more than once."""
+
+    rows: DataFrame
+
+    def responses(self) -> DataFrame:
+        """One row per response, with `is_good` and `total_pages`."""
+        return self.rows.where("pos IS NULL OR pos = 0").drop("pos", "record")
+
+    def records(self, keep: Sequence[str] = ()) -> DataFrame:
+        """What `read_records` gives."""
+        return self.rows.where("pos IS NOT NULL").select(*keep, "pos", "record.*")
+
+
+def unpack(responses: DataFrame, record: Layout, output_dir: str) -> UnpackedPages:
+    """Parse every body once, and set aside those that are not good in the table `bad_responses`."""
+    parsed = derive(parse_responses(responses, record), {"body": "IF(is_good, NULL, body)"})
+    rows = materialize(parsed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (pos, record)"))
+    write_table(rows.where("NOT is_good").select(*RESPONSE), f"{output_dir}/bad_responses")
+    return UnpackedPages(rows)

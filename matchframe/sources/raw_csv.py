@@ -8,13 +8,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe import settings
 from matchframe.functions.numbers import identifier, number
 from matchframe.operators.columns import aliased, derive
 from matchframe.schemas import Layout
 
-_READERS = {"bigint": identifier, "double": number, "string": lambda text: f"nullif({text}, '')"}
-
 # Headers write nesting with dots, as in `game.id`, where tables use underscores.
 _FLAT_HEADER = "transform(header, written -> replace(written, '.', '_'))"
 
@@ -75,7 +72,7 @@ def split_lines(headed_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         )
         .where("_index > 0 AND line <> ''")
         # One file can be far longer than all others, so lines are dealt out before parsing.
-        .repartition(settings.parallelism(headed_files.sparkSession), "file_name", "_index")
+        .repartition("file_name", "_index")
     )
     return lines.selectExpr("*", f"{_split_fields('line')} AS _fields").selectExpr(
         "file_name",
@@ -86,25 +83,27 @@ def split_lines(headed_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame, layout: Layout) -> DataFrame:
+def parse_files(files: DataFrame, layout: Layout, fill_zero: bool = False) -> DataFrame:
     """Read each file by its own header into the columns of `layout`.
 
-    Columns that a file lacks are null and named in `absent_columns`; extra ones are ignored. An
-    empty field is null, and so is junk in a numeric field. A line that is not sound comes with its
-    text in `broken_line`, which is null on all other rows.
+    Columns that a file lacks are null, and extra ones are ignored. An empty field is null, and so is
+    junk in a numeric field; in double columns, `fill_zero` makes these two 0 instead. A line that is
+    not sound comes with its text in `broken_line`, which is null on all other rows.
     """
-    # Fields are read type by type in loops; an expression per column would be too long to compile.
-    by_type = {kind: [name for name in layout if layout[name] == kind] for kind in sorted(set(layout.values()))}
-    per_file = {f"_{kind}_places": _column_places(names) for kind, names in by_type.items()}
-    per_file["absent_columns"] = absent_columns(layout)
-    values = {
-        f"_{kind}_values": f"transform(_{kind}_places, at -> {_READERS[kind]('get(fields, at)')})" for kind in by_type
+    field = "get(fields, at)"
+    readings = {
+        "string": f"nullif({field}, '')",
+        "bigint": identifier(field),
+        "double": f"coalesce({number(field)}, IF({fill_zero} AND at >= 0, 0D, NULL))",
     }
-    lines = derive(split_lines(derive(with_headers(files), per_file), list(per_file)), values)
+    # Fields are read type by type in loops; an expression per column would be too long to compile.
+    by_type = {kind: [name for name in layout if layout[name] == kind] for kind in readings if kind in layout.values()}
+    places = {f"_{kind}_places": _column_places(names) for kind, names in by_type.items()}
+    values = {f"_{kind}_values": f"transform(_{kind}_places, at -> {readings[kind]})" for kind in by_type}
+    lines = derive(split_lines(derive(with_headers(files), places), list(places)), values)
     return lines.selectExpr(
         "file_name",
         "line_no",
-        "absent_columns",
         "IF(fields IS NULL, line, NULL) AS broken_line",
         *aliased({name: f"get(_{kind}_values, {by_type[kind].index(name)})" for name, kind in layout.items()}),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from matchframe import settings
 from matchframe.operators.columns import require_columns
 from matchframe.schemas import INPUT_TABLES, Layout, ddl
-from matchframe.sources.folders import scratch_folder
+from matchframe.sources.folders import check_replaceable, exists, scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,7 +22,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream in which each new file is an arrival."""
-    # The file source takes a single file only in the form of a pattern.
+    # The file source takes a single file only as a pattern, and lets a pattern match nothing.
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return (
         spark.readStream.schema(ddl(INPUT_TABLES[name]))
@@ -32,7 +34,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows as the table in `folder`, and return them as read from there."""
+    """Store the rows as the table in `folder`, replacing an earlier one; return them as read from there."""
+    check_replaceable(rows.sparkSession, folder)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

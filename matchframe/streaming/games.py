@@ -6,9 +6,9 @@ from matchframe.operators.columns import derive, union_sources
 from matchframe.operators.games import RECORD_COLUMNS, season_records, with_standing
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_summary
-from matchframe.schemas import SIDES, TYPED_GAME
+from matchframe.schemas import GAME_RECORD, SIDES, TYPED_GAME
 from matchframe.sources.folders import output_folder
-from matchframe.sources.pages import ARRIVAL_ORDER, game_records, newest_records
+from matchframe.sources.pages import ARRIVAL, ARRIVAL_ORDER, flat_games, newest_records, read_records
 from matchframe.sources.tables import stream_table
 from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import apply_once, update_table
@@ -24,13 +24,17 @@ _RECORD = {
 }
 
 
+def _arriving_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flat_games(read_records(stream_table(spark, data_dir, "game_pages"), GAME_RECORD, keep=ARRIVAL))
+
+
 def stream_latest_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the newest record of every game in `games`, with the number of `times_seen`.
 
     Newest goes by the time of the request, so an old page that lands late replaces nothing.
     """
     output = output_folder(spark, output_dir, "stream_latest_games")
-    records = game_records(stream_table(spark, data_dir, "game_pages"))
+    records = _arriving_games(spark, data_dir)
     table = VersionedTable(spark, f"{output}/games", _LATEST_GAME, ["id"])
     return update_table(newest_records(records, count_as="times_seen"), table, output)
 
@@ -58,5 +62,5 @@ def stream_team_records(spark: SparkSession, data_dir: str, output_dir: str | No
         updated = aggregate(union_sources([so_far, differences]), _TEAM_SEASON, totals)
         records.upsert(with_standing(updated), number)
 
-    arriving = game_records(stream_table(spark, data_dir, "game_pages")).select(*ARRIVAL_ORDER, *_RESULT)
+    arriving = _arriving_games(spark, data_dir).select(*ARRIVAL_ORDER, *_RESULT)
     return update_table(newest_records(arriving), records, output, apply_batch).where("team_games_played > 0")

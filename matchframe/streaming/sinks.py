@@ -41,8 +41,12 @@ def update_table(
 
     From an aggregation, a batch holds only the keys that changed.
     """
-    writer = changes.writeStream.outputMode("update").trigger(availableNow=True)
-    query = writer.foreachBatch(partial(apply_once, table, apply_batch=apply_batch)).start(checkpointLocation=f"{output}/checkpoint")
+    query = (
+        changes.writeStream.outputMode("update")
+        .trigger(availableNow=True)
+        .foreachBatch(partial(apply_once, table, apply_batch=apply_batch))
+        .start(checkpointLocation=f"{output}/checkpoint")
+    )
     try:
         query.awaitTermination()
     finally:

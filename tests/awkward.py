@@ -6,6 +6,7 @@ player, one game, one team, one line id and one date each hold about a third of
 
 import json
 import random
+import re
 from datetime import UTC, datetime, timedelta
 
 from matchframe.schemas import BODY_MEASURES, BOX, FEATURES, SIDES
@@ -21,9 +22,9 @@ _ODD_DATES = (
 _MINUTES = ("12", "30", "7", " 7 ", "12.5", "1e1", ".5", "-3", "34:12", "3:4", "DNP", "1d", "1_0",
             "nan", "inf", "1e999", "", "7\n", "٣")
 _NAMES = (
-    ("Ann", "Lee"), ("Ann", "Lee"), ("Zoé", "Roy"), ("Zoé", "Roy"), ("Bo", "van Dam"),
+    ("Ann", "Lee"), ("Ann", "Lee"), ("Zoé", "Roy"), ("Zoe\u0301", "Roy"), ("Bo", "van Dam"),
     ('Al "Stilts"', "Poe"), ("Cy", "Fox, Jr."), ("", "Ray"), (None, "Ray"), ("Di", "Sun "),
-    ("Ed", "No Break"), ("Flo", "x" * 3000),
+    ("Ed", "No\u00a0Break"), ("Flo", "x" * 3000),
 )
 _TEAM_NAMES = ("Elm Owls", "ELM OWLS", "Elm Owls ", 'Fir "Big" Cats', "Oak, Rams", "Øy Elks", "")
 _SOURCES = ("a.csv", "A.csv", "b/c=1.csv", "007", "", "é.csv")
@@ -140,7 +141,7 @@ class _Maker(random.Random):
 
     def csv_file(self, lines):
         names = self.sample(list(BOX), len(BOX) - self.randrange(4)) + self.choice([[], ["", "note"]])
-        dotted = [name.replace("_", ".", 1) if name.startswith(("game_", "player_", "team_")) else name for name in names]
+        dotted = [re.sub("^(game|player|team)_", r"\1.", name) for name in names]
         rows = [",".join(self.csv_field(name) for name in dotted)]
         for _ in range(lines):
             line = self.line() | {"min": self.choice(_MINUTES).strip("\n")}
@@ -169,7 +170,7 @@ def tables(seed=1):
     box_scores = [line | {"source": make.choice(_SOURCES)} for line in lines + lines[:80]]
     players = [make.player() for _ in range(70)]
     typed_names = [None, "", "Ann", "ann lee", "Ann Lee", "Ann Lee", " Ann\t Lee Jr.", "Bo van Dam",
-                   "Zoé\x0bRoy", "Zoé Roy", "Di Sun", "Ed No Break", "No Body"]
+                   "Zoé\x0bRoy", "Zoe\u0301 Roy", "Di Sun", "Ed No\u00a0Break", "No Body"]
     questions = [{"kind": "player", "player_name": name, "game_id": 2} for name in typed_names]
     questions += [{"kind": "game", "game_id": make.key(45), "player_name": "Ann Lee"} for _ in range(20)]
     questions += [

@@ -2,20 +2,22 @@ import os
 
 import pytest
 
-from matchframe import settings
 from matchframe.session import build_session
 from tests import awkward
-from tests.helpers import session_settings, write_tables
+from tests.helpers import AS_IF_HUGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The quick compiler alone suits many short queries best.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     # A zone with daylight saving shows up any job that leans on the session's zone.
     session = build_session("matchframe-tests", "local[*]", {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
@@ -50,11 +52,5 @@ def awkward_dir(awkward_tables, tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: nothing is broadcast, crowded keys are cut."""
-    with session_settings(spark, {
-        settings.MIN_SLICE_ROWS.key: 1,
-        settings.MIN_CELL_PAIRS.key: 20,
-        settings.BROADCAST_BYTES.key: -1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }):
+    with session_settings(spark, AS_IF_HUGE):
         yield

@@ -2,6 +2,7 @@
 
 import io
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -9,9 +10,18 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from matchframe import settings
 from matchframe.definitions import self_contained, sql_definition
 from matchframe.schemas import INPUT_TABLES
 
+# Make small tables take the paths of huge ones: nothing is broadcast, and crowded keys are cut.
+AS_IF_HUGE = {
+    settings.MIN_SLICE_ROWS.key: 1,
+    settings.MIN_CELL_PAIRS.key: 20,
+    settings.BROADCAST_BYTES.key: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -49,7 +59,7 @@ def write_tables(data_dir, tables):
 
 def run_sql(data_dir, query):
     """Run a DuckDB query, with the shorthands of the SQL definitions, over a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
@@ -73,6 +83,16 @@ def session_settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def for_selected_jobs(request, run):
+    """Call `run` for the `job` of every selected test that uses a fixture; return each job's future.
+
+    On small tables a job mostly waits for planning, so several run side by side.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(run, job) for job in dict.fromkeys(test.callspec.params["job"] for test in tests)}
+
+
 def physical_plan(rows):
     """The plan as text; after an action, as it was finally run."""
     with redirect_stdout(io.StringIO()) as text:

@@ -24,7 +24,7 @@ def test_the_help_lists_every_job(capsys):
 
 def test_a_job_writes_its_result_next_to_its_own_tables(spark, tiny_dir, tmp_path):
     cli.main(["validate_games", "--data-dir", tiny_dir, "--output-dir", str(tmp_path)])
-    assert {path.name for path in tmp_path.iterdir()} == {"result", "clean", "quarantine"}
+    assert {path.name for path in tmp_path.iterdir()} == {"result", "checked"}
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["row_no", "id", "reasons"]
 
 

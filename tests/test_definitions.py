@@ -1,24 +1,39 @@
 """Every job that SQL can state returns what its SQL definition returns."""
 
 import re
+from functools import partial
 
 import pytest
 
 from matchframe.catalog import JOBS
 from matchframe.definitions import sql_definition
-from tests.helpers import assert_matches_definition, physical_plan
+from tests.helpers import AS_IF_HUGE, assert_matches_definition, for_selected_jobs, physical_plan, session_settings
 
-DEFINED = {name: job for name, job in JOBS.items() if sql_definition(job)}
-each_defined_job = pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
+each_defined_job = pytest.mark.parametrize("job", [job for job in JOBS.values() if sql_definition(job)])
+
+
+def compare(spark, data_dir, job):
+    result = job(spark, data_dir)
+    assert_matches_definition(result, job, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, sample_dir):
+    return for_selected_jobs(request, partial(compare, spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_dir):
+    with session_settings(spark, AS_IF_HUGE):
+        return for_selected_jobs(request, partial(compare, spark, awkward_dir))
 
 
 @each_defined_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_definition(job(spark, sample_dir), job, sample_dir)
+def test_on_sample_tables(sample_comparisons, job):
+    sample_comparisons[job].result()
 
 
 @each_defined_job
-def test_on_awkward_tables_as_if_they_were_huge(spark, awkward_dir, as_if_huge, job):
-    result = job(spark, awkward_dir)
-    assert_matches_definition(result, job, awkward_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+def test_on_awkward_tables_as_if_they_were_huge(awkward_comparisons, job):
+    awkward_comparisons[job].result()

@@ -4,7 +4,7 @@ import pytest
 
 from matchframe.plans.quality.profiles import approx_season_coverage, approx_stat_quantiles
 from matchframe.schemas import FEATURES
-from tests.helpers import run_sql
+from tests.helpers import append_rows, run_sql, tuples
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -35,3 +35,12 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         estimate = estimates[season.pop("game_season")]
         assert estimate["row_count"] == season.pop("row_count")
         assert {name: estimate[name] for name in season} == pytest.approx(season, rel=0.05)
+
+
+def test_repeating_rows_does_not_move_an_estimate(spark, tmp_path):
+    lines = [{"id": line, "game_season": 2020} for line in range(60_000)]
+    append_rows(tmp_path, "box_scores", lines)
+    once = tuples(approx_season_coverage(spark, str(tmp_path)).drop("row_count"))
+    assert once == [(2020, pytest.approx(60_000, rel=0.05), 0, 0)]
+    append_rows(tmp_path, "box_scores", lines[::-2])
+    assert tuples(approx_season_coverage(spark, str(tmp_path)).drop("row_count")) == once

@@ -10,12 +10,14 @@ from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.regressor import StatModel
 from matchframe.models.weights import stored_network
 from matchframe.plans.datasets.training_tables import player_game_pairs
+from matchframe.plans.scoring.predictions import mean_squared_error
 from matchframe.plans.training import end_to_end, forecasts, holdout, weights
 from matchframe.schemas import FEATURES
-from tests.helpers import Stopped, append_rows, assert_same_table, run_sql, stop, tuples
+from tests.helpers import Stopped, append_rows, assert_same_table, for_selected_jobs, run_sql, stop, tuples
 
 BY_TIME = "if(g.moment < TIMESTAMP '2024-01-01', 'train', 'test') AS split"
-SCORED_GAMES = "FROM opening_rows g WHERE moment IS NOT NULL AND game_home_team_score + game_visitor_team_score IS NOT NULL"
+SCORED_GAMES = """
+    FROM opening_rows g WHERE moment IS NOT NULL AND game_home_team_score + game_visitor_team_score IS NOT NULL"""
 
 # The columns of each job that do not depend on what a model has learned.
 FIXED_COLUMNS = {
@@ -27,6 +29,9 @@ FIXED_COLUMNS = {
     holdout.player_game_model: f"""
         SELECT player_id, team_id, game_row_no, target FROM ({sql_definition(player_game_pairs)})
         WHERE COLUMNS(*) IS NOT NULL""",
+    weights.train_regressor: """
+        SELECT 1 AS layer, (place // 20)::INTEGER AS unit, (place % 20 - 1)::INTEGER AS slot FROM range(1280) t(place)
+        UNION ALL SELECT 2, 0, slot::INTEGER FROM range(-1, 64) t(slot)""",
     forecasts.next_game_points_model: f"""
         SELECT b.row_no, game_id, b.player_id, {BY_TIME}, b.pts AS target
         FROM typed_box b JOIN pregame_means USING (game_id, player_id) JOIN opening_rows g USING (game_id)
@@ -73,27 +78,61 @@ def share_of_baseline_error(rows):
     return squared_error(test) / ((test.target - train.target.mean()) ** 2).mean()
 
 
-@pytest.mark.parametrize("job", FIXED_COLUMNS)
-def test_awkward_tables_give_the_right_rows_and_finite_predictions(spark, awkward_dir, job):
-    assert len(checked(job, spark, awkward_dir)) > 0
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    return for_selected_jobs(request, lambda job: checked(job, spark, awkward_dir))
 
 
-def test_the_points_model_learns_reports_and_answers_by_name(spark, sample_dir, tmp_path):
-    rows = checked(holdout.player_stat_model, spark, sample_dir, str(tmp_path))
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir, outputs):
+    return for_selected_jobs(request, lambda job: checked(job, spark, sample_dir, str(outputs / job.__name__)))
+
+
+@pytest.fixture
+def rows(sample_runs, job):
+    """The job's result on the sample tables."""
+    return sample_runs[job].result()
+
+
+@pytest.fixture
+def output(rows, outputs, job):
+    """The folder that the job wrote on the sample tables."""
+    return outputs / job.__name__
+
+
+def for_jobs(*jobs):
+    return pytest.mark.parametrize("job", jobs)
+
+
+@for_jobs(*FIXED_COLUMNS)
+def test_awkward_tables_give_the_right_rows_and_finite_numbers(awkward_runs, job):
+    assert len(awkward_runs[job].result()) > 0
+
+
+@for_jobs(holdout.player_stat_model, holdout.player_stat_model_leak_free, holdout.player_game_model)
+def test_the_points_networks_explain_most_of_the_variance(rows):
     assert share_of_variance_left(rows) <= 0.15
-    losses = tuples(spark.read.parquet(str(tmp_path / "epoch_losses")))
+
+
+@for_jobs(holdout.player_stat_model)
+def test_the_points_model_reports_and_answers_by_name(spark, sample_dir, rows, output):
+    losses = tuples(spark.read.parquet(str(output / "epoch_losses")))
     assert [epoch for _, epoch, _ in losses] == list(range(1, 11)) and losses[-1][2] < losses[0][2]
-    assert spark.read.parquet(str(tmp_path / "metrics")).first().mse == rows.test_mse[0]
-    ((first, last, prediction),) = tuples(spark.read.parquet(str(tmp_path / "player_predictions")))
+    assert spark.read.parquet(str(output / "metrics")).first().mse == rows.test_mse[0]
+    ((first, last, prediction),) = tuples(spark.read.parquet(str(output / "player_predictions")))
     box = run_sql(sample_dir, "FROM box_scores").to_pandas()
     first_row_no = box[(box.player_first_name == first) & (box.player_last_name == last)].row_no.min()
     assert prediction == pytest.approx(rows.set_index("row_no").prediction[first_row_no])
 
 
-def test_the_leak_free_model_learns_points_without_seeing_them(spark, sample_dir, tmp_path):
-    rows = checked(holdout.player_stat_model_leak_free, spark, sample_dir, str(tmp_path))
-    assert share_of_variance_left(rows) <= 0.15
-    model = StatModel.load(spark, str(tmp_path / "model"))
+@for_jobs(holdout.player_stat_model_leak_free)
+def test_the_leak_free_model_sees_neither_points_nor_test_rows(spark, sample_dir, rows, output):
+    model = StatModel.load(spark, str(output / "model"))
     assert set(model.inputs) == set(FEATURES) - {"pts"}
     lines = rows.merge(run_sql(sample_dir, "FROM normalized_box").to_pandas(), on="row_no")
     assert (lines.groupby(model.inputs).prediction.nunique() == 1).all()
@@ -101,40 +140,39 @@ def test_the_leak_free_model_learns_points_without_seeing_them(spark, sample_dir
     assert model.standardizer.fitted["reb"] == pytest.approx((rebounds.mean(), rebounds.std(ddof=0)))
 
 
-def test_each_statistic_gets_a_model_on_the_same_split(spark, sample_dir):
-    rows = checked(holdout.models_per_statistic, spark, sample_dir)
+@for_jobs(holdout.models_per_statistic)
+def test_each_statistic_gets_a_model_on_the_same_split(rows):
     assert (rows.groupby("row_no").split.nunique() == 1).all()
     for statistic, most in {"pts": 0.15, "reb": 0.15, "ast": 0.8, "stl": 1, "blk": 1}.items():
         assert share_of_variance_left(rows[rows.statistic == statistic]) <= most
 
 
-def test_the_unscaled_pair_model_learns(spark, sample_dir):
-    assert share_of_variance_left(checked(holdout.player_game_model, spark, sample_dir)) <= 0.15
-
-
-def test_trained_weights_fit_the_points_and_load_as_a_stored_network(spark, sample_dir, tmp_path):
-    places = weights.train_regressor(spark, sample_dir, str(tmp_path)).drop("weight").toArrow()
-    assert_same_table(places, run_sql(sample_dir, "SELECT layer, unit, slot FROM net_weights"))
+@for_jobs(weights.train_regressor)
+def test_trained_weights_fit_the_points_and_load_as_a_stored_network(spark, sample_dir, output):
     box = run_sql(sample_dir, "FROM normalized_box").to_pandas()
-    predictions = stored_network(spark, str(tmp_path)).predict(box[list(FEATURES)].to_numpy())
-    assert ((predictions - box.pts) ** 2).mean() <= 0.15 * box.pts.var(ddof=0)
+    predictions = stored_network(spark, str(output)).predict(box[list(FEATURES)].to_numpy())
+    error = ((predictions - box.pts) ** 2).mean()
+    assert error <= 0.15 * box.pts.var(ddof=0)
+    assert mean_squared_error(spark, sample_dir, weights_dir=str(output)).first().mse == pytest.approx(error)
 
 
-def test_prior_averages_forecast_points(spark, sample_dir, tmp_path):
-    share = share_of_baseline_error(checked(forecasts.next_game_points_model, spark, sample_dir, str(tmp_path)))
-    metrics = spark.read.parquet(str(tmp_path / "metrics")).first()
+@for_jobs(forecasts.next_game_points_model)
+def test_prior_averages_forecast_points(spark, rows, output):
+    share = share_of_baseline_error(rows)
+    metrics = spark.read.parquet(str(output / "metrics")).first()
     assert share <= 0.75 and share == pytest.approx(metrics.test_mse / metrics.baseline_mse)
 
 
-def test_prior_averages_forecast_team_scores(spark, sample_dir):
-    assert share_of_baseline_error(checked(forecasts.team_score_model, spark, sample_dir)) < 1
+@for_jobs(forecasts.team_score_model)
+def test_prior_averages_forecast_team_scores(rows):
+    assert share_of_baseline_error(rows) < 1
 
 
-def test_prior_averages_rank_home_wins_above_chance(spark, sample_dir):
-    games = checked(forecasts.home_win_classifier, spark, sample_dir)
-    assert games.probability.between(0, 1).all()
-    assert (games.predicted_home_win == (games.probability >= 0.5)).all()
-    test = games[games.split == "test"]
+@for_jobs(forecasts.home_win_classifier)
+def test_prior_averages_rank_home_wins_above_chance(rows):
+    assert rows.probability.between(0, 1).all()
+    assert (rows.predicted_home_win == (rows.probability >= 0.5)).all()
+    test = rows[rows.split == "test"]
     wins, others = test[test.home_win].probability.to_numpy(), test[~test.home_win].probability.to_numpy()
     assert np.greater.outer(wins, others).mean() >= 0.53
 
@@ -162,16 +200,16 @@ def test_the_stronger_roster_is_favoured_in_games_to_come(spark, tmp_path):
     assert games.predicted_visitor_score.to_numpy() == pytest.approx(80 + 10 * games.visitor_team_id, abs=2)
 
 
-def test_the_whole_chain_predicts_well_and_a_restart_changes_nothing(spark, sample_dir, tmp_path, monkeypatch):
-    unbroken = checked(end_to_end.pages_to_predictions, spark, sample_dir, str(tmp_path / "unbroken"))
-    points = spark.read.parquet(str(tmp_path / "unbroken/normalized/box_scores")).selectExpr("var_pop(pts)")
-    assert squared_error(unbroken) <= 0.5 * points.first()[0]
+@for_jobs(end_to_end.pages_to_predictions)
+def test_the_chain_predicts_well_and_a_restart_changes_nothing(spark, sample_dir, rows, output, tmp_path, monkeypatch):
+    points = spark.read.parquet(str(output / "normalized/box_scores")).selectExpr("var_pop(pts)")
+    assert squared_error(rows) <= 0.5 * points.first()[0]
 
     save = Checkpoints.save
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Checkpoints, "save", lambda *state, version: (stop if version == 4 else save)(*state, version))
-        end_to_end.pages_to_predictions(spark, sample_dir, str(tmp_path / "stopped"))
+        end_to_end.pages_to_predictions(spark, sample_dir, str(tmp_path))
     monkeypatch.setattr(end_to_end, "_flatten", stop)
     monkeypatch.setattr(end_to_end, "_normalize", stop)
-    restarted = end_to_end.pages_to_predictions(spark, sample_dir, str(tmp_path / "stopped"))
-    assert tuples(restarted) == sorted(unbroken.itertuples(index=False, name=None))
+    restarted = end_to_end.pages_to_predictions(spark, sample_dir, str(tmp_path))
+    assert tuples(restarted) == sorted(rows.itertuples(index=False, name=None))

@@ -52,8 +52,9 @@ def test_a_whole_table_is_numbered_without_gaps(spark, count):
 
 def test_requests_see_only_strictly_earlier_events_of_their_key(spark, as_if_huge):
     events, requests = made_up_rows(2000, seed=3), made_up_rows(500, seed=4)
+    complete = [event for event in events if None not in event]
     expected = [
-        (row_no, sum(event[3] or 0 for event in events if team and day and event[0] == team and (event[1] or day) < day))
+        (row_no, sum(points for whose, when, _, points in complete if whose == team and day and when < day))
         for team, day, row_no, _ in requests
     ]
     result = totals_before(

@@ -13,7 +13,7 @@ from matchframe.plans.ingest.files import csv_scan
 from matchframe.sources import folders
 from matchframe.sources.csv_exports import read_csv, write_csv, write_indexed_csv
 from matchframe.sources.pages import box_score_records
-from matchframe.sources.tables import read_table, small_table
+from matchframe.sources.tables import read_table, small_table, stream_table
 from tests.helpers import append_rows, session_settings, tuples
 
 
@@ -39,7 +39,8 @@ def test_flattening_all_fields_agrees_with_pandas(spark, tiny_dir):
             records += json.loads(response.body)["data"]
     expected = pd.json_normalize(records, sep="_").dropna(axis="columns", how="all")
     flat = flatten_all_fields(spark, tiny_dir).orderBy("fetch_id", "pos").select(*expected.columns)
-    assert [list(row) for row in flat.collect()] == expected.astype(object).where(expected.notna(), None).values.tolist()
+    with_nulls = expected.astype(object).where(expected.notna(), None)
+    assert [list(row) for row in flat.collect()] == with_nulls.values.tolist()
 
 
 def test_text_survives_a_csv_export(spark, tmp_path):
@@ -49,6 +50,14 @@ def test_text_survives_a_csv_export(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "export"), layout)) == list(enumerate(texts))
 
 
+def test_an_export_never_replaces_files_that_no_job_wrote(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for place in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(place))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("game.id,pts,min\n5,1.5,34:12x\n")
     rows = read_csv(spark, str(tmp_path / "lines.csv"))
@@ -84,6 +93,16 @@ def test_a_table_without_its_columns_is_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "teams")
 
 
+def test_a_stream_on_a_mistyped_folder_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="stat_pages"):
+        stream_table(spark, str(tmp_path / "typo"), "stat_pages")
+
+
+def test_an_output_folder_that_could_not_be_read_back_is_refused(spark):
+    with pytest.raises(ValueError, match="pattern"):
+        folders.output_folder(spark, "out [1]", "job")
+
+
 def stand_in_session(master, settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

@@ -12,7 +12,16 @@ from matchframe.models.weights import network_from_table
 from matchframe.schemas import FEATURES
 from matchframe.sources import folders
 from matchframe.streaming import averages, games, ingest, networks
-from tests.helpers import append_rows, assert_matches_definition, run_sql, session_settings, stop, tuples, write_tables
+from tests.helpers import (
+    append_rows,
+    assert_matches_definition,
+    for_selected_jobs,
+    run_sql,
+    session_settings,
+    stop,
+    tuples,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     ingest.incremental_ingest: "stat_pages",
@@ -47,16 +56,27 @@ class Feed:
             last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_batches_restarts_and_a_replay_give_the_batch_result(spark, awkward_tables, tmp_path, job):
-    feed = Feed(tmp_path, awkward_tables, STREAMED_TABLES[job])
-    feed.land()
-    feed.land()
-    with session_settings(spark, {settings.STREAM_BATCH_BYTES.key: 1}):
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_tables, tmp_path_factory):
+    """Each job's result after two batches, a crash, a replay of the second batch and a third one."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(job):
+        feed = Feed(root / job.__name__, awkward_tables, STREAMED_TABLES[job])
+        feed.land()
+        feed.land()
         job(spark, feed.data_dir, feed.output_dir)
-    feed.forget_last_batch()
-    feed.land()
-    assert_matches_definition(job(spark, feed.data_dir, feed.output_dir), job, feed.data_dir)
+        feed.forget_last_batch()
+        feed.land()
+        return job(spark, feed.data_dir, feed.output_dir)
+
+    with session_settings(spark, {settings.STREAM_BATCH_BYTES.key: 1}):
+        return for_selected_jobs(request, run)
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES)
+def test_batches_restarts_and_a_replay_give_the_batch_result(interrupted_runs, awkward_dir, job):
+    assert_matches_definition(interrupted_runs[job].result(), job, awkward_dir)
 
 
 @pytest.mark.parametrize(

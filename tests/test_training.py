@@ -5,7 +5,7 @@ import pytest
 
 from matchframe.models import shards
 from matchframe.models.checkpoints import Checkpoints
-from matchframe.models.network import Network, TrainingState, with_bias_input
+from matchframe.models.network import Network, TrainingState
 from matchframe.models.regressor import StatModel, fit_model
 from matchframe.models.scoring import with_prediction
 from matchframe.models.training import Objective, TrainingOptions, train_networks
@@ -35,7 +35,7 @@ def textbook_gradient(network, inputs, targets):
     """The gradient of the mean squared error, row by row."""
     hidden, output = network.layers()
     of_hidden, of_output = np.zeros_like(hidden), np.zeros_like(output)
-    for row, target in zip(with_bias_input(inputs), targets):
+    for row, target in zip(np.column_stack([inputs, np.ones(len(inputs))]), targets):
         sums = row @ hidden
         active = np.append(np.maximum(sums, 0), 1)
         slope = 2 * (active @ output - target) / len(targets)
@@ -77,7 +77,7 @@ def test_the_gradient_matches_finite_differences():
 
     nudges = 1e-6 * np.eye(len(network.weights))
     slopes = [(loss_at(network.weights + nudge) - loss_at(network.weights - nudge)) / 2e-6 for nudge in nudges]
-    loss, gradient = network.loss_and_gradient(with_bias_input(inputs), targets)
+    loss, gradient = network.loss_and_gradient(inputs, targets)
     assert loss == pytest.approx(loss_at(network.weights))
     assert gradient == pytest.approx(slopes, abs=1e-7)
 
@@ -116,7 +116,8 @@ def test_a_resumed_run_on_other_partitions_ends_with_the_same_weights(spark, row
 
 def test_every_row_counts_once_also_after_cached_shards_are_lost(rows, many_shards):
     def tally(shard):
-        return {"ids": np.bincount(shard.select(["id"])[:, 0].astype(int), minlength=600).astype(float)}
+        ids = np.concatenate(list(shard.batches(["id"], size=7))).ravel()
+        return {"ids": np.bincount(ids.astype(int), minlength=600).astype(float)}
 
     with shards.sharded(rows, ["id"], ["a", "id"], seed=1) as data:
         assert data.shard_count == 9

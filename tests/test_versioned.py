@@ -38,7 +38,7 @@ def test_upserts_replace_rows_by_key_through_compactions(spark, table):
 
 def test_a_failed_write_leaves_the_old_table(spark, table):
     table.replace(small_table(spark, [(1, 2020, 10)], LAYOUT))
-    failing = spark.range(4, numPartitions=4).selectExpr("id", "id AS season", "IF(id < 3, 0, raise_error('lost')) AS pts")
+    failing = spark.range(4).selectExpr("id", "id AS season", "IF(id < 3, 0, raise_error('lost')) AS pts")
     with pytest.raises(PySparkException):
         table.upsert(failing)
     assert tuples(table.read()) == [(1, 2020, 10)]
