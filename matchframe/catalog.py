@@ -28,7 +28,7 @@ AREAS: dict[str, list[Job]] = {
         feeds.build_roster,
         feeds.ingest_box_scores,
         feeds.resume_box_score_ingest,
-        fields.flatten_all_fields,
+        feeds.flatten_all_fields,
         files.csv_scan,
         files.load_stat_files,
         files.infer_csv_types,

@@ -19,6 +19,7 @@ from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.network import HIDDEN_UNITS, LEARNING_RATE, Network, TrainingState
 from matchframe.models.shards import Shard, ShardedRows, sharded
 from matchframe.operators import splits
+from matchframe.schemas import FEATURES
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +35,14 @@ class Objective:
     target: str
 
 
+# What the stored network learns: points from all features.
+POINTS = Objective(FEATURES, "pts")
+
+
 @dataclass(frozen=True)
 class TrainingOptions:
+    """The size of a network and how it is trained. `seed` decides first weights, shards and batches."""
+
     epochs: int = splits.EPOCHS
     batch_size: int = splits.BATCH_SIZE
     learning_rate: float = LEARNING_RATE

@@ -12,9 +12,8 @@ from matchframe.functions.results import beats, in_playoff_hunt, win_share
 from matchframe.functions.sql import flag
 from matchframe.operators.columns import derive, require_columns, unpivot
 from matchframe.operators.grouping import aggregate, latest_rows
-from matchframe.operators.history import OPPONENT
 from matchframe.operators.running import running_totals
-from matchframe.schemas import SIDES
+from matchframe.schemas import OPPONENT, SIDES
 
 IS_FINISHED = "status = 'Final' AND home_team_score IS NOT NULL AND visitor_team_score IS NOT NULL"
 RECORD_COLUMNS = ("team_wins", "team_games_played")

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 
 from matchframe.functions.results import beats
 from matchframe.functions.sql import holds
+from matchframe.operators.cleaning import drop_missing_target
 from matchframe.operators.columns import aliased, unpivot
 from matchframe.operators.grouping import aggregate, first_rows
 from matchframe.operators.joins import broadcast_if_small, join_summary
 from matchframe.operators.running import totals_before
-from matchframe.schemas import AVERAGED, GAME_SCORES, SIDES
+from matchframe.schemas import AVERAGED, FEATURES, GAME_SCORES, OPPONENT, SIDES
 
-OPPONENT = {"home": "visitor", "visitor": "home"}
 HOME_WIN = {"home_win": beats(*GAME_SCORES)}
 
 
@@ -90,6 +90,19 @@ def prior_averages(
     return averages_before(requests, box, columns, within)
 
 
+def lines_with_prior_means(
+    box: DataFrame, target: str, line_facts: Sequence[str] = (), facts: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Each box score that has a game, a player, a `target` and history, with its prior feature means.
+
+    `line_facts` are further expressions on the box score itself, and `facts` on its game's first row.
+    """
+    lines = drop_missing_target(box.dropna(subset=["game_id", "player_id"]), target).selectExpr(
+        "row_no", "game_id", "player_id", "target", *line_facts
+    )
+    return averages_before(with_game_facts(lines, box, facts), box, FEATURES).where("history_rows > 0")
+
+
 def game_matrices(box: DataFrame, labels: Mapping[str, str] = HOME_WIN) -> DataFrame:
     """One row per game: `player_ids`, a `matrix` of their prior averages, and `labels`.
 

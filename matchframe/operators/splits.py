@@ -5,8 +5,10 @@ therefore does not depend on how the input is stored or partitioned, nor on retr
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +23,10 @@ TEST_SHARE = 0.2
 BATCH_SIZE = 64
 EPOCHS = 10
 
-# Shards are large enough for a worker to make progress on its own, and small enough for memory.
-_MIN_SHARD_ROWS = 2**14
+# More shards mean more workers but fewer steps in a row for each, so the number of shards and their
+# size grow together, until a shard would no longer sit comfortably in a task's memory.
+_SIZE_TO_COUNT_RATIO = 2**11
 _MAX_SHARD_ROWS = 2**17
-_PREFERRED_SHARDS = 64
 _SHARDS_PER_PARTITION = 8
 
 # From one epoch to the next, a row's turn moves on by a random stride of its own. Start and stride
@@ -56,23 +58,30 @@ def train_test_split(
 
 
 def _find_border(draws: DataFrame, share: float) -> tuple[int, int] | None:
-    """The greatest of the lowest `share` of draws, narrowed down by their leading bits."""
-    rank = None
-    for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
-        prefix = F.shiftright("draw", shift)
-        histogram = sorted(draws.groupBy(prefix).count().collect())
-        if rank is None:
-            rank = math.ceil(sum(size for _, size in histogram) * Fraction(str(share)))
-        if rank == 0:
-            return None
-        for value, size in histogram:
-            if rank <= size:
-                draws = draws.where(prefix == value)
-                break
-            rank -= size
-        if size <= _MOST_ROWS_TO_SORT:
-            break
-    return tuple(draws.orderBy("draw", "tiebreak").offset(rank - 1).first())
+    """The greatest of the lowest `share` of draws; None if that is no draw at all.
+
+    Each pass counts the remaining draws by their next leading bits and keeps the one bucket that
+    holds the border, until few enough are left to sort.
+    """
+    shift = 64 - _BITS_PER_PASS
+    prefixes, sizes = _histogram(draws, shift)
+    rank = math.ceil(sum(sizes) * Fraction(str(share)))
+    if rank == 0:
+        return None
+    while True:
+        bucket = bisect_left(list(accumulate(sizes)), rank)
+        rank -= sum(sizes[:bucket])
+        draws = draws.where(F.shiftright("draw", shift) == prefixes[bucket])
+        shift -= _BITS_PER_PASS
+        if sizes[bucket] <= _MOST_ROWS_TO_SORT or shift < 0:
+            return tuple(draws.orderBy("draw", "tiebreak").offset(rank - 1).first())
+        prefixes, sizes = _histogram(draws, shift)
+
+
+def _histogram(draws: DataFrame, shift: int) -> tuple[list[int], list[int]]:
+    """The draws' leading bits, ascending, and how often each occurs: at most 2 ** `_BITS_PER_PASS`."""
+    buckets = sorted(draws.groupBy(F.shiftright("draw", shift)).count().collect())
+    return [prefix for prefix, _ in buckets], [size for _, size in buckets]
 
 
 class Sides(NamedTuple):
@@ -92,8 +101,10 @@ def separate_sides(rows: DataFrame, keys: Sequence[str], features: Sequence[str]
 
 def shard_count(rows: int) -> int:
     """The number of shards for a training set. It depends on the data alone, not the cluster."""
-    spread = min(_PREFERRED_SHARDS, rows // _MIN_SHARD_ROWS)
-    return max(1, spread, math.ceil(rows / _MAX_SHARD_ROWS))
+    shards = 1
+    while rows / (2 * shards) >= _SIZE_TO_COUNT_RATIO * (2 * shards):
+        shards *= 2
+    return max(shards, math.ceil(rows / _MAX_SHARD_ROWS))
 
 
 def deal_into_shards(

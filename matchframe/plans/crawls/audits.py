@@ -2,41 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators.columns import union_sources
-from matchframe.operators.crawls import (
-    RATE_LIMITED,
-    crawl_progress,
-    expected_pages,
-    failed_pages,
-    page_status,
-)
+from matchframe.operators.columns import derive
+from matchframe.operators.crawls import RATE_LIMITED, crawl_progress, expected_pages, failed_pages, page_status
 from matchframe.operators.grouping import aggregate
-from matchframe.schemas import FEED_TABLES
 from matchframe.sources.folders import output_folder
-from matchframe.sources.pages import parse_responses
+from matchframe.sources.pages import all_responses, parse_responses
 from matchframe.sources.tables import materialize, read_table, write_table
 
 # Crawl ids are unique only within their feed.
 _CRAWL = ("feed", "crawl_id")
 
 
-def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses of all three feeds, each with the name of its `feed`."""
-    return union_sources(
-        read_table(spark, data_dir, table).selectExpr(f"'{feed}' AS feed", "*")
-        for feed, table in FEED_TABLES.items()
-    )
-
-
-def first_failed_page(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def first_failed_page(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_page: int = 0
+) -> DataFrame:
     """Find the first page of each box-score crawl that never arrived intact.
 
     That is where a new run must begin; it is null for a complete crawl. The crawls that have one
-    are written to `failed_pages`.
+    are written to `failed_pages`. Set `first_page` for crawls that do not count from 0.
     """
     output = output_folder(spark, output_dir, "first_failed_page")
-    status = page_status(parse_responses(read_table(spark, data_dir, "stat_pages")))
-    crawls = materialize(failed_pages(crawl_progress(status)))
+    from_zero = derive(read_table(spark, data_dir, "stat_pages"), {"page": f"page - {first_page}"})
+    stops = failed_pages(crawl_progress(page_status(parse_responses(from_zero))))
+    crawls = materialize(derive(stops, {"failed_page": f"failed_page + {first_page}"}))
     write_table(crawls.where("failed_page IS NOT NULL"), f"{output}/failed_pages")
     return crawls
 

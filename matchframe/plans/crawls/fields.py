@@ -7,12 +7,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators.columns import flatten
 from matchframe.operators.grouping import aggregate
-from matchframe.plans.crawls.audits import all_responses
-from matchframe.schemas import FEED_TABLES
-from matchframe.sources.pages import infer_record_layout, read_records
-from matchframe.sources.tables import read_table
+from matchframe.sources.pages import all_responses
 
 _JSON_KINDS = {bool: "boolean", int: "number", float: "number", str: "string", list: "list"}
 _FIELD = ("feed", "path", "kind")
@@ -30,16 +26,6 @@ def infer_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(counts, _FIELD, {"records": "sum(records)"})
 
 
-def flatten_all_fields(spark: SparkSession, data_dir: str, feed: str = "stats") -> DataFrame:
-    """Flatten one feed's records with every field that they hold, declared or not.
-
-    One row per record. After `fetch_id` and `pos` come the fields in order of their paths, with
-    underscores for nesting. Lists stay whole, and a field of mixed types becomes text.
-    """
-    responses = read_table(spark, data_dir, FEED_TABLES[feed])
-    return flatten(read_records(responses, infer_record_layout(responses), keep=["fetch_id"]))
-
-
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # Most records share a few shapes, so paths are spelled out once per shape.

@@ -1,7 +1,5 @@
 """Training tables that combine player statistics with team and game data."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions import seasons
@@ -9,7 +7,7 @@ from matchframe.functions.dates import wall_time
 from matchframe.functions.results import win_share
 from matchframe.functions.sql import flag
 from matchframe.operators import history, splits
-from matchframe.operators.cleaning import coerce_numeric, drop_missing_target, typed_box_scores
+from matchframe.operators.cleaning import coerce_numeric, typed_box_scores
 from matchframe.operators.columns import derive
 from matchframe.operators.games import RECORD_COLUMNS, FeatureRules, join_home_team
 from matchframe.operators.grouping import aggregate
@@ -56,17 +54,6 @@ def read_training_set(spark: SparkSession, output_dir: str) -> splits.Sides:
     return splits.separate_sides(pairs, PAIR_KEYS, PAIR_FEATURES, "target")
 
 
-def lines_with_prior_means(
-    box: DataFrame, target: str, line_facts: Sequence[str] = (), game_facts: dict[str, str] | None = None
-) -> DataFrame:
-    """Each typed box score with a game, a player, a target and history, with its prior averages."""
-    lines = drop_missing_target(box.dropna(subset=["game_id", "player_id"]), target).selectExpr(
-        "row_no", "game_id", "player_id", "target", *line_facts
-    )
-    requests = history.with_game_facts(lines, box, game_facts)
-    return history.averages_before(requests, box, FEATURES).where("history_rows > 0")
-
-
 def forecast_training_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "pts"
 ) -> DataFrame:
@@ -77,11 +64,11 @@ def forecast_training_rows(
     """
     output = output_folder(spark, output_dir, "forecast_training_rows")
     box = read_table(spark, data_dir, "box_scores")
-    lines = lines_with_prior_means(
+    lines = history.lines_with_prior_means(
         typed_box_scores(derive(box, {"wall_time": wall_time("game_date")})),
         target,
         line_facts=["team_id", f"{flag('team_id = game_home_team_id')} AS at_home"],
-        game_facts={"wall_time": "wall_time"},
+        facts={"wall_time": "wall_time"},
     )
     teams = read_table(spark, data_dir, "teams").select("team_id", *RECORD_COLUMNS)
     days = seasons.days_remaining("wall_time", f"DATE'{FeatureRules.season_end}'")

@@ -11,12 +11,12 @@ from matchframe.operators.crawls import RATE_LIMITED, crawl_progress, failed_pag
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import broadcast_if_small, join_summary
 from matchframe.operators.scaling import MinMaxScaler
-from matchframe.schemas import BOX, GAME_RECORD, PLAYER_RECORD, STAT_RECORD
+from matchframe.schemas import BOX, FEED_TABLES, GAME_RECORD, PLAYER_RECORD, STAT_RECORD
 from matchframe.sources import pages
 from matchframe.sources.csv_exports import write_csv, write_indexed_csv
 from matchframe.sources.folders import output_folder
 from matchframe.sources.page_store import PageStore
-from matchframe.sources.tables import read_table, write_table
+from matchframe.sources.tables import materialize, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def ingest_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None
     output = output_folder(spark, output_dir, "ingest_box_scores")
     unpacked = pages.unpack(read_table(spark, data_dir, "stat_pages"), STAT_RECORD, output)
     status = page_status(unpacked.responses())
-    progress = broadcast_if_small(crawl_progress(status))
+    progress = materialize(crawl_progress(status))
     write_table(failed_pages(progress).where("failed_page IS NOT NULL"), f"{output}/failed_pages")
 
     unbroken = (
@@ -81,6 +81,16 @@ def ingest_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None
     return records
 
 
+def flatten_all_fields(spark: SparkSession, data_dir: str, feed: str = "stats") -> DataFrame:
+    """Flatten one feed's records with every field that they hold, declared or not.
+
+    One row per record. After `fetch_id` and `pos` come the fields in order of their paths, with
+    underscores for nesting. Lists stay whole, and a field of mixed types becomes text.
+    """
+    responses = read_table(spark, data_dir, FEED_TABLES[feed])
+    return flatten(pages.read_records(responses, pages.infer_record_layout(responses), keep=["fetch_id"]))
+
+
 def resume_box_score_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.numbers import integer, number
 from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import broadcast_if_small
 from matchframe.operators.running import number_rows
 from matchframe.operators.scaling import minmax_scale
 from matchframe.schemas import BOX, SCALED
@@ -51,7 +50,7 @@ def load_stat_files(
     """
     output = output_folder(spark, output_dir, "load_stat_files")
     loaded = read_table(spark, data_dir, "box_scores")
-    sources = broadcast_if_small(aggregate(loaded, ["source"], {"last_row_no": "max(row_no)"}))
+    sources = materialize(aggregate(loaded, ["source"], {"last_row_no": "max(row_no)"}))
     (next_row_no,) = sources.selectExpr("coalesce(max(last_row_no) + 1, 0)").first()
     files = _stat_files(spark, data_dir, files_dir)
     new_files = files.join(sources, files.file_name == sources.source, "left_anti")

@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.models.checkpoints import Checkpoints
+from matchframe.models.evaluation import evaluate
 from matchframe.models.regressor import StatModel, fit_model
+from matchframe.models.training import POINTS
 from matchframe.operators.cleaning import fill_zero
 from matchframe.operators.columns import flatten
 from matchframe.operators.lookups import player_questions
 from matchframe.operators.scaling import MinMaxScaler
 from matchframe.operators.splits import train_test_split
-from matchframe.plans.training.holdout import evaluate
-from matchframe.plans.training.weights import POINTS
 from matchframe.schemas import FEATURES, STAT_RECORD
 from matchframe.sources import folders
 from matchframe.sources.pages import unpack

@@ -6,30 +6,29 @@ the last two as well.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.names import is_single_token
 from matchframe.functions.sql import double
+from matchframe.models.evaluation import evaluate
 from matchframe.models.regressor import StatModel, fit_model, fit_models
-from matchframe.models.scoring import error_summary
 from matchframe.models.training import Objective
-from matchframe.operators.columns import derive, unpivot
+from matchframe.operators.columns import derive
 from matchframe.operators.lookups import ask_for_players
 from matchframe.operators.scaling import normalize
 from matchframe.operators.splits import train_test_split
 from matchframe.plans.datasets.training_tables import PAIR_FEATURES, PAIR_KEYS, player_game_pairs
 from matchframe.schemas import FEATURES, PLAYER_NAME
 from matchframe.sources.folders import output_folder
-from matchframe.sources.tables import read_table, small_table, write_table
+from matchframe.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
 HEADLINE_STATISTICS = ("pts", "reb", "ast", "stl", "blk")
 
 _ROW = ["row_no"]
-_EPOCH_LOSS = {"statistic": "string", "epoch": "int", "loss": "double"}
 
 
 def player_stat_model(
@@ -98,35 +97,6 @@ def player_game_model(
     return _with_test_error(pairs, PAIR_KEYS, model, target, output)
 
 
-def evaluate(
-    rows: DataFrame, keys: Sequence[str], models: Mapping[str, StatModel], output: str
-) -> tuple[DataFrame, dict[str, float]]:
-    """Score split rows with the model for each statistic; return the rows and the test errors."""
-    for statistic, model in models.items():
-        rows = model.transform(rows, f"predicted_{statistic}")
-    scored = unpivot(
-        rows,
-        [*keys, "split"],
-        "statistic",
-        models,
-        lambda name: {"target": f"double({name})", "prediction": f"predicted_{name}"},
-    )
-    predictions = write_table(
-        scored.select("statistic", *keys, "split", "target", "prediction"), f"{output}/predictions"
-    )
-    losses = [
-        (statistic, epoch, loss)
-        for statistic, model in models.items()
-        for epoch, loss in enumerate(model.epoch_losses, start=1)
-    ]
-    write_table(small_table(rows.sparkSession, losses, _EPOCH_LOSS), f"{output}/epoch_losses")
-    summary = error_summary(predictions.where("split = 'test'"), ["statistic"])
-    metrics = write_table(summary, f"{output}/metrics").take(len(models))
-    for row in metrics:
-        log.info("%s: test error %.6g, against %.6g for the mean", row.statistic, row.mse, row.baseline_mse)
-    return predictions, {row.statistic: row.mse for row in metrics}
-
-
 def _split_box_scores(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     box = train_test_split(read_table(spark, data_dir, "box_scores"), _ROW)
     return normalize(box, list(dict.fromkeys(columns)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.network import TrainingState
-from matchframe.models.training import Objective, TrainingOptions, train_full_batch, train_networks
+from matchframe.models.training import POINTS, TrainingOptions, train_full_batch, train_networks
 from matchframe.models.weights import network_to_table, stored_network
 from matchframe.operators.scaling import normalize
 from matchframe.operators.splits import EPOCHS
@@ -17,8 +17,6 @@ from matchframe.schemas import FEATURES
 from matchframe.sources.folders import output_folder
 from matchframe.sources.tables import read_table, small_table, write_table
 
-POINTS = Objective(FEATURES, "pts")
-
 
 def train_regressor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = EPOCHS

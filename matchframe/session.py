@@ -1,6 +1,6 @@
 """The Spark session that the command line uses.
 
-Jobs give the same results on any session; these settings only make them faster.
+Jobs give the same results on any session; these settings only help them with large data.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,11 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM interprets longer methods; Spark's row-by-row operators are much faster than that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep a row for every game, player or page, which outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

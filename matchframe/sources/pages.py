@@ -7,16 +7,16 @@ HTTP status. The elements of that list are its records, and `pos` is a record's
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from matchframe.functions.dates import instant
 from matchframe.functions.sql import quoted, string
-from matchframe.operators.columns import derive, flatten
+from matchframe.operators.columns import derive, flatten, union_sources
 from matchframe.operators.grouping import latest_rows
-from matchframe.schemas import GAME, RESPONSE, STAT_RECORD, Layout, struct_of
+from matchframe.schemas import FEED_TABLES, GAME, RESPONSE, STAT_RECORD, Layout, struct_of
 from matchframe.sources.folders import scratch_folder
-from matchframe.sources.tables import materialize, write_table
+from matchframe.sources.tables import materialize, read_table, write_table
 
 # Of several records with one id, the greatest by these columns is the newest.
 ARRIVAL = ("fetched_at", "fetch_id")
@@ -26,6 +26,14 @@ _ID_ONLY = {"id": "bigint"}
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
+def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses of all three feeds, each with the name of its `feed`."""
+    return union_sources(
+        read_table(spark, data_dir, table).selectExpr(f"'{feed}' AS feed", "*")
+        for feed, table in FEED_TABLES.items()
+    )
+
+
 def _parse_body(page_type: str) -> str:
     """Parse the body inside a frame whose last field is reached only after one whole value.
 

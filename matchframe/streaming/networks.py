@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.network import TrainingState
 from matchframe.models.scoring import with_prediction
-from matchframe.models.training import train_networks
+from matchframe.models.training import POINTS, train_networks
 from matchframe.models.weights import network_to_table, stored_network
 from matchframe.operators.cleaning import fill_zero
 from matchframe.operators.scaling import MinMaxScaler
-from matchframe.plans.training.weights import POINTS
 from matchframe.schemas import FEATURES
 from matchframe.sources import folders
 from matchframe.sources.pages import box_score_records

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 
-from matchframe.plans.crawls.fields import flatten_all_fields
+from matchframe.plans.ingest.feeds import flatten_all_fields
 from matchframe.plans.ingest.files import csv_scan
 from matchframe.sources import folders
 from matchframe.sources.csv_exports import read_csv, write_csv, write_indexed_csv

@@ -45,17 +45,17 @@ def test_box_scores_are_split_evenly_along_load_order(spark, sample_dir):
     assert all(0.14 < tenth.mean() < 0.26 for tenth in np.array_split(is_test, 10))
 
 
-@pytest.mark.parametrize("rows", [0, 100, 40_000, 10**7, 10**12])
+@pytest.mark.parametrize("rows", [0, 100, 8192, 40_000, 10**7, 10**12])
 def test_shards_are_neither_tiny_nor_too_large_for_a_task(rows):
     shards = splits.shard_count(rows)
     assert rows / shards <= 2**17
-    assert shards == 1 or rows / shards >= 2**14
+    assert shards == 1 or rows / shards >= 2**12
 
 
 def test_batches_are_full_and_reshuffled_in_each_epoch(spark):
-    batches = splits.assign_batches(spark.range(40_000), ["id"], epochs=3).toArrow().to_pandas()
-    assert (batches.groupby("id").epoch.apply(set) == {1, 2, 3}).all() and len(batches) == 120_000
-    assert set(batches.shard) == {0, 1}
+    batches = splits.assign_batches(spark.range(80_000), ["id"], epochs=3).toArrow().to_pandas()
+    assert (batches.groupby("id").epoch.apply(set) == {1, 2, 3}).all() and len(batches) == 240_000
+    assert set(batches.shard) == {0, 1, 2, 3}
     for _, of_shard in batches.groupby(["epoch", "shard"]):
         *full, last = np.bincount(of_shard.batch)
         assert set(full) == {64} and 1 <= last <= 64

@@ -27,7 +27,7 @@ def rows(spark):
 @pytest.fixture
 def many_shards(monkeypatch):
     """Nine shards for 600 rows, added up over several levels."""
-    monkeypatch.setattr(splits, "_MIN_SHARD_ROWS", 64)
+    monkeypatch.setattr(splits, "_MAX_SHARD_ROWS", 67)
     monkeypatch.setattr(shards, "_FAN_IN", 2)
 
 
