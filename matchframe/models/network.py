@@ -31,11 +31,15 @@ class Network:
         return cls(width, np.zeros((width + 1) * units + units + 1))
 
     @classmethod
-    def random(cls, width: int, seed: int, units: int = HIDDEN_UNITS) -> Self:
-        """Uniform weights within one over the square root of each layer's number of inputs."""
-        network, generator = cls.zeros(width, units), np.random.default_rng(seed)
-        for layer, fan_in in zip(network.layers(), (width, units)):
-            layer[...] = generator.uniform(-1, 1, layer.shape) / math.sqrt(fan_in)
+    def untrained(cls, width: int, seed: int, units: int = HIDDEN_UNITS) -> Self:
+        """A random hidden layer, within one over the square root of the width, and a zero output layer.
+
+        Random output weights would start with more noise than a normalized target has variance, and
+        the first epochs would go to unlearning it.
+        """
+        network = cls.zeros(width, units)
+        hidden, _ = network.layers()
+        hidden[...] = np.random.default_rng(seed).uniform(-1, 1, hidden.shape) / math.sqrt(width)
         return network
 
     def layers(self) -> tuple[np.ndarray, np.ndarray]:

@@ -60,12 +60,12 @@ def train_networks(
 ) -> dict[str, TrainingState]:
     """Minimize squared error for each named objective; all share the passes over the rows.
 
-    `keys` identify a row and seed the shuffle. Networks begin with random weights unless `start`
+    `keys` identify a row and seed the shuffle. Networks begin untrained unless `start`
     gives their states. With `checkpoints`, the states are saved after every epoch, and a later call
     goes on from there and ends with exactly the weights of an unbroken run. Raises a `ValueError`
     if a value is missing.
     """
-    states = dict(start or _random_states(objectives, options))
+    states = dict(start or _untrained_states(objectives, options))
     finished_epochs = max(0, checkpoints.table.latest_version()) if checkpoints else 0
     if finished_epochs:
         log.info("Resuming after epoch %d", finished_epochs)
@@ -108,9 +108,9 @@ def train_full_batch(
     return state
 
 
-def _random_states(objectives: Mapping[str, Objective], options: TrainingOptions) -> dict[str, TrainingState]:
+def _untrained_states(objectives: Mapping[str, Objective], options: TrainingOptions) -> dict[str, TrainingState]:
     return {
-        name: TrainingState.starting_from(Network.random(len(objective.inputs), options.seed, options.hidden_units))
+        name: TrainingState.starting_from(Network.untrained(len(objective.inputs), options.seed, options.hidden_units))
         for name, objective in objectives.items()
     }
 

@@ -31,6 +31,11 @@ def many_shards(monkeypatch):
     monkeypatch.setattr(shards, "_FAN_IN", 2)
 
 
+def random_network(width, seed, units=64):
+    size = len(Network.zeros(width, units).weights)
+    return Network(width, np.random.default_rng(seed).uniform(-0.5, 0.5, size))
+
+
 def textbook_gradient(network, inputs, targets):
     """The gradient of the mean squared error, row by row."""
     hidden, output = network.layers()
@@ -62,14 +67,14 @@ def test_a_weights_table_gives_the_hand_worked_output(spark):
 
 
 def test_a_network_survives_its_table(spark):
-    network = Network.random(19, seed=1)
+    network = random_network(19, seed=1)
     table = network_to_table(spark, network)
     assert table.count() == 1345
     assert np.array_equal(network_from_table(table, 19).weights, network.weights)
 
 
 def test_the_gradient_matches_finite_differences():
-    generator, network = np.random.default_rng(1), Network.random(3, seed=1, units=5)
+    generator, network = np.random.default_rng(1), random_network(3, seed=1, units=5)
     inputs, targets = generator.normal(size=(20, 3)), generator.normal(size=20)
 
     def loss_at(weights):
@@ -83,7 +88,7 @@ def test_the_gradient_matches_finite_differences():
 
 
 def test_one_shard_is_sequential_training_on_the_assigned_batches(rows):
-    start = Network.random(2, seed=5)
+    start = random_network(2, seed=5)
     dealt = splits.assign_batches(rows, ["id"], epochs=3).join(rows, "id").toArrow().to_pandas()
     batches = [(batch[["a", "b"]].to_numpy(), batch.y) for _, batch in dealt.groupby(["epoch", "batch"])]
     states = train_networks(rows, ["id"], GOAL, TrainingOptions(epochs=3), {"y": TrainingState.starting_from(start)})
@@ -92,7 +97,7 @@ def test_one_shard_is_sequential_training_on_the_assigned_batches(rows):
 
 
 def test_an_epoch_averages_what_each_shard_learns_on_its_own(rows, many_shards):
-    start, learned, sizes, losses = Network.random(2, seed=5), [], [], []
+    start, learned, sizes, losses = random_network(2, seed=5), [], [], []
     dealt = splits.assign_batches(rows, ["id"], epochs=1).join(rows, "id").toArrow().to_pandas()
     for _, shard in dealt.groupby("shard"):
         batches = [(batch[["a", "b"]].to_numpy(), batch.y) for _, batch in shard.groupby("batch")]
