@@ -70,7 +70,8 @@ def join_many_to_many(
     right row a crossing band, so every pair meets in exactly one cell and cells go to different
     tasks. Set `multiplies` if the output is far larger than the inputs; Spark would otherwise
     choose the number of tasks by input size. `right_like` may offer a cheaper table with the same
-    keys as `right`, for counting them. Key columns need the same types on both sides.
+    keys as `right`, for counting them. Key columns need the same types on both sides, and a
+    retried task must yield the same values, so `materialize` floating-point aggregates first.
     """
     on = list(keys)
     if grids := _grids_of_heavy_keys(left, right if right_like is None else right_like, keys):

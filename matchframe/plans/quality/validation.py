@@ -1,7 +1,8 @@
 """Separating the rows that later jobs can trust from those they cannot.
 
 Every row goes, whole, to exactly one of two tables: `checked/verdict=clean` or, with all its reasons,
-`checked/verdict=quarantine`. One pass writes both, so they always belong together.
+`checked/verdict=quarantine`. One pass writes both, so they always belong together. A
+verdict without rows has no folder; reading `checked` and filtering on `verdict` always works.
 """
 
 from collections.abc import Mapping

@@ -23,6 +23,7 @@ ARRIVAL = ("fetched_at", "fetch_id")
 ARRIVAL_ORDER = (*ARRIVAL, "pos")
 
 _ID_ONLY = {"id": "bigint"}
+_META_TYPE = struct_of({"total_pages": "bigint"})
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
@@ -44,6 +45,11 @@ def _parse_body(page_type: str) -> str:
     return f"from_json({framed}, {string(frame_type)}, {_STRICT_JSON})"
 
 
+def _only_page(frame: str) -> str:
+    """The page in a result of `_parse_body`; null unless the body was exactly one flawless page."""
+    return f"IF({frame}.whole AND {frame}.flaw IS NULL AND size({frame}.pages) = 1, get({frame}.pages, 0), NULL)"
+
+
 def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFrame:
     """Add `is_good`, and `records` and `total_pages`, which are null unless the response is good.
 
@@ -51,24 +57,20 @@ def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFram
     page is parsed a second time, record by record.
     """
     record_type = struct_of(record)
-    typed = _parse_body(f"struct<data array<{record_type}>, meta struct<total_pages bigint>>")
-    untyped = _parse_body("struct<data array<string>>")
-    one_by_one = (
-        f"IF({untyped}.flaw IS NULL AND size({untyped}.pages) = 1, "
-        f"transform(get({untyped}.pages, 0).data, text -> from_json(text, {string(record_type)})), NULL)"
-    )
-    records = f"""
-        CASE WHEN _frame.whole IS NULL THEN NULL
-             WHEN _frame.flaw IS NOT NULL THEN {one_by_one}
-             WHEN size(_frame.pages) = 1 THEN _frame.pages[0].data END"""
+    typed = _parse_body(f"struct<data array<{record_type}>, meta {_META_TYPE}>")
+    as_texts = _parse_body("struct<data array<string>, meta string>")
+    page, text_page = _only_page("_typed"), _only_page("_texts")
+    one_by_one = f"transform({text_page}.data, text -> from_json(text, {string(record_type)}))"
+    meta = f"coalesce({page}.meta, from_json({text_page}.meta, {string(_META_TYPE)}))"
     return (
-        responses.selectExpr("*", f"{typed} AS _frame")
-        .selectExpr("*", f"{records} AS records")
+        responses.selectExpr("*", f"{typed} AS _typed")
+        .selectExpr("*", f"IF(_typed.flaw IS NULL, NULL, {as_texts}) AS _texts")
+        .selectExpr("*", f"coalesce({page}.data, {one_by_one}) AS records", f"{meta} AS _meta")
         .selectExpr(
             *map(quoted, responses.columns),
             "records IS NOT NULL AS is_good",
             "records",
-            "IF(records IS NULL, NULL, get(_frame.pages, 0).meta.total_pages) AS total_pages",
+            "IF(records IS NULL, NULL, _meta.total_pages) AS total_pages",
         )
     )
 

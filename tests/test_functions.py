@@ -1,4 +1,7 @@
-"""The scalar functions, on hand-worked cases and against Python's own parsers."""
+"""The scalar functions, on hand-worked cases and against Python's own parsers.
+
+The junk values and names are made up for the tests.
+"""
 
 from datetime import UTC, date, datetime, timedelta, timezone
 

@@ -12,7 +12,7 @@ from matchframe.plans.ingest.feeds import flatten_all_fields
 from matchframe.plans.ingest.files import csv_scan
 from matchframe.sources import folders
 from matchframe.sources.csv_exports import read_csv, write_csv, write_indexed_csv
-from matchframe.sources.pages import box_score_records
+from matchframe.sources.pages import box_score_records, parse_responses
 from matchframe.sources.tables import read_table, small_table, stream_table
 from tests.helpers import append_rows, session_settings, tuples
 
@@ -23,6 +23,14 @@ def test_a_value_of_the_wrong_type_does_not_cost_the_page(spark):
     assert tuples(records.select("pos", "id", "pts")) == [(0, 1, None), (1, None, 4), (2, None, None), (3, 4, None)]
 
 
+def test_a_page_with_misshapen_records_is_still_good_and_tells_its_total(spark):
+    lists = ['[7,{"id":1}]', '[[1],{"id":1},{"id":2}]', '[{"id":{"a":1}},"text",{"id":[2]}]', '[{"id":1},true]']
+    bodies = [(f'{{"data":{data},"meta":{{"total_pages":3}}}}',) for data in lists]
+    parsed = parse_responses(small_table(spark, bodies, {"body": "string"}))
+    found = parsed.selectExpr("is_good", "total_pages", "size(records)").collect()
+    assert found == [(True, 3, len(json.loads(data))) for data in lists]
+
+
 def test_undeclared_fields_are_flattened_too(spark, tmp_path):
     records = [{"id": 1, "it's": {"a `b`": True}, "flags": ["x"], "note": 5}, {"id": 2, "note": "five"}, None]
     bodies = [json.dumps({"data": records}, indent=1), '{"data":[{"lost":1}],"meta":', None]
