@@ -10,7 +10,7 @@ from matchframe import settings
 from matchframe.functions.sql import key_hash, listed, looked_up, quoted
 from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
-from matchframe.sources.tables import materialize
+from matchframe.sources.tables import Store, materialize
 
 _BYTES_PER_FIELD = 8
 _CELLS_PER_TASK = 4
@@ -41,13 +41,56 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_broadcast(stored) else stored
 
 
-def narrow_down(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose keys are not among the wanted ones, if that takes no shuffle; else keep all.
+def narrow_down(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], store: Store = materialize) -> DataFrame:
+    """Keep the rows whose keys are among the wanted ones. A null key matches nothing."""
+    return look_up(rows, wanted.select(*keys).distinct(), keys, "left_semi", store)
 
-    For steps that ignore other keys anyway, where a shuffle would cost more than it saves.
+
+def look_up(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner", store: Store = materialize
+) -> DataFrame:
+    """Join many rows to flat entries, of which a key has few. A null key matches nothing.
+
+    The entries are computed once and measured. Their size only decides between a broadcast and
+    `join_salted`; the result is the same.
+    """
+    stored = store(entries)
+    if _fits_broadcast(stored):
+        return _in_order_of(rows, rows.join(F.broadcast(stored), list(keys), how))
+    return join_salted(rows, stored, keys, how)
+
+
+def join_salted(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join that deals the rows of a crowded key over tasks and copies its entries to each.
+
+    `counts` may offer the keys with the `count` of their rows, where a stored table has them
+    already. Key columns need the same types in all tables. A null key matches nothing.
     """
-    stored = materialize(wanted.select(*keys).distinct())
-    return join_summary(rows, F.broadcast(stored), keys, "left_semi") if _fits_broadcast(stored) else rows
+    parts_by_key = _parts_of_crowded_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    if not parts_by_key:
+        return _in_order_of(rows, rows.join(entries, list(keys), how))
+    parts = looked_up(key_hash(keys), parts_by_key, default=1)
+    dealt = rows.selectExpr("*", f"{_part_of_row(rows, parts)} AS _salt")
+    copied = entries.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _salt")
+    return _in_order_of(rows, dealt.join(copied, [*keys, "_salt"], how).drop("_salt"))
+
+
+def _parts_of_crowded_keys(counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Map the hash of each crowded key to its number of parts. Any further key has less than a part's share."""
+    spark = counts.sparkSession
+    most_parts = _CELLS_PER_TASK * settings.parallelism(spark)
+    min_rows = settings.MIN_SLICE_ROWS.value(spark)
+    sizes = counts.where(f"count > {min_rows}").selectExpr(f"{key_hash(keys)} AS key_hash", "count AS size")
+    crowded = sizes.orderBy(F.desc("size")).take(most_parts)
+    part_rows = max(min_rows, sum(key.size for key in crowded) / most_parts)
+    return {key.key_hash: math.ceil(key.size / part_rows) for key in crowded}
+
+
+def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Undo a join's moving of the key columns to the front."""
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def _fits_broadcast(flat: DataFrame) -> bool:
@@ -124,8 +167,11 @@ def _grid(cells: int, left_rows: int, right_rows: int) -> tuple[int, int]:
 
 def _into_bands(rows: DataFrame, own: str, own_parts: str, other: str, other_parts: str) -> DataFrame:
     """Give each row one place on its own axis and a copy for every place on the other."""
+    placed = rows.selectExpr("*", f"{_part_of_row(rows, own_parts)} AS {own}")
+    return placed.selectExpr("*", f"explode(sequence(0, {other_parts} - 1)) AS {other}")
+
+
+def _part_of_row(rows: DataFrame, parts: str) -> str:
     # The partition id spreads rows that are equal in every column.
     salt = f"xxhash64({listed(rows.columns)}, spark_partition_id())"
-    return rows.selectExpr(
-        "*", f"IF({own_parts} = 1, 0, int(pmod({salt}, {own_parts}))) AS {own}"
-    ).selectExpr("*", f"explode(sequence(0, {other_parts} - 1)) AS {other}")
+    return f"IF({parts} = 1, 0, int(pmod({salt}, {parts})))"

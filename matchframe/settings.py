@@ -3,6 +3,8 @@
 They decide how work is divided among tasks and batches.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,7 +21,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is cut into slices before a running total is taken over it.
+# A key with more rows than this is split over tasks before a running total or a salted join.
 MIN_SLICE_ROWS = Setting("spark.matchframe.minSliceRows", 100_000)
 
 # A join key that yields more pairs than this is spread over several tasks.
@@ -36,3 +38,14 @@ def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a heavy stage should be spread."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of Spark's own session settings another value until the `with` block ends."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -1,7 +1,10 @@
 """Folders on any file system that Spark can reach."""
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -16,11 +19,17 @@ def shared_root(spark: SparkSession) -> str:
     Only a local session may leave it unset; a temporary folder then stands in.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    on_cluster = not spark.sparkContext.master.startswith("local")
+    if on_cluster and not root:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_root()
+    if on_cluster and _locate(spark, root)[0].getUri().getScheme() == "file":
+        _warn_of_local_root(root)
+    return root.rstrip("/") if root else _local_root()
+
+
+@cache
+def _warn_of_local_root(root: str) -> None:
+    logging.getLogger(__name__).warning("%s is a local path; every machine must mount the same storage there", root)
 
 
 @cache
@@ -45,6 +54,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new shared folder that is removed again when the `with` block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)

@@ -1,6 +1,8 @@
 """Parquet tables: the inputs of a data folder, job outputs and intermediate results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,17 @@ from pyspark.sql.types import StructType
 from matchframe import settings
 from matchframe.operators.columns import require_columns
 from matchframe.schemas import INPUT_TABLES, Layout, ddl
-from matchframe.sources.folders import check_replaceable, exists, scratch_folder
+from matchframe.sources.folders import check_replaceable, exists, scratch_folder, temporary_folder
+
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Quick, tight compression, and pages that are measured from their first row, since one row can be large.
+_SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +57,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Offer a function like `materialize` whose tables last only until the `with` block ends.
+
+    The shuffle files behind a table are released as soon as it is written, so a long chain of
+    steps needs the disk space of its largest step, not of all of them.
+    """
+    numbers = count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = f"{folder}/{next(numbers)}"
+        with settings.overridden(spark, _RELEASE_SHUFFLES, "true"):
+            rows.write.options(**_SCRATCH_FORMAT).parquet(table)
+        return spark.read.schema(rows.schema).parquet(table)
+
+    with temporary_folder(spark) as folder:
+        yield store
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
     """A few Python tuples, such as fitted parameters, as a DataFrame with one partition."""
     schema = StructType.fromDDL(ddl(layout))
