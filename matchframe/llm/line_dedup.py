@@ -7,8 +7,8 @@ verifications: a parity bitmap (Sandes et al., "Bitmap Filter", 2017), and sligh
 that must share several words (Wang et al., "Can We Beat the Prefix Filtering?", 2012). No filter
 loses a match, and every remaining pair is verified on its words.
 
-Large groups never produce all their pairs. Identical lines are folded first. Lines with a common
-word in their prefix are then held against the first such line alone, and those that match it are
+Large groups never produce all their pairs. Identical lines are folded first. Lines with a crowded
+word in their prefix are then held against one likely partner alone, and those that match it are
 *settled*: they still count as earlier lines for the others, but never meet each other.
 """
 
@@ -35,6 +35,8 @@ _CELL_SHIFT = 40
 # A word is common from this count on, or from this multiple of the mean bucket if that is more.
 _COMMON_COUNT = 128
 _COMMON_MULTIPLE = 4
+# A common word is crowded from this many lines of one size on.
+_CROWD = 8
 # For every so many words, a line's prefix gets one more word, and must share one more.
 _WORDS_PER_EXTRA = 64
 
@@ -166,19 +168,28 @@ def _distinct_lines(texts: DataFrame, levels: Column, jaccard: _Jaccard) -> Data
 
 
 def _pairs_with_leaders(lines: DataFrame, common_level: int, jaccard: _Jaccard, store: Store) -> DataFrame:
-    """Pair each line with the first line of its size that has the same common word in its prefix."""
-    common = (
-        lines.selectExpr("*", f"explode(slice(prefix, 1, {jaccard.indexed_prefix('size')})) AS token")
-        .where(f"token >= {common_level << _LEVEL_SHIFT}")
-        .selectExpr("xxhash64(token, size) AS club", "struct(doc_id, line_no, size, bitmap) AS line")
-    )
-    leaders = store(aggregate(common, ["club"], {"leader": "min(line)", "count": "count(*)"}).where("count > 2"))
-    return (
-        join_salted(common, leaders, ["club"], counts=leaders)
-        .where(f"line != leader AND {jaccard.bitmaps_allow('line.bitmap', 'leader.bitmap', '2 * line.size')}")
-        .selectExpr("struct(leader.doc_id, leader.line_no) AS earlier", "struct(line.doc_id, line.line_no) AS later")
-        .distinct()
-    )
+    """Pair each line that has a crowded word in its prefix with the one earlier leader whose bitmap is nearest.
+
+    A word is crowded if many lines of one size have it in their prefix. Its leaders are the first
+    such line of each size.
+    """
+
+    def common_entries(length: str) -> DataFrame:
+        entries = lines.selectExpr("*", f"explode(slice(prefix, 1, {length})) AS token")
+        return entries.where(f"token >= {common_level << _LEVEL_SHIFT}").drop("prefix")
+
+    first = {"leader": "min(struct(doc_id, line_no, size, bitmap))", "lines": "count(*)"}
+    clubs = aggregate(common_entries(jaccard.indexed_prefix("size")), ["token", "size"], first)
+    words = aggregate(clubs, ["token"], {"leaders": "collect_list(leader)", "most": "max(lines)"})
+    crowded = store(words.where(f"most >= {_CROWD}").drop("most"))
+    followers = store(narrow_down(common_entries(jaccard.probing_prefix("size")), crowded, ["token"], store))
+
+    place = "struct(leader.doc_id AS doc_id, leader.line_no AS line_no)"
+    may_match = f"{place} < later AND {jaccard.bitmaps_allow('bitmap', 'leader.bitmap', 'size + leader.size')}"
+    nearest = f"""array_min(transform(filter(leaders, leader -> {may_match}),
+        leader -> struct(bit_count(bitmap ^ leader.bitmap) AS distance, {place} AS earlier)))"""
+    led = join_salted(followers, crowded, ["token"]).selectExpr("*", "struct(doc_id, line_no) AS later")
+    return aggregate(led, ["later"], {"best": f"min({nearest})"}).dropna().select("best.earlier", "later")
 
 
 def _candidate_pairs(lines: DataFrame, common_level: int, jaccard: _Jaccard) -> DataFrame:
