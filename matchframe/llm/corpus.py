@@ -50,9 +50,15 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return whole_rows(unique_documents(docs)).join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
-def words_of(text: str) -> str:
-    """The expression for a text's runs of characters other than ASCII white space."""
-    return rf"regexp_extract_all({text}, r'\S+', 0)"
+def words_of(text: str, lower: bool = False) -> str:
+    """The expression for a column's runs of characters other than ASCII white space, perhaps with `ascii_lower`."""
+    return f"array_remove(split({ascii_lower(spaced(text)) if lower else spaced(text)}, ' '), '')"
+
+
+def spaced(text: str) -> str:
+    """The expression for a column with spaces for all ASCII white space; splitting that needs no slow pattern."""
+    is_unusual = " OR ".join(f"contains({text}, char({code}))" for code in b"\t\v\f\r")
+    return rf"IF({is_unusual}, regexp_replace({text}, r'\s', ' '), replace({text}, '\n', ' '))"
 
 
 def ascii_lower(text: str) -> str:

@@ -20,18 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.llm.corpus import texts_of, unique_documents, whole_rows, words_of
+from matchframe.llm.corpus import spaced, texts_of, unique_documents, whole_rows, words_of
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_salted, look_up, narrow_down
 from matchframe.sources.tables import Store, materialize, scratch_tables
 
-# Words are counted in this many hash buckets, so the table of rarities is 4 MiB for any corpus.
-_BUCKETS = 1 << 22
+# Words are counted in this many hash buckets, so the table of rarities is 1 MiB for any corpus.
+_BUCKETS = 1 << 20
 _BUCKETS_PER_PAGE = 1 << 12
-# A token is a word's 32-bit hash below its level, which rises by this much when its count doubles.
+_BUCKET_OF_WORD = f"hash(word) & {_BUCKETS - 1}"
+# A token is 56 bits of a word's hash below its level, which rises by this much when its count doubles.
 _LEVELS_PER_DOUBLING = 2
-_LEVEL_SHIFT = 32
-_CELL_SHIFT = 40
+_LEVEL_SHIFT = 56
+# Prefixes are joined on this many leading bits of a token.
+_KEY_BITS = 40
 # A word is common from this count on, or from this multiple of the mean bucket if that is more.
 _COMMON_COUNT = 128
 _COMMON_MULTIPLE = 4
@@ -112,7 +114,7 @@ class _Jaccard:
 
     def bitmaps_allow(self, one: str, other: str, sizes: str) -> str:
         """Each differing bit stands for at least one word that only one of the lines has."""
-        return self.is_reached_by(f"({sizes} - bit_count({one} ^ {other})) DIV 2", sizes)
+        return f"{self.bottom + self.top}L * bit_count({one} ^ {other}) <= {self.bottom - self.top}L * ({sizes})"
 
 
 def _shared_words(size: str) -> str:
@@ -121,8 +123,9 @@ def _shared_words(size: str) -> str:
 
 def _surviving_lines(texts: DataFrame, jaccard: _Jaccard, store: Store) -> DataFrame:
     """`doc_id` and `line_no` of the lines with words that are similar to no earlier line."""
-    words = texts.selectExpr(r"explode(split(text, r'\s')) AS word").where("word != ''")
-    counts = store(words.groupBy(F.expr(f"hash(word) & {_BUCKETS - 1} AS bucket")).count())
+    words = texts.selectExpr(f"explode(split({spaced('text')}, ' ')) AS word").where("word != ''")
+    with settings.overridden(texts.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
+        counts = store(words.groupBy(F.expr(f"{_BUCKET_OF_WORD} AS bucket")).count())
     mean_count = (counts.agg(F.sum("count")).first()[0] or 0) / _BUCKETS
     common_level = int(_LEVELS_PER_DOUBLING * math.log2(max(_COMMON_COUNT, _COMMON_MULTIPLE * mean_count)))
 
@@ -150,13 +153,14 @@ def _levels(counts: DataFrame) -> Column:
 
 def _distinct_lines(texts: DataFrame, levels: Column, jaccard: _Jaccard) -> DataFrame:
     """The first of all identical lines, with the `size` of its set of words, its `bitmap` and its `prefix`."""
-    codes = f"transform(array_distinct({words_of('line')}), word -> hash(word))"
-    token = f"shiftleft(bigint(get(levels, code & {_BUCKETS - 1})), {_LEVEL_SHIFT}) | code & {2**_LEVEL_SHIFT - 1}"
+    # Spark sorts numbers much faster if it knows that none is null.
+    level = f"shiftleft(coalesce(get(levels, {_BUCKET_OF_WORD}), 0L), {_LEVEL_SHIFT})"
+    tokens = f"transform({words_of('line')}, word -> {level} | xxhash64(word) & {2**_LEVEL_SHIFT - 1})"
     ordered = (
         _lines_of(texts)
         .where(r"line RLIKE r'\S'")
         .withColumn("levels", levels)
-        .selectExpr("* EXCEPT (levels)", f"sort_array(transform({codes}, code -> {token})) AS tokens")
+        .selectExpr("* EXCEPT (levels)", f"sort_array(array_distinct({tokens})) AS tokens")
     )
     summaries = ordered.selectExpr(
         "substring(unhex(sha2(line, 256)), 1, 16) AS digest",
@@ -206,10 +210,10 @@ def _candidate_pairs(lines: DataFrame, common_level: int, jaccard: _Jaccard) ->
     most_overlap = f"least(large.size - large.position, small.size - small.position) + {shared} - 1"
     filters = [
         "large.cell = small.cell",
+        jaccard.bitmaps_allow("large.bitmap", "small.bitmap", sizes),
         f"IF(small.size = large.size, {small_is_earlier}, small.size < large.size)",
         jaccard.is_reached_by("small.size", sizes),
         jaccard.is_reached_by(most_overlap, sizes),
-        jaccard.bitmaps_allow("large.bitmap", "small.bitmap", sizes),
         f"NOT IF({small_is_earlier}, large.settled, small.settled)",
     ]
     ends = ["small_doc", "small_line", "large_doc", "large_line"]
@@ -238,18 +242,18 @@ def _prefix_entries(lines: DataFrame, length: str, common_level: int) -> DataFra
 
 def _in_cells(entries: DataFrame, copies: str, cell: str) -> DataFrame:
     copied = entries.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
-    keyed = copied.selectExpr("*", f"token + shiftleft(bigint({cell}), {_CELL_SHIFT}) AS cell")
-    return keyed.select("cell", "doc_id", "line_no", "size", "bitmap", "settled", "position")
+    key = f"shiftright(token, {64 - _KEY_BITS}) + shiftleft(bigint({cell}), {_KEY_BITS}) AS cell"
+    return copied.selectExpr(key, "doc_id", "line_no", "size", "bitmap", "settled", "position")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, store: Store) -> DataFrame:
     """`doc_id` and `line_no` of the later lines of those pairs whose words really are similar."""
     places = store(pairs.selectExpr("inline(array(earlier, later))").groupBy("doc_id", "line_no").count())
     wanted = store(_lines_of(narrow_down(texts, places, ["doc_id"], store)).join(places, ["doc_id", "line_no"]))
-    for end in ("earlier", "later"):
-        of_end = wanted.selectExpr(f"struct(doc_id, line_no) AS {end}", f"line AS {end}_line", "count")
-        pairs = join_salted(pairs, of_end.drop("count"), [end], counts=of_end)
-    one, other = (f"array_distinct({words_of(line)})" for line in ("earlier_line", "later_line"))
-    sets = pairs.selectExpr("later", f"{one} AS one", f"{other} AS other")
-    is_similar = jaccard.is_reached_by("size(array_intersect(one, other))", "size(one) + size(other)")
-    return aggregate(sets, ["later"], {"is_similar": f"any({is_similar})"}).where("is_similar").select("later.*")
+    earlier = wanted.selectExpr("struct(doc_id, line_no) AS earlier", "line AS earlier_line", "count")
+    partners = join_salted(pairs, earlier.drop("count"), ["earlier"], counts=earlier)
+    own, other = words_of("line"), words_of("earlier_line")
+    overlap, union = (f"size(array_{operation}({own}, {other}))" for operation in ("intersect", "union"))
+    is_similar = f"struct(doc_id, line_no) = later AND {jaccard.bottom}L * {overlap} >= {jaccard.top}L * {union}"
+    # A semi-join stops at a line's first match.
+    return wanted.join(partners, F.expr(is_similar), "left_semi").select("doc_id", "line_no")

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 
 from matchframe.llm.components import connected_components
-from matchframe.llm.corpus import ascii_lower, keep_documents, texts_of, words_of
+from matchframe.llm.corpus import keep_documents, texts_of, words_of
 from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_salted
@@ -70,7 +70,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     starts = f"IF(size(words) > 0, sequence(0, greatest(size(words) - {shingle_words}, 0)), NULL)"
     hashes = (
         texts_of(docs)
-        .selectExpr("doc_id", f"{words_of(ascii_lower('text'))} AS words")
+        .selectExpr("doc_id", f"{words_of('text', lower=True)} AS words")
         .selectExpr("doc_id", f"explode_outer(transform({starts}, start -> xxhash64({shingle}))) AS code")
     )
     # Each sum counts two bits at once, one in either half of a bigint.
