@@ -14,7 +14,7 @@ from matchframe.functions.sql import holds
 from matchframe.operators.cleaning import drop_missing_target
 from matchframe.operators.columns import aliased, unpivot
 from matchframe.operators.grouping import aggregate, first_rows
-from matchframe.operators.joins import broadcast_if_small, join_summary
+from matchframe.operators.joins import look_up, narrow_down
 from matchframe.operators.running import totals_before
 from matchframe.schemas import AVERAGED, FEATURES, GAME_SCORES, OPPONENT, SIDES
 
@@ -43,7 +43,7 @@ def with_game_facts(
     rows: DataFrame, box: DataFrame, facts: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Add `game_time` and `facts` to rows that name a game of `box`; other rows drop out."""
-    return join_summary(rows, game_facts(box, facts), ["game_id"])
+    return look_up(rows, game_facts(box, facts), ["game_id"])
 
 
 def mean_names(columns: Sequence[str]) -> list[str]:
@@ -164,5 +164,4 @@ def history_before_game(box: DataFrame, game_id: int) -> DataFrame:
 
 def participant_history(box: DataFrame, game_id: int) -> DataFrame:
     """The history rows of the players in one game."""
-    lineup = box.where(box.game_id == game_id).select("player_id").dropna().distinct()
-    return join_summary(history_before_game(box, game_id), broadcast_if_small(lineup), ["player_id"], "left_semi")
+    return narrow_down(history_before_game(box, game_id), box.where(box.game_id == game_id), ["player_id"])

@@ -47,34 +47,44 @@ def narrow_down(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], store:
 
 
 def look_up(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner", store: Store = materialize
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    store: Store = materialize,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join many rows to flat entries, of which a key has few. A null key matches nothing.
+    """Join many rows to flat entries, of which a key has few.
 
     The entries are computed once and measured. Their size only decides between a broadcast and
     `join_salted`; the result is the same.
     """
     stored = store(entries)
     if _fits_broadcast(stored):
-        return _in_order_of(rows, rows.join(F.broadcast(stored), list(keys), how))
-    return join_salted(rows, stored, keys, how)
+        return _joined(rows, F.broadcast(stored), keys, how, nulls_match)
+    return join_salted(rows, stored, keys, how, nulls_match=nulls_match)
 
 
 def join_salted(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """An inner or left join that deals the rows of a crowded key over tasks and copies its entries to each.
 
     `counts` may offer the keys with the `count` of their rows, where a stored table has them
-    already. Key columns need the same types in all tables. A null key matches nothing.
+    already. Key columns need the same types in all tables.
     """
     parts_by_key = _parts_of_crowded_keys(rows.groupBy(*keys).count() if counts is None else counts, keys)
     if not parts_by_key:
-        return _in_order_of(rows, rows.join(entries, list(keys), how))
+        return _joined(rows, entries, keys, how, nulls_match)
     parts = looked_up(key_hash(keys), parts_by_key, default=1)
     dealt = rows.selectExpr("*", f"{_part_of_row(rows, parts)} AS _salt")
     copied = entries.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS _salt")
-    return _in_order_of(rows, dealt.join(copied, [*keys, "_salt"], how).drop("_salt"))
+    return _joined(dealt, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def _parts_of_crowded_keys(counts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -88,8 +98,11 @@ def _parts_of_crowded_keys(counts: DataFrame, keys: Sequence[str]) -> dict[int,
     return {key.key_hash: math.ceil(key.size / part_rows) for key in crowded}
 
 
-def _in_order_of(rows: DataFrame, joined: DataFrame) -> DataFrame:
-    """Undo a join's moving of the key columns to the front."""
+def _joined(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    """A join whose first columns are those of `rows`, in their order."""
+    if nulls_match:
+        return join_summary(rows, entries, keys, how)
+    joined = rows.join(entries, list(keys), how)
     return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 

@@ -12,7 +12,7 @@ from matchframe.functions.dates import instant
 from matchframe.functions.names import name_token
 from matchframe.functions.sql import listed
 from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import broadcast_if_small, join_many_to_many, join_summary
+from matchframe.operators.joins import join_many_to_many, narrow_down
 from matchframe.schemas import PLAYER_NAME
 from matchframe.sources.tables import small_table
 
@@ -46,8 +46,7 @@ def ask_for_players(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
 def asked_for(rows: DataFrame, questions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys appear in at least one question, each row once."""
-    wanted = broadcast_if_small(questions.select(*keys).dropna().distinct())
-    return join_summary(rows, wanted, keys, "left_semi")
+    return narrow_down(rows, questions, keys)
 
 
 def first_row_per_name(rows: DataFrame, questions: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from matchframe.functions.sql import double, flag, quoted
 from matchframe.operators.cleaning import coerce_numeric, fill_zero
 from matchframe.operators.columns import derive, derive_apart
 from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import broadcast_if_small, join_summary
+from matchframe.operators.joins import look_up
 from matchframe.schemas import SCALED, Layout, ddl
 from matchframe.sources import folders
 from matchframe.sources.tables import small_table, write_table
@@ -170,9 +170,9 @@ def _scale(
         scaler = MinMaxScaler.fit(numbers, columns)
         bounds = {alias: double(scaler.fitted[name][at]) for alias, (name, at) in kept.items()}
         return derive(numbers, {name: scaler.scaled(name) for name in columns} | bounds)
-    ranges = broadcast_if_small(column_statistics(numbers, columns, ["min", "max"], by))
+    ranges = column_statistics(numbers, columns, ["min", "max"], by)
     scaled = derive_apart(
-        join_summary(numbers, ranges, by),
+        look_up(numbers, ranges, by, nulls_match=True),
         {name: minmax(*map(quoted, [name, f"{name}_min", f"{name}_max"])) for name in columns},
     )
     return scaled.selectExpr(*map(quoted, [*numbers.columns, *kept]))

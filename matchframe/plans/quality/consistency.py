@@ -28,18 +28,17 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     # Hashing skips nulls, so a stand-in keeps every feature in its place.
     features = ", ".join(f"coalesce({name}, double('nan'))" for name in FEATURES)
     lines = box.where("id IS NOT NULL").selectExpr("id", "source", "row_no", f"xxhash64({features}) AS content")
-    holders = aggregate(
+    # The exports that agree on an id are one variant of it, named after the first of them.
+    agreeing = aggregate(
         first_rows(lines, ["id", "source"], "row_no"),
-        ["id"],
-        {"holders": "sort_array(collect_list(struct(source, content)))"},
+        ["id", "content"],
+        {"sources": "collect_list(source)", "variant": "min(source)"},
     )
+    named = "transform(sources, source -> struct(source AS source, variant))"
     # Ids that the same exports hold, agreeing in the same way, are counted together first. Pairs
     # of exports are then formed once per such pattern instead of once per id.
-    shared = holders.where("size(holders) > 1").selectExpr(
-        "id",
-        """transform(holders, holder -> struct(
-            holder.source, array_position(holders.content, holder.content) AS variant)) AS pattern""",
-    )
+    held = aggregate(agreeing, ["id"], {"pattern": f"sort_array(flatten(collect_list({named})))"})
+    shared = held.where("size(pattern) > 1")
     patterns = aggregate(shared, ["pattern"], {"ids": "count(*)", "low": "min(id)", "high": "max(id)"})
     pairs = (
         patterns.selectExpr("*", f"explode(sequence(1, size(pattern), {_SOURCES_PER_TASK})) AS start")

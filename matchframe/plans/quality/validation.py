@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.dates import wall_time
 from matchframe.operators.cleaning import numeric_readings
+from matchframe.operators.joins import look_up
 from matchframe.operators.repeats import mark_repeats
 from matchframe.schemas import FEATURES, GAME_SCORES, SIDES
 from matchframe.sources.folders import output_folder
@@ -53,7 +54,7 @@ def validate_games(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows = mark_repeats(games, keep="last")
     for side in SIDES:
         listed = teams.selectExpr(f"team_id AS {side}_team_id", f"true AS {side}_is_listed")
-        rows = rows.join(listed, f"{side}_team_id", "left")
+        rows = look_up(rows, listed, [f"{side}_team_id"], "left")
     checks = {
         "no_id": "id IS NULL",
         "bad_date": f"{wall_time('date')} IS NULL",

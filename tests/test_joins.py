@@ -1,11 +1,19 @@
 """Joins return every pair, spread crowded keys, and broadcast only what they have measured."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchframe import settings
 from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import broadcast_if_small, join_many_to_many, join_summary
-from tests.helpers import physical_plan, session_settings, tuples
+from matchframe.operators.joins import (
+    broadcast_if_small,
+    join_many_to_many,
+    join_salted,
+    join_summary,
+    look_up,
+    narrow_down,
+)
+from tests.helpers import AS_IF_HUGE, physical_plan, session_settings, tuples
 
 
 def test_a_salted_join_returns_exactly_the_pairs_of_a_plain_one(spark, as_if_huge):
@@ -45,3 +53,24 @@ def test_a_summary_is_broadcast_only_if_its_text_fits_too(spark):
     with session_settings(spark, {settings.BROADCAST_BYTES.key: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "BroadcastHashJoin" in plan_with(10)
         assert "Broadcast" not in plan_with(1000)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
+def test_the_size_of_the_entries_changes_no_result(spark, broadcast_bytes):
+    rows = spark.range(300).selectExpr("id % 7 AS line", "nullif(IF(id % 3 = 0, 0, id % 20), 7) AS team")
+    entries = spark.range(12).selectExpr("nullif(id % 10, 7) AS team", "id AS note")
+    with session_settings(spark, AS_IF_HUGE | {settings.BROADCAST_BYTES.key: broadcast_bytes}):
+        wanted = rows.where("team < 10")
+        assert tuples(narrow_down(rows, entries, ["team"])) == tuples(wanted)
+        for how in ("inner", "left", "left_anti"):
+            joined = look_up(rows, entries, ["team"], how)
+            assert tuples(joined) == tuples(rows.join(entries, "team", how).select(*joined.columns))
+        assert look_up(rows, entries, ["team"], nulls_match=True).where("team IS NULL").count() == 10
+
+
+def test_the_rows_of_a_crowded_key_are_dealt_over_tasks(spark, as_if_huge):
+    rows = spark.range(6000).selectExpr("IF(id % 2 = 0, 0, id) AS team", "id AS line")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(rows, spark.range(6000).toDF("team"), ["team"])
+        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6000 and max(per_task) < 0.25 * 6000
