@@ -1,14 +1,14 @@
 """Reading date text.
 
 A date is readable if it is a real day, `YYYY-MM-DD`, optionally followed by a time of day, a
-fraction of a second and a zone: `Z`, ` UTC` or an offset of up to 18 hours. Everything else reads
+fraction of a second and a zone: `Z`, ` UTC` or an offset of under 24 hours. Everything else reads
 as null. Spark's casts check the calendar and the clock but accept many more spellings, so text is
 matched against these shapes first.
 """
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ZONE = r"(?:Z| UTC|[+-]\d\d:\d\d)"
+_ZONE = r"(?:Z| UTC|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 # Options under which Spark's CSV and JSON writers keep microseconds.
 EXACT_TIMESTAMP_FORMATS = {
@@ -19,17 +19,27 @@ EXACT_TIMESTAMP_FORMATS = {
 
 def wall_time(text: str) -> str:
     """The time on the local clock, as a `timestamp_ntz`: the zone is dropped, not applied."""
-    readable = rf"{text} RLIKE r'^{_DAY}(?:{_TIME}{_ZONE}?)?\z'"
-    return f"IF({readable}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+    return f"try_cast({_without_zone(text)} AS TIMESTAMP_NTZ)"
 
 
 def instant(text: str) -> str:
     """The moment that the text names. No time means midnight, and no zone means UTC."""
-    with_zone = rf"""
-        CASE WHEN {text} RLIKE r'^{_DAY}{_TIME}{_ZONE}\z' THEN {text}
-             WHEN {text} RLIKE r'^{_DAY}(?:{_TIME})?\z'
-             THEN {text} || IF(octet_length({text}) = 10, 'T00:00:00Z', 'Z') END"""
-    return f"try_cast({with_zone} AS TIMESTAMP_LTZ)"
+    # Spark's own zones end at 18 hours, so the offset is subtracted from the wall time instead.
+    in_utc = f"{_without_zone(text)} || IF(octet_length({text}) = 10, 'T00:00:00Z', 'Z')"
+    offset = f"IF(substring({text}, -6, 1) IN ('+', '-') AND octet_length({text}) > 10, right({text}, 6), NULL)"
+    minutes = f"coalesce(bigint(try_cast({offset} AS INTERVAL HOUR TO MINUTE)), 0)"
+    return f"timestamp_micros(unix_micros(try_cast({in_utc} AS TIMESTAMP_LTZ)) - 60000000 * {minutes})"
+
+
+def date_text(moment: str) -> str:
+    """Readable text for an instant, in UTC."""
+    in_utc = f"TIMESTAMP_NTZ'1970-01-01' + unix_micros({moment}) * INTERVAL '0.000001' SECOND"
+    return f"string({in_utc}) || 'Z'"
+
+
+def _without_zone(text: str) -> str:
+    """The day and time of readable text; null for all other text."""
+    return rf"regexp_substr({text}, r'^{_DAY}(?:{_TIME}(?={_ZONE}?\z)|\z)')"
 
 
 def utc_year(moment: str) -> str:

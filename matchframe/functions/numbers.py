@@ -34,4 +34,6 @@ def is_clock(text: str) -> str:
 
 def minmax(value: str, low: str, high: str) -> str:
     """The value's place between low (0) and high (1). A constant column is 0, even where null."""
+    # Halving is exact, and keeps the difference of any two finite numbers finite.
+    value, low, high = (f"0.5D * {term}" for term in (value, low, high))
     return f"IF({low} = {high}, 0D, ({value} - {low}) / ({high} - {low}))"

@@ -59,7 +59,19 @@ def test_dates_without_a_zone_are_utc(evaluate):
     assert evaluate(dates.instant("x"), texts) == [moment.replace(tzinfo=UTC) for moment in clock]
 
 
-offsets = st.integers(-18 * 60, 18 * 60).map(lambda minutes: timezone(timedelta(minutes=minutes)))
+def test_offsets_beyond_18_hours_are_applied(evaluate):
+    texts = ["2021-01-05T10:00:00+19:00", "2021-01-05 10:00:00-23:59"]
+    assert evaluate(dates.wall_time("x"), texts) == [datetime(2021, 1, 5, 10)] * 2
+    moments = [datetime(2021, 1, 4, 15, tzinfo=UTC), datetime(2021, 1, 6, 9, 59, tzinfo=UTC)]
+    assert evaluate(dates.instant("x"), texts) == moments
+
+
+def test_an_instant_survives_being_written_as_text(evaluate):
+    moments = [datetime(2021, 11, 7, 5, 30, 0, 1, tzinfo=UTC), datetime(1901, 1, 1, tzinfo=UTC), None]
+    assert evaluate(dates.instant(f"({dates.date_text('x')})"), moments, "timestamp") == moments
+
+
+offsets = st.integers(1 - 24 * 60, 24 * 60 - 1).map(lambda minutes: timezone(timedelta(minutes=minutes)))
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)

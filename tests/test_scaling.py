@@ -24,6 +24,12 @@ def test_min_max_scaling_keeps_gaps_unless_the_column_is_constant(spark, raw, sc
     assert values_in(minmax_scale(rows, ["x"], by)) == scaled
 
 
+@pytest.mark.parametrize("by", [[], ["source"]])
+def test_the_widest_range_does_not_overflow(spark, by):
+    rows = column_of(spark, [-1e308, 0, 1e308]).selectExpr("*", "'a' AS source")
+    assert values_in(minmax_scale(rows, ["x"], by)) == [0, 0.5, 1]
+
+
 def test_each_source_is_normalized_on_its_own_range(spark):
     values = [("a", "10"), ("a", "20"), ("a", "x"), ("b", "100"), ("b", "300"), ("c", "7"), ("c", "7")]
     layout = {"row_no": "bigint", "source": "string", "x": "string"}
