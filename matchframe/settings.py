@@ -33,6 +33,9 @@ BROADCAST_BYTES = Setting("spark.matchframe.broadcastBytes", 32 * 1024**2)
 # A stream takes at most this many bytes of new files into one batch.
 STREAM_BATCH_BYTES = Setting("spark.matchframe.streamBatchBytes", 64 * 1024**3)
 
+# A stream's stored table gets this many buckets when it is first written; a batch opens only those it touches.
+TABLE_BUCKETS = Setting("spark.matchframe.tableBuckets", 32)
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a heavy stage should be spread."""

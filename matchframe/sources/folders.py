@@ -1,15 +1,18 @@
 """Folders on any file system that Spark can reach."""
 
+import json
 import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
+_NOTE = "_NOTE.json"
 _PATTERN_CHARACTERS = "*?[]{}"
 
 
@@ -22,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     on_cluster = not spark.sparkContext.master.startswith("local")
     if on_cluster and not root:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    if on_cluster and _locate(spark, root)[0].getUri().getScheme() == "file":
+    if on_cluster and root.startswith("file:"):
         _warn_of_local_root(root)
     return root.rstrip("/") if root else _local_root()
 
@@ -95,6 +98,31 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values for which a table that is partitioned by this column has a folder."""
+    return [match.getPath().getName().split("=")[1] for match in _matches(spark, f"{folder}/{column}=*")]
+
+
+def write_note(spark: SparkSession, folder: str, note: Any) -> None:
+    """Keep a small JSON value with a folder, in a file that Spark's readers pass over."""
+    file_system, path = _locate(spark, f"{folder}/{_NOTE}")
+    with closing(file_system.create(path)) as file:
+        file.write(json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, folder: str) -> Any:
+    """The folder's note; None if it has none, or if writing it was cut short."""
+    file_system, path = _locate(spark, f"{folder}/{_NOTE}")
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as file:
+        text = file.readAllBytes()
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
 def _matches(spark: SparkSession, pattern: str) -> list:
     file_system, path = _locate(spark, pattern)
     return list(file_system.globStatus(path) or [])

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchframe import settings
+from matchframe.functions.sql import quoted
 from matchframe.operators.columns import require_columns
 from matchframe.schemas import INPUT_TABLES, Layout, ddl
 from matchframe.sources.folders import check_replaceable, exists, scratch_folder, temporary_folder
@@ -32,17 +33,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table as a stream in which each new file is an arrival."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True) -> DataFrame:
+    """Read an input table as a stream in which each new file is an arrival.
+
+    Without `split_backlog`, all that has arrived since the last batch is one batch, however large.
+    """
     # The file source takes a single file only as a pattern, and lets a pattern match nothing.
     if not exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return (
-        spark.readStream.schema(ddl(INPUT_TABLES[name]))
-        .option("maxBytesPerTrigger", settings.STREAM_BATCH_BYTES.value(spark))
-        .parquet(pattern)
-    )
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    if split_backlog:
+        reader = reader.option("maxBytesPerTrigger", settings.STREAM_BATCH_BYTES.value(spark))
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -76,6 +78,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order or how they are stored."""
+    names = list(map(quoted, rows.columns))
+    # Hashing skips nulls, so it is told where they are.
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})"
+    row_count, total = rows.selectExpr("count(*)", f"sum(CAST({row_hash} AS decimal(28)))").first()
+    return f"{row_count}:{total}"
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
     """A few Python tuples, such as fitted parameters, as a DataFrame with one partition."""
     schema = StructType.fromDDL(ddl(layout))

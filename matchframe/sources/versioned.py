@@ -1,37 +1,46 @@
 """A keyed Parquet table that changes all at once or not at all."""
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import settings
 from matchframe.functions.sql import quoted
 from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import latest_rows
-from matchframe.operators.joins import join_summary
+from matchframe.operators.joins import join_summary, look_up
 from matchframe.schemas import Layout, ddl
 from matchframe.sources import folders
+from matchframe.sources.tables import Store, materialize
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_BUCKET = "key_bucket"
 
 
-class _Part(NamedTuple):
-    version: int
-    kind: str
-    folder: str
+class _State(NamedTuple):
+    """What is noted with every version. `live` lists the buckets that each folder still serves, oldest first."""
+
+    buckets: int
+    live: dict[str, list[int]]
+    progress: Any = None
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered folders, each holding either the whole table or the rows that one upsert changed.
+    """Numbered folders, each holding either whole buckets of the table or the rows that one upsert changed.
 
     Readers see a folder only once it is marked complete, so a writer that stops halfway leaves the
-    previous version in force. An upsert writes just its changes; after `compact_after` of them the
-    table is written whole again, which keeps reads cheap. Nothing is ever overwritten or removed.
-    One writer at a time is assumed.
+    previous version in force. An upsert writes just its changes; a bucket that has had
+    `compact_after` of them is written whole again, which keeps reads cheap. Nothing is ever
+    overwritten or removed. One writer at a time is assumed.
+
+    Rows are hashed into buckets by the `bucket_by` columns, which must be among the keys, so that
+    `rows_for` and compaction touch only the buckets concerned. Without them there is one bucket.
     """
 
     spark: SparkSession
@@ -39,76 +48,133 @@ class VersionedTable:
     layout: Layout
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
     compact_after: int = 16
 
     def latest_version(self) -> int:
         """The number of the newest complete version, counted from 0; -1 if there is none."""
-        return max((part.version for part in self._parts()), default=-1)
+        return max(map(_version_of, self._parts()), default=-1)
+
+    def progress(self) -> Any:
+        """What the writer of the latest version passed as `progress`."""
+        return self._state().progress
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> int:
-        """Store the rows as the whole table; return their version, by default the next one."""
-        return self._write(rows, _SNAPSHOT, version)
+    def replace(self, rows: DataFrame, version: int | None = None, progress: Any = None) -> int:
+        """Store the rows as the whole table; return their version, by default the next one.
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> int:
+        `progress` is any JSON value. It is committed with the rows, to record what they stand for.
+        """
+        return self._write(rows, _SNAPSHOT, version, self._state()._replace(live={}, progress=progress))
+
+    def upsert(self, rows: DataFrame, version: int | None = None, progress: Any = None) -> int:
         """Let each row replace all stored rows of its key; return the version.
 
         The keys of `rows` must be unique; null is a key like any other.
         """
-        live = self._live_parts()
-        if len(live) > self.compact_after:
-            self._write(self.read(), _SNAPSHOT, live[-1].version)
-        return self._write(rows, _CHANGES if live else _SNAPSHOT, version)
+        self._compact()
+        state = self._state()._replace(progress=progress)
+        return self._write(rows, _CHANGES if state.live else _SNAPSHOT, version, state)
 
     def read(self, version: int | None = None, version_as: str | None = None) -> DataFrame:
         """The table as of a version, by default the latest; no rows before the first.
 
         `version_as` names an extra column with the version that each row was read from.
         """
-        columns = [*map(quoted, self.layout), *([f"_version AS {version_as}"] if version_as else [])]
-        live = self._live_parts(version)
-        if not live:
-            return self._read_folders([], -1).where("false").selectExpr(*columns)
-        rows, *changes = (self._read_folders([part.folder], part.version) for part in live)
-        if changes:
-            changed = union_sources(changes)
-            untouched = join_summary(rows, changed.select(*self.keys), self.keys, "left_anti")
-            if len(changes) > 1:
-                changed = latest_rows(changed, self.keys, ["_version"])
-            rows = untouched.unionByName(changed)
-        return rows.selectExpr(*columns)
+        state = self._state(version)
+        rows = self._merged(state, range(state.buckets))
+        return rows.withColumnRenamed("_version", version_as) if version_as else rows.drop("_version")
+
+    def rows_for(self, wanted: DataFrame, version: int | None = None, store: Store = materialize) -> DataFrame:
+        """The rows that agree with a wanted row in the `bucket_by` columns. Other buckets are not opened."""
+        state = self._state(version)
+        if not state.live:
+            return self.read(version)
+        keys = store(wanted.select(*self.bucket_by).distinct())
+        buckets = {bucket for (bucket,) in keys.selectExpr(self._bucket(state)).distinct().collect()}
+        rows = self._merged(state, buckets).drop("_version")
+        return look_up(rows, keys, self.bucket_by, "left_semi", store=lambda stored: stored, nulls_match=True)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were written as one version."""
-        written = next(part for part in self._parts() if part.version == version)
-        return self._read_folders([written.folder], version).selectExpr(*map(quoted, self.layout))
+        part = next(part for part in self._parts() if _version_of(part) == version)
+        return self._read_part(part, self._noted_with(part).live.get(part, [])).drop("_version")
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version no longer needs, for a retention policy to expire."""
-        live = self._live_parts()
-        return [part.folder for part in self._parts() if part not in live]
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> int:
+        live, superseded = self._state().live, []
+        for part in self._parts():
+            if part in live:
+                unused = set(self._noted_with(part).live[part]) - set(live[part])
+                superseded += [self._location(part, bucket) for bucket in sorted(unused)]
+            else:
+                superseded.append(f"{self.folder}/{part}")
+        return superseded
+
+    def _compact(self) -> None:
+        state = self._state()
+        depths = Counter(bucket for buckets in state.live.values() for bucket in buckets)
+        if due := {bucket for bucket, depth in depths.items() if depth > self.compact_after}:
+            rest = {part: kept for part, buckets in state.live.items() if (kept := sorted(set(buckets) - due))}
+            self._write(self._merged(state, due), _SNAPSHOT, self.latest_version(), state._replace(live=rest))
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None, before: _State) -> int:
         version = self.latest_version() + 1 if version is None else version
         # The suffix keeps a retry clear of whatever a stopped attempt left behind.
-        folder = f"{self.folder}/{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        stored = rows.selectExpr(*map(quoted, self.layout))
-        stored.write.partitionBy(*self.partition_by).parquet(folder)
+        part = f"{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder, stored = f"{self.folder}/{part}", rows.selectExpr(*map(quoted, self.layout))
+        if self.bucket_by:
+            dealt = stored.selectExpr("*", f"{self._bucket(before)} AS {_BUCKET}").hint("rebalance", _BUCKET)
+            dealt.write.partitionBy(_BUCKET, *self.partition_by).parquet(folder)
+            written = sorted(map(int, folders.partition_values(self.spark, folder, _BUCKET)))
+        else:
+            stored.write.partitionBy(*self.partition_by).parquet(folder)
+            written = [0]
+        live = before.live | {part: written} if written else before.live
+        folders.write_note(self.spark, folder, before._replace(live=live)._asdict())
         folders.commit(self.spark, folder)
         return version
 
-    def _parts(self) -> list[_Part]:
-        names = folders.committed_children(self.spark, self.folder)
-        return [
-            _Part(int(name.split("-")[0]), name.split("-")[1], f"{self.folder}/{name}")
-            for name in names
-        ]
-
-    def _live_parts(self, version: int | None = None) -> list[_Part]:
-        """The last snapshot up to a version, followed by the changes made since."""
-        parts = [part for part in self._parts() if version is None or part.version <= version]
-        start = max((at for at, part in enumerate(parts) if part.kind == _SNAPSHOT), default=0)
-        return parts[start:]
-
-    def _read_folders(self, locations: Sequence[str], version: int) -> DataFrame:
-        rows = self.spark.read.schema(ddl(self.layout)).parquet(*locations)
-        return rows.selectExpr("*", f"{version} AS _version")
+    def _merged(self, state: _State, wanted: Collection[int]) -> DataFrame:
+        """Each wanted bucket's oldest live rows, with its later changes applied."""
+        oldest, changes, seen = [], [], set()
+        for part, buckets in state.live.items():
+            of_part = {bucket for bucket in buckets if bucket in wanted}
+            oldest += [self._read_part(part, of_part - seen)] if of_part - seen else []
+            changes += [self._read_part(part, of_part & seen)] if of_part & seen else []
+            seen |= of_part
+        rows = union_sources(oldest or [self._read_part("0", []).where("false")])
+        if not changes:
+            return rows
+        changed = union_sources(changes)
+        untouched = join_summary(rows, changed.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(latest_rows(changed, self.keys, ["_version"]) if len(changes) > 1 else changed)
+
+    def _read_part(self, part: str, buckets: Collection[int]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.layout))
+        if buckets:
+            reader = reader.option("basePath", f"{self.folder}/{part}")
+        rows = reader.parquet(*(self._location(part, bucket) for bucket in sorted(buckets)))
+        return rows.selectExpr(*map(quoted, self.layout), f"{_version_of(part)} AS _version")
+
+    def _location(self, part: str, bucket: int) -> str:
+        return f"{self.folder}/{part}/{_BUCKET}={bucket}" if self.bucket_by else f"{self.folder}/{part}"
+
+    def _bucket(self, state: _State) -> str:
+        typed = ", ".join(f"CAST({quoted(name)} AS {self.layout[name]})" for name in self.bucket_by)
+        return f"pmod(xxhash64({typed}), {state.buckets})"
+
+    def _parts(self) -> list[str]:
+        return folders.committed_children(self.spark, self.folder)
+
+    def _state(self, version: int | None = None) -> _State:
+        parts = [part for part in self._parts() if version is None or _version_of(part) <= version]
+        if parts:
+            return self._noted_with(parts[-1])
+        return _State(settings.TABLE_BUCKETS.value(self.spark) if self.bucket_by else 1, {})
+
+    def _noted_with(self, part: str) -> _State:
+        return _State(**folders.read_note(self.spark, f"{self.folder}/{part}"))
+
+
+def _version_of(part: str) -> int:
+    return int(part.split("-")[0])

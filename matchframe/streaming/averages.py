@@ -6,16 +6,16 @@ from matchframe.operators import history
 from matchframe.operators.cleaning import typed_box_scores
 from matchframe.operators.columns import derive, union_sources, unpivot
 from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import join_summary
 from matchframe.operators.running import running_totals
 from matchframe.operators.scaling import STATISTICS
 from matchframe.schemas import AVERAGED, FEATURES, SCALED
 from matchframe.sources.folders import output_folder
 from matchframe.sources.pages import box_score_records
-from matchframe.sources.tables import stream_table
+from matchframe.sources.tables import scratch_tables, stream_table
 from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import update_table
 
+_PLAYER = ("player_id",)
 _MOMENT = ("player_id", "as_of")
 _PARTS = {"history_rows": "count(*)", **history.sums_and_counts(FEATURES)}
 _PRIOR_AVERAGES = {
@@ -40,7 +40,7 @@ def stream_player_averages(spark: SparkSession, data_dir: str, output_dir: str |
         "last_game_time": "max(game_date)",
         **{f"avg_{name}": f"avg({name})" for name in AVERAGED},
     })
-    table = VersionedTable(spark, f"{output}/averages", dict(averages.dtypes), ["player_id"])
+    table = VersionedTable(spark, f"{output}/averages", dict(averages.dtypes), _PLAYER, bucket_by=_PLAYER)
     return update_table(averages, table, output)
 
 
@@ -65,27 +65,27 @@ def stream_prior_averages(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep, in `prior_averages`, each player's averages going into each of their game times.
 
     A late box score revises that player's later rows. The stored table doubles as the state: next
-    to its averages, every row holds the sums of the box scores at that instant. A batch reads the
-    rows of its own players and rewrites them from its earliest instant on.
+    to its averages, every row holds the sums of the box scores at that instant. A batch opens only
+    the buckets of its own players and rewrites their rows from its earliest instant on.
     """
     output = output_folder(spark, output_dir, "stream_prior_averages")
-    table = VersionedTable(spark, f"{output}/prior_averages", _PRIOR_AVERAGES | _OWN_PARTS, _MOMENT)
+    table = VersionedTable(spark, f"{output}/prior_averages", _PRIOR_AVERAGES | _OWN_PARTS, _MOMENT, bucket_by=_PLAYER)
 
     def apply_batch(lines: DataFrame, number: int) -> None:
-        own_parts = {f"own_{name}": total for name, total in _PARTS.items()}
-        moments = aggregate(lines, _MOMENT, {**own_parts, "arrivals": "count(*)"})
-        spread = lines
-        if table.latest_version() >= 0:
-            players = lines.select("player_id").distinct()
-            stored = join_summary(table.read(), players, ["player_id"], "left_semi")
-            merged = {name: f"sum({name})" for name in (*_OWN_PARTS, "arrivals")}
-            moments = aggregate(union_sources([moments, stored]), _MOMENT, merged)
-            spread = union_sources([lines, stored])
-        totals = {name: f"sum(own_{name})" for name in _PARTS} | {"earlier_arrivals": "sum(arrivals)"}
-        before = running_totals(moments, ["player_id"], ["as_of"], totals, False, spread)
-        revised = before.where("arrivals > 0 OR earlier_arrivals > 0")
-        table.upsert(derive(revised, history.means(FEATURES)), number)
+        with scratch_tables(spark) as store:
+            table.upsert(_revised_averages(lines, table.rows_for(lines, store=store)), number)
 
     box = typed_box_scores(stream_table(spark, data_dir, "box_scores"))
     arriving = box.selectExpr("player_id", "game_date AS as_of", *FEATURES).dropna(subset=list(_MOMENT))
     return update_table(arriving, table, output, apply_batch).select(*_PRIOR_AVERAGES)
+
+
+def _revised_averages(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that new box scores add or change, given the stored rows of their players."""
+    own_parts = {f"own_{name}": total for name, total in _PARTS.items()}
+    arrived = aggregate(lines, _MOMENT, {**own_parts, "arrivals": "count(*)"})
+    merged = {name: f"sum({name})" for name in (*_OWN_PARTS, "arrivals")}
+    moments = aggregate(union_sources([arrived, stored]), _MOMENT, merged)
+    totals = {name: f"sum(own_{name})" for name in _PARTS} | {"earlier_arrivals": "sum(arrivals)"}
+    before = running_totals(moments, _PLAYER, ["as_of"], totals, False, union_sources([lines, stored]))
+    return derive(before.where("arrivals > 0 OR earlier_arrivals > 0"), history.means(FEATURES))

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.operators.columns import derive, union_sources
 from matchframe.operators.games import RECORD_COLUMNS, season_records, with_standing
 from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import join_summary
 from matchframe.schemas import GAME_RECORD, SIDES, TYPED_GAME
 from matchframe.sources.folders import output_folder
 from matchframe.sources.pages import ARRIVAL, ARRIVAL_ORDER, flat_games, newest_records, read_records
-from matchframe.sources.tables import stream_table
+from matchframe.sources.tables import scratch_tables, stream_table
 from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import apply_once, update_table
 
@@ -35,7 +34,7 @@ def stream_latest_games(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output = output_folder(spark, output_dir, "stream_latest_games")
     records = _arriving_games(spark, data_dir)
-    table = VersionedTable(spark, f"{output}/games", _LATEST_GAME, ["id"])
+    table = VersionedTable(spark, f"{output}/games", _LATEST_GAME, ["id"], bucket_by=["id"])
     return update_table(newest_records(records, count_as="times_seen"), table, output)
 
 
@@ -47,20 +46,20 @@ def stream_team_records(spark: SparkSession, data_dir: str, output_dir: str | No
     whose games have all been taken back stays stored with zeros and is not returned.
     """
     output = output_folder(spark, output_dir, "stream_team_records")
-    results = VersionedTable(spark, f"{output}/results", _RESULT, ["id"])
-    records = VersionedTable(spark, f"{output}/records", _RECORD, _TEAM_SEASON)
+    results = VersionedTable(spark, f"{output}/results", _RESULT, ["id"], bucket_by=["id"])
+    records = VersionedTable(spark, f"{output}/records", _RECORD, _TEAM_SEASON, bucket_by=_TEAM_SEASON)
 
     def apply_batch(changed: DataFrame, number: int) -> None:
         apply_once(results, changed, number)
         new = results.changes(number)
-        old = results.read(number - 1).join(new, "id", "left_semi")
-        taken_back = derive(season_records(old), {name: f"-{name}" for name in RECORD_COLUMNS})
-        differences = season_records(new).unionByName(taken_back)
-        touched = differences.select(*_TEAM_SEASON).distinct()
-        so_far = join_summary(records.read(), touched, _TEAM_SEASON, "left_semi")
-        totals = {name: f"sum({name})" for name in RECORD_COLUMNS}
-        updated = aggregate(union_sources([so_far, differences]), _TEAM_SEASON, totals)
-        records.upsert(with_standing(updated), number)
+        with scratch_tables(spark) as store:
+            old = results.rows_for(new, number - 1, store)
+            taken_back = derive(season_records(old), {name: f"-{name}" for name in RECORD_COLUMNS})
+            differences = season_records(new).unionByName(taken_back)
+            so_far = records.rows_for(differences, store=store)
+            totals = {name: f"sum({name})" for name in RECORD_COLUMNS}
+            updated = aggregate(union_sources([so_far, differences]), _TEAM_SEASON, totals)
+            records.upsert(with_standing(updated), number)
 
     arriving = _arriving_games(spark, data_dir).select(*ARRIVAL_ORDER, *_RESULT)
     return update_table(newest_records(arriving), records, output, apply_batch).where("team_games_played > 0")

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators.crawls import crawl_progress, page_status
-from matchframe.operators.joins import join_summary
 from matchframe.sources.folders import output_folder
 from matchframe.sources.pages import bad_responses, box_score_records, parse_responses
-from matchframe.sources.tables import stream_table
+from matchframe.sources.tables import scratch_tables, stream_table
 from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import append_streams, apply_once, update_table
 
@@ -34,16 +33,16 @@ def stream_crawl_progress(spark: SparkSession, data_dir: str, output_dir: str |
     """Track in `progress` how far each box-score crawl has come and which page it needs next.
 
     State is kept per page, in `pages`, so a long crawl is no burden on any one task. Each batch
-    sums up again only the crawls that it touched.
+    reads and sums up again only the crawls that it touched.
     """
     output = output_folder(spark, output_dir, "stream_crawl_progress")
     status = page_status(parse_responses(stream_table(spark, data_dir, "stat_pages")))
-    pages = VersionedTable(spark, f"{output}/pages", dict(status.dtypes), ["crawl_id", "page"])
-    progress = VersionedTable(spark, f"{output}/progress", _PROGRESS, ["crawl_id"])
+    pages = VersionedTable(spark, f"{output}/pages", dict(status.dtypes), ["crawl_id", "page"], bucket_by=["crawl_id"])
+    progress = VersionedTable(spark, f"{output}/progress", _PROGRESS, ["crawl_id"], bucket_by=["crawl_id"])
 
     def apply_batch(changed: DataFrame, number: int) -> None:
         apply_once(pages, changed, number)
-        touched = pages.changes(number).select("crawl_id").distinct()
-        progress.upsert(crawl_progress(join_summary(pages.read(), touched, ["crawl_id"], "left_semi")), number)
+        with scratch_tables(spark) as store:
+            progress.upsert(crawl_progress(pages.rows_for(pages.changes(number), store=store)), number)
 
     return update_table(status, progress, output, apply_batch)

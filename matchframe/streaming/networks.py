@@ -33,8 +33,9 @@ def stream_score_pages(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_train_regressor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the stored network for ten epochs on each arriving batch, and return the weights.
 
-    The state is saved to `training` under the batch's number, so no batch is trained on twice. The
-    latest weights are also written as `net_weights.parquet`.
+    A batch is all that has landed since the last run, so no setting changes the weights. The state
+    is saved to `training` under the batch's number, so no batch is trained on twice. The latest
+    weights are also written as `net_weights.parquet`.
     """
     output = folders.output_folder(spark, output_dir, "stream_train_regressor")
     checkpoints = Checkpoints(spark, f"{output}/training")
@@ -47,14 +48,14 @@ def stream_train_regressor(spark: SparkSession, data_dir: str, output_dir: str |
         states = train_networks(records, _RECORD, {POINTS.target: POINTS}, start=current_states())
         checkpoints.save(states, number)
 
-    arriving = _scaled_records(spark, data_dir, output).select(*_RECORD, *FEATURES)
+    arriving = _scaled_records(spark, data_dir, output, split_backlog=False).select(*_RECORD, *FEATURES)
     update_table(arriving, checkpoints.table, output, train_on)
     network = current_states()[POINTS.target].network
     return write_table(network_to_table(spark, network), f"{output}/net_weights.parquet")
 
 
-def _scaled_records(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+def _scaled_records(spark: SparkSession, data_dir: str, output: str, split_backlog: bool = True) -> DataFrame:
     stored = fill_zero(read_table(spark, data_dir, "box_scores"), FEATURES)
     scaler = MinMaxScaler.fit_once(stored, FEATURES, f"{output}/ranges")
-    records = box_score_records(stream_table(spark, data_dir, "stat_pages"), keep=["fetch_id"])
+    records = box_score_records(stream_table(spark, data_dir, "stat_pages", split_backlog), keep=["fetch_id"])
     return scaler.transform(fill_zero(records, FEATURES))

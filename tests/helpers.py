@@ -100,6 +100,23 @@ def physical_plan(rows):
     return text.getvalue()
 
 
+@contextmanager
+def plans_run(spark):
+    """A list that, after the `with` block, holds the physical plan of each query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
+
+    last = max(executions(), default=-1)
+    yield plans
+    later = executions()
+    assert min(later) <= last + 1, "Spark has forgotten some of the queries"
+    plans += [run.physicalPlanDescription() for number, run in later.items() if number > last]
+
+
 def tuples(rows):
     """The rows of a DataFrame as sorted tuples."""
     return sorted((tuple(row) for row in rows.collect()), key=_sort_key)

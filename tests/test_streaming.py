@@ -1,6 +1,9 @@
 """Streams reach the batch result whatever the arrival order, and survive stops and replays."""
 
+import json
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -16,6 +19,7 @@ from tests.helpers import (
     append_rows,
     assert_matches_definition,
     for_selected_jobs,
+    plans_run,
     run_sql,
     session_settings,
     stop,
@@ -94,6 +98,36 @@ def test_a_stop_between_two_tables_loses_nothing(spark, awkward_tables, tmp_path
     assert_matches_definition(job(spark, feed.data_dir, feed.output_dir), job, feed.data_dir)
 
 
+def one_row(table, key):
+    """A row of a streamed table that concerns one player, one crawl, or one game of one team."""
+    game = {"id": key, "status": "Final", "home_team": {"id": key}, "home_team_score": 2, "visitor_team_score": 1}
+    if table == "box_scores":
+        return {"row_no": key, "player_id": key, "game_date": "2021-01-01", "pts": 1}
+    return {"fetch_id": key, "crawl_id": key, "page": 0, "body": json.dumps({"data": [game]})}
+
+
+@pytest.mark.parametrize(
+    "job", [averages.stream_prior_averages, games.stream_team_records, ingest.stream_crawl_progress]
+)
+def test_a_batch_of_one_row_reads_one_bucket_of_each_stored_table(spark, tmp_path, job):
+    table, output = STREAMED_TABLES[job], tmp_path / "out"
+    append_rows(tmp_path, table, [one_row(table, key) for key in range(200)])
+    job(spark, str(tmp_path), str(output))
+    append_rows(tmp_path, table, [one_row(table, 7)])
+    with plans_run(spark) as plans:
+        job(spark, str(tmp_path), str(output))
+    scanned = " ".join(re.findall(r"Location: .*", "\n".join(plans)))
+    opened = Counter(name for name, _ in set(re.findall(r"out/(\w+)/00000000-\w+-\w+/?([\w=]*)", scanned)))
+    assert set(opened.values()) == {1} and not re.search(r"00000000-\w+-\w+[],]", scanned)
+    assert all(len(list(output.glob(f"{name}/00000000-*/key_bucket=*"))) > 20 for name in opened)
+
+
+def test_the_batch_setting_does_not_change_the_trained_weights(spark, awkward_dir):
+    with session_settings(spark, {settings.STREAM_BATCH_BYTES.key: 1}):
+        in_small_batches = tuples(networks.stream_train_regressor(spark, awkward_dir))
+    assert in_small_batches == tuples(networks.stream_train_regressor(spark, awkward_dir))
+
+
 def test_no_batch_is_trained_on_twice(spark, awkward_tables, tmp_path):
     feed = Feed(tmp_path, awkward_tables, "stat_pages")
 

@@ -1,14 +1,16 @@
 """A versioned table behaves like a dictionary, and changes all at once or not at all."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from matchframe import settings
 from matchframe.sources import folders
 from matchframe.sources.tables import small_table
 from matchframe.sources.versioned import VersionedTable
-from tests.helpers import Stopped, stop, tuples
+from tests.helpers import Stopped, session_settings, stop, tuples
 
 LAYOUT = {"id": "bigint", "season": "bigint", "pts": "int"}
 
@@ -36,6 +38,26 @@ def test_upserts_replace_rows_by_key_through_compactions(spark, table):
     assert len(table.superseded_folders()) == 6
 
 
+def test_buckets_are_read_and_compacted_on_their_own(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), LAYOUT, ["id"], ["season"], bucket_by=["id"], compact_after=2)
+    held = {key: (key, 2020, 0) for key in [None, *range(40)]}
+    with session_settings(spark, {settings.TABLE_BUCKETS.key: 4}):
+        table.replace(small_table(spark, held.values(), LAYOUT))
+    for version in range(1, 5):
+        held[7] = (7, None, version)
+        table.upsert(small_table(spark, [held[7]], LAYOUT))
+    table.upsert(small_table(spark, [], LAYOUT), progress={"seen": 5})
+
+    assert sorted(tuples(table.read()), key=str) == sorted(held.values(), key=str)
+    assert table.progress() == {"seen": 5} and table.changes(5).isEmpty()
+    wanted = small_table(spark, [(None,), (7,)], {"id": "bigint"})
+    assert tuples(table.rows_for(wanted, version=1)) == [held[None], (7, None, 1)]
+    (compacted,) = tmp_path.glob("00000002-snapshot-*/key_bucket=*")
+    assert [Path(folder).name[:12] for folder in table.superseded_folders()] == [
+        compacted.name, "00000001-cha", "00000002-cha", "00000002-sna", "00000003-cha", "00000004-cha", "00000005-cha"
+    ]
+
+
 def test_a_failed_write_leaves_the_old_table(spark, table):
     table.replace(small_table(spark, [(1, 2020, 10)], LAYOUT))
     failing = spark.range(4).selectExpr("id", "id AS season", "IF(id < 3, 0, raise_error('lost')) AS pts")
