@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from matchframe.functions import seasons
-from matchframe.functions.dates import wall_time
+from matchframe.functions.dates import instant, wall_time
 from matchframe.functions.results import beats, in_playoff_hunt, win_share
 from matchframe.functions.sql import flag
 from matchframe.operators.columns import derive, require_columns, unpivot
 from matchframe.operators.grouping import aggregate, latest_rows
-from matchframe.operators.running import running_totals
+from matchframe.operators.running import running_totals, totals_before
 from matchframe.schemas import OPPONENT, SIDES
+from matchframe.sources.tables import materialize
 
 IS_FINISHED = "status = 'Final' AND home_team_score IS NOT NULL AND visitor_team_score IS NOT NULL"
 RECORD_COLUMNS = ("team_wins", "team_games_played")
@@ -146,8 +147,40 @@ def game_features(
     """Join `scored_games` to their home team and add the twelve record and calendar features."""
     check_teams(teams)
     rows = running_records(join_home_team(games, teams.select("team_id", *RECORD_COLUMNS)), rules)
+    return _with_features(rows, games.columns, rules)
+
+
+def pregame_features(games: DataFrame, rules: FeatureRules) -> DataFrame:
+    """The columns of `game_features` for finished games, one row each, from strictly earlier results only.
+
+    Records cover the game's own season, which `season` names by the year in which it began. The
+    team columns describe the home team's games at home and away together. Of the `rules`, only the
+    start and the calendar apply; games before the start still count for the records.
+    """
+    columns = scored_games(games).columns
+    timed = derive(games, {"date": wall_time("date"), "moment": instant("date")}).where("moment IS NOT NULL")
+    own_season = f"year({seasons.own_season_end('date')}) - 1 AS season"
+    dated = materialize(timed.selectExpr(*columns, "moment", own_season))
+    seats = unpivot(
+        dated, dated.columns, "side", SIDES, lambda side: {"team": f"{side}_team_id", "won": side_wins(side)}
+    )
+
+    results = seats.selectExpr("team", "season", "moment", "row_no", "won AS result", "side AS result_side")
+    counters = dict(zip(RECORD_COLUMNS, ["sum(result)", "count(result)"]))
+    records = {name: f"max({name}) FILTER (WHERE side = 'home')" for name in RECORD_COLUMNS}
+    for side in SIDES:
+        of_side, wins, played = f"IF(result_side = '{side}', result, NULL)", f"{side}_wins", f"{side}_games"
+        counters |= {wins: f"sum({of_side})", played: f"count({of_side})"}
+        records[f"{side}_win_percentage"] = f"max({win_share(wins, played)}) FILTER (WHERE side = '{side}')"
+    before = totals_before(seats, results, ["team", "season"], "moment", "row_no", counters)
+    rows = aggregate(games_since(before, rules.start), [*columns, "season"], records)
+    return _with_features(derive(rows, {"outcome": side_wins("home")}), columns, rules)
+
+
+def _with_features(rows: DataFrame, columns: Sequence[str], rules: FeatureRules) -> DataFrame:
+    """The given columns and the twelve features, from each side's win share and the home team's record."""
     return with_standing(calendar_features(rows, rules)).selectExpr(
-        *games.columns,
+        *columns,
         "season",
         "outcome",
         *(f"{side}_win_percentage AS {side}_seasonal_win_percentage" for side in SIDES),

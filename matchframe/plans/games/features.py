@@ -14,7 +14,7 @@ from matchframe.operators.games import RECORD_COLUMNS, FeatureRules
 from matchframe.operators.joins import join_many_to_many
 from matchframe.schemas import SIDES
 from matchframe.sources.folders import output_folder
-from matchframe.sources.tables import materialize, read_table, write_table
+from matchframe.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -73,16 +73,14 @@ def game_features(
 
 
 def leak_free_game_features(spark: SparkSession, data_dir: str, start: date = FeatureRules.start) -> DataFrame:
-    """Derive the columns of `game_features` without their quirks, as inputs for a win model.
+    """Derive the columns of `game_features` from what was known before each game, as inputs for a win model.
 
-    Every finished game counts once, by its last row. Running records leave out the game's own result,
-    start anew each calendar year and count a visitor's real wins. Each game is measured against the
-    end of its own season. The record from `teams` stays as the club reported it.
+    Every finished game counts once, by its last row. Records hold the strictly earlier games of the
+    same season, so neither a game's own result nor that of a simultaneous or later game moves them,
+    and the hand-kept `teams` table is not used. Only `outcome` and the scores tell the result.
     """
-    rules = replace(_OWN_SEASON, start=start, true_visitor_wins=True, reset_each_season=True, include_current=False)
     finished = game_steps.current_games(read_table(spark, data_dir, "games")).where(game_steps.IS_FINISHED)
-    games = materialize(game_steps.scored_games(finished))
-    return game_steps.game_features(games, read_table(spark, data_dir, "teams"), rules)
+    return game_steps.pregame_features(finished, replace(_OWN_SEASON, start=start))
 
 
 def running_team_records(spark: SparkSession, data_dir: str, start: date = FeatureRules.start) -> DataFrame:

@@ -1,21 +1,22 @@
-WITH kept AS (
-  SELECT *, outcome AS home_won,
-         CASE WHEN visitor_team_score > home_team_score THEN 1 ELSE 0 END AS visitor_won
-  FROM local_games
-  JOIN teams ON team_id = home_team_id
-  WHERE date >= TIMESTAMP '2020-01-01'
-    AND row_no IN (SELECT row_no FROM current_games WHERE is_finished)
+WITH finished AS (
+  SELECT l.*, read_instant(g.date) AS moment, year(l.date - INTERVAL 6 MONTH)::INTEGER AS own_season
+  FROM current_games g JOIN local_games l USING (row_no)
+  WHERE is_finished AND l.date IS NOT NULL
+), results AS (
+  SELECT r.*, own_season FROM team_results r JOIN finished ON id = game_id
 ), measured AS (
   SELECT *,
-         {SIDES: (SELECT avg(#_won) FROM kept e
-                  WHERE e.#_team_id = g.#_team_id AND year(e.date) = year(g.date)
-                    AND (e.date, e.row_no) < (g.date, g.row_no)) AS #_share},
-         floor(epoch(make_timestamp(year(date + INTERVAL 6 MONTH), 4, 15, 0, 0, 0) - date) / 86400)::BIGINT AS days,
-         team_wins / nullif(team_games_played, 0) AS team_share
-  FROM kept g
+         {SIDES: (SELECT avg(won) FROM results e
+                  WHERE e.team_id = g.#_team_id AND e.side = '#'
+                    AND e.own_season = g.own_season AND e.moment < g.moment) AS #_share},
+         (SELECT avg(won) FROM results e
+          WHERE e.team_id = g.home_team_id AND e.own_season = g.own_season AND e.moment < g.moment) AS team_share,
+         floor(epoch(make_timestamp(own_season + 1, 4, 15, 0, 0, 0) - date) / 86400)::BIGINT AS days
+  FROM finished g
+  WHERE date >= TIMESTAMP '2020-01-01'
 )
 SELECT row_no, date, home_team_score, visitor_team_score, home_team_id, visitor_team_id,
-       year(date)::INTEGER AS season,
+       own_season AS season,
        outcome,
        {SIDES: #_share AS #_seasonal_win_percentage},
        {SIDES: CASE WHEN #_share >= 0.5 THEN 1 ELSE 0 END AS #_in_playoff_hunt},

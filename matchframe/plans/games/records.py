@@ -13,18 +13,22 @@ from matchframe.operators.games import (
     with_standing,
 )
 from matchframe.operators.running import totals_before
+from matchframe.schemas import TEAM
 from matchframe.sources.csv_exports import write_csv
-from matchframe.sources.folders import output_folder
-from matchframe.sources.tables import materialize, read_table
+from matchframe.sources.folders import exists, output_folder
+from matchframe.sources.tables import materialize, read_table, small_table
 
 
 def build_team_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each team's wins and games per season, in place of the hand-kept numbers in `teams`.
 
-    Writes the export `team_records_csv`.
+    Names come from `teams`, and are null if the data folder has no such table yet. Writes the export
+    `team_records_csv`.
     """
     output = output_folder(spark, output_dir, "build_team_records")
-    names = read_table(spark, data_dir, "teams").select("team_id", "full_name")
+    is_listed = exists(spark, f"{data_dir}/teams.parquet")
+    teams = read_table(spark, data_dir, "teams") if is_listed else small_table(spark, [], TEAM)
+    names = teams.select("team_id", "full_name")
     counted = season_records(current_games(read_table(spark, data_dir, "games")))
     named = counted.join(names, "team_id", "left").select("team_id", "season", "full_name", *RECORD_COLUMNS)
     records = materialize(with_standing(named))
