@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from matchframe.functions.sql import quoted
 
@@ -56,6 +57,43 @@ def flatten(rows: DataFrame, levels: int | None = None) -> DataFrame:
     )
 
 
+def flatten_distinctly(rows: DataFrame, column: str, declared: StructType) -> DataFrame:
+    """Replace a struct of foreign fields by all its leaves, named as in `flatten` but never twice the same.
+
+    Spark ignores case, and paths can run together: `team.id` and `team_id` are both `team_id`. The
+    other columns keep their names, then the leaves that are `declared`; each further claim to a
+    name gets `_2`, `_3` and so on, in the order of the fields.
+    """
+    schema, preferred = rows.schema[column].dataType, set(_leaf_paths(declared, None))
+    others, paths = [name for name in rows.columns if name != column], list(_leaf_paths(schema, None))
+    claims = sorted(paths, key=lambda path: path not in preferred)
+    names = dict(zip(claims, _distinct_names(["_".join(path) for path in claims], others)))
+    apart = _with_distinct_fields(schema)
+    leaves = (".".join(map(quoted, [column, *path])) for path in _leaf_paths(apart, None))
+    renamed = rows.withColumn(column, rows[column].cast(apart))
+    return renamed.selectExpr(*map(quoted, others), *aliased(dict(zip(map(names.get, paths), leaves))))
+
+
+def _distinct_names(claims: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    used, claimed, names = {name.lower() for name in taken}, {name.lower() for name in claims}, []
+    for name in claims:
+        if name.lower() in used:
+            numbered = (f"{name}_{number}" for number in count(2))
+            name = next(other for other in numbered if other.lower() not in used | claimed)
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def _with_distinct_fields(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_distinct_fields(data_type.elementType))
+    if isinstance(data_type, StructType):
+        types = [_with_distinct_fields(field.dataType) for field in data_type]
+        return StructType(list(map(StructField, _distinct_names(data_type.names), types)))
+    return data_type
+
+
 def unpivot(
     rows: DataFrame,
     keep: Sequence[str],

@@ -1,61 +1,45 @@
 """Discovering the fields that the feeds really deliver."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import settings
+from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
-from matchframe.sources.pages import all_responses
+from matchframe.sources.pages import all_responses, parse_responses, strict_json
+from matchframe.sources.tables import materialize
 
-_JSON_KINDS = {bool: "boolean", int: "number", float: "number", str: "string", list: "list"}
-_FIELD = ("feed", "path", "kind")
+_IS_OBJECT = "startswith(type, 'OBJECT')"
+_KIND = """
+    CASE WHEN type IN ('STRING', 'BOOLEAN') THEN IF(type = 'STRING', 'string', 'boolean')
+         WHEN startswith(type, 'ARRAY') THEN 'list' ELSE 'number' END"""
 
 
 def infer_page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per feed, the records that hold each field, so that new fields get noticed.
 
     No schema is assumed. Objects are opened at any depth and give a dotted `path`; `kind` is the
-    JSON type found there. Built-in functions cannot descend to an unknown depth in one pass, so
-    tasks walk their own pages and Spark adds up their counts.
+    JSON type found there. Records are counted by their shape in one pass, and only one example of
+    each shape is opened, level by level.
     """
-    bodies = all_responses(spark, data_dir).select("feed", "body").dropna()
-    counts = bodies.mapInArrow(_count_fields, "feed string, path string, kind string, records bigint")
-    return aggregate(counts, _FIELD, {"records": "sum(records)"})
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # Most records share a few shapes, so paths are spelled out once per shape.
-        pages = zip(batch["feed"].to_pylist(), batch["body"])
-        shapes = Counter((feed, _shape(record)) for feed, body in pages for record in _records(body.as_py()))
-        counts = Counter()
-        for (feed, shape), records in shapes.items():
-            counts.update({(feed, *field): records for field in _fields(shape)})
-        if counts:
-            rows = [dict(zip(_FIELD, field), records=records) for field, records in counts.items()]
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _records(body: str) -> list[dict]:
-    try:
-        page = json.loads(body)
-    except (ValueError, RecursionError):
-        return []
-    data = page.get("data") if isinstance(page, dict) else None
-    return [record for record in data if isinstance(record, dict)] if isinstance(data, list) else []
-
-
-def _shape(members: dict) -> tuple:
-    """An object's keys and, for each, the type of its value or the shape of the object there."""
-    return tuple(members), tuple([_shape(value) if type(value) is dict else type(value) for value in members.values()])
-
-
-def _fields(shape: tuple, prefix: str = "") -> Iterator[tuple[str, str]]:
-    for key, held in zip(*shape):
-        if isinstance(held, tuple):
-            yield from _fields(held, f"{prefix}{key}.")
-        elif held in _JSON_KINDS:
-            yield prefix + key, _JSON_KINDS[held]
+    with settings.overridden(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        levels = [_opened(_shapes(all_responses(spark, data_dir)))]
+    while not levels[-1].where(_IS_OBJECT).isEmpty():
+        levels.append(_opened(levels[-1].where(_IS_OBJECT).drop("type")))
+    values = union_sources(levels).where(f"NOT {_IS_OBJECT} AND type <> 'VOID'")
+    fields = values.selectExpr("feed", "shape", "records", "path", f"{_KIND} AS kind").distinct()
+    return aggregate(fields, ["feed", "path", "kind"], {"records": "sum(records)"})
+
+
+def _shapes(responses: DataFrame) -> DataFrame:
+    """Per feed and `shape`, the number of its `records` and one of them as `value`."""
+    records = f"try_variant_get(try_parse_json(IF(is_good, {strict_json('body')}, NULL)), '$.data', 'array<variant>')"
+    values = parse_responses(responses).selectExpr("feed", f"explode({records}) AS value")
+    shaped = values.selectExpr("*", "xxhash64(schema_of_variant(value)) AS shape", "string(NULL) AS path")
+    return aggregate(shaped, ["feed", "shape", "path"], {"records": "count(*)", "value": "any_value(value)"})
+
+
+def _opened(objects: DataFrame) -> DataFrame:
+    """The members of each `value` that is an object, with their own `path`, `value` and `type`."""
+    members = objects.selectExpr("* EXCEPT (value)", "explode(try_cast(value AS map<string, variant>)) AS (key, value)")
+    named = "concat_ws('.', path, key) AS path"
+    return materialize(members.selectExpr("* EXCEPT (path, key)", named, "schema_of_variant(value) AS type"))

@@ -3,15 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchframe.functions.dates import instant
 from matchframe.functions.sql import text_or_empty
-from matchframe.operators.columns import derive, flatten
+from matchframe.operators.columns import derive, flatten, flatten_distinctly
 from matchframe.operators.crawls import RATE_LIMITED, crawl_progress, failed_pages, page_status
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import broadcast_if_small, join_summary
 from matchframe.operators.scaling import MinMaxScaler
-from matchframe.schemas import BOX, FEED_TABLES, GAME_RECORD, PLAYER_RECORD, STAT_RECORD
+from matchframe.schemas import BOX, FEED_RECORDS, FEED_TABLES, GAME_RECORD, PLAYER_RECORD, STAT_RECORD, ddl
 from matchframe.sources import pages
 from matchframe.sources.csv_exports import write_csv, write_indexed_csv
 from matchframe.sources.folders import output_folder
@@ -85,10 +86,12 @@ def flatten_all_fields(spark: SparkSession, data_dir: str, feed: str = "stats")
     """Flatten one feed's records with every field that they hold, declared or not.
 
     One row per record. After `fetch_id` and `pos` come the fields in order of their paths, with
-    underscores for nesting. Lists stay whole, and a field of mixed types becomes text.
+    underscores for nesting. Lists stay whole, and a field of mixed types becomes text. Where names
+    would clash, case aside, a declared field keeps its own and the others get `_2`, `_3` and so on.
     """
     responses = read_table(spark, data_dir, FEED_TABLES[feed])
-    return flatten(pages.read_records(responses, pages.infer_record_layout(responses), keep=["fetch_id"]))
+    records = pages.nested_records(responses, pages.infer_record_layout(responses), keep=["fetch_id"])
+    return flatten_distinctly(records, "record", StructType.fromDDL(ddl(FEED_RECORDS[feed])))
 
 
 def resume_box_score_ingest(

@@ -171,5 +171,6 @@ INPUT_TABLES = {
     "net_weights": WEIGHT,
 }
 
-# The table in which each feed's responses land.
+# The table in which each feed's responses land, and the fields declared for its records.
 FEED_TABLES = {"games": "game_pages", "players": "player_pages", "stats": "stat_pages"}
+FEED_RECORDS = {"games": GAME_RECORD, "players": PLAYER_RECORD, "stats": STAT_RECORD}

@@ -2,6 +2,7 @@
 
 A response is *good* if its body is one complete JSON object whose `data` is a list, whatever its
 HTTP status. The elements of that list are its records, and `pos` is a record's place in the list.
+`NaN`, `Infinity` and `-Infinity` pass as numbers, since Python's JSON writer produces them.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from matchframe import settings
 from matchframe.functions.dates import instant
 from matchframe.functions.sql import quoted, string
 from matchframe.operators.columns import derive, flatten, union_sources
@@ -24,6 +26,7 @@ ARRIVAL_ORDER = (*ARRIVAL, "pos")
 
 _ID_ONLY = {"id": "bigint"}
 _META_TYPE = struct_of({"total_pages": "bigint"})
+_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
@@ -35,19 +38,36 @@ def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _parse_body(page_type: str) -> str:
-    """Parse the body inside a frame whose last field is reached only after one whole value.
+def _parse_body(fields: str) -> str:
+    """Parse the body as the middle one of three pages, between two that hold its `_seal`.
 
-    On its own, `from_json` would overlook anything that follows the first object.
+    On its own, `from_json` would overlook anything that follows the first object. The seal is a
+    digest of the body, so no body can imitate the frame around it.
     """
-    framed = """concat('{"pages":[', body, '],"whole":true}')"""
-    frame_type = f"pages array<{page_type}>, whole boolean, flaw string"
+    framed = """concat('{"pages":[{"seal":"', _seal, '"},', body, ',{"seal":"', _seal, '"}]}')"""
+    frame_type = f"pages array<struct<{fields}, seal string>>, flaw string"
     return f"from_json({framed}, {string(frame_type)}, {_STRICT_JSON})"
 
 
 def _only_page(frame: str) -> str:
     """The page in a result of `_parse_body`; null unless the body was exactly one flawless page."""
-    return f"IF({frame}.whole AND {frame}.flaw IS NULL AND size({frame}.pages) = 1, get({frame}.pages, 0), NULL)"
+    is_sealed = " AND ".join(f"get({frame}.pages, {at}).seal = _seal" for at in (0, 2))
+    return f"IF({frame}.flaw IS NULL AND size({frame}.pages) = 3 AND {is_sealed}, get({frame}.pages, 1), NULL)"
+
+
+def _seal() -> str:
+    """The body's digest; null if it spells infinity in a way that only Spark's parser would accept."""
+    outside_texts = f"regexp_replace(body, r'{_JSON_TEXT}', '')"
+    is_suspect = "contains(body, 'INF') OR contains(body, '+Inf')"
+    return f"IF(({is_suspect}) AND {outside_texts} RLIKE 'INF|[+]Inf', NULL, md5(body))"
+
+
+def strict_json(body: str) -> str:
+    """A good body with 0 in place of `NaN` and `Infinity`, for parsers that accept neither."""
+    # Texts are matched too, and put back, so that what they hold stays as it is.
+    texts_and_signs = f'(?:{_JSON_TEXT}|[^"NI]++)*+'
+    rewritten = rf"regexp_replace({body}, r'\G({texts_and_signs})(?:NaN|Infinity)', r'$1\0')"
+    return f"IF(contains({body}, 'NaN') OR contains({body}, 'Infinity'), {rewritten}, {body})"
 
 
 def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFrame:
@@ -57,13 +77,14 @@ def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFram
     page is parsed a second time, record by record.
     """
     record_type = struct_of(record)
-    typed = _parse_body(f"struct<data array<{record_type}>, meta {_META_TYPE}>")
-    as_texts = _parse_body("struct<data array<string>, meta string>")
+    typed = _parse_body(f"data array<{record_type}>, meta {_META_TYPE}")
+    as_texts = _parse_body("data array<string>, meta string")
     page, text_page = _only_page("_typed"), _only_page("_texts")
     one_by_one = f"transform({text_page}.data, text -> from_json(text, {string(record_type)}))"
     meta = f"coalesce({page}.meta, from_json({text_page}.meta, {string(_META_TYPE)}))"
     return (
-        responses.selectExpr("*", f"{typed} AS _typed")
+        responses.selectExpr("*", f"{_seal()} AS _seal")
+        .selectExpr("*", f"{typed} AS _typed")
         .selectExpr("*", f"IF(_typed.flaw IS NULL, NULL, {as_texts}) AS _texts")
         .selectExpr("*", f"coalesce({page}.data, {one_by_one}) AS records", f"{meta} AS _meta")
         .selectExpr(
@@ -80,10 +101,14 @@ def read_records(responses: DataFrame, record: Layout, keep: Sequence[str] = ())
 
     Repeats stay. Works on streams as well.
     """
+    return nested_records(responses, record, keep).select(*keep, "pos", "record.*")
+
+
+def nested_records(responses: DataFrame, record: Layout, keep: Sequence[str] = ()) -> DataFrame:
+    """Like `read_records`, but with the fields in the struct `record`, where their names clash with nothing."""
     # The slice keeps Spark from deriving a filter on the list, which would parse each body again.
     listed = "posexplode(slice(records, 1, size(records))) AS (pos, record)"
-    exploded = parse_responses(responses, record).selectExpr(*keep, listed)
-    return exploded.select(*keep, "pos", "record.*")
+    return parse_responses(responses, record).selectExpr(*keep, listed)
 
 
 def infer_record_layout(responses: DataFrame) -> Layout:
@@ -93,7 +118,9 @@ def infer_record_layout(responses: DataFrame) -> Layout:
     texts = good_bodies.selectExpr("explode(from_json(body, 'data array<string>').data) AS text")
     # The reader takes one record per line, and JSON allows line breaks only between its tokens.
     texts.where("startswith(text, '{')").selectExpr(r"regexp_replace(text, r'[\r\n]', ' ')").write.text(folder)
-    return {field.name: _type_text(field.dataType) for field in spark.read.json(folder).schema} or _ID_ONLY
+    # Keys that differ only in case are different fields.
+    with settings.overridden(spark, "spark.sql.caseSensitive", "true"):
+        return {field.name: _type_text(field.dataType) for field in spark.read.json(folder).schema} or _ID_ONLY
 
 
 def _type_text(data_type: DataType) -> str:
