@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.numbers import integer, number
 from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
+from matchframe.operators.joins import look_up
 from matchframe.operators.running import number_rows
 from matchframe.operators.scaling import minmax_scale
-from matchframe.schemas import BOX, SCALED
+from matchframe.schemas import BOX, INPUT_TABLES, SCALED
 from matchframe.sources import raw_csv
 from matchframe.sources.csv_exports import write_csv
 from matchframe.sources.folders import output_folder
+from matchframe.sources.runs import RunLog
 from matchframe.sources.tables import materialize, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -42,23 +44,30 @@ def csv_scan(
 def load_stat_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
 ) -> DataFrame:
-    """Append the files that are not loaded yet to the box scores, giving the next `box_scores` table.
+    """Append the files that are not loaded yet to the box scores, and return the whole table.
 
     Each file becomes a `source`, and its sound lines get the next free row numbers, in order of file
-    name and line. A file whose name is a source already is passed over, so loading twice adds
-    nothing. Writes `broken_lines`.
+    name and line. A load commits only its own rows, with the names of its files and its
+    `broken_lines`, as one more folder in `loads`; `box_scores` itself is not rewritten. Files that
+    were loaded before, or are a source already, are passed over, so loading twice writes nothing.
     """
-    output = output_folder(spark, output_dir, "load_stat_files")
-    loaded = read_table(spark, data_dir, "box_scores")
-    sources = materialize(aggregate(loaded, ["source"], {"last_row_no": "max(row_no)"}))
-    (next_row_no,) = sources.selectExpr("coalesce(max(last_row_no) + 1, 0)").first()
-    files = _stat_files(spark, data_dir, files_dir)
-    new_files = files.join(sources, files.file_name == sources.source, "left_anti")
-    lines = _sound_lines(raw_csv.parse_files(new_files, BOX), output)
-    added = number_rows(lines, [], _LINE, "place").selectExpr(
-        f"place + {next_row_no} AS row_no", "file_name AS source", *BOX
-    )
-    return union_sources([loaded, added])
+    loads = RunLog(spark, f"{output_folder(spark, output_dir, 'load_stat_files')}/loads")
+
+    def stored() -> DataFrame:
+        added = loads.table("box_scores", INPUT_TABLES["box_scores"])
+        return union_sources([read_table(spark, data_dir, "box_scores"), added])
+
+    sources = materialize(aggregate(stored(), ["source"], {"last_row_no": "max(row_no)"}))
+    known = loads.table("files", {"file_name": "string"}).union(sources.select("source")).distinct()
+    files = _stat_files(spark, data_dir, files_dir, passed_over=known)
+    if not files.isEmpty():
+        (next_row_no,) = sources.selectExpr("coalesce(max(last_row_no) + 1, 0)").first()
+        with loads.new_run() as (_, folder):
+            lines = number_rows(_sound_lines(raw_csv.parse_files(files, BOX), folder), [], _LINE, "place")
+            rows = lines.selectExpr(f"place + {next_row_no} AS row_no", "file_name AS source", *BOX)
+            write_table(rows, f"{folder}/box_scores")
+            write_table(files.select("file_name").distinct(), f"{folder}/files")
+    return stored()
 
 
 def normalize_stat_files(
@@ -84,9 +93,9 @@ def infer_csv_types(spark: SparkSession, data_dir: str, files_dir: str | None =
     One row per file and header field, with the narrowest of 'empty', 'bigint', 'double' and
     'string' that fits all its sound lines, and how many of these are filled and empty there.
     """
-    files = raw_csv.with_headers(_stat_files(spark, data_dir, files_dir))
-    names = files.selectExpr("file_name", "posexplode(header) AS (position, column_name)")
-    fields = raw_csv.split_lines(files).selectExpr(
+    files = _stat_files(spark, data_dir, files_dir)
+    names = raw_csv.headers(files).selectExpr("file_name", "posexplode(header) AS (position, column_name)")
+    fields = raw_csv.split_lines(raw_csv.with_headers(files)).selectExpr(
         "file_name", "posexplode_outer(fields) AS (position, field)"
     )
     width = f"""
@@ -106,10 +115,13 @@ def infer_csv_types(spark: SparkSession, data_dir: str, files_dir: str | None =
     )
 
 
-def _stat_files(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
+def _stat_files(
+    spark: SparkSession, data_dir: str, files_dir: str | None, passed_over: DataFrame | None = None
+) -> DataFrame:
     if files_dir:
-        return raw_csv.read_whole_files(spark, files_dir)
-    return read_table(spark, data_dir, "stat_files")
+        return raw_csv.read_pieces(spark, files_dir, passed_over)
+    files = raw_csv.whole_files(read_table(spark, data_dir, "stat_files"))
+    return files if passed_over is None else look_up(files, passed_over, ["file_name"], "left_anti")
 
 
 def _sound_lines(parsed: DataFrame, output: str) -> DataFrame:
@@ -121,7 +133,7 @@ def _sound_lines(parsed: DataFrame, output: str) -> DataFrame:
 
 
 def _report_absent_columns(files: DataFrame, output: str) -> None:
-    gaps = raw_csv.with_headers(files).selectExpr(
+    gaps = raw_csv.headers(files).selectExpr(
         "file_name", f"explode({raw_csv.absent_columns(SCALED)}) AS column_name"
     )
     stored = write_table(gaps, f"{output}/absent_columns")

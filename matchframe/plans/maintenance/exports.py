@@ -8,7 +8,7 @@ from matchframe.operators.cleaning import typed_box_scores
 from matchframe.operators.columns import derive
 from matchframe.operators.grouping import aggregate
 from matchframe.schemas import INPUT_TABLES
-from matchframe.sources.csv_exports import ROW_INDEX, read_csv, write_indexed_csv
+from matchframe.sources.csv_exports import ROW_INDEX, has_line_breaks, read_csv, write_indexed_csv
 from matchframe.sources.folders import output_folder
 from matchframe.sources.tables import read_table, write_table
 
@@ -24,7 +24,7 @@ def export_games_by_date(spark: SparkSession, data_dir: str, output_dir: str | N
     dated = derive(read_table(spark, data_dir, "games"), {"moment": instant("date")})
     games = derive(dated, {"is_undated": "moment IS NULL"})
     write_indexed_csv(games, folder, ["is_undated", "moment", "row_no"], list(layout))
-    return read_csv(spark, folder, {ROW_INDEX: "bigint", **layout})
+    return read_csv(spark, folder, {ROW_INDEX: "bigint", **layout}, has_line_breaks(games))
 
 
 def publish_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.dates import EXACT_TIMESTAMP_FORMATS
+from matchframe.functions.sql import listed
 from matchframe.operators.running import number_rows
 from matchframe.schemas import Layout, ddl
 from matchframe.sources.folders import check_replaceable
+from matchframe.sources.tables import materialize
 
 ROW_INDEX = "row_index"
 
@@ -33,17 +35,24 @@ def write_indexed_csv(
 
     The files, taken in the order of their names, list the rows by rising index.
     """
-    indexed = number_rows(rows, [], order, ROW_INDEX).select(ROW_INDEX, *columns)
+    indexed = materialize(number_rows(rows, [], order, ROW_INDEX).select(ROW_INDEX, *columns))
     write_csv(indexed.orderBy(ROW_INDEX), folder)
     return indexed
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether any text in the rows holds a line break."""
+    texts = listed(name for name, kind in rows.dtypes if kind == "string")
+    return bool(texts) and not rows.where(rf"concat_ws('', {texts}) RLIKE r'[\r\n]'").isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, line_breaks: bool = True) -> DataFrame:
     """Read files that share one header, with declared or else inferred types.
 
-    Dots in column names become underscores, and empty text becomes null. For files with
-    differing headers or broken lines, see `matchframe.sources.raw_csv`.
+    Dots in column names become underscores, and empty text becomes null. Pass `line_breaks=False`
+    if no value holds one; only then can several tasks share a file. For files with differing headers
+    or broken lines, see `matchframe.sources.raw_csv`.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, inferSchema=layout is None)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, inferSchema=layout is None)
     rows = reader.csv(path, schema=ddl(layout) if layout else None)
     return rows.toDF(*(name.replace(".", "_") for name in rows.columns))

@@ -1,57 +1,37 @@
 """A box-score table that grows page by page over any number of runs."""
 
-import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from matchframe.operators.crawls import page_status
 from matchframe.operators.joins import broadcast_if_small
-from matchframe.schemas import BOX, Layout, ddl
-from matchframe.sources import folders
+from matchframe.schemas import BOX
 from matchframe.sources.pages import box_score_records, parse_responses
+from matchframe.sources.runs import RunLog
 from matchframe.sources.tables import write_table
 
 _PAGE = {"crawl_id": "bigint", "page": "bigint"}
 _RECORD = {**_PAGE, "pos": "int", "run": "int", **BOX}
 
 
-@dataclass(frozen=True)
-class PageStore:
-    """One folder per run, holding its `records` and the list of its `finished_pages`.
-
-    A run counts only once its folder is marked complete, so a page is stored whole or not at all,
-    and the folders of earlier runs are never touched.
-    """
-
-    spark: SparkSession
-    folder: str
-
-    def finished_runs(self) -> list[str]:
-        return folders.committed_children(self.spark, self.folder)
+class PageStore(RunLog):
+    """Each run adds its `records` and the list of its `finished_pages`, so a page is stored whole or not at all."""
 
     def finished_pages(self) -> DataFrame:
         """`crawl_id` and `page` of every stored page, also of those without records."""
-        return self._read("finished_pages", _PAGE)
+        return self.table("finished_pages", _PAGE)
 
     def read(self) -> DataFrame:
         """All stored records, each with the number of the run that stored it, from 1."""
-        return self._read("records", _RECORD)
+        return self.table("records", _RECORD)
 
     def ingest(self, responses: DataFrame) -> None:
         """Store the first good response of every page that is not stored yet."""
-        run = len(self.finished_runs()) + 1
-        folder = f"{self.folder}/run-{run:06d}-{uuid.uuid4().hex[:8]}"
         pending = responses.join(self.finished_pages(), list(_PAGE), "left_anti")
-        chosen = write_table(
-            page_status(parse_responses(pending)).selectExpr(*_PAGE, "good_fetch_id AS fetch_id").dropna(),
-            f"{folder}/finished_pages",
-        )
-        new = responses.join(broadcast_if_small(chosen.select("fetch_id")), "fetch_id", "left_semi")
-        records = box_score_records(new, keep=list(_PAGE)).selectExpr("*", f"{run} AS run")
-        write_table(records, f"{folder}/records")
-        folders.commit(self.spark, folder)
-
-    def _read(self, table: str, layout: Layout) -> DataFrame:
-        locations = [f"{self.folder}/{run}/{table}" for run in self.finished_runs()]
-        return self.spark.read.schema(ddl(layout)).parquet(*locations)
+        with self.new_run() as (run, folder):
+            chosen = write_table(
+                page_status(parse_responses(pending)).selectExpr(*_PAGE, "good_fetch_id AS fetch_id").dropna(),
+                f"{folder}/finished_pages",
+            )
+            new = responses.join(broadcast_if_small(chosen.select("fetch_id")), "fetch_id", "left_semi")
+            records = box_score_records(new, keep=list(_PAGE)).selectExpr("*", f"{run} AS run")
+            write_table(records, f"{folder}/records")

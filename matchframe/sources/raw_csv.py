@@ -1,7 +1,8 @@
 """CSV files as other people exported them: each with its own header, some lines broken.
 
 Spark's CSV reader applies one header to all files and does not tell line numbers, so these
-functions work on a table of whole files, `(file_name, content)`. No field may hold a line break.
+functions work on *pieces* of files: `file_name`, `content`, which begins with the file's header,
+and `skipped_lines`, the number of lines that earlier pieces hold. No field may hold a line break.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.numbers import identifier, number
 from matchframe.operators.columns import aliased, derive
+from matchframe.operators.grouping import aggregate
+from matchframe.operators.joins import look_up
+from matchframe.operators.running import number_rows
 from matchframe.schemas import Layout
+from matchframe.sources.tables import materialize
+
+_LINES_PER_PIECE = 10_000
 
 # Headers write nesting with dots, as in `game.id`, where tables use underscores.
 _FLAT_HEADER = "transform(header, written -> replace(written, '.', '_'))"
@@ -19,10 +26,30 @@ _FLAT_HEADER = "transform(header, written -> replace(written, '.', '_'))"
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under `path` as a table of `(file_name, content)`."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv")
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS content")
+def whole_files(files: DataFrame) -> DataFrame:
+    """A table of `(file_name, content)` as one piece per file."""
+    return files.selectExpr("file_name", "content", "0L AS skipped_lines")
+
+
+def read_pieces(spark: SparkSession, path: str, passed_over: DataFrame | None = None) -> DataFrame:
+    """The CSV files under `path`, but for the `file_name`s passed over, in pieces of bounded length.
+
+    Files are read line by line, and a large one by many tasks.
+    """
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv").selectExpr(
+        "_metadata.file_name", "_metadata.file_block_start", "monotonically_increasing_id() AS place", "value"
+    )
+    if passed_over is not None:
+        lines = look_up(lines, passed_over, ["file_name"], "left_anti")
+    numbered = materialize(number_rows(materialize(lines), ["file_name"], ["file_block_start", "place"], "number"))
+    skipped = f"greatest(number - 1, 0) DIV {_LINES_PER_PIECE} * {_LINES_PER_PIECE} AS skipped_lines"
+    bodies = aggregate(
+        numbered.selectExpr("*", skipped),
+        ["file_name", "skipped_lines"],
+        {"body": "sort_array(collect_list(IF(number > 0, struct(number, value), NULL)))"},
+    )
+    headed = look_up(bodies, numbered.where("number = 0").select("file_name", "value"), ["file_name"])
+    return headed.selectExpr("file_name", r"concat_ws('\n', value, body.value, '') AS content", "skipped_lines")
 
 
 def _split_fields(line: str) -> str:
@@ -40,11 +67,16 @@ def with_headers(files: DataFrame) -> DataFrame:
     first_line = r"regexp_extract(content, r'^([^\n]*?)(?:\r?\n|\z)', 1)"
     return (
         files.where("content <> ''")
-        .selectExpr("file_name", "content", f"{first_line} AS _first_line")
-        .selectExpr("file_name", "content", f"{_split_fields('_first_line')} AS header")
+        .selectExpr("*", f"{first_line} AS _first_line")
+        .selectExpr("* EXCEPT (_first_line)", f"{_split_fields('_first_line')} AS header")
     )
 
 
+def headers(files: DataFrame) -> DataFrame:
+    """`file_name` and `header` of each file that is not empty."""
+    return with_headers(files.where("skipped_lines = 0")).select("file_name", "header")
+
+
 def _array_of(names: Iterable[str]) -> str:
     return f"array({', '.join(map(repr, names))})"
 
@@ -66,17 +98,16 @@ def split_lines(headed_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     close and it has as many fields as the header. `keep` names further columns of the files.
     """
     lines = (
-        headed_files.selectExpr("file_name", "content", "size(header) AS _width", *keep)
-        .selectExpr(
-            "file_name", "_width", *keep, r"posexplode(split(content, r'\r?\n')) AS (_index, line)"
-        )
+        headed_files.selectExpr("*", "size(header) AS _width")
+        .selectExpr("* EXCEPT (content)", r"posexplode(split(content, r'\r?\n')) AS (_index, line)")
         .where("_index > 0 AND line <> ''")
+        .selectExpr("file_name", "skipped_lines + _index + 1 AS line_no", "line", "_width", *keep)
         # One file can be far longer than all others, so lines are dealt out before parsing.
-        .repartition("file_name", "_index")
+        .repartition("file_name", "line_no")
     )
     return lines.selectExpr("*", f"{_split_fields('line')} AS _fields").selectExpr(
         "file_name",
-        "bigint(_index + 1) AS line_no",
+        "line_no",
         "line",
         "IF(size(_fields) = _width, _fields, NULL) AS fields",
         *keep,

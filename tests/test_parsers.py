@@ -8,15 +8,28 @@ import io
 import json
 import random
 
+from matchframe.plans.crawls.fields import infer_page_fields
 from matchframe.schemas import STAT_RECORD
 from matchframe.sources.pages import parse_responses
-from matchframe.sources.raw_csv import parse_files
+from matchframe.sources.raw_csv import parse_files, whole_files
 from matchframe.sources.tables import small_table
-from tests.helpers import tuples
+from tests.helpers import tuples, write_tables
 
 RECORD = {"id": 12, "pts": 1.5, "min": 'a"\\é', "game": {"id": 3, "venue": {"neutral": False}}, "flags": ["x", None]}
 BODY = json.dumps({"data": [RECORD, {}], "meta": {"total_pages": 4}, "note": "n"})
 
+# Bodies that would close a frame put around them, and spellings of infinity inside and outside texts.
+TRICKY_BODIES = [
+    '{"data":[{"id":1}]}],"x":[1',
+    '{"data":[{"id":2}]}],"whole":true} junk',
+    '{"data":[{"id":3}]},{"seal":""}]}',
+    '0],"pages":[{},{"data":[{"id":4}]}',
+    '{"data":[{"id":5}]},{"data":[]}',
+    '{"data":[{"id":6}],"seal":[1],"flaw":"none"}',
+    *(f'{{"data":[{{"pts":{number}}}]}}' for number in ("+INF", "-INF", "+Infinity", "-Infinity", "NaN")),
+    r'{"data":[{"note":"\"+INF NaN", "NaN": Infinity}]}',
+]
+
 
 def record_count(body):
     try:
@@ -27,7 +40,7 @@ def record_count(body):
 
 
 def test_cut_or_garbled_bodies_are_good_exactly_if_they_are_still_pages(spark):
-    bodies = [BODY[:end] for end in range(len(BODY) + 1)]
+    bodies = [*TRICKY_BODIES, *(BODY[:end] for end in range(len(BODY) + 1))]
     for at in range(len(BODY)):
         for junk in ["", *'{}[]",:\\0x \n']:
             bodies += [BODY[:at] + junk + BODY[at + 1 :], BODY[: at + 1] + junk + BODY[at + 1 :]]
@@ -36,6 +49,15 @@ def test_cut_or_garbled_bodies_are_good_exactly_if_they_are_still_pages(spark):
     assert [(body, count) for body, count in parsed.collect() if count != record_count(body)] == []
 
 
+def test_fields_are_counted_in_exactly_the_good_bodies(spark, tmp_path):
+    odd_records = '{"data":[{"a":{"b":1},"a.b":2,"id":"x","id":7,"none":null,"hollow":{}},"{\\"id\\":1}",[3],null]}'
+    stat_pages = [{"fetch_id": at, "body": body} for at, body in enumerate([*TRICKY_BODIES, odd_records])]
+    data_dir = write_tables(tmp_path, {"stat_pages": stat_pages, "game_pages": [], "player_pages": []})
+    assert [row[1:] for row in tuples(infer_page_fields(spark, data_dir))] == [
+        ("NaN", "number", 1), ("a.b", "number", 1), ("id", "number", 2), ("note", "string", 1), ("pts", "number", 2)
+    ]
+
+
 def test_whatever_python_writes_as_csv_is_read_back(spark):
     pick = random.Random(1)
     lines = [["".join(pick.choices('ab,"" \\é🏀', k=pick.randrange(6))) for _ in "xyz"] for _ in range(2000)]
@@ -43,5 +65,5 @@ def test_whatever_python_writes_as_csv_is_read_back(spark):
     content = io.StringIO()
     csv.writer(content).writerows([["x", "y", "z"], *lines])
     files = small_table(spark, [("a.csv", content.getvalue())], {"file_name": "string", "content": "string"})
-    parsed = parse_files(files, dict.fromkeys("xyz", "string")).select("line_no", *"xyz")
+    parsed = parse_files(whole_files(files), dict.fromkeys("xyz", "string")).select("line_no", *"xyz")
     assert tuples(parsed) == [(number, *(field or None for field in line)) for number, line in enumerate(lines, 2)]

@@ -4,16 +4,17 @@ import csv
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
 
 from matchframe.plans.ingest.feeds import flatten_all_fields
-from matchframe.plans.ingest.files import csv_scan
+from matchframe.plans.ingest.files import csv_scan, infer_csv_types
 from matchframe.sources import folders
 from matchframe.sources.csv_exports import read_csv, write_csv, write_indexed_csv
 from matchframe.sources.pages import box_score_records, parse_responses
-from matchframe.sources.tables import read_table, small_table, stream_table
+from matchframe.sources.tables import read_table, scratch_tables, small_table, stream_table, write_table
 from tests.helpers import append_rows, session_settings, tuples
 
 
@@ -40,6 +41,17 @@ def test_undeclared_fields_are_flattened_too(spark, tmp_path):
     assert tuples(flat) == [(0, 0, ["x"], 1, True, "5"), (0, 1, None, 2, None, "five"), (0, 2, *[None] * 4)]
 
 
+def test_clashing_fields_arrive_as_distinct_columns(spark, tmp_path):
+    record = {"pos": "G", "fetch_id": 9, "pts": 1, "PTS": 2, "team": {"id": 3}, "team_id": 4, "pos_2": 5}
+    body = json.dumps({"data": [record | {"x": [{"a": 6, "A": 7}]}]})
+    append_rows(tmp_path, "stat_pages", [{"fetch_id": 0, "body": body}])
+    flat = write_table(flatten_all_fields(spark, str(tmp_path)), str(tmp_path / "flat"))
+    assert flat.first().asDict(recursive=True) == {
+        "fetch_id": 0, "pos": 0, "PTS_2": 2, "fetch_id_2": 9, "pos_3": "G", "pos_2": 5, "pts": 1,
+        "team_id": 3, "team_id_2": 4, "x": [{"A": 7, "a_2": 6}],
+    }
+
+
 def test_flattening_all_fields_agrees_with_pandas(spark, tiny_dir):
     records = []
     for response in read_table(spark, tiny_dir, "stat_pages").orderBy("fetch_id").collect():
@@ -95,6 +107,16 @@ def test_a_folder_of_raw_files_is_read_by_each_header(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "out/broken_lines"))) == [("a.csv", 5, "3"), ("a.csv", 6, '"4,7')]
 
 
+def test_a_long_file_keeps_its_line_numbers_across_tasks_and_pieces(spark, as_if_huge, tmp_path):
+    (tmp_path / "long.csv").write_text("id,pts\n" + "".join(f"{line},1.5\r\n" for line in range(2, 25_000)))
+    (tmp_path / "bare.csv").write_text("reb")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "1k"}):
+        lines = csv_scan(spark, str(tmp_path), files_dir=str(tmp_path))
+        types = infer_csv_types(spark, str(tmp_path), files_dir=str(tmp_path))
+    assert tuples(lines.select("line_no", "id", "pts")) == [(line, line, 1.5) for line in range(2, 25_000)]
+    assert [row[3:5] for row in tuples(types)] == [("empty", 0), ("bigint", 24_998), ("double", 24_998)]
+
+
 def test_a_table_without_its_columns_is_refused(spark, tmp_path):
     spark.range(1).toDF("team_id").write.parquet(str(tmp_path / "teams.parquet"))
     with pytest.raises(ValueError, match="teams lacks the columns .*team_wins"):
@@ -124,3 +146,16 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert Path(folders.shared_root(stand_in_session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_root(stand_in_session("yarn", {}))
+
+
+def test_a_local_path_on_a_cluster_draws_a_warning(caplog):
+    folders.shared_root(stand_in_session("yarn", {"spark.checkpoint.dir": "file:///mnt/work"}))
+    assert "every machine must mount" in caplog.text
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with scratch_tables(spark) as store:
+        stored = store(spark.range(5))
+        files = [Path(urlparse(file).path) for file in stored.inputFiles()]
+        assert stored.count() == 5 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
