@@ -1,12 +1,13 @@
 """Saved training states, from which a stopped run goes on."""
 
+import hashlib
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.models.network import Network, TrainingState
-from matchframe.sources.tables import small_table
+from matchframe.sources.tables import content_digest, small_table
 from matchframe.sources.versioned import VersionedTable
 
 _STATE = {
@@ -23,9 +24,17 @@ _STATE = {
 class Checkpoints:
     """The states of networks that train together, saved all at once with one row for each."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rows_digest: str | None = None):
+        """`rows_digest` may stand for the training rows, if the caller has one already."""
         self.folder = folder
         self.table = VersionedTable(spark, f"{folder}/states", _STATE)
+        self._rows_digest = rows_digest
+
+    def of_run(self, rows: DataFrame, choices: object) -> "Checkpoints":
+        """Checkpoints in a subfolder that only these rows and choices lead to, so that no other run resumes them."""
+        rows_digest = self._rows_digest or content_digest(rows)
+        name = hashlib.sha256(repr((rows_digest, choices)).encode()).hexdigest()[:16]
+        return Checkpoints(self.table.spark, f"{self.folder}/{name}", rows_digest)
 
     def save(self, states: Mapping[str, TrainingState], version: int | None = None) -> None:
         rows = [
@@ -42,8 +51,8 @@ class Checkpoints:
         ]
         self.table.replace(small_table(self.table.spark, rows, _STATE), version)
 
-    def load(self) -> dict[str, TrainingState]:
-        """The states saved last; none if nothing has been saved."""
+    def load(self, version: int | None = None) -> dict[str, TrainingState]:
+        """The states saved as a version, by default the last; none if nothing has been saved."""
         return {
             row.model: TrainingState(
                 Network(row.width, np.array(row.weights)),
@@ -52,5 +61,5 @@ class Checkpoints:
                 row.steps,
                 tuple(row.losses),
             )
-            for row in self.table.read().collect()
+            for row in self.table.read(version).collect()
         }

@@ -21,8 +21,12 @@ from matchframe.sources.tables import small_table, write_table
 
 ScalerRows = Literal["train", "all", "none"]
 
+NORMALIZED_BOX_SCORES = "normalized box scores"
+
 _DESCRIPTION = {
     "inputs": "array<string>",
+    "target": "string",
+    "trained_on": "string",
     "hidden_units": "int",
     "is_standardized": "boolean",
     "epoch_losses": "array<double>",
@@ -31,9 +35,10 @@ _DESCRIPTION = {
 
 @dataclass(frozen=True)
 class StatModel:
-    """Predicts one statistic from the `inputs` columns, scaled exactly as they were in training."""
+    """Predicts the `target` statistic from the `inputs` columns, scaled exactly as they were in training."""
 
     inputs: Sequence[str]
+    target: str
     network: Network
     standardizer: Standardizer | None = None
     epoch_losses: Sequence[float] = ()
@@ -54,21 +59,25 @@ class StatModel:
         answers = self.transform(first_row_per_name(candidates, questions, order))
         return join_summary(questions, answers, PLAYER_NAME)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as the tables `description`, `weights` and `standardizer`."""
+    def save(self, spark: SparkSession, folder: str, trained_on: str = NORMALIZED_BOX_SCORES) -> None:
+        """Store the model as the tables `description`, `weights` and `standardizer`, with the kind of its rows."""
         units = self.network.layers()[0].shape[1]
-        description = (self.inputs, units, self.standardizer is not None, self.epoch_losses)
+        description = (self.inputs, self.target, trained_on, units, self.standardizer is not None, self.epoch_losses)
         write_table(small_table(spark, [description], _DESCRIPTION), f"{folder}/description")
         write_table(network_to_table(spark, self.network), f"{folder}/weights")
         if self.standardizer:
             self.standardizer.save(spark, f"{folder}/standardizer")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
+    def load(cls, spark: SparkSession, folder: str, trained_on: str = NORMALIZED_BOX_SCORES) -> Self:
+        """Load a saved model. Raises a `ValueError` if it was trained on another kind of rows."""
         about = spark.read.schema(ddl(_DESCRIPTION)).parquet(f"{folder}/description").first()
+        if about.trained_on != trained_on:
+            raise ValueError(f"The model in {folder} was trained on {about.trained_on}, not on {trained_on}")
         weights = spark.read.schema(ddl(WEIGHT)).parquet(f"{folder}/weights")
         return cls(
             about.inputs,
+            about.target,
             network_from_table(weights, len(about.inputs), about.hidden_units),
             Standardizer.load(spark, f"{folder}/standardizer") if about.is_standardized else None,
             about.epoch_losses,
@@ -91,6 +100,9 @@ def fit_models(
     train = rows.where("split = 'train'")
     inputs = list(dict.fromkeys(name for goal in objectives.values() for name in goal.inputs))
     scaler_rows = {"train": train, "all": rows, "none": None}[fit_scaler_on]
+    if checkpoints:
+        used = dict.fromkeys([*keys, "split", *inputs, *(goal.target for goal in objectives.values())])
+        checkpoints = checkpoints.of_run(rows.selectExpr(*map(quoted, used)), (inputs, fit_scaler_on))
     if scaler_rows is None:
         standardizer = None
     elif checkpoints:
@@ -109,7 +121,7 @@ def fit_models(
     }
     states = train_networks(prepared, keys, renamed, options, checkpoints=checkpoints)
     return {
-        name: StatModel(goal.inputs, states[name].network, standardizer, states[name].losses)
+        name: StatModel(goal.inputs, goal.target, states[name].network, standardizer, states[name].losses)
         for name, goal in objectives.items()
     }
 

@@ -70,14 +70,16 @@ class ShardedRows:
 
 
 @contextmanager
-def sharded(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], seed: int) -> Iterator[ShardedRows]:
+def sharded(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], seed: int, shard_rows: int
+) -> Iterator[ShardedRows]:
     """Shuffle the rows into even shards of bounded size and cache them while the context is open.
 
     `keys` identify a row. A lost executor's shards are rebuilt, identically, from their lineage.
     Raises a `ValueError` if a value is missing, since a single NaN would spoil every weight.
     """
     row_count = rows.count()
-    shards = splits.shard_count(row_count)
+    shards = splits.shard_count(row_count, shard_rows)
 
     def pack(shard: pa.Table) -> pa.Table:
         ordered = shard.sort_by("row_hash")

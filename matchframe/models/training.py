@@ -9,12 +9,13 @@ shard this is plain sequential training. Rows stay on the executors; only weight
 import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from matchframe.functions.sql import quoted
 from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.network import HIDDEN_UNITS, LEARNING_RATE, Network, TrainingState
 from matchframe.models.shards import Shard, ShardedRows, sharded
@@ -41,13 +42,18 @@ POINTS = Objective(FEATURES, "pts")
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """The size of a network and how it is trained. `seed` decides first weights, shards and batches."""
+    """The size of a network and how it is trained. `seed` decides first weights, shards and batches.
+
+    Rows are dealt into as few shards as keep their mean size within `shard_rows`. A table of at most
+    that many rows is thus trained strictly in sequence.
+    """
 
     epochs: int = splits.EPOCHS
     batch_size: int = splits.BATCH_SIZE
     learning_rate: float = LEARNING_RATE
     hidden_units: int = HIDDEN_UNITS
     seed: int = splits.SEED
+    shard_rows: int = splits.SHARD_ROWS
 
 
 def train_networks(
@@ -62,18 +68,22 @@ def train_networks(
 
     `keys` identify a row and seed the shuffle. Networks begin untrained unless `start`
     gives their states. With `checkpoints`, the states are saved after every epoch, and a later call
-    goes on from there and ends with exactly the weights of an unbroken run. Raises a `ValueError`
-    if a value is missing.
+    with the same rows and choices goes on from there and ends with exactly the weights of an
+    unbroken run; any other call begins anew. Raises a `ValueError` if a value is missing.
     """
-    states = dict(start or _untrained_states(objectives, options))
-    finished_epochs = max(0, checkpoints.table.latest_version()) if checkpoints else 0
+    states, columns = dict(start or _untrained_states(objectives, options)), _columns_of(objectives.values())
+    if checkpoints:
+        first_weights = {name: state.network.weights.tolist() for name, state in states.items()}
+        choices = (keys, objectives, replace(options, epochs=0), first_weights)
+        checkpoints = checkpoints.of_run(rows.selectExpr(*map(quoted, [*keys, *columns])), choices)
+    finished_epochs = min(max(0, checkpoints.table.latest_version()), options.epochs) if checkpoints else 0
     if finished_epochs:
         log.info("Resuming after epoch %d", finished_epochs)
-        states = checkpoints.load()
-    if finished_epochs >= options.epochs:
+        states = checkpoints.load(finished_epochs)
+    if finished_epochs == options.epochs:
         return states
 
-    with sharded(rows, keys, _columns_of(objectives.values()), options.seed) as data:
+    with sharded(rows, keys, columns, options.seed, options.shard_rows) as data:
         if not data.row_count:
             return states
         for epoch in range(finished_epochs + 1, options.epochs + 1):
@@ -93,18 +103,18 @@ def train_full_batch(
     objective: Objective,
     network: Network,
     steps: int,
-    learning_rate: float = LEARNING_RATE,
+    options: TrainingOptions = TrainingOptions(),
 ) -> TrainingState:
     """Take Adam steps along the exact gradient over all rows; `losses` holds the loss before each."""
     state = TrainingState.starting_from(network)
-    with sharded(rows, keys, _columns_of([objective]), splits.SEED) as data:
+    with sharded(rows, keys, _columns_of([objective]), options.seed, options.shard_rows) as data:
         if not data.row_count:
             return state
         for step in range(1, steps + 1):
             sums = data.sum_over_shards(partial(_sum_gradients, objective=objective, network=state.network))
             state = state.with_loss(sums["loss"][0] / data.row_count)
             log.info("Loss before step %d: %.6g", step, state.losses[-1])
-            state = state.step(sums["gradient"] / data.row_count, learning_rate)
+            state = state.step(sums["gradient"] / data.row_count, options.learning_rate)
     return state
 
 

@@ -23,10 +23,9 @@ TEST_SHARE = 0.2
 BATCH_SIZE = 64
 EPOCHS = 10
 
-# More shards mean more workers but fewer steps in a row for each, so the number of shards and their
-# size grow together, until a shard would no longer sit comfortably in a task's memory.
-_SIZE_TO_COUNT_RATIO = 2**11
-_MAX_SHARD_ROWS = 2**17
+# Smaller shards keep more workers busy, but each takes fewer steps in a row: at this size, 512 per epoch.
+SHARD_ROWS = 2**15
+
 _SHARDS_PER_PARTITION = 8
 
 # From one epoch to the next, a row's turn moves on by a random stride of its own. Start and stride
@@ -99,12 +98,9 @@ def separate_sides(rows: DataFrame, keys: Sequence[str], features: Sequence[str]
     return Sides(*(side.select(*keys, *part) for part in (features, [target]) for side in sides))
 
 
-def shard_count(rows: int) -> int:
+def shard_count(rows: int, shard_rows: int = SHARD_ROWS) -> int:
     """The number of shards for a training set. It depends on the data alone, not the cluster."""
-    shards = 1
-    while rows / (2 * shards) >= _SIZE_TO_COUNT_RATIO * (2 * shards):
-        shards *= 2
-    return max(shards, math.ceil(rows / _MAX_SHARD_ROWS))
+    return max(1, math.ceil(rows / shard_rows))
 
 
 def deal_into_shards(
@@ -134,6 +130,7 @@ def assign_batches(
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
     seed: int = SEED,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """For each row and epoch from 1, the `shard` and `batch` in which training meets the row.
 
@@ -142,7 +139,7 @@ def assign_batches(
     shuffled = f"PARTITION BY epoch, shard ORDER BY {_TURN}, row_hash, {listed(keys)}"
     batch = f"(row_number() OVER ({shuffled}) - 1) DIV {batch_size}"
     return (
-        deal_into_shards(rows, keys, keys, shard_count(rows.count()), seed)
+        deal_into_shards(rows, keys, keys, shard_count(rows.count(), shard_rows), seed)
         .selectExpr("*", f"explode(sequence(1, {epochs})) AS epoch")
         .selectExpr(*keys, "epoch", "shard", f"{batch} AS batch")
     )

@@ -1,5 +1,7 @@
 """Training tables that combine player statistics with team and game data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions import seasons
@@ -9,34 +11,62 @@ from matchframe.functions.sql import flag
 from matchframe.operators import history, splits
 from matchframe.operators.cleaning import coerce_numeric, typed_box_scores
 from matchframe.operators.columns import derive
-from matchframe.operators.games import RECORD_COLUMNS, FeatureRules, join_home_team
+from matchframe.operators.games import RECORD_COLUMNS, FeatureRules, game_features, join_home_team, scored_games
 from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import join_many_to_many
+from matchframe.operators.joins import join_many_to_many, look_up
 from matchframe.schemas import FEATURES
 from matchframe.sources.folders import output_folder
 from matchframe.sources.tables import materialize, read_table, write_table
 
 PAIR_KEYS = ("player_id", "team_id", "game_row_no")
 PAIR_FEATURES = (*FEATURES, "home_team_score", "visitor_team_score")
+# The columns of `game_features` that pairs can carry as well.
+GAME_FEATURES = (
+    "season",
+    "outcome",
+    "home_seasonal_win_percentage",
+    "visitor_seasonal_win_percentage",
+    "home_in_playoff_hunt",
+    "visitor_in_playoff_hunt",
+    "is_playoff",
+    "days_remaining",
+    "late_season_weight",
+    "team_win_percentage",
+    "in_playoff_hunt",
+    "late_playoff_weight",
+)
 
 
-def player_game_pairs(spark: SparkSession, data_dir: str, target: str = "pts") -> DataFrame:
-    """Each player's means for a team, paired with the scores of every home game of that team.
+def player_game_pairs(
+    spark: SparkSession, data_dir: str, target: str = "pts", features: Sequence[str] = PAIR_FEATURES
+) -> DataFrame:
+    """Each player's means for a team, paired with every home game of that team.
 
-    Box scores are reduced to one row per player and team before the join multiplies them.
+    `features` and `target` are any of `PAIR_FEATURES` and `GAME_FEATURES`; the latter exist only for
+    the games that `game_features` keeps. Box scores are reduced to one row per player and team
+    before the join multiplies them. The pairs are stored, so that join runs only once.
     """
+    wanted = {*features, target}
+    if unknown := wanted - {*PAIR_FEATURES, *GAME_FEATURES}:
+        raise ValueError(f"Pairs of players and games have no {', '.join(sorted(unknown))}")
     box = read_table(spark, data_dir, "box_scores").dropna(subset=["player_id", "team_id"])
     means = {name: f"avg({name})" for name in FEATURES}
     players = materialize(aggregate(coerce_numeric(box, FEATURES), ["player_id", "team_id"], means))
-    home_games = join_home_team(
-        read_table(spark, data_dir, "games"), read_table(spark, data_dir, "teams")
-    ).selectExpr("team_id", "row_no AS game_row_no", "home_team_score", "visitor_team_score")
+    games, teams = scored_games(read_table(spark, data_dir, "games")), read_table(spark, data_dir, "teams")
+    described = game_features(games, teams) if wanted & set(GAME_FEATURES) else join_home_team(games, teams)
+    home_games = described.selectExpr(
+        "home_team_id AS team_id", "row_no AS game_row_no", *sorted(wanted - set(FEATURES))
+    )
     pairs = join_many_to_many(players, home_games, ["team_id"], multiplies=True)
-    return pairs.selectExpr(*PAIR_KEYS, *PAIR_FEATURES, f"double({target}) AS target")
+    return materialize(pairs.selectExpr(*PAIR_KEYS, *features, f"double({target}) AS target"))
 
 
 def prepare_training_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "pts"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = "pts",
+    features: Sequence[str] = PAIR_FEATURES,
 ) -> DataFrame:
     """Join player means to all home games of their team and split the pairs 80 to 20.
 
@@ -44,14 +74,14 @@ def prepare_training_set(
     `read_training_set` delivers each side's features and target separately.
     """
     output = output_folder(spark, output_dir, "prepare_training_set")
-    pairs = splits.train_test_split(player_game_pairs(spark, data_dir, target), PAIR_KEYS)
+    pairs = splits.train_test_split(player_game_pairs(spark, data_dir, target, features), PAIR_KEYS)
     return write_table(pairs, f"{output}/training_set", partition_by=["split"])
 
 
 def read_training_set(spark: SparkSession, output_dir: str) -> splits.Sides:
     """The features and targets of both sides, as `prepare_training_set` stored them."""
     pairs = spark.read.parquet(f"{output_dir}/training_set")
-    return splits.separate_sides(pairs, PAIR_KEYS, PAIR_FEATURES, "target")
+    return splits.separate_sides(pairs, PAIR_KEYS, pairs.drop(*PAIR_KEYS, "target", "split").columns, "target")
 
 
 def forecast_training_rows(
@@ -73,7 +103,7 @@ def forecast_training_rows(
     teams = read_table(spark, data_dir, "teams").select("team_id", *RECORD_COLUMNS)
     days = seasons.days_remaining("wall_time", f"DATE'{FeatureRules.season_end}'")
     filled_means = ", ".join(f"coalesce({name}, 0D)" for name in history.mean_names(FEATURES))
-    rows = lines.join(teams, "team_id", "left").selectExpr(
+    rows = look_up(lines, teams, ["team_id"], "left").selectExpr(
         "row_no",
         "game_id",
         "player_id",

@@ -1,7 +1,9 @@
-"""Predictions and errors of the network in `net_weights`.
+"""Predictions and errors of a stored network, on box scores that are normalized per export.
 
-The network takes the 19 features, normalized per export, and predicts normalized points. It is
-read from the data folder or from `weights_dir`, such as the output folder of `train_regressor`.
+By default that is the network in `net_weights`, which predicts normalized points from the 19
+features. It is read from the data folder or from `weights_dir`, such as the output folder of
+`train_regressor`. `model_dir` names instead the `model` that `player_stat_model` or its leak-free
+form saved, with its own inputs, target and standardizer.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.sql import double
 from matchframe.models.regressor import StatModel
 from matchframe.models.scoring import SQUARED_ERROR, error_summary
+from matchframe.models.training import POINTS
 from matchframe.models.weights import stored_network
 from matchframe.operators.columns import derive
 from matchframe.operators.grouping import aggregate
@@ -21,36 +24,47 @@ from matchframe.schemas import FEATURES, PLAYER_NAME
 from matchframe.sources.tables import materialize, read_table
 
 
-def score_rows(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
-    """Apply the stored network to every box score, in normalized units and in points."""
-    return _scored(spark, data_dir, weights_dir).selectExpr(
-        "row_no", "target", "prediction", "pts_min + prediction * (pts_max - pts_min) AS predicted_points"
+def score_rows(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Apply the stored network to every box score, in normalized units and in those of the target."""
+    return _scored(spark, data_dir, weights_dir, model_dir).selectExpr(
+        "row_no", "target", "prediction", "target_min + prediction * (target_max - target_min) AS predicted_points"
     )
 
 
-def mean_squared_error(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
+def mean_squared_error(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Give the stored network's mean squared error, beside that of always predicting the mean."""
-    return error_summary(_scored(spark, data_dir, weights_dir))
+    return error_summary(_scored(spark, data_dir, weights_dir, model_dir))
 
 
 def epoch_loss(
-    spark: SparkSession, data_dir: str, weights_dir: str | None = None, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    weights_dir: str | None = None,
+    model_dir: str | None = None,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Give the stored network's loss on each consecutive batch, in load order, and the epoch loss.
 
     The epoch loss is the plain mean of the batch losses, so a short last batch weighs as much as a
     full one.
     """
-    errors = materialize(_scored(spark, data_dir, weights_dir).selectExpr("row_no", f"{SQUARED_ERROR} AS error"))
+    scored = _scored(spark, data_dir, weights_dir, model_dir)
+    errors = materialize(scored.selectExpr("row_no", f"{SQUARED_ERROR} AS error"))
     batched = number_rows(errors, [], ["row_no"], "place").selectExpr(f"place DIV {batch_size} AS batch", "error")
     batches = materialize(aggregate(batched, ["batch"], {"batch_size": "int(count(*))", "batch_loss": "avg(error)"}))
     (mean_loss,) = batches.selectExpr("avg(batch_loss)").first()
     return derive(batches, {"epoch_loss": double(mean_loss)})
 
 
-def player_prediction_errors(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
+def player_prediction_errors(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Break the stored network's error down by player and season, to see whom it predicts badly."""
-    scored = _scored(spark, data_dir, weights_dir).where("player_id IS NOT NULL")
+    scored = _scored(spark, data_dir, weights_dir, model_dir).where("player_id IS NOT NULL")
     return aggregate(scored, ["player_id", "game_season"], {
         "row_count": "count(*)",
         "mean_error": "avg(prediction - target)",
@@ -58,20 +72,24 @@ def player_prediction_errors(spark: SparkSession, data_dir: str, weights_dir: st
     })
 
 
-def predict_player(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
+def predict_player(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer every question about a named player with the prediction for their first box score."""
-    model, rows = _model_and_rows(spark, data_dir, weights_dir)
+    model, rows = _model_and_rows(spark, data_dir, weights_dir, model_dir)
     questions = player_questions(read_table(spark, data_dir, "lookups"))
     answers = model.predict_players(rows, questions, keep=["player_id"])
     return answers.select("lookup_id", "row_no", "player_id", "prediction")
 
 
-def predict_player_rows(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
+def predict_player_rows(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer every question about a named player with a prediction for each of their box scores.
 
     `position` numbers an answer's rows from 0 in load order.
     """
-    model, rows = _model_and_rows(spark, data_dir, weights_dir)
+    model, rows = _model_and_rows(spark, data_dir, weights_dir, model_dir)
     questions = player_questions(read_table(spark, data_dir, "lookups"))
     values = ["player_id", "game_id", "prediction"]
     wanted = asked_for(rows, questions, PLAYER_NAME)
@@ -81,11 +99,19 @@ def predict_player_rows(spark: SparkSession, data_dir: str, weights_dir: str | N
     return handed_out.select("lookup_id", "row_no", "position", *values)
 
 
-def _model_and_rows(spark: SparkSession, data_dir: str, weights_dir: str | None) -> tuple[StatModel, DataFrame]:
-    model = StatModel(FEATURES, stored_network(spark, weights_dir or data_dir))
-    return model, normalize(read_table(spark, data_dir, "box_scores"), FEATURES, keep_ranges=["pts"])
+def _model_and_rows(
+    spark: SparkSession, data_dir: str, weights_dir: str | None, model_dir: str | None
+) -> tuple[StatModel, DataFrame]:
+    if weights_dir and model_dir:
+        raise ValueError("Name either weights_dir or model_dir, not both")
+    if model_dir:
+        model = StatModel.load(spark, model_dir)
+    else:
+        model = StatModel(POINTS.inputs, POINTS.target, stored_network(spark, weights_dir or data_dir))
+    columns = list(dict.fromkeys([*model.inputs, model.target]))
+    return model, normalize(read_table(spark, data_dir, "box_scores"), columns, keep_ranges=[model.target])
 
 
-def _scored(spark: SparkSession, data_dir: str, weights_dir: str | None) -> DataFrame:
-    model, rows = _model_and_rows(spark, data_dir, weights_dir)
-    return model.transform(rows.selectExpr("*", "pts AS target"))
+def _scored(spark: SparkSession, data_dir: str, weights_dir: str | None, model_dir: str | None) -> DataFrame:
+    model, rows = _model_and_rows(spark, data_dir, weights_dir, model_dir)
+    return model.transform(derive(rows, {f"target{part}": f"{model.target}{part}" for part in ("", "_min", "_max")}))

@@ -1,6 +1,7 @@
 """The whole chain from landed pages to predictions, as one restartable command."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,33 +17,38 @@ from matchframe.operators.splits import train_test_split
 from matchframe.schemas import FEATURES, STAT_RECORD
 from matchframe.sources import folders
 from matchframe.sources.pages import unpack
-from matchframe.sources.tables import read_table, write_table
+from matchframe.sources.tables import content_digest, read_table, write_table
 
 log = logging.getLogger(__name__)
 
 _RECORD = ["fetch_id", "pos"]
+_ROWS = "records normalized over a whole crawl"
 
 
 def pages_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the box-score pages, normalize them, train the points network and answer lookups.
 
     Every question about a named player is answered from that player's first record. The stages
-    `flat`, `normalized` and `trained` each write a folder and then mark it complete. Run again with
-    the same `output_dir`, the job skips finished stages and finished epochs.
+    `flat`, `normalized` and `trained` each write a folder and then note a digest of the pages there.
+    Run again with the same `output_dir` and the same pages, the job skips finished stages and
+    finished epochs; with other pages, it does them anew.
     """
     output = folders.output_folder(spark, output_dir, "pages_to_predictions")
     flat, normalized, trained = (f"{output}/{stage}" for stage in ("flat", "normalized", "trained"))
-    stages = [(_flatten, data_dir, flat), (_normalize, flat, normalized), (_train, normalized, trained)]
+    digest = content_digest(read_table(spark, data_dir, "stat_pages"))
+    train = partial(_train, pages_digest=digest)
+    stages = [(_flatten, data_dir, flat), (_normalize, flat, normalized), (train, normalized, trained)]
     for run, source, folder in stages:
-        if folders.is_committed(spark, folder):
+        if folders.read_note(spark, folder) == digest:
             log.info("Keeping the finished stage %s", folder)
             continue
+        folders.write_note(spark, folder, None)
         run(spark, source, folder)
-        folders.commit(spark, folder)
+        folders.write_note(spark, folder, digest)
 
     rows = spark.read.parquet(f"{normalized}/box_scores")
     questions = player_questions(read_table(spark, data_dir, "lookups"))
-    answers = StatModel.load(spark, f"{trained}/model").predict_players(rows, questions, _RECORD)
+    answers = StatModel.load(spark, f"{trained}/model", _ROWS).predict_players(rows, questions, _RECORD)
     return answers.selectExpr("lookup_id", *_RECORD, f"{POINTS.target} AS target", "prediction")
 
 
@@ -58,9 +64,9 @@ def _normalize(spark: SparkSession, source: str, folder: str) -> None:
     write_table(scaler.transform(filled), f"{folder}/box_scores")
 
 
-def _train(spark: SparkSession, source: str, folder: str) -> None:
+def _train(spark: SparkSession, source: str, folder: str, pages_digest: str) -> None:
     rows = train_test_split(spark.read.parquet(f"{source}/box_scores"), _RECORD)
-    checkpoints = Checkpoints(spark, f"{folder}/checkpoints")
+    checkpoints = Checkpoints(spark, f"{folder}/checkpoints", pages_digest)
     model = fit_model(rows, _RECORD, POINTS, fit_scaler_on="all", checkpoints=checkpoints)
-    model.save(spark, f"{folder}/model")
+    model.save(spark, f"{folder}/model", _ROWS)
     evaluate(rows, _RECORD, {POINTS.target: model}, folder)

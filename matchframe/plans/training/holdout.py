@@ -16,19 +16,22 @@ from matchframe.models.evaluation import evaluate
 from matchframe.models.regressor import StatModel, fit_model, fit_models
 from matchframe.models.training import Objective
 from matchframe.operators.columns import derive
-from matchframe.operators.lookups import ask_for_players
+from matchframe.operators.joins import look_up
+from matchframe.operators.lookups import ask_for_players, asked_for, first_row_per_name
 from matchframe.operators.scaling import normalize
 from matchframe.operators.splits import train_test_split
 from matchframe.plans.datasets.training_tables import PAIR_FEATURES, PAIR_KEYS, player_game_pairs
 from matchframe.schemas import FEATURES, PLAYER_NAME
 from matchframe.sources.folders import output_folder
-from matchframe.sources.tables import read_table, write_table
+from matchframe.sources.tables import materialize, read_table, write_table
 
 log = logging.getLogger(__name__)
 
 HEADLINE_STATISTICS = ("pts", "reb", "ast", "stl", "blk")
 
 _ROW = ["row_no"]
+_PAIRS = "pairs of players and home games"
+_LOGGED_PREDICTIONS = 20
 
 
 def player_stat_model(
@@ -43,15 +46,17 @@ def player_stat_model(
 
     By default the target is also an input, and the standardizer sees the test rows, so the error
     flatters the model; `player_stat_model_leak_free` avoids both. The fitted model is saved as
-    `model`. Its predictions for `player_names`, or else for the first player in the table, are
-    logged and written to `player_predictions`.
+    `model`, which the scoring jobs take as `model_dir`. Its predictions for `player_names`, or else
+    for the first player in the table, are logged and written to `player_predictions`.
     """
     output = output_folder(spark, output_dir, "player_stat_model")
-    rows = _split_box_scores(spark, data_dir, [*features, target])
+    rows = _split_box_scores(spark, data_dir, [*features, target], keep=PLAYER_NAME)
     model = fit_model(rows, _ROW, Objective(features, target), fit_scaler_on="all")
     model.save(spark, f"{output}/model")
-    _predict_by_name(model, rows, player_names or _first_name_in(read_table(spark, data_dir, "box_scores")), output)
-    return _with_test_error(rows, _ROW, model, target, output)
+    predictions = _with_test_error(rows, _ROW, model, output)
+    firsts = first_row_per_name(rows, ask_for_players(spark, player_names or _first_name_in(rows)), _ROW)
+    _report_by_name(predictions, firsts.select(*PLAYER_NAME, *_ROW), output)
+    return predictions
 
 
 def player_stat_model_leak_free(
@@ -64,7 +69,7 @@ def player_stat_model_leak_free(
     output = output_folder(spark, output_dir, "player_stat_model_leak_free")
     rows = _split_box_scores(spark, data_dir, [*FEATURES, target])
     fit_model(rows, _ROW, _from_other_features(target)).save(spark, f"{output}/model")
-    return _with_test_error(rows, _ROW, StatModel.load(spark, f"{output}/model"), target, output)
+    return _with_test_error(rows, _ROW, StatModel.load(spark, f"{output}/model"), output)
 
 
 def models_per_statistic(
@@ -84,22 +89,42 @@ def models_per_statistic(
 
 
 def player_game_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "pts"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = "pts",
+    features: Sequence[str] = PAIR_FEATURES,
+    player_names: Sequence[str] = (),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train a network, on unscaled inputs, on player means paired with their team's home games.
 
-    The inputs are the 19 means and the game's two scores; pairs that lack one are dropped.
+    By default the inputs are the 19 means and the game's two scores. `features` may also name the
+    record and calendar columns of `game_features`; pairs that lack a value are dropped. The model is
+    saved as `model`. Given such a `model_dir`, the job uses that model instead of training one. The
+    predictions for all pairs of `player_names` are written to `player_predictions`.
     """
     output = output_folder(spark, output_dir, "player_game_model")
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in PAIR_FEATURES)
-    pairs = train_test_split(player_game_pairs(spark, data_dir, target).where(complete), PAIR_KEYS)
-    model = fit_model(pairs, PAIR_KEYS, Objective(PAIR_FEATURES, target), fit_scaler_on="none")
-    return _with_test_error(pairs, PAIR_KEYS, model, target, output)
+    saved = StatModel.load(spark, model_dir, _PAIRS) if model_dir else None
+    goal = Objective(saved.inputs, saved.target) if saved else Objective(features, target)
+    complete = player_game_pairs(spark, data_dir, goal.target, goal.inputs).dropna()
+    pairs = train_test_split(derive(complete, {goal.target: "target"}), PAIR_KEYS)
+    model = saved or fit_model(pairs, PAIR_KEYS, goal, fit_scaler_on="none")
+    model.save(spark, f"{output}/model", _PAIRS)
+    predictions = _with_test_error(pairs, PAIR_KEYS, model, output)
+    if player_names:
+        named = asked_for(read_table(spark, data_dir, "box_scores"), ask_for_players(spark, player_names), PLAYER_NAME)
+        _report_by_name(predictions, named.select(*PLAYER_NAME, "player_id").distinct(), output)
+    return predictions
 
 
-def _split_box_scores(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    box = train_test_split(read_table(spark, data_dir, "box_scores"), _ROW)
-    return normalize(box, list(dict.fromkeys(columns)))
+def _split_box_scores(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The normalized columns, stored once so that no later step goes back to the box scores, with their `split`."""
+    scaled = list(dict.fromkeys(columns))
+    normalized = normalize(read_table(spark, data_dir, "box_scores"), scaled)
+    return train_test_split(materialize(normalized.select(*_ROW, *keep, *scaled)), _ROW)
 
 
 def _first_name_in(box: DataFrame) -> list[str]:
@@ -107,19 +132,17 @@ def _first_name_in(box: DataFrame) -> list[str]:
     return [f"{first} {last}" for _, first, last in askable.orderBy("row_no").take(1)]
 
 
-def _predict_by_name(model: StatModel, rows: DataFrame, names: Sequence[str], output: str) -> None:
-    answers = model.predict_players(rows, ask_for_players(rows.sparkSession, names))
-    stored = write_table(answers.select(*PLAYER_NAME, "prediction"), f"{output}/player_predictions")
-    for answer in stored.take(len(names)):
-        log.info("Prediction for %s %s: %.4f", *answer)
+def _report_by_name(predictions: DataFrame, named: DataFrame, output: str) -> None:
+    """Write, and log the first of, the predictions that agree with a `named` row in its other columns."""
+    answers = look_up(predictions, named, named.drop(*PLAYER_NAME).columns).drop("split", "target", "test_mse")
+    for answer in write_table(answers, f"{output}/player_predictions").take(_LOGGED_PREDICTIONS):
+        log.info("Prediction for %s %s: %.4f", *(answer[name] for name in PLAYER_NAME), answer.prediction)
 
 
 def _from_other_features(statistic: str) -> Objective:
     return Objective([name for name in FEATURES if name != statistic], statistic)
 
 
-def _with_test_error(
-    rows: DataFrame, keys: Sequence[str], model: StatModel, target: str, output: str
-) -> DataFrame:
-    predictions, errors = evaluate(rows, keys, {target: model}, output)
-    return derive(predictions.drop("statistic"), {"test_mse": double(errors.get(target))})
+def _with_test_error(rows: DataFrame, keys: Sequence[str], model: StatModel, output: str) -> DataFrame:
+    predictions, errors = evaluate(rows, keys, {model.target: model}, output)
+    return derive(predictions.drop("statistic"), {"test_mse": double(errors.get(model.target))})

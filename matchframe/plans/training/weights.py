@@ -12,26 +12,31 @@ from matchframe.models.network import TrainingState
 from matchframe.models.training import POINTS, TrainingOptions, train_full_batch, train_networks
 from matchframe.models.weights import network_to_table, stored_network
 from matchframe.operators.scaling import normalize
-from matchframe.operators.splits import EPOCHS
+from matchframe.operators.splits import EPOCHS, SHARD_ROWS
 from matchframe.schemas import FEATURES
 from matchframe.sources.folders import output_folder
 from matchframe.sources.tables import read_table, small_table, write_table
 
 
 def train_regressor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = EPOCHS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = EPOCHS,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Train in reshuffled mini-batches across the cluster, and return the weights.
 
     The state is saved to `checkpoints` after every epoch. Run again with the same `output_dir`, the
-    job goes on from there and ends with the same weights as an unbroken run.
+    job goes on from there and ends with the same weights as an unbroken run. If the box scores have
+    changed meanwhile, it begins anew.
     """
     output = output_folder(spark, output_dir, "train_regressor")
     states = train_networks(
         normalize(read_table(spark, data_dir, "box_scores"), FEATURES),
         ["row_no"],
         {POINTS.target: POINTS},
-        TrainingOptions(epochs=epochs),
+        TrainingOptions(epochs=epochs, shard_rows=shard_rows),
         start={POINTS.target: TrainingState.starting_from(stored_network(spark, data_dir))},
         checkpoints=Checkpoints(spark, f"{output}/checkpoints"),
     )
@@ -39,11 +44,12 @@ def train_regressor(
 
 
 def train_regressor_full_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 10
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 10, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """Train by whole-table gradient steps, which give the same weights on any cluster."""
     rows = normalize(read_table(spark, data_dir, "box_scores"), FEATURES)
-    state = train_full_batch(rows, ["row_no"], POINTS, stored_network(spark, data_dir), steps)
+    options = TrainingOptions(shard_rows=shard_rows)
+    state = train_full_batch(rows, ["row_no"], POINTS, stored_network(spark, data_dir), steps, options)
     return _publish(spark, state, output_folder(spark, output_dir, "train_regressor_full_batch"))
 
 

@@ -1,18 +1,21 @@
 """The model jobs return the right rows and predict held-out data well."""
 
+import json
 import math
 
 import numpy as np
 import pytest
 
 from matchframe.definitions import sql_definition
+from matchframe.functions.names import is_single_token
 from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.regressor import StatModel
 from matchframe.models.weights import stored_network
 from matchframe.plans.datasets.training_tables import player_game_pairs
-from matchframe.plans.scoring.predictions import mean_squared_error
+from matchframe.plans.scoring.predictions import mean_squared_error, predict_player, score_rows
 from matchframe.plans.training import end_to_end, forecasts, holdout, weights
-from matchframe.schemas import FEATURES
+from matchframe.schemas import FEATURES, PLAYER_NAME
+from matchframe.sources.tables import read_table
 from tests.helpers import Stopped, append_rows, assert_same_table, for_selected_jobs, run_sql, stop, tuples
 
 BY_TIME = "if(g.moment < TIMESTAMP '2024-01-01', 'train', 'test') AS split"
@@ -124,12 +127,41 @@ def test_the_points_model_reports_and_answers_by_name(spark, sample_dir, rows, o
     losses = tuples(spark.read.parquet(str(output / "epoch_losses")))
     assert [epoch for _, epoch, _ in losses] == list(range(1, 11)) and losses[-1][2] < losses[0][2]
     assert spark.read.parquet(str(output / "metrics")).first().mse == rows.test_mse[0]
-    ((first, last, prediction),) = tuples(spark.read.parquet(str(output / "player_predictions")))
+    answers = spark.read.parquet(str(output / "player_predictions"))
+    ((first, last, prediction),) = tuples(answers.select(*PLAYER_NAME, "prediction"))
     box = run_sql(sample_dir, "FROM box_scores").to_pandas()
     first_row_no = box[(box.player_first_name == first) & (box.player_last_name == last)].row_no.min()
     assert prediction == pytest.approx(rows.set_index("row_no").prediction[first_row_no])
 
 
+@for_jobs(holdout.player_stat_model, holdout.player_stat_model_leak_free)
+def test_scoring_jobs_reproduce_the_predictions_of_a_saved_model(spark, sample_dir, rows, output):
+    trained = rows.set_index("row_no").prediction
+    for scoring in (predict_player, score_rows):
+        scored = scoring(spark, sample_dir, model_dir=str(output / "model")).toArrow().to_pandas()
+        assert len(scored) > 0 and scored.prediction.to_numpy() == pytest.approx(trained[scored.row_no].to_numpy())
+
+
+def test_the_pair_model_takes_date_features_and_answers_by_name_once_saved(spark, tiny_dir, tmp_path):
+    features, model_dir = ["fga", "fta", "is_playoff", "late_season_weight"], str(tmp_path / "first/model")
+    trained = holdout.player_game_model(spark, tiny_dir, str(tmp_path / "first"), features=features)
+    named = read_table(spark, tiny_dir, "box_scores").where(" AND ".join(map(is_single_token, PLAYER_NAME)))
+    player = named.join(trained, "player_id", "left_semi").orderBy("row_no").first()
+    name = " ".join(player[part] for part in PLAYER_NAME)
+
+    holdout.player_game_model(spark, tiny_dir, str(tmp_path / "second"), player_names=[name], model_dir=model_dir)
+    answers = spark.read.parquet(str(tmp_path / "second/player_predictions"))
+    expected, found = (
+        tuples(rows.where(f"player_id = {player.player_id}").selectExpr("game_row_no", "round(prediction, 9)"))
+        for rows in (trained, answers)
+    )
+    assert found == expected and len({prediction for _, prediction in found}) > 2
+    with pytest.raises(ValueError, match="trained on pairs"):
+        score_rows(spark, tiny_dir, model_dir=model_dir)
+    with pytest.raises(ValueError, match="have no weather"):
+        holdout.player_game_model(spark, tiny_dir, features=["weather"])
+
+
 @for_jobs(holdout.player_stat_model_leak_free)
 def test_the_leak_free_model_sees_neither_points_nor_test_rows(spark, sample_dir, rows, output):
     model = StatModel.load(spark, str(output / "model"))
@@ -213,3 +245,13 @@ def test_the_chain_predicts_well_and_a_restart_changes_nothing(spark, sample_dir
     monkeypatch.setattr(end_to_end, "_normalize", stop)
     restarted = end_to_end.pages_to_predictions(spark, sample_dir, str(tmp_path))
     assert tuples(restarted) == sorted(rows.itertuples(index=False, name=None))
+
+
+def test_the_chain_takes_in_pages_that_land_after_a_finished_run(spark, tmp_path):
+    names = ["Ann Lee", "Bo Park"]
+    append_rows(tmp_path, "lookups", [{"lookup_id": at, "kind": "player", "player_name": names[at]} for at in (0, 1)])
+    for at, name in enumerate(names):
+        record = {"pts": at, "player": dict(zip(["first_name", "last_name"], name.split()))}
+        append_rows(tmp_path, "stat_pages", [{"fetch_id": at, "body": json.dumps({"data": [record]})}])
+        answers = end_to_end.pages_to_predictions(spark, str(tmp_path), str(tmp_path / "out"))
+        assert [row[0] for row in tuples(answers)] == list(range(at + 1))

@@ -2,13 +2,17 @@
 
 import re
 
+import pytest
+
 from matchframe.plans.datasets.samples import assemble_features, train_test_split
+from matchframe.plans.datasets.training_tables import prepare_training_set
 from matchframe.plans.history.averages import prior_averages_all_games
 from matchframe.plans.history.lineups import game_labels
 from matchframe.plans.lookups.answers import team_games
+from matchframe.plans.training import holdout
 from matchframe.sources.pages import box_score_records
 from matchframe.sources.tables import read_table
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import physical_plan, plans_run, session_settings
 
 
 def operators(rows):
@@ -40,3 +44,19 @@ def test_prior_averages_take_one_window_and_never_join_history(spark, tiny_dir):
 
 def test_no_filter_parses_page_bodies_a_second_time(spark, tiny_dir):
     assert "Filter" not in operators(box_score_records(read_table(spark, tiny_dir, "stat_pages")))
+
+
+@pytest.mark.parametrize(
+    "job", [holdout.player_stat_model, holdout.player_stat_model_leak_free, holdout.models_per_statistic]
+)
+def test_hold_out_jobs_read_the_box_scores_twice(spark, tiny_dir, job):
+    with plans_run(spark) as plans:
+        job(spark, tiny_dir).collect()
+    assert sum("box_scores.parquet" in plan for plan in plans) == 2
+
+
+@pytest.mark.parametrize("job", [holdout.player_game_model, prepare_training_set])
+def test_players_and_games_are_paired_once(spark, tiny_dir, job):
+    with plans_run(spark) as plans:
+        job(spark, tiny_dir).collect()
+    assert sum("games.parquet" in plan and "game_row_no" in plan for plan in plans) == 1

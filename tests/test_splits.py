@@ -53,7 +53,7 @@ def test_shards_are_neither_tiny_nor_too_large_for_a_task(rows):
 
 
 def test_batches_are_full_and_reshuffled_in_each_epoch(spark):
-    batches = splits.assign_batches(spark.range(80_000), ["id"], epochs=3).toArrow().to_pandas()
+    batches = splits.assign_batches(spark.range(80_000), ["id"], epochs=3, shard_rows=20_000).toArrow().to_pandas()
     assert (batches.groupby("id").epoch.apply(set) == {1, 2, 3}).all() and len(batches) == 240_000
     assert set(batches.shard) == {0, 1, 2, 3}
     for _, of_shard in batches.groupby(["epoch", "shard"]):

@@ -1,5 +1,7 @@
 """Training across tasks against straightforward single-process arithmetic."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -11,9 +13,10 @@ from matchframe.models.scoring import with_prediction
 from matchframe.models.training import Objective, TrainingOptions, train_networks
 from matchframe.models.weights import network_from_table, network_to_table, stored_network
 from matchframe.operators import splits
+from matchframe.operators.scaling import normalize
 from matchframe.plans.training.weights import train_regressor_full_batch
 from matchframe.schemas import FEATURES, WEIGHT
-from matchframe.sources.tables import small_table
+from matchframe.sources.tables import materialize, read_table, small_table
 from tests.helpers import run_sql, tuples
 
 GOAL = {"y": Objective(["a", "b"], "y")}
@@ -26,9 +29,9 @@ def rows(spark):
 
 @pytest.fixture
 def many_shards(monkeypatch):
-    """Nine shards for 600 rows, added up over several levels."""
-    monkeypatch.setattr(splits, "_MAX_SHARD_ROWS", 67)
+    """Options that give nine shards for 600 rows, added up over several levels."""
     monkeypatch.setattr(shards, "_FAN_IN", 2)
+    return partial(TrainingOptions, shard_rows=67)
 
 
 def random_network(width, seed, units=64):
@@ -98,33 +101,56 @@ def test_one_shard_is_sequential_training_on_the_assigned_batches(rows):
 
 def test_an_epoch_averages_what_each_shard_learns_on_its_own(rows, many_shards):
     start, learned, sizes, losses = random_network(2, seed=5), [], [], []
-    dealt = splits.assign_batches(rows, ["id"], epochs=1).join(rows, "id").toArrow().to_pandas()
+    dealt = splits.assign_batches(rows, ["id"], epochs=1, shard_rows=67).join(rows, "id").toArrow().to_pandas()
     for _, shard in dealt.groupby("shard"):
         batches = [(batch[["a", "b"]].to_numpy(), batch.y) for _, batch in shard.groupby("batch")]
         learned.append(textbook_adam(start, batches))
         sizes.append(len(shard))
         for done, (inputs, targets) in enumerate(batches):
             losses.append(np.mean((Network(2, textbook_adam(start, batches[:done])).predict(inputs) - targets) ** 2))
-    states = train_networks(rows, ["id"], GOAL, TrainingOptions(epochs=1), {"y": TrainingState.starting_from(start)})
+    states = train_networks(rows, ["id"], GOAL, many_shards(epochs=1), {"y": TrainingState.starting_from(start)})
     assert states["y"].network.weights == pytest.approx(np.average(learned, axis=0, weights=sizes), abs=1e-9)
     assert states["y"].losses == pytest.approx([np.mean(losses)])
 
 
-def test_a_resumed_run_on_other_partitions_ends_with_the_same_weights(spark, rows, many_shards, tmp_path):
-    unbroken = train_networks(rows, ["id"], GOAL, TrainingOptions(epochs=3))["y"]
+def test_a_resumed_run_on_other_partitions_ends_with_the_same_weights(spark, rows, many_shards, tmp_path, caplog):
+    caplog.set_level("INFO", "matchframe")
+    unbroken = train_networks(rows, ["id"], GOAL, many_shards(epochs=3))["y"]
     checkpoints = Checkpoints(spark, str(tmp_path))
-    train_networks(rows, ["id"], GOAL, TrainingOptions(epochs=1), checkpoints=checkpoints)
-    resumed = train_networks(rows.repartition(3), ["id"], GOAL, TrainingOptions(epochs=3), checkpoints=checkpoints)["y"]
+    train_networks(rows, ["id"], GOAL, many_shards(epochs=1), checkpoints=checkpoints)
+    resumed = train_networks(rows.repartition(3), ["id"], GOAL, many_shards(epochs=3), checkpoints=checkpoints)["y"]
+    assert "Resuming after epoch 1" in caplog.text
     assert np.array_equal(resumed.network.weights, unbroken.network.weights)
     assert resumed.losses == unbroken.losses
 
 
+def test_other_rows_or_options_resume_nothing(spark, rows, tmp_path):
+    def weights(data, options, checkpoints=None):
+        return train_networks(data, ["id"], GOAL, options, checkpoints=checkpoints)["y"].network.weights.tolist()
+
+    checkpoints, short = Checkpoints(spark, str(tmp_path)), TrainingOptions(epochs=1)
+    weights(rows, TrainingOptions(epochs=2), checkpoints)
+    corrected = rows.selectExpr("id", "a", "b", "IF(id = 5, 9, y) AS y")
+    for data, options in [(corrected, short), (rows, TrainingOptions(epochs=1, learning_rate=0.1)), (rows, short)]:
+        assert weights(data, options, checkpoints) == weights(data, options)
+
+
+def test_more_than_64_shards_learn_the_points_from_the_other_features(spark, sample_dir):
+    box = splits.train_test_split(normalize(read_table(spark, sample_dir, "box_scores"), FEATURES), ["row_no"])
+    box = materialize(box.select("row_no", "split", *FEATURES))
+    copies = box.where("split = 'train'").repartition(8).selectExpr("*", "explode(sequence(1, 24)) AS copy")
+    options, goal = TrainingOptions(shard_rows=2**13), Objective([name for name in FEATURES if name != "pts"], "pts")
+    assert splits.shard_count(copies.count(), options.shard_rows) > 64
+    scored = fit_model(copies, ["row_no", "copy"], goal, options=options).transform(box.where("split = 'test'"))
+    assert scored.selectExpr("avg(pow(prediction - pts, 2)) / var_pop(pts)").first()[0] <= 0.15
+
+
 def test_every_row_counts_once_also_after_cached_shards_are_lost(rows, many_shards):
     def tally(shard):
         ids = np.concatenate(list(shard.batches(["id"], size=7))).ravel()
         return {"ids": np.bincount(ids.astype(int), minlength=600).astype(float)}
 
-    with shards.sharded(rows, ["id"], ["a", "id"], seed=1) as data:
+    with shards.sharded(rows, ["id"], ["a", "id"], seed=1, shard_rows=67) as data:
         assert data.shard_count == 9
         assert (data.sum_over_shards(tally)["ids"] == 1).all()
         data.blocks.unpersist(blocking=True)
@@ -140,7 +166,8 @@ def test_missing_inputs_are_rejected(rows, missing):
 def test_full_batch_training_takes_ten_exact_steps(spark, awkward_dir, many_shards, tmp_path):
     box = run_sql(awkward_dir, "FROM normalized_box").to_pandas()
     start, everything = stored_network(spark, awkward_dir), (box[list(FEATURES)].to_numpy(), box.pts)
-    trained = network_from_table(train_regressor_full_batch(spark, awkward_dir, str(tmp_path)), len(FEATURES))
+    table = train_regressor_full_batch(spark, awkward_dir, str(tmp_path), shard_rows=67)
+    trained = network_from_table(table, len(FEATURES))
     assert trained.weights == pytest.approx(textbook_adam(start, [everything] * 10), abs=1e-9)
     losses = tuples(spark.read.parquet(str(tmp_path / "losses")))
     assert len(losses) == 10
