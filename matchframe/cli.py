@@ -4,37 +4,41 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from matchframe.catalog import JOBS, Job
+from matchframe.schemas import INPUT_TABLES
 from matchframe.session import build_session
+from matchframe.sources.publishing import publish
 from matchframe.sources.tables import write_table
 
 _PREVIEW_ROWS = 20
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. Its result goes to `result` in the output folder, or else is previewed."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output_dir = JOBS[options.pop("job")], options["output_dir"]
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "matchframe") -> None:
+    """Run one job. Its result is published, or goes to `result` in the output folder, or else is previewed."""
+    options = vars(build_parser(jobs, program).parse_args(arguments))
+    job, output_dir = jobs[options.pop("job")], options["output_dir"]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matchframe").setLevel(logging.INFO)
 
     accepted = inspect.signature(job).parameters
     spark = build_session(f"matchframe {job.__name__}")
     result = job(spark, **{name: value for name, value in options.items() if name in accepted})
-    if output_dir:
+    if options["publish"]:
+        publish(result, *options["publish"])
+    elif output_dir:
         write_table(result, f"{output_dir}/result")
     else:
         result.show(_PREVIEW_ROWS)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS, program: str = "matchframe") -> argparse.ArgumentParser:
     """One subcommand per job, with the job's docstring as help and its parameters as options."""
-    parser = argparse.ArgumentParser(prog="matchframe", description="Basketball data jobs on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -44,10 +48,20 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--data-dir", required=True, help="folder with the input tables")
         command.add_argument("--output-dir", help="folder for the result and the job's own tables")
+        command.add_argument(
+            "--publish", type=_input_table, metavar="DIR/TABLE", help="store the result as an input table of other jobs"
+        )
         _add_job_options(command, job)
     return parser
 
 
+def _input_table(location: str) -> tuple[str, str]:
+    data_dir, _, table = location.removesuffix(".parquet").rpartition("/")
+    if not data_dir or table not in INPUT_TABLES:
+        raise argparse.ArgumentTypeError(f"expected a folder and then one of {', '.join(INPUT_TABLES)}")
+    return data_dir, table
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name in ("spark", "data_dir", "output_dir"):

@@ -6,6 +6,9 @@ import pytest
 
 from matchframe import cli
 from matchframe.catalog import JOBS
+from matchframe.schemas import INPUT_TABLES
+from matchframe.sources.tables import read_table
+from tests.helpers import assert_matches_definition, assert_same_table, run_sql, tuples
 
 
 def test_options_follow_the_parameters_of_each_job():
@@ -31,3 +34,29 @@ def test_a_job_writes_its_result_next_to_its_own_tables(spark, tiny_dir, tmp_pat
 def test_without_an_output_folder_the_result_is_shown(spark, tiny_dir, capsys):
     cli.main(["feature_moments", "--data-dir", tiny_dir])
     assert "turnover" in capsys.readouterr().out
+
+
+def test_published_results_lead_from_pages_to_features_and_matrices(spark, tiny_dir, tmp_path):
+    league = str(tmp_path / "league")
+    for job, data_dir, table in [
+        ("build_games", tiny_dir, "games"),
+        ("ingest_box_scores", tiny_dir, "box_scores"),
+        ("build_roster", tiny_dir, "players"),
+        ("build_team_records", league, "teams"),
+    ]:
+        cli.main([job, "--data-dir", data_dir, "--publish", f"{league}/{table}"])
+    landed = run_sql(tiny_dir, "SELECT id, date, home_team_id, home_team_score FROM game_records")
+    published = run_sql(league, "SELECT id, read_instant(date) AS date, home_team_id, home_team_score FROM games")
+    assert_same_table(published, landed)
+    for job in map(JOBS.get, ["game_features", "game_matrix", "join_player_games"]):
+        result = job(spark, league)
+        assert not result.isEmpty()
+        assert_matches_definition(result, job, league)
+
+
+@pytest.mark.parametrize(("job", "table"), [("upsert_games", "games"), ("upsert_box_scores", "box_scores")])
+def test_a_merged_table_can_be_published_as_an_input(spark, awkward_dir, tmp_path, job, table):
+    cli.main([job, "--data-dir", awkward_dir, "--publish", f"{tmp_path}/{table}.parquet"])
+    published = read_table(spark, str(tmp_path), table)
+    assert dict(published.dtypes) == INPUT_TABLES[table]
+    assert tuples(published.select("row_no")) == [(number,) for number in range(JOBS[job](spark, awkward_dir).count())]
