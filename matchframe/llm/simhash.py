@@ -13,9 +13,14 @@ serves as the variant's hub, which joins the same groups as all pairs would.
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from matchframe.llm.arrays import in_portions
 from matchframe.llm.components import connected_components
 from matchframe.llm.corpus import keep_documents, texts_of, words_of
 from matchframe.operators.columns import union_sources
@@ -24,6 +29,8 @@ from matchframe.operators.joins import join_salted
 from matchframe.sources.tables import Store, materialize, scratch_tables
 
 _BITS = 64
+_PORTION_SHINGLES = 1 << 15
+_PORTION_ROWS = 64
 _VARIANTS_PER_TASK = 2_000_000
 # Many variants are shuffled in waves, so that only a part of them is on disk at any time.
 _VARIANTS_PER_WAVE = 40_000_000
@@ -67,20 +74,26 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         raise ValueError("shingle_words must be at least 1")
     members = ", ".join(f"get(words, start + {offset})" for offset in range(shingle_words))
     shingle = f"concat_ws(' ', {members})"
-    starts = f"IF(size(words) > 0, sequence(0, greatest(size(words) - {shingle_words}, 0)), NULL)"
-    hashes = (
+    starts = f"IF(size(words) > 0, sequence(0, greatest(size(words) - {shingle_words}, 0)), array())"
+    return (
         texts_of(docs)
         .selectExpr("doc_id", f"{words_of('text', lower=True)} AS words")
-        .selectExpr("doc_id", f"explode_outer(transform({starts}, start -> xxhash64({shingle}))) AS code")
+        .selectExpr("doc_id", f"transform({starts}, start -> xxhash64({shingle})) AS codes")
+        .mapInArrow(_majority_bits, "doc_id long, fingerprint long")
     )
-    # Each sum counts two bits at once, one in either half of a bigint.
-    half = _BITS // 2
-    sums = {f"votes_{bit}": f"sum(shiftright(code, {bit}) & {2**half + 1})" for bit in range(half)}
-    votes = [f"shiftright(votes_{bit % half}, {bit - bit % half}) & {2**half - 1}" for bit in range(_BITS)]
-    highest_first = f"array({', '.join(reversed(votes))})"
-    majority = f"aggregate({highest_first}, 0L, (bits, ayes) -> shiftleft(bits, 1) | IF(2 * ayes > shingles, 1, 0))"
-    counted = aggregate(hashes, ["doc_id"], sums | {"shingles": "count(*)"})
-    return counted.selectExpr("doc_id", f"{majority} AS fingerprint")
+
+
+def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each document's hashes by the value of each of their bytes, and from that by bit."""
+    bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0, bitorder="little").astype(np.int64)
+    for batch in in_portions(batches, ["codes"], _PORTION_SHINGLES, _PORTION_ROWS):
+        shingles = pc.list_value_length(batch["codes"]).to_numpy()
+        code_bytes = batch["codes"].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
+        tallies = np.repeat(256 * np.arange(8 * batch.num_rows).reshape(-1, 8), shingles, axis=0) + code_bytes
+        by_value = np.bincount(tallies.ravel(), minlength=256 * 8 * batch.num_rows).reshape(-1, 256)
+        ayes = np.einsum("rv,bv->rb", by_value, bits_of_byte).reshape(-1, _BITS)
+        prints = np.packbits(2 * ayes > shingles[:, None], axis=1, bitorder="little")
+        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints.view("<i8").ravel()})
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, store: Store) -> DataFrame:
