@@ -31,10 +31,9 @@ from matchframe.sources.tables import Store, materialize, scratch_tables
 _BITS = 64
 _PORTION_SHINGLES = 1 << 15
 _PORTION_ROWS = 64
-_VARIANTS_PER_TASK = 2_000_000
-# Many variants are shuffled in waves, so that only a part of them is on disk at any time.
-_VARIANTS_PER_WAVE = 40_000_000
-_MOST_WAVES = 4
+_VARIANTS_PER_TASK = 1_000_000
+# Variants are shuffled in waves, by their lowest bits, so that only a part of them is on disk at any time.
+_WAVE_BITS = 2
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -105,30 +104,32 @@ def fingerprint_links(distinct: DataFrame, radius: int, store: Store) -> DataFra
         raise ValueError("radius must be at least 0")
     reach, is_odd = divmod(radius, 2)
     each = sum(math.comb(_BITS, flips) for flips in range(reach + 1)) + is_odd * math.comb(_BITS // 2, reach + 1)
-    total = max(1, each * distinct.count())
-    waves = min(_MOST_WAVES, math.ceil(total / _VARIANTS_PER_WAVE))
-    tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, math.ceil(total / waves / _VARIANTS_PER_TASK))
-
-    centres = distinct.select("fingerprint").repartition(tasks)
-    inner = union_sources(_variants(centres, flips, "true") for flips in range(reach + 1))
-    ball = inner.union(_variants(centres, reach + 1, "bit_get(fingerprint, bit) = 1")) if is_odd else inner
+    tasks = math.ceil(each * distinct.count() / 2**_WAVE_BITS / _VARIANTS_PER_TASK)
+    centres = distinct.select("fingerprint").repartition(max(tasks, 1))
     collisions = []
-    for wave in range(waves):
-        in_wave = f"pmod(xxhash64(variant), {waves}) = {wave}"
-        hubs = aggregate(inner.where(in_wave), ["variant"], {"hub": "min(fingerprint)"})
-        met = ball.where(in_wave).join(hubs, "variant").where("fingerprint != hub")
+    for wave in range(2**_WAVE_BITS):
+        inner = union_sources(_variants(centres, flips, "true", wave) for flips in range(reach + 1))
+        ball = inner.union(_variants(centres, reach + 1, "bit_get(fingerprint, bit) = 1", wave)) if is_odd else inner
+        hubs = aggregate(inner, ["variant"], {"hub": "min(fingerprint)"})
+        met = ball.join(hubs, "variant").where("fingerprint != hub")
         pairs = met.selectExpr("least(fingerprint, hub) AS node", "greatest(fingerprint, hub) AS other")
         collisions.append(store(pairs.distinct()))
     return union_sources(collisions).distinct().where(f"bit_count(node ^ other) <= {radius}")
 
 
-def _variants(centres: DataFrame, flips: int, may_flip: str) -> DataFrame:
-    """Each `fingerprint` with every `variant` that differs from it in exactly `flips` allowed bits."""
+def _variants(centres: DataFrame, flips: int, may_flip: str, wave: int) -> DataFrame:
+    """Each `fingerprint` with every `variant` of one wave that differs from it in exactly `flips` allowed bits."""
+
+    def in_wave(bits: str | int) -> str:
+        return f"(variant ^ {wave}) & (shiftleft(1, {bits}) - 1) = 0"
+
     variants = centres.selectExpr("fingerprint", "fingerprint AS variant", "-1 AS last_bit")
     for _ in range(flips):
+        # Bits are flipped from the lowest up, so those up to the last flip are final.
         variants = (
             variants.selectExpr("*", f"explode(sequence(0, {_BITS - 1})) AS bit")
             .where(f"bit > last_bit AND {may_flip}")
             .selectExpr("fingerprint", "variant ^ shiftleft(1L, bit) AS variant", "bit AS last_bit")
+            .where(in_wave(f"least(last_bit + 1, {_WAVE_BITS})"))
         )
-    return variants.drop("last_bit")
+    return variants.where(in_wave(_WAVE_BITS)).drop("last_bit")
