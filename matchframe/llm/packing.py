@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from matchframe.functions.sql import quoted
 from matchframe.llm.arrays import binaries, bounds_of, in_portions
 from matchframe.llm.corpus import unique_documents
-from matchframe.llm.tokens import PORTION_BYTES, TextEncoder, read_tokenizer
+from matchframe.llm.tokens import PORTION_BYTES, SharedEncoder
 from matchframe.operators.grouping import aggregate
 from matchframe.sources.tables import materialize
 
@@ -73,7 +73,8 @@ def cut_pieces(
     examples = unique_documents(docs).selectExpr(
         "bigint(doc_id) AS doc_id", f"{prompt} AS prompt", "coalesce(string(text), '') AS text"
     )
-    return examples.mapInArrow(partial(_cut, read_tokenizer(tokenizer_file), end_id, limits), _PIECES)
+    encoder = SharedEncoder(docs.sparkSession, tokenizer_file)
+    return examples.mapInArrow(partial(_cut, encoder, end_id, limits), _PIECES)
 
 
 def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = 4096) -> DataFrame:
@@ -134,8 +135,9 @@ def _place_pool(pool: pa.Table, limits: Limits) -> pa.Table:
     })
 
 
-def _cut(definition: str, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(definition)
+def _cut(
+    encoder: SharedEncoder, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, ["prompt", "text"], PORTION_BYTES):
         in_turn = np.arange(2 * batch.num_rows).reshape(2, -1).T.ravel()
         ids, bounds = encoder.encode(pa.concat_arrays([batch["prompt"], batch["text"]]).take(in_turn))

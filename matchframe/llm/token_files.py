@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.llm.arrays import binaries, bounds_of, in_portions
 from matchframe.llm.corpus import texts_of
 from matchframe.llm.rans import FrequencyTable, decode_block, encode_block
-from matchframe.llm.tokens import PORTION_BYTES, TextEncoder, read_tokenizer
+from matchframe.llm.tokens import PORTION_BYTES, SharedEncoder
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import broadcast_if_small
 from matchframe.operators.running import running_totals
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
     in_order = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     with scratch_tables(spark) as store:
         plain = f"{_DOCUMENTS}, seen array<long>, counts array<long>, id_type string, ids binary"
-        tokenized = in_order.mapInArrow(partial(_tokenize, read_tokenizer(tokenizer_file), end_id), plain)
+        tokenized = in_order.mapInArrow(partial(_tokenize, SharedEncoder(spark, tokenizer_file), end_id), plain)
         blocks = store(tokenized.selectExpr("*", "spark_partition_id() AS shard"))
         table = _frequency_table(blocks).to_bytes()
         sizes = blocks.selectExpr("first_doc_id", "aggregate(lengths, 0L, (total, length) -> total + length) AS size")
@@ -82,8 +82,7 @@ def _frequency_table(blocks: DataFrame) -> FrequencyTable:
     return FrequencyTable.from_counts(counts)
 
 
-def _tokenize(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(definition)
+def _tokenize(encoder: SharedEncoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, ["text"], PORTION_BYTES):
         ids, bounds = encoder.encode(batch["text"])
         ids = np.insert(ids, bounds[1:], end_id)

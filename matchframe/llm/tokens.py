@@ -6,6 +6,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from matchframe.llm.arrays import binaries, bounds_of, bytes_of, ranges
@@ -17,14 +19,11 @@ PORTION_BYTES = 3 << 20
 _PUNCTUATION = ".,;:!?"
 _PIECES_PER_CALL = 64
 _CALLS_PER_BATCH = 256
-_MOST_REMEMBERED_BYTES = 12 << 20
+_MOST_REMEMBERED_BYTES = 24 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The JSON text of a local tokenizer file; by default `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`.
-
-    The text travels with the tasks, so executors need no copy of the file.
-    """
+    """The JSON text of a local tokenizer file; by default `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to a folder that holds {DEFAULT_TOKENIZER}")
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
@@ -56,16 +55,23 @@ class TextEncoder:
         data, text_bounds = bytes_of(texts)
         is_cut = _word_ends(data)
         is_cut[text_bounds] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, binaries(data, cuts)]).dictionary_encode()
-        self._pieces = coded.dictionary
-        self._remember(self._pieces[known:])
-
-        numbers = coded.indices.to_numpy()[known:]
-        lengths = np.diff(self._bounds).astype(np.int32)[numbers]
-        ids = self._ids[ranges(self._bounds[numbers], lengths)]
+        cuts = np.flatnonzero(is_cut)
+        coded = binaries(data, cuts).dictionary_encode()
+        numbers, uses = self._numbers_of(coded.dictionary), coded.indices.to_numpy()
+        starts, lengths = self._bounds[numbers], (self._bounds[numbers + 1] - self._bounds[numbers]).take(uses)
+        ids = self._ids.take(ranges(starts.take(uses), lengths))
         return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
+    def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
+        """The place of each distinct piece among those remembered, which new ones join."""
+        matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        numbers = np.full(len(pieces), -1)
+        numbers[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        self._remember(pieces.take(new))
+        return numbers
+
     def _remember(self, pieces: pa.Array) -> None:
         """Tokenize new pieces. Those that meet at a word end are chained, since each call has a cost."""
         data, bounds = bytes_of(pieces)
@@ -74,7 +80,7 @@ class TextEncoder:
         ids, _ = self._tokenize(binaries(data, bounds[is_break]).cast(pa.large_string()).to_pylist())
         id_ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + id_ends])
-        self._ids = np.concatenate([self._ids, ids])
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), np.concatenate([self._ids, ids])
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         each = [
@@ -91,11 +97,24 @@ class TextEncoder:
         self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
 
+class SharedEncoder:
+    """A tokenizer for tasks: executors need no copy of its file, and a Python worker keeps one encoder for all."""
+
+    def __init__(self, spark: SparkSession, tokenizer_file: str | None = None):
+        self._shared = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_file)})
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        held = self._shared.value
+        if "encoder" not in held:
+            held["encoder"] = TextEncoder(held["definition"])
+        return held["encoder"].encode(texts)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8 text, its end included, whether no byte-level token can cross it.
 
     That holds before white space that follows a visible character, and before punctuation that
-    follows a letter. Characters that are hard to judge from their last two bytes give no cut.
+    follows a letter. Characters that are hard to tell from their last two bytes give no cut.
     """
     before, after = data[:-1], data[1:]
     is_visible = (before > ord(" ")) & (before <= ord("~"))
