@@ -7,7 +7,7 @@ on what separates them. A text's features are the hashed byte n-grams of its wor
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -137,9 +137,12 @@ def keep_identified(
 ) -> DataFrame:
     """The documents, with all their columns, that are in one of the `languages` with at least this score.
 
-    By default every language of the model is wanted. The filter takes no shuffle.
+    By default every language of the model is wanted. A model that knows no language can then only
+    reject the texts without a letter. The filter takes no shuffle.
     """
     wanted = languages or [language for contest in model.languages for language in contest.entrants]
+    if not wanted:
+        return unique_documents(docs).where(F.col("text").rlike(_HAS_LETTER))
     found = _prediction(model)(F.expr("coalesce(string(text), '')"))
     return unique_documents(docs).where(found["lang_pred"].isin(*wanted) & (found["score"] >= min_score))
 

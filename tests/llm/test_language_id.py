@@ -22,8 +22,8 @@ SYLLABLES = {
 
 
 def speech(language, seed, words=60):
-    chooser = random.Random(f"{language}/{seed}")
-    return " ".join("".join(chooser.choices(SYLLABLES[language].split(), k=chooser.randint(1, 3))) for _ in range(words))
+    chooser, syllables = random.Random(f"{language}/{seed}"), SYLLABLES[language].split()
+    return " ".join("".join(chooser.choices(syllables, k=chooser.randint(1, 3))) for _ in range(words))
 
 
 def labelled(spark, rows):
@@ -85,3 +85,4 @@ def test_only_wanted_languages_are_kept(spark, model):
 def test_models_with_nothing_to_tell_apart(spark, rows, answer):
     model = fit_language_model(labelled(spark, rows))
     assert tuples(identify_languages(documents(spark, ["word"]), model)) == [(0, *answer)]
+    assert list(by_id(keep_identified(documents(spark, ["word", "12", None]), model))) == [0]
