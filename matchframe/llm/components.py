@@ -36,7 +36,7 @@ def _parents(edges: DataFrame, turn: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """The edges between parents. Each join renames one end and turns the edge round for the next."""
+    """The edges between parents. Each join renames one end and reverses the edge for the next."""
     for _ in range(2):
         renamed = join_salted(edges, parents.drop("count"), ["node"], counts=parents)
         edges = renamed.selectExpr("other AS node", "parent AS other")

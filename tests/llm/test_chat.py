@@ -52,9 +52,8 @@ def test_markers_inside_texts_and_roles_survive_a_round_trip(spark):
 
     turns = [(n // 4, n % 4, "assistant" if n % 2 else mischief(), mischief()) for n in range(600)]
     rendered = chat.format_conversations(chat.events_of_turns(table(spark, turns, TURNS)))
-    assert tuples(read_back(rendered)) == [
-        (n // 4, 0, [turn[2:] for turn in turns[n : n + 4]], [turns[n + 1][3], turns[n + 3][3]]) for n in range(0, 600, 4)
-    ]
+    said = [[turn[2:] for turn in turns[n : n + 4]] for n in range(0, 600, 4)]
+    assert tuples(read_back(rendered)) == [(n, 0, four, [four[1][1], four[3][1]]) for n, four in enumerate(said)]
 
 
 def test_a_crowded_conversation_is_rendered_in_bounded_parts(spark, as_if_huge):
@@ -67,7 +66,8 @@ def test_a_crowded_conversation_is_rendered_in_bounded_parts(spark, as_if_huge):
 
 def test_odd_turns(spark):
     long = "é" * 400_000
-    turns = [(1, None, "user", "last"), (1, 0, None, None), *[(1, 1, "assistant", "")] * 2, (None, 0, "assistant", long)]
+    turns = [(1, None, "user", "last"), (1, 0, None, None), (None, 0, "assistant", long)]
+    turns += [(1, 1, "assistant", "")] * 2
     odd = table(spark, turns, TURNS).selectExpr("*", "1 AS seq", "2 AS kind", "3 AS offset")
     assert tuples(read_back(chat.format_conversations(chat.events_of_turns(odd)))) == [
         (None, 0, [("assistant", long)], [long]),
@@ -88,4 +88,8 @@ def test_odd_events(spark):
         (1, 2, 10, "edit", None, "!", 99, 3),
     ]
     messages = chat.fold_events(log(spark, events).selectExpr("*", "1 AS event", "2 AS log"))
-    assert tuples(messages) == [(1, None, None, "", "no start"), (1, 1, 5, "user", "ab"), (1, 2, 8, "assistant", "back!")]
+    assert tuples(messages) == [
+        (1, None, None, "", "no start"),
+        (1, 1, 5, "user", "ab"),
+        (1, 2, 8, "assistant", "back!"),
+    ]

@@ -6,16 +6,18 @@ from matchframe.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_gr
 from tests.helpers import physical_plan, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents
 
-SKEWED = [["hot  text", "hot\ttext", "hot \r\ntext"][n % 9 // 3] if n % 3 == 0 else f"text {n % 200}" for n in range(900)]
+HOT = ["hot  text", "hot\ttext", "hot \r\ntext"]
+SKEWED = [HOT[n % 9 // 3] if n % 3 == 0 else f"text {n % 200}" for n in range(900)]
 
 
 def brute_force(texts):
     normal = {doc_id: re.sub("[ \t-\r]+", " ", text or "") for doc_id, text in texts.items()}
     groups = {text: [doc_id for doc_id in sorted(normal) if normal[doc_id] == text] for text in set(normal.values())}
-    return [
-        (doc_id, groups[text][0], len(groups[text]), groups[text][0] == doc_id, hashlib.sha256(text.encode()).hexdigest())
-        for doc_id, text in sorted(normal.items())
-    ]
+    return sorted(
+        (doc_id, ids[0], len(ids), ids[0] == doc_id, hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
 
 
 def test_groups_do_not_depend_on_the_number_of_counters(spark):

@@ -12,7 +12,7 @@ from matchframe.llm.automata import Automaton, infer_transitions
 from matchframe.llm.secret_scan import INFERRED, learn_formats, scan_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, table
 
-ORDINARY = "The internationalization of well-established counterrevolutionaries, or INTERNATIONALIZATION, took 12 years."
+ORDINARY = "The internationalization of well-established counterrevolutionaries, or INTERNATIONALIZATION in 12."
 
 
 def drawn(seed, alphabet, length):
@@ -80,5 +80,5 @@ def test_formats_can_be_learned_from_a_labelled_list(spark):
 
 
 def test_odd_rows(spark):
-    assert {n: row.spans for n, row in by_id(scan_secrets(odd_documents(spark))).items()} == dict.fromkeys(ODD_TEXTS, [])
+    assert dict(scan_secrets(odd_documents(spark)).collect()) == dict.fromkeys(ODD_TEXTS, [])
     assert scan_secrets(odd_documents(spark).limit(0)).count() == 0
