@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -15,6 +16,8 @@ _COMMIT_MARKER = "_COMMITTED"
 _NOTE = "_NOTE.json"
 _PATTERN_CHARACTERS = "*?[]{}"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -49,24 +52,42 @@ def output_folder(spark: SparkSession, requested: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new shared folder that is removed again when the application ends."""
+    """Make a new shared folder that is removed again when the enclosing `scratch_scope`, or the application, ends."""
     folder = output_folder(spark, None, "scratch")
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the `with` block when it ends. Store the block's results before then."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            _remove_scratch(spark, folder)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new shared folder that is removed again when the `with` block ends."""
+    """Make one scratch folder that is removed again when the `with` block ends."""
     folder = scratch_folder(spark)
     try:
         yield folder
     finally:
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _remove_scratch(spark, folder)
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from matchframe import settings
 from matchframe.functions.dates import instant
 from matchframe.functions.sql import quoted, string
 from matchframe.operators.columns import derive, flatten, union_sources
@@ -119,8 +118,9 @@ def infer_record_layout(responses: DataFrame) -> Layout:
     # The reader takes one record per line, and JSON allows line breaks only between its tokens.
     texts.where("startswith(text, '{')").selectExpr(r"regexp_replace(text, r'[\r\n]', ' ')").write.text(folder)
     # Keys that differ only in case are different fields.
-    with settings.overridden(spark, "spark.sql.caseSensitive", "true"):
-        return {field.name: _type_text(field.dataType) for field in spark.read.json(folder).schema} or _ID_ONLY
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return {field.name: _type_text(field.dataType) for field in exact.read.json(folder).schema} or _ID_ONLY
 
 
 def _type_text(data_type: DataType) -> str:

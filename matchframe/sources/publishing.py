@@ -8,6 +8,7 @@ from matchframe.operators.columns import aliased, derive, require_columns
 from matchframe.operators.grouping import latest_rows
 from matchframe.operators.running import number_rows
 from matchframe.schemas import INPUT_TABLES
+from matchframe.sources.folders import exists
 from matchframe.sources.tables import materialize, write_table
 
 # The columns by which jobs tell the order in which their rows arrived, the most significant first.
@@ -15,20 +16,21 @@ _LOAD_ORDER = ("row_index", "file_name", "line_no", "crawl_id", "page", "fetch_i
 
 
 def publish(rows: DataFrame, data_dir: str, table: str, source: str = "feed") -> DataFrame:
-    """Store the rows as one of a data folder's input tables, replacing an earlier one; return that table.
+    """Store the rows as an input table that the data folder does not have yet; return that table.
 
     Columns take the table's types, and others are left out. If the table needs a `row_no`, rows are
     numbered in their order of arrival, or else by id. If it needs a `source`, that is each row's
     file, or else the one given. Of team records by season, each team's latest is kept.
     """
-    layout = INPUT_TABLES[table]
+    layout, location = INPUT_TABLES[table], f"{data_dir}/{table}.parquet"
+    if exists(rows.sparkSession, location):
+        raise FileExistsError(f"{location} exists already, and input tables are never replaced")
     stand_ins = {
         "source": "file_name" if "file_name" in rows.columns else string(source),
         "abbreviation": "string(NULL)",
     }
     rows = derive(rows, {name: sql for name, sql in stand_ins.items() if name in layout and name not in rows.columns})
     require_columns(rows, [name for name in layout if name != "row_no"], f"A result to be stored as {table}")
-    # The result may be computed from the very table that it is about to replace.
     rows = materialize(rows)
     if table == "teams" and "season" in rows.columns:
         rows = latest_rows(rows, ["team_id"], ["season"])
@@ -37,7 +39,7 @@ def publish(rows: DataFrame, data_dir: str, table: str, source: str = "feed") ->
         rows = number_rows(derive(rows, {"_tiebreak": key_hash(rows.columns)}), [], [*order, "_tiebreak"], "row_no")
     types = dict(rows.dtypes)
     converted = {name: _converted(quoted(name), types[name], kind) for name, kind in layout.items()}
-    return write_table(rows.selectExpr(*aliased(converted)), f"{data_dir}/{table}.parquet")
+    return write_table(rows.selectExpr(*aliased(converted)), location)
 
 
 def _converted(value: str, given: str, wanted: str) -> str:

@@ -15,7 +15,7 @@ from matchframe.operators.grouping import latest_rows
 from matchframe.operators.joins import join_summary, look_up
 from matchframe.schemas import Layout, ddl
 from matchframe.sources import folders
-from matchframe.sources.tables import Store, materialize
+from matchframe.sources.tables import materialize
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -84,12 +84,12 @@ class VersionedTable:
         rows = self._merged(state, range(state.buckets))
         return rows.withColumnRenamed("_version", version_as) if version_as else rows.drop("_version")
 
-    def rows_for(self, wanted: DataFrame, version: int | None = None, store: Store = materialize) -> DataFrame:
+    def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that agree with a wanted row in the `bucket_by` columns. Other buckets are not opened."""
         state = self._state(version)
         if not state.live:
             return self.read(version)
-        keys = store(wanted.select(*self.bucket_by).distinct())
+        keys = materialize(wanted.select(*self.bucket_by).distinct())
         buckets = {bucket for (bucket,) in keys.selectExpr(self._bucket(state)).distinct().collect()}
         rows = self._merged(state, buckets).drop("_version")
         return look_up(rows, keys, self.bucket_by, "left_semi", store=lambda stored: stored, nulls_match=True)

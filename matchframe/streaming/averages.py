@@ -11,7 +11,7 @@ from matchframe.operators.scaling import STATISTICS
 from matchframe.schemas import AVERAGED, FEATURES, SCALED
 from matchframe.sources.folders import output_folder
 from matchframe.sources.pages import box_score_records
-from matchframe.sources.tables import scratch_tables, stream_table
+from matchframe.sources.tables import stream_table
 from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import update_table
 
@@ -72,8 +72,7 @@ def stream_prior_averages(spark: SparkSession, data_dir: str, output_dir: str |
     table = VersionedTable(spark, f"{output}/prior_averages", _PRIOR_AVERAGES | _OWN_PARTS, _MOMENT, bucket_by=_PLAYER)
 
     def apply_batch(lines: DataFrame, number: int) -> None:
-        with scratch_tables(spark) as store:
-            table.upsert(_revised_averages(lines, table.rows_for(lines, store=store)), number)
+        table.upsert(_revised_averages(lines, table.rows_for(lines)), number)
 
     box = typed_box_scores(stream_table(spark, data_dir, "box_scores"))
     arriving = box.selectExpr("player_id", "game_date AS as_of", *FEATURES).dropna(subset=list(_MOMENT))

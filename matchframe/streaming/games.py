@@ -8,7 +8,7 @@ from matchframe.operators.grouping import aggregate
 from matchframe.schemas import GAME_RECORD, SIDES, TYPED_GAME
 from matchframe.sources.folders import output_folder
 from matchframe.sources.pages import ARRIVAL, ARRIVAL_ORDER, flat_games, newest_records, read_records
-from matchframe.sources.tables import scratch_tables, stream_table
+from matchframe.sources.tables import stream_table
 from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import apply_once, update_table
 
@@ -52,14 +52,13 @@ def stream_team_records(spark: SparkSession, data_dir: str, output_dir: str | No
     def apply_batch(changed: DataFrame, number: int) -> None:
         apply_once(results, changed, number)
         new = results.changes(number)
-        with scratch_tables(spark) as store:
-            old = results.rows_for(new, number - 1, store)
-            taken_back = derive(season_records(old), {name: f"-{name}" for name in RECORD_COLUMNS})
-            differences = season_records(new).unionByName(taken_back)
-            so_far = records.rows_for(differences, store=store)
-            totals = {name: f"sum({name})" for name in RECORD_COLUMNS}
-            updated = aggregate(union_sources([so_far, differences]), _TEAM_SEASON, totals)
-            records.upsert(with_standing(updated), number)
+        old = results.rows_for(new, number - 1)
+        taken_back = derive(season_records(old), {name: f"-{name}" for name in RECORD_COLUMNS})
+        differences = season_records(new).unionByName(taken_back)
+        so_far = records.rows_for(differences)
+        totals = {name: f"sum({name})" for name in RECORD_COLUMNS}
+        updated = aggregate(union_sources([so_far, differences]), _TEAM_SEASON, totals)
+        records.upsert(with_standing(updated), number)
 
     arriving = _arriving_games(spark, data_dir).select(*ARRIVAL_ORDER, *_RESULT)
     return update_table(newest_records(arriving), records, output, apply_batch).where("team_games_played > 0")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.operators.crawls import crawl_progress, page_status
 from matchframe.sources.folders import output_folder
 from matchframe.sources.pages import bad_responses, box_score_records, parse_responses
-from matchframe.sources.tables import scratch_tables, stream_table
+from matchframe.sources.tables import stream_table
 from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import append_streams, apply_once, update_table
 
@@ -42,7 +42,6 @@ def stream_crawl_progress(spark: SparkSession, data_dir: str, output_dir: str |
 
     def apply_batch(changed: DataFrame, number: int) -> None:
         apply_once(pages, changed, number)
-        with scratch_tables(spark) as store:
-            progress.upsert(crawl_progress(pages.rows_for(pages.changes(number), store=store)), number)
+        progress.upsert(crawl_progress(pages.rows_for(pages.changes(number))), number)
 
     return update_table(status, progress, output, apply_batch)

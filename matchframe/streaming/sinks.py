@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from matchframe.sources.folders import scratch_scope
 from matchframe.sources.versioned import VersionedTable
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -63,7 +64,8 @@ def apply_once(
     replay after a stop is recognized.
     """
     if number > table.latest_version():
-        (apply_batch or table.upsert)(batch, number)
+        with scratch_scope(table.spark):
+            (apply_batch or table.upsert)(batch, number)
     else:
         # The stream's own state advances only by running the batch.
         batch.write.format("noop").mode("append").save()

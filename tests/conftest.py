@@ -41,6 +41,12 @@ def sample_dir():
     return _sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Tables of many leagues: about 300,000 box scores."""
+    return _sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Tables of one small league: about 3,000 box scores."""

@@ -7,6 +7,7 @@ import pytest
 from matchframe import cli
 from matchframe.catalog import JOBS
 from matchframe.schemas import INPUT_TABLES
+from matchframe.sources.publishing import publish
 from matchframe.sources.tables import read_table
 from tests.helpers import assert_matches_definition, assert_same_table, run_sql, tuples
 
@@ -60,3 +61,5 @@ def test_a_merged_table_can_be_published_as_an_input(spark, awkward_dir, tmp_pat
     published = read_table(spark, str(tmp_path), table)
     assert dict(published.dtypes) == INPUT_TABLES[table]
     assert tuples(published.select("row_no")) == [(number,) for number in range(JOBS[job](spark, awkward_dir).count())]
+    with pytest.raises(FileExistsError):
+        publish(published, str(tmp_path), table)

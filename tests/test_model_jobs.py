@@ -232,6 +232,17 @@ def test_the_stronger_roster_is_favoured_in_games_to_come(spark, tmp_path):
     assert games.predicted_visitor_score.to_numpy() == pytest.approx(80 + 10 * games.visitor_team_id, abs=2)
 
 
+def test_forecasts_of_scheduled_games_hold_up_against_a_later_crawl(spark, large_dir):
+    results = run_sql(large_dir, """
+        SELECT id AS game_id, home_team_score AS home, visitor_team_score AS visitor FROM game_records
+        WHERE status = 'Final' AND home + visitor IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) = 1""")
+    games = forecasts.predict_upcoming_games(spark, large_dir).toArrow().to_pandas().merge(results.to_pandas())
+    chances, home_won = games.home_win_probability.to_numpy(), games.home > games.visitor
+    assert len(games) > 300 and np.greater.outer(chances[home_won], chances[~home_won]).mean() >= 0.6
+    assert ((games.predicted_home_score - games.home) ** 2).mean() < 0.95 * games.home.var()
+
+
 @for_jobs(end_to_end.pages_to_predictions)
 def test_the_chain_predicts_well_and_a_restart_changes_nothing(spark, sample_dir, rows, output, tmp_path, monkeypatch):
     points = spark.read.parquet(str(output / "normalized/box_scores")).selectExpr("var_pop(pts)")
