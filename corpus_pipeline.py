@@ -13,8 +13,7 @@ from matchframe.llm.language_id import fit_language_model, keep_identified
 from matchframe.llm.line_dedup import without_similar_lines
 from matchframe.llm.packing import cut_pieces, place_pieces
 from matchframe.llm.simhash import drop_near_duplicates
-from matchframe.sources.folders import output_folder
-from matchframe.sources.tables import write_table
+from matchframe.sources.folders import output_folder, scratch_scope
 
 END_ID = 1
 
@@ -58,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take `documents` through all stages, storing each stage's result under its name.
+    """Take `documents` through all stages, storing each stage's result under its name in a new folder.
 
     Rows without an id, a text or a letter end in the first stage, and rows that share an id count
     once. Of repeated texts the first stays. Extra columns travel along until packing, and no rows
@@ -67,5 +66,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
