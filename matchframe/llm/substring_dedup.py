@@ -53,16 +53,20 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, shard_passages: int
     texts = texts_of(docs)
     with scratch_tables(docs.sparkSession) as store:
         spans = materialize(_merged(_repeats(texts, window, shard_passages, store)))
+    # Only documents that change are cut into words with their white space.
     marked = texts.join(spans, "doc_id", "left").selectExpr(
-        "doc_id", "text", "coalesce(spans, array()) AS spans", r"regexp_extract_all(text, r'\S+\s*', 0) AS words"
+        "doc_id",
+        "text",
+        "coalesce(spans, array()) AS spans",
+        r"IF(spans IS NULL, NULL, regexp_extract_all(text, r'\S++\s*+', 0)) AS words",
     )
-    gaps = """zip_with(array_prepend(spans.end, 0), array_append(spans.start, size(words)),
-        (start, end) -> slice(words, start + 1, end - start))"""
-    rest = rf"concat_ws('', regexp_extract(text, r'^\s*', 0), flatten({gaps}))"
+    kept = """flatten(zip_with(array_prepend(spans.end, 0), array_append(spans.start, size(words)),
+        (start, end) -> IF(start < end, sequence(start, end - 1), array())))"""
+    rest = rf"concat_ws('', regexp_extract(text, r'^\s*', 0), transform({kept}, place -> words[place]))"
     return marked.selectExpr(
         "doc_id",
-        f"IF(size(spans) = 0, text, {rest}) AS text",
-        "bigint(size(words)) AS n_words",
+        f"IF(words IS NULL, text, {rest}) AS text",
+        f"bigint(size(coalesce(words, {words_of('text')}))) AS n_words",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "spans",
     )
@@ -85,7 +89,7 @@ def _repeats(texts: DataFrame, window: int, shard_passages: int, store: Store) -
             f"pmod(xxhash64(anchor, {part}), {math.ceil(total / shard_passages)}) AS shard",
             f"count > {part_size} AS is_split",
         )
-        passages = routed if "text" in routed.columns else _with_text(routed, texts)
+        passages = routed if "text" in routed.columns else _with_text(routed, texts, store)
         searched = store(
             passages.groupBy("shard").applyInArrow(
                 lambda shard: _search_shard(shard, window), "doc_id long, start int, end int, text string"
@@ -129,33 +133,29 @@ def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return phrases, (lowest & _LOW_HALF).astype(np.int64)
 
 
-def _with_text(routed: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = aggregate(routed, ["doc_id"], {"places": "collect_list(struct(shard, is_split, start, end))"})
-    passages = """transform(places, place -> struct(
-        place.shard AS shard, place.is_split AS is_split, place.start AS start,
-        concat_ws(' ', slice(words, place.start + 1, place.end - place.start)) AS text))"""
-    with_words = texts.join(wanted, "doc_id").selectExpr("doc_id", "places", f"{words_of('text')} AS words")
-    return with_words.selectExpr("doc_id", f"inline({passages})")
+def _with_text(routed: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    wanted = store(aggregate(routed, ["doc_id"], {"places": "collect_list(struct(shard, is_split, start, end))"}))
+    return (
+        texts.join(wanted, "doc_id")
+        .selectExpr("doc_id", "places", f"{words_of('text')} AS words")
+        .selectExpr("doc_id", "words", "inline(places)")
+        .selectExpr("* EXCEPT (words, end)", "concat_ws(' ', slice(words, start + 1, end - start)) AS text")
+    )
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     """A shard's repeated intervals, without text, and the windows of split anchors that it saw first, with text."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    passages = pc.split_pattern(shard["text"].combine_chunks(), " ")
+    # Identical passages are indexed once, under a number that follows their first appearance.
+    distinct = shard["text"].combine_chunks().dictionary_encode()
+    numbers, passages = distinct.indices.to_numpy(), pc.split_pattern(distinct.dictionary, " ")
     words, lengths = passages.flatten(), pc.list_value_length(passages).to_numpy().astype(np.int64)
-    coded = words.dictionary_encode()
-    symbols, bounds, numbers = coded.indices.to_numpy(), bounds_of(lengths), np.arange(len(lengths))
-    index = FMIndex(symbols, lengths, len(coded.dictionary))
-
-    # One search from a passage's end settles all windows inside its match; the others get one each.
-    owners, starts = np.repeat(numbers, lengths - window + 1), ranges(bounds[:-1], lengths - window + 1)
-    repeated = starts >= (bounds[1:] - index.matching_statistics(symbols, bounds[1:], lengths, numbers))[owners]
-    rest = np.flatnonzero(~repeated)
-    limits = np.full(len(rest), window)
-    repeated[rest] = index.matching_statistics(symbols, starts[rest] + window, limits, owners[rest]) == window
+    places, windows = bounds_of(lengths)[numbers], lengths[numbers] - window + 1
+    owners, starts = np.repeat(np.arange(len(numbers)), windows), ranges(places, windows)
+    repeated = _repeated_windows(words, lengths, numbers, window)
 
     def intervals(firsts: np.ndarray, lasts: np.ndarray, texts: pa.Array) -> pa.Table:
-        shift = (shard["start"].to_numpy() - bounds[:-1])[owners[firsts]]
+        shift = (shard["start"].to_numpy() - places)[owners[firsts]]
         return pa.table({
             "doc_id": shard["doc_id"].take(owners[firsts]),
             "start": (starts[firsts] + shift).astype(np.int32),
@@ -175,6 +175,27 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     ]).combine_chunks()
 
 
+def _repeated_windows(words: pa.Array, lengths: np.ndarray, stream: np.ndarray, window: int) -> np.ndarray:
+    """For each window of a `stream` of passage numbers, whether a passage before it in the stream holds it."""
+    coded = words.dictionary_encode()
+    symbols = coded.indices.to_numpy()
+    index = FMIndex(symbols, lengths, len(coded.dictionary))
+
+    # A passage may match those with lower numbers, and on a later visit itself. Equal searches run once.
+    is_later_visit = stream <= np.append(-1, np.maximum.accumulate(stream)[:-1])
+    searches, search_of_visit = np.unique(2 * stream + is_later_visit, return_inverse=True)
+    sizes, ends, before = lengths[searches // 2], np.cumsum(lengths)[searches // 2], (searches + 1) // 2
+    windows = sizes - window + 1
+    owners, starts = np.repeat(np.arange(len(searches)), windows), ranges(ends - sizes, windows)
+
+    # One search from a passage's end settles all windows inside its match; the others get one each.
+    repeated = starts >= (ends - index.matching_statistics(symbols, ends, sizes, before))[owners]
+    rest = np.flatnonzero(~repeated)
+    limits = np.full(len(rest), window)
+    repeated[rest] = index.matching_statistics(symbols, starts[rest] + window, limits, before[owners[rest]]) == window
+    return repeated[ranges(bounds_of(windows)[search_of_visit], windows[search_of_visit])]
+
+
 def _merged(repeats: DataFrame) -> DataFrame:
     """Per document, its `spans` in order, with those that touch or overlap joined."""
     openers = "filter(runs, (run, i) -> i = 0 OR run.start > get(runs, i - 1).end)"
