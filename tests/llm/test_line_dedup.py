@@ -47,7 +47,12 @@ def test_a_removed_line_still_removes_later_ones_and_the_threshold_is_inclusive(
 
 def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge, monkeypatch):
     verify, verified = line_dedup._verified, []
-    monkeypatch.setattr(line_dedup, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
     texts = {n: f"{prose(0, 20 + n % 3)} own{n}\n{prose(1, 8)}\n{prose(2, 6)} {prose(n + 10, 3)}" for n in range(1500)}
     rows = by_id(remove_similar_lines(documents(spark, texts)))
     assert [rows[n].removed_lines for n in range(1500)] == [[]] + [[0, 1]] * 1499
