@@ -99,7 +99,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3,
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Give every document's text without the lines that nearly repeat an earlier line, and list those."""
-    return remove_similar_lines(read_documents(spark, data_dir), threshold)
+    return remove_similar_lines(read_documents(spark, data_dir), threshold, use_numpy=True)
 
 
 JOBS = {

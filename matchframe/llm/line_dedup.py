@@ -13,70 +13,68 @@ word in their prefix are then held against one likely partner alone, and those t
 """
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.llm.corpus import spaced, texts_of, unique_documents, whole_rows, words_of
+from matchframe.llm.corpus import texts_of, unique_documents, whole_rows, words_of
+from matchframe.llm.line_sets import (
+    LEVEL_SHIFT,
+    LEVELS_PER_DOUBLING,
+    Jaccard,
+    lines_of,
+    summaries_by_built_ins,
+    summaries_by_numpy,
+)
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_salted, look_up, narrow_down
 from matchframe.sources.tables import Store, materialize, scratch_tables
 
-# Words are counted in this many hash buckets, so the table of rarities is 1 MiB for any corpus.
-_BUCKETS = 1 << 20
-_BUCKETS_PER_PAGE = 1 << 12
-_BUCKET_OF_WORD = f"hash(word) & {_BUCKETS - 1}"
-# A token is 56 bits of a word's hash below its level, which rises by this much when its count doubles.
-_LEVELS_PER_DOUBLING = 2
-_LEVEL_SHIFT = 56
 # Prefixes are joined on this many leading bits of a token.
 _KEY_BITS = 40
-# A word is common from this count on, or from this multiple of the mean bucket if that is more.
-_COMMON_COUNT = 128
-_COMMON_MULTIPLE = 4
 # A common word is crowded from this many lines of one size on.
 _CROWD = 8
-# For every so many words, a line's prefix gets one more word, and must share one more.
-_WORDS_PER_EXTRA = 64
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, use_numpy: bool = False) -> DataFrame:
     """Per document: `doc_id`, what is left of its `text`, `n_lines`, `n_removed` and the `removed_lines`.
 
     Lines end at line feeds and are numbered from 0; words are runs of characters other than ASCII
     white space. A line goes if the Jaccard similarity of its set of words with that of any earlier
     line is at least `threshold`. Earlier means a smaller id, or further up in the same document,
-    whether or not that line stays. Lines without words always stay.
+    whether or not that line stays. Lines without words always stay. By default only built-in
+    functions run; `use_numpy` gives the same result with less processor time.
 
     Null text is one empty line. Rows without an id are left out, and rows that share an id count
     once. Other columns are ignored, and no rows give no rows.
     """
-    return _rewritten(texts_of(docs), threshold).selectExpr(
+    return _rewritten(texts_of(docs), threshold, use_numpy).selectExpr(
         "doc_id", "text", "bigint(size(lines)) AS n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines"
     )
 
 
-def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def without_similar_lines(docs: DataFrame, threshold: float = 0.8, use_numpy: bool = False) -> DataFrame:
     """The documents with all their columns and the text that `remove_similar_lines` leaves.
 
     A document that loses its last word is dropped; one that never had a word stays as it is.
     """
     text = F.expr("IF(size(removed_lines) > 0, text, row.text)")
-    rewritten = _rewritten(unique_documents(docs), threshold).where("kept IS NOT NULL OR NOT had_words")
+    rewritten = _rewritten(unique_documents(docs), threshold, use_numpy).where("kept IS NOT NULL OR NOT had_words")
     return rewritten.select(*((text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
-def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
+def _rewritten(docs: DataFrame, threshold: float, use_numpy: bool) -> DataFrame:
     """Each unique document's `row` and `lines`, the line numbers `kept` and removed, and its new `text`."""
     if not 0.01 <= threshold <= 1:
         raise ValueError("threshold must be between 0.01 and 1")
-    jaccard = _Jaccard(*Fraction(threshold).limit_denominator().as_integer_ratio())
+    jaccard = Jaccard(*Fraction(threshold).limit_denominator().as_integer_ratio())
     rows, original = whole_rows(docs), "coalesce(string(row.text), '')"
     with scratch_tables(docs.sparkSession) as store:
-        survivors = _surviving_lines(rows.selectExpr("doc_id", f"{original} AS text"), jaccard, store)
+        texts = rows.selectExpr("bigint(doc_id) AS doc_id", f"{original} AS text")
+        survivors = _surviving_lines(texts, jaccard, use_numpy, store)
         kept = materialize(aggregate(survivors, ["doc_id"], {"kept": "collect_list(line_no)"}))
     numbers = "sequence(0, size(lines) - 1)"
     with_words = rf"filter({numbers}, number -> lines[number] RLIKE r'\S')"
@@ -89,47 +87,12 @@ def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _lines_of(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
-
-
-@dataclass(frozen=True)
-class _Jaccard:
-    """The bounds that follow from a similarity of at least `top / bottom`, as exact integer expressions."""
-
-    top: int
-    bottom: int
-
-    def probing_prefix(self, size: str) -> str:
-        """How many of its rarest words a line needs to meet every similar line."""
-        return f"int({self.bottom - self.top}L * {size} DIV {self.bottom} + {_shared_words(size)})"
-
-    def indexed_prefix(self, size: str) -> str:
-        """How many it needs to meet every similar line that is at least as large."""
-        return f"int({self.bottom - self.top}L * {size} DIV {self.bottom + self.top} + {_shared_words(size)})"
-
-    def is_reached_by(self, overlap: str, sizes: str) -> str:
-        """Whether two sets of `sizes` words together are similar if they have `overlap` in common."""
-        return f"{self.top + self.bottom}L * ({overlap}) >= {self.top}L * ({sizes})"
-
-    def bitmaps_allow(self, one: str, other: str, sizes: str) -> str:
-        """Each differing bit stands for at least one word that only one of the lines has."""
-        return f"{self.bottom + self.top}L * bit_count({one} ^ {other}) <= {self.bottom - self.top}L * ({sizes})"
-
-
-def _shared_words(size: str) -> str:
-    return f"(1 + {size} DIV {_WORDS_PER_EXTRA})"
-
-
-def _surviving_lines(texts: DataFrame, jaccard: _Jaccard, store: Store) -> DataFrame:
+def _surviving_lines(texts: DataFrame, jaccard: Jaccard, use_numpy: bool, store: Store) -> DataFrame:
     """`doc_id` and `line_no` of the lines with words that are similar to no earlier line."""
-    words = texts.selectExpr(f"explode(split({spaced('text')}, ' ')) AS word").where("word != ''")
-    with settings.overridden(texts.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
-        counts = store(words.groupBy(F.expr(f"{_BUCKET_OF_WORD} AS bucket")).count())
-    mean_count = (counts.agg(F.sum("count")).first()[0] or 0) / _BUCKETS
-    common_level = int(_LEVELS_PER_DOUBLING * math.log2(max(_COMMON_COUNT, _COMMON_MULTIPLE * mean_count)))
-
-    lines = store(_distinct_lines(texts, _levels(counts), jaccard))
+    summarize = summaries_by_numpy if use_numpy else partial(summaries_by_built_ins, store=store)
+    summaries, common_level = summarize(texts, jaccard)
+    first = {"line": "min(struct(doc_id, line_no, size, bitmap, prefix))"}
+    lines = store(aggregate(summaries, ["digest"], first).select("line.*"))
     settled = store(_verified(store(_pairs_with_leaders(lines, common_level, jaccard, store)), texts, jaccard, store))
     marked = look_up(lines, settled.selectExpr("*", "true AS settled"), ["doc_id", "line_no"], "left", store)
     marked = marked.fillna(False, ["settled"])
@@ -137,41 +100,7 @@ def _surviving_lines(texts: DataFrame, jaccard: _Jaccard, store: Store) -> DataF
     return lines.select("doc_id", "line_no").join(settled.union(similar), ["doc_id", "line_no"], "left_anti")
 
 
-def _levels(counts: DataFrame) -> Column:
-    """One array with the level of every bucket. Empty buckets, which no word looks up, repeat the next one."""
-    page_ends = counts.sparkSession.range(_BUCKETS_PER_PAGE - 1, _BUCKETS, _BUCKETS_PER_PAGE, 1)
-    entries = counts.union(page_ends.selectExpr("int(id)", "1L")).selectExpr(
-        f"bucket DIV {_BUCKETS_PER_PAGE} AS page",
-        f"(bucket % {_BUCKETS_PER_PAGE} + 1) * 128 + 127 - int({_LEVELS_PER_DOUBLING} * log2(count)) AS entry",
-    )
-    filled = """flatten(transform(entries, (entry, i) ->
-        array_repeat(tinyint(127 - entry % 128), int(entry DIV 128 - coalesce(get(entries, i - 1), 0) DIV 128))))"""
-    pages = aggregate(entries, ["page"], {"entries": "sort_array(collect_list(entry))"})
-    whole = "flatten(sort_array(collect_list(struct(page, levels))).levels)"
-    return pages.selectExpr("page", f"{filled} AS levels").selectExpr(whole).scalar()
-
-
-def _distinct_lines(texts: DataFrame, levels: Column, jaccard: _Jaccard) -> DataFrame:
-    """The first of all identical lines, with the `size` of its set of words, its `bitmap` and its `prefix`."""
-    # Spark sorts numbers much faster if it knows that none is null.
-    level = f"shiftleft(coalesce(get(levels, {_BUCKET_OF_WORD}), 0L), {_LEVEL_SHIFT})"
-    tokens = f"transform({words_of('line')}, word -> {level} | xxhash64(word) & {2**_LEVEL_SHIFT - 1})"
-    ordered = (
-        _lines_of(texts)
-        .where(r"line RLIKE r'\S'")
-        .withColumn("levels", levels)
-        .selectExpr("* EXCEPT (levels)", f"sort_array(array_distinct({tokens})) AS tokens")
-    )
-    summaries = ordered.selectExpr(
-        "substring(unhex(sha2(line, 256)), 1, 16) AS digest",
-        f"""struct(doc_id, line_no, size(tokens) AS size,
-            aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS bitmap,
-            slice(tokens, 1, {jaccard.probing_prefix('size(tokens)')}) AS prefix) AS line""",
-    )
-    return aggregate(summaries, ["digest"], {"line": "min(line)"}).select("line.*")
-
-
-def _pairs_with_leaders(lines: DataFrame, common_level: int, jaccard: _Jaccard, store: Store) -> DataFrame:
+def _pairs_with_leaders(lines: DataFrame, common_level: int, jaccard: Jaccard, store: Store) -> DataFrame:
     """Pair each line that has a crowded word in its prefix with the one earlier leader whose bitmap is nearest.
 
     A word is crowded if many lines of one size have it in their prefix. Its leaders are the first
@@ -180,7 +109,7 @@ def _pairs_with_leaders(lines: DataFrame, common_level: int, jaccard: _Jaccard,
 
     def common_entries(length: str) -> DataFrame:
         entries = lines.selectExpr("*", f"explode(slice(prefix, 1, {length})) AS token")
-        return entries.where(f"token >= {common_level << _LEVEL_SHIFT}").drop("prefix")
+        return entries.where(f"token >= {common_level << LEVEL_SHIFT}").drop("prefix")
 
     first = {"leader": "min(struct(doc_id, line_no, size, bitmap))", "lines": "count(*)"}
     clubs = aggregate(common_entries(jaccard.indexed_prefix("size")), ["token", "size"], first)
@@ -196,7 +125,7 @@ def _pairs_with_leaders(lines: DataFrame, common_level: int, jaccard: _Jaccard,
     return aggregate(led, ["later"], {"best": f"min({nearest})"}).dropna().select("best.earlier", "later")
 
 
-def _candidate_pairs(lines: DataFrame, common_level: int, jaccard: _Jaccard) -> DataFrame:
+def _candidate_pairs(lines: DataFrame, common_level: int, jaccard: Jaccard) -> DataFrame:
     """The pairs of an `earlier` and a `later`, unsettled line that pass all filters."""
     probes = _prefix_entries(lines, jaccard.probing_prefix("size"), common_level)
     index = _prefix_entries(lines, jaccard.indexed_prefix("size"), common_level)
@@ -205,7 +134,7 @@ def _candidate_pairs(lines: DataFrame, common_level: int, jaccard: _Jaccard) ->
     large = _in_cells(probes, "side", "(IF(is_common AND settled, side, 0) + band) * side + copy").alias("large")
     small = _in_cells(index, "IF(is_common AND NOT settled, 2, 1) * side", "copy * side + band").alias("small")
 
-    sizes, shared = "large.size + small.size", _shared_words("small.size")
+    sizes, shared = "large.size + small.size", jaccard.shared_words("small.size")
     small_is_earlier = "IF(small.doc_id = large.doc_id, small.line_no < large.line_no, small.doc_id < large.doc_id)"
     most_overlap = f"least(large.size - large.position, small.size - small.position) + {shared} - 1"
     filters = [
@@ -228,9 +157,9 @@ def _candidate_pairs(lines: DataFrame, common_level: int, jaccard: _Jaccard) ->
 def _prefix_entries(lines: DataFrame, length: str, common_level: int) -> DataFrame:
     """One row per prefix word, with the `side` of the word's grid and the line's `band` in it."""
     longest_side = math.isqrt(4 * settings.parallelism(lines.sparkSession))
-    level = f"shiftright(token, {_LEVEL_SHIFT})"
+    level = f"shiftright(token, {LEVEL_SHIFT})"
     # The side doubles for every eightfold count.
-    doublings = f"int(greatest({level} - {common_level}, 0) DIV {3 * _LEVELS_PER_DOUBLING})"
+    doublings = f"int(greatest({level} - {common_level}, 0) DIV {3 * LEVELS_PER_DOUBLING})"
     entries = lines.selectExpr("* EXCEPT (prefix)", f"posexplode(slice(prefix, 1, {length})) AS (position, token)")
     return entries.selectExpr(
         "*",
@@ -241,19 +170,20 @@ def _prefix_entries(lines: DataFrame, length: str, common_level: int) -> DataFra
 
 
 def _in_cells(entries: DataFrame, copies: str, cell: str) -> DataFrame:
-    copied = entries.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
+    copied = entries.selectExpr("*", f"explode(IF(is_common, sequence(0, {copies} - 1), array(0))) AS copy")
     key = f"shiftright(token, {64 - _KEY_BITS}) + shiftleft(bigint({cell}), {_KEY_BITS}) AS cell"
     return copied.selectExpr(key, "doc_id", "line_no", "size", "bitmap", "settled", "position")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, jaccard: _Jaccard, store: Store) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """`doc_id` and `line_no` of the later lines of those pairs whose words really are similar."""
     places = store(pairs.selectExpr("inline(array(earlier, later))").groupBy("doc_id", "line_no").count())
-    wanted = store(_lines_of(narrow_down(texts, places, ["doc_id"], store)).join(places, ["doc_id", "line_no"]))
-    earlier = wanted.selectExpr("struct(doc_id, line_no) AS earlier", "line AS earlier_line", "count")
+    lines = lines_of(narrow_down(texts, places, ["doc_id"], store)).join(places, ["doc_id", "line_no"])
+    words = lines.selectExpr("* EXCEPT (line)", f"array_distinct({words_of('line')}) AS words")
+    sets = store(words.selectExpr("* EXCEPT (words)", "size(words) AS size", "concat_ws(' ', words) AS members"))
+    earlier = sets.selectExpr("struct(doc_id, line_no) AS earlier", "struct(size, members) AS partner", "count")
     partners = join_salted(pairs, earlier.drop("count"), ["earlier"], counts=earlier)
-    own, other = words_of("line"), words_of("earlier_line")
-    overlap, union = (f"size(array_{operation}({own}, {other}))" for operation in ("intersect", "union"))
-    is_similar = f"struct(doc_id, line_no) = later AND {jaccard.bottom}L * {overlap} >= {jaccard.top}L * {union}"
+    overlap = "size(array_intersect(split(members, ' '), split(partner.members, ' ')))"
+    is_similar = f"struct(doc_id, line_no) = later AND {jaccard.is_reached_by(overlap, 'size + partner.size')}"
     # A semi-join stops at a line's first match.
-    return wanted.join(partners, F.expr(is_similar), "left_semi").select("doc_id", "line_no")
+    return sets.join(partners, F.expr(is_similar), "left_semi").select("doc_id", "line_no")

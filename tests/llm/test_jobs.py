@@ -10,6 +10,8 @@ import pytest
 from matchframe import cli
 from matchframe.definitions import sql_definition
 from matchframe.llm import jobs
+from matchframe.llm.corpus import read_documents
+from matchframe.llm.line_dedup import without_similar_lines
 from tests.helpers import assert_same_table, plans_run, tuples
 from tests.llm import test_secret_scan, test_simhash
 from tests.llm.corpora import by_id
@@ -37,7 +39,21 @@ def test_a_job_equals_its_sql_definition(spark, sample_dir, job):
         result = job(spark, sample_dir).toArrow()
     assert_same_table(result, query(sample_dir, sql_definition(job)))
     assert not re.search("CartesianProduct|NestedLoopJoin", "".join(plans))
-    assert bool(re.search("EvalPython|InArrow|InPandas", "".join(plans))) == (job is jobs.repeated_spans)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.exact_duplicates,
+        jobs.benchmark_contamination,
+        jobs.formatted_conversations,
+        lambda spark, data_dir: without_similar_lines(read_documents(spark, data_dir)),
+    ],
+)
+def test_operators_of_built_in_functions_start_no_python_worker(spark, tiny_dir, job):
+    with plans_run(spark) as plans:
+        job(spark, tiny_dir).collect()
+    assert not re.search("EvalPython|InArrow|InPandas|ExistingRDD", "".join(plans))
 
 
 def test_held_out_languages_are_right(spark, sample_dir):

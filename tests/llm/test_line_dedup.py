@@ -8,6 +8,8 @@ from matchframe.llm.line_dedup import remove_similar_lines, without_similar_line
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose, words
 
+in_both_forms = pytest.mark.parametrize("use_numpy", [False, True])
+
 
 def brute_force(texts, threshold="0.8"):
     (top, bottom), earlier, rows = Fraction(threshold).as_integer_ratio(), [], []
@@ -23,8 +25,9 @@ def brute_force(texts, threshold="0.8"):
     return rows
 
 
+@in_both_forms
 @pytest.mark.parametrize("threshold", ["0.8", "0.5", "1"])
-def test_lines_of_all_sizes_around_the_threshold(spark, threshold):
+def test_lines_of_all_sizes_around_the_threshold(spark, threshold, use_numpy):
     chooser = random.Random(threshold)
     sizes = [1, 2, 4, 5, 9, 10, 30, 63, 64, 70, 130, 300]
     sources = [words(chooser.random(), size, vocabulary) for size in sizes for vocabulary in (8, 400, 10**6)]
@@ -36,7 +39,7 @@ def test_lines_of_all_sizes_around_the_threshold(spark, threshold):
         return " ".join(chooser.sample(line, len(line)))
 
     texts = {chooser.randrange(10**9): "\n".join(variant() for _ in range(6)) for _ in range(200)}
-    result = remove_similar_lines(documents(spark, texts), float(threshold))
+    result = remove_similar_lines(documents(spark, texts), float(threshold), use_numpy)
     assert tuples(result) == brute_force(texts, threshold)
 
 
@@ -59,9 +62,11 @@ def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge,
     assert sum(verified) < 3 * 1500
 
 
-def test_odd_rows(spark):
-    assert tuples(remove_similar_lines(odd_documents(spark))) == brute_force(ODD_TEXTS)
-    assert remove_similar_lines(odd_documents(spark).limit(0)).count() == 0
+@in_both_forms
+def test_odd_rows(spark, use_numpy):
+    docs = odd_documents(spark)
+    assert tuples(remove_similar_lines(docs, use_numpy=use_numpy)) == brute_force(ODD_TEXTS)
+    assert remove_similar_lines(docs.limit(0), use_numpy=use_numpy).count() == 0
 
 
 def test_only_documents_that_lose_their_last_word_are_dropped(spark):
