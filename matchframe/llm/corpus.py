@@ -50,9 +50,9 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return whole_rows(unique_documents(docs)).join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
-def words_of(text: str, lower: bool = False) -> str:
-    """The expression for a column's runs of characters other than ASCII white space, perhaps with `ascii_lower`."""
-    return f"array_remove(split({ascii_lower(spaced(text)) if lower else spaced(text)}, ' '), '')"
+def words_of(text: str) -> str:
+    """The expression for a column's runs of characters other than ASCII white space."""
+    return f"array_remove(split({spaced(text)}, ' '), '')"
 
 
 def spaced(text: str) -> str:
@@ -76,7 +76,7 @@ def sample_per_label(rows: DataFrame, label: str, keys: Sequence[str], size: int
     chance = f"shiftrightunsigned({key_hash(keys)}, 11) / {2**53}D"
     in_label = f"PARTITION BY {quoted(label)} ORDER BY {chance}, {listed(keys)}"
     return (
-        counted.where(f"{chance} * _rows < {2 * size}")
+        counted.where(f"{chance} * _rows < {2 * max(size, 16)}")
         .selectExpr("* EXCEPT (_rows)", f"row_number() OVER ({in_label}) AS draw")
         .where(f"draw <= {size}")
     )

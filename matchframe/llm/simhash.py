@@ -14,22 +14,26 @@ serves as the variant's hub, which joins the same groups as all pairs would.
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from matchframe.llm.arrays import in_portions
 from matchframe.llm.components import connected_components
-from matchframe.llm.corpus import keep_documents, texts_of, words_of
+from matchframe.llm.corpus import keep_documents, texts_of
 from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_salted
 from matchframe.sources.tables import Store, materialize, scratch_tables
 
 _BITS = 64
-_PORTION_SHINGLES = 1 << 15
+_SEED = 42
+_BITS_OF_BYTE = np.arange(256) >> np.arange(8)[:, None] & 1
+_PORTION_BYTES = 1 << 17
 _PORTION_ROWS = 64
 _VARIANTS_PER_TASK = 1_000_000
 # Variants are shuffled in waves, by their lowest bits, so that only a part of them is on disk at any time.
@@ -71,28 +75,30 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
-    members = ", ".join(f"get(words, start + {offset})" for offset in range(shingle_words))
-    shingle = f"concat_ws(' ', {members})"
-    starts = f"IF(size(words) > 0, sequence(0, greatest(size(words) - {shingle_words}, 0)), array())"
-    return (
-        texts_of(docs)
-        .selectExpr("doc_id", f"{words_of('text', lower=True)} AS words")
-        .selectExpr("doc_id", f"transform({starts}, start -> xxhash64({shingle})) AS codes")
-        .mapInArrow(_majority_bits, "doc_id long, fingerprint long")
-    )
-
-
-def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return texts_of(docs).mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long")
+
+
+def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, ["text"], _PORTION_BYTES, _PORTION_ROWS):
+        codes = [_shingle_hashes(text, shingle_words) for text in batch["text"].cast(pa.large_binary()).to_pylist()]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": _majority_bits(codes)})
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    # On bytes, both the lowering and the splitting know only ASCII.
+    words = text.lower().split()
+    shingles = zip(*(words[offset:] for offset in range(min(shingle_words, len(words)))))
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+
+
+def _majority_bits(codes: list[np.ndarray]) -> np.ndarray:
     """Count each document's hashes by the value of each of their bytes, and from that by bit."""
-    bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0, bitorder="little").astype(np.int64)
-    for batch in in_portions(batches, ["codes"], _PORTION_SHINGLES, _PORTION_ROWS):
-        shingles = pc.list_value_length(batch["codes"]).to_numpy()
-        code_bytes = batch["codes"].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        tallies = np.repeat(256 * np.arange(8 * batch.num_rows).reshape(-1, 8), shingles, axis=0) + code_bytes
-        by_value = np.bincount(tallies.ravel(), minlength=256 * 8 * batch.num_rows).reshape(-1, 256)
-        ayes = np.einsum("rv,bv->rb", by_value, bits_of_byte).reshape(-1, _BITS)
-        prints = np.packbits(2 * ayes > shingles[:, None], axis=1, bitorder="little")
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints.view("<i8").ravel()})
+    shingles = np.array([len(of_document) for of_document in codes])
+    code_bytes = np.concatenate(codes).view(np.uint8).reshape(-1, 8)
+    tallies = np.repeat(256 * np.arange(8 * len(codes)).reshape(-1, 8), shingles, axis=0) + code_bytes
+    by_value = np.bincount(tallies.ravel(), minlength=256 * 8 * len(codes)).reshape(-1, 256)
+    ayes = np.einsum("rv,bv->rb", by_value, _BITS_OF_BYTE).reshape(-1, _BITS)
+    return np.packbits(2 * ayes > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, store: Store) -> DataFrame:

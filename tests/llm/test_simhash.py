@@ -4,7 +4,7 @@ import pytest
 import xxhash
 
 from matchframe.llm.components import connected_components
-from matchframe.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from matchframe.llm.simhash import drop_near_duplicates, fingerprint_links, fingerprints, near_duplicate_groups
 from matchframe.sources.tables import materialize
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose, table
@@ -40,6 +40,12 @@ def brute_force(texts):
     return [(doc_id, prints[doc_id], groups[doc_id]) for doc_id in sorted(texts)]
 
 
+def test_a_lone_shingle_has_the_hash_that_spark_gives_it(spark):
+    docs = documents(spark, ["Ärger IM\tHaus", "one"])
+    expected = spark.sql("SELECT xxhash64('Ärger im haus'), xxhash64('one')").first()
+    assert tuples(fingerprints(docs)) == list(enumerate(expected))
+
+
 def test_copies_and_near_copies_are_grouped(spark, as_if_huge):
     near = [f"{prose(n % 3, 400)} {prose(n + 10, n % 5)}" for n in range(90)]
     texts = dict(enumerate([*near, "One", "one", "one two", "ONE\ttwo", "É", "é", "a b c d", *[prose(7, 9)] * 50]))
