@@ -11,6 +11,8 @@ from matchframe.operators.columns import require_columns
 from matchframe.operators.joins import look_up
 from matchframe.sources.tables import Store
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -45,6 +47,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return unique_documents(docs).selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The rows unchanged, once their session is set to hand Python a few megabytes at a time, unless told otherwise.
+
+    By default Spark sends 10,000 documents at once, and both sides keep several copies of them.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES, "3m")
+    return texts
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The `unique_documents` whose `doc_id` is in `kept`, with their columns unchanged."""
     return whole_rows(unique_documents(docs)).join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")

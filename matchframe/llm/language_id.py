@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe.llm.arrays import bytes_of, in_portions
-from matchframe.llm.corpus import sample_per_label, texts_of, unique_documents
+from matchframe.llm.corpus import in_small_batches, sample_per_label, texts_of, unique_documents
 from matchframe.llm.svm import fit_linear_svm
 from matchframe.operators.columns import require_columns
 from matchframe.sources.tables import scratch_tables, small_table
@@ -129,7 +129,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `UNDETERMINED` with score 0. An exact tie goes to the first name. Rows without an id are left
     out, and rows that share an id count once. Other columns are ignored, and no rows give no rows.
     """
-    return texts_of(docs).select("doc_id", _prediction(model)("text").alias("found")).select("doc_id", "found.*")
+    found = _prediction(model)("text").alias("found")
+    return in_small_batches(texts_of(docs)).select("doc_id", found).select("doc_id", "found.*")
 
 
 def keep_identified(
@@ -144,7 +145,8 @@ def keep_identified(
     if not wanted:
         return unique_documents(docs).where(F.col("text").rlike(_HAS_LETTER))
     found = _prediction(model)(F.expr("coalesce(string(text), '')"))
-    return unique_documents(docs).where(found["lang_pred"].isin(*wanted) & (found["score"] >= min_score))
+    is_wanted = found["lang_pred"].isin(*wanted) & (found["score"] >= min_score)
+    return in_small_batches(unique_documents(docs)).where(is_wanted)
 
 
 def features_of(texts: pa.Array) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from matchframe.functions.sql import quoted
 from matchframe.llm.arrays import binaries, bounds_of, in_portions
-from matchframe.llm.corpus import unique_documents
+from matchframe.llm.corpus import in_small_batches, unique_documents
 from matchframe.llm.tokens import PORTION_BYTES, SharedEncoder
 from matchframe.operators.grouping import aggregate
 from matchframe.sources.tables import materialize
@@ -74,7 +74,7 @@ def cut_pieces(
         "bigint(doc_id) AS doc_id", f"{prompt} AS prompt", "coalesce(string(text), '') AS text"
     )
     encoder = SharedEncoder(docs.sparkSession, tokenizer_file)
-    return examples.mapInArrow(partial(_cut, encoder, end_id, limits), _PIECES)
+    return in_small_batches(examples).mapInArrow(partial(_cut, encoder, end_id, limits), _PIECES)
 
 
 def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = 4096) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from matchframe.llm.arrays import bytes_of, in_portions
 from matchframe.llm.automata import END, Automaton, infer_transitions
-from matchframe.llm.corpus import sample_per_label, texts_of
+from matchframe.llm.corpus import in_small_batches, sample_per_label, texts_of
 from matchframe.operators.columns import require_columns
 from matchframe.operators.grouping import aggregate
 from matchframe.sources.tables import scratch_tables
@@ -84,12 +84,13 @@ def scan_secrets(docs: DataFrame, formats: Formats | None = None, min_bits: floa
     """
     formats = formats or learn_formats(pattern_credentials(docs), docs)
     spans = "array<struct<kind string, start long, end long, format string, bits double>>"
-    return texts_of(docs).mapInArrow(partial(_scan, formats, min_bits), f"doc_id long, spans {spans}")
+    texts = in_small_batches(texts_of(docs))
+    return texts.mapInArrow(partial(_scan, formats, min_bits), f"doc_id long, spans {spans}")
 
 
 def pattern_credentials(docs: DataFrame) -> DataFrame:
     """The `kind` and `value` of everything that the fixed patterns find."""
-    return texts_of(docs).mapInArrow(_credentials, "kind string, value string")
+    return in_small_batches(texts_of(docs)).mapInArrow(_credentials, "kind string, value string")
 
 
 def learn_formats(credentials: DataFrame, docs: DataFrame, examples_per_kind: int = 1000) -> Formats:
@@ -121,7 +122,7 @@ def _infer(examples: pa.Table) -> pa.Table:
 def _ordinary_text(docs: DataFrame) -> Automaton:
     """The automaton whose state is the class of the last character. Every step counts once more than seen."""
     symbols = [END, *_CLASSES]
-    steps = texts_of(docs).mapInArrow(_class_steps, "step long, count long")
+    steps = in_small_batches(texts_of(docs)).mapInArrow(_class_steps, "step long, count long")
     seen = dict(aggregate(steps, ["step"], {"count": "sum(count)"}).collect())
     return Automaton(
         (state, symbol, target, 1 + seen.get(state * len(symbols) + target, 0))

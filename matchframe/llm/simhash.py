@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from matchframe.llm.arrays import in_portions
 from matchframe.llm.components import connected_components
-from matchframe.llm.corpus import keep_documents, texts_of
+from matchframe.llm.corpus import in_small_batches, keep_documents, texts_of
 from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_salted
@@ -75,7 +75,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
-    return texts_of(docs).mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long")
+    texts = in_small_batches(texts_of(docs))
+    return texts.mapInArrow(partial(_fingerprints, shingle_words), "doc_id long, fingerprint long")
 
 
 def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

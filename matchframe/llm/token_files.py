@@ -3,8 +3,8 @@
 A folder of token files holds two tables and a marker that is written last. `frequencies` has the
 one table that all blocks are coded with, counted over the whole corpus. `blocks` has a row for each
 run of consecutive documents: where it starts in the corpus, its documents' ids and lengths, and its
-tokens in the format of `rans`. Parquet only carries the blocks, so that Spark commits them safely
-to any file system and can hand each to another task.
+tokens in the format of `rans`. Its `shard` folders follow the order of the documents. Parquet only
+carries the blocks, so that Spark commits them safely to any file system and reads them in parallel.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.llm.arrays import binaries, bounds_of, in_portions
-from matchframe.llm.corpus import texts_of
+from matchframe.llm.corpus import in_small_batches, texts_of
 from matchframe.llm.rans import FrequencyTable, decode_block, encode_block
 from matchframe.llm.tokens import PORTION_BYTES, SharedEncoder
 from matchframe.operators.grouping import aggregate
@@ -38,16 +38,16 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
     spark = docs.sparkSession
     if exists(spark, folder):
         raise FileExistsError(f"{folder} exists already; token files are written once, into a new folder")
-    in_order = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    in_order = in_small_batches(texts_of(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     with scratch_tables(spark) as store:
         plain = f"{_DOCUMENTS}, seen array<long>, counts array<long>, id_type string, ids binary"
         tokenized = in_order.mapInArrow(partial(_tokenize, SharedEncoder(spark, tokenizer_file), end_id), plain)
-        blocks = store(tokenized.selectExpr("*", "spark_partition_id() AS shard"))
+        blocks = store(tokenized.selectExpr("*", "format_string('%06d', spark_partition_id()) AS shard"))
         table = _frequency_table(blocks).to_bytes()
         sizes = blocks.selectExpr("first_doc_id", "aggregate(lengths, 0L, (total, length) -> total + length) AS size")
         starts = running_totals(sizes, [], ["first_doc_id"], {"start": "sum(size)"}, include_current=False)
         encode = partial(_encode, table)
-        coded = blocks.drop("seen", "counts").mapInArrow(encode, f"{_DOCUMENTS}, shard int, block binary")
+        coded = blocks.drop("seen", "counts").mapInArrow(encode, f"{_DOCUMENTS}, shard string, block binary")
         placed = coded.join(broadcast_if_small(starts.drop("size")), "first_doc_id")
         writer = placed.sortWithinPartitions("shard", "first_doc_id").write.partitionBy("shard")
         writer.option("parquet.page.size.row.check.min", 1).parquet(f"{folder}/blocks", compression="none")

@@ -14,7 +14,7 @@ from matchframe.llm.arrays import binaries, bounds_of, bytes_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How much text to encode in one call: enough to outweigh looking through the remembered pieces.
-PORTION_BYTES = 3 << 20
+PORTION_BYTES = 4 << 20
 
 _PUNCTUATION = ".,;:!?"
 _PIECES_PER_CALL = 64
