@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.functions.names import is_single_token
 from matchframe.functions.sql import double
 from matchframe.models.evaluation import evaluate
 from matchframe.models.regressor import StatModel, fit_model, fit_models
@@ -46,16 +45,17 @@ def player_stat_model(
 
     By default the target is also an input, and the standardizer sees the test rows, so the error
     flatters the model; `player_stat_model_leak_free` avoids both. The fitted model is saved as
-    `model`, which the scoring jobs take as `model_dir`. Its predictions for `player_names`, or else
-    for the first player in the table, are logged and written to `player_predictions`.
+    `model`, which the scoring jobs take as `model_dir`. Its prediction for the first box score of
+    each of `player_names` is logged and written to `player_predictions`.
     """
     output = output_folder(spark, output_dir, "player_stat_model")
-    rows = _split_box_scores(spark, data_dir, [*features, target], keep=PLAYER_NAME)
+    rows = _split_box_scores(spark, data_dir, [*features, target], keep=PLAYER_NAME if player_names else ())
     model = fit_model(rows, _ROW, Objective(features, target), fit_scaler_on="all")
     model.save(spark, f"{output}/model")
     predictions = _with_test_error(rows, _ROW, model, output)
-    firsts = first_row_per_name(rows, ask_for_players(spark, player_names or _first_name_in(rows)), _ROW)
-    _report_by_name(predictions, firsts.select(*PLAYER_NAME, *_ROW), output)
+    if player_names:
+        firsts = first_row_per_name(rows, ask_for_players(spark, player_names), _ROW)
+        _report_by_name(predictions, firsts.select(*PLAYER_NAME, *_ROW), output)
     return predictions
 
 
@@ -127,11 +127,6 @@ def _split_box_scores(
     return train_test_split(materialize(normalized.select(*_ROW, *keep, *scaled)), _ROW)
 
 
-def _first_name_in(box: DataFrame) -> list[str]:
-    askable = box.where(" AND ".join(map(is_single_token, PLAYER_NAME))).select("row_no", *PLAYER_NAME)
-    return [f"{first} {last}" for _, first, last in askable.orderBy("row_no").take(1)]
-
-
 def _report_by_name(predictions: DataFrame, named: DataFrame, output: str) -> None:
     """Write, and log the first of, the predictions that agree with a `named` row in its other columns."""
     answers = look_up(predictions, named, named.drop(*PLAYER_NAME).columns).drop("split", "target", "test_mse")

@@ -151,5 +151,6 @@ def _matches(spark: SparkSession, pattern: str) -> list:
 
 def _locate(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system and path objects for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    # The whole name at once takes one call into the JVM instead of one per package.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -123,15 +123,18 @@ def test_the_points_networks_explain_most_of_the_variance(rows):
 
 
 @for_jobs(holdout.player_stat_model)
-def test_the_points_model_reports_and_answers_by_name(spark, sample_dir, rows, output):
+def test_the_points_model_reports_its_losses_and_test_error(spark, rows, output):
     losses = tuples(spark.read.parquet(str(output / "epoch_losses")))
     assert [epoch for _, epoch, _ in losses] == list(range(1, 11)) and losses[-1][2] < losses[0][2]
     assert spark.read.parquet(str(output / "metrics")).first().mse == rows.test_mse[0]
-    answers = spark.read.parquet(str(output / "player_predictions"))
-    ((first, last, prediction),) = tuples(answers.select(*PLAYER_NAME, "prediction"))
-    box = run_sql(sample_dir, "FROM box_scores").to_pandas()
-    first_row_no = box[(box.player_first_name == first) & (box.player_last_name == last)].row_no.min()
-    assert prediction == pytest.approx(rows.set_index("row_no").prediction[first_row_no])
+
+
+def test_the_points_model_answers_by_name(spark, tiny_dir, tmp_path):
+    rows = holdout.player_stat_model(spark, tiny_dir, str(tmp_path), player_names=["Unlisted Player", "No One"])
+    first_row = "SELECT min(row_no) FROM box_scores WHERE player_first_name || player_last_name = 'UnlistedPlayer'"
+    expected = rows.where(f"row_no = {run_sql(tiny_dir, first_row)[0][0]}").first().prediction
+    answers = spark.read.parquet(str(tmp_path / "player_predictions"))
+    assert tuples(answers.select(*PLAYER_NAME, "prediction")) == [("Unlisted", "Player", expected)]
 
 
 @for_jobs(holdout.player_stat_model, holdout.player_stat_model_leak_free)
