@@ -19,12 +19,14 @@ from matchframe.llm.corpus import in_small_batches, texts_of
 from matchframe.llm.rans import FrequencyTable, decode_block, encode_block
 from matchframe.llm.tokens import PORTION_BYTES, SharedEncoder
 from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import broadcast_if_small
+from matchframe.operators.joins import look_up
 from matchframe.operators.running import running_totals
 from matchframe.sources.folders import commit, exists, is_committed
 from matchframe.sources.tables import scratch_tables, small_table
 
 _DOCUMENTS = "first_doc_id long, last_doc_id long, doc_ids array<long>, lengths array<long>"
+_PLAIN_BLOCK = f"{_DOCUMENTS}, offset long, seen array<long>, counts array<long>, id_type string, ids binary"
+_CODED_BLOCK = f"{_DOCUMENTS}, offset long, shard string, block binary"
 _LARGEST_ID = 2**63 - 1
 
 
@@ -40,15 +42,13 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
         raise FileExistsError(f"{folder} exists already; token files are written once, into a new folder")
     in_order = in_small_batches(texts_of(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     with scratch_tables(spark) as store:
-        plain = f"{_DOCUMENTS}, seen array<long>, counts array<long>, id_type string, ids binary"
-        tokenized = in_order.mapInArrow(partial(_tokenize, SharedEncoder(spark, tokenizer_file), end_id), plain)
-        blocks = store(tokenized.selectExpr("*", "format_string('%06d', spark_partition_id()) AS shard"))
+        tokenized = in_order.mapInArrow(partial(_tokenize, SharedEncoder(spark, tokenizer_file), end_id), _PLAIN_BLOCK)
+        blocks = store(tokenized.selectExpr("*", "format_string('%08d', spark_partition_id()) AS shard"))
         table = _frequency_table(blocks).to_bytes()
-        sizes = blocks.selectExpr("first_doc_id", "aggregate(lengths, 0L, (total, length) -> total + length) AS size")
-        starts = running_totals(sizes, [], ["first_doc_id"], {"start": "sum(size)"}, include_current=False)
-        encode = partial(_encode, table)
-        coded = blocks.drop("seen", "counts").mapInArrow(encode, f"{_DOCUMENTS}, shard string, block binary")
-        placed = coded.join(broadcast_if_small(starts.drop("size")), "first_doc_id")
+        coded = blocks.drop("seen", "counts").mapInArrow(partial(_encode, table), _CODED_BLOCK)
+        placed = look_up(coded, _shard_starts(blocks), ["shard"], store=store).selectExpr(
+            "* EXCEPT (shard_start, offset)", "shard_start + offset AS start"
+        )
         writer = placed.sortWithinPartitions("shard", "first_doc_id").write.partitionBy("shard")
         writer.option("parquet.page.size.row.check.min", 1).parquet(f"{folder}/blocks", compression="none")
     small_table(spark, [(table,)], {"frequencies": "binary"}).write.parquet(f"{folder}/frequencies")
@@ -82,7 +82,14 @@ def _frequency_table(blocks: DataFrame) -> FrequencyTable:
     return FrequencyTable.from_counts(counts)
 
 
+def _shard_starts(blocks: DataFrame) -> DataFrame:
+    """The number of ids before each shard. There are at most as many shards as shuffle partitions."""
+    sizes = aggregate(blocks, ["shard"], {"size": "sum(aggregate(lengths, 0L, (total, length) -> total + length))"})
+    return running_totals(sizes, [], ["shard"], {"shard_start": "sum(size)"}, include_current=False).drop("size")
+
+
 def _tokenize(encoder: SharedEncoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    offset = 0
     for batch in in_portions(batches, ["text"], PORTION_BYTES):
         ids, bounds = encoder.encode(batch["text"])
         ids = np.insert(ids, bounds[1:], end_id)
@@ -93,11 +100,13 @@ def _tokenize(encoder: SharedEncoder, end_id: int, batches: Iterator[pa.RecordBa
             "last_doc_id": doc_ids[-1:],
             "doc_ids": [doc_ids],
             "lengths": [np.diff(bounds) + 1],
+            "offset": [offset],
             "seen": [np.flatnonzero(counts)],
             "counts": [counts[counts > 0]],
             "id_type": [narrow.dtype.str],
             "ids": [narrow.tobytes()],
         })
+        offset += len(ids)
 
 
 def _encode(frequencies: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+from matchframe.llm import token_files
 from matchframe.llm.rans import CorruptBlockError, FrequencyTable, decode_block, encode_block
 from matchframe.llm.token_files import read_token_files, write_token_files
 from tests.helpers import session_settings, tuples
@@ -59,12 +60,14 @@ def test_damage_and_a_foreign_table_are_noticed():
         decode_block(block, coded(6000)[1])
 
 
-def test_documents_come_back_in_order_across_blocks(spark, as_if_huge, tmp_path, ids_of):
+def test_documents_come_back_in_order_across_blocks(spark, as_if_huge, tmp_path, ids_of, monkeypatch):
+    monkeypatch.setattr(token_files, "PORTION_BYTES", 6000)
     texts, folder = {(n * 37) % 101 - 20: prose(n, 5 * n) for n in range(101)}, str(tmp_path / "tokens")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(documents(spark, texts), folder, end_id=0)
     expected = expected_rows(texts, ids_of)
-    assert spark.read.parquet(f"{folder}/blocks").count() > 3
+    shards = [row.shard for row in spark.read.parquet(f"{folder}/blocks").orderBy("start").select("shard").collect()]
+    assert shards == sorted(shards) and 3 < len(set(shards)) < len(shards)
     assert tuples(read_token_files(spark, folder)) == expected
     assert tuples(read_token_files(spark, folder, 3, 40)) == [row for row in expected if 3 <= row[0] <= 40]
 
