@@ -107,8 +107,11 @@ def _joined(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str,
 
 
 def _fits_broadcast(flat: DataFrame) -> bool:
+    """Measure rows whose columns are scalars or lists of numbers."""
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in flat.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(flat.columns) + 1)}L", *texts])
+    lists = [f"coalesce(2 + array_size({quoted(name)}), 0)" for name, kind in flat.dtypes if kind.startswith("array")]
+    fields = " + ".join([str(len(flat.columns) + 1), *lists])
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD}L * ({fields})", *texts])
     (size,) = flat.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
     return size <= settings.BROADCAST_BYTES.value(flat.sparkSession)
 

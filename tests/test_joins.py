@@ -55,6 +55,16 @@ def test_a_summary_is_broadcast_only_if_its_text_fits_too(spark):
         assert "Broadcast" not in plan_with(1000)
 
 
+def test_lists_count_towards_the_size_of_a_broadcast(spark):
+    def plan_with(length):
+        entries = spark.range(3).selectExpr("id", f"IF(id > 0, sequence(1, {length}), NULL) AS numbers")
+        return physical_plan(look_up(spark.range(100), entries, ["id"]))
+
+    with session_settings(spark, {settings.BROADCAST_BYTES.key: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "BroadcastHashJoin" in plan_with(5)
+        assert "Broadcast" not in plan_with(500)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
 def test_the_size_of_the_entries_changes_no_result(spark, broadcast_bytes):
     rows = spark.range(300).selectExpr("id % 7 AS line", "nullif(IF(id % 3 = 0, 0, id % 20), 7) AS team")
