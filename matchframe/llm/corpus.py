@@ -69,8 +69,12 @@ def words_of(text: str) -> str:
 
 def spaced(text: str) -> str:
     """The expression for a column with spaces for all ASCII white space; splitting that needs no slow pattern."""
-    is_unusual = " OR ".join(f"contains({text}, char({code}))" for code in b"\t\v\f\r")
-    return rf"IF({is_unusual}, regexp_replace({text}, r'\s', ' '), replace({text}, '\n', ' '))"
+    return rf"IF({has_unusual_space(text)}, regexp_replace({text}, r'\s', ' '), replace({text}, '\n', ' '))"
+
+
+def has_unusual_space(text: str) -> str:
+    """The expression for whether a column holds ASCII white space other than spaces and line feeds."""
+    return " OR ".join(f"contains({text}, char({code}))" for code in b"\t\v\f\r")
 
 
 def ascii_lower(text: str) -> str:

@@ -14,172 +14,214 @@ word in their prefix are then held against one likely partner alone, and those t
 
 import math
 from fractions import Fraction
-from functools import partial
+from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.llm.corpus import texts_of, unique_documents, whole_rows, words_of
+from matchframe.functions.sql import listed
+from matchframe.llm.corpus import texts_of, unique_documents, whole_rows
 from matchframe.llm.line_sets import (
+    DIGEST,
     LEVEL_SHIFT,
     LEVELS_PER_DOUBLING,
     Jaccard,
+    distinct_words,
+    hashed_sets,
+    level_of,
     lines_of,
-    summaries_by_built_ins,
-    summaries_by_numpy,
+    measure_rarity,
+    summaries,
 )
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_salted, look_up, narrow_down
-from matchframe.sources.tables import Store, materialize, scratch_tables
+from matchframe.sources.tables import Store, scratch_tables
 
-# Prefixes are joined on this many leading bits of a token.
-_KEY_BITS = 40
+_PLACE = ["doc_id", "line_no"]
+# A word is common from this level on. A rarer one brings few lines together, however large the corpus.
+_COMMON_LEVEL = level_of(400)
+_IS_COMMON = f"token >= {_COMMON_LEVEL << LEVEL_SHIFT}"
 # A common word is crowded from this many lines of one size on.
 _CROWD = 8
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, use_numpy: bool = False) -> DataFrame:
+class _Entry(NamedTuple):
+    """The fields of one side of the prefix join. Three of them travel in one number, which keeps its shuffle narrow."""
+
+    doc_id: str
+    position: str
+    line_no: str
+    size: str
+    settled: str
+
+    PACKED = "shiftleft(bigint(line_no), 32) + shiftleft(bigint(settled), 31) + size AS packed"
+
+    @classmethod
+    def of(cls, side: str) -> "_Entry":
+        packed = f"{side}.packed"
+        unpacked = f"shiftright({packed}, 32)", f"({packed} & {2**31 - 1})", f"({packed} & {2**31} > 0)"
+        return cls(f"{side}.doc_id", f"{side}.position", *unpacked)
+
+
+def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per document: `doc_id`, what is left of its `text`, `n_lines`, `n_removed` and the `removed_lines`.
 
     Lines end at line feeds and are numbered from 0; words are runs of characters other than ASCII
     white space. A line goes if the Jaccard similarity of its set of words with that of any earlier
     line is at least `threshold`. Earlier means a smaller id, or further up in the same document,
-    whether or not that line stays. Lines without words always stay. By default only built-in
-    functions run; `use_numpy` gives the same result with less processor time.
+    whether or not that line stays. Lines without words always stay. Only built-in functions run.
 
     Null text is one empty line. Rows without an id are left out, and rows that share an id count
     once. Other columns are ignored, and no rows give no rows.
     """
-    return _rewritten(texts_of(docs), threshold, use_numpy).selectExpr(
+    return _rewritten(texts_of(docs), threshold).selectExpr(
         "doc_id", "text", "bigint(size(lines)) AS n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines"
     )
 
 
-def without_similar_lines(docs: DataFrame, threshold: float = 0.8, use_numpy: bool = False) -> DataFrame:
+def without_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents with all their columns and the text that `remove_similar_lines` leaves.
 
     A document that loses its last word is dropped; one that never had a word stays as it is.
     """
     text = F.expr("IF(size(removed_lines) > 0, text, row.text)")
-    rewritten = _rewritten(unique_documents(docs), threshold, use_numpy).where("kept IS NOT NULL OR NOT had_words")
+    stays = r"size(removed_lines) = 0 OR size(removed_lines) < size(filter(lines, line -> line RLIKE r'\S'))"
+    rewritten = _rewritten(unique_documents(docs), threshold).where(stays)
     return rewritten.select(*((text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
-def _rewritten(docs: DataFrame, threshold: float, use_numpy: bool) -> DataFrame:
-    """Each unique document's `row` and `lines`, the line numbers `kept` and removed, and its new `text`."""
+def _rewritten(docs: DataFrame, threshold: float) -> DataFrame:
+    """Each unique document's `row` and `lines`, the numbers of the `removed_lines`, and its new `text`."""
     if not 0.01 <= threshold <= 1:
         raise ValueError("threshold must be between 0.01 and 1")
     jaccard = Jaccard(*Fraction(threshold).limit_denominator().as_integer_ratio())
     rows, original = whole_rows(docs), "coalesce(string(row.text), '')"
     with scratch_tables(docs.sparkSession) as store:
         texts = rows.selectExpr("bigint(doc_id) AS doc_id", f"{original} AS text")
-        survivors = _surviving_lines(texts, jaccard, use_numpy, store)
-        kept = materialize(aggregate(survivors, ["doc_id"], {"kept": "collect_list(line_no)"}))
-    numbers = "sequence(0, size(lines) - 1)"
-    with_words = rf"filter({numbers}, number -> lines[number] RLIKE r'\S')"
-    rest = f"transform(array_except({numbers}, removed_lines), number -> lines[number])"
-    return (
-        rows.join(kept, "doc_id", "left")
-        .selectExpr("*", rf"split({original}, '\n') AS lines", rf"{original} RLIKE r'\S' AS had_words")
-        .selectExpr("*", f"array_except({with_words}, coalesce(kept, array())) AS removed_lines")
-        .selectExpr("*", rf"concat_ws('\n', {rest}) AS text")
+        numbers = {"removed": "sort_array(collect_list(line_no))"}
+        removals = aggregate(_repeating_lines(texts, jaccard, store), ["doc_id"], numbers)
+        marked = look_up(rows, removals, ["doc_id"], "left")
+    rest = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
+    return marked.selectExpr("*", rf"split({original}, '\n') AS lines").selectExpr(
+        "* EXCEPT (removed)",
+        "coalesce(removed, array()) AS removed_lines",
+        rf"IF(removed IS NULL, {original}, concat_ws('\n', {rest})) AS text",
     )
 
 
-def _surviving_lines(texts: DataFrame, jaccard: Jaccard, use_numpy: bool, store: Store) -> DataFrame:
-    """`doc_id` and `line_no` of the lines with words that are similar to no earlier line."""
-    summarize = summaries_by_numpy if use_numpy else partial(summaries_by_built_ins, store=store)
-    summaries, common_level = summarize(texts, jaccard)
-    first = {"line": "min(struct(doc_id, line_no, size, bitmap, prefix))"}
-    lines = store(aggregate(summaries, ["digest"], first).select("line.*"))
-    settled = store(_verified(store(_pairs_with_leaders(lines, common_level, jaccard, store)), texts, jaccard, store))
-    marked = look_up(lines, settled.selectExpr("*", "true AS settled"), ["doc_id", "line_no"], "left", store)
-    marked = marked.fillna(False, ["settled"])
-    similar = _verified(store(_candidate_pairs(marked, common_level, jaccard)), texts, jaccard, store)
-    return lines.select("doc_id", "line_no").join(settled.union(similar), ["doc_id", "line_no"], "left_anti")
-
-
-def _pairs_with_leaders(lines: DataFrame, common_level: int, jaccard: Jaccard, store: Store) -> DataFrame:
+def _repeating_lines(texts: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
+    """`doc_id` and `line_no` of the lines with words that are similar to an earlier line."""
+    # Texts are split into words once. Blocks that go with an executor are computed again.
+    cached = hashed_sets(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        sets = cached.where("size(codes) > 0")
+        copies, originals = _fold_identical(sets, store)
+        rarity = measure_rarity(sets, store)
+        lines = store(summaries(originals, rarity, jaccard))
+    finally:
+        cached.unpersist(blocking=True)
+    settled = store(_verified(store(_pairs_with_leaders(lines, jaccard, store)), texts, jaccard, store))
+    marked = look_up(lines, settled.selectExpr("*", "true AS settled"), _PLACE, "left", store)
+    # The filters cannot overflow, and run for so many pairs that checking for it would be costly.
+    with settings.overridden(texts.sparkSession, "spark.sql.ansi.enabled", "false"):
+        candidates = store(_candidate_pairs(marked.fillna(False, ["settled"]), rarity.mean_level, jaccard))
+    return copies.union(settled).union(_verified(candidates, texts, jaccard, store))
+
+
+def _fold_identical(sets: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The places of the lines that are identical to an earlier one, and the sets of all other lines."""
+    groups = aggregate(sets, DIGEST, {"first_doc": "min(doc_id)", "count": "count(*)"})
+    repeated = look_up(sets.select(*DIGEST, *_PLACE), groups.where("count > 1").drop("count"), DIGEST, store=store)
+    members = store(repeated.selectExpr("* EXCEPT (first_doc)", "doc_id = first_doc AS in_first_doc"))
+    first_line = f"min(line_no) OVER (PARTITION BY {listed(DIGEST)}) AS first_line"
+    further_down = members.where("in_first_doc").selectExpr("*", first_line).where("line_no > first_line")
+    copies = store(members.where("NOT in_first_doc").select(*_PLACE).union(further_down.select(*_PLACE)))
+    return copies, look_up(sets, copies, _PLACE, "left_anti", store)
+
+
+def _pairs_with_leaders(lines: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """Pair each line that has a crowded word in its prefix with the one earlier leader whose bitmap is nearest.
 
     A word is crowded if many lines of one size have it in their prefix. Its leaders are the first
     such line of each size.
     """
-
-    def common_entries(length: str) -> DataFrame:
-        entries = lines.selectExpr("*", f"explode(slice(prefix, 1, {length})) AS token")
-        return entries.where(f"token >= {common_level << LEVEL_SHIFT}").drop("prefix")
-
-    first = {"leader": "min(struct(doc_id, line_no, size, bitmap))", "lines": "count(*)"}
-    clubs = aggregate(common_entries(jaccard.indexed_prefix("size")), ["token", "size"], first)
-    words = aggregate(clubs, ["token"], {"leaders": "collect_list(leader)", "most": "max(lines)"})
-    crowded = store(words.where(f"most >= {_CROWD}").drop("most"))
-    followers = store(narrow_down(common_entries(jaccard.probing_prefix("size")), crowded, ["token"], store))
+    entries = lines.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)").where(_IS_COMMON)
+    is_indexed = f"position < {jaccard.indexed_prefix('size')}"
+    crowds = entries.where(is_indexed).groupBy("token", "size").count().where(f"count >= {_CROWD}")
+    followers = store(narrow_down(entries, crowds, ["token"], store))
+    first = {"leader": "min(struct(doc_id, line_no, size, bitmap))"}
+    leaders = aggregate(followers.where(is_indexed), ["token", "size"], first)
+    crowded = aggregate(leaders, ["token"], {"leaders": "collect_list(leader)"})
 
     place = "struct(leader.doc_id AS doc_id, leader.line_no AS line_no)"
-    may_match = f"{place} < later AND {jaccard.bitmaps_allow('bitmap', 'leader.bitmap', 'size + leader.size')}"
+    may_match = f"{jaccard.bitmaps_allow('bitmap', 'leader.bitmap', 'size + leader.size')} AND {place} < later"
     nearest = f"""array_min(transform(filter(leaders, leader -> {may_match}),
         leader -> struct(bit_count(bitmap ^ leader.bitmap) AS distance, {place} AS earlier)))"""
-    led = join_salted(followers, crowded, ["token"]).selectExpr("*", "struct(doc_id, line_no) AS later")
+    led = join_salted(followers, store(crowded), ["token"]).selectExpr("*", "struct(doc_id, line_no) AS later")
     return aggregate(led, ["later"], {"best": f"min({nearest})"}).dropna().select("best.earlier", "later")
 
 
-def _candidate_pairs(lines: DataFrame, common_level: int, jaccard: Jaccard) -> DataFrame:
+def _candidate_pairs(lines: DataFrame, mean_level: int, jaccard: Jaccard) -> DataFrame:
     """The pairs of an `earlier` and a `later`, unsettled line that pass all filters."""
-    probes = _prefix_entries(lines, jaccard.probing_prefix("size"), common_level)
-    index = _prefix_entries(lines, jaccard.indexed_prefix("size"), common_level)
+    probes = _prefix_entries(lines, jaccard.probing_prefix("size"), "size", mean_level)
+    index = _prefix_entries(lines, jaccard.indexed_prefix("size"), jaccard.largest_partner("size"), mean_level)
     # The pairs of a common word are laid out on two grids of cells: unsettled probes meet all
     # indexed lines on the first, and settled probes meet only the unsettled ones on the second.
-    large = _in_cells(probes, "side", "(IF(is_common AND settled, side, 0) + band) * side + copy").alias("large")
-    small = _in_cells(index, "IF(is_common AND NOT settled, 2, 1) * side", "copy * side + band").alias("small")
+    probes = _in_cells(probes, "side", "(IF(settled, side, 0) + band) * side + copy").alias("large")
+    index = _in_cells(index, "IF(settled, 1, 2) * side", "copy * side + band").alias("small")
 
-    sizes, shared = "large.size + small.size", jaccard.shared_words("small.size")
-    small_is_earlier = "IF(small.doc_id = large.doc_id, small.line_no < large.line_no, small.doc_id < large.doc_id)"
-    most_overlap = f"least(large.size - large.position, small.size - small.position) + {shared} - 1"
+    large, small = _Entry.of("large"), _Entry.of("small")
+    sizes, shared = f"{large.size} + {small.size}", jaccard.shared_words(small.size)
+    small_is_first = f"IF(small.doc_id = large.doc_id, {small.line_no} < {large.line_no}, small.doc_id < large.doc_id)"
+    most_overlap = f"least({large.size} - {large.position}, {small.size} - {small.position}) + {shared} - 1"
     filters = [
         "large.cell = small.cell",
         jaccard.bitmaps_allow("large.bitmap", "small.bitmap", sizes),
-        f"IF(small.size = large.size, {small_is_earlier}, small.size < large.size)",
-        jaccard.is_reached_by("small.size", sizes),
+        f"IF({small.size} = {large.size}, {small_is_first}, {small.size} < {large.size})",
+        jaccard.is_reached_by(small.size, sizes),
         jaccard.is_reached_by(most_overlap, sizes),
-        f"NOT IF({small_is_earlier}, large.settled, small.settled)",
+        f"NOT IF({small_is_first}, {large.settled}, {small.settled})",
     ]
     ends = ["small_doc", "small_line", "large_doc", "large_line"]
-    meetings = large.join(small, F.expr(" AND ".join(filters))).selectExpr(
-        "small.doc_id", "small.line_no", "large.doc_id", "large.line_no", shared
+    meetings = probes.join(index, F.expr(" AND ".join(filters))).selectExpr(
+        small.doc_id, f"int({small.line_no})", large.doc_id, f"int({large.line_no})", shared
     ).toDF(*ends, "needed")
     both = ", ".join(f"struct({end}_doc AS doc_id, {end}_line AS line_no)" for end in ("small", "large"))
     pairs = meetings.groupBy(*ends, "needed").count().where("count >= needed")
     return pairs.selectExpr(f"least({both}) AS earlier", f"greatest({both}) AS later")
 
 
-def _prefix_entries(lines: DataFrame, length: str, common_level: int) -> DataFrame:
-    """One row per prefix word, with the `side` of the word's grid and the line's `band` in it."""
+def _prefix_entries(lines: DataFrame, length: str, largest_probe: str, mean_level: int) -> DataFrame:
+    """One row per prefix word, with the `side` of the word's grid and the size classes in which the line takes part."""
     longest_side = math.isqrt(4 * settings.parallelism(lines.sparkSession))
-    level = f"shiftright(token, {LEVEL_SHIFT})"
     # The side doubles for every eightfold count.
-    doublings = f"int(greatest({level} - {common_level}, 0) DIV {3 * LEVELS_PER_DOUBLING})"
-    entries = lines.selectExpr("* EXCEPT (prefix)", f"posexplode(slice(prefix, 1, {length})) AS (position, token)")
-    return entries.selectExpr(
-        "*",
-        f"{level} >= {common_level} AS is_common",
-        f"least(shiftleft(1, {doublings}), {longest_side}) AS side",
-        "pmod(hash(doc_id, line_no), side) AS band",
+    excess = f"greatest(shiftright(token, {LEVEL_SHIFT}) - {max(mean_level, _COMMON_LEVEL)}, 0)"
+    side = f"least(shiftleft(1, int({excess} DIV {3 * LEVELS_PER_DOUBLING})), {longest_side})"
+    classed = lines.selectExpr(
+        "*", "int(log2(size)) AS first_class", f"int(log2({largest_probe})) - first_class + 1 AS classes"
     )
+    entries = classed.selectExpr("* EXCEPT (prefix)", f"posexplode(slice(prefix, 1, {length})) AS (position, token)")
+    return entries.selectExpr("*", f"{side} AS side")
 
 
 def _in_cells(entries: DataFrame, copies: str, cell: str) -> DataFrame:
-    copied = entries.selectExpr("*", f"explode(IF(is_common, sequence(0, {copies} - 1), array(0))) AS copy")
-    key = f"shiftright(token, {64 - _KEY_BITS}) + shiftleft(bigint({cell}), {_KEY_BITS}) AS cell"
-    return copied.selectExpr(key, "doc_id", "line_no", "size", "bitmap", "settled", "position")
+    """Give a rare word one cell, and a common one grids for each size class, so that unlike sizes never meet."""
+    copied = entries.selectExpr(
+        "*", f"explode(IF({_IS_COMMON}, sequence(0, {copies} * classes - 1), array(0))) AS number"
+    ).selectExpr("*", "number DIV classes AS copy", "pmod(hash(doc_id, line_no), side) AS band")
+    # A size class takes five bits, and a level eight.
+    of_word = f"IF({_IS_COMMON}, shiftleft({cell}, 5) + first_class + number % classes, 0)"
+    key = f"token + shiftleft({of_word}, {LEVEL_SHIFT + 8}) AS cell"
+    return copied.selectExpr(key, "doc_id", "bitmap", "position", _Entry.PACKED)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """`doc_id` and `line_no` of the later lines of those pairs whose words really are similar."""
-    places = store(pairs.selectExpr("inline(array(earlier, later))").groupBy("doc_id", "line_no").count())
-    lines = lines_of(narrow_down(texts, places, ["doc_id"], store)).join(places, ["doc_id", "line_no"])
-    words = lines.selectExpr("* EXCEPT (line)", f"array_distinct({words_of('line')}) AS words")
+    places = store(pairs.selectExpr("inline(array(earlier, later))").groupBy(*_PLACE).count())
+    lines = look_up(lines_of(narrow_down(texts, places, ["doc_id"], store)), places, _PLACE, store=store)
+    words = lines.selectExpr("* EXCEPT (line)", f"{distinct_words('line')} AS words")
     sets = store(words.selectExpr("* EXCEPT (words)", "size(words) AS size", "concat_ws(' ', words) AS members"))
     earlier = sets.selectExpr("struct(doc_id, line_no) AS earlier", "struct(size, members) AS partner", "count")
     partners = join_salted(pairs, earlier.drop("count"), ["earlier"], counts=earlier)

@@ -1,47 +1,39 @@
 """Lines as sets of words in order of rarity, summed up for a similarity join.
 
-A word's *token* is 56 bits of its hash below its *level*, which grows with the word's count in the
-whole corpus, so sorted tokens begin with the rarest. A line's summary is its place, the `size` of its
-set, a parity `bitmap` of its tokens, their `prefix`, and a `digest` that identical lines share.
+A word's *token* is its 32-bit hash below its *level*, which grows with the number of lines in the
+whole corpus that hold the word, so sorted tokens begin with the rarest. A line's summary is its
+place, the `size` of its set, a parity `bitmap` of its words and the `prefix` of its tokens.
 
-These are the only steps of line deduplication that touch every word. They come in two forms that
-lead to the same result: built-in functions, and NumPy, which takes less than half their time.
+Words are made distinct before they are hashed. Two words with one hash therefore only add
+candidates to the join, and never hide one.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.llm.arrays import binaries, bounds_of, bytes_of, in_portions, ranges
-from matchframe.llm.corpus import spaced, words_of
+from matchframe.llm.corpus import has_unusual_space
 from matchframe.operators.grouping import aggregate
 from matchframe.sources.tables import Store
 
 LEVELS_PER_DOUBLING = 2
-LEVEL_SHIFT = 56
+LEVEL_SHIFT = 32
+# The two halves of a 128-bit hash of a line.
+DIGEST = ["digest_high", "digest_low"]
 
-# Words are counted in this many hash buckets, so the table of levels is 1 MiB for any corpus.
-_BUCKETS = 1 << 20
+# Words are counted in a fixed number of hash buckets, so the table of levels is 2 MiB for any corpus.
+_BUCKET_BITS = 18
+_BUCKETS = 1 << _BUCKET_BITS
 _BUCKETS_PER_PAGE = 1 << 14
-_BUCKET_OF_WORD = f"hash(word) & {_BUCKETS - 1}"
-# A word is common from this count on, or from the mean count of a bucket if that is more.
-_COMMON_COUNT = 128
+_BUCKET_OF_CODE = f"code & {_BUCKETS - 1}"
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 # For every so many words, a line's prefix gets one more word, and must share one more.
 _WORDS_PER_EXTRA = 64
 
-_PORTION_BYTES = 1 << 17
-_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class Jaccard:
@@ -58,13 +50,14 @@ class Jaccard:
         """How many of its rarest words a line needs to meet every similar line."""
         return f"int({self.bottom - self.top}L * {size} DIV {self.bottom} + {self.shared_words(size)})"
 
-    def probing_prefixes(self, sizes: np.ndarray) -> np.ndarray:
-        return np.minimum((self.bottom - self.top) * sizes // self.bottom + 1 + sizes // _WORDS_PER_EXTRA, sizes)
-
     def indexed_prefix(self, size: str) -> str:
         """How many it needs to meet every similar line that is at least as large."""
         return f"int({self.bottom - self.top}L * {size} DIV {self.bottom + self.top} + {self.shared_words(size)})"
 
+    def largest_partner(self, size: str) -> str:
+        """The size of the largest set that can be similar to one of this size."""
+        return f"({self.bottom}L * {size} DIV {self.top})"
+
     def is_reached_by(self, overlap: str, sizes: str) -> str:
         """Whether two sets of `sizes` words together are similar if they have `overlap` in common."""
         return f"{self.top + self.bottom}L * ({overlap}) >= {self.top}L * ({sizes})"
@@ -74,58 +67,64 @@ class Jaccard:
         return f"{self.bottom + self.top}L * bit_count({one} ^ {other}) <= {self.bottom - self.top}L * ({sizes})"
 
 
-class Summaries(NamedTuple):
-    """A row for each line with words, and the level from which a word counts as common."""
+class Rarity(NamedTuple):
+    """What turns each bucket's hashes into tokens, as one array, and the level of an average bucket."""
 
-    lines: DataFrame
-    common_level: int
+    offsets: Column
+    mean_level: int
+
+
+def level_of(count: float) -> int:
+    return int(LEVELS_PER_DOUBLING * math.log2(max(count, 1)))
 
 
 def lines_of(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (line_no, line)")
 
 
-def summaries_by_built_ins(texts: DataFrame, jaccard: Jaccard, store: Store) -> Summaries:
-    words = texts.selectExpr(f"explode(split({spaced('text')}, ' ')) AS word").where("word != ''")
-    with settings.overridden(texts.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
-        counts = store(words.groupBy(F.expr(f"{_BUCKET_OF_WORD} AS bucket")).count())
-    # Spark sorts numbers much faster if it knows that none is null.
-    level = f"shiftleft(coalesce(get(levels, {_BUCKET_OF_WORD}), 0L), {LEVEL_SHIFT})"
-    tokens = f"transform({words_of('line')}, word -> {level} | xxhash64(word) & {2**LEVEL_SHIFT - 1})"
-    lines = (
-        lines_of(texts)
-        .where(r"line RLIKE r'\S'")
-        .withColumn("levels", _level_table(counts))
-        .selectExpr("* EXCEPT (levels)", f"sort_array(array_distinct({tokens})) AS tokens")
-        .selectExpr(
-            "doc_id",
-            "line_no",
-            "size(tokens) AS size",
-            "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS bitmap",
-            f"slice(tokens, 1, {jaccard.probing_prefix('size(tokens)')}) AS prefix",
-            "substring(unhex(sha2(line, 256)), 1, 16) AS digest",
-        )
+def distinct_words(line: str) -> str:
+    """The expression for the set of words in a text without line feeds."""
+    spaced = rf"IF({has_unusual_space(line)}, regexp_replace({line}, r'\s', ' '), {line})"
+    return f"array_except(split({spaced}, ' '), array(''))"
+
+
+def hashed_sets(texts: DataFrame) -> DataFrame:
+    """Per line: its place, its `DIGEST`, and the hash `codes` of its distinct words."""
+    return lines_of(texts).selectExpr(
+        "doc_id",
+        "line_no",
+        *(f"xxhash64({seed}, line) AS {half}" for seed, half in enumerate(DIGEST)),
+        f"transform({distinct_words('line')}, word -> hash(word)) AS codes",
     )
-    return Summaries(lines, _common_level(counts.agg(F.sum("count")).first()[0] or 0))
 
 
-def summaries_by_numpy(texts: DataFrame, jaccard: Jaccard) -> Summaries:
-    pages = "page long, counts binary"
-    added = texts.mapInArrow(_count_words, pages).groupBy("page").applyInArrow(_add_pages, pages).toArrow()
-    counts = np.zeros((_BUCKETS // _BUCKETS_PER_PAGE, _BUCKETS_PER_PAGE), np.int64)
-    for page in added.to_pylist():
-        counts[page["page"]] = np.frombuffer(page["counts"], np.int64)
-    levels = (LEVELS_PER_DOUBLING * np.log2(np.maximum(counts.ravel(), 1))).astype(np.uint8)
-    layout = "doc_id long, line_no int, size int, bitmap long, prefix array<long>, digest binary"
-    return Summaries(texts.mapInArrow(partial(_summarize, levels, jaccard), layout), _common_level(counts.sum()))
+def measure_rarity(sets: DataFrame, store: Store) -> Rarity:
+    """Count the words of all `hashed_sets` by bucket."""
+    spark = sets.sparkSession
+    # Every task ships a count for nearly every bucket, so few long tasks are cheaper than many short ones.
+    tasks = max(settings.parallelism(spark) // 4, spark.sparkContext.defaultParallelism)
+    words = sets.coalesce(tasks).selectExpr("explode(codes) AS code")
+    with settings.overridden(spark, _FAST_MAP_BITS, str(_BUCKET_BITS)):
+        counts = store(words.groupBy(F.expr(f"{_BUCKET_OF_CODE} AS bucket")).count())
+    (total,) = counts.selectExpr("coalesce(sum(count), 0)").first()
+    return Rarity(_offset_table(counts), level_of(total / _BUCKETS))
 
 
-def _common_level(words: int) -> int:
-    return int(LEVELS_PER_DOUBLING * math.log2(max(_COMMON_COUNT, words / _BUCKETS)))
+def summaries(sets: DataFrame, rarity: Rarity, jaccard: Jaccard) -> DataFrame:
+    """The summary of each of the `hashed_sets`."""
+    # Spark sorts numbers much faster if it knows that none is null.
+    tokens = f"transform(codes, code -> coalesce(get(offsets, {_BUCKET_OF_CODE}), 0L) + code)"
+    return sets.withColumn("offsets", rarity.offsets).selectExpr(
+        "doc_id",
+        "line_no",
+        "size(codes) AS size",
+        "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code)) AS bitmap",
+        f"slice(sort_array({tokens}), 1, {jaccard.probing_prefix('size(codes)')}) AS prefix",
+    )
 
 
-def _level_table(counts: DataFrame) -> Column:
-    """One array with the level of every bucket. Empty buckets, which no word looks up, repeat the next one."""
+def _offset_table(counts: DataFrame) -> Column:
+    """Per bucket, the middle of its level's range of tokens. Empty buckets, which no word looks up, repeat the next."""
     page_ends = counts.sparkSession.range(_BUCKETS_PER_PAGE - 1, _BUCKETS, _BUCKETS_PER_PAGE, 1)
     # An entry sorts by its place in the page, and then by falling level, so a page's end mark comes last.
     entries = counts.union(page_ends.selectExpr("int(id)", "1L")).selectExpr(
@@ -135,79 +134,6 @@ def _level_table(counts: DataFrame) -> Column:
     filled = """flatten(transform(entries, (entry, i) ->
         array_repeat(tinyint(127 - entry % 128), int(entry DIV 128 - coalesce(get(entries, i - 1), 0) DIV 128))))"""
     pages = aggregate(entries, ["page"], {"entries": "sort_array(collect_list(entry))"})
-    whole = "flatten(sort_array(collect_list(struct(page, levels))).levels)"
+    levels = "flatten(sort_array(collect_list(struct(page, levels))).levels)"
+    whole = f"transform({levels}, level -> shiftleft(2L * level + 1, {LEVEL_SHIFT - 1}))"
     return pages.selectExpr("page", f"{filled} AS levels").selectExpr(whole).scalar()
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_BUCKETS, np.int64)
-    for batch in in_portions(batches, ["text"], _PORTION_BYTES):
-        _, codes = _hashed_words(_as_lines(batch["text"])[0])
-        np.add.at(counts, codes & (_BUCKETS - 1), 1)
-    bounds = np.arange(0, _BUCKETS + 1, _BUCKETS_PER_PAGE)
-    yield pa.record_batch({"page": np.arange(len(bounds) - 1), "counts": binaries(counts, bounds).cast(pa.binary())})
-
-
-def _add_pages(pages: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(counts.as_buffer(), np.int64) for counts in pages["counts"])
-    return pa.table({"page": pages["page"][:1], "counts": [total.tobytes()]})
-
-
-def _summarize(levels: np.ndarray, jaccard: Jaccard, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, ["text"], _PORTION_BYTES):
-        data, text_starts = _as_lines(batch["text"])
-        starts, codes = _hashed_words(data)
-        line_ends = np.flatnonzero(data == ord("\n"))
-        line_numbers = np.arange(len(line_ends), dtype=np.min_scalar_type(len(line_ends)))
-        owners = np.repeat(line_numbers, np.diff(np.searchsorted(starts, line_ends), prepend=0))
-        tokens = levels.take(codes & (_BUCKETS - 1)).astype(np.int64) << LEVEL_SHIFT | codes
-
-        by_token = np.argsort(tokens)
-        tokens = tokens.take(by_token.take(np.argsort(owners.take(by_token), kind="stable")))
-        opens_line = np.diff(owners, prepend=-1) != 0
-        is_new = opens_line | (np.diff(tokens, prepend=0) != 0)
-        tokens, firsts, lines = tokens[is_new], np.flatnonzero(opens_line[is_new]), owners[opens_line]
-        if not len(lines):
-            continue
-
-        first_lines = np.searchsorted(line_ends, text_starts)
-        rows = np.searchsorted(first_lines, lines, "right") - 1
-        sizes = np.diff(firsts, append=len(tokens))
-        lengths = jaccard.probing_prefixes(sizes)
-        digests = np.column_stack([np.add.reduceat(part, firsts) for part in (tokens.view(np.uint64), _mixed(tokens))])
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"].take(rows),
-            "line_no": (lines - first_lines[rows]).astype(np.int32),
-            "size": sizes.astype(np.int32),
-            "bitmap": np.bitwise_xor.reduceat(1 << (tokens & 63), firsts),
-            "prefix": pa.ListArray.from_arrays(bounds_of(lengths), tokens.take(ranges(firsts, lengths))),
-            "digest": binaries(digests, 2 * np.arange(len(lines) + 1)).cast(pa.binary()),
-        })
-
-
-def _as_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, each closed by a line feed, and where each text starts."""
-    data, bounds = bytes_of(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type)))
-    return data, bounds[:-1]
-
-
-def _hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts in bytes that end with white space, and its 56-bit hash, taken eight bytes at a time."""
-    edges = np.flatnonzero(np.diff((data != ord(" ")) & (data - ord("\t") > 4), prepend=False))
-    starts, sizes = edges[::2].copy(), edges[1::2] - edges[::2]
-    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    codes = _mixed(eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")) + sizes.view(np.uint64)
-    if len(long := np.flatnonzero(sizes > 8)):
-        further = (sizes[long] - 1) >> 3
-        words, offsets = np.repeat(long, further), 8 * ranges(np.ones_like(long), further)
-        chunks = eights[starts[words] + offsets] & _FIRST_BYTES.take(sizes[words] - offsets, mode="clip")
-        np.add.at(codes, words, _mixed(chunks + _mixed(offsets)))
-    return starts, (_mixed(codes) >> (64 - LEVEL_SHIFT)).view(np.int64)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    mixed = values.view(np.uint64) * _MIXER
-    mixed ^= mixed >> 32
-    mixed *= _MIXER
-    mixed ^= mixed >> 29
-    return mixed

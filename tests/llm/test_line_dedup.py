@@ -2,13 +2,18 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchframe.llm import line_dedup
 from matchframe.llm.line_dedup import remove_similar_lines, without_similar_lines
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose, words
 
-in_both_forms = pytest.mark.parametrize("use_numpy", [False, True])
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("as_if_huge")
 
 
 def brute_force(texts, threshold="0.8"):
@@ -25,9 +30,8 @@ def brute_force(texts, threshold="0.8"):
     return rows
 
 
-@in_both_forms
 @pytest.mark.parametrize("threshold", ["0.8", "0.5", "1"])
-def test_lines_of_all_sizes_around_the_threshold(spark, threshold, use_numpy):
+def test_lines_of_all_sizes_around_the_threshold(spark, threshold, either_join):
     chooser = random.Random(threshold)
     sizes = [1, 2, 4, 5, 9, 10, 30, 63, 64, 70, 130, 300]
     sources = [words(chooser.random(), size, vocabulary) for size in sizes for vocabulary in (8, 400, 10**6)]
@@ -39,7 +43,7 @@ def test_lines_of_all_sizes_around_the_threshold(spark, threshold, use_numpy):
         return " ".join(chooser.sample(line, len(line)))
 
     texts = {chooser.randrange(10**9): "\n".join(variant() for _ in range(6)) for _ in range(200)}
-    result = remove_similar_lines(documents(spark, texts), float(threshold), use_numpy)
+    result = remove_similar_lines(documents(spark, texts), float(threshold))
     assert tuples(result) == brute_force(texts, threshold)
 
 
@@ -48,6 +52,23 @@ def test_a_removed_line_still_removes_later_ones_and_the_threshold_is_inclusive(
     assert tuples(result) == [(0, "a b c d\n\n ", 5, 2, [2, 4]), (1, "a b c", 2, 1, [1])]
 
 
+def test_words_with_one_hash_neither_make_nor_hide_a_match(spark):
+    hashed = spark.range(400_000).selectExpr("md5(string(id)) AS word").groupBy(F.hash("word"))
+    one, other = hashed.agg(F.min("word"), F.max("word")).toDF("code", "one", "other").where("one < other").first()[1:]
+    texts = [f"{one} a b c", f"{other} a b c", f"{one} {other} d e", f"{one} {other} d e f", one, other]
+    assert [row[3] for row in tuples(remove_similar_lines(documents(spark, texts)))] == [0, 0, 0, 1, 0, 0]
+
+
+def test_lines_of_common_words_match_across_size_classes(spark, either_join):
+    chooser, vocabulary = random.Random(5), [f"w{number}" for number in range(44)]
+    sources = [chooser.sample(vocabulary, size) for size in (4, 5, 8, 9, 16, 17, 19, 32, 35) for _ in range(100)]
+    lines = [" ".join(chooser.sample(source, len(source) - lost)) for source in sources for lost in (0, 1, 3)]
+    texts = dict(enumerate(chooser.sample(lines, len(lines))))
+    # Enough repeats to spread these words over grids.
+    texts[len(texts)] = "\n".join([" ".join(vocabulary[:36])] * 4000)
+    assert tuples(remove_similar_lines(documents(spark, texts))) == brute_force(texts)
+
+
 def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge, monkeypatch):
     verify, verified = line_dedup._verified, []
 
@@ -62,11 +83,10 @@ def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge,
     assert sum(verified) < 3 * 1500
 
 
-@in_both_forms
-def test_odd_rows(spark, use_numpy):
+def test_odd_rows(spark, either_join):
     docs = odd_documents(spark)
-    assert tuples(remove_similar_lines(docs, use_numpy=use_numpy)) == brute_force(ODD_TEXTS)
-    assert remove_similar_lines(docs.limit(0), use_numpy=use_numpy).count() == 0
+    assert tuples(remove_similar_lines(docs)) == brute_force(ODD_TEXTS)
+    assert remove_similar_lines(docs.limit(0)).count() == 0
 
 
 def test_only_documents_that_lose_their_last_word_are_dropped(spark):
