@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe.functions.sql import double
 from matchframe.llm import chat
 from matchframe.llm.corpus import read_benchmark, read_documents, words_of
 from matchframe.llm.decontamination import benchmark_overlap
 from matchframe.llm.exact_dedup import exact_duplicate_groups
+from matchframe.llm.html_extraction import extract_main_text, fit_block_labeller
 from matchframe.llm.language_id import fit_language_model, identify_languages
 from matchframe.llm.line_dedup import remove_similar_lines
 from matchframe.llm.packing import Limits, cut_pieces, place_pieces
 from matchframe.llm.secret_scan import INFERRED, PATTERNS, scan_secrets
 from matchframe.llm.simhash import near_duplicate_groups
+from matchframe.llm.source_divergence import source_divergence
 from matchframe.llm.substring_dedup import remove_repeated_spans
 from matchframe.llm.token_files import read_token_files, write_token_files
+from matchframe.llm.whitening import fit_whitening, on_grid, scaled_square_distance
 from matchframe.sources.folders import output_folder
+from matchframe.sources.tables import materialize
 
 _IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
@@ -102,6 +107,41 @@ def deduplicated_lines(spark: SparkSession, data_dir: str, threshold: float = 0.
     return remove_similar_lines(read_documents(spark, data_dir), threshold)
 
 
+def page_texts(spark: SparkSession, data_dir: str, examples: int = 400) -> DataFrame:
+    """Extract the main text of every row of `pages`, with a labeller fitted on at most `examples` of them."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    extracted = extract_main_text(pages, fit_block_labeller(pages, examples=examples))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_kept")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4, grid_steps: int = 256) -> DataFrame:
+    """Whiten `embeddings` by the components of their distinct grid points; one row per vector and component.
+
+    Vectors are first rounded down to a grid, so that copies, however many, weigh once among the `n`
+    fitted points. `deviation` is a vector's squared distance from their mean, times n squared, and
+    `identity_error` tells how far the covariance of the whitened points is from the identity.
+    """
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
+    vectors = on_grid(embeddings, steps=grid_steps)
+    points = materialize(vectors.select("embedding").distinct())
+    model = fit_whitening(points, components=components)
+    measured = model.transform(vectors).selectExpr("*", f"{scaled_square_distance(points)} AS deviation")
+    return measured.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{model.rows}L AS n",
+        "deviation",
+        "whitened",
+        f"double(get(array({', '.join(map(double, model.explained()))}), place)) AS explained",
+        f"{double(model.identity_error(points))} AS identity_error",
+    )
+
+
+def divergent_sources(spark: SparkSession, data_dir: str, min_documents: int = 30, top_terms: int = 50) -> DataFrame:
+    """Rank, for each language and source, the other sources by distance and the terms that it overuses."""
+    return source_divergence(read_documents(spark, data_dir), min_documents, top_terms=top_terms)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -115,5 +155,8 @@ JOBS = {
         formatted_conversations,
         packed_pieces,
         stored_tokens,
+        page_texts,
+        whitened_embeddings,
+        divergent_sources,
     )
 }
