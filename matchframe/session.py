@@ -1,10 +1,13 @@
-"""The Spark session that the command line uses.
+"""The Spark session that the command line uses, and running independent steps in one.
 
 Jobs give the same results on any session; these settings only help them with large data.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -34,3 +37,10 @@ def build_session(
         if not submitted.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """`work` for every item, each from a thread of its own, so that their Spark jobs can share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+        return [step.result() for step in started]

@@ -3,11 +3,12 @@
 They decide how work is divided among tasks and batches.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,8 @@ BROADCAST_BYTES = Setting("spark.matchframe.broadcastBytes", 32 * 1024**2)
 # A stream takes at most this many bytes of new files into one batch.
 STREAM_BATCH_BYTES = Setting("spark.matchframe.streamBatchBytes", 64 * 1024**3)
 
-# A stream's stored table gets this many buckets when it is first written; a batch opens only those it touches.
-TABLE_BUCKETS = Setting("spark.matchframe.tableBuckets", 32)
+# The buckets of a stream's stored table hold about this many rows at most; a batch opens only those it touches.
+BUCKET_ROWS = Setting("spark.matchframe.bucketRows", 100_000)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -52,3 +53,16 @@ def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def apart(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with some settings changed, which no other query notices."""
+    spark, view = rows.sparkSession, f"matchframe_{uuid.uuid4().hex}"
+    copy = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(values)).items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

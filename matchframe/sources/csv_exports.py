@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.dates import EXACT_TIMESTAMP_FORMATS
-from matchframe.functions.sql import listed
+from matchframe.functions.sql import listed, quoted
+from matchframe.operators.columns import require_columns
 from matchframe.operators.running import number_rows
 from matchframe.schemas import Layout, ddl
-from matchframe.sources.folders import check_replaceable
+from matchframe.sources.staging import readable_location, staged
 from matchframe.sources.tables import materialize
 
 ROW_INDEX = "row_index"
@@ -23,9 +24,9 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Store the rows as the export in `folder`, replacing an earlier one."""
-    check_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").options(**_DIALECT, **EXACT_TIMESTAMP_FORMATS).csv(folder)
+    """Store the rows as the export in `folder`. An earlier one stays readable until the new one is complete."""
+    with staged(rows.sparkSession, folder) as place:
+        rows.write.mode("append").options(**_DIALECT, **EXACT_TIMESTAMP_FORMATS).csv(place)
 
 
 def write_indexed_csv(
@@ -54,5 +55,13 @@ def read_csv(spark: SparkSession, path: str, layout: Layout | None = None, line_
     or broken lines, see `matchframe.sources.raw_csv`.
     """
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, inferSchema=layout is None)
-    rows = reader.csv(path, schema=ddl(layout) if layout else None)
+    rows = reader.csv(readable_location(spark, path), schema=ddl(layout) if layout else None)
     return rows.toDF(*(name.replace(".", "_") for name in rows.columns))
+
+
+def read_csv_columns(spark: SparkSession, path: str, wanted: Layout) -> DataFrame:
+    """Read some columns of an export by their names in its header, whichever others it has."""
+    header = spark.read.options(**_DIALECT).csv(readable_location(spark, path))
+    require_columns(header, wanted, path)
+    layout = {name: wanted.get(name, "string") for name in header.columns}
+    return read_csv(spark, path, layout).selectExpr(*map(quoted, wanted))

@@ -95,12 +95,28 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def check_replaceable(spark: SparkSession, folder: str) -> None:
-    """Raise a `FileExistsError` unless the place is free or holds an earlier, perhaps unfinished, output."""
-    file_system, path = _locate(spark, folder)
-    is_taken = file_system.exists(path) and len(file_system.listStatus(path)) > 0
-    if is_taken and not _matches(spark, f"{folder}/{{_SUCCESS,_temporary,part-00000*}}"):
-        raise FileExistsError(f"{folder} holds files that no job wrote; choose another output folder")
+def is_free(spark: SparkSession, location: str) -> bool:
+    """Whether there is nothing at a location, or only an empty folder."""
+    file_system, path = _locate(spark, location)
+    return not file_system.exists(path) or len(file_system.listStatus(path)) == 0
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full address of a location, with its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted locations that a pattern matches."""
+    return sorted(match.getPath().toString() for match in _matches(spark, pattern))
+
+
+def rename(spark: SparkSession, location: str, free_location: str) -> None:
+    """Move a folder to where nothing is yet, or raise an `OSError`."""
+    (file_system, path), (_, target) = _locate(spark, location), _locate(spark, free_location)
+    if file_system.exists(target) or not file_system.rename(path, target):
+        raise OSError(f"Could not move {location} to {free_location}")
 
 
 def commit(spark: SparkSession, folder: str) -> None:

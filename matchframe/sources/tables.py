@@ -13,7 +13,8 @@ from matchframe import settings
 from matchframe.functions.sql import quoted
 from matchframe.operators.columns import require_columns
 from matchframe.schemas import INPUT_TABLES, Layout, ddl
-from matchframe.sources.folders import check_replaceable, exists, scratch_folder, temporary_folder
+from matchframe.sources.folders import exists, scratch_folder, temporary_folder
+from matchframe.sources.staging import staged
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -48,15 +49,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, split_backlog: b
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows as the table in `folder`, replacing an earlier one; return them as read from there."""
-    check_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    """Store the rows as the table in `folder`, and return them as read from there.
+
+    An earlier table stays readable until the new one is complete; see `staging`.
+    """
+    with staged(rows.sparkSession, folder) as place:
+        rows.write.mode("append").partitionBy(*partition_by).parquet(place)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared scratch space, where losing an executor cannot hurt."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    table = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
 @contextmanager
@@ -87,6 +93,12 @@ def content_digest(rows: DataFrame) -> str:
     return f"{row_count}:{total}"
 
 
+def table_digest(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short text that changes when a file of an input table comes, goes or is written again. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir}/{name}.parquet")
+    return content_digest(files.drop("content"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: Layout) -> DataFrame:
     """A few Python tuples, such as fitted parameters, as a DataFrame with one partition."""
     schema = StructType.fromDDL(ddl(layout))
