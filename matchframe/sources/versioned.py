@@ -1,7 +1,6 @@
 """A keyed Parquet table that changes all at once or not at all."""
 
 import uuid
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -15,32 +14,43 @@ from matchframe.operators.grouping import latest_rows
 from matchframe.operators.joins import join_summary, look_up
 from matchframe.schemas import Layout, ddl
 from matchframe.sources import folders
-from matchframe.sources.tables import materialize
+from matchframe.sources.tables import materialize, scratch_tables
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
 _BUCKET = "key_bucket"
+# A compaction takes in an older part only if that is at most so many times as large as all newer ones.
+_SIZE_STEP = 2
+
+
+class _Part(NamedTuple):
+    """A folder of `rows`, hashed into `buckets`, a power of two, of which the `empty` ones do not exist."""
+
+    name: str
+    rows: int
+    buckets: int = 1
+    empty: Sequence[int] = ()
 
 
 class _State(NamedTuple):
-    """What is noted with every version. `live` lists the buckets that each folder still serves, oldest first."""
+    """What is noted with every version. The `live` parts make up the table, oldest first."""
 
-    buckets: int
-    live: dict[str, list[int]]
+    live: list[_Part]
     progress: Any = None
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered folders, each holding either whole buckets of the table or the rows that one upsert changed.
+    """Numbered folders, each holding the whole table, the rows that one upsert changed, or several of these merged.
 
     Readers see a folder only once it is marked complete, so a writer that stops halfway leaves the
-    previous version in force. An upsert writes just its changes; a bucket that has had
-    `compact_after` of them is written whole again, which keeps reads cheap. Nothing is ever
-    overwritten or removed. One writer at a time is assumed.
+    previous version in force. Nothing is ever overwritten or removed. One writer at a time is assumed.
 
-    Rows are hashed into buckets by the `bucket_by` columns, which must be among the keys, so that
-    `rows_for` and compaction touch only the buckets concerned. Without them there is one bucket.
+    The cost of an upsert follows its rows, not the table. It writes just its changes, and once there
+    are more than `compact_after` folders, the newest are merged with older ones of like size; the bulk
+    of the table is written again only when the changes have grown to half of it.
+
+    So does the cost of `rows_for`. Every folder is hashed by the `bucket_by` columns, which must be
+    among the keys, into as many buckets as keep them within `settings.BUCKET_ROWS`. Buckets thus split
+    as the table grows, and a wanted key opens one of them per folder.
     """
 
     spark: SparkSession
@@ -53,7 +63,7 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the newest complete version, counted from 0; -1 if there is none."""
-        return max(map(_version_of, self._parts()), default=-1)
+        return max(map(_version_of, self._names()), default=-1)
 
     def progress(self) -> Any:
         """What the writer of the latest version passed as `progress`."""
@@ -64,7 +74,7 @@ class VersionedTable:
 
         `progress` is any JSON value. It is committed with the rows, to record what they stand for.
         """
-        return self._write(rows, _SNAPSHOT, version, self._state()._replace(live={}, progress=progress))
+        return self._write(rows, "snapshot", version, _State([], progress))
 
     def upsert(self, rows: DataFrame, version: int | None = None, progress: Any = None) -> int:
         """Let each row replace all stored rows of its key; return the version.
@@ -72,109 +82,107 @@ class VersionedTable:
         The keys of `rows` must be unique; null is a key like any other.
         """
         self._compact()
-        state = self._state()._replace(progress=progress)
-        return self._write(rows, _CHANGES if state.live else _SNAPSHOT, version, state)
+        live = self._state().live
+        return self._write(rows, "changes" if live else "snapshot", version, _State(live, progress))
 
     def read(self, version: int | None = None, version_as: str | None = None) -> DataFrame:
         """The table as of a version, by default the latest; no rows before the first.
 
         `version_as` names an extra column with the version that each row was read from.
         """
-        state = self._state(version)
-        rows = self._merged(state, range(state.buckets))
+        rows = self._merged(self._state(version).live)
         return rows.withColumnRenamed("_version", version_as) if version_as else rows.drop("_version")
 
     def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that agree with a wanted row in the `bucket_by` columns. Other buckets are not opened."""
-        state = self._state(version)
-        if not state.live:
+        live = self._state(version).live
+        if not live:
             return self.read(version)
         keys = materialize(wanted.select(*self.bucket_by).distinct())
-        buckets = {bucket for (bucket,) in keys.selectExpr(self._bucket(state)).distinct().collect()}
-        rows = self._merged(state, buckets).drop("_version")
+        finest = keys.selectExpr(self._bucket(max(part.buckets for part in live))).distinct()
+        rows = self._merged(live, [bucket for (bucket,) in finest.collect()]).drop("_version")
         return look_up(rows, keys, self.bucket_by, "left_semi", store=lambda stored: stored, nulls_match=True)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were written as one version."""
-        part = next(part for part in self._parts() if _version_of(part) == version)
-        return self._read_part(part, self._noted_with(part).live.get(part, [])).drop("_version")
+        name = next(name for name in self._names() if _version_of(name) == version)
+        return self._read_part(self._noted_with(name).live[-1]).drop("_version")
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version no longer needs, for a retention policy to expire."""
-        live, superseded = self._state().live, []
-        for part in self._parts():
-            if part in live:
-                unused = set(self._noted_with(part).live[part]) - set(live[part])
-                superseded += [self._location(part, bucket) for bucket in sorted(unused)]
-            else:
-                superseded.append(f"{self.folder}/{part}")
-        return superseded
+        live = {part.name for part in self._state().live}
+        return [f"{self.folder}/{name}" for name in self._names() if name not in live]
 
     def _compact(self) -> None:
-        state = self._state()
-        depths = Counter(bucket for buckets in state.live.values() for bucket in buckets)
-        if due := {bucket for bucket, depth in depths.items() if depth > self.compact_after}:
-            rest = {part: kept for part, buckets in state.live.items() if (kept := sorted(set(buckets) - due))}
-            self._write(self._merged(state, due), _SNAPSHOT, self.latest_version(), state._replace(live=rest))
+        live, progress = self._state()
+        if len(live) > max(self.compact_after, 1):
+            first = len(live) - 2
+            while first and live[first - 1].rows <= _SIZE_STEP * sum(part.rows for part in live[first:]):
+                first -= 1
+            self._write(self._merged(live[first:]), "merged", self.latest_version(), _State(live[:first], progress))
 
     def _write(self, rows: DataFrame, kind: str, version: int | None, before: _State) -> int:
         version = self.latest_version() + 1 if version is None else version
         # The suffix keeps a retry clear of whatever a stopped attempt left behind.
-        part = f"{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        folder, stored = f"{self.folder}/{part}", rows.selectExpr(*map(quoted, self.layout))
-        if self.bucket_by:
-            dealt = stored.selectExpr("*", f"{self._bucket(before)} AS {_BUCKET}").hint("rebalance", _BUCKET)
-            dealt.write.partitionBy(_BUCKET, *self.partition_by).parquet(folder)
-            written = sorted(map(int, folders.partition_values(self.spark, folder, _BUCKET)))
-        else:
-            stored.write.partitionBy(*self.partition_by).parquet(folder)
-            written = [0]
-        live = before.live | {part: written} if written else before.live
-        folders.write_note(self.spark, folder, before._replace(live=live)._asdict())
-        folders.commit(self.spark, folder)
+        name = f"{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        write = self._write_buckets if self.bucket_by else self._write_whole
+        part = write(rows.selectExpr(*map(quoted, self.layout)), name)
+        folders.write_note(self.spark, f"{self.folder}/{name}", before._replace(live=[*before.live, part])._asdict())
+        folders.commit(self.spark, f"{self.folder}/{name}")
         return version
 
-    def _merged(self, state: _State, wanted: Collection[int]) -> DataFrame:
-        """Each wanted bucket's oldest live rows, with its later changes applied."""
-        oldest, changes, seen = [], [], set()
-        for part, buckets in state.live.items():
-            of_part = {bucket for bucket in buckets if bucket in wanted}
-            oldest += [self._read_part(part, of_part - seen)] if of_part - seen else []
-            changes += [self._read_part(part, of_part & seen)] if of_part & seen else []
-            seen |= of_part
-        rows = union_sources(oldest or [self._read_part("0", []).where("false")])
+    def _write_whole(self, rows: DataFrame, name: str) -> _Part:
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{name}")
+        # A table without keys is only ever replaced, so its size decides nothing.
+        return _Part(name, self._read_part(_Part(name, 0)).count() if self.keys else 0)
+
+    def _write_buckets(self, rows: DataFrame, name: str) -> _Part:
+        folder, places = f"{self.folder}/{name}", [_BUCKET, *self.partition_by]
+        with scratch_tables(self.spark) as store:
+            stored = store(rows)
+            count = stored.count()
+            buckets = 1 << (max(count - 1, 0) // settings.BUCKET_ROWS.value(self.spark)).bit_length()
+            dealt = stored.selectExpr("*", f"{self._bucket(buckets)} AS {_BUCKET}").hint("rebalance", _BUCKET)
+            dealt.write.partitionBy(*places).parquet(folder)
+        written = map(int, folders.partition_values(self.spark, folder, _BUCKET))
+        return _Part(name, count, buckets, sorted(set(range(buckets)).difference(written)))
+
+    def _merged(self, parts: Sequence[_Part], wanted: Collection[int] | None = None) -> DataFrame:
+        """The oldest part's rows, with the changes of the later ones applied."""
+        oldest, *changes = [self._read_part(part, wanted) for part in parts] or [self._read([], 0).where("false")]
         if not changes:
-            return rows
+            return oldest
         changed = union_sources(changes)
-        untouched = join_summary(rows, changed.select(*self.keys), self.keys, "left_anti")
+        untouched = join_summary(oldest, changed.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(latest_rows(changed, self.keys, ["_version"]) if len(changes) > 1 else changed)
 
-    def _read_part(self, part: str, buckets: Collection[int]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.layout))
-        if buckets:
-            reader = reader.option("basePath", f"{self.folder}/{part}")
-        rows = reader.parquet(*(self._location(part, bucket) for bucket in sorted(buckets)))
-        return rows.selectExpr(*map(quoted, self.layout), f"{_version_of(part)} AS _version")
+    def _read_part(self, part: _Part, wanted: Collection[int] | None = None) -> DataFrame:
+        """All of a part, or those of its buckets that cover the `wanted` ones of a finer division."""
+        folder = f"{self.folder}/{part.name}"
+        buckets = set(range(part.buckets)) if wanted is None else {bucket % part.buckets for bucket in wanted}
+        opened = [f"{folder}/{_BUCKET}={bucket}" for bucket in sorted(buckets.difference(part.empty))]
+        return self._read(opened if self.bucket_by else [folder], _version_of(part.name), folder)
 
-    def _location(self, part: str, bucket: int) -> str:
-        return f"{self.folder}/{part}/{_BUCKET}={bucket}" if self.bucket_by else f"{self.folder}/{part}"
+    def _read(self, locations: Sequence[str], version: int, base: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.layout))
+        rows = (reader.option("basePath", base) if locations else reader).parquet(*locations)
+        return rows.selectExpr(*map(quoted, self.layout), f"{version} AS _version")
 
-    def _bucket(self, state: _State) -> str:
+    def _bucket(self, buckets: int) -> str:
         typed = ", ".join(f"CAST({quoted(name)} AS {self.layout[name]})" for name in self.bucket_by)
-        return f"pmod(xxhash64({typed}), {state.buckets})"
+        return f"pmod(xxhash64({typed}), {buckets})"
 
-    def _parts(self) -> list[str]:
+    def _names(self) -> list[str]:
         return folders.committed_children(self.spark, self.folder)
 
     def _state(self, version: int | None = None) -> _State:
-        parts = [part for part in self._parts() if version is None or _version_of(part) <= version]
-        if parts:
-            return self._noted_with(parts[-1])
-        return _State(settings.TABLE_BUCKETS.value(self.spark) if self.bucket_by else 1, {})
+        names = [name for name in self._names() if version is None or _version_of(name) <= version]
+        return self._noted_with(names[-1]) if names else _State([])
 
-    def _noted_with(self, part: str) -> _State:
-        return _State(**folders.read_note(self.spark, f"{self.folder}/{part}"))
+    def _noted_with(self, name: str) -> _State:
+        note = folders.read_note(self.spark, f"{self.folder}/{name}")
+        return _State([_Part(*part) for part in note["live"]], note["progress"])
 
 
-def _version_of(part: str) -> int:
-    return int(part.split("-")[0])
+def _version_of(name: str) -> int:
+    return int(name.split("-")[0])

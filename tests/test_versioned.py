@@ -38,26 +38,39 @@ def test_upserts_replace_rows_by_key_through_compactions(spark, table):
     assert len(table.superseded_folders()) == 6
 
 
-def test_buckets_are_read_and_compacted_on_their_own(spark, tmp_path):
+def test_small_changes_are_compacted_without_touching_the_bulk(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), LAYOUT, ["id"], ["season"], bucket_by=["id"], compact_after=2)
     held = {key: (key, 2020, 0) for key in [None, *range(40)]}
-    with session_settings(spark, {settings.TABLE_BUCKETS.key: 4}):
+    with session_settings(spark, {settings.BUCKET_ROWS.key: 11}):
         table.replace(small_table(spark, held.values(), LAYOUT))
-    for version in range(1, 5):
-        held[7] = (7, None, version)
-        table.upsert(small_table(spark, [held[7]], LAYOUT))
-    table.upsert(small_table(spark, [], LAYOUT), progress={"seen": 5})
+        for version in range(1, 5):
+            held[7] = (7, None, version)
+            table.upsert(small_table(spark, [held[7]], LAYOUT))
+        table.upsert(small_table(spark, [], LAYOUT), progress={"seen": 5})
 
     assert sorted(tuples(table.read()), key=str) == sorted(held.values(), key=str)
-    assert table.progress() == {"seen": 5} and table.changes(5).isEmpty()
+    assert table.progress() == {"seen": 5} and table.changes(5).isEmpty() and table.changes(3).first().pts == 3
     wanted = small_table(spark, [(None,), (7,)], {"id": "bigint"})
     assert tuples(table.rows_for(wanted, version=1)) == [held[None], (7, None, 1)]
-    (compacted,) = tmp_path.glob("00000002-snapshot-*/key_bucket=*")
-    assert [Path(folder).name[:12] for folder in table.superseded_folders()] == [
-        compacted.name, "00000001-cha", "00000002-cha", "00000002-sna", "00000003-cha", "00000004-cha", "00000005-cha"
+    assert len(list(tmp_path.glob("00000000-snapshot-*/key_bucket=*"))) == 4
+    assert {spark.read.parquet(str(folder)).count() for folder in tmp_path.glob("*-merged-*/*/*")} == {1}
+    assert [Path(folder).name[7:12] for folder in table.superseded_folders()] == [
+        "1-cha", "2-cha", "2-mer", "3-cha", "3-mer", "4-cha"
     ]
 
 
+def test_buckets_split_as_the_table_grows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), LAYOUT, ["id"], bucket_by=["id"], compact_after=2)
+    with session_settings(spark, {settings.BUCKET_ROWS.key: 50}):
+        for version in range(6):
+            keys = spark.range(50 * version, 50 * version + 60)
+            table.upsert(keys.selectExpr("id", "2020L AS season", f"{version} AS pts"))
+    assert [len(list(folder.glob("key_bucket=*"))) for folder in sorted(tmp_path.glob("*-merged-*"))] == [4, 8]
+    found = table.rows_for(spark.sql("SELECT 55L AS id"))
+    assert tuples(found) == [(55, 2020, 1)] and sum("key_bucket" in file for file in found.inputFiles()) == 2
+    assert tuples(table.read()) == [(key, 2020, min(key // 50, 5)) for key in range(310)]
+
+
 def test_a_failed_write_leaves_the_old_table(spark, table):
     table.replace(small_table(spark, [(1, 2020, 10)], LAYOUT))
     failing = spark.range(4).selectExpr("id", "id AS season", "IF(id < 3, 0, raise_error('lost')) AS pts")
