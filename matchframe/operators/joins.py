@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ def join_summary(
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a flat summary once, measure it, and mark it for broadcast only if it is small.
+    """Compute a summary once, measure it, and mark it for broadcast only if it is small.
 
     Left to itself, Spark learns that an aggregate is small only after it has shuffled the other
     side of the join as well. A summary that is too large is joined by shuffle as usual.
@@ -54,7 +55,7 @@ def look_up(
     store: Store = materialize,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join many rows to flat entries, of which a key has few.
+    """Join many rows to entries, of which a key has few.
 
     The entries are computed once and measured. Their size only decides between a broadcast and
     `join_salted`; the result is the same.
@@ -106,14 +107,21 @@ def _joined(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str,
     return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
-def _fits_broadcast(flat: DataFrame) -> bool:
-    """Measure rows whose columns are scalars or lists of numbers."""
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in flat.dtypes if kind == "string"]
-    lists = [f"coalesce(2 + array_size({quoted(name)}), 0)" for name, kind in flat.dtypes if kind.startswith("array")]
-    fields = " + ".join([str(len(flat.columns) + 1), *lists])
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD}L * ({fields})", *texts])
-    (size,) = flat.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return size <= settings.BROADCAST_BYTES.value(flat.sparkSession)
+def _fits_broadcast(rows: DataFrame) -> bool:
+    sizes = [size for name, kind in rows.dtypes if (size := _bytes_beyond_field(quoted(name), kind))]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(rows.columns) + 1)}L", *(f"coalesce({s}, 0)" for s in sizes)])
+    (size,) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= settings.BROADCAST_BYTES.value(rows.sparkSession)
+
+
+def _bytes_beyond_field(column: str, kind: str) -> str | None:
+    """The expression for the size of a value that its field only points to."""
+    if kind in ("string", "binary"):
+        return f"octet_length({column})"
+    if re.fullmatch(r"array<(\w*int|float|double)>", kind):
+        return f"{_BYTES_PER_FIELD}L * (2 + array_size({column}))"
+    # Every field of a nested value takes at least one character of its JSON.
+    return f"{_BYTES_PER_FIELD}L * octet_length(to_json({column}))" if "<" in kind or kind == "variant" else None
 
 
 def join_many_to_many(
