@@ -5,18 +5,20 @@ HTTP status. The elements of that list are its records, and `pos` is a record's
 `NaN`, `Infinity` and `-Infinity` pass as numbers, since Python's JSON writer produces them.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, NullType, StructType, VariantType
 
+from matchframe import settings
 from matchframe.functions.dates import instant
 from matchframe.functions.sql import quoted, string
 from matchframe.operators.columns import derive, flatten, union_sources
 from matchframe.operators.grouping import latest_rows
-from matchframe.schemas import FEED_TABLES, GAME, RESPONSE, STAT_RECORD, Layout, struct_of
-from matchframe.sources.folders import scratch_folder
+from matchframe.schemas import BOX, FEED_TABLES, GAME, RESPONSE, STAT_RECORD, Layout, ddl, struct_of
 from matchframe.sources.tables import materialize, read_table, write_table
 
 # Of several records with one id, the greatest by these columns is the newest.
@@ -24,8 +26,14 @@ ARRIVAL = ("fetched_at", "fetch_id")
 ARRIVAL_ORDER = (*ARRIVAL, "pos")
 
 _ID_ONLY = {"id": "bigint"}
+_PARTS = {
+    "box_scores": {"fetch_id": "bigint", "pos": "int", "crawl_id": "bigint", "page": "bigint", **BOX},
+    "bad_responses": RESPONSE,
+}
 _META_TYPE = struct_of({"total_pages": "bigint"})
 _JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+# Keys that differ only in case are different fields, and a key may stand twice in one object.
+_KEYS_AS_WRITTEN = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
@@ -62,13 +70,17 @@ def _seal() -> str:
 
 
 def strict_json(body: str) -> str:
-    """A good body with 0 in place of `NaN` and `Infinity`, for parsers that accept neither."""
-    # Texts are matched too, and put back, so that what they hold stays as it is.
-    texts_and_signs = f'(?:{_JSON_TEXT}|[^"NI]++)*+'
-    rewritten = rf"regexp_replace({body}, r'\G({texts_and_signs})(?:NaN|Infinity)', r'$1\0')"
+    """A good body with 0.0 in place of `NaN` and `Infinity`, for parsers that accept neither."""
+    rewritten = _replaced_outside_texts(body, "NaN|Infinity", "NI", "0.0")
     return f"IF(contains({body}, 'NaN') OR contains({body}, 'Infinity'), {rewritten}, {body})"
 
 
+def _replaced_outside_texts(json: str, pattern: str, initials: str, replacement: str) -> str:
+    """Texts are matched too, and put back, so that what they hold stays as it is."""
+    texts_and_signs = f'(?:{_JSON_TEXT}|[^"{initials}]++)*+'
+    return rf"regexp_replace({json}, r'\G({texts_and_signs})(?:{pattern})', r'$1\{replacement}')"
+
+
 def parse_responses(responses: DataFrame, record: Layout = _ID_ONLY) -> DataFrame:
     """Add `is_good`, and `records` and `total_pages`, which are null unless the response is good.
 
@@ -111,25 +123,35 @@ def nested_records(responses: DataFrame, record: Layout, keep: Sequence[str] = (
 
 
 def infer_record_layout(responses: DataFrame) -> Layout:
-    """A layout for `read_records` with every field found in a good response, by Spark's inference."""
-    spark, folder = responses.sparkSession, f"{scratch_folder(responses.sparkSession)}/records"
-    good_bodies = parse_responses(responses).selectExpr("IF(is_good, body, NULL) AS body")
+    """A layout for `read_records` with every field found in a good response.
+
+    One aggregate merges the schemas of all records, so each task hands on a single schema and nothing
+    is written. Whole numbers are bigint, or decimal if they are too large, and all others double. A
+    field of mixed kinds or only nulls is text, and one that holds only empty objects is left out.
+    """
+    good_bodies = parse_responses(responses).selectExpr(f"IF(is_good, {strict_json('body')}, NULL) AS body")
     texts = good_bodies.selectExpr("explode(from_json(body, 'data array<string>').data) AS text")
-    # The reader takes one record per line, and JSON allows line breaks only between its tokens.
-    texts.where("startswith(text, '{')").selectExpr(r"regexp_replace(text, r'[\r\n]', ' ')").write.text(folder)
-    # Keys that differ only in case are different fields.
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    return {field.name: _type_text(field.dataType) for field in exact.read.json(folder).schema} or _ID_ONLY
+    records = settings.apart(texts.where("startswith(text, '{')"), _KEYS_AS_WRITTEN)
+    # A variant takes 12.0 for a whole number, so every point is given a digit that is not zero.
+    with_fractions = _replaced_outside_texts("text", r"\.", ".", ".5")
+    (merged,) = records.selectExpr(f"schema_of_variant_agg(try_parse_json({with_fractions}))").first()
+    as_struct = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", merged)
+    return (merged != "VOID" and _layout_of(DataType.fromDDL(as_struct))) or _ID_ONLY
+
+
+def _layout_of(fields: StructType) -> Layout:
+    return {field.name: kind for field in fields if (kind := _type_text(field.dataType))}
 
 
-def _type_text(data_type: DataType) -> str:
-    """Like `simpleString`, but with field names quoted, since the feed chooses them."""
-    if isinstance(data_type, StructType):
-        return struct_of({field.name: _type_text(field.dataType) for field in data_type})
-    if isinstance(data_type, ArrayType):
-        return f"array<{_type_text(data_type.elementType)}>"
-    return data_type.simpleString()
+def _type_text(inferred: DataType) -> str | None:
+    """The type under which to read a field; None if there is nothing to read."""
+    if isinstance(inferred, StructType):
+        return struct_of(layout) if (layout := _layout_of(inferred)) else None
+    if isinstance(inferred, ArrayType):
+        return (element := _type_text(inferred.elementType)) and f"array<{element}>"
+    if isinstance(inferred, DecimalType) and inferred.scale:
+        return "double"
+    return "string" if isinstance(inferred, NullType | VariantType) else inferred.simpleString()
 
 
 def box_score_records(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -155,6 +177,24 @@ def bad_responses(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).selectExpr(*columns, once_if_bad).drop("_is_bad")
 
 
+def box_scores_and_failures(responses: DataFrame) -> DataFrame:
+    """From one parse of each body: a flat row per record, and a row per response that is not good.
+
+    `part` is 'box_scores' or 'bad_responses', and is meant to partition the stored table, so that one
+    write serves both. Works on streams as well.
+    """
+    parsed = derive(parse_responses(responses, STAT_RECORD), {"body": "IF(is_good, NULL, body)"})
+    part = "IF(is_good, 'box_scores', 'bad_responses') AS part"
+    rows = parsed.selectExpr(*RESPONSE, part, "posexplode(coalesce(records, array(NULL))) AS (pos, record)")
+    return flatten(rows.select(*RESPONSE, "part", "pos", "record.*"))
+
+
+def read_part(spark: SparkSession, folder: str, part: Literal["box_scores", "bad_responses"]) -> DataFrame:
+    """One part of stored `box_scores_and_failures`, with its own columns."""
+    layout = {**_PARTS["box_scores"], **_PARTS["bad_responses"], "part": "string"}
+    return spark.read.schema(ddl(layout)).parquet(folder).where(f"part = '{part}'").select(*_PARTS[part])
+
+
 @dataclass(frozen=True)
 class UnpackedPages:
     """Responses whose bodies have been parsed, for jobs that go over them more than once."""

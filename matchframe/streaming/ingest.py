@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators.crawls import crawl_progress, page_status
 from matchframe.sources.folders import output_folder
-from matchframe.sources.pages import bad_responses, box_score_records, parse_responses
+from matchframe.sources.pages import box_scores_and_failures, parse_responses, read_part
 from matchframe.sources.tables import stream_table
 from matchframe.sources.versioned import VersionedTable
-from matchframe.streaming.sinks import append_streams, apply_once, update_table
+from matchframe.streaming.sinks import append_stream, apply_once, update_table
 
 _PROGRESS = {
     **dict.fromkeys(["crawl_id", "total_pages", "good_pages", "rate_limited", "next_page"], "bigint"),
@@ -16,17 +16,14 @@ _PROGRESS = {
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the records of newly landed pages to `box_scores`, repeats included.
+    """Append the records of newly landed pages to the table `landed`, repeats included.
 
-    Responses that are not good go to `bad_responses` and do not stop the stream.
+    Responses that are not good do not stop the stream; they go to the table's other part, the
+    quarantine. Each body is parsed once, and one commit covers both parts. `pages.read_part` opens them.
     """
-    responses = stream_table(spark, data_dir, "stat_pages")
-    records = box_score_records(responses, keep=["fetch_id", "crawl_id", "page"])
-    streams = {
-        "box_scores": records.select("fetch_id", "pos", *records.drop("fetch_id", "pos").columns),
-        "bad_responses": bad_responses(responses),
-    }
-    return append_streams(streams, output_folder(spark, output_dir, "incremental_ingest"))["box_scores"]
+    output = output_folder(spark, output_dir, "incremental_ingest")
+    append_stream(box_scores_and_failures(stream_table(spark, data_dir, "stat_pages")), output, "landed", ["part"])
+    return read_part(spark, f"{output}/landed", "box_scores")
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from matchframe.schemas import FEATURES
 from matchframe.sources import folders
 from matchframe.sources.pages import box_score_records
 from matchframe.sources.tables import read_table, stream_table, write_table
-from matchframe.streaming.sinks import append_streams, update_table
+from matchframe.streaming.sinks import append_stream, update_table
 
 _RECORD = ["fetch_id", "pos"]
 
@@ -27,7 +27,7 @@ def stream_score_pages(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = folders.output_folder(spark, output_dir, "stream_score_pages")
     scored = with_prediction(_scaled_records(spark, data_dir, output), stored_network(spark, data_dir), FEATURES)
     rows = scored.selectExpr(*_RECORD, "id", "game_id", "player_id", f"{POINTS.target} AS target", "prediction")
-    return append_streams({"predictions": rows}, output)["predictions"]
+    return append_stream(rows, output, "predictions")
 
 
 def stream_train_regressor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running streams into tables, exactly once across restarts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,25 +11,19 @@ from matchframe.sources.versioned import VersionedTable
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def append_streams(streams: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Append each named stream's new rows to the table of that name; return the tables.
+def append_stream(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append a stream's new rows to the table of that name; return the table.
 
-    Spark's file sink logs the files of finished batches, and readers see only those.
+    Spark's file sink logs the files of finished batches, and readers see only those. One entry covers
+    all partitions, so what a batch adds to them appears together or not at all.
     """
-    queries = []
+    writer = rows.writeStream.trigger(availableNow=True).format("parquet").partitionBy(*partition_by)
+    query = writer.start(f"{output}/{name}", checkpointLocation=f"{output}/checkpoint/{name}")
     try:
-        for name, rows in streams.items():
-            writer = rows.writeStream.trigger(availableNow=True).format("parquet")
-            queries.append(writer.start(f"{output}/{name}", checkpointLocation=f"{output}/checkpoint/{name}"))
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-    return {
-        name: rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
-        for name, rows in streams.items()
-    }
+        query.stop()
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
 def update_table(

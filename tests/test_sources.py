@@ -8,14 +8,16 @@ from urllib.parse import urlparse
 
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from matchframe.plans.ingest.feeds import flatten_all_fields
 from matchframe.plans.ingest.files import csv_scan, infer_csv_types
+from matchframe.schemas import ddl
 from matchframe.sources import folders
 from matchframe.sources.csv_exports import read_csv, write_csv, write_indexed_csv
-from matchframe.sources.pages import box_score_records, parse_responses
+from matchframe.sources.pages import box_score_records, infer_record_layout, parse_responses
 from matchframe.sources.tables import read_table, scratch_tables, small_table, stream_table, write_table
-from tests.helpers import append_rows, session_settings, tuples
+from tests.helpers import append_rows, plans_run, session_settings, tuples
 
 
 def test_a_value_of_the_wrong_type_does_not_cost_the_page(spark):
@@ -52,6 +54,23 @@ def test_clashing_fields_arrive_as_distinct_columns(spark, tmp_path):
     }
 
 
+def test_merged_field_types_are_those_of_the_json_reader_and_nothing_is_written(spark, tmp_path):
+    records = [
+        '{"whole":1,"point":12.0,"either":1,"power":1e2,"nan":1,"huge":18446744073709551615,"OBJECT<a.b":"1.0"}',
+        '{"either":2.5,"nan":NaN,"never":null,"bare":{},"lists":[],"deep":{"a":[{"b":-Infinity}]},"mixed":{"x":1}}',
+        '{"WHOLE":true,"twice":1,"twice":2,"hollow":[{}],"deep":{"a":[{"c":"x"}],"d":{}},"mixed":[1]}',
+    ]
+    responses = small_table(spark, [(f'{{"data":[{record}, 7]}}',) for record in records], {"body": "string"})
+    with plans_run(spark) as plans:
+        layout = infer_record_layout(responses.repartition(3))
+    (tmp_path / "records.json").write_text("\n".join(records).replace('"twice":1,', ""))
+    with session_settings(spark, {"spark.sql.caseSensitive": True}):
+        expected = spark.read.json(str(tmp_path / "records.json")).schema
+    assert {field.simpleString() for field in StructType.fromDDL(ddl(layout))} == {f.simpleString() for f in expected}
+    assert list(layout) == expected.names
+    assert "InsertInto" not in "".join(plans)
+
+
 def test_flattening_all_fields_agrees_with_pandas(spark, tiny_dir):
     records = []
     for response in read_table(spark, tiny_dir, "stat_pages").orderBy("fetch_id").collect():

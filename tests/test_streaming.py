@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,10 +15,13 @@ from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.weights import network_from_table
 from matchframe.schemas import FEATURES
 from matchframe.sources import folders
+from matchframe.sources.pages import read_part
+from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming import averages, games, ingest, networks
 from tests.helpers import (
     append_rows,
     assert_matches_definition,
+    assert_same_table,
     for_selected_jobs,
     plans_run,
     run_sql,
@@ -112,7 +116,8 @@ def one_row(table, key):
 def test_a_batch_of_one_row_reads_one_bucket_of_each_stored_table(spark, tmp_path, job):
     table, output = STREAMED_TABLES[job], tmp_path / "out"
     append_rows(tmp_path, table, [one_row(table, key) for key in range(200)])
-    job(spark, str(tmp_path), str(output))
+    with session_settings(spark, {settings.BUCKET_ROWS.key: 8}):
+        job(spark, str(tmp_path), str(output))
     append_rows(tmp_path, table, [one_row(table, 7)])
     with plans_run(spark) as plans:
         job(spark, str(tmp_path), str(output))
@@ -122,6 +127,47 @@ def test_a_batch_of_one_row_reads_one_bucket_of_each_stored_table(spark, tmp_pat
     assert all(len(list(output.glob(f"{name}/00000000-*/key_bucket=*"))) > 20 for name in opened)
 
 
+@pytest.mark.parametrize(
+    ("job", "stored"), [(averages.stream_prior_averages, "prior_averages"), (games.stream_team_records, "results")]
+)
+def test_a_batch_reads_no_more_from_a_table_ten_times_larger(spark, tmp_path, monkeypatch, job, stored):
+    table, opened, rows_for = STREAMED_TABLES[job], [], VersionedTable.rows_for
+
+    def noting_files(*call):
+        rows = rows_for(*call)
+        opened.extend(Path(urlparse(file).path) for file in rows.inputFiles() if f"/{stored}/" in file)
+        return rows
+
+    def bytes_of_a_batch(keys):
+        folder = tmp_path / str(keys)
+        for batch in (range(keys), range(5)):
+            opened.clear()
+            append_rows(folder, table, [one_row(table, key) for key in batch])
+            job(spark, str(folder), str(folder / "out"))
+        return sum(file.stat().st_size for file in opened)
+
+    monkeypatch.setattr(VersionedTable, "rows_for", noting_files)
+    with session_settings(spark, {settings.BUCKET_ROWS.key: 100}):
+        small, large = bytes_of_a_batch(1200), bytes_of_a_batch(12_000)
+    whole = sum(file.stat().st_size for file in tmp_path.glob(f"12000/out/{stored}/00000000-*/*/*.parquet"))
+    assert 0 < large < 2 * small and large < whole / 20
+
+
+def test_one_stream_parses_each_body_once_and_quarantines_exactly_once(spark, awkward_tables, awkward_dir, tmp_path):
+    feed = Feed(tmp_path, awkward_tables, "stat_pages")
+    feed.land()
+    with plans_run(spark) as plans:
+        ingest.incremental_ingest(spark, feed.data_dir, feed.output_dir)
+    assert sum("stat_pages.parquet" in plan for plan in plans) == 1
+    feed.forget_last_batch()
+    feed.land()
+    feed.land()
+    ingest.incremental_ingest(spark, feed.data_dir, feed.output_dir)
+    quarantine = read_part(spark, f"{feed.output_dir}/landed", "bad_responses").select("fetch_id", "body")
+    expected = run_sql(awkward_dir, "SELECT fetch_id, body FROM responses WHERE feed = 'stats' AND records IS NULL")
+    assert_same_table(quarantine.toArrow(), expected)
+
+
 def test_the_batch_setting_does_not_change_the_trained_weights(spark, awkward_dir):
     with session_settings(spark, {settings.STREAM_BATCH_BYTES.key: 1}):
         in_small_batches = tuples(networks.stream_train_regressor(spark, awkward_dir))
