@@ -5,7 +5,7 @@ disagree, so the game's *first row*, that of lowest `row_no`, speaks for it, and
 *game time*. A player's *history* is all their rows dated strictly before the game time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +15,7 @@ from matchframe.operators.cleaning import drop_missing_target
 from matchframe.operators.columns import aliased, unpivot
 from matchframe.operators.grouping import aggregate, first_rows
 from matchframe.operators.joins import look_up, narrow_down
-from matchframe.operators.running import totals_before
+from matchframe.operators.running import SlicedRows, timeline, totals_at_requests
 from matchframe.schemas import AVERAGED, FEATURES, GAME_SCORES, OPPONENT, SIDES
 
 HOME_WIN = {"home_win": beats(*GAME_SCORES)}
@@ -72,11 +72,29 @@ def averages_before(
     further columns, such as the season, in which history must equal the request. Requests without
     history stay, with 0 rows and null means.
     """
+    return _averages_along(_timelines(requests, box, columns, within), requests.columns, columns)
+
+
+def _timelines(requests: DataFrame, box: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> SlicedRows:
     keys = ["player_id", *within]
     history = box.selectExpr(*keys, "game_date AS game_time", "row_no", "1 AS _line", *columns)
     totals = {"history_rows": "count(_line)", **sums_and_counts(columns)}
-    totalled = totals_before(requests, history, keys, "game_time", "row_no", totals)
-    return totalled.selectExpr(*requests.columns, "history_rows", *aliased(means(columns)))
+    return timeline(requests, history, keys, "game_time", "row_no", totals)
+
+
+def _averages_along(timelines: SlicedRows, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return totals_at_requests(timelines).selectExpr(*keep, "history_rows", *aliased(means(columns)))
+
+
+def player_timelines(box: DataFrame) -> SlicedRows:
+    """All that `timeline_averages` needs of the box scores, as one table."""
+    requests = with_game_facts(participants(box).select("game_id", "player_id", "row_no"), box, HOME_WIN)
+    return _timelines(requests, box, AVERAGED)
+
+
+def timeline_averages(timelines: SlicedRows) -> DataFrame:
+    """Like `prior_averages` with the label `HOME_WIN`, from `player_timelines`."""
+    return _averages_along(timelines, ["game_id", "player_id", "row_no", *HOME_WIN], AVERAGED)
 
 
 def prior_averages(
@@ -109,11 +127,14 @@ def game_matrices(box: DataFrame, labels: Mapping[str, str] = HOME_WIN) -> DataF
     Players come in order of first appearance and only if they have history, so both lists can be
     empty. The columns of the matrix are `schemas.AVERAGED`.
     """
+    return stack_averages(prior_averages(box, AVERAGED, labels), labels)
+
+
+def stack_averages(averages: DataFrame, labels: Collection[str] = HOME_WIN) -> DataFrame:
+    """The `game_matrices` of every participant's prior averages."""
     entry = f"struct(row_no, player_id, array({', '.join(mean_names(AVERAGED))}) AS averages)"
     lineups = aggregate(
-        prior_averages(box, AVERAGED, labels),
-        ["game_id", *labels],
-        {"lineup": f"sort_array(collect_list(IF(history_rows > 0, {entry}, NULL)))"},
+        averages, ["game_id", *labels], {"lineup": f"sort_array(collect_list(IF(history_rows > 0, {entry}, NULL)))"}
     )
     return lineups.selectExpr(
         "game_id", "lineup.player_id AS player_ids", "lineup.averages AS matrix", *labels

@@ -6,6 +6,7 @@ added afterwards.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,36 @@ _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _END_OF_TIME = 2**63 - 1
 
 
+class SlicedRows(NamedTuple):
+    """Rows with their `_slice`, and the totals `carried` into each slice of a cut key; None if no key is cut."""
+
+    rows: DataFrame
+    carried: DataFrame | None
+    keys: Sequence[str]
+    order: Sequence[str]
+    totals: Mapping[str, str]
+
+    @classmethod
+    def cut(cls, rows: DataFrame, contributing: DataFrame, slicing: Slicing, totals: Mapping[str, str]) -> Self:
+        """Slice `rows`, of which only the `contributing` ones add anything to the totals."""
+        carried = _carried_into_slices(contributing, slicing, totals) if slicing.cuts else None
+        return cls(slicing.assign(rows, "_slice"), carried, slicing.keys, slicing.order, totals)
+
+    def totalled(self, frame: str = _UP_TO_HERE) -> DataFrame:
+        """The rows with their totals. Rows that are already partitioned by key and slice are not shuffled."""
+        slice_keys = [*self.keys, "_slice"]
+        in_slice = f"OVER (PARTITION BY {listed(slice_keys)} ORDER BY {listed(self.order)} {frame})"
+        result = self.rows.selectExpr(
+            "*", *aliased({name: f"coalesce({total} {in_slice}, 0)" for name, total in self.totals.items()})
+        )
+        if self.carried is None:
+            return result.drop("_slice")
+        # One row per cut, so `slices.MOST_CUTS` bounds this table whatever the size of the data.
+        with_carried = join_summary(result, F.broadcast(self.carried), slice_keys, "left")
+        completed = {name: f"{quoted(name)} + coalesce(_carried.{quoted(name)}, 0)" for name in self.totals}
+        return derive_apart(with_carried, completed).drop("_slice", "_carried")
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -37,7 +68,7 @@ def running_totals(
     that is cheaper to scan than `rows` and has similar keys and order values, to place the cuts.
     """
     slicing = Slicing.find(rows if spread_like is None else spread_like, keys, order)
-    return _total_by_slice(rows, rows, slicing, totals, _UP_TO_HERE if include_current else _BEFORE_HERE)
+    return SlicedRows.cut(rows, rows, slicing, totals).totalled(_UP_TO_HERE if include_current else _BEFORE_HERE)
 
 
 def number_rows(
@@ -58,6 +89,14 @@ def totals_before(
     `count(column)`. The two tables are merged into one timeline: the cost is a single shuffle, not
     a pair for each request and event.
     """
+    answered = totals_at_requests(timeline(requests, events, keys, time, tiebreak, totals))
+    return answered.selectExpr(*map(quoted, [*requests.columns, *totals]))
+
+
+def timeline(
+    requests: DataFrame, events: DataFrame, keys: Sequence[str], time: str, tiebreak: str, totals: Mapping[str, str]
+) -> SlicedRows:
+    """The first half of `totals_before`: requests and events as one sliced table, which may be stored."""
     # A request sorts just ahead of the events of its instant. Whatever cannot match sorts ahead of
     # all events if it is a request, and behind all requests if it is an event.
     has_keys = " AND ".join(["true", *(f"{quoted(key)} IS NOT NULL" for key in keys)])
@@ -68,25 +107,12 @@ def totals_before(
     as_request = f"IF(_tick = {_END_OF_TIME}, -_tick, _tick - 1)"
     lookalike = derive(happened, {"_tick": f"IF(xxhash64({quoted(tiebreak)}) < 0, {as_request}, _tick)"})
     slicing = Slicing.find(lookalike, keys, ["_tick", tiebreak])
-    timeline = _total_by_slice(union_sources([asked, happened]), happened, slicing, totals, _UP_TO_HERE)
-    return timeline.where("_is_request").selectExpr(*map(quoted, [*requests.columns, *totals]))
+    return SlicedRows.cut(union_sources([asked, happened]), happened, slicing, totals)
 
 
-def _total_by_slice(
-    rows: DataFrame, contributing: DataFrame, slicing: Slicing, totals: Mapping[str, str], frame: str
-) -> DataFrame:
-    """Add the totals to `rows`, of which only the `contributing` ones add anything."""
-    slice_keys = [*slicing.keys, "_slice"]
-    in_slice = f"OVER (PARTITION BY {listed(slice_keys)} ORDER BY {listed(slicing.order)} {frame})"
-    result = slicing.assign(rows, "_slice").selectExpr(
-        "*", *aliased({name: f"coalesce({total} {in_slice}, 0)" for name, total in totals.items()})
-    )
-    if not slicing.cuts:
-        return result.drop("_slice")
-    # One row per cut, so `slices.MOST_CUTS` bounds this table whatever the size of the data.
-    carried = F.broadcast(_carried_into_slices(contributing, slicing, totals))
-    completed = {name: f"{quoted(name)} + coalesce(_carried.{quoted(name)}, 0)" for name in totals}
-    return derive_apart(join_summary(result, carried, slice_keys, "left"), completed).drop("_slice", "_carried")
+def totals_at_requests(merged: SlicedRows) -> DataFrame:
+    """The second half of `totals_before`: the requests of a `timeline`, with their totals."""
+    return merged.totalled().where("_is_request")
 
 
 def _carried_into_slices(rows: DataFrame, slicing: Slicing, totals: Mapping[str, str]) -> DataFrame:

@@ -9,6 +9,8 @@ from matchframe.operators.cleaning import typed_box_scores
 from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.running import number_rows, running_totals
+from matchframe.sources.box_store import PublishedBoxScores
+from matchframe.sources.folders import output_folder
 from matchframe.sources.tables import materialize, read_table
 
 
@@ -64,10 +66,36 @@ def history_before_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where("NOT is_count").select("game_id", "game_time", "history_rows", "history_players")
 
 
-def participant_history(spark: SparkSession, data_dir: str, game_id: int | None = None) -> DataFrame:
-    """Fetch all earlier box scores of the players in one game, by default the latest game."""
+def participant_history(
+    spark: SparkSession, data_dir: str, game_id: int | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """Fetch all earlier box scores of the players in one game, by default the latest game.
+
+    With the output folder of `publish_box_scores` as `published_dir`, only files with such rows are opened.
+    """
+    if published_dir:
+        published = PublishedBoxScores(spark, published_dir)
+        return published.participant_history(_or_latest(game_id, published.game_times())).drop("source")
     box = typed_box_scores(read_table(spark, data_dir, "box_scores")).drop("source")
-    if game_id is None:
-        latest = history.game_facts(box).orderBy(F.desc("game_time"), F.desc("game_id")).first()
-        game_id = latest and latest.game_id
-    return history.participant_history(box, game_id)
+    return history.participant_history(box, _or_latest(game_id, history.game_facts(box)))
+
+
+def box_scores_before_game(
+    spark: SparkSession, data_dir: str, game_id: int | None = None, published_dir: str | None = None
+) -> DataFrame:
+    """Fetch the box scores, of any player, that lie strictly before one game, by default the latest game.
+
+    This is what a model may have known at that time, for a backtest. The rows come from the years up to
+    the game in `published_dir`, the output folder of `publish_box_scores`; without one, they are published first.
+    """
+    published = PublishedBoxScores(spark, output_folder(spark, published_dir, "box_scores_before_game"))
+    if not published_dir:
+        published.write(read_table(spark, data_dir, "box_scores"))
+    return published.history_before_game(_or_latest(game_id, published.game_times()))
+
+
+def _or_latest(game_id: int | None, games: DataFrame) -> int | None:
+    if game_id is not None:
+        return game_id
+    latest = games.orderBy(F.desc("game_time"), F.desc("game_id")).first()
+    return latest and latest.game_id

@@ -1,9 +1,12 @@
 """Answers to the questions in the `lookups` table.
 
 Every row carries the `lookup_id` that it answers. A question that is asked twice is answered twice,
-and one about something unknown gets no rows.
+and one about something unknown gets no rows. The jobs about games take the output folder of
+`publish_box_scores` as `published_dir`, and then open only the files that hold their answers.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.dates import instant
@@ -13,6 +16,7 @@ from matchframe.operators.columns import derive
 from matchframe.operators.joins import join_many_to_many, narrow_down
 from matchframe.operators.running import number_rows
 from matchframe.schemas import AVERAGED, BOX, FEATURES, PLAYER_NAME
+from matchframe.sources.box_store import PublishedBoxScores
 from matchframe.sources.tables import materialize, read_table
 
 
@@ -23,11 +27,14 @@ def team_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.team_games(games, questions)
 
 
-def rows_for_game(spark: SparkSession, data_dir: str) -> DataFrame:
+def rows_for_game(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Fetch the box scores of a game, numbered from 0 in load order."""
     questions = lookups.game_questions(read_table(spark, data_dir, "lookups"))
-    box = finite_doubles(read_table(spark, data_dir, "box_scores"))
-    wanted = lookups.asked_for(box, questions, ["game_id"])
+    if published_dir:
+        box = wanted = PublishedBoxScores(spark, published_dir).rows_of_games(questions, as_loaded=True)
+    else:
+        box = finite_doubles(read_table(spark, data_dir, "box_scores"))
+        wanted = lookups.asked_for(box, questions, ["game_id"])
     answers = number_rows(wanted, ["game_id"], ["row_no"], "position", spread_like=box)
     handed_out = join_many_to_many(questions, answers, ["game_id"], right_like=box)
     return handed_out.select("lookup_id", "row_no", "position", *BOX)
@@ -42,18 +49,22 @@ def player_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_numeric(answers, FEATURES)
 
 
-def prior_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_averages(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """For a game, give each participant's averages over all their earlier box scores.
 
     Players with history are numbered from 0 in order of first appearance.
     """
     questions = lookups.game_questions(read_table(spark, data_dir, "lookups"))
-    box = typed_box_scores(read_table(spark, data_dir, "box_scores"))
-    of_games = lookups.asked_for(box, questions, ["game_id"])
+    if published_dir:
+        published = PublishedBoxScores(spark, published_dir)
+        rows_of_games, rows_of_players = published.rows_of_games, published.rows_of_players
+    else:
+        box = typed_box_scores(read_table(spark, data_dir, "box_scores"))
+        rows_of_games, rows_of_players = (partial(narrow_down, box, keys=[key]) for key in ("game_id", "player_id"))
+    of_games = rows_of_games(questions)
     lineups = history.participants(of_games).select("game_id", "player_id", "row_no")
     requests = materialize(history.with_game_facts(lineups, of_games))
-    of_players = narrow_down(box, requests, ["player_id"])
-    averages = materialize(history.averages_before(requests, of_players).where("history_rows > 0"))
+    averages = materialize(history.averages_before(requests, rows_of_players(requests)).where("history_rows > 0"))
     answers = number_rows(averages, ["game_id"], ["row_no"], "position")
     return join_many_to_many(questions, answers, ["game_id"], right_like=averages).selectExpr(
         "lookup_id",

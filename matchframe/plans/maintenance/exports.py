@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.functions.dates import instant, utc_year
-from matchframe.functions.sql import listed
-from matchframe.operators.cleaning import typed_box_scores
+from matchframe.functions.dates import instant
 from matchframe.operators.columns import derive
 from matchframe.operators.grouping import aggregate
 from matchframe.schemas import INPUT_TABLES
+from matchframe.sources.box_store import PublishedBoxScores
 from matchframe.sources.csv_exports import ROW_INDEX, has_line_breaks, read_csv, write_indexed_csv
 from matchframe.sources.folders import output_folder
-from matchframe.sources.tables import read_table, write_table
+from matchframe.sources.tables import read_table
 
 
 def export_games_by_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,16 +29,16 @@ def export_games_by_date(spark: SparkSession, data_dir: str, output_dir: str | N
 def publish_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store typed box scores in folders by export and year, then reload the newest export.
 
-    Returns a summary of each folder of the stored table `box_scores`.
+    Returns a summary of each folder of the stored table `box_scores`. The jobs that ask about single
+    games take the output folder as `published_dir`, and then open only the files that they need.
     """
-    folder = f"{output_folder(spark, output_dir, 'publish_box_scores')}/box_scores"
+    published = PublishedBoxScores(spark, output_folder(spark, output_dir, "publish_box_scores"))
     box = read_table(spark, data_dir, "box_scores")
-    typed = derive(typed_box_scores(box), {"game_year": utc_year("game_date")})
-    stored = write_table(typed, folder, partition_by=["source", "game_year"])
+    published.write(box)
     if (source := newest_source(box)) is not None:
-        stored = reload_source(typed, folder, source)
-    # A folder name cannot tell empty text from null, and a source is never null.
-    return aggregate(derive(stored, {"source": "coalesce(source, '')"}), ["source", "game_year"], {
+        published.reload(box, source)
+    published.build_directories()
+    return aggregate(published.read(), ["source", "game_year"], {
         "row_count": "count(*)",
         "game_count": "count(DISTINCT game_id)",
         "player_count": "count(DISTINCT player_id)",
@@ -52,21 +51,3 @@ def newest_source(box: DataFrame) -> str | None:
     """The export that was loaded last; None for an empty table."""
     last = box.select("row_no", "source").orderBy(box.row_no.desc()).first()
     return last.source if last else None
-
-
-def reload_source(typed: DataFrame, folder: str, source: str) -> DataFrame:
-    """Replace one export in the published table by its rows in `typed`; return the table.
-
-    All years of that export are replaced, also those it no longer has. Other exports' files stay
-    as they are.
-    """
-    reader = typed.sparkSession.read.schema(typed.schema).option("partitionOverwriteMode", "static")
-    values = listed(name for name in typed.columns if name not in ("source", "game_year"))
-    typed.sparkSession.sql(
-        f"""INSERT OVERWRITE {{published}} PARTITION (source = :source, game_year)
-            SELECT {values}, game_year FROM {{typed}} WHERE source = :source""",
-        args={"source": source},
-        published=reader.parquet(folder),
-        typed=typed,
-    )
-    return reader.parquet(folder)
