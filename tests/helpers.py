@@ -117,6 +117,11 @@ def plans_run(spark):
     plans += [run.physicalPlanDescription() for number, run in later.items() if number > last]
 
 
+def bytes_read(spark):
+    """How much a local session has read from files so far; shuffles do not count."""
+    return sum(counter.getBytesRead() for counter in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def tuples(rows):
     """The rows of a DataFrame as sorted tuples."""
     return sorted((tuple(row) for row in rows.collect()), key=_sort_key)
