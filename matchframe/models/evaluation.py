@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from matchframe.models.regressor import StatModel
 from matchframe.models.scoring import error_summary
 from matchframe.operators.columns import unpivot
+from matchframe.session import side_by_side
 from matchframe.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
@@ -31,15 +32,16 @@ def evaluate(
         models,
         lambda name: {"target": f"double({name})", "prediction": f"predicted_{name}"},
     )
-    predictions = write_table(
-        scored.select("statistic", *keys, "split", "target", "prediction"), f"{output}/predictions"
-    )
     losses = [
         (statistic, epoch, loss)
         for statistic, model in models.items()
         for epoch, loss in enumerate(model.epoch_losses, start=1)
     ]
-    write_table(small_table(rows.sparkSession, losses, _EPOCH_LOSS), f"{output}/epoch_losses")
+    tables = {
+        "predictions": scored.select("statistic", *keys, "split", "target", "prediction"),
+        "epoch_losses": small_table(rows.sparkSession, losses, _EPOCH_LOSS),
+    }
+    predictions, _ = side_by_side(rows.sparkSession, lambda name: write_table(tables[name], f"{output}/{name}"), tables)
     summary = error_summary(predictions.where("split = 'test'"), ["statistic"])
     metrics = write_table(summary, f"{output}/metrics").take(len(models))
     for row in metrics:

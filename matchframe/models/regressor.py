@@ -1,15 +1,18 @@
 """A fitted network together with the scaling that its inputs need."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Literal, Self
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.sql import quoted
 from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.network import Network
 from matchframe.models.scoring import with_prediction
+from matchframe.models.stages import stat_pipeline
 from matchframe.models.training import Objective, TrainingOptions, train_networks
 from matchframe.models.weights import network_from_table, network_to_table
 from matchframe.operators.columns import aliased
@@ -17,11 +20,17 @@ from matchframe.operators.joins import join_summary
 from matchframe.operators.lookups import first_row_per_name
 from matchframe.operators.scaling import Standardizer
 from matchframe.schemas import PLAYER_NAME, WEIGHT, ddl
+from matchframe.session import side_by_side
+from matchframe.sources import folders
+from matchframe.sources.staging import readable_location, staged
 from matchframe.sources.tables import small_table, write_table
 
 ScalerRows = Literal["train", "all", "none"]
 
+# The kinds of rows that models are trained on.
 NORMALIZED_BOX_SCORES = "normalized box scores"
+CRAWLED_RECORDS = "records normalized over a whole crawl"
+PLAYER_GAME_PAIRS = "pairs of players and home games"
 
 _DESCRIPTION = {
     "inputs": "array<string>",
@@ -30,23 +39,51 @@ _DESCRIPTION = {
     "hidden_units": "int",
     "is_standardized": "boolean",
     "epoch_losses": "array<double>",
+    "fills_missing": "boolean",
+    "options": "string",
 }
 
 
 @dataclass(frozen=True)
 class StatModel:
-    """Predicts the `target` statistic from the `inputs` columns, scaled exactly as they were in training."""
+    """Predicts the `target` statistic from the `inputs` columns, scaled exactly as they were in training.
+
+    With `fills_missing`, a missing input counts as the standardizer's mean; otherwise it gives no prediction.
+    """
 
     inputs: Sequence[str]
     target: str
     network: Network
     standardizer: Standardizer | None = None
     epoch_losses: Sequence[float] = ()
+    options: TrainingOptions = TrainingOptions()
+    fills_missing: bool = False
+    trained_on: str = NORMALIZED_BOX_SCORES
+
+    @classmethod
+    def of_pipeline(cls, pipeline: PipelineModel) -> Self:
+        """The model that predicts as a fitted `stages.stat_pipeline` does."""
+        scaler, _, fitted = pipeline.stages
+        return cls(
+            scaler.getInputCols(),
+            fitted.getLabelCol(),
+            fitted.network,
+            scaler.standardizer,
+            fitted.getOrDefault("losses"),
+            fitted.options,
+            scaler.getOrDefault("fillMissing"),
+        )
+
+    def network_inputs(self) -> list[str]:
+        """The expressions for what the network is fed."""
+        if not self.standardizer:
+            return list(map(quoted, self.inputs))
+        return list(map(self.standardizer.filled if self.fills_missing else self.standardizer.scaled, self.inputs))
 
     def transform(self, rows: DataFrame, name: str = "prediction", scale_inputs: bool = True) -> DataFrame:
         """Add the prediction. `scale_inputs=False` feeds the columns to the network as they are."""
-        read = self.standardizer.scaled if self.standardizer and scale_inputs else quoted
-        return with_prediction(rows, self.network, [read(column) for column in self.inputs], name)
+        inputs = self.network_inputs() if scale_inputs else list(map(quoted, self.inputs))
+        return with_prediction(rows, self.network, inputs, name)
 
     def predict_players(
         self, rows: DataFrame, questions: DataFrame, order: Sequence[str] = ("row_no",), keep: Sequence[str] = ()
@@ -59,21 +96,46 @@ class StatModel:
         answers = self.transform(first_row_per_name(candidates, questions, order))
         return join_summary(questions, answers, PLAYER_NAME)
 
-    def save(self, spark: SparkSession, folder: str, trained_on: str = NORMALIZED_BOX_SCORES) -> None:
-        """Store the model as the tables `description`, `weights` and `standardizer`, with the kind of its rows."""
-        units = self.network.layers()[0].shape[1]
-        description = (self.inputs, self.target, trained_on, units, self.standardizer is not None, self.epoch_losses)
-        write_table(small_table(spark, [description], _DESCRIPTION), f"{folder}/description")
-        write_table(network_to_table(spark, self.network), f"{folder}/weights")
-        if self.standardizer:
-            self.standardizer.save(spark, f"{folder}/standardizer")
+    def save(self, spark: SparkSession, folder: str, trained_on: str | None = None) -> None:
+        """Store the model as the tables `description`, `weights` and `standardizer`, with the kind of its rows.
+
+        They replace an earlier model together, so weights never meet another model's scaling.
+        """
+        description = (
+            self.inputs,
+            self.target,
+            trained_on or self.trained_on,
+            self.network.layers()[0].shape[1],
+            self.standardizer is not None,
+            self.epoch_losses,
+            self.fills_missing,
+            json.dumps(asdict(self.options)),
+        )
+        tables = {
+            "description": small_table(spark, [description], _DESCRIPTION),
+            "weights": network_to_table(spark, self.network),
+            **({"standardizer": self.standardizer.as_table(spark)} if self.standardizer else {}),
+        }
+        with staged(spark, folder) as place:
+            folders.write_note(spark, place, "model")
+            side_by_side(spark, lambda name: write_table(tables[name], f"{place}/{name}"), tables)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, trained_on: str = NORMALIZED_BOX_SCORES) -> Self:
-        """Load a saved model. Raises a `ValueError` if it was trained on another kind of rows."""
+    def load(cls, spark: SparkSession, folder: str, trained_on: str | None = NORMALIZED_BOX_SCORES) -> Self:
+        """Load what `save` or `save_pipeline` stored.
+
+        Raises a `ValueError` if the model was trained on another kind of rows; None accepts any.
+        """
+        folder = readable_location(spark, folder)
+        is_pipeline = folders.read_note(spark, folder) == "pipeline"
+        model = cls.of_pipeline(PipelineModel.load(folder)) if is_pipeline else cls._from_tables(spark, folder)
+        if trained_on not in (None, model.trained_on):
+            raise ValueError(f"The model in {folder} was trained on {model.trained_on}, not on {trained_on}")
+        return model
+
+    @classmethod
+    def _from_tables(cls, spark: SparkSession, folder: str) -> Self:
         about = spark.read.schema(ddl(_DESCRIPTION)).parquet(f"{folder}/description").first()
-        if about.trained_on != trained_on:
-            raise ValueError(f"The model in {folder} was trained on {about.trained_on}, not on {trained_on}")
         weights = spark.read.schema(ddl(WEIGHT)).parquet(f"{folder}/weights")
         return cls(
             about.inputs,
@@ -81,9 +143,25 @@ class StatModel:
             network_from_table(weights, len(about.inputs), about.hidden_units),
             Standardizer.load(spark, f"{folder}/standardizer") if about.is_standardized else None,
             about.epoch_losses,
+            TrainingOptions(**json.loads(about.options or "{}")),
+            bool(about.fills_missing),
+            about.trained_on,
         )
 
 
+def fit_pipeline(rows: DataFrame, keys: Sequence[str], objective: Objective, **choices) -> PipelineModel:
+    """Fit a `stages.stat_pipeline` on the rows whose `split` is 'train'."""
+    marked = rows.selectExpr("*", "split != 'train' AS _is_held_out")
+    return stat_pipeline(keys, objective, "_is_held_out", **choices).fit(marked)
+
+
+def save_pipeline(spark: SparkSession, pipeline: PipelineModel, folder: str) -> None:
+    """Save in MLlib's own format. An earlier pipeline stays loadable until the new one is complete."""
+    with staged(spark, folder) as place:
+        folders.write_note(spark, place, "pipeline")
+        pipeline.save(place)
+
+
 def fit_models(
     rows: DataFrame,
     keys: Sequence[str],
@@ -116,13 +194,13 @@ def fit_models(
         **{f"target_{goal.target}": quoted(goal.target) for goal in objectives.values()},
     }))
     renamed = {
-        name: Objective([f"input_{column}" for column in goal.inputs], f"target_{goal.target}")
+        name: replace(goal, inputs=[f"input_{column}" for column in goal.inputs], target=f"target_{goal.target}")
         for name, goal in objectives.items()
     }
     states = train_networks(prepared, keys, renamed, options, checkpoints=checkpoints)
     return {
-        name: StatModel(goal.inputs, goal.target, states[name].network, standardizer, states[name].losses)
-        for name, goal in objectives.items()
+        name: StatModel(goal.inputs, goal.target, state.network, standardizer, state.losses, options.of(goal))
+        for (name, goal), state in zip(objectives.items(), map(states.get, objectives))
     }
 
 

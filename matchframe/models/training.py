@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,10 +31,12 @@ _ROWS_PER_PRODUCT = 512
 
 @dataclass(frozen=True)
 class Objective:
-    """What one network learns: the `target` column from the `inputs` columns."""
+    """What one network learns: the `target` column from the `inputs` columns, perhaps at its own width and rate."""
 
     inputs: Sequence[str]
     target: str
+    hidden_units: int | None = None
+    learning_rate: float | None = None
 
 
 # What the stored network learns: points from all features.
@@ -55,6 +58,11 @@ class TrainingOptions:
     seed: int = splits.SEED
     shard_rows: int = splits.SHARD_ROWS
 
+    def of(self, objective: Objective) -> Self:
+        """The options that hold for one network."""
+        units, rate = objective.hidden_units or self.hidden_units, objective.learning_rate or self.learning_rate
+        return replace(self, hidden_units=units, learning_rate=rate)
+
 
 def train_networks(
     rows: DataFrame,
@@ -119,10 +127,10 @@ def train_full_batch(
 
 
 def _untrained_states(objectives: Mapping[str, Objective], options: TrainingOptions) -> dict[str, TrainingState]:
-    return {
-        name: TrainingState.starting_from(Network.untrained(len(objective.inputs), options.seed, options.hidden_units))
-        for name, objective in objectives.items()
-    }
+    def untrained(objective: Objective) -> Network:
+        return Network.untrained(len(objective.inputs), options.seed, options.of(objective).hidden_units)
+
+    return {name: TrainingState.starting_from(untrained(objective)) for name, objective in objectives.items()}
 
 
 def _columns_of(objectives: Iterable[Objective]) -> list[str]:
@@ -139,10 +147,10 @@ def _train_shard(
     """One epoch on one shard. Per network: batches, their summed loss, and the state times the rows."""
     order, sums = splits.epoch_permutation(shard.row_hashes, epoch), {}
     for name, objective in objectives.items():
-        state, losses = states[name], []
+        state, losses, rate = states[name], [], options.of(objective).learning_rate
         for batch in shard.batches([*objective.inputs, objective.target], options.batch_size, order):
             loss, gradient = state.network.loss_and_gradient(batch[:, :-1], batch[:, -1])
-            state = state.step(gradient, options.learning_rate)
+            state = state.step(gradient, rate)
             losses.append(loss)
         learned = np.concatenate([state.network.weights, state.first_moment, state.second_moment])
         sums[name] = np.concatenate([[len(losses), sum(losses)], len(order) * learned])

@@ -77,8 +77,10 @@ class _Scaler:
         return cls({name: (first, second) for name, first, second in stored})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        rows = [(name, *pair) for name, pair in self.fitted.items()]
-        write_table(small_table(spark, rows, self._layout()), folder)
+        write_table(self.as_table(spark), folder)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return small_table(spark, [(name, *pair) for name, pair in self.fitted.items()], self._layout())
 
     def scaled(self, name: str) -> str:
         """The expression for one scaled column."""
@@ -123,6 +125,10 @@ class Standardizer(_Scaler):
             return f"IF({quoted(name)} IS NULL, NULL, 0D)"
         return f"({quoted(name)} - {double(mean)}) / {double(deviation)}"
 
+    def filled(self, name: str) -> str:
+        """Like `scaled`, but a missing value counts as the fitted mean."""
+        return f"coalesce({self.scaled(name)}, 0D)"
+
 
 def minmax_scale(
     rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), keep_ranges: Sequence[str] = ()
