@@ -31,10 +31,14 @@ def instant(text: str) -> str:
     return f"timestamp_micros(unix_micros(try_cast({in_utc} AS TIMESTAMP_LTZ)) - 60000000 * {minutes})"
 
 
+def utc_clock(moment: str) -> str:
+    """The time of an instant in UTC, as a `timestamp_ntz`."""
+    return f"(TIMESTAMP_NTZ'1970-01-01' + unix_micros({moment}) * INTERVAL '0.000001' SECOND)"
+
+
 def date_text(moment: str) -> str:
     """Readable text for an instant, in UTC."""
-    in_utc = f"TIMESTAMP_NTZ'1970-01-01' + unix_micros({moment}) * INTERVAL '0.000001' SECOND"
-    return f"string({in_utc}) || 'Z'"
+    return f"string({utc_clock(moment)}) || 'Z'"
 
 
 def _without_zone(text: str) -> str:

@@ -31,7 +31,13 @@ def build_games(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     keeps raw scores; only the returned rows carry the min-max scaled ones beside them. Also writes
     `bad_responses` and `unreadable_dates`.
     """
-    output = output_folder(spark, output_dir, "build_games")
+    indexed = export_games(spark, data_dir, output_folder(spark, output_dir, "build_games"))
+    scaler = MinMaxScaler.fit(indexed, _SCORES)
+    return derive(indexed, {f"{score}_scaled": scaler.scaled(score) for score in _SCORES})
+
+
+def export_games(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Write the tables of `build_games` into an output folder, and return the rows of `games_csv`."""
     unpacked = pages.unpack(read_table(spark, data_dir, "game_pages"), GAME_RECORD, output)
     order = ["crawl_id", "page", "fetch_id", "pos"]
     records = flatten(unpacked.records(keep=order[:-1]))
@@ -42,9 +48,7 @@ def build_games(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         log.warning("%d game records have an unreadable date", count)
 
     columns = [name for name in records.columns if name not in order]
-    indexed = write_indexed_csv(games, f"{output}/games_csv", order, columns)
-    scaler = MinMaxScaler.fit(games, _SCORES)
-    return derive(indexed, {f"{score}_scaled": scaler.scaled(score) for score in _SCORES})
+    return write_indexed_csv(games, f"{output}/games_csv", order, columns)
 
 
 def build_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
