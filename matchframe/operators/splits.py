@@ -47,16 +47,31 @@ def train_test_split(
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
+    return rows.selectExpr("*", f"IF({_is_among_lowest(rows, keys, test_share, seed)}, 'test', 'train') AS split")
+
+
+def deal_into_folds(
+    rows: DataFrame, keys: Sequence[str], folds: int, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Add `fold`: null for the test rows of `train_test_split`, and else from 0, in sizes at most one apart."""
+    if folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
+    split = train_test_split(rows, keys, test_share, seed)
+    train = split.where("split = 'train'")
+    ends = [_is_among_lowest(train, keys, Fraction(fold, folds), seed) for fold in range(1, folds)]
+    passed = " + ".join(f"IF({is_within}, 0, 1)" for is_within in ends)
+    return split.selectExpr("* EXCEPT (split)", f"IF(split = 'test', NULL, {passed}) AS fold")
+
+
+def _is_among_lowest(rows: DataFrame, keys: Sequence[str], share: float | Fraction, seed: int) -> str:
+    """The condition that holds for exactly the ceil(n * share) rows with the lowest hashes."""
     draw = f"xxhash64({seed}L, {listed(keys)})"
     tiebreak = f"xxhash64({listed(keys)}, {seed}L)"
-    border = _find_border(rows.selectExpr(f"{draw} AS draw", f"{tiebreak} AS tiebreak"), test_share)
-    is_test = "false"
-    if border:
-        is_test = f"{draw} < {border[0]}L OR ({draw} = {border[0]}L AND {tiebreak} <= {border[1]}L)"
-    return rows.selectExpr("*", f"IF({is_test}, 'test', 'train') AS split")
+    border = _find_border(rows.selectExpr(f"{draw} AS draw", f"{tiebreak} AS tiebreak"), share)
+    return f"{draw} < {border[0]}L OR ({draw} = {border[0]}L AND {tiebreak} <= {border[1]}L)" if border else "false"
 
 
-def _find_border(draws: DataFrame, share: float) -> tuple[int, int] | None:
+def _find_border(draws: DataFrame, share: float | Fraction) -> tuple[int, int] | None:
     """The greatest of the lowest `share` of draws; None if that is no draw at all.
 
     Each pass counts the remaining draws by their next leading bits and keeps the one bucket that

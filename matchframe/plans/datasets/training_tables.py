@@ -1,6 +1,7 @@
 """Training tables that combine player statistics with team and game data."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from matchframe.operators.games import RECORD_COLUMNS, FeatureRules, game_featur
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_many_to_many, look_up
 from matchframe.schemas import FEATURES
+from matchframe.session import side_by_side
 from matchframe.sources.folders import output_folder
 from matchframe.sources.tables import materialize, read_table, write_table
 
@@ -37,28 +39,51 @@ GAME_FEATURES = (
 )
 
 
-def player_game_pairs(
-    spark: SparkSession, data_dir: str, target: str = "pts", features: Sequence[str] = PAIR_FEATURES
-) -> DataFrame:
-    """Each player's means for a team, paired with every home game of that team.
+class PairSides(NamedTuple):
+    """Each player's means for a team, and each team's home games: the two stored sides of the pairs."""
+
+    players: DataFrame
+    home_games: DataFrame
+    features: Sequence[str]
+    target: str
+
+    def paired(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The pairs are far larger than their sides, so they are not stored.
+
+        A pass that needs only their keys, such as the search for a split, then joins nothing else.
+        """
+        pairs = join_many_to_many(self.players, self.home_games, ["team_id"], multiplies=True)
+        return pairs.selectExpr(*keep, *PAIR_KEYS, *self.features, f"double({self.target}) AS target")
+
+
+def pair_sides(
+    spark: SparkSession, data_dir: str, target: str, features: Sequence[str], complete_only: bool = False
+) -> PairSides:
+    """Reduce box scores to one row per player and team, and games to the wanted columns.
 
     `features` and `target` are any of `PAIR_FEATURES` and `GAME_FEATURES`; the latter exist only for
-    the games that `game_features` keeps. Box scores are reduced to one row per player and team
-    before the join multiplies them. The pairs are stored, so that join runs only once.
+    the games that `game_features` keeps. `complete_only` leaves out whatever lacks a wanted value.
     """
     wanted = {*features, target}
     if unknown := wanted - {*PAIR_FEATURES, *GAME_FEATURES}:
         raise ValueError(f"Pairs of players and games have no {', '.join(sorted(unknown))}")
-    box = read_table(spark, data_dir, "box_scores").dropna(subset=["player_id", "team_id"])
-    means = {name: f"avg({name})" for name in FEATURES}
-    players = materialize(aggregate(coerce_numeric(box, FEATURES), ["player_id", "team_id"], means))
+    box = coerce_numeric(read_table(spark, data_dir, "box_scores").dropna(subset=["player_id", "team_id"]), FEATURES)
+    means = {"lines": "count(*)", **{name: f"avg({name})" for name in FEATURES if name in wanted}}
     games, teams = scored_games(read_table(spark, data_dir, "games")), read_table(spark, data_dir, "teams")
     described = game_features(games, teams) if wanted & set(GAME_FEATURES) else join_home_team(games, teams)
-    home_games = described.selectExpr(
-        "home_team_id AS team_id", "row_no AS game_row_no", *sorted(wanted - set(FEATURES))
-    )
-    pairs = join_many_to_many(players, home_games, ["team_id"], multiplies=True)
-    return materialize(pairs.selectExpr(*PAIR_KEYS, *features, f"double({target}) AS target"))
+    sides = [
+        aggregate(box, ["player_id", "team_id"], means),
+        described.selectExpr("home_team_id AS team_id", "row_no AS game_row_no", *sorted(wanted - set(FEATURES))),
+    ]
+    stored = side_by_side(spark, materialize, [side.dropna() if complete_only else side for side in sides])
+    return PairSides(*stored, features, target)
+
+
+def player_game_pairs(
+    spark: SparkSession, data_dir: str, target: str = "pts", features: Sequence[str] = PAIR_FEATURES
+) -> DataFrame:
+    """Each player's means for a team, paired with every home game of that team; see `pair_sides`."""
+    return pair_sides(spark, data_dir, target, features).paired()
 
 
 def prepare_training_set(

@@ -76,7 +76,7 @@ def predict_player(
     spark: SparkSession, data_dir: str, weights_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Answer every question about a named player with the prediction for their first box score."""
-    model, rows = _model_and_rows(spark, data_dir, weights_dir, model_dir)
+    model, rows = model_and_rows(spark, data_dir, weights_dir, model_dir)
     questions = player_questions(read_table(spark, data_dir, "lookups"))
     answers = model.predict_players(rows, questions, keep=["player_id"])
     return answers.select("lookup_id", "row_no", "player_id", "prediction")
@@ -89,7 +89,7 @@ def predict_player_rows(
 
     `position` numbers an answer's rows from 0 in load order.
     """
-    model, rows = _model_and_rows(spark, data_dir, weights_dir, model_dir)
+    model, rows = model_and_rows(spark, data_dir, weights_dir, model_dir)
     questions = player_questions(read_table(spark, data_dir, "lookups"))
     values = ["player_id", "game_id", "prediction"]
     wanted = asked_for(rows, questions, PLAYER_NAME)
@@ -99,9 +99,10 @@ def predict_player_rows(
     return handed_out.select("lookup_id", "row_no", "position", *values)
 
 
-def _model_and_rows(
+def model_and_rows(
     spark: SparkSession, data_dir: str, weights_dir: str | None, model_dir: str | None
 ) -> tuple[StatModel, DataFrame]:
+    """The chosen model, and the box scores with its columns normalized."""
     if weights_dir and model_dir:
         raise ValueError("Name either weights_dir or model_dir, not both")
     if model_dir:
@@ -113,5 +114,5 @@ def _model_and_rows(
 
 
 def _scored(spark: SparkSession, data_dir: str, weights_dir: str | None, model_dir: str | None) -> DataFrame:
-    model, rows = _model_and_rows(spark, data_dir, weights_dir, model_dir)
+    model, rows = model_and_rows(spark, data_dir, weights_dir, model_dir)
     return model.transform(derive(rows, {f"target{part}": f"{model.target}{part}" for part in ("", "_min", "_max")}))

@@ -7,35 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.evaluation import evaluate
-from matchframe.models.regressor import StatModel, fit_model
+from matchframe.models.regressor import CRAWLED_RECORDS, StatModel, fit_model
 from matchframe.models.training import POINTS
 from matchframe.operators.cleaning import fill_zero
-from matchframe.operators.columns import flatten
 from matchframe.operators.lookups import player_questions
 from matchframe.operators.scaling import MinMaxScaler
 from matchframe.operators.splits import train_test_split
-from matchframe.schemas import FEATURES, STAT_RECORD
+from matchframe.schemas import FEATURES
 from matchframe.sources import folders
-from matchframe.sources.pages import unpack
-from matchframe.sources.tables import content_digest, read_table, write_table
+from matchframe.sources.pages import box_scores_and_failures, read_part
+from matchframe.sources.tables import read_table, table_digest, write_table
 
 log = logging.getLogger(__name__)
 
 _RECORD = ["fetch_id", "pos"]
-_ROWS = "records normalized over a whole crawl"
 
 
 def pages_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the box-score pages, normalize them, train the points network and answer lookups.
 
     Every question about a named player is answered from that player's first record. The stages
-    `flat`, `normalized` and `trained` each write a folder and then note a digest of the pages there.
+    `flat`, `normalized` and `trained` each write a folder and then note a digest of the page files there.
     Run again with the same `output_dir` and the same pages, the job skips finished stages and
     finished epochs; with other pages, it does them anew.
     """
     output = folders.output_folder(spark, output_dir, "pages_to_predictions")
     flat, normalized, trained = (f"{output}/{stage}" for stage in ("flat", "normalized", "trained"))
-    digest = content_digest(read_table(spark, data_dir, "stat_pages"))
+    digest = table_digest(spark, data_dir, "stat_pages")
     train = partial(_train, pages_digest=digest)
     stages = [(_flatten, data_dir, flat), (_normalize, flat, normalized), (train, normalized, trained)]
     for run, source, folder in stages:
@@ -48,17 +46,16 @@ def pages_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
 
     rows = spark.read.parquet(f"{normalized}/box_scores")
     questions = player_questions(read_table(spark, data_dir, "lookups"))
-    answers = StatModel.load(spark, f"{trained}/model", _ROWS).predict_players(rows, questions, _RECORD)
+    answers = StatModel.load(spark, f"{trained}/model", CRAWLED_RECORDS).predict_players(rows, questions, _RECORD)
     return answers.selectExpr("lookup_id", *_RECORD, f"{POINTS.target} AS target", "prediction")
 
 
 def _flatten(spark: SparkSession, source: str, folder: str) -> None:
-    unpacked = unpack(read_table(spark, source, "stat_pages"), STAT_RECORD, folder)
-    write_table(flatten(unpacked.records(keep=["fetch_id"])), f"{folder}/box_scores")
+    write_table(box_scores_and_failures(read_table(spark, source, "stat_pages")), f"{folder}/landed", ["part"])
 
 
 def _normalize(spark: SparkSession, source: str, folder: str) -> None:
-    filled = fill_zero(spark.read.parquet(f"{source}/box_scores"), FEATURES)
+    filled = fill_zero(read_part(spark, f"{source}/landed", "box_scores"), FEATURES)
     scaler = MinMaxScaler.fit(filled, FEATURES)
     scaler.save(spark, f"{folder}/ranges")
     write_table(scaler.transform(filled), f"{folder}/box_scores")
@@ -68,5 +65,5 @@ def _train(spark: SparkSession, source: str, folder: str, pages_digest: str) ->
     rows = train_test_split(spark.read.parquet(f"{source}/box_scores"), _RECORD)
     checkpoints = Checkpoints(spark, f"{folder}/checkpoints", pages_digest)
     model = fit_model(rows, _RECORD, POINTS, fit_scaler_on="all", checkpoints=checkpoints)
-    model.save(spark, f"{folder}/model", _ROWS)
+    model.save(spark, f"{folder}/model", CRAWLED_RECORDS)
     evaluate(rows, _RECORD, {POINTS.target: model}, folder)

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.sql import double
 from matchframe.models.evaluation import evaluate
-from matchframe.models.regressor import StatModel, fit_model, fit_models
+from matchframe.models.regressor import PLAYER_GAME_PAIRS, StatModel, fit_model, fit_models, fit_pipeline
 from matchframe.models.training import Objective
 from matchframe.operators.columns import derive
 from matchframe.operators.joins import look_up
 from matchframe.operators.lookups import ask_for_players, asked_for, first_row_per_name
 from matchframe.operators.scaling import normalize
 from matchframe.operators.splits import train_test_split
-from matchframe.plans.datasets.training_tables import PAIR_FEATURES, PAIR_KEYS, player_game_pairs
+from matchframe.plans.datasets.training_tables import GAME_FEATURES, PAIR_FEATURES, PAIR_KEYS, pair_sides
 from matchframe.schemas import FEATURES, PLAYER_NAME
 from matchframe.sources.folders import output_folder
 from matchframe.sources.tables import materialize, read_table, write_table
@@ -27,9 +27,10 @@ from matchframe.sources.tables import materialize, read_table, write_table
 log = logging.getLogger(__name__)
 
 HEADLINE_STATISTICS = ("pts", "reb", "ast", "stl", "blk")
+OTHER_FEATURES = tuple(name for name in FEATURES if name != "pts")
+OUTCOME_FEATURES = (*FEATURES, *(name for name in GAME_FEATURES if name != "outcome"))
 
 _ROW = ["row_no"]
-_PAIRS = "pairs of players and home games"
 _LOGGED_PREDICTIONS = 20
 
 
@@ -50,7 +51,7 @@ def player_stat_model(
     """
     output = output_folder(spark, output_dir, "player_stat_model")
     rows = _split_box_scores(spark, data_dir, [*features, target], keep=PLAYER_NAME if player_names else ())
-    model = fit_model(rows, _ROW, Objective(features, target), fit_scaler_on="all")
+    model = StatModel.of_pipeline(fit_pipeline(rows, _ROW, Objective(features, target), scaler_sees_all=True))
     model.save(spark, f"{output}/model")
     predictions = _with_test_error(rows, _ROW, model, output)
     if player_names:
@@ -68,7 +69,7 @@ def player_stat_model_leak_free(
     """
     output = output_folder(spark, output_dir, "player_stat_model_leak_free")
     rows = _split_box_scores(spark, data_dir, [*FEATURES, target])
-    fit_model(rows, _ROW, _from_other_features(target)).save(spark, f"{output}/model")
+    StatModel.of_pipeline(fit_pipeline(rows, _ROW, _from_other_features(target))).save(spark, f"{output}/model")
     return _with_test_error(rows, _ROW, StatModel.load(spark, f"{output}/model"), output)
 
 
@@ -105,12 +106,12 @@ def player_game_model(
     predictions for all pairs of `player_names` are written to `player_predictions`.
     """
     output = output_folder(spark, output_dir, "player_game_model")
-    saved = StatModel.load(spark, model_dir, _PAIRS) if model_dir else None
+    saved = StatModel.load(spark, model_dir, PLAYER_GAME_PAIRS) if model_dir else None
     goal = Objective(saved.inputs, saved.target) if saved else Objective(features, target)
-    complete = player_game_pairs(spark, data_dir, goal.target, goal.inputs).dropna()
+    complete = pair_sides(spark, data_dir, goal.target, goal.inputs, complete_only=True).paired()
     pairs = train_test_split(derive(complete, {goal.target: "target"}), PAIR_KEYS)
     model = saved or fit_model(pairs, PAIR_KEYS, goal, fit_scaler_on="none")
-    model.save(spark, f"{output}/model", _PAIRS)
+    model.save(spark, f"{output}/model", PLAYER_GAME_PAIRS)
     predictions = _with_test_error(pairs, PAIR_KEYS, model, output)
     if player_names:
         named = asked_for(read_table(spark, data_dir, "box_scores"), ask_for_players(spark, player_names), PLAYER_NAME)
@@ -118,13 +119,45 @@ def player_game_model(
     return predictions
 
 
-def _split_box_scores(
+def team_date_outcome_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Sequence[str] = OUTCOME_FEATURES,
+    target: str = "outcome",
+) -> DataFrame:
+    """Train a network to tell a game's outcome from a home player's means and the team and date features.
+
+    One row per player and home game of their team that `game_features` keeps. Inputs are standardized on
+    the train rows, and a missing one counts as its mean, so no pair is dropped. The records among the
+    game features include the game itself, which flatters the error. `calls` holds the share of test rows
+    whose prediction is on the same side of one half as the target. The saved `model` answers in
+    `predict_by_name`.
+    """
+    output = output_folder(spark, output_dir, "team_date_outcome_model")
+    pairs = pair_sides(spark, data_dir, target, features).paired()
+    rows = train_test_split(derive(pairs, {target: "target"}), PAIR_KEYS)
+    model = StatModel.of_pipeline(fit_pipeline(rows, PAIR_KEYS, Objective(features, target), fill_missing=True))
+    model.save(spark, f"{output}/model", PLAYER_GAME_PAIRS)
+    predictions = _with_test_error(rows, PAIR_KEYS, model, output).drop("test_mse")
+    is_right = "int((prediction >= 0.5) = (target >= 0.5))"
+    calls = predictions.where("split = 'test'").selectExpr(f"avg({is_right}) AS share_right")
+    log.info("Share of test outcomes called right: %s", write_table(calls, f"{output}/calls").first().share_right)
+    return predictions
+
+
+def normalized_columns(
     spark: SparkSession, data_dir: str, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The normalized columns, stored once so that no later step goes back to the box scores, with their `split`."""
+    """`row_no` and the normalized columns, stored once so that no later step goes back to the box scores."""
     scaled = list(dict.fromkeys(columns))
-    normalized = normalize(read_table(spark, data_dir, "box_scores"), scaled)
-    return train_test_split(materialize(normalized.select(*_ROW, *keep, *scaled)), _ROW)
+    return materialize(normalize(read_table(spark, data_dir, "box_scores"), scaled).select(*_ROW, *keep, *scaled))
+
+
+def _split_box_scores(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    return train_test_split(normalized_columns(spark, data_dir, columns, keep), _ROW)
 
 
 def _report_by_name(predictions: DataFrame, named: DataFrame, output: str) -> None:

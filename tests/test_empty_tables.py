@@ -9,6 +9,8 @@ from tests.helpers import for_selected_jobs, write_tables
 # Jobs whose number of rows does not depend on the data.
 FIXED_SIZES = {
     "feature_moments": 19,
+    "feature_importance": 19,
+    "feature_drift": 19,
     "mean_squared_error": 1,
     "train_regressor": 1345,
     "train_regressor_full_batch": 1345,

@@ -12,8 +12,11 @@ from matchframe.models.checkpoints import Checkpoints
 from matchframe.models.regressor import StatModel
 from matchframe.models.weights import stored_network
 from matchframe.plans.datasets.training_tables import player_game_pairs
+from matchframe.plans.games.features import game_features
+from matchframe.plans.scoring.by_name import predict_by_name
+from matchframe.plans.scoring.monitoring import feature_importance
 from matchframe.plans.scoring.predictions import mean_squared_error, predict_player, score_rows
-from matchframe.plans.training import end_to_end, forecasts, holdout, weights
+from matchframe.plans.training import end_to_end, forecasts, holdout, saved, tuning, upcoming, weights
 from matchframe.schemas import FEATURES, PLAYER_NAME
 from matchframe.sources.tables import read_table
 from tests.helpers import Stopped, append_rows, assert_same_table, for_selected_jobs, run_sql, stop, tuples
@@ -32,6 +35,22 @@ FIXED_COLUMNS = {
     holdout.player_game_model: f"""
         SELECT player_id, team_id, game_row_no, target FROM ({sql_definition(player_game_pairs)})
         WHERE COLUMNS(*) IS NOT NULL""",
+    holdout.team_date_outcome_model: f"""
+        SELECT player_id, team_id, row_no AS game_row_no, outcome::DOUBLE AS target
+        FROM (SELECT DISTINCT player_id, team_id FROM box_scores WHERE player_id IS NOT NULL)
+        JOIN ({sql_definition(game_features)}) ON team_id = home_team_id""",
+    saved.player_stat_pipeline: "SELECT row_no, pts AS target FROM normalized_box",
+    saved.predict_with_saved_model: """
+        SELECT lookup_id, row_no, player_id, pts AS target
+        FROM asked_names JOIN normalized_box USING (player_first_name, player_last_name)""",
+    upcoming.predict_upcoming_points: """
+        SELECT player_id, game_id, (SELECT count(*) FROM box_scores b WHERE b.player_id = n.player_id) AS history_rows,
+               (SELECT first(pts ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) FROM typed_records r
+                WHERE r.player_id = n.player_id AND r.game_id = n.game_id) AS actual_points
+        FROM (SELECT p.id AS player_id, first(g.id ORDER BY moment, g.id) AS game_id
+              FROM (SELECT *, read_instant(date) AS moment FROM current_games WHERE status = 'Scheduled') g
+              JOIN players p ON p.team_id IN (home_team_id, visitor_team_id)
+              WHERE moment IS NOT NULL AND p.id IS NOT NULL GROUP BY ALL) n""",
     weights.train_regressor: """
         SELECT 1 AS layer, (place // 20)::INTEGER AS unit, (place % 20 - 1)::INTEGER AS slot FROM range(1280) t(place)
         UNION ALL SELECT 2, 0, slot::INTEGER FROM range(-1, 64) t(slot)""",
@@ -59,7 +78,7 @@ def checked(job, spark, data_dir, *arguments, **options):
     """Run a job, check its fixed columns and that all its numbers are finite, and return its rows."""
     result, expected = job(spark, data_dir, *arguments, **options).toArrow(), run_sql(data_dir, FIXED_COLUMNS[job])
     assert_same_table(result.select(expected.column_names), expected)
-    doubles = [field.name for field in result.schema if field.type == "double"]
+    doubles = [field.name for field in result.schema if field.type == "double" and field.name != "actual_points"]
     assert np.isfinite(result.select(doubles).to_pandas()).all(axis=None)
     return result.to_pandas()
 
@@ -117,7 +136,12 @@ def test_awkward_tables_give_the_right_rows_and_finite_numbers(awkward_runs, job
     assert len(awkward_runs[job].result()) > 0
 
 
-@for_jobs(holdout.player_stat_model, holdout.player_stat_model_leak_free, holdout.player_game_model)
+@for_jobs(
+    holdout.player_stat_model,
+    holdout.player_stat_model_leak_free,
+    holdout.player_game_model,
+    saved.player_stat_pipeline,
+)
 def test_the_points_networks_explain_most_of_the_variance(rows):
     assert share_of_variance_left(rows) <= 0.15
 
@@ -175,6 +199,63 @@ def test_the_leak_free_model_sees_neither_points_nor_test_rows(spark, sample_dir
     assert model.standardizer.fitted["reb"] == pytest.approx((rebounds.mean(), rebounds.std(ddof=0)))
 
 
+@for_jobs(saved.predict_with_saved_model)
+def test_a_model_trained_from_the_export_answers_alike_once_loaded(spark, sample_dir, rows, output):
+    variance = run_sql(sample_dir, "SELECT var_pop(pts) FROM normalized_box")[0][0].as_py()
+    assert (rows.prediction - rows.trained_prediction).abs().max() < 1e-9 and squared_error(rows) <= 0.15 * variance
+    typed = predict_by_name(spark, sample_dir, str(output / "model"), ["Nobody", " Unlisted  Player Jr."]).toPandas()
+    both = typed.merge(rows.drop_duplicates("row_no"), on="row_no")
+    assert set(typed.lookup_id) == {1} and len(both) == len(typed) and (both.prediction_x == both.prediction_y).all()
+
+
+@for_jobs(
+    holdout.player_stat_model,
+    holdout.player_game_model,
+    holdout.team_date_outcome_model,
+    saved.player_stat_pipeline,
+    end_to_end.pages_to_predictions,
+)
+def test_one_entry_point_answers_by_name_for_every_kind_of_model(spark, sample_dir, rows, output, job):
+    folder = output / ("pipeline" if job is saved.player_stat_pipeline else "model")
+    answers = predict_by_name(spark, sample_dir, str(folder)).toArrow().to_pandas()
+    keys = [name for name in answers if name in rows and name not in ("target", "prediction")]
+    both = answers.merge(rows, on=keys)
+    assert len(both) == (len(rows) if "lookup_id" in rows else len(answers)) > 0
+    assert np.allclose(both.prediction_x, both.prediction_y) and np.allclose(both.target_x, both.target_y)
+
+
+@for_jobs(holdout.player_stat_model)
+def test_importance_exposes_the_input_that_leaks_the_target(spark, sample_dir, output):
+    effects = feature_importance(spark, sample_dir, model_dir=str(output / "model")).toPandas().set_index("column_name")
+    assert effects.masked_mse["pts"] > 5 * effects.mse["pts"] and effects.mean_shift["pts"] > effects.mean_shift["stl"]
+
+
+@for_jobs(holdout.team_date_outcome_model)
+def test_team_and_date_features_tell_the_outcome(spark, rows, output):
+    test = rows[rows.split == "test"]
+    share_right = ((test.prediction >= 0.5) == (test.target == 1)).mean()
+    assert share_of_variance_left(rows) <= 0.85
+    assert spark.read.parquet(str(output / "calls")).first().share_right == pytest.approx(share_right)
+
+
+def test_cross_validation_picks_refits_and_saves_the_best_candidate(spark, sample_dir, tmp_path):
+    rows = tuning.tune_regressor(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
+    box = run_sql(sample_dir, "SELECT row_no, pts, reb FROM normalized_box").to_pandas().set_index("row_no")
+    validated, test = rows.dropna(subset="fold"), rows[rows.fold.isna()]
+    assert len(test) == math.ceil(len(box) / 5) and np.allclose(rows.target, box.pts[rows.row_no])
+    assert len(validated) == 4 * (len(box) - len(test)) and rows.row_no.nunique() == len(box)
+    assert np.ptp(validated.groupby(["candidate", "fold"]).size()) <= 1
+
+    errors = validated.groupby("candidate")[["prediction", "target"]].apply(squared_error)
+    assert np.allclose(rows.cv_mse, errors[rows.candidate], atol=0) and set(test.candidate) == {errors.idxmin()}
+    assert errors.nunique() == 4 and squared_error(test) <= 0.15 * test.target.var(ddof=0)
+    model = StatModel.load(spark, str(tmp_path / "model"))
+    settings = {1: (64, 0.001), 2: (64, 0.01), 3: (32, 0.001), 4: (32, 0.01)}
+    assert (model.options.hidden_units, model.options.learning_rate) == settings[errors.idxmin()]
+    assert model.standardizer.fitted["reb"][0] == pytest.approx(box.reb.drop(test.row_no).mean())
+    assert spark.read.parquet(str(tmp_path / "metrics")).count() == 13
+
+
 @for_jobs(holdout.models_per_statistic)
 def test_each_statistic_gets_a_model_on_the_same_split(rows):
     assert (rows.groupby("row_no").split.nunique() == 1).all()

@@ -55,8 +55,10 @@ def test_hold_out_jobs_read_the_box_scores_twice(spark, tiny_dir, job):
     assert sum("box_scores.parquet" in plan for plan in plans) == 2
 
 
-@pytest.mark.parametrize("job", [holdout.player_game_model, prepare_training_set])
-def test_players_and_games_are_paired_once(spark, tiny_dir, job):
+@pytest.mark.parametrize(("job", "writes"), [(holdout.player_game_model, 0), (prepare_training_set, 1)])
+def test_games_are_read_once_and_wide_pairs_are_stored_only_as_a_result(spark, tiny_dir, job, writes):
     with plans_run(spark) as plans:
         job(spark, tiny_dir).collect()
     assert sum("games.parquet" in plan and "game_row_no" in plan for plan in plans) == 1
+    written = re.findall(r"InsertIntoHadoopFsRelationCommand\n.*\nArguments: (.*)", "\n".join(plans))
+    assert len({columns for columns in written if "game_row_no" in columns and "turnover" in columns}) == writes

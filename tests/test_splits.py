@@ -22,6 +22,15 @@ def test_the_test_side_is_a_fifth_or_just_above(spark, count, tested):
     assert len(held_out(spark.range(count))) == tested
 
 
+@pytest.mark.parametrize(
+    ("count", "sizes"), [(1, {None: 1}), (3, {None: 1, 0: 1, 1: 1}), (13, {None: 3, 0: 4, 1: 3, 2: 3})]
+)
+def test_folds_share_out_the_train_side_evenly(spark, count, sizes):
+    dealt = splits.deal_into_folds(spark.range(count), ["id"], 3)
+    assert dict(dealt.groupBy("fold").count().collect()) == sizes
+    assert {row.id for row in dealt.where("fold IS NULL").collect()} == held_out(spark.range(count))
+
+
 def test_the_split_depends_on_the_seed_but_not_on_storage(spark):
     rows = spark.range(2000)
     assert held_out(rows) == held_out(rows.repartition(5).sortWithinPartitions(-rows.id))
