@@ -4,17 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from matchframe.plans.chains import from_pages
 from matchframe.plans.crawls import audits, fields
 from matchframe.plans.datasets import samples, training_tables
 from matchframe.plans.games import features, records
 from matchframe.plans.history import averages, lineups
-from matchframe.plans.ingest import feeds, files
+from matchframe.plans.ingest import feeds, files, landing
 from matchframe.plans.lookups import answers
 from matchframe.plans.maintenance import exports, refresh, upserts
 from matchframe.plans.quality import consistency, profiles, validation
 from matchframe.plans.scaling import scalers
-from matchframe.plans.scoring import predictions
-from matchframe.plans.training import end_to_end, forecasts, holdout, weights
+from matchframe.plans.scoring import by_name, monitoring, predictions
+from matchframe.plans.training import end_to_end, forecasts, holdout, saved, tuning, upcoming, weights
 from matchframe.streaming import averages as streamed_averages
 from matchframe.streaming import games as streamed_games
 from matchframe.streaming import ingest as streamed_ingest
@@ -24,6 +25,7 @@ Job = Callable[..., DataFrame]
 
 AREAS: dict[str, list[Job]] = {
     "Ingest": [
+        landing.load_page_files,
         feeds.build_games,
         feeds.build_roster,
         feeds.ingest_box_scores,
@@ -63,6 +65,8 @@ AREAS: dict[str, list[Job]] = {
         averages.prior_averages_all_games,
         averages.season_prior_averages,
         averages.game_matrix,
+        averages.game_matrix_from_timelines,
+        from_pages.pages_to_game_matrix,
         averages.normalized_game_matrix,
         averages.matchup_features,
         averages.upcoming_game_features,
@@ -70,9 +74,11 @@ AREAS: dict[str, list[Job]] = {
         lineups.game_labels,
         lineups.history_before_game,
         lineups.participant_history,
+        lineups.box_scores_before_game,
     ],
     "Games": [
         features.game_features,
+        from_pages.pages_to_game_features,
         features.leak_free_game_features,
         features.join_home_team,
         features.join_player_games,
@@ -109,18 +115,27 @@ AREAS: dict[str, list[Job]] = {
         predictions.player_prediction_errors,
         predictions.predict_player,
         predictions.predict_player_rows,
+        by_name.predict_by_name,
+        monitoring.feature_importance,
+        monitoring.feature_drift,
     ],
     "Training": [
         holdout.player_stat_model,
         holdout.player_stat_model_leak_free,
         holdout.models_per_statistic,
         holdout.player_game_model,
+        holdout.team_date_outcome_model,
+        saved.train_from_export,
+        saved.predict_with_saved_model,
+        saved.player_stat_pipeline,
+        tuning.tune_regressor,
         weights.train_regressor,
         weights.train_regressor_full_batch,
         forecasts.next_game_points_model,
         forecasts.home_win_classifier,
         forecasts.team_score_model,
         forecasts.predict_upcoming_games,
+        upcoming.predict_upcoming_points,
         end_to_end.pages_to_predictions,
     ],
     "Streaming": [
