@@ -6,8 +6,9 @@ a Hoeffding test cannot tell apart.
 """
 
 import math
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 # The symbol that closes every string.
 END = "$"
@@ -38,14 +39,25 @@ class Automaton:
 
 
 class _State:
-    def __init__(self):
-        self.counts: Counter[str] = Counter()
-        self.targets: dict[str, _State] = {}
+    """A node of the prefix tree, whose children are made only when asked for.
+
+    The tails of long examples thus exist only while they are folded into the automaton.
+    """
+
+    def __init__(self, examples: list[tuple[str, int]], depth: int = 0):
+        self._depth, self._examples = depth, defaultdict(list)
+        for example in examples:
+            self._examples[example[0][depth : depth + 1] or END].append(example)
+        self.counts = {symbol: sum(copies for _, copies in going) for symbol, going in self._examples.items()}
+
+    @cached_property
+    def targets(self) -> dict[str, "_State"]:
+        return {symbol: _State(going, self._depth + 1) for symbol, going in self._examples.items() if symbol != END}
 
 
 def infer_transitions(examples: Iterable[str], significance: float = 0.01) -> Iterator[Transition]:
     """The transitions of the merged automaton. It accepts every example; a lower significance merges more."""
-    root = _prefix_tree(examples)
+    root = _State(sorted(Counter(examples).items()))
     tolerance = math.sqrt(math.log(2 / significance) / 2)
     numbers = {root: 0}
     frontier = deque(_open_edges(numbers))
@@ -64,17 +76,6 @@ def infer_transitions(examples: Iterable[str], significance: float = 0.01) -> It
             yield number, symbol, numbers[state.targets.get(symbol, root)], count
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
-    root = _State()
-    for example, copies in sorted(Counter(examples).items()):
-        state = root
-        for symbol in example:
-            state.counts[symbol] += copies
-            state = state.targets.get(symbol) or state.targets.setdefault(symbol, _State())
-        state.counts[END] += copies
-    return root
-
-
 def _open_edges(kept: dict[_State, int]) -> list[tuple[_State, str]]:
     """The edges from kept states into what is left of the tree, the most travelled first."""
     edges = [(state, symbol) for state in kept for symbol, target in state.targets.items() if target not in kept]
@@ -85,10 +86,11 @@ def _are_compatible(kept: _State, branch: _State, tolerance: float) -> bool:
     pairs = [(kept, branch)]
     while pairs:
         one, other = pairs.pop()
-        ones, others = one.counts.total(), other.counts.total()
+        ones, others = sum(one.counts.values()), sum(other.counts.values())
         bound = tolerance * (ones**-0.5 + others**-0.5)
         symbols = one.counts.keys() | other.counts.keys()
-        if any(abs(one.counts[symbol] / ones - other.counts[symbol] / others) > bound for symbol in symbols):
+        gaps = (one.counts.get(symbol, 0) / ones - other.counts.get(symbol, 0) / others for symbol in symbols)
+        if max(map(abs, gaps)) > bound:
             return False
         # Counts only fall along a branch, so below this point no test could fail.
         if others > tolerance**2:
@@ -100,8 +102,10 @@ def _fold(branch: _State, kept: _State) -> None:
     pairs = [(kept, branch)]
     while pairs:
         one, other = pairs.pop()
-        one.counts.update(other.counts)
-        for symbol, target in other.targets.items():
+        for symbol, count in other.counts.items():
+            one.counts[symbol] = one.counts.get(symbol, 0) + count
+        while other.targets:
+            symbol, target = other.targets.popitem()
             if symbol in one.targets:
                 pairs.append((one.targets[symbol], target))
             else:

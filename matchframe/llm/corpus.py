@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Sequence
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from matchframe.sources.tables import Store
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_known_unique: WeakSet[DataFrame] = WeakSet()
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -27,14 +30,17 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
     A row without an id is no document and is left out. Rows that share an id are one document:
     the row with the greatest text stands for it. Ids are checked on their own first, so texts are
-    shuffled only if an id really repeats.
+    shuffled only if an id really repeats. A result of this function is not checked again.
     """
+    if docs in _known_unique:
+        return docs
     require_columns(docs, ["doc_id", "text"], "documents")
     named = docs.where("doc_id IS NOT NULL")
-    if named.groupBy("doc_id").count().where("count > 1").count() == 0:
-        return named
-    chosen = F.expr("max_by(row, struct(row.text, to_json(row))) AS row")
-    return whole_rows(named).groupBy("doc_id").agg(chosen).select("row.*")
+    if named.groupBy("doc_id").count().where("count > 1").count():
+        chosen = F.expr("max_by(row, struct(row.text, to_json(row))) AS row")
+        named = whole_rows(named).groupBy("doc_id").agg(chosen).select("row.*")
+    _known_unique.add(named)
+    return named
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Finding credentials by fixed patterns, and by formats inferred from labelled credentials.
 
 A string's *shape* replaces each character by its class. From the shapes of each kind of credential
-a probabilistic automaton is inferred. Every long token is then scored by how much likelier the best
-automaton finds it than ordinary text does. Only shapes are stored, shuffled or kept in the model,
-never a credential itself.
+a probabilistic automaton is inferred. Every token that is as long as some labelled credential is then
+scored by how much likelier an automaton finds it than ordinary text does. Only shapes are stored,
+shuffled or kept in the model, never a credential itself.
 """
 
+import json
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from matchframe.llm.arrays import bytes_of, in_portions
 from matchframe.llm.automata import END, Automaton, infer_transitions
-from matchframe.llm.corpus import in_small_batches, sample_per_label, texts_of
+from matchframe.llm.corpus import in_small_batches, sample_per_label, texts_of, unique_documents
 from matchframe.operators.columns import require_columns
 from matchframe.operators.grouping import aggregate
 from matchframe.sources.tables import scratch_tables
@@ -45,47 +47,72 @@ _CLASSES = {
 _CHARACTERS = "".join(_CLASSES.values())
 _SYMBOLS = "".join(symbol * len(members) for symbol, members in _CLASSES.items())
 _TO_SHAPE = str.maketrans(_CHARACTERS, _SYMBOLS)
-# A candidate is 16 or more of these characters, without the full stops around them.
-_CANDIDATE = r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{14,}[A-Za-z0-9+/_=-]"
-
-_LONGEST_EXAMPLE = 512
+# A candidate is a run of these characters, without the full stops around it.
+_EDGE, _INNER = "[A-Za-z0-9+/_=-]", "[A-Za-z0-9+/_.=-]"
+
+# A kind's threshold lets this share of its held-out values pass, as far as it can within `_THRESHOLDS`.
+_RECALL = 0.98
+# In bits. Of ordinary tokens, as their own automaton sees them, at most one in 2 ** b reaches b bits.
+_THRESHOLDS = (10.0, 24.0)
+_HELD_OUT_EVERY = 5
 _MOST_KINDS = 256
 _PORTION_BYTES = 1 << 20
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "format": pa.string(), "bits": pa.float64()}
 )
-_TRANSITIONS = "kind string, state long, symbol string, target long, count long"
+_FITTED = "kind string, transitions string, min_bits double, recall double"
+
+
+class Format(NamedTuple):
+    """A kind of credential: its shortest label, the score that a candidate needs, and its `recall` on held-out ones."""
 
+    automaton: Automaton
+    min_length: int
+    min_bits: float
+    recall: float | None
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class Formats:
-    """An automaton for each kind of credential, and one for the tokens of ordinary text."""
+    """The format of each kind of credential, and an automaton for the tokens of ordinary text."""
 
-    kinds: dict[str, Automaton]
+    kinds: dict[str, Format]
     ordinary: Automaton
 
-    def best(self, shape: str) -> tuple[float, str | None]:
-        """The bits by which the best fitting kind is likelier than ordinary text, and that kind."""
-        fits = ((automaton.log_likelihood(shape), kind) for kind, automaton in self.kinds.items())
-        likelihood, kind = max(fits, default=(-np.inf, None))
-        return (likelihood - self.ordinary.log_likelihood(shape), kind) if likelihood > -np.inf else (likelihood, None)
+    def best(self, shape: str) -> tuple[float, str] | None:
+        """Of the kinds that a shape passes for: by how many bits the best beats ordinary text, and its name."""
+        usual = self.ordinary.log_likelihood(shape)
+        passing = (
+            (bits, kind)
+            for kind, (automaton, min_length, min_bits, _) in self.kinds.items()
+            if len(shape) >= min_length and (bits := automaton.log_likelihood(shape) - usual) >= min_bits
+        )
+        return max(passing, default=None)
+
+    def candidates(self, text: str) -> Iterator[re.Match]:
+        """The tokens that are long enough for some kind."""
+        if self.kinds:
+            shortest = min(kind.min_length for kind in self.kinds.values())
+            yield from re.finditer(f"(?<!{_EDGE})(?={_INNER}{{{shortest}}}){_EDGE}(?:{_INNER}*{_EDGE})?", text)
 
 
-def scan_secrets(docs: DataFrame, formats: Formats | None = None, min_bits: float = 24.0) -> DataFrame:
+def scan_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
     """Per document: `doc_id` and its `spans`, by start and then in the order of `PATTERNS`.
 
     A span has a `kind`, and a `start` and an exclusive `end` in code points. Each pattern gives its
     leftmost, non-overlapping matches. A candidate that lies in no such span gets the kind
-    `INFERRED`, with its `format` and `bits`, if it scores at least `min_bits`. By default, formats
-    are learned from what the patterns find in these documents.
+    `INFERRED`, with its `format` and `bits`, if it reaches the threshold of a format. By default,
+    formats are learned from what the patterns find in these documents.
 
-    Null and empty texts have no spans. Rows without an id are left out, and rows that share an id
-    count once. Other columns are ignored, and no rows give no rows.
+    Null and empty texts have no spans. Texts, labels and candidates of any length count whole. Rows
+    without an id are left out, and rows that share an id count once. Other columns are ignored, and
+    no rows give no rows.
     """
+    docs = unique_documents(docs)
     formats = formats or learn_formats(pattern_credentials(docs), docs)
     spans = "array<struct<kind string, start long, end long, format string, bits double>>"
     texts = in_small_batches(texts_of(docs))
-    return texts.mapInArrow(partial(_scan, formats, min_bits), f"doc_id long, spans {spans}")
+    return texts.mapInArrow(partial(_scan, formats), f"doc_id long, spans {spans}")
 
 
 def pattern_credentials(docs: DataFrame) -> DataFrame:
@@ -96,27 +123,34 @@ def pattern_credentials(docs: DataFrame) -> DataFrame:
 def learn_formats(credentials: DataFrame, docs: DataFrame, examples_per_kind: int = 1000) -> Formats:
     """Infer an automaton for each `kind` of the credentials from its `value`s; count ordinary text in all of `docs`.
 
-    Each kind learns from at most `examples_per_kind` distinct values, drawn by hash from those of
-    up to 512 candidate characters. Null kinds and values are ignored.
+    Each kind learns from at most `examples_per_kind` distinct values, drawn by hash. A fifth of them is
+    first held out, to set the kind's threshold. Null kinds and values are ignored, and so are values
+    with characters that no candidate has.
     """
     require_columns(credentials, ["kind", "value"], "credentials")
-    usable = credentials.where(f"value RLIKE r'\\A[{_CHARACTERS}]{{1,{_LONGEST_EXAMPLE}}}\\z'")
+    usable, ordinary = credentials.where(f"value RLIKE r'\\A{_INNER}++\\z'"), _ordinary_text(docs)
     with scratch_tables(docs.sparkSession) as store:
         shape = f"translate(value, '{_CHARACTERS}', '{_SYMBOLS}') AS shape"
         shapes = store(usable.selectExpr("kind", shape, "hash(value) AS tag").distinct())
-        if shapes.select("kind").distinct().count() > _MOST_KINDS:
+        shortest = dict(aggregate(shapes, ["kind"], {"length": "min(length(shape))"}).take(_MOST_KINDS + 1))
+        if len(shortest) > _MOST_KINDS:
             raise ValueError(f"at most {_MOST_KINDS} kinds of credentials can be learned")
         examples = sample_per_label(shapes, "kind", ["tag", "shape"], examples_per_kind, store)
-        transitions = defaultdict(list)
-        for kind, *transition in examples.groupBy("kind").applyInArrow(_infer, _TRANSITIONS).collect():
-            transitions[kind].append(transition)
-    return Formats({kind: Automaton(steps) for kind, steps in transitions.items()}, _ordinary_text(docs))
+        fitted = examples.groupBy("kind").applyInArrow(lambda of_kind: _fit_kind(of_kind, ordinary), _FITTED).collect()
+    kinds = {kind: Format(Automaton(json.loads(steps)), shortest[kind], *measured) for kind, steps, *measured in fitted}
+    return Formats(kinds, ordinary)
 
 
-def _infer(examples: pa.Table) -> pa.Table:
-    states, symbols, targets, counts = zip(*infer_transitions(examples["shape"].to_pylist()))
-    kinds = pa.repeat(examples["kind"][0], len(states))
-    return pa.table({"kind": kinds, "state": states, "symbol": symbols, "target": targets, "count": counts})
+def _fit_kind(examples: pa.Table, ordinary: Automaton) -> pa.Table:
+    shapes = examples.sort_by("draw")["shape"].to_pylist()
+    min_bits, recall = max(_THRESHOLDS), None
+    if held_out := len(shapes) // _HELD_OUT_EVERY:
+        trial = Automaton(infer_transitions(shapes[held_out:]))
+        bits = np.array([trial.log_likelihood(shape) - ordinary.log_likelihood(shape) for shape in shapes[:held_out]])
+        min_bits = float(np.clip(np.quantile(bits, 1 - _RECALL, method="lower"), *_THRESHOLDS))
+        recall = float(np.mean(bits >= min_bits))
+    fitted = {"transitions": [json.dumps(list(infer_transitions(shapes)))], "min_bits": [min_bits]}
+    return pa.table({"kind": examples["kind"][:1], **fitted, "recall": pa.array([recall], pa.float64())})
 
 
 def _ordinary_text(docs: DataFrame) -> Automaton:
@@ -166,21 +200,21 @@ def _credentials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(found, pa.schema({"kind": pa.string(), "value": pa.string()}))
 
 
-def _scan(formats: Formats, min_bits: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(formats: Formats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, ["text"], _PORTION_BYTES):
-        known = _pattern_spans(batch["text"])
-        spans = [_all_spans(text, known[row], formats, min_bits) for row, text in enumerate(batch["text"].to_pylist())]
+        # Long words have few shapes between them.
+        known, best = _pattern_spans(batch["text"]), cache(formats.best)
+        texts = batch["text"].to_pylist()
+        spans = [_all_spans(formats.candidates(text), known[row], best) for row, text in enumerate(texts)]
         yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))})
 
 
-def _all_spans(text: str, known: list[tuple[str, int, int]], formats: Formats, min_bits: float) -> list[tuple]:
+def _all_spans(candidates: Iterator[re.Match], known: list[tuple[str, int, int]], best: Callable) -> list[tuple]:
     spans = [(*span, None, None) for span in known]
     ahead, covered_to = sorted(known, key=lambda span: -span[1]), 0
-    for candidate in re.finditer(_CANDIDATE, text):
+    for candidate in candidates:
         while ahead and ahead[-1][1] <= candidate.start():
             covered_to = max(covered_to, ahead.pop()[2])
-        if candidate.end() > covered_to:
-            bits, kind = formats.best(candidate[0].translate(_TO_SHAPE))
-            if bits >= min_bits:
-                spans.append((INFERRED, *candidate.span(), kind, bits))
+        if candidate.end() > covered_to and (fit := best(candidate[0].translate(_TO_SHAPE))):
+            spans.append((INFERRED, *candidate.span(), *reversed(fit)))
     return sorted(spans, key=lambda span: span[1])

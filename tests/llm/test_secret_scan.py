@@ -5,10 +5,11 @@ import math
 import random
 import re
 import string
+from collections import defaultdict
 
 import pytest
 
-from matchframe.llm.automata import Automaton, infer_transitions
+from matchframe.llm.automata import END, Automaton, infer_transitions
 from matchframe.llm.secret_scan import INFERRED, learn_formats, scan_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, table
 
@@ -59,12 +60,66 @@ def test_an_automaton_accepts_all_its_examples():
     assert all(automaton.log_likelihood(example) > -math.inf for example in examples)
 
 
-def test_formats_seen_in_assignments_are_found_without_one(spark):
-    keys = [f"mk_live_{drawn(seed, string.ascii_letters + string.digits, 32)}" for seed in range(400)]
+def plain_merging(examples):
+    """State merging on a fully built prefix tree. A state maps each symbol to its count and the next state."""
+    tree = defaultdict(dict)
+    for example in sorted(examples):
+        for depth, symbol in enumerate(example + END):
+            tree[example[:depth]].setdefault(symbol, [0, example[: depth + 1] if symbol != END else ""])[0] += 1
+
+    def are_alike(one, other):
+        sizes = [sum(count for count, _ in tree[state].values()) for state in (one, other)]
+        bound = math.sqrt(math.log(2 / 0.01) / 2) * sum(size**-0.5 for size in sizes)
+        shares = [{s: tree[state][s][0] / size for s in tree[state]} for state, size in zip((one, other), sizes)]
+        return all(abs(shares[0].get(s, 0) - shares[1].get(s, 0)) <= bound for s in {*shares[0], *shares[1]}) and all(
+            are_alike(tree[one][s][1], tree[other][s][1]) for s in tree[one].keys() & tree[other].keys() - {END}
+        )
+
+    def fold(branch, kept):
+        for symbol, (count, target) in tree[branch].items():
+            step = tree[kept].setdefault(symbol, [0, target])
+            step[0] += count
+            if step[1] != target:
+                fold(target, step[1])
+
+    kept = [""]
+    while steps := [step for state in kept for step in tree[state].values() if step[1] not in kept]:
+        for step in sorted(steps, key=lambda step: -step[0]):
+            branch, twin = step[1], next((state for state in kept if are_alike(state, step[1])), None)
+            if twin is None:
+                kept.append(branch)
+            else:
+                step[1] = twin
+                fold(branch, twin)
+    return {state: tree[state] for state in kept}
+
+
+def plain_probability(states, text):
+    state, probability = "", 1.0
+    for symbol in text + END:
+        count, target = states[state].get(symbol, (0, ""))
+        state, probability = target, probability * count / sum(count for count, _ in states[state].values())
+    return probability
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_merging_and_scoring_equal_a_plain_version(seed):
+    chooser = random.Random(seed)
+    heads = chooser.choices(["a", "bc", "cab"], [6, 3, 1], k=3000)
+    examples = [head + drawn(chooser.random(), "aaab" + head, int(chooser.expovariate(0.4))) for head in heads]
+    automaton, states = Automaton(infer_transitions(examples)), plain_merging(examples)
+    assert len(states) > 3
+    for text in ("".join(letters) for size in range(6) for letters in itertools.product("abc", repeat=size)):
+        assert 2 ** automaton.log_likelihood(text) == pytest.approx(plain_probability(states, text))
+
+
+@pytest.mark.parametrize(("prefix", "length"), [("mk_live_", 32), ("", 12), ("", 14), ("", 600), ("", 2000)])
+def test_formats_seen_in_assignments_are_found_without_one(spark, prefix, length):
+    keys = [prefix + drawn(seed, string.ascii_letters + string.digits, length) for seed in range(400)]
     texts = [f"{ORDINARY} api_key: {key}" for key in keys[:300]] + [f"é {key}. {ORDINARY}" for key in keys[300:]]
     rows = by_id(scan_secrets(documents(spark, texts + [ORDINARY * 30] * 300)))
     inferred = {n: [span[1:4] for span in row.spans if span.kind == INFERRED] for n, row in rows.items()}
-    assert sum(inferred[n] == [(2, 42, "assign")] for n in range(300, 400)) >= 95
+    assert sum(inferred[n] == [(2, 2 + len(keys[n]), "assign")] for n in range(300, 400)) >= 95
     assert not any(inferred[n] for n in itertools.chain(range(300), range(400, 700)))
 
 
@@ -77,6 +132,7 @@ def test_formats_can_be_learned_from_a_labelled_list(spark):
     formats = learn_formats(table(spark, labelled, "kind string, value string"), docs, examples_per_kind=200)
     spans = [(row.doc_id, *span[:4]) for row in scan_secrets(docs, formats).collect() for span in row.spans]
     assert spans == [(0, INFERRED, 6, 35, "licence")]
+    assert formats.kinds["licence"].min_length == 29 and formats.kinds["licence"].recall >= 0.9
 
 
 def test_odd_rows(spark):
