@@ -7,9 +7,9 @@ verifications: a parity bitmap (Sandes et al., "Bitmap Filter", 2017), and sligh
 that must share several words (Wang et al., "Can We Beat the Prefix Filtering?", 2012). No filter
 loses a match, and every remaining pair is verified on its words.
 
-Large groups never produce all their pairs. Identical lines are folded first. Lines with a crowded
-word in their prefix are then held against one likely partner alone, and those that match it are
-*settled*: they still count as earlier lines for the others, but never meet each other.
+Large groups are kept from producing all their pairs. Identical lines are folded first. Lines in a
+crowd of near copies are then held against one likely partner alone (see `line_neighbours`), and those
+that match it are *settled*: they still count as earlier lines for the others, but never meet each other.
 """
 
 import math
@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchframe import settings
-from matchframe.functions.sql import listed
+from matchframe.functions.sql import listed, looked_up
 from matchframe.llm.corpus import texts_of, unique_documents, whole_rows
+from matchframe.llm.line_neighbours import likely_partners
 from matchframe.llm.line_sets import (
     DIGEST,
     LEVEL_SHIFT,
-    LEVELS_PER_DOUBLING,
+    PLACE,
     Jaccard,
     distinct_words,
     hashed_sets,
@@ -39,30 +40,33 @@ from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import join_salted, look_up, narrow_down
 from matchframe.sources.tables import Store, scratch_tables
 
-_PLACE = ["doc_id", "line_no"]
 # A word is common from this level on. A rarer one brings few lines together, however large the corpus.
 _COMMON_LEVEL = level_of(400)
 _IS_COMMON = f"token >= {_COMMON_LEVEL << LEVEL_SHIFT}"
-# A common word is crowded from this many lines of one size on.
-_CROWD = 8
 
 
 class _Entry(NamedTuple):
-    """The fields of one side of the prefix join. Three of them travel in one number, which keeps its shuffle narrow."""
+    """The fields of one side of the prefix join. Five of them travel in two numbers, which keeps its shuffle narrow."""
 
     doc_id: str
     position: str
+    most_bits: str
     line_no: str
     size: str
     settled: str
 
-    PACKED = "shiftleft(bigint(line_no), 32) + shiftleft(bigint(settled), 31) + size AS packed"
+    @staticmethod
+    def packed(jaccard: Jaccard) -> list[str]:
+        return [
+            f"shiftleft(bigint(position), 7) | {jaccard.most_differing_bits('size')} AS reach",
+            "shiftleft(bigint(line_no), 32) | shiftleft(bigint(settled), 31) | size AS packed",
+        ]
 
     @classmethod
     def of(cls, side: str) -> "_Entry":
-        packed = f"{side}.packed"
+        reach, packed = f"{side}.reach", f"{side}.packed"
         unpacked = f"shiftright({packed}, 32)", f"({packed} & {2**31 - 1})", f"({packed} & {2**31} > 0)"
-        return cls(f"{side}.doc_id", f"{side}.position", *unpacked)
+        return cls(f"{side}.doc_id", f"shiftright({reach}, 7)", f"({reach} & 127)", *unpacked)
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -73,8 +77,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     line is at least `threshold`. Earlier means a smaller id, or further up in the same document,
     whether or not that line stays. Lines without words always stay. Only built-in functions run.
 
-    Null text is one empty line. Rows without an id are left out, and rows that share an id count
-    once. Other columns are ignored, and no rows give no rows.
+    Null text is one empty line, and texts and lines of any length are compared whole. Rows without an
+    id are left out, and rows that share an id count once. Other columns are ignored, and no rows give
+    no rows.
     """
     return _rewritten(texts_of(docs), threshold).selectExpr(
         "doc_id", "text", "bigint(size(lines)) AS n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines"
@@ -122,55 +127,44 @@ def _repeating_lines(texts: DataFrame, jaccard: Jaccard, store: Store) -> DataFr
         lines = store(summaries(originals, rarity, jaccard))
     finally:
         cached.unpersist(blocking=True)
-    settled = store(_verified(store(_pairs_with_leaders(lines, jaccard, store)), texts, jaccard, store))
-    marked = look_up(lines, settled.selectExpr("*", "true AS settled"), _PLACE, "left", store)
-    # The filters cannot overflow, and run for so many pairs that checking for it would be costly.
-    with settings.overridden(texts.sparkSession, "spark.sql.ansi.enabled", "false"):
-        candidates = store(_candidate_pairs(marked.fillna(False, ["settled"]), rarity.mean_level, jaccard))
+    settled = store(_verified(likely_partners(lines, jaccard, store), texts, jaccard, store))
+    marked = look_up(lines, settled.selectExpr("*", "true AS settled"), PLACE, "left", store)
+    candidates = store(_candidate_pairs(marked.fillna(False, ["settled"]), _grid_sides(lines), jaccard))
     return copies.union(settled).union(_verified(candidates, texts, jaccard, store))
 
 
 def _fold_identical(sets: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The places of the lines that are identical to an earlier one, and the sets of all other lines."""
     groups = aggregate(sets, DIGEST, {"first_doc": "min(doc_id)", "count": "count(*)"})
-    repeated = look_up(sets.select(*DIGEST, *_PLACE), groups.where("count > 1").drop("count"), DIGEST, store=store)
+    repeated = look_up(sets.select(*DIGEST, *PLACE), groups.where("count > 1").drop("count"), DIGEST, store=store)
     members = store(repeated.selectExpr("* EXCEPT (first_doc)", "doc_id = first_doc AS in_first_doc"))
     first_line = f"min(line_no) OVER (PARTITION BY {listed(DIGEST)}) AS first_line"
     further_down = members.where("in_first_doc").selectExpr("*", first_line).where("line_no > first_line")
-    copies = store(members.where("NOT in_first_doc").select(*_PLACE).union(further_down.select(*_PLACE)))
-    return copies, look_up(sets, copies, _PLACE, "left_anti", store)
+    copies = store(members.where("NOT in_first_doc").select(*PLACE).union(further_down.select(*PLACE)))
+    return copies, look_up(sets, copies, PLACE, "left_anti", store)
 
 
-def _pairs_with_leaders(lines: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
-    """Pair each line that has a crowded word in its prefix with the one earlier leader whose bitmap is nearest.
+def _grid_sides(lines: DataFrame) -> str:
+    """The expression for the side of a word's grid, from the number of lines that have it in their prefix.
 
-    A word is crowded if many lines of one size have it in their prefix. Its leaders are the first
-    such line of each size.
+    Only the heaviest words are fetched; any other has less than one cell's fair share of the pairs.
     """
-    entries = lines.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)").where(_IS_COMMON)
-    is_indexed = f"position < {jaccard.indexed_prefix('size')}"
-    crowds = entries.where(is_indexed).groupBy("token", "size").count().where(f"count >= {_CROWD}")
-    followers = store(narrow_down(entries, crowds, ["token"], store))
-    first = {"leader": "min(struct(doc_id, line_no, size, bitmap))"}
-    leaders = aggregate(followers.where(is_indexed), ["token", "size"], first)
-    crowded = aggregate(leaders, ["token"], {"leaders": "collect_list(leader)"})
-
-    place = "struct(leader.doc_id AS doc_id, leader.line_no AS line_no)"
-    may_match = f"{jaccard.bitmaps_allow('bitmap', 'leader.bitmap', 'size + leader.size')} AND {place} < later"
-    nearest = f"""array_min(transform(filter(leaders, leader -> {may_match}),
-        leader -> struct(bit_count(bitmap ^ leader.bitmap) AS distance, {place} AS earlier)))"""
-    led = join_salted(followers, store(crowded), ["token"]).selectExpr("*", "struct(doc_id, line_no) AS later")
-    return aggregate(led, ["later"], {"best": f"min({nearest})"}).dropna().select("best.earlier", "later")
-
-
-def _candidate_pairs(lines: DataFrame, mean_level: int, jaccard: Jaccard) -> DataFrame:
+    spark = lines.sparkSession
+    most_cells, min_pairs = 4 * settings.parallelism(spark), settings.MIN_CELL_PAIRS.value(spark)
+    counts = lines.selectExpr("explode(prefix) AS token").where(_IS_COMMON).groupBy("token").count()
+    heavy = dict(counts.where(f"count > {math.isqrt(min_pairs)}").orderBy(F.desc("count")).take(most_cells))
+    band = math.sqrt(max(min_pairs, sum(count**2 for count in heavy.values()) / most_cells))
+    return looked_up("token", {token: math.ceil(count / band) for token, count in heavy.items()}, default=1)
+
+
+def _candidate_pairs(lines: DataFrame, side: str, jaccard: Jaccard) -> DataFrame:
     """The pairs of an `earlier` and a `later`, unsettled line that pass all filters."""
-    probes = _prefix_entries(lines, jaccard.probing_prefix("size"), "size", mean_level)
-    index = _prefix_entries(lines, jaccard.indexed_prefix("size"), jaccard.largest_partner("size"), mean_level)
+    probes = _prefix_entries(lines, jaccard.probing_prefix("size"), "size", side)
+    index = _prefix_entries(lines, jaccard.indexed_prefix("size"), jaccard.largest_partner("size"), side)
     # The pairs of a common word are laid out on two grids of cells: unsettled probes meet all
     # indexed lines on the first, and settled probes meet only the unsettled ones on the second.
-    probes = _in_cells(probes, "side", "(IF(settled, side, 0) + band) * side + copy").alias("large")
-    index = _in_cells(index, "IF(settled, 1, 2) * side", "copy * side + band").alias("small")
+    probes = _in_cells(probes, "side", "(IF(settled, side, 0) + band) * side + copy", jaccard).alias("large")
+    index = _in_cells(index, "IF(settled, 1, 2) * side", "copy * side + band", jaccard).alias("small")
 
     large, small = _Entry.of("large"), _Entry.of("small")
     sizes, shared = f"{large.size} + {small.size}", jaccard.shared_words(small.size)
@@ -178,6 +172,8 @@ def _candidate_pairs(lines: DataFrame, mean_level: int, jaccard: Jaccard) -> Dat
     most_overlap = f"least({large.size} - {large.position}, {small.size} - {small.position}) + {shared} - 1"
     filters = [
         "large.cell = small.cell",
+        # Most pairs end at this looser form of the next filter, which needs no checked arithmetic.
+        f"bit_count(large.bitmap ^ small.bitmap) <= {large.most_bits}",
         jaccard.bitmaps_allow("large.bitmap", "small.bitmap", sizes),
         f"IF({small.size} = {large.size}, {small_is_first}, {small.size} < {large.size})",
         jaccard.is_reached_by(small.size, sizes),
@@ -193,12 +189,8 @@ def _candidate_pairs(lines: DataFrame, mean_level: int, jaccard: Jaccard) -> Dat
     return pairs.selectExpr(f"least({both}) AS earlier", f"greatest({both}) AS later")
 
 
-def _prefix_entries(lines: DataFrame, length: str, largest_probe: str, mean_level: int) -> DataFrame:
+def _prefix_entries(lines: DataFrame, length: str, largest_probe: str, side: str) -> DataFrame:
     """One row per prefix word, with the `side` of the word's grid and the size classes in which the line takes part."""
-    longest_side = math.isqrt(4 * settings.parallelism(lines.sparkSession))
-    # The side doubles for every eightfold count.
-    excess = f"greatest(shiftright(token, {LEVEL_SHIFT}) - {max(mean_level, _COMMON_LEVEL)}, 0)"
-    side = f"least(shiftleft(1, int({excess} DIV {3 * LEVELS_PER_DOUBLING})), {longest_side})"
     classed = lines.selectExpr(
         "*", "int(log2(size)) AS first_class", f"int(log2({largest_probe})) - first_class + 1 AS classes"
     )
@@ -206,7 +198,7 @@ def _prefix_entries(lines: DataFrame, length: str, largest_probe: str, mean_leve
     return entries.selectExpr("*", f"{side} AS side")
 
 
-def _in_cells(entries: DataFrame, copies: str, cell: str) -> DataFrame:
+def _in_cells(entries: DataFrame, copies: str, cell: str, jaccard: Jaccard) -> DataFrame:
     """Give a rare word one cell, and a common one grids for each size class, so that unlike sizes never meet."""
     copied = entries.selectExpr(
         "*", f"explode(IF({_IS_COMMON}, sequence(0, {copies} * classes - 1), array(0))) AS number"
@@ -214,13 +206,13 @@ def _in_cells(entries: DataFrame, copies: str, cell: str) -> DataFrame:
     # A size class takes five bits, and a level eight.
     of_word = f"IF({_IS_COMMON}, shiftleft({cell}, 5) + first_class + number % classes, 0)"
     key = f"token + shiftleft({of_word}, {LEVEL_SHIFT + 8}) AS cell"
-    return copied.selectExpr(key, "doc_id", "bitmap", "position", _Entry.PACKED)
+    return copied.selectExpr(key, "doc_id", "bitmap", *_Entry.packed(jaccard))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """`doc_id` and `line_no` of the later lines of those pairs whose words really are similar."""
-    places = store(pairs.selectExpr("inline(array(earlier, later))").groupBy(*_PLACE).count())
-    lines = look_up(lines_of(narrow_down(texts, places, ["doc_id"], store)), places, _PLACE, store=store)
+    places = store(pairs.selectExpr("inline(array(earlier, later))").groupBy(*PLACE).count())
+    lines = look_up(lines_of(narrow_down(texts, places, ["doc_id"], store)), places, PLACE, store=store)
     words = lines.selectExpr("* EXCEPT (line)", f"{distinct_words('line')} AS words")
     sets = store(words.selectExpr("* EXCEPT (words)", "size(words) AS size", "concat_ws(' ', words) AS members"))
     earlier = sets.selectExpr("struct(doc_id, line_no) AS earlier", "struct(size, members) AS partner", "count")

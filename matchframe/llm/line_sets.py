@@ -10,7 +10,6 @@ candidates to the join, and never hide one.
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from matchframe.llm.corpus import has_unusual_space
 from matchframe.operators.grouping import aggregate
 from matchframe.sources.tables import Store
 
+PLACE = ["doc_id", "line_no"]
 LEVELS_PER_DOUBLING = 2
 LEVEL_SHIFT = 32
 # The two halves of a 128-bit hash of a line.
@@ -62,18 +62,15 @@ class Jaccard:
         """Whether two sets of `sizes` words together are similar if they have `overlap` in common."""
         return f"{self.top + self.bottom}L * ({overlap}) >= {self.top}L * ({sizes})"
 
+    def most_differing_bits(self, size: str) -> str:
+        """How many bits of its bitmap can differ from that of a similar line that is no larger."""
+        return f"least({2 * (self.bottom - self.top)}L * {size} DIV {self.bottom + self.top}, 64)"
+
     def bitmaps_allow(self, one: str, other: str, sizes: str) -> str:
         """Each differing bit stands for at least one word that only one of the lines has."""
         return f"{self.bottom + self.top}L * bit_count({one} ^ {other}) <= {self.bottom - self.top}L * ({sizes})"
 
 
-class Rarity(NamedTuple):
-    """What turns each bucket's hashes into tokens, as one array, and the level of an average bucket."""
-
-    offsets: Column
-    mean_level: int
-
-
 def level_of(count: float) -> int:
     return int(LEVELS_PER_DOUBLING * math.log2(max(count, 1)))
 
@@ -98,23 +95,22 @@ def hashed_sets(texts: DataFrame) -> DataFrame:
     )
 
 
-def measure_rarity(sets: DataFrame, store: Store) -> Rarity:
-    """Count the words of all `hashed_sets` by bucket."""
+def measure_rarity(sets: DataFrame, store: Store) -> Column:
+    """Count the words of all `hashed_sets` by bucket; return the array that turns a bucket's hashes into tokens."""
     spark = sets.sparkSession
     # Every task ships a count for nearly every bucket, so few long tasks are cheaper than many short ones.
     tasks = max(settings.parallelism(spark) // 4, spark.sparkContext.defaultParallelism)
     words = sets.coalesce(tasks).selectExpr("explode(codes) AS code")
     with settings.overridden(spark, _FAST_MAP_BITS, str(_BUCKET_BITS)):
         counts = store(words.groupBy(F.expr(f"{_BUCKET_OF_CODE} AS bucket")).count())
-    (total,) = counts.selectExpr("coalesce(sum(count), 0)").first()
-    return Rarity(_offset_table(counts), level_of(total / _BUCKETS))
+    return _offset_table(counts)
 
 
-def summaries(sets: DataFrame, rarity: Rarity, jaccard: Jaccard) -> DataFrame:
+def summaries(sets: DataFrame, rarity: Column, jaccard: Jaccard) -> DataFrame:
     """The summary of each of the `hashed_sets`."""
     # Spark sorts numbers much faster if it knows that none is null.
     tokens = f"transform(codes, code -> coalesce(get(offsets, {_BUCKET_OF_CODE}), 0L) + code)"
-    return sets.withColumn("offsets", rarity.offsets).selectExpr(
+    return sets.withColumn("offsets", rarity).selectExpr(
         "doc_id",
         "line_no",
         "size(codes) AS size",

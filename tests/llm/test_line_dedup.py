@@ -64,19 +64,51 @@ def test_lines_of_common_words_match_across_size_classes(spark, either_join):
     sources = [chooser.sample(vocabulary, size) for size in (4, 5, 8, 9, 16, 17, 19, 32, 35) for _ in range(100)]
     lines = [" ".join(chooser.sample(source, len(source) - lost)) for source in sources for lost in (0, 1, 3)]
     texts = dict(enumerate(chooser.sample(lines, len(lines))))
-    # Enough repeats to spread these words over grids.
+    # Enough repeats to make these words common.
     texts[len(texts)] = "\n".join([" ".join(vocabulary[:36])] * 4000)
     assert tuples(remove_similar_lines(documents(spark, texts))) == brute_force(texts)
 
 
-def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge, monkeypatch):
-    verify, verified = line_dedup._verified, []
+@pytest.fixture
+def verified(monkeypatch):
+    """The numbers of pairs that are sent to be verified."""
+    verify, counts = line_dedup._verified, []
+    monkeypatch.setattr(line_dedup, "_verified", lambda *call: counts.append(call[0].count()) or verify(*call))
+    return counts
 
-    def counting(pairs, *others):
-        verified.append(pairs.count())
-        return verify(pairs, *others)
 
-    monkeypatch.setattr(line_dedup, "_verified", counting)
+def behind_unrelated_leaders(copies):
+    core, fillers = [f"w{n}" for n in range(20)], [f"f{n}" for n in range(60)]
+    leaders = [" ".join([word, *random.Random(word).sample(fillers, 20)]) for word in core]
+    lines = [*leaders, *(" ".join([*core, f"own{n}"]) for n in range(copies)), *[" ".join(fillers)] * 4 * copies]
+    return lines, [*range(21), 20 + copies]
+
+
+def interleaved(groups, copies, shared, own, common=0):
+    """Groups that take turns. A line has its group's words, some of its own, and some that all groups have."""
+    cores = [prose(f"core {group}", shared) for group in range(groups)]
+    lines = [f"{prose('all', common)} {cores[n % groups]} {prose(n, own)}" for n in range(groups * copies)]
+    # Repeats make the words of the single groups commoner than those that all have.
+    repeats = [" ".join(cores)] * 4 * len(lines) if common else []
+    return lines + repeats, [*range(groups), *([len(lines)] if common else [])]
+
+
+@pytest.mark.parametrize(
+    ("lines", "staying"),
+    [
+        pytest.param(*interleaved(10, 300, shared=30, own=1), id="small groups"),
+        pytest.param(*behind_unrelated_leaders(4000), id="unrelated leaders"),
+        pytest.param(*interleaved(2, 1500, shared=150, own=15), id="long lines that differ widely"),
+        pytest.param(*interleaved(5, 600, shared=20, own=2, common=8), id="groups under the same words"),
+    ],
+)
+def test_crowds_of_near_copies_need_few_verifications_per_line(spark, verified, lines, staying):
+    result = remove_similar_lines(documents(spark, lines))
+    assert sorted(by_id(result.where("n_removed = 0"))) == staying
+    assert sum(verified) < 5 * len(set(lines))
+
+
+def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge, verified):
     texts = {n: f"{prose(0, 20 + n % 3)} own{n}\n{prose(1, 8)}\n{prose(2, 6)} {prose(n + 10, 3)}" for n in range(1500)}
     rows = by_id(remove_similar_lines(documents(spark, texts)))
     assert [rows[n].removed_lines for n in range(1500)] == [[]] + [[0, 1]] * 1499
