@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,22 @@ def cut_pieces(
     return in_small_batches(examples).mapInArrow(partial(_cut, encoder, end_id, limits), _PIECES)
 
 
+def cut_masked_pieces(
+    examples: DataFrame, end_id: int, limits: Limits = Limits(), tokenizer_file: str | None = None
+) -> DataFrame:
+    """Like `cut_pieces`, for texts of which only the `loss_spans` bear loss, such as rendered chats.
+
+    Spans are ordered and apart, in code points with exclusive ends; null means none. Text is tokenized
+    from one border to the next, so no token lies partly under the mask. `end_id` bears no loss. Pieces
+    also get their `loss_mask`, with one byte per token.
+    """
+    rows = unique_documents(examples).selectExpr(
+        "bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", "loss_spans"
+    )
+    cut = partial(_cut_masked, SharedEncoder(examples.sparkSession, tokenizer_file), end_id, limits)
+    return in_small_batches(rows).mapInArrow(cut, f"{_PIECES}, loss_mask binary")
+
+
 def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = 4096) -> DataFrame:
     """Give every piece a `sequence_id` and its `offset` there, gapless from 0. Other columns stay.
 
@@ -96,7 +113,8 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int
 
 def assemble_sequences(placed: DataFrame, length: int, pad_id: int) -> DataFrame:
     """Per `sequence_id`: `input_ids`, `segment_ids` (from 1; 0 for padding) and `loss_mask`, all of this length."""
-    segments = {"segments": "sort_array(collect_list(struct(offset, loss_tokens, ids)))"}
+    mask = "loss_mask" if "loss_mask" in placed.columns else "binary(NULL) AS loss_mask"
+    segments = {"segments": f"sort_array(collect_list(struct(offset, loss_tokens, ids, {mask})))"}
     return aggregate(placed, ["sequence_id"], segments).mapInArrow(partial(_assemble, length, pad_id), _SEQUENCES)
 
 
@@ -167,6 +185,36 @@ def _pieces_of(prompt: int, total: int, limits: Limits) -> Iterator[tuple[int, i
         start = end
 
 
+def _cut_masked(
+    encoder: SharedEncoder, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, ["text"], PORTION_BYTES):
+        examples = batch.to_pylist()
+        stretches = [_stretches(example["text"], example["loss_spans"] or []) for example in examples]
+        all_ids, bounds = encoder.encode(pa.array(chain.from_iterable(stretches), pa.large_string()))
+        pieces = []
+        for example, (first, last) in zip(examples, pairwise(bounds_of(list(map(len, stretches))))):
+            ids = np.append(all_ids[bounds[first] : bounds[last]], end_id).astype("<u4")
+            mask = np.append(np.repeat(np.arange(last - first) % 2 == 1, np.diff(bounds[first : last + 1])), False)
+            pieces += [{"doc_id": example["doc_id"], **piece} for piece in _masked_pieces(ids, mask, limits)]
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
+def _stretches(text: str, spans: list[dict[str, int]]) -> list[str]:
+    """The text cut at the borders of the spans, so that every second stretch bears loss."""
+    borders = [0, *(span[end] for span in spans for end in ("start", "end")), len(text)]
+    return [text[start:end] for start, end in pairwise(borders)]
+
+
+def _masked_pieces(ids: np.ndarray, mask: np.ndarray, limits: Limits) -> Iterator[dict]:
+    start, losses = 0, bounds_of(mask)
+    while start < len(ids):
+        end = min(start + limits.tokens, np.searchsorted(losses, losses[start] + limits.loss_tokens, "right") - 1)
+        sizes = {"start": start, "length": end - start, "loss_tokens": losses[end] - losses[start]}
+        yield sizes | {"doc_tokens": len(ids), "ids": ids[start:end].tobytes(), "loss_mask": mask[start:end].tobytes()}
+        start = end
+
+
 def _assemble(length: int, pad_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, [], most_rows=_SEQUENCES_PER_BATCH):
         ids = np.full((batch.num_rows, length), pad_id, np.int32)
@@ -176,7 +224,8 @@ def _assemble(length: int, pad_id: int, batches: Iterator[pa.RecordBatch]) -> It
                 piece = np.frombuffer(segment["ids"], "<u4")
                 start, end = segment["offset"], segment["offset"] + len(piece)
                 ids[row, start:end], segment_ids[row, start:end] = piece, number
-                loss_mask[row, end - segment["loss_tokens"] : end] = True
+                bearing = np.frombuffer(segment["loss_mask"] or b"\1" * segment["loss_tokens"], bool)
+                loss_mask[row, end - len(bearing) : end] = bearing
         bounds = np.arange(batch.num_rows + 1, dtype=np.int32) * length
         columns = {"input_ids": ids, "segment_ids": segment_ids, "loss_mask": loss_mask}
         lists = {name: pa.ListArray.from_arrays(bounds, values.ravel()) for name, values in columns.items()}

@@ -1,11 +1,13 @@
 import random
 from collections import defaultdict
+from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
 import pytest
 
-from matchframe.llm.packing import Limits, cut_pieces, fill_bins, pack, place_pieces
+from matchframe.llm import jobs
+from matchframe.llm.packing import Limits, cut_masked_pieces, cut_pieces, fill_bins, pack, place_pieces
 from tests.helpers import tuples
 from tests.llm.corpora import ODD_TEXTS, odd_documents, prose, table
 
@@ -47,6 +49,49 @@ def test_pieces_with_opposite_demands_share_a_sequence():
         fill_bins(np.array([[101], [1], [0]]), np.array([100, 8, 40]))
 
 
+def plain_dot_product_packing(items, capacity):
+    demand = [sum(Fraction(item[at], most) for item in items) for at, most in enumerate(capacity)]
+    waiting, bins = list(range(len(items))), []
+    while waiting:
+        room, taken = capacity, []
+        while fitting := [n for n in waiting if all(need <= left for need, left in zip(items[n], room))]:
+            prices = [weight * left / most**2 for weight, left, most in zip(demand, room, capacity)]
+            taken.append(max(fitting, key=lambda n: sum(need * price for need, price in zip(items[n], prices))))
+            waiting.remove(taken[-1])
+            room = [left - need for left, need in zip(room, items[taken[-1]])]
+        bins.append(taken)
+    return bins
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_random_pieces_are_chosen_as_by_the_plain_heuristic(seed):
+    chooser = random.Random(seed)
+    capacity = [101, chooser.randint(2, 6), chooser.choice([31, 67, 97])]
+    lengths = [chooser.randint(1, 80) for _ in range(60)]
+    items = [(length, 1, chooser.randint(0, min(length, capacity[2]))) for length in lengths]
+    assert fill_bins(np.array(items).T, np.array(capacity)) == plain_dot_product_packing(items, capacity)
+
+
+def test_packed_chats_bear_loss_on_exactly_the_answers(spark, ids_of, tmp_path):
+    # These turns are made up for the test.
+    turns = [(n // 4, n % 4, ["user", "assistant"][n % 2], prose(n, n % 13)) for n in range(80)]
+    said = table(spark, turns, "conv_id long, turn long, role string, text string")
+    said.write.parquet(f"{tmp_path}/conversations.parquet")
+    sequences = jobs.packed_conversations(spark, str(tmp_path), tokens=96, segments=3, loss_tokens=30).collect()
+    bearing = [token for row in sequences for token, bears in zip(row.input_ids, row.loss_mask) if bears]
+    assert sorted(bearing) == sorted(token for turn in turns[1::2] for token in ids_of(turn[3]))
+    assert max(sum(row.loss_mask) for row in sequences) == 30 and max(max(row.segment_ids) for row in sequences) <= 3
+
+
+def test_masked_pieces_keep_the_order_of_their_tokens_and_marks(spark, ids_of):
+    examples = spark.sql("""SELECT * FROM VALUES (1, 'é one two three', array(struct(1 AS start, 9 AS end))),
+        (2, NULL, NULL), (NULL, 'no id', NULL) AS examples(doc_id, text, loss_spans)""")
+    limits, (before, under, after) = Limits(8, 2, 1), map(ids_of, ["é", " one two", " three"])
+    placed = place_pieces(cut_masked_pieces(examples, 1, limits), limits)
+    pieces = grouped(assert_sound(placed, {1: [*before, *under, *after, 1], 2: [1]}, limits), "doc_id", "start")[1]
+    assert [list(piece.loss_mask) for piece in pieces] == [[0] * len(before) + [1], [1, 0, 0]]
+
+
 def test_there_is_little_padding_whatever_the_partitioning(spark):
     chooser = random.Random(0)
     lengths = [min(2048, int(chooser.lognormvariate(6, 1)) + 1) for _ in range(3000)]
