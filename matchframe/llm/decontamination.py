@@ -4,8 +4,8 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from matchframe.llm.corpus import keep_documents, texts_of
-from matchframe.llm.phrase_index import find_phrases, postings_of, terms_of
+from matchframe.llm.corpus import keep_documents, unique_documents
+from matchframe.llm.phrase_index import PhraseIndex, find_phrases, terms_of
 from matchframe.operators.columns import require_columns
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import look_up
@@ -25,25 +25,27 @@ def benchmark_overlap(
     Null and empty texts have no words, on either side. An item without an id hits words but is
     not listed; items that share an id are listed once. Documents without an id are left out, and
     those that share an id count once. Other columns are ignored. An empty benchmark hits nothing,
-    and no documents give no rows.
+    and no documents give no rows. A very long text is indexed whole, and its matches spread over tasks.
     """
+    with scratch_tables(docs.sparkSession) as store:
+        return indexed_overlap(PhraseIndex.of(docs, store), benchmark, window, min_share, slop)
+
+
+def indexed_overlap(
+    index: PhraseIndex, benchmark: DataFrame, window: int = 13, min_share: float = 0.05, slop: int = 0
+) -> DataFrame:
+    """`benchmark_overlap` from an index alone, so that a further benchmark costs no pass over the texts."""
     if window < 1 or slop < 0:
         raise ValueError("window must be at least 1 and slop at least 0")
     share = Fraction(min_share).limit_denominator()
-    with scratch_tables(docs.sparkSession) as store:
-        postings = store(postings_of(docs))
-        windows = store(_windows(benchmark, window))
-        matches = find_phrases(postings, windows.select("phrase_id", "words").distinct(), slop)
-        sizes = store(aggregate(postings, ["doc_id"], {"n_words": "count(*)"}))
-
-        stretches = matches.select("doc_id", "start", "length").distinct().join(sizes, "doc_id")
-        covered = "explode(sequence(greatest(start, 0), least(start + length, n_words) - 1)) AS position"
-        hits = aggregate(stretches.selectExpr("doc_id", covered), ["doc_id"], {"n_hit": "count(DISTINCT position)"})
+    with scratch_tables(benchmark.sparkSession) as store:
+        windows, sizes = store(_windows(benchmark, window)), store(index.document_sizes())
+        matches = find_phrases(index, windows.select("phrase_id", "words").distinct(), slop)
         sources = windows.select("phrase_id", "item_id").distinct()
         quoted = look_up(matches.select("doc_id", "phrase_id").distinct(), sources, ["phrase_id"], store=store)
         items = aggregate(quoted, ["doc_id"], {"item_ids": "sort_array(collect_set(item_id))"})
-        measured = materialize(sizes.join(hits, "doc_id", "left").join(items, "doc_id", "left"))
-    counts = texts_of(docs).select("doc_id").join(measured, "doc_id", "left").fillna(0, ["n_words", "n_hit"])
+        measured = sizes.join(_hit_words(matches, sizes), "doc_id", "left").join(items, "doc_id", "left")
+        counts = materialize(measured.fillna(0, ["n_hit"]))
     return counts.selectExpr(
         "doc_id",
         "n_words",
@@ -57,9 +59,18 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05, slop: int = 0
 ) -> DataFrame:
     """The documents that `benchmark_overlap` does not find contaminated, with all their columns."""
+    docs = unique_documents(docs)
     return keep_documents(docs, benchmark_overlap(docs, benchmark, window, min_share, slop).where("NOT contaminated"))
 
 
+def _hit_words(matches: DataFrame, sizes: DataFrame) -> DataFrame:
+    """`n_hit` per document: each occurrence adds the words that no occurrence before it reaches."""
+    ends = aggregate(matches, ["doc_id", "start"], {"end": "max(start + length)"}).join(sizes, "doc_id")
+    reached = "max(end) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    added = ends.selectExpr("doc_id", f"least(end, n_words) - greatest(start, {reached}, 0) AS words")
+    return aggregate(added, ["doc_id"], {"n_hit": "sum(greatest(words, 0))"})
+
+
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """`item_id`, `words` and `phrase_id` of every window. Equal windows have the same `phrase_id`."""
     require_columns(benchmark, ["item_id", "text"], "benchmark")

@@ -5,20 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.sql import double
 from matchframe.llm import chat
 from matchframe.llm.corpus import read_benchmark, read_documents, words_of
-from matchframe.llm.decontamination import benchmark_overlap
+from matchframe.llm.decontamination import benchmark_overlap, indexed_overlap
 from matchframe.llm.exact_dedup import exact_duplicate_groups
 from matchframe.llm.html_extraction import extract_main_text, fit_block_labeller
 from matchframe.llm.language_id import fit_language_model, identify_languages
 from matchframe.llm.line_dedup import remove_similar_lines
-from matchframe.llm.packing import Limits, cut_pieces, place_pieces
+from matchframe.llm.packing import Limits, assemble_sequences, cut_masked_pieces, cut_pieces, place_pieces
+from matchframe.llm.phrase_index import PhraseIndex
 from matchframe.llm.secret_scan import INFERRED, PATTERNS, scan_secrets
 from matchframe.llm.simhash import near_duplicate_groups
 from matchframe.llm.source_divergence import source_divergence
 from matchframe.llm.substring_dedup import remove_repeated_spans
 from matchframe.llm.token_files import read_token_files, write_token_files
 from matchframe.llm.whitening import fit_whitening, on_grid, scaled_square_distance
-from matchframe.sources.folders import output_folder
-from matchframe.sources.tables import materialize
+from matchframe.operators.running import number_rows
+from matchframe.sources.folders import output_folder, read_note, write_note
+from matchframe.sources.tables import materialize, table_digest
 
 _IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
@@ -36,9 +38,23 @@ def repeated_spans(spark: SparkSession, data_dir: str, window: int = 20) -> Data
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 13, min_share: float = 0.05) -> DataFrame:
-    """Measure how much of each document is benchmark text, and give a digest of the items that it quotes."""
-    overlap = benchmark_overlap(read_documents(spark, data_dir), read_benchmark(spark, data_dir), window, min_share)
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, window: int = 13, min_share: float = 0.05, index_dir: str | None = None
+) -> DataFrame:
+    """Measure how much of each document is benchmark text, and give a digest of the items that it quotes.
+
+    With an `index_dir`, the index is kept there, and serves later benchmarks until the documents change.
+    """
+    docs, benchmark = read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    if index_dir:
+        digest = table_digest(spark, data_dir, "documents")
+        if read_note(spark, index_dir) != digest:
+            write_note(spark, index_dir, None)
+            PhraseIndex.write(docs, index_dir)
+            write_note(spark, index_dir, digest)
+        overlap = indexed_overlap(PhraseIndex.read(spark, index_dir), benchmark, window, min_share)
+    else:
+        overlap = benchmark_overlap(docs, benchmark, window, min_share)
     return overlap.selectExpr(
         "doc_id",
         "n_words",
@@ -61,10 +77,36 @@ def document_languages(spark: SparkSession, data_dir: str, examples_per_side: in
     return identify_languages(docs, model).selectExpr("doc_id", f"{_IS_HELD_OUT} AS held_out", "lang_pred", "score")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, end_id: int = 1, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
-    pieces = cut_pieces(read_documents(spark, data_dir), end_id, Limits(), tokenizer_file=tokenizer_file)
-    placed = place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), Limits())
+def packed_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    end_id: int = 1,
+    tokens: int = Limits.tokens,
+    segments: int = Limits.segments,
+    loss_tokens: int = Limits.loss_tokens,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Pack the rendered `conversations` into sequences in which just the assistant's words bear loss."""
+    limits = Limits(tokens, segments, loss_tokens)
+    chats = number_rows(materialize(formatted_conversations(spark, data_dir)), [], ["conv_id", "part"], "doc_id")
+    pieces = cut_masked_pieces(materialize(chats), end_id, limits, tokenizer_file)
+    return assemble_sequences(place_pieces(pieces, limits), tokens, end_id)
+
+
+def packed_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    end_id: int = 1,
+    tokens: int = Limits.tokens,
+    segments: int = Limits.segments,
+    loss_tokens: int = Limits.loss_tokens,
+    prompt_column: str | None = None,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Pack all documents into sequences, by default of 2,048 tokens, and list where each piece lies."""
+    limits = Limits(tokens, segments, loss_tokens)
+    pieces = cut_pieces(read_documents(spark, data_dir), end_id, limits, prompt_column, tokenizer_file)
+    placed = place_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), limits)
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -154,6 +196,7 @@ JOBS = {
         secret_spans,
         formatted_conversations,
         packed_pieces,
+        packed_conversations,
         stored_tokens,
         page_texts,
         whitened_embeddings,

@@ -1,38 +1,66 @@
 """A positional inverted index of documents, searched for exact and proximity phrase matches.
 
-The index is a table of postings. It is partitioned by document and sorted by term within each
-file, so building it takes no shuffle and no term, however common, gathers in one task. Terms are
-named by their 64-bit hash.
+The index is a table of postings and a lexicon with the length of every term's list. Postings are
+partitioned by document and sorted by term within each file, so writing them takes no shuffle and no
+term, however common, gathers in one task. Terms are named by their 64-bit hash.
+
+A search reads the postings twice: the lists of each phrase's two rarest terms, and then the other
+terms' postings near the places where those two meet.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import settings
 from matchframe.llm.corpus import ascii_lower, texts_of
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import look_up, narrow_down
-from matchframe.sources.tables import Store, materialize, scratch_tables
+from matchframe.sources.tables import Store, materialize, scratch_tables, write_table
 
-# Two rare terms at the right distance rule out nearly all places before any common term is read.
-_SCREENING_TERMS = 2
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Two rare terms at a given distance. Many phrases share one such pair, and it is searched for once.
+_PAIR = ["term", "second", "distance"]
+_AREA_POSITIONS = 64
 
 
-def terms_of(text: str) -> str:
-    """The expression for a text's runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered."""
-    lowered = ascii_lower(f"coalesce({text}, '')")
-    return rf"regexp_extract_all({lowered}, r'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+', 0)"
+class PhraseIndex(NamedTuple):
+    """`postings` of `term`, `doc_id` and `position`, from 0, and a `lexicon` of `term` and `count`.
 
+    Every document ends with a posting of the empty word, which no phrase holds; null and empty texts
+    have only that one. Rows without an id are left out, and rows that share an id count once.
+    """
 
-def postings_of(docs: DataFrame) -> DataFrame:
-    """`term`, `doc_id` and `position`, from 0, for every word of every document; meant to be stored as a table.
+    postings: DataFrame
+    lexicon: DataFrame
 
-    Null and empty texts have no postings. Rows without an id are left out, and rows that share an
-    id count once.
-    """
-    words = texts_of(docs).selectExpr("doc_id", f"posexplode({terms_of('text')}) AS (position, word)")
-    return words.selectExpr("xxhash64(word) AS term", "doc_id", "position").sortWithinPartitions("term")
+    @classmethod
+    def of(cls, docs: DataFrame, store: Store = materialize) -> Self:
+        """Index the documents in scratch space."""
+        postings = store(_postings(docs))
+        return cls(postings, store(postings.groupBy("term").count()))
 
+    @classmethod
+    def write(cls, docs: DataFrame, folder: str) -> Self:
+        """Index the documents in a folder, for any number of later searches."""
+        postings = write_table(_postings(docs), f"{folder}/postings")
+        return cls(postings, write_table(postings.groupBy("term").count(), f"{folder}/lexicon"))
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(*(spark.read.parquet(f"{folder}/{table}") for table in cls._fields))
+
+    def document_sizes(self) -> DataFrame:
+        """`doc_id` and `n_words`. This is one term's list, so the reader skips nearly all pages."""
+        return self.postings.where("term = xxhash64('')").selectExpr("doc_id", "bigint(position) AS n_words")
+
+
+def terms_of(text: str) -> str:
+    """The expression for a text's runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered."""
+    return f"regexp_extract_all({_lowered(text)}, r'{_WORD}', 0)"
 
-def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+
+def find_phrases(index: PhraseIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of every phrase, as `phrase_id`, `doc_id`, `start` and `length`.
 
     `phrases` has a unique `phrase_id` and its `words`, as `terms_of` gives them. A phrase's rarest
@@ -40,31 +68,76 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     `slop` positions from its own place; 0 asks for the exact phrase. Phrases without words occur
     nowhere.
     """
-    with scratch_tables(postings.sparkSession) as store:
-        terms = store(_terms_by_rarity(postings, phrases, store))
-        seeds = look_up(postings, terms.where("rank = 0"), ["term"], store=store)
-        places = store(seeds.selectExpr("phrase_id", "doc_id", "position - offset AS start", "length"))
-        screening = terms.where(f"rank < {_SCREENING_TERMS}")
-        places = store(_intersect(places, postings, screening, f"least(length, {_SCREENING_TERMS})", slop, store))
-        return materialize(_intersect(places, postings, terms, "length", slop, store))
+    with scratch_tables(phrases.sparkSession) as store:
+        terms = store(_terms_by_rarity(index.lexicon, phrases, store))
+        # The only term of a one-word phrase is its own second, at distance 0.
+        rarest = store(aggregate(terms.where("rank < 2"), ["phrase_id", "length"], {
+            "term": "min_by(term, rank)",
+            "second": "max_by(term, rank)",
+            "distance": "max_by(offset, rank) - min_by(offset, rank)",
+            "offset": "min_by(offset, rank)",
+        }))
+        meetings = store(_meetings(index.postings, store(rarest.select(*_PAIR).distinct()), slop, store))
+        seeded = look_up(meetings, rarest, _PAIR, store=store)
+        places = store(seeded.selectExpr("phrase_id", "doc_id", "position - offset AS start", "length"))
+        return materialize(_intersect(places, index.postings, terms, slop, store))
+
+
+def _lowered(text: str) -> str:
+    return ascii_lower(f"coalesce({text}, '')")
+
+
+def _postings(docs: DataFrame) -> DataFrame:
+    words = rf"regexp_extract_all({_lowered('text')}, r'{_WORD}|\z', 0)"
+    placed = texts_of(docs).selectExpr("doc_id", f"posexplode({words}) AS (position, word)")
+    return placed.selectExpr("xxhash64(word) AS term", "doc_id", "position").sortWithinPartitions("term")
+
 
+def _terms_by_rarity(lexicon: DataFrame, phrases: DataFrame, store: Store) -> DataFrame:
+    """Each phrase's terms with their `offset` in it and their `rank`, from 0 for the shortest posting list.
 
-def _terms_by_rarity(postings: DataFrame, phrases: DataFrame, store: Store) -> DataFrame:
-    """Each phrase's terms with their `offset` in it and their `rank`, from 0 for the shortest posting list."""
+    A phrase with a term that no document has is left out.
+    """
     words = phrases.selectExpr("phrase_id", "size(words) AS length", "posexplode(words) AS (offset, word)")
     terms = words.selectExpr("phrase_id", "length", "offset", "xxhash64(word) AS term")
-    list_lengths = narrow_down(postings, terms, ["term"], store).groupBy("term").count()
-    counted = look_up(terms, list_lengths, ["term"], "left", store)
-    by_rarity = "PARTITION BY phrase_id ORDER BY count NULLS FIRST, offset"
-    return counted.selectExpr("* EXCEPT (count)", f"row_number() OVER ({by_rarity}) - 1 AS rank")
-
-
-def _intersect(
-    places: DataFrame, postings: DataFrame, terms: DataFrame, needed: str, slop: int, store: Store
-) -> DataFrame:
-    """The places at which the lists of all `needed` terms, each shifted by its offset, have a posting."""
-    lists = narrow_down(narrow_down(postings, terms, ["term"], store), places, ["doc_id"], store)
-    expected = look_up(places, terms.select("phrase_id", "term", "offset"), ["phrase_id"], store=store)
+    counted = look_up(terms, narrow_down(lexicon, terms, ["term"], store), ["term"], "left", store)
+    by_rarity = "OVER (PARTITION BY phrase_id ORDER BY count NULLS FIRST, offset)"
+    ranked = counted.selectExpr("*", f"row_number() {by_rarity} - 1 AS rank", f"first(count) {by_rarity} AS least")
+    return ranked.where("least IS NOT NULL").drop("count", "least")
+
+
+def _meetings(postings: DataFrame, pairs: DataFrame, slop: int, store: Store) -> DataFrame:
+    """Per pair, the `doc_id` and `position` of each posting of its `term` that has its `second` at the right distance.
+
+    All lists are intersected together, stretch by stretch of a document. A posting thus meets only its
+    few neighbours there, however many pairs its term belongs to.
+    """
+    (reach,) = pairs.selectExpr(f"coalesce(max(abs(distance)), 0) + {slop}").first()
+    stretch, roles = 2 * reach + 1, {"leads": "min(role) = 0", "follows": "max(role) = 1"}
+    wanted = aggregate(pairs.selectExpr("posexplode(array(term, second)) AS (role, term)"), ["term"], roles)
+    lists = store(look_up(postings, wanted, ["term"], store=store))
+    within_reach = f"sequence(greatest(position - {reach}, 0) DIV {stretch}, (position + {reach}) DIV {stretch})"
+    firsts = lists.where("leads").selectExpr("doc_id", "term", "position", f"explode({within_reach}) AS stretch")
+    seconds = lists.where("follows").selectExpr(
+        "doc_id", "term AS second", "position AS other", f"position DIV {stretch} AS stretch"
+    )
+    near = firsts.join(seconds, ["doc_id", "stretch"]).selectExpr("*", "other - position AS gap")
+    allowed = pairs.selectExpr("*", f"explode(sequence(distance - {slop}, distance + {slop})) AS gap")
+    met = look_up(near.where(f"abs(gap) <= {reach}"), allowed, ["term", "second", "gap"], store=store)
+    return met.select(*_PAIR, "doc_id", "position").distinct()
+
+
+def _intersect(places: DataFrame, postings: DataFrame, terms: DataFrame, slop: int, store: Store) -> DataFrame:
+    """The places at which the lists of all terms, each shifted by its offset, have a posting."""
+    first, last = (f"{end} DIV {_AREA_POSITIONS}" for end in (f"(start - {slop})", f"(start + length + {slop})"))
+    areas = places.selectExpr("doc_id", f"explode(sequence({first}, {last})) AS number")
+    located = narrow_down(postings, terms, ["term"], store).selectExpr("*", f"position DIV {_AREA_POSITIONS} AS number")
+    area = "xxhash64(doc_id, number) AS area"
+    lists = narrow_down(located.selectExpr("*", area), areas.selectExpr(area), ["area"], store)
+    # The places of one long document would otherwise be multiplied in one task.
+    spread = places.repartition(settings.parallelism(places.sparkSession), "doc_id", "start")
+    expected = look_up(spread, terms.select("phrase_id", "term", "offset"), ["phrase_id"], store=store)
     around = f"explode(sequence(start + offset - {slop}, start + offset + {slop})) AS position"
     present = expected.selectExpr("*", around).join(lists, ["doc_id", "position", "term"], "left_semi")
-    return aggregate(present, places.columns, {"met": "count(DISTINCT offset)"}).where(f"met = {needed}").drop("met")
+    met = {"met": "count(DISTINCT offset)" if slop else "count(*)"}
+    return aggregate(present, places.columns, met).where("met = length").drop("met")

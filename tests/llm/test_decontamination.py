@@ -1,10 +1,10 @@
 import random
 import re
 
-from matchframe.llm.decontamination import benchmark_overlap, drop_contaminated
-from matchframe.llm.phrase_index import find_phrases, postings_of
-from matchframe.sources.tables import materialize
-from tests.helpers import tuples
+from matchframe.llm import jobs, phrase_index
+from matchframe.llm.decontamination import benchmark_overlap, drop_contaminated, indexed_overlap
+from matchframe.llm.phrase_index import PhraseIndex, find_phrases
+from tests.helpers import plans_run, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose, table
 
 
@@ -54,11 +54,42 @@ def test_a_twentieth_of_the_words_is_enough(spark):
 
 def test_slop_accepts_words_that_have_moved(spark):
     texts = ["so the red fox ran", "the big red fox ran", "the fox red ran", "the very big red fox ran", "the red ran"]
-    postings = materialize(postings_of(documents(spark, texts)))
+    index = PhraseIndex.of(documents(spark, texts))
     phrases = spark.sql("SELECT 1 AS phrase_id, array('the', 'red', 'fox', 'ran') AS words")
-    assert tuples(find_phrases(postings, phrases)) == [(1, 0, 1, 4)]
-    assert tuples(find_phrases(postings, phrases, slop=1)) == [(1, 0, 1, 4), (1, 1, 1, 4)]
-    assert sorted(by_id(find_phrases(postings, phrases, slop=2))) == [0, 1, 2, 3]
+    assert tuples(find_phrases(index, phrases)) == [(1, 0, 1, 4)]
+    assert tuples(find_phrases(index, phrases, slop=1)) == [(1, 0, 1, 4), (1, 1, 1, 4)]
+    assert sorted(by_id(find_phrases(index, phrases, slop=2))) == [0, 1, 2, 3]
+
+
+def test_many_items_of_common_words_give_few_places_and_two_scans(spark, monkeypatch):
+    items = [(n, prose(-n - 1, 50, 300)) for n in range(2000)]
+    index = PhraseIndex.of(documents(spark, [items[7][1], *(prose(n, 500, 300) for n in range(3000, 3200))]))
+    intersect, places = phrase_index._intersect, []
+    monkeypatch.setattr(phrase_index, "_intersect", lambda *call: places.append(call[0].count()) or intersect(*call))
+    with plans_run(spark) as plans:
+        hits = tuples(indexed_overlap(index, benchmark(spark, items)).where("n_hit > 0"))
+    assert hits == [(0, 50, 50, [7], True)] and places[0] < index.postings.count()
+    folder = index.postings.inputFiles()[0].rpartition("/")[0].removeprefix("file://")
+    assert sum(f"{folder}]" in plan and "EqualTo(term" not in plan for plan in plans) == 2
+
+
+def test_a_kept_index_serves_another_benchmark_until_the_documents_change(spark, tmp_path):
+    def contaminated(item):
+        benchmark(spark, [(1, item)]).write.mode("append").parquet(f"{tmp_path}/benchmark.parquet")
+        with plans_run(spark) as plans:
+            rows = jobs.benchmark_contamination(spark, str(tmp_path), index_dir=f"{tmp_path}/index")
+        return sorted(by_id(rows.where("contaminated"))), any("doc_id:bigint,text" in plan for plan in plans)
+
+    documents(spark, ["red fox", "blue jay"]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert contaminated("red fox") == ([0], True)
+    assert contaminated("blue jay") == ([0, 1], False)
+    documents(spark, {2: "a red fox"}).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert contaminated("grey owl") == ([0, 1, 2], True)
+
+
+def test_a_long_text_that_matches_at_every_word(spark):
+    rows = benchmark_overlap(documents(spark, ["la " * 200_000]), benchmark(spark, [(1, "la " * 30)]))
+    assert tuples(rows) == [(0, 200_000, 200_000, [1], True)]
 
 
 def test_odd_rows(spark):
