@@ -28,8 +28,8 @@ def exact_duplicate_groups(docs: DataFrame, counters: int | None = None) -> Data
     equal texts the smallest id is kept. No digest with more than one in `counters + 1` documents
     is shuffled to a single task; by default that is a quarter of a task's fair share.
 
-    Null text equals empty text. Rows without an id are left out, and rows that share an id count
-    once. Other columns are ignored, and no rows give no rows.
+    Null text equals empty text, and a text of any length is hashed whole. Rows without an id are left
+    out, and rows that share an id count once. Other columns are ignored, and no rows give no rows.
     """
     digests = _stored_digests(docs)
     return _groups(digests, heavy_hitters(digests, counters))
@@ -62,7 +62,8 @@ def heavy_hitters(digests: DataFrame, counters: int | None = None) -> DataFrame:
 def misra_gries_summary(digests: DataFrame, counters: int) -> DataFrame:
     """At most `counters` digests, each with a `weight` that is short of its count by at most rows / (counters + 1)."""
     summaries = settings.parallelism(digests.sparkSession)
-    weights = digests.selectExpr("xxhash64(doc_id) AS summary", "digest", "1L AS weight")
+    # A summary begins with whole partitions, so copies fold where they are read. Any division keeps the bound.
+    weights = digests.selectExpr("spark_partition_id() AS summary", "digest", "1L AS weight")
     while True:
         weights = _decrement(weights.withColumn("summary", F.pmod("summary", F.lit(summaries))), counters)
         if summaries == 1:
@@ -72,7 +73,7 @@ def misra_gries_summary(digests: DataFrame, counters: int) -> DataFrame:
 
 def _decrement(weights: DataFrame, counters: int) -> DataFrame:
     """Add up each summary's counters, then lower them all until at most `counters` are above zero."""
-    added = aggregate(weights.repartition("summary"), ["summary", "digest"], {"weight": "sum(weight)"})
+    added = aggregate(weights, ["summary", "digest"], {"weight": "sum(weight)"})
     whole = "PARTITION BY summary ORDER BY weight DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     surplus = f"coalesce(nth_value(weight, {counters + 1}) OVER ({whole}), 0)"
     return added.selectExpr("summary", "digest", f"weight - {surplus} AS weight").where("weight > 0")
