@@ -45,7 +45,9 @@ _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"tr", "td", "th"}
 
-_TAGS = "a b blockquote dd div dl dt em figcaption figure h1 h2 h3 h4 i li ol p pre section small span strong table td ul"
+_TAGS = (
+    "a b blockquote dd div dl dt em figcaption figure h1 h2 h3 h4 i li ol p pre section small span strong table td ul"
+)
 _SLOTS = {name: slot for slot, name in enumerate(["other", *_TAGS.split(), *PARTS])}
 _WORD_BUCKETS = 64
 _MEASURES = 7

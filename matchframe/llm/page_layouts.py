@@ -98,7 +98,8 @@ class PracticePage:
         # Comments often use the same names as the article.
         as_articles = self._named == 1 and self._chance(0.3)
         listed = "".join(self._part(ARTICLE, entry) if as_articles else f"<{tag}>{entry}</{tag}>" for entry in entries)
-        return self._part("comments", self._some((self._title, 0.7)) + (f"<ol>{listed}</ol>" if tag == "li" else listed))
+        thread = f"<ol>{listed}</ol>" if tag == "li" else listed
+        return self._part("comments", self._some((self._title, 0.7)) + thread)
 
     def _title(self) -> str:
         return self._line(3, "h2 h3 h4")

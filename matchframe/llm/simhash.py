@@ -46,8 +46,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Documents are linked if their fingerprints differ in at most `radius` bits. `component_id` is
     the smallest id that a document reaches over links, its own included.
 
-    Null and wordless texts have the fingerprint 0 and link like any other. Rows without an id are
-    left out, and rows that share an id count once. Other columns are ignored, and no rows give no rows.
+    Null and wordless texts have the fingerprint 0 and link like any other, and every shingle of a very
+    long text counts. Rows without an id are left out, and rows that share an id count once. Other columns
+    are ignored, and no rows give no rows.
     """
     with scratch_tables(docs.sparkSession) as store:
         prints = store(fingerprints(docs, shingle_words))

@@ -45,8 +45,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, shard_passages: int
     a smaller id, or further up in the same one. Spans count words from 0, with exclusive ends.
     `shard_passages` sets the mean size of a shard and changes no result.
 
-    Null text is empty, and texts shorter than a window stay as they are. Rows without an id are
-    left out, and rows that share an id count once. Other columns are ignored, and no rows give no rows.
+    Null text is empty, and texts shorter than a window stay as they are. A very long text is searched
+    whole, its passages in many shards. Rows without an id are left out, and rows that share an id count
+    once. Other columns are ignored, and no rows give no rows.
     """
     if window < 1 or shard_passages < 4 * _ANCHORS_PER_SHARD:
         raise ValueError(f"window must be at least 1 and shard_passages at least {4 * _ANCHORS_PER_SHARD}")

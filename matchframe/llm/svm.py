@@ -3,10 +3,13 @@
 See Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 _MOST_PASSES = 50
 _TOLERANCE = 0.05
 
@@ -34,4 +37,6 @@ def fit_linear_svm(
                 steepest = max(steepest, abs(slope))
         if steepest < _TOLERANCE:
             break
+    else:
+        log.warning("An SVM stopped after %d passes with a slope of %.3g", _MOST_PASSES, steepest)
     return weights

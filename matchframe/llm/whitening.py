@@ -123,7 +123,8 @@ def scaled_square_distance(points: DataFrame, column: str = "embedding") -> str:
     The value is exact, or null if it does not fit into 64 bits.
     """
     entries = points.selectExpr(f"posexplode({quoted(column)}) AS (place, entry)")
-    sums = sorted(aggregate(entries, ["place"], {"total": "sum(CAST(entry AS decimal(28)))", "n": "count(*)"}).collect())
+    totals = {"total": "sum(CAST(entry AS decimal(28)))", "n": "count(*)"}
+    sums = sorted(aggregate(entries, ["place"], totals).collect())
     if not sums:
         return "0L"
     # With the sum written as n * whole + rest, no step overflows unless the result does.

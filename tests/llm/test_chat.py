@@ -1,6 +1,7 @@
 """Every chat turn here is made up for the test."""
 
 import random
+import re
 
 from matchframe.llm import chat
 from tests.helpers import tuples
@@ -44,6 +45,41 @@ def test_deltas_edits_and_regenerations_fold_into_the_final_messages(spark):
     assert (row.n_turns, [row.text[start:end] for start, end in row.loss_spans]) == (3, ["It is 5."])
 
 
+def plain_rendering(events):
+    """Per conversation: its text, and what the assistant said, from events with distinct `seq`."""
+    messages, rendered = {}, {}
+    for conv_id, message_id, _, kind, role, text, start, end in sorted(set(events), key=lambda event: event[2]):
+        message, text = messages.setdefault((conv_id, message_id), {"role": "", "text": "", "gone": False}), text or ""
+        message["role"] = role or message["role"]
+        if kind == "delta":
+            message["text"] += text
+        elif kind == "edit":
+            rest = "" if end is None else message["text"][max(start or 0, end) :]
+            message["text"] = message["text"][: start or 0] + text + rest
+        else:
+            message |= {"text": text, "gone": kind == "delete"}
+    for (conv_id, _), message in messages.items():
+        if not message["gone"]:
+            text, answers = rendered.get(conv_id, ("", []))
+            body = re.sub(r"<(?=\\*/?(turn|role)>)", r"<\\", message["text"])
+            turn = f"<turn><role>{message['role']}</role>{body}</turn>\n"
+            rendered[conv_id] = text + turn, answers + [body] * (message["role"] == "assistant")
+    return rendered
+
+
+def test_random_logs_are_rendered_as_by_a_plain_replay(spark):
+    pick = random.Random(1).choice
+    kinds, places = ["start", "regenerate", "delete", *["delta", "edit"] * 3], [None, 0, 1, 3, 8, 99]
+    texts, roles = [None, "", "ab", "é🙂c", "<", "\\", "/turn>", "<role>\n"], [None, None, "user", "assistant"]
+    events = [
+        (pick(range(60)), pick(range(5)), seq, pick(kinds), pick(roles), pick(texts), pick(places), pick(places))
+        for seq in range(2000)
+    ]
+    rows = chat.format_conversations(log(spark, events + events[::7])).collect()
+    found = {row.conv_id: (row.text, [row.text[start:end] for start, end in row.loss_spans]) for row in rows}
+    assert found == plain_rendering(events)
+
+
 def test_markers_inside_texts_and_roles_survive_a_round_trip(spark):
     chooser, parts = random.Random(0), ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "$1", "🙂", "\n"]
 

@@ -105,7 +105,7 @@ def test_blocks_follow_the_markup_as_a_browser_shows_it():
     assert texts("<title>T</title><p>a<b>b</b> <i>c</i><br>d\n\t e<p>f &amp;amp; &#x1F642;&nbsp;&lt;p&gt;") == [
         "ab c d e", "f &amp; 🙂 <p>"
     ]
-    assert texts("a<script>x('</p>')</script><style>p{}</style><!-- c -->b<div hidden>h</div>c<hr>d") == ["ab", "c", "d"]
+    assert texts("a<script>x('</p>')</script><style>p{}</style><!-- c -->b<p hidden>h</p>c<hr>d") == ["ab", "c", "d"]
     assert texts("</div><ul><li>1<li><b>2</ul>3 < 4<table><td>5<td>6<tr><td>7") == ["1", "2", "3 < 4", "5", "6", "7"]
     parts = [block.parts() for block in blocks_of("<article><header><h1>a</h1>b</header><p class=ad>c<p>d</article>e")]
     assert parts == [{"article"}, {"article", "header"}, {"article", "advert"}, {"article"}, set()]

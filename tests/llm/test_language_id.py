@@ -1,6 +1,10 @@
 """The languages here are made up for the test: siblings share all but two of their syllables."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -86,3 +90,39 @@ def test_models_with_nothing_to_tell_apart(spark, rows, answer):
     model = fit_language_model(labelled(spark, rows))
     assert tuples(identify_languages(documents(spark, ["word"]), model)) == [(0, *answer)]
     assert list(by_id(keep_identified(documents(spark, ["word", "12", None]), model))) == [0]
+
+
+def plain_features(text):
+    spaced = b"   " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode()) + b" "
+    ends = [end for end in range(4, len(spaced) + 1) if spaced[end - 2 : end] != b"  "]
+    grams = [int.from_bytes(spaced[end - size : end]) for end in ends for size in range(1, 5)]
+    slots = Counter(gram * 0x9E3779B1 % 2**32 >> 18 for gram in grams)
+    return {slot: math.sqrt(count / len(grams)) for slot, count in slots.items()}
+
+
+def plain_winner(contest, features):
+    margins = [[math.inf] for _ in contest.entrants]
+    for (first, second), weights in zip(combinations(range(len(margins)), 2), contest.weights):
+        margins[first].append(margin := sum(float(weights[slot]) * value for slot, value in features.items()))
+        margins[second].append(-margin)
+    winner = max(range(len(margins)), key=lambda n: (sum(margin > 0 for margin in margins[n]), min(margins[n])))
+    return winner, 1 / (1 + math.exp(-4 * min(margins[winner])))
+
+
+def test_mixed_texts_are_judged_as_by_plain_duels(spark, model):
+    texts = [f"{speech(one, 1, 9).title()}, 42 {speech(other, 2, 7)}!" for one in SYLLABLES for other in SYLLABLES]
+    for (_, language, score), text in zip(tuples(identify_languages(documents(spark, texts), model)), texts):
+        family, family_confidence = plain_winner(model.families, plain_features(text))
+        member, confidence = plain_winner(model.languages[family], plain_features(text))
+        assert language == model.languages[family].entrants[member]
+        assert score == pytest.approx(family_confidence * confidence, abs=1e-4)
+
+
+def test_coordinate_descent_reaches_the_optimum_of_plain_gradient_descent():
+    chooser = np.random.default_rng(0)
+    signs = np.repeat([1, -1], [60, 20])
+    points = (chooser.normal(size=(80, 5)) + signs[:, None] / 2) / 4
+    costs, best = 40 / np.where(signs > 0, 60, 20), np.zeros(5)
+    for _ in range(5000):
+        best -= 0.01 * (best - 2 * (costs * signs * np.maximum(1 - signs * (points @ best), 0)) @ points)
+    assert fit_linear_svm([(np.arange(5), point) for point in points], signs, 5) == pytest.approx(best, abs=0.05)

@@ -3,7 +3,8 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING, by_id, table
+from tests.helpers import Stopped, tuples
+from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, odd_documents, table
 from tests.llm.test_language_id import speech
 
 LAYOUT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -57,3 +58,51 @@ def test_removed_lines_are_gone_from_the_packed_ids(stages, ids_of):
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert run(spark, tmp_path, []).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    list(zip(dict(corpus_pipeline.STAGES).values(), [{1, 2, 3}, {4}, {2, 3, 4}, {7}, set()])),
+)
+def test_each_stage_takes_odd_rows_itself(spark, tmp_path, stage, dropped):
+    items = table(spark, [(1, "Repeated row"), (None, None)], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = odd_documents(spark).selectExpr("*", "IF(doc_id > 5, 'en', NULL) AS lang", "bigint(NULL) AS n_chars")
+    result = stage(spark, docs, str(tmp_path))
+    is_last = stage is corpus_pipeline.pack_sequences
+    assert by_id(result.where("start = 0") if is_last else result).keys() == ODD_TEXTS.keys() - dropped
+    assert is_last or result.dtypes == docs.dtypes
+
+
+def test_a_run_goes_on_after_any_stage_and_repeats_what_changed_input_affects(spark, tmp_path, monkeypatch):
+    names, ran, stops = [name for name, _ in corpus_pipeline.STAGES], [], set()
+
+    def signing(name):
+        def stage(spark, docs, data_dir):
+            if name in stops:
+                stops.remove(name)
+                raise Stopped
+            ran.append(name)
+            return docs.selectExpr("doc_id", f"text || ' {name}' AS text")
+
+        return name, stage
+
+    def add_row(name, number):
+        table(spark, [(number, "by")], "doc_id long, text string").write.parquet(f"{tmp_path}/{name}.parquet", "append")
+
+    def resume():
+        return tuples(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(signing, names)))
+    signed = " ".join(["by", *names])
+    add_row("documents", 1)
+    add_row("benchmark", 1)
+    stops.update(names)
+    while stops:
+        with pytest.raises(Stopped):
+            resume()
+    assert resume() == resume() == [(1, signed)] and ran == names
+    add_row("benchmark", 2)
+    assert resume() == [(1, signed)] and ran[5:] == ["decontamination", "packing"]
+    add_row("documents", 2)
+    assert resume() == [(1, signed), (2, signed)] and ran[7:] == names

@@ -52,7 +52,8 @@ def test_results_do_not_depend_on_the_blocks(spark, as_if_huge, shard_terms, pan
 
     def document(doc_id):
         source = chooser.choice(sources)
-        drawn = chooser.choices(terms, [1 / (1 + abs(at - 9 * sources.index(source))) for at in range(200)], k=doc_id % 60)
+        weights = [1 / (1 + abs(at - 9 * sources.index(source))) for at in range(200)]
+        drawn = chooser.choices(terms, weights, k=doc_id % 60)
         return doc_id, chooser.choice(["en", "en", "de", None]), source, chooser.choice(" ,7_\n").join(drawn)
 
     docs = list(map(document, range(600)))
