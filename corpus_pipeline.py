@@ -1,7 +1,8 @@
 """From raw documents to packed training data, in five stages of `matchframe.llm`.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of `documents`.
+the last return the columns of `documents`, and any extra ones unchanged. In every stage, rows without an
+id are left out, rows that share an id count once, texts of any length count whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,34 +14,50 @@ from matchframe.llm.language_id import fit_language_model, keep_identified
 from matchframe.llm.line_dedup import without_similar_lines
 from matchframe.llm.packing import cut_pieces, place_pieces
 from matchframe.llm.simhash import drop_near_duplicates
-from matchframe.sources.folders import output_folder, scratch_scope
+from matchframe.sources.folders import output_folder, read_note, scratch_scope, write_note
+from matchframe.sources.tables import table_digest, write_table
 
 END_ID = 1
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no clear language by a model learned from their `lang`."""
+    """Drop the documents that have no letter, or no clear language by a model learned from their `lang`.
+
+    Null and empty texts go, and copies all stay. A row without `lang` teaches nothing but is judged like any other.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, drop documents left without a word, and recount `n_chars`."""
+    """Remove lines that nearly repeat an earlier one, drop documents left without a word, and recount `n_chars`.
+
+    Null, empty and blank texts stay as they are. Of equal texts with words, the smallest id stays.
+    """
     cleaned = without_similar_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of 3-word shingles link within 3 bits."""
+    """Keep the first document of each group whose fingerprints of 3-word shingles link within 3 bits.
+
+    Null, empty and blank texts have the fingerprint zero, so the first of them stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words or more is text of the folder's `benchmark`."""
+    """Drop the documents in which a twentieth of the words or more is text of the folder's `benchmark`.
+
+    Null and empty texts stay, and copies share one fate.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, with its token ids, a place in a sequence of 2,048 tokens."""
+    """Give every piece of every document, with its token ids, a place in a sequence of 2,048 tokens.
+
+    A null or empty text is one piece with only the end id. Copies are all packed, and other columns are ignored.
+    """
     placed = place_pieces(cut_pieces(docs, END_ID))
     return placed.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
@@ -54,19 +71,24 @@ STAGES = [
     ("decontamination", decontaminate),
     ("packing", pack_sequences),
 ]
+# The tables of the data folder that a stage is the first to depend on.
+_INPUTS = {"language_id": ["documents"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take `documents` through all stages, storing each stage's result under its name in a new folder.
+    """Take `documents` through all stages, storing each stage's result under its name in the output folder.
 
-    Rows without an id, a text or a letter end in the first stage, and rows that share an id count
-    once. Of repeated texts the first stays. Extra columns travel along until packing, and no rows
-    give no rows.
+    A finished stage notes the stages and the input files that it came from. Run again with the same
+    `output_dir`, the pipeline keeps every stage whose note still holds: it goes on after a stop, begins
+    anew for changed documents, and repeats only the last two stages for a changed benchmark.
     """
-    folder = output_folder(spark, output_dir, "corpus_pipeline")
-    docs = read_documents(spark, sf_dir)
+    output, docs, origin = output_folder(spark, output_dir, "corpus_pipeline"), read_documents(spark, sf_dir), []
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        folder = f"{output}/{name}"
+        origin += [name, *(table_digest(spark, sf_dir, table) for table in _INPUTS.get(name, []))]
+        if read_note(spark, folder) != origin:
+            with scratch_scope(spark):
+                write_table(stage(spark, docs, sf_dir), folder)
+            write_note(spark, folder, origin)
+        docs = spark.read.parquet(folder)
     return docs
