@@ -15,9 +15,12 @@ from zlib import crc32
 import numpy as np
 
 ARTICLE = "article"
+# What is called the main content may be just the article, or a frame around it and its neighbours.
+CONTENT = "content"
 # The parts of a page: the tags, and the words in class, id and role attributes, by which authors name each.
 PARTS = {
-    ARTICLE: ("article main", "article content entry main post story"),
+    ARTICLE: ("article", "article entry post story"),
+    CONTENT: ("main", "content main"),
     "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar"),
     "header": ("header", "header masthead topbar logo"),
     "footer": ("footer", "footer foot contentinfo copyright legal"),
@@ -169,7 +172,7 @@ class _BlockReader(HTMLParser):
             while not is_inline and ((ended := self._box().tag) == "p" or ended in _ENDS.get(tag, ())):
                 self.handle_endtag(ended)
             is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-            self._push(tag, parts, is_hidden or tag in _UNSEEN, is_inline and parts <= {ARTICLE})
+            self._push(tag, parts, is_hidden or tag in _UNSEEN, is_inline and parts <= {ARTICLE, CONTENT})
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _HEADINGS and self._box().tag in _HEADINGS:
@@ -196,10 +199,12 @@ class _BlockReader(HTMLParser):
         is_unseen = is_unseen or parent.is_unseen
         if not is_inline:
             self.end_block()
-        # Whatever wraps the main element, such as a form around the whole page, says nothing about it.
+        # Whatever wraps the main element says nothing about it, nor does a form around a whole article.
         path = parent.path % (1 << PART_SLOTS.start) if tag == "main" else parent.path
+        if ARTICLE in parts:
+            path &= ~(1 << _SLOTS["form"])
         # An article's own header holds its headline.
-        if tag == "h1" and self._open_tags["article"]:
+        if tag == "h1" and path >> _SLOTS[ARTICLE] & 1:
             path &= ~(1 << _SLOTS["header"])
         for name in (*parts, "div" if tag in _PART_OF_TAG else tag):
             path |= 1 << _SLOTS.get(name, 0)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from matchframe.functions.sql import quoted
 from matchframe.llm.arrays import bounds_of, in_portions
 from matchframe.llm.corpus import in_small_batches
-from matchframe.llm.html_blocks import ARTICLE, PART_SLOTS, WIDTH, Block, blocks_of, vectors_of
+from matchframe.llm.html_blocks import ARTICLE, CONTENT, PART_SLOTS, WIDTH, Block, blocks_of, vectors_of
 from matchframe.llm.lstm import BiLstm, Example, train
 from matchframe.llm.page_layouts import PracticePage
 from matchframe.operators.columns import require_columns
@@ -122,9 +122,16 @@ def _labelled_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _labels_from_markup(blocks: list[Block]) -> list[float]:
-    """1 in the article, 0 in any other named part and NaN elsewhere; no labels if no article is named."""
-    labels = [float(parts == {ARTICLE}) if (parts := block.parts()) else np.nan for block in blocks]
-    return labels if 1 in labels else []
+    """1 in the article, or else in the main content, 0 in any other named part, and NaN elsewhere.
+
+    A page that names neither has no labels.
+    """
+    named = [block.parts() for block in blocks]
+    for main in (ARTICLE, CONTENT):
+        labels = [0 if parts - {ARTICLE, CONTENT} else 1 if main in parts else np.nan for parts in named]
+        if 1 in labels:
+            return labels
+    return []
 
 
 def _labels_from_text(blocks: list[Block], truth: str) -> list[float]:

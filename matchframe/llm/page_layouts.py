@@ -7,7 +7,7 @@ article however they are marked up, so they teach what the parts of a page look
 import random
 import string
 
-from matchframe.llm.html_blocks import ARTICLE, PARTS
+from matchframe.llm.html_blocks import ARTICLE, CONTENT, PARTS
 
 
 class PracticePage:
@@ -16,15 +16,17 @@ class PracticePage:
     def __init__(self, seed: int):
         self._random = random.Random(seed)
         self._words = ["".join(self._random.choices(string.ascii_lowercase, k=2 + at % 7)) for at in range(120)]
-        self._tagged, self._named = self._random.choice([(1, 1), (0.5, 1), (0, 1), (0.4, 0.6), (0, 0), (0, 0)])
+        # The chances that a part has a tag of its own, and else a telling class.
+        styles = [(1, 1), (0.5, 1), (0, 1), (0.4, 0.6), (0.7, 0), (0, 0), (0, 0)]
+        self._tagged, self._named = self._random.choice(styles)
         self._texts = 0
         self.article: set[str] = set()
 
         before = self._some((self._notice, 0.3), (self._header, 0.6), (self._menu, 0.8), (self._advert, 0.4))
         after = self._some((self._advert, 0.2), (self._sidebar, 0.3), (self._comments, 0.5), (self._form, 0.3))
         story = self._story() if self._chance(0.95) else ""
-        columns = [self._wrapped(story + after), self._some((self._sidebar, 0.5))]
-        middle = self._wrapped("".join(columns[:: self._random.choice([1, 1, -1])]))
+        columns = [self._framed(story + after), self._some((self._sidebar, 0.5))]
+        middle = self._framed("".join(columns[:: self._random.choice([1, 1, -1])]))
         whole = before + middle + self._some((self._footer, 0.9), (self._notice, 0.2))
         self.html = f"<html><body>{story if story and self._chance(0.08) else self._wrapped(whole)}</body></html>"
 
@@ -40,9 +42,9 @@ class PracticePage:
         level = self._random.choice("1112")
         headline = f"<h{level}>{self._kept(self._text(1, 12))}</h{level}>" if self._chance(0.85) else ""
         extras = [(self._footer, 0.15), (self._comments, 0.15), (self._form, 0.1), (self._notice, 0.05)]
-        body = self._wrapped("".join(blocks) + self._some((self._insert, 0.1)))
+        body = self._framed("".join(blocks) + self._some((self._insert, 0.1)))
         opening, closing = (self._some((self._byline, 0.2)), self._some(*extras)) if self._named == 1 else ("", "")
-        return self._part(ARTICLE, opening + headline + body + closing)
+        return self._part(self._random.choice([ARTICLE] * 3 + [CONTENT]), opening + headline + body + closing)
 
     def _prose(self, longest: int) -> str:
         words = self._kept(self._text(1, longest, stop=0.85)).split()
@@ -123,6 +125,9 @@ class PracticePage:
         tag = self._random.choice(["div"] * 4 + ["section"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
+    def _framed(self, inner: str) -> str:
+        return self._part(CONTENT, inner) if self._chance(0.2) else self._wrapped(inner)
+
     def _wrapped(self, inner: str) -> str:
         frames = ["{}"] * 8 + ["<div>{}</div>"] * 4 + ["<section>{}</section>", "<table><tr><td>{}</td></tr></table>"]
         return self._random.choice(frames).format(inner)

@@ -36,6 +36,8 @@ LAYOUTS = {
         <div id="main-menu">{LINKS}</div><div class="page with-sidebar"><div class="post-body">{BODY}
         <div class="ad_slot">Boots at half price, this week only.</div></div><div class="comment">{REMARK}</div>
         <div role="complementary"><p>Our paper has served the town since 1890.</p></div></div>""",
+    "a frame": f"""<form><div id="content"><div>{LINKS}</div><div>Boots at half price, this week only.</div>
+        <article>{BODY}</article><div><h3>Readers say</h3><div>{REMARK}</div><div>{REMARK}</div></div></div></form>""",
     "nothing": f"""<div><a href="/">The Gazette</a></div><div>{LINKS}</div><div><div>{BODY}</div>
         <div><h3>Most read</h3>{LINKS}</div></div><div>© 2024 The Gazette</div>""",
 }
