@@ -12,7 +12,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.numbers import minmax
-from matchframe.functions.sql import double, flag, quoted
+from matchframe.functions.sql import double, flag, listed, quoted
 from matchframe.operators.cleaning import coerce_numeric, fill_zero
 from matchframe.operators.columns import derive, derive_apart
 from matchframe.operators.grouping import aggregate
@@ -57,8 +57,10 @@ class _Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Fit to numeric columns, skipping nulls."""
-        found = column_statistics(rows, columns, cls.statistics).first()
-        return cls({name: tuple(found[f"{name}_{s}"] for s in cls.statistics) for name in columns})
+        # A few aggregates over the stacked columns compile to far quicker code than dozens side by side.
+        values = rows.selectExpr(f"posexplode(CAST(array({listed(columns)}) AS array<double>)) AS (slot, value)")
+        found = {row.slot: row[1:] for row in column_statistics(values, ["value"], cls.statistics, ["slot"]).collect()}
+        return cls({name: found.get(slot, (None, None)) for slot, name in enumerate(columns)})
 
     @classmethod
     def fit_once(cls, rows: DataFrame, columns: Sequence[str], folder: str) -> Self:
