@@ -6,12 +6,10 @@ neighbour alone. Lines that find no partner are sorted again by other bits, for
 them out. Nothing is decided here: partners are verified, and all other lines take part in the full join.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from matchframe.llm.line_sets import PLACE, Jaccard
-from matchframe.operators.columns import union_sources
+from matchframe.operators.columns import derive, union_sources
 from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import look_up, narrow_down
 from matchframe.sources.tables import Store
@@ -20,37 +18,42 @@ from matchframe.sources.tables import Store
 _CROWD = 8
 # A word's lines are sorted in bands of about this many at most.
 _BAND_LINES = 2048
+_IN_BAND = "OVER (PARTITION BY token, band)"
 
 
 def likely_partners(lines: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """Pairs of an `earlier` and a `later` line from the stored `summaries`; no line is the later one twice."""
     indexed = f"explode(slice(prefix, 1, {jaccard.indexed_prefix('size')})) AS token"
     entries = lines.selectExpr("* EXCEPT (prefix)", indexed)
-    alike = entries.selectExpr("token", "shiftleft(int(4 * log2(size)), 6) | (bitmap & 63) AS look")
-    crowds = alike.groupBy("token", "look").count().where(f"count >= {_CROWD}")
-    waiting, found = store(narrow_down(entries, crowds, ["token"], store)), []
-    for turn in count():
-        found.append(store(_neighbours(waiting, turn, jaccard, store)))
-        marked = look_up(waiting, found[-1].selectExpr("later.*", "true AS has_partner"), PLACE, "left", _as_is)
-        progress = aggregate(marked, ["token"], {"paired": "count(has_partner)", "lines": "count(*)"})
-        # A word gets another turn only if this one took an eighth of its lines, so turns are few.
-        thinning = store(progress.where(f"8 * paired >= lines AND lines - paired >= {2 * _CROWD}").select("token"))
-        if thinning.isEmpty():
-            return union_sources(found)
-        unpaired = marked.where("has_partner IS NULL").drop("has_partner")
-        waiting = store(look_up(unpaired, thinning, ["token"], "left_semi", _as_is))
+    # A token takes 40 bits. Together with its line's size class and six bits of the bitmap, it is still one number.
+    looks = entries.selectExpr("shiftleft(token, 14) | shiftleft(int(4 * log2(size)), 6) | (bitmap & 63) AS look")
+    crowds = looks.groupBy("look").count().where(f"count >= {_CROWD}").selectExpr("shiftright(look, 14) AS token")
+    crowded = store(narrow_down(entries, crowds, ["token"], store))
+    waiting, found = look_up(crowded, crowded.groupBy("token").count(), ["token"], store=store), []
+    while not found or not waiting.isEmpty():
+        # Numbers of bands are powers of two, so the words of one crowd mostly divide it alike.
+        banded = waiting.selectExpr("*", f"shiftleft(1L, int(ceil(log2(ceil(count / {_BAND_LINES}))))) AS bands")
+        banded = banded.selectExpr("*", f"pmod(hash(doc_id, line_no, {len(found)}), bands) AS band")
+        found.append(store(_neighbours(banded, 8 * len(found) % 64, jaccard)))
+        waiting = store(_still_waiting(banded, found[-1]).select(*waiting.columns))
+    return union_sources(found)
+
+
+def _still_waiting(banded: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The lines without a partner that get another turn, each with the `count` that its word has about left.
+
+    They get one only if this turn took a third of their band, so turns are few.
+    """
+    marked = banded.join(pairs.selectExpr("later.*", "true AS has_partner"), PLACE, "left")
+    tallied = marked.selectExpr("*", f"count(*) {_IN_BAND} AS lines", f"count(has_partner) {_IN_BAND} AS paired")
+    left = tallied.where("has_partner IS NULL AND 3 * paired >= lines")
+    return derive(left, {"count": "bands * (lines - paired)"}).where(f"count >= {2 * _CROWD}")
 
 
-def _neighbours(entries: DataFrame, turn: int, jaccard: Jaccard, store: Store) -> DataFrame:
+def _neighbours(banded: DataFrame, first_bit: int, jaccard: Jaccard) -> DataFrame:
     """Per line, the nearest by bitmap of the earlier lines that stand next to it under enough words."""
-    # Numbers of bands are powers of two, so the words of one crowd mostly divide it alike.
-    bands = f"shiftleft(1, int(ceil(log2(ceil(count / {_BAND_LINES})))))"
-    placed = look_up(entries, entries.groupBy("token").count(), ["token"], store=store).selectExpr(
-        "token",
-        f"pmod(hash(doc_id, line_no, {turn}), {bands}) AS band",
-        f"shiftright(bitmap, {8 * turn % 64}) & 255 AS bits",
-        "struct(struct(doc_id, line_no) AS place, size, bitmap) AS line",
-    )
+    line = "struct(struct(doc_id, line_no) AS place, size, bitmap) AS line"
+    placed = banded.selectExpr("token", "band", f"shiftright(bitmap, {first_bit}) & 255 AS bits", line)
     sizes = "line.size + other.size"
     pairs = (
         placed.selectExpr("line", "lag(line) OVER (PARTITION BY token, band ORDER BY bits, line.place) AS other")
@@ -65,7 +68,3 @@ def _neighbours(entries: DataFrame, turn: int, jaccard: Jaccard, store: Store) -
     )
     agreed = pairs.groupBy(*pairs.columns).count().where("count >= needed")
     return aggregate(agreed, ["later"], {"best": "min(struct(distance, earlier))"}).select("best.earlier", "later")
-
-
-def _as_is(stored: DataFrame) -> DataFrame:
-    return stored
