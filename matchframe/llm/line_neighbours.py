@@ -1,8 +1,9 @@
-"""One likely partner for each line in a crowd of near copies, so that the crowd need not be joined with itself.
+"""Likely partners for the lines in a crowd of near copies, so that the crowd need not be joined with itself.
 
-A line goes as soon as it matches one earlier line. The lines of a crowded prefix word are sorted by a
-few bits of their bitmaps, which puts near copies next to each other, and each is held against its
-neighbour alone. Lines that find no partner are sorted again by other bits, for as long as that thins
+A line goes as soon as it matches one earlier line, so each line of a crowded prefix word is held against
+just two. One is the most typical line before it, since variants resemble their original more than each
+other. The other is its neighbour once the word's lines are sorted by a few bits of their bitmaps, which
+tells several crowds apart; lines without one are sorted again by other bits, for as long as that thins
 them out. Nothing is decided here: partners are verified, and all other lines take part in the full join.
 """
 
@@ -18,25 +19,33 @@ from matchframe.sources.tables import Store
 _CROWD = 8
 # A word's lines are sorted in bands of about this many at most.
 _BAND_LINES = 2048
-_IN_BAND = "OVER (PARTITION BY token, band)"
+_LINE = "struct(struct(doc_id, line_no) AS place, size, bitmap) AS line"
+_BAND = "PARTITION BY token, band"
 
 
 def likely_partners(lines: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
-    """Pairs of an `earlier` and a `later` line from the stored `summaries`; no line is the later one twice."""
+    """Pairs of an `earlier` and a `later` line from the stored `summaries`, at most two per later line."""
     indexed = f"explode(slice(prefix, 1, {jaccard.indexed_prefix('size')})) AS token"
     entries = lines.selectExpr("* EXCEPT (prefix)", indexed)
     # A token takes 40 bits. Together with its line's size class and six bits of the bitmap, it is still one number.
     looks = entries.selectExpr("shiftleft(token, 14) | shiftleft(int(4 * log2(size)), 6) | (bitmap & 63) AS look")
     crowds = looks.groupBy("look").count().where(f"count >= {_CROWD}").selectExpr("shiftright(look, 14) AS token")
     crowded = store(narrow_down(entries, crowds, ["token"], store))
-    waiting, found = look_up(crowded, crowded.groupBy("token").count(), ["token"], store=store), []
+    usual = " | ".join(f"mode(bitmap & shiftleft(255L, {bit}), true)" for bit in range(0, 64, 8))
+    words = aggregate(crowded, ["token"], {"count": "count(*)", "usual": usual})
+    waiting, found = look_up(crowded, words, ["token"], store=store), []
+    typical = _most_typical(waiting, jaccard, store)
     while not found or not waiting.isEmpty():
-        # Numbers of bands are powers of two, so the words of one crowd mostly divide it alike.
-        banded = waiting.selectExpr("*", f"shiftleft(1L, int(ceil(log2(ceil(count / {_BAND_LINES}))))) AS bands")
-        banded = banded.selectExpr("*", f"pmod(hash(doc_id, line_no, {len(found)}), bands) AS band")
+        banded = _in_bands(waiting, len(found))
         found.append(store(_neighbours(banded, 8 * len(found) % 64, jaccard)))
         waiting = store(_still_waiting(banded, found[-1]).select(*waiting.columns))
-    return union_sources(found)
+    return store(union_sources([typical, *found]).distinct())
+
+
+def _in_bands(entries: DataFrame, turn: int) -> DataFrame:
+    """Numbers of bands are powers of two, so the words of one crowd mostly divide it alike."""
+    bands = f"shiftleft(1L, int(ceil(log2(ceil(count / {_BAND_LINES}))))) AS bands"
+    return entries.selectExpr("*", bands, _LINE).selectExpr("*", f"pmod(hash(doc_id, line_no, {turn}), bands) AS band")
 
 
 def _still_waiting(banded: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -44,27 +53,40 @@ def _still_waiting(banded: DataFrame, pairs: DataFrame) -> DataFrame:
 
     They get one only if this turn took a third of their band, so turns are few.
     """
-    marked = banded.join(pairs.selectExpr("later.*", "true AS has_partner"), PLACE, "left")
-    tallied = marked.selectExpr("*", f"count(*) {_IN_BAND} AS lines", f"count(has_partner) {_IN_BAND} AS paired")
-    left = tallied.where("has_partner IS NULL AND 3 * paired >= lines")
+    marked = banded.join(pairs.select("later.*", "earlier"), PLACE, "left")
+    tallied = marked.selectExpr("*", f"count(*) OVER ({_BAND}) AS lines", f"count(earlier) OVER ({_BAND}) AS paired")
+    left = tallied.where("earlier IS NULL AND 3 * paired >= lines")
     return derive(left, {"count": "bands * (lines - paired)"}).where(f"count >= {2 * _CROWD}")
 
 
+def _most_typical(entries: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
+    """Per line, an earlier line whose bitmap is nearest to the `usual` one of a word that they share."""
+    measured = entries.selectExpr("token", _LINE, "bit_count(bitmap ^ usual) AS oddity")
+    firsts = aggregate(measured, ["token", "oddity"], {"line": "min(line)"})
+    # A word has at most 65 leaders, one for each number of differing bits.
+    leaders = aggregate(firsts, ["token"], {"leaders": "collect_list(struct(oddity, line))"})
+    best = "array_min(filter(leaders, leader -> leader.line.place < line.place)).line AS other"
+    return _nearest(_plausible(look_up(measured, leaders, ["token"], store=store).selectExpr("line", best), jaccard))
+
+
 def _neighbours(banded: DataFrame, first_bit: int, jaccard: Jaccard) -> DataFrame:
-    """Per line, the nearest by bitmap of the earlier lines that stand next to it under enough words."""
-    line = "struct(struct(doc_id, line_no) AS place, size, bitmap) AS line"
-    placed = banded.selectExpr("token", "band", f"shiftright(bitmap, {first_bit}) & 255 AS bits", line)
-    sizes = "line.size + other.size"
-    pairs = (
-        placed.selectExpr("line", "lag(line) OVER (PARTITION BY token, band ORDER BY bits, line.place) AS other")
-        .where(jaccard.bitmaps_allow("line.bitmap", "other.bitmap", sizes))
-        .where(jaccard.is_reached_by("least(line.size, other.size)", sizes))
-        .selectExpr(
-            "least(line.place, other.place) AS earlier",
-            "greatest(line.place, other.place) AS later",
-            "bit_count(line.bitmap ^ other.bitmap) AS distance",
-            f"{jaccard.shared_words('least(line.size, other.size)')} AS needed",
-        )
+    """Per line, an earlier line that stands next to it under enough words."""
+    by_bits = f"{_BAND} ORDER BY shiftright(bitmap, {first_bit}) & 255, line.place"
+    pairs = _plausible(banded.selectExpr("line", f"lag(line) OVER ({by_bits}) AS other"), jaccard)
+    return _nearest(pairs.groupBy(*pairs.columns).count().where("count >= needed"))
+
+
+def _plausible(pairs: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The pairs of a `line` and an `other` one that pass the length and bitmap filters."""
+    smaller, sizes = "least(line.size, other.size)", "line.size + other.size"
+    filters = [jaccard.bitmaps_allow("line.bitmap", "other.bitmap", sizes), jaccard.is_reached_by(smaller, sizes)]
+    return pairs.where(" AND ".join(filters)).selectExpr(
+        "least(line.place, other.place) AS earlier",
+        "greatest(line.place, other.place) AS later",
+        "bit_count(line.bitmap ^ other.bitmap) AS distance",
+        f"{jaccard.shared_words(smaller)} AS needed",
     )
-    agreed = pairs.groupBy(*pairs.columns).count().where("count >= needed")
-    return aggregate(agreed, ["later"], {"best": "min(struct(distance, earlier))"}).select("best.earlier", "later")
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    return aggregate(pairs, ["later"], {"best": "min(struct(distance, earlier))"}).select("best.earlier", "later")

@@ -108,6 +108,19 @@ def test_crowds_of_near_copies_need_few_verifications_per_line(spark, verified,
     assert sum(verified) < 5 * len(set(lines))
 
 
+def test_variants_that_resemble_only_their_original_need_few_verifications(spark, verified):
+    chooser, original = random.Random(0), words("original", 40)
+
+    def variant(number):
+        lost = chooser.sample(original, chooser.randint(1, 4))
+        return " ".join([*(word for word in original if word not in lost), *words(number, len(lost))])
+
+    lines = [*map(variant, range(3)), " ".join(original), *map(variant, range(3, 3000))]
+    rows = tuples(remove_similar_lines(documents(spark, lines)))
+    assert rows[:99] == brute_force(dict(enumerate(lines[:99]))) and all(row[3] == 1 for row in rows[4:])
+    assert sum(verified) < 5 * len(lines)
+
+
 def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge, verified):
     texts = {n: f"{prose(0, 20 + n % 3)} own{n}\n{prose(1, 8)}\n{prose(2, 6)} {prose(n + 10, 3)}" for n in range(1500)}
     rows = by_id(remove_similar_lines(documents(spark, texts)))
