@@ -24,6 +24,7 @@ from matchframe.sources.tables import scratch_tables
 
 _ENTRIES_PER_BLOCK = 1 << 17
 _BLOCKS_PER_TASK = 8
+_MOST_FETCHED = 32
 # A direction with a smaller share of the variance cannot be told from rounding errors.
 _LEAST_SHARE = 1e-13
 
@@ -95,8 +96,13 @@ def fit_whitening(vectors: DataFrame, column: str = "embedding", components: int
         (total,) = stored.selectExpr("sum(squares)").first()
         if not total:
             return Whitening(rows, mean, np.empty((0, width)), np.empty(0), 0.0)
-        blocks = stored.select("block").coalesce(math.ceil(rows * width / (_BLOCKS_PER_TASK * _ENTRIES_PER_BLOCK)))
-        squares, directions = leading_singular_pairs(partial(_products, blocks), width, total, components)
+        tasks = math.ceil(rows * width / (_BLOCKS_PER_TASK * _ENTRIES_PER_BLOCK))
+        # Blocks that go with an executor are read from the stored table again.
+        blocks = stored.select("block").coalesce(tasks).persist()
+        try:
+            squares, directions = leading_singular_pairs(partial(_products, blocks, tasks), width, total, components)
+        finally:
+            blocks.unpersist()
     signs = np.sign([direction[np.abs(direction).argmax()] for direction in directions])
     varies = squares > _LEAST_SHARE * total
     return Whitening(rows, mean, (directions * signs[:, None])[varies], np.sqrt(squares[varies] / rows), total / rows)
@@ -135,7 +141,7 @@ def scaled_square_distance(points: DataFrame, column: str = "embedding") -> str:
     return f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
 
 
-def _products(blocks: DataFrame, right: np.ndarray, recipe: np.ndarray) -> tuple[float, np.ndarray]:
+def _products(blocks: DataFrame, tasks: int, right: np.ndarray, recipe: np.ndarray) -> tuple[float, np.ndarray]:
     """One pass for both products of a step: each block forms its share of u, and then of Xᵀu."""
 
     def multiply(batch: pa.RecordBatch) -> np.ndarray:
@@ -146,18 +152,22 @@ def _products(blocks: DataFrame, right: np.ndarray, recipe: np.ndarray) -> tuple
             sums += np.append(rows.T @ left, left @ left)
         return sums
 
-    sums = _summed(blocks, multiply, len(right) + 1)
+    sums = _summed(blocks, multiply, len(right) + 1, tasks)
     return sums[-1], sums[:-1]
 
 
-def _summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum of a vector over all batches. Spark adds up the tasks' vectors, so only one is fetched."""
+def _summed(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int, most_tasks: float = math.inf
+) -> np.ndarray:
+    """The sum of a vector over all batches. Unless the tasks are known to be few, Spark adds up their vectors."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"place": np.arange(size), "value": sum(map(measure, batches), np.zeros(size))})
 
-    totals = dict(rows.mapInArrow(per_task, "place long, value double").groupBy("place").sum("value").collect())
-    return np.array([totals.get(place, 0.0) for place in range(size)])
+    parts, totals = rows.mapInArrow(per_task, "place long, value double"), np.zeros(size)
+    for place, value in (parts if most_tasks <= _MOST_FETCHED else parts.groupBy("place").sum("value")).collect():
+        totals[place] += value
+    return totals
 
 
 def _centred_blocks(mean: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
