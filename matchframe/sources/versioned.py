@@ -16,9 +16,14 @@ from matchframe.schemas import Layout, ddl
 from matchframe.sources import folders
 from matchframe.sources.tables import materialize, scratch_tables
 
-_BUCKET = "key_bucket"
+# A bucket is a range of hashes: those with the same leading bits.
+_BUCKET, _HASH, _HASH_BITS = "key_bucket", "key_hash", 63
 # A compaction takes in an older part only if that is at most so many times as large as all newer ones.
 _SIZE_STEP = 2
+# Short pages without a dictionary let a reader fetch a few keys' rows and little else.
+_BUCKET_FORMAT = {"compression": "zstd", "parquet.page.row.count.limit": "512", "parquet.enable.dictionary": "false"}
+# Up to so many wanted keys are also handed to the reader as a filter.
+_MOST_PUSHED_KEYS = 512
 
 
 class _Part(NamedTuple):
@@ -29,6 +34,11 @@ class _Part(NamedTuple):
     buckets: int = 1
     empty: Sequence[int] = ()
 
+    @property
+    def shift(self) -> int:
+        """How many trailing bits of a hash have no say in its bucket."""
+        return _HASH_BITS - (self.buckets - 1).bit_length()
+
 
 class _State(NamedTuple):
     """What is noted with every version. The `live` parts make up the table, oldest first."""
@@ -50,7 +60,8 @@ class VersionedTable:
 
     So does the cost of `rows_for`. Every folder is hashed by the `bucket_by` columns, which must be
     among the keys, into as many buckets as keep them within `settings.BUCKET_ROWS`. Buckets thus split
-    as the table grows, and a wanted key opens one of them per folder.
+    as the table grows, and a wanted key opens one of them per folder. Buckets are sorted by hash, so
+    if the wanted keys are few, only their own pages are read.
     """
 
     spark: SparkSession
@@ -90,7 +101,8 @@ class VersionedTable:
 
         `version_as` names an extra column with the version that each row was read from.
         """
-        rows = self._merged(self._state(version).live)
+        parts = list(map(self._read_part, self._state(version).live))
+        rows = self._merged(parts or [self._read_part(_Part("0", 0), hashes=[], condition="false")])
         return rows.withColumnRenamed("_version", version_as) if version_as else rows.drop("_version")
 
     def rows_for(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
@@ -99,8 +111,14 @@ class VersionedTable:
         if not live:
             return self.read(version)
         keys = materialize(wanted.select(*self.bucket_by).distinct())
-        finest = keys.selectExpr(self._bucket(max(part.buckets for part in live))).distinct()
-        rows = self._merged(live, [bucket for (bucket,) in finest.collect()]).drop("_version")
+        hashes = [value for (value,) in keys.selectExpr(self._hash()).take(_MOST_PUSHED_KEYS + 1)]
+        # Parquet readers skip pages by every one of such comparisons, but only by the ends of an `IN` list.
+        on_pages = " OR ".join(["false", *(f"{_HASH} = {value}L" for value in hashes)])
+        if len(hashes) > _MOST_PUSHED_KEYS:
+            shift = min(part.shift for part in live)
+            finest = keys.selectExpr(f"shiftright({self._hash()}, {shift})").distinct().collect()
+            hashes, on_pages = [bucket << shift for (bucket,) in finest], "true"
+        rows = self._merged([self._read_part(part, hashes, on_pages) for part in live]).drop("_version")
         return look_up(rows, keys, self.bucket_by, "left_semi", store=lambda stored: stored, nulls_match=True)
 
     def changes(self, version: int) -> DataFrame:
@@ -119,7 +137,8 @@ class VersionedTable:
             first = len(live) - 2
             while first and live[first - 1].rows <= _SIZE_STEP * sum(part.rows for part in live[first:]):
                 first -= 1
-            self._write(self._merged(live[first:]), "merged", self.latest_version(), _State(live[:first], progress))
+            rows = self._merged(list(map(self._read_part, live[first:])))
+            self._write(rows, "merged", self.latest_version(), _State(live[:first], progress))
 
     def _write(self, rows: DataFrame, kind: str, version: int | None, before: _State) -> int:
         version = self.latest_version() + 1 if version is None else version
@@ -141,36 +160,35 @@ class VersionedTable:
         with scratch_tables(self.spark) as store:
             stored = store(rows)
             count = stored.count()
-            buckets = 1 << (max(count - 1, 0) // settings.BUCKET_ROWS.value(self.spark)).bit_length()
-            dealt = stored.selectExpr("*", f"{self._bucket(buckets)} AS {_BUCKET}").hint("rebalance", _BUCKET)
-            dealt.write.partitionBy(*places).parquet(folder)
+            part = _Part(name, count, 1 << (max(count - 1, 0) // settings.BUCKET_ROWS.value(self.spark)).bit_length())
+            hashed = stored.selectExpr("*", f"{self._hash()} AS {_HASH}")
+            dealt = hashed.selectExpr("*", f"shiftright({_HASH}, {part.shift}) AS {_BUCKET}").hint("rebalance", _BUCKET)
+            writer = dealt.sortWithinPartitions(*places, _HASH).write.options(**_BUCKET_FORMAT)
+            writer.partitionBy(*places).parquet(folder)
         written = map(int, folders.partition_values(self.spark, folder, _BUCKET))
-        return _Part(name, count, buckets, sorted(set(range(buckets)).difference(written)))
+        return part._replace(empty=sorted(set(range(part.buckets)).difference(written)))
 
-    def _merged(self, parts: Sequence[_Part], wanted: Collection[int] | None = None) -> DataFrame:
+    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
         """The oldest part's rows, with the changes of the later ones applied."""
-        oldest, *changes = [self._read_part(part, wanted) for part in parts] or [self._read([], 0).where("false")]
+        oldest, *changes = parts
         if not changes:
             return oldest
         changed = union_sources(changes)
         untouched = join_summary(oldest, changed.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(latest_rows(changed, self.keys, ["_version"]) if len(changes) > 1 else changed)
 
-    def _read_part(self, part: _Part, wanted: Collection[int] | None = None) -> DataFrame:
-        """All of a part, or those of its buckets that cover the `wanted` ones of a finer division."""
+    def _read_part(self, part: _Part, hashes: Collection[int] | None = None, condition: str = "true") -> DataFrame:
+        """All of a part, or those of its buckets that these hashes fall into."""
         folder = f"{self.folder}/{part.name}"
-        buckets = set(range(part.buckets)) if wanted is None else {bucket % part.buckets for bucket in wanted}
-        opened = [f"{folder}/{_BUCKET}={bucket}" for bucket in sorted(buckets.difference(part.empty))]
-        return self._read(opened if self.bucket_by else [folder], _version_of(part.name), folder)
-
-    def _read(self, locations: Sequence[str], version: int, base: str | None = None) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.layout))
-        rows = (reader.option("basePath", base) if locations else reader).parquet(*locations)
-        return rows.selectExpr(*map(quoted, self.layout), f"{version} AS _version")
+        buckets = set(range(part.buckets)) if hashes is None else {value >> part.shift for value in hashes}
+        opened = [f"{folder}/{_BUCKET}={at}" if self.bucket_by else folder for at in sorted(buckets - set(part.empty))]
+        reader = self.spark.read.schema(ddl({**self.layout, _HASH: "bigint"}))
+        rows = (reader.option("basePath", folder) if opened else reader).parquet(*opened).where(condition)
+        return rows.selectExpr(*map(quoted, self.layout), f"{_version_of(part.name)} AS _version")
 
-    def _bucket(self, buckets: int) -> str:
+    def _hash(self) -> str:
         typed = ", ".join(f"CAST({quoted(name)} AS {self.layout[name]})" for name in self.bucket_by)
-        return f"pmod(xxhash64({typed}), {buckets})"
+        return f"shiftrightunsigned(xxhash64({typed}), {64 - _HASH_BITS})"
 
     def _names(self) -> list[str]:
         return folders.committed_children(self.spark, self.folder)

@@ -10,7 +10,7 @@ from matchframe import settings
 from matchframe.sources import folders
 from matchframe.sources.tables import small_table
 from matchframe.sources.versioned import VersionedTable
-from tests.helpers import Stopped, session_settings, stop, tuples
+from tests.helpers import Stopped, bytes_read, session_settings, stop, tuples
 
 LAYOUT = {"id": "bigint", "season": "bigint", "pts": "int"}
 
@@ -71,6 +71,24 @@ def test_buckets_split_as_the_table_grows(spark, tmp_path):
     assert tuples(table.read()) == [(key, 2020, min(key // 50, 5)) for key in range(310)]
 
 
+def test_two_hundred_keys_read_about_as_much_from_a_table_ten_times_larger(spark, tmp_path):
+    layout = {"id": "bigint", **{f"value_{at}": "bigint" for at in range(3)}}
+
+    def bytes_for_keys(size):
+        table = VersionedTable(spark, str(tmp_path / str(size)), layout, ["id"], bucket_by=["id"])
+        table.replace(spark.range(size).selectExpr("id", *(f"xxhash64(id, {at}) AS value_{at}" for at in range(3))))
+        keys, before = sorted(zip(random.Random(0).sample(range(size), 200))), bytes_read(spark)
+        assert [row[:1] for row in tuples(table.rows_for(small_table(spark, keys, {"id": "bigint"})))] == keys
+        return bytes_read(spark) - before
+
+    # Hadoop would count what it reads ahead, and not what it reads in vectored calls.
+    plain_reads = {"fs.file.impl.disable.cache": "true", "io.file.buffer.size": 512}
+    with session_settings(spark, plain_reads | {"parquet.hadoop.vectored.io.enabled": "false"}):
+        small, large = bytes_for_keys(200_000), bytes_for_keys(2_000_000)
+    # A key costs one page of each column, 20 kB here. In the smaller table, some keys share theirs.
+    assert small < large < min(2 * small, 200 * 30_000)
+
+
 def test_a_failed_write_leaves_the_old_table(spark, table):
     table.replace(small_table(spark, [(1, 2020, 10)], LAYOUT))
     failing = spark.range(4).selectExpr("id", "id AS season", "IF(id < 3, 0, raise_error('lost')) AS pts")
