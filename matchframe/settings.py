@@ -5,9 +5,10 @@ They decide how work is divided among tasks and batches.
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -60,7 +61,9 @@ def apart(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     spark, view = rows.sparkSession, f"matchframe_{uuid.uuid4().hex}"
     copy = spark.newSession()
     for key, value in (spark.conf.getAll | dict(values)).items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
+        # A session may list settings of its application, which are shared and cannot be set.
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
     rows.createGlobalTempView(view)
     try:
         return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from matchframe import settings
 from matchframe.functions.dates import utc_year
-from matchframe.functions.sql import listed
 from matchframe.operators.cleaning import typed_box_scores
 from matchframe.operators.columns import derive
 from matchframe.operators.grouping import aggregate, first_rows
 from matchframe.operators.joins import narrow_down
 from matchframe.schemas import INPUT_TABLES, ddl
 from matchframe.sources import folders
+from matchframe.sources.staging import staged
 from matchframe.sources.tables import materialize, write_table
 
 _FOLDERS = ["source", "game_year"]
@@ -124,19 +124,13 @@ class PublishedBoxScores:
 def reload_source(typed: DataFrame, folder: str, source: str) -> DataFrame:
     """Replace one export in a table with folders by export and year by its rows in `typed`; return the table.
 
-    All years of that export are replaced, also those it no longer has. Other exports' files stay
-    as they are.
+    All years of that export are replaced, also those it no longer has, by one swap of its folder. Other
+    exports' files stay as they are.
     """
-    reader = typed.sparkSession.read.schema(typed.schema).option("partitionOverwriteMode", "static")
-    values = listed(name for name in typed.columns if name not in _FOLDERS)
-    typed.sparkSession.sql(
-        f"""INSERT OVERWRITE {{published}} PARTITION (source = :source, game_year)
-            SELECT {values}, game_year FROM {{typed}} WHERE source = :source""",
-        args={"source": source},
-        published=reader.parquet(folder),
-        typed=typed,
-    )
-    return reader.parquet(folder)
+    spark, rows = typed.sparkSession, typed.where(typed.source == source).drop("source")
+    with staged(spark, f"{folder}/{folders.partition_name(spark, 'source', source)}") as place:
+        rows.write.mode("append").partitionBy("game_year").parquet(place)
+    return spark.read.schema(typed.schema).parquet(folder)
 
 
 def _as_stored(box: DataFrame, folder_columns: list[str]) -> DataFrame:

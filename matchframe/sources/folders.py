@@ -135,6 +135,12 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder for one value of a partition column."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values for which a table that is partitioned by this column has a folder."""
     return [match.getPath().getName().split("=")[1] for match in _matches(spark, f"{folder}/{column}=*")]

@@ -26,7 +26,7 @@ def staged(spark: SparkSession, folder: str) -> Iterator[str]:
     if folders.is_free(spark, folder):
         yield folder
         return
-    if not folders.matching(spark, f"{folder}/{{_SUCCESS,_temporary,part-00000*,_NOTE.json}}"):
+    if not folders.matching(spark, f"{folder}/{{_SUCCESS,_temporary,part-00000*,*=*/part-*,_NOTE.json}}"):
         raise FileExistsError(f"{folder} holds files that no job wrote; choose another output folder")
     swap = f"{_swaps_of(folder)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     yield f"{swap}/new"
