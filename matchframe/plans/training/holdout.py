@@ -2,7 +2,7 @@
 
 Each job returns every row with its `split`, `target` and `prediction`. It writes these to
 `predictions`, the test errors to `metrics` and the mean batch losses to `epoch_losses`, and logs
-the last two as well.
+the last two as well. `shard_rows` is the most that one task trains on in sequence; see `TrainingOptions`.
 """
 
 import logging
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.functions.sql import double
 from matchframe.models.evaluation import evaluate
 from matchframe.models.regressor import PLAYER_GAME_PAIRS, StatModel, fit_model, fit_models, fit_pipeline
-from matchframe.models.training import Objective
+from matchframe.models.training import Objective, TrainingOptions
 from matchframe.operators.columns import derive
 from matchframe.operators.joins import look_up
 from matchframe.operators.lookups import ask_for_players, asked_for, first_row_per_name
 from matchframe.operators.scaling import normalize
-from matchframe.operators.splits import train_test_split
+from matchframe.operators.splits import SHARD_ROWS, train_test_split
 from matchframe.plans.datasets.training_tables import GAME_FEATURES, PAIR_FEATURES, PAIR_KEYS, pair_sides
 from matchframe.schemas import FEATURES, PLAYER_NAME
 from matchframe.sources.folders import output_folder
@@ -41,6 +41,7 @@ def player_stat_model(
     features: Sequence[str] = FEATURES,
     target: str = "pts",
     player_names: Sequence[str] = (),
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Normalize, standardize and split the box scores, train a network and report its test error.
 
@@ -51,7 +52,7 @@ def player_stat_model(
     """
     output = output_folder(spark, output_dir, "player_stat_model")
     rows = _split_box_scores(spark, data_dir, [*features, target], keep=PLAYER_NAME if player_names else ())
-    model = StatModel.of_pipeline(fit_pipeline(rows, _ROW, Objective(features, target), scaler_sees_all=True))
+    model = _fitted(rows, _ROW, Objective(features, target), shard_rows, scaler_sees_all=True)
     model.save(spark, f"{output}/model")
     predictions = _with_test_error(rows, _ROW, model, output)
     if player_names:
@@ -61,7 +62,7 @@ def player_stat_model(
 
 
 def player_stat_model_leak_free(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "pts"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "pts", shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
     """Train and test soundly: the target is no input, and only train rows fit the standardizer.
 
@@ -69,7 +70,7 @@ def player_stat_model_leak_free(
     """
     output = output_folder(spark, output_dir, "player_stat_model_leak_free")
     rows = _split_box_scores(spark, data_dir, [*FEATURES, target])
-    StatModel.of_pipeline(fit_pipeline(rows, _ROW, _from_other_features(target))).save(spark, f"{output}/model")
+    _fitted(rows, _ROW, _from_other_features(target), shard_rows).save(spark, f"{output}/model")
     return _with_test_error(rows, _ROW, StatModel.load(spark, f"{output}/model"), output)
 
 
@@ -78,13 +79,15 @@ def models_per_statistic(
     data_dir: str,
     output_dir: str | None = None,
     statistics: Sequence[str] = HEADLINE_STATISTICS,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Train one network per statistic, each from the other 18 features, and compare their errors.
 
     The networks share one split and every pass over the data. One row per statistic and box score.
     """
     rows = _split_box_scores(spark, data_dir, [*FEATURES, *statistics])
-    models = fit_models(rows, _ROW, {name: _from_other_features(name) for name in statistics})
+    objectives = {name: _from_other_features(name) for name in statistics}
+    models = fit_models(rows, _ROW, objectives, options=TrainingOptions(shard_rows=shard_rows))
     predictions, _ = evaluate(rows, _ROW, models, output_folder(spark, output_dir, "models_per_statistic"))
     return predictions
 
@@ -97,6 +100,7 @@ def player_game_model(
     features: Sequence[str] = PAIR_FEATURES,
     player_names: Sequence[str] = (),
     model_dir: str | None = None,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Train a network, on unscaled inputs, on player means paired with their team's home games.
 
@@ -110,7 +114,8 @@ def player_game_model(
     goal = Objective(saved.inputs, saved.target) if saved else Objective(features, target)
     complete = pair_sides(spark, data_dir, goal.target, goal.inputs, complete_only=True).paired()
     pairs = train_test_split(derive(complete, {goal.target: "target"}), PAIR_KEYS)
-    model = saved or fit_model(pairs, PAIR_KEYS, goal, fit_scaler_on="none")
+    options = TrainingOptions(shard_rows=shard_rows)
+    model = saved or fit_model(pairs, PAIR_KEYS, goal, fit_scaler_on="none", options=options)
     model.save(spark, f"{output}/model", PLAYER_GAME_PAIRS)
     predictions = _with_test_error(pairs, PAIR_KEYS, model, output)
     if player_names:
@@ -125,6 +130,7 @@ def team_date_outcome_model(
     output_dir: str | None = None,
     features: Sequence[str] = OUTCOME_FEATURES,
     target: str = "outcome",
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Train a network to tell a game's outcome from a home player's means and the team and date features.
 
@@ -137,7 +143,7 @@ def team_date_outcome_model(
     output = output_folder(spark, output_dir, "team_date_outcome_model")
     pairs = pair_sides(spark, data_dir, target, features).paired()
     rows = train_test_split(derive(pairs, {target: "target"}), PAIR_KEYS)
-    model = StatModel.of_pipeline(fit_pipeline(rows, PAIR_KEYS, Objective(features, target), fill_missing=True))
+    model = _fitted(rows, PAIR_KEYS, Objective(features, target), shard_rows, fill_missing=True)
     model.save(spark, f"{output}/model", PLAYER_GAME_PAIRS)
     predictions = _with_test_error(rows, PAIR_KEYS, model, output).drop("test_mse")
     is_right = "int((prediction >= 0.5) = (target >= 0.5))"
@@ -160,6 +166,11 @@ def _split_box_scores(
     return train_test_split(normalized_columns(spark, data_dir, columns, keep), _ROW)
 
 
+def _fitted(rows: DataFrame, keys: Sequence[str], objective: Objective, shard_rows: int, **choices) -> StatModel:
+    options = TrainingOptions(shard_rows=shard_rows)
+    return StatModel.of_pipeline(fit_pipeline(rows, keys, objective, options=options, **choices))
+
+
 def _report_by_name(predictions: DataFrame, named: DataFrame, output: str) -> None:
     """Write, and log the first of, the predictions that agree with a `named` row in its other columns."""
     answers = look_up(predictions, named, named.drop(*PLAYER_NAME).columns).drop("split", "target", "test_mse")

@@ -216,8 +216,8 @@ def test_a_model_trained_from_the_export_answers_alike_once_loaded(spark, sample
     end_to_end.pages_to_predictions,
 )
 def test_one_entry_point_answers_by_name_for_every_kind_of_model(spark, sample_dir, rows, output, job):
-    folder = output / ("pipeline" if job is saved.player_stat_pipeline else "model")
-    answers = predict_by_name(spark, sample_dir, str(folder)).toArrow().to_pandas()
+    places = {saved.player_stat_pipeline: "pipeline", end_to_end.pages_to_predictions: "trained/model"}
+    answers = predict_by_name(spark, sample_dir, str(output / places.get(job, "model"))).toArrow().to_pandas()
     keys = [name for name in answers if name in rows and name not in ("target", "prediction")]
     both = answers.merge(rows, on=keys)
     assert len(both) == (len(rows) if "lookup_id" in rows else len(answers)) > 0
@@ -327,6 +327,13 @@ def test_forecasts_of_scheduled_games_hold_up_against_a_later_crawl(spark, large
     assert ((games.predicted_home_score - games.home) ** 2).mean() < 0.95 * games.home.var()
 
 
+def test_forecasts_of_points_hold_up_against_a_later_crawl(spark, large_dir, tmp_path):
+    rows = upcoming.predict_upcoming_points(spark, large_dir, str(tmp_path)).toArrow().to_pandas().dropna()
+    error = ((rows.prediction - rows.actual_points) ** 2).mean()
+    assert len(rows) > 1000 and error <= 0.7 * rows.actual_points.var(ddof=0)
+    assert spark.read.parquet(str(tmp_path / "metrics")).first().mse == pytest.approx(error)
+
+
 @for_jobs(end_to_end.pages_to_predictions)
 def test_the_chain_predicts_well_and_a_restart_changes_nothing(spark, sample_dir, rows, output, tmp_path, monkeypatch):
     points = spark.read.parquet(str(output / "normalized/box_scores")).selectExpr("var_pop(pts)")
