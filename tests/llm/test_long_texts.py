@@ -15,8 +15,9 @@ from matchframe.llm.simhash import fingerprints
 from matchframe.llm.substring_dedup import remove_repeated_spans
 from matchframe.llm.token_files import read_token_files, write_token_files
 from tests.helpers import tuples
-from tests.llm import test_language_id, test_simhash
 from tests.llm.corpora import documents, prose, table
+from tests.llm.test_language_id import labelled, speech
+from tests.llm.test_simhash import fingerprint
 
 OPENING, SECRET, WORDS = prose("opening", 25), "made-up-for-the-test", 650_051
 TEXT = f"{OPENING}\n{prose('middle', 650_000)}\n{OPENING} token={SECRET}"
@@ -42,12 +43,13 @@ def test_line_dedup(docs):
 
 
 def test_simhash(docs):
-    assert tuples(fingerprints(docs)) == [(0, test_simhash.fingerprint(TEXT))]
+    assert tuples(fingerprints(docs)) == [(0, fingerprint(TEXT))]
 
 
 def test_decontamination(spark, docs):
     benchmark = table(spark, [(1, OPENING)], "item_id long, text string")
-    assert tuples(benchmark_overlap(docs, benchmark)) == [(0, WORDS, 50, [1], False)]
+    # Here punctuation separates words, so the credential makes six.
+    assert tuples(benchmark_overlap(docs, benchmark)) == [(0, WORDS + 5, 50, [1], False)]
 
 
 def test_secret_scan(docs):
@@ -63,9 +65,8 @@ def test_packing_and_token_files(spark, docs, ids_of, tmp_path):
 
 
 def test_language_id(spark):
-    speech = test_language_id.speech
     examples = [(lang, speech(lang, seed)) for lang in ("es", "da") for seed in range(20)]
-    model = fit_language_model(test_language_id.labelled(spark, examples))
+    model = fit_language_model(labelled(spark, examples))
     mostly_danish = f"{speech('es', 0, 20_000)} {speech('da', 0, 20_000) * 50}"
     assert identify_languages(documents(spark, [mostly_danish]), model).first().lang_pred == "da"
 
