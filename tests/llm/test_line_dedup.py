@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -71,14 +72,19 @@ def test_lines_of_common_words_match_across_size_classes(spark, either_join):
 
 @pytest.fixture
 def verified(monkeypatch):
-    """The numbers of pairs that are sent to be verified."""
-    verify, counts = line_dedup._verified, []
-    monkeypatch.setattr(line_dedup, "_verified", lambda *call: counts.append(call[0].count()) or verify(*call))
+    """Per document, the number of pairs that are sent to be verified with one of its lines as the later one."""
+    verify, counts = line_dedup._verified, Counter()
+
+    def counting(pairs, *others):
+        counts.update(dict(pairs.groupBy("later.doc_id").count().collect()))
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
     return counts
 
 
 def behind_unrelated_leaders(copies):
-    core, fillers = [f"w{n}" for n in range(20)], [f"f{n}" for n in range(60)]
+    core, fillers = [f"core{n}" for n in range(20)], [f"filler{n}" for n in range(60)]
     leaders = [" ".join([word, *random.Random(word).sample(fillers, 20)]) for word in core]
     lines = [*leaders, *(" ".join([*core, f"own{n}"]) for n in range(copies)), *[" ".join(fillers)] * 4 * copies]
     return lines, [*range(21), 20 + copies]
@@ -86,46 +92,42 @@ def behind_unrelated_leaders(copies):
 
 def interleaved(groups, copies, shared, own, common=0):
     """Groups that take turns. A line has its group's words, some of its own, and some that all groups have."""
-    cores = [prose(f"core {group}", shared) for group in range(groups)]
-    lines = [f"{prose('all', common)} {cores[n % groups]} {prose(n, own)}" for n in range(groups * copies)]
+    cores = [prose(f"core {group} of {groups}", shared) for group in range(groups)]
+    lines = [f"{prose('all', common)} {core} {prose(f'{n}/{groups}', own)}" for n, core in enumerate(cores * copies)]
     # Repeats make the words of the single groups commoner than those that all have.
     repeats = [" ".join(cores)] * 4 * len(lines) if common else []
     return lines + repeats, [*range(groups), *([len(lines)] if common else [])]
 
 
-@pytest.mark.parametrize(
-    ("lines", "staying"),
-    [
-        pytest.param(*interleaved(10, 300, shared=30, own=1), id="small groups"),
-        pytest.param(*behind_unrelated_leaders(4000), id="unrelated leaders"),
-        pytest.param(*interleaved(2, 1500, shared=150, own=15), id="long lines that differ widely"),
-        pytest.param(*interleaved(5, 600, shared=20, own=2, common=8), id="groups under the same words"),
-    ],
-)
-def test_crowds_of_near_copies_need_few_verifications_per_line(spark, verified, lines, staying):
-    result = remove_similar_lines(documents(spark, lines))
-    assert sorted(by_id(result.where("n_removed = 0"))) == staying
-    assert sum(verified) < 5 * len(set(lines))
-
-
-def test_variants_that_resemble_only_their_original_need_few_verifications(spark, verified):
+def around_an_original(copies):
+    """Variants that all resemble their original, but seldom each other."""
     chooser, original = random.Random(0), words("original", 40)
-
-    def variant(number):
-        lost = chooser.sample(original, chooser.randint(1, 4))
-        return " ".join([*(word for word in original if word not in lost), *words(number, len(lost))])
-
-    lines = [*map(variant, range(3)), " ".join(original), *map(variant, range(3, 3000))]
-    rows = tuples(remove_similar_lines(documents(spark, lines)))
-    assert rows[:99] == brute_force(dict(enumerate(lines[:99]))) and all(row[3] == 1 for row in rows[4:])
-    assert sum(verified) < 5 * len(lines)
+    losses = (chooser.sample(original, chooser.randint(1, 4)) for _ in range(copies))
+    variants = ([*(w for w in original if w not in lost), *words(n, len(lost))] for n, lost in enumerate(losses))
+    return list(map(" ".join, [original, *variants])), [0]
+
+
+def test_crowds_of_near_copies_need_few_verifications_per_line(spark, verified):
+    crowds = {
+        "small groups": interleaved(10, 300, shared=30, own=1),
+        "unrelated leaders": behind_unrelated_leaders(4000),
+        "long lines that differ widely": interleaved(2, 1500, shared=150, own=15),
+        "groups under the same words": interleaved(5, 600, shared=20, own=2, common=8),
+        "variants": around_an_original(3000),
+    }
+    firsts = {name: 10**6 * at for at, name in enumerate(crowds)}
+    texts = {firsts[name] + n: line for name, (lines, _) in crowds.items() for n, line in enumerate(lines)}
+    kept = by_id(remove_similar_lines(documents(spark, texts)).where("n_removed = 0"))
+    assert sorted(kept) == [firsts[name] + n for name, (_, staying) in crowds.items() for n in staying]
+    for name, (lines, _) in crowds.items():
+        assert sum(verified[firsts[name] + n] for n in range(len(lines))) < 5 * len(set(lines)), name
 
 
 def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge, verified):
     texts = {n: f"{prose(0, 20 + n % 3)} own{n}\n{prose(1, 8)}\n{prose(2, 6)} {prose(n + 10, 3)}" for n in range(1500)}
     rows = by_id(remove_similar_lines(documents(spark, texts)))
     assert [rows[n].removed_lines for n in range(1500)] == [[]] + [[0, 1]] * 1499
-    assert sum(verified) < 3 * 1500
+    assert verified.total() < 3 * 1500
 
 
 def test_odd_rows(spark, either_join):

@@ -14,7 +14,8 @@ from matchframe.llm.secret_scan import scan_secrets
 from matchframe.llm.simhash import fingerprints
 from matchframe.llm.substring_dedup import remove_repeated_spans
 from matchframe.llm.token_files import read_token_files, write_token_files
-from tests.helpers import tuples
+from matchframe.sources.folders import scratch_folder
+from tests.helpers import for_selected_jobs, tuples
 from tests.llm.corpora import documents, prose, table
 from tests.llm.test_language_id import labelled, speech
 from tests.llm.test_simhash import fingerprint
@@ -23,55 +24,74 @@ OPENING, SECRET, WORDS = prose("opening", 25), "made-up-for-the-test", 650_051
 TEXT = f"{OPENING}\n{prose('middle', 650_000)}\n{OPENING} token={SECRET}"
 
 
-@pytest.fixture(scope="module")
-def docs(spark):
-    assert len(TEXT) > 5_000_000
-    return documents(spark, [TEXT], partitions=1)
-
-
-def test_exact_dedup(docs):
+def exact_dedup(spark, docs, ids_of):
     normal = " ".join(TEXT.split()).encode()
     assert exact_duplicate_groups(docs).first().text_sha256 == hashlib.sha256(normal).hexdigest()
 
 
-def test_substring_dedup(docs):
+def substring_dedup(spark, docs, ids_of):
     assert tuples(remove_repeated_spans(docs).select("n_words", "n_removed")) == [(WORDS, 25)]
 
 
-def test_line_dedup(docs):
+def line_dedup(spark, docs, ids_of):
     assert tuples(remove_similar_lines(docs).select("removed_lines")) == [([2],)]
 
 
-def test_simhash(docs):
+def simhash(spark, docs, ids_of):
     assert tuples(fingerprints(docs)) == [(0, fingerprint(TEXT))]
 
 
-def test_decontamination(spark, docs):
+def decontamination(spark, docs, ids_of):
     benchmark = table(spark, [(1, OPENING)], "item_id long, text string")
     # Here punctuation separates words, so the credential makes six.
     assert tuples(benchmark_overlap(docs, benchmark)) == [(0, WORDS + 5, 50, [1], False)]
 
 
-def test_secret_scan(docs):
+def secret_scan(spark, docs, ids_of):
     assert scan_secrets(docs).first().spans[-1][:3] == ("assign", len(TEXT) - len(SECRET), len(TEXT))
 
 
-def test_packing_and_token_files(spark, docs, ids_of, tmp_path):
-    write_token_files(docs, str(tmp_path / "tokens"), 0)
-    (stored,) = read_token_files(spark, str(tmp_path / "tokens")).collect()
+def packing_and_token_files(spark, docs, ids_of):
+    write_token_files(docs, folder := f"{scratch_folder(spark)}/tokens", 0)
+    (stored,) = read_token_files(spark, folder).collect()
     pieces = tuples(place_pieces(cut_pieces(docs, 0)).select("start", "ids"))
     assert b"".join(ids for _, ids in pieces) == stored.ids
     assert memoryview(stored.ids).cast("I").tolist() == [*ids_of(TEXT), 0]
 
 
-def test_language_id(spark):
+def language_id(spark, docs, ids_of):
     examples = [(lang, speech(lang, seed)) for lang in ("es", "da") for seed in range(20)]
     model = fit_language_model(labelled(spark, examples))
     mostly_danish = f"{speech('es', 0, 20_000)} {speech('da', 0, 20_000) * 50}"
     assert identify_languages(documents(spark, [mostly_danish]), model).first().lang_pred == "da"
 
 
-def test_chat_formatting(docs):
+def chat_formatting(spark, docs, ids_of):
     turns = docs.selectExpr("doc_id AS conv_id", "0 AS turn", "'assistant' AS role", "text")
     (row,) = chat.format_conversations(chat.events_of_turns(turns)).collect()
     assert [row.text[start:end] for start, end in row.loss_spans] == [TEXT]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, ids_of):
+    docs = documents(spark, [TEXT], partitions=1)
+    return for_selected_jobs(request, lambda job: job(spark, docs, ids_of))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        line_dedup,
+        decontamination,
+        packing_and_token_files,
+        substring_dedup,
+        language_id,
+        exact_dedup,
+        simhash,
+        secret_scan,
+        chat_formatting,
+    ],
+)
+def test_the_whole_text_counts(checks, job):
+    assert len(TEXT) > 5_000_000
+    checks[job].result()
