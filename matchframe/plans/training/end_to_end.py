@@ -29,7 +29,8 @@ def pages_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
     Every question about a named player is answered from that player's first record. The stages
     `flat`, `normalized` and `trained` each write a folder and then note a digest of the page files there.
     Run again with the same `output_dir` and the same pages, the job skips finished stages and
-    finished epochs; with other pages, it does them anew.
+    finished epochs; with other pages, it does them anew. The table `flat/landed` has one part for the
+    flat box scores and one for the responses that are not good.
     """
     output = folders.output_folder(spark, output_dir, "pages_to_predictions")
     flat, normalized, trained = (f"{output}/{stage}" for stage in ("flat", "normalized", "trained"))
