@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.functions.sql import quoted
 from matchframe.llm.arrays import bounds_of, in_portions
@@ -21,11 +21,13 @@ from matchframe.llm.corpus import in_small_batches
 from matchframe.llm.html_blocks import ARTICLE, CONTENT, PART_SLOTS, WIDTH, Block, blocks_of, vectors_of
 from matchframe.llm.lstm import BiLstm, Example, train
 from matchframe.llm.page_layouts import PracticePage
+from matchframe.llm.saved_models import load_arrays, save_arrays
 from matchframe.operators.columns import require_columns
 
 # A longer page is learned in consecutive stretches, which bounds the size of an example.
 _BLOCKS_PER_EXAMPLE = 96
 _PORTION_BYTES = 1 << 20
+_MODEL_KIND = f"block labeller with {WIDTH} inputs"
 
 
 def extract_main_text(pages: DataFrame, labeller: BiLstm | None = None, separator: str = " ") -> DataFrame:
@@ -74,6 +76,15 @@ def fit_block_labeller(
     return BiLstm(*(np.frombuffer(row.weights, np.float32).reshape(row.shape) for row in fitted.collect()))
 
 
+def save_labeller(spark: SparkSession, labeller: BiLstm, folder: str) -> None:
+    """Keep a labeller, so that later crawls are cut by the same rule and need no training."""
+    save_arrays(spark, folder, _MODEL_KIND, labeller._asdict())
+
+
+def load_labeller(spark: SparkSession, folder: str) -> BiLstm:
+    return BiLstm(**load_arrays(spark, folder, _MODEL_KIND))
+
+
 def kept_blocks(labeller: BiLstm, pages: list[list[Block]]) -> list[list[str]]:
     """The texts of each page's blocks that the labeller takes for main text."""
     lengths = np.array(list(map(len, pages)))

@@ -7,20 +7,22 @@ from matchframe.llm import chat
 from matchframe.llm.corpus import read_benchmark, read_documents, words_of
 from matchframe.llm.decontamination import benchmark_overlap, indexed_overlap
 from matchframe.llm.exact_dedup import exact_duplicate_groups
-from matchframe.llm.html_extraction import extract_main_text, fit_block_labeller
+from matchframe.llm.html_extraction import extract_main_text, fit_block_labeller, load_labeller, save_labeller
 from matchframe.llm.language_id import fit_language_model, identify_languages
 from matchframe.llm.line_dedup import remove_similar_lines
 from matchframe.llm.packing import Limits, assemble_sequences, cut_masked_pieces, cut_pieces, place_pieces
 from matchframe.llm.phrase_index import PhraseIndex
+from matchframe.llm.saved_models import holds_model
 from matchframe.llm.secret_scan import INFERRED, PATTERNS, scan_secrets
 from matchframe.llm.simhash import near_duplicate_groups
-from matchframe.llm.source_divergence import source_divergence
+from matchframe.llm.source_divergence import divergence_of_counts, source_divergence, term_counts
 from matchframe.llm.substring_dedup import remove_repeated_spans
 from matchframe.llm.token_files import read_token_files, write_token_files
-from matchframe.llm.whitening import fit_whitening, on_grid, scaled_square_distance
+from matchframe.llm.whitening import Whitening, fit_whitening, on_grid, scaled_square_distance
 from matchframe.operators.running import number_rows
 from matchframe.sources.folders import output_folder, read_note, write_note
 from matchframe.sources.tables import materialize, table_digest
+from matchframe.streaming.sinks import append_stream
 
 _IS_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
@@ -149,10 +151,16 @@ def deduplicated_lines(spark: SparkSession, data_dir: str, threshold: float = 0.
     return remove_similar_lines(read_documents(spark, data_dir), threshold)
 
 
-def page_texts(spark: SparkSession, data_dir: str, examples: int = 400) -> DataFrame:
-    """Extract the main text of every row of `pages`, with a labeller fitted on at most `examples` of them."""
+def page_texts(spark: SparkSession, data_dir: str, examples: int = 400, model_dir: str | None = None) -> DataFrame:
+    """Extract the main text of every row of `pages`, with a labeller fitted on at most `examples` of them.
+
+    With `model_dir`, the first run saves its labeller there, and later runs use that one without training.
+    """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    extracted = extract_main_text(pages, fit_block_labeller(pages, examples=examples))
+    if model_dir and not holds_model(spark, model_dir):
+        save_labeller(spark, fit_block_labeller(pages, examples=examples), model_dir)
+    labeller = load_labeller(spark, model_dir) if model_dir else fit_block_labeller(pages, examples=examples)
+    extracted = extract_main_text(pages, labeller)
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_kept")
 
 
@@ -179,11 +187,42 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4,
     )
 
 
+def whitened_vectors(
+    spark: SparkSession, data_dir: str, components: int = 32, model_dir: str | None = None
+) -> DataFrame:
+    """Give each usable row of `embeddings` its `whitened` vector of at most `components` entries, without rounding.
+
+    With `model_dir`, the first run saves its fit there. Later runs use it as it is, in a single pass, so
+    that their vectors lie in the same space as the earlier ones.
+    """
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    if model_dir and not holds_model(spark, model_dir):
+        fit_whitening(embeddings, components=components).save(spark, model_dir)
+    model = Whitening.load(spark, model_dir) if model_dir else fit_whitening(embeddings, components=components)
+    return model.transform(embeddings).select("vec_id", "whitened")
+
+
 def divergent_sources(spark: SparkSession, data_dir: str, min_documents: int = 30, top_terms: int = 50) -> DataFrame:
     """Rank, for each language and source, the other sources by distance and the terms that it overuses."""
     return source_divergence(read_documents(spark, data_dir), min_documents, top_terms=top_terms)
 
 
+def refreshed_divergence(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_documents: int = 30, top_terms: int = 50
+) -> DataFrame:
+    """Give the result of `divergent_sources` for a growing corpus, reading only the files that are new.
+
+    The terms of each new file of `documents` are added to `term_counts` exactly once, also across stops.
+    Ids must not repeat, and a file that was counted must not change.
+    """
+    reader = spark.readStream.schema(read_documents(spark, data_dir).schema)
+    # The file source takes a single file only as a pattern.
+    arriving = reader.parquet(f"{data_dir}/{{documents.parquet}}")
+    output = output_folder(spark, output_dir, "refreshed_divergence")
+    counts = append_stream(term_counts(arriving), output, "term_counts")
+    return divergence_of_counts(counts, min_documents, top_terms=top_terms)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -200,6 +239,8 @@ JOBS = {
         stored_tokens,
         page_texts,
         whitened_embeddings,
+        whitened_vectors,
         divergent_sources,
+        refreshed_divergence,
     )
 }

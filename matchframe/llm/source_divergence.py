@@ -7,6 +7,9 @@ product of the indicator matrix with its transpose holds the joint tables of all
 
 That product is taken in blocks. Terms are hashed into shards and sources into panels, and a task
 multiplies one shard of two panels, so its size depends on neither the corpus nor any one source.
+
+Texts are read only to count terms, and counts add up. A growing corpus can therefore be audited again
+from its stored counts and those of its new documents.
 """
 
 from collections import Counter, defaultdict
@@ -31,6 +34,8 @@ _TERM_BYTES = bytes(code if code > 127 or chr(code).isalpha() else 32 for code i
 _COUNTS = pa.schema(
     {"lang": pa.binary(), "source": pa.binary(), "term": pa.binary(), "count": pa.int64(), "documents": pa.int64()}
 )
+# Every group has a row for this term, which no text can hold, so that groups without terms are known too.
+_NO_TERM = b""
 _COUNTERS_PER_TASK = 500_000
 _TERMS_PER_PRODUCT = 64
 
@@ -58,7 +63,19 @@ def source_divergence(
     Texts of any length are counted whole. Rows without an id are left out, and rows that share an id
     count once. Other columns are ignored, and no rows give no rows.
     """
-    require_columns(docs, _GROUP, "documents")
+    counts = term_counts(unique_documents(docs))
+    return divergence_of_counts(counts, min_documents, smoothing, top_terms, shard_terms, panel_sources)
+
+
+def divergence_of_counts(
+    partial_counts: DataFrame,
+    min_documents: int = 30,
+    smoothing: int = 5,
+    top_terms: int = 50,
+    shard_terms: int = 4096,
+    panel_sources: int = 24,
+) -> DataFrame:
+    """The `source_divergence` of a corpus, from the stacked `term_counts` of any division of its documents."""
     if min(smoothing, shard_terms, panel_sources) < 1:
         raise ValueError("smoothing, shard_terms and panel_sources must be at least 1")
 
@@ -66,13 +83,13 @@ def source_divergence(
         divisor = f"greatest({total} + {smoothing} * terms, 1)"
         return f"1 + (CAST({count} + {smoothing} AS decimal(20)) * {SCALE}) DIV {divisor}"
 
-    rows = unique_documents(docs).selectExpr(*(f"coalesce(string({name}), '') AS {name}" for name in [*_GROUP, "text"]))
-    with scratch_tables(docs.sparkSession) as store:
-        counts = store(term_counts(rows))
+    with scratch_tables(partial_counts.sparkSession) as store:
+        sums = {"count": "sum(count)", "documents": "sum(documents)"}
+        counts = store(aggregate(partial_counts, [*_GROUP, "term"], sums))
         in_language = aggregate(counts, ["lang", "term"], {"lang_count": "sum(count)", "documents": "sum(documents)"})
-        vocabulary = store(in_language.where(f"documents >= {min_documents}").drop("documents"))
+        vocabulary = store(in_language.where(f"term != '' AND documents >= {min_documents}").drop("documents"))
         kept = store(look_up(counts.drop("documents"), vocabulary, ["lang", "term"], store=store))
-        groups = store(_groups(rows, kept, vocabulary, store))
+        groups = store(_groups(counts, kept, vocabulary, store))
         levels = look_up(kept, groups, _GROUP, store=store).selectExpr("*", f"{share('count', 'total')} AS share")
         unseen = groups.selectExpr("*", "0L AS count", f"{share('0', 'total')} AS share")
 
@@ -82,14 +99,20 @@ def source_divergence(
         return materialize(_ranked(pairs, "pair").union(terms))
 
 
-def term_counts(rows: DataFrame) -> DataFrame:
-    """Per `lang`, `source` and `term` of rows without nulls: its `count`, and the `documents` that hold it."""
-    raw = rows.selectExpr(*(f"binary({name}) AS {name}" for name in [*_GROUP, "text"]))
+def term_counts(docs: DataFrame) -> DataFrame:
+    """Rows of `lang`, `source`, `term`, `count` and the `documents` that hold the term, for a table or a stream.
+
+    Nothing is shuffled, so a term can have several rows, which add up. Every row with an id is a
+    document here, whether or not its id repeats. The empty term only says that its group occurs.
+    """
+    require_columns(docs, ["doc_id", *_GROUP, "text"], "documents")
+    raw = docs.where("doc_id IS NOT NULL").selectExpr(
+        *(f"binary(coalesce(string({name}), '')) AS {name}" for name in [*_GROUP, "text"])
+    )
     counted = in_small_batches(raw).mapInArrow(
         _count_terms, "lang binary, source binary, term binary, count long, documents long"
     )
-    named = counted.selectExpr(*(f"string({name}) AS {name}" for name in [*_GROUP, "term"]), "count", "documents")
-    return aggregate(named, [*_GROUP, "term"], {"count": "sum(count)", "documents": "sum(documents)"})
+    return counted.selectExpr(*(f"string({name}) AS {name}" for name in [*_GROUP, "term"]), "count", "documents")
 
 
 def joint_tables(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -116,7 +139,7 @@ def _indicators(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count within the task, and hand the counters on whenever there are many."""
-    counters = defaultdict(lambda: (Counter(), Counter()))
+    counters = defaultdict(lambda: (Counter({_NO_TERM: 0}), Counter({_NO_TERM: 0})))
 
     def handed_on() -> pa.RecordBatch:
         columns = [[] for _ in _COUNTS]
@@ -137,9 +160,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield handed_on()
 
 
-def _groups(rows: DataFrame, kept: DataFrame, vocabulary: DataFrame, store: Store) -> DataFrame:
+def _groups(counts: DataFrame, kept: DataFrame, vocabulary: DataFrame, store: Store) -> DataFrame:
     """Every group with its `total` of kept terms, and its language's `sources`, kept `terms` and `lang_total`."""
-    occurring = rows.selectExpr(*_GROUP, "0L AS count").union(kept.select(*_GROUP, "count"))
+    occurring = counts.where("term = ''").select(*_GROUP, "count").union(kept.select(*_GROUP, "count"))
     groups = store(aggregate(occurring, _GROUP, {"total": "sum(count)"}))
     sizes = {"sources": "count(source)", "terms": "count(term)", "lang_total": "sum(total)"}
     return look_up(groups, aggregate(union_sources([groups, vocabulary]), ["lang"], sizes), ["lang"], store=store)

@@ -9,15 +9,17 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.sql import quoted
 from matchframe.llm.arrays import in_portions
 from matchframe.llm.lanczos import leading_singular_pairs
+from matchframe.llm.saved_models import load_arrays, save_arrays
 from matchframe.operators.columns import derive, require_columns
 from matchframe.operators.grouping import aggregate
 from matchframe.sources.tables import scratch_tables
@@ -27,6 +29,7 @@ _BLOCKS_PER_TASK = 8
 _MOST_FETCHED = 32
 # A direction with a smaller share of the variance cannot be told from rounding errors.
 _LEAST_SHARE = 1e-13
+_MODEL_KIND = "whitening"
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,6 +42,15 @@ class Whitening:
     deviations: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        arrays = load_arrays(spark, folder, _MODEL_KIND)
+        return cls(**{name: array if array.ndim else array.item() for name, array in arrays.items()})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the fit. Vectors of different runs can be compared only if one fit has whitened them all."""
+        save_arrays(spark, folder, _MODEL_KIND, vars(self))
+
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""
         return [float(deviation**2 / self.total_variance) for deviation in self.deviations]

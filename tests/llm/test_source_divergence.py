@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from matchframe.llm import jobs
 from matchframe.llm.source_divergence import joint_tables, source_divergence
 from tests.helpers import tuples
 from tests.llm.corpora import CLASHING, prose, table
@@ -77,3 +78,14 @@ def test_odd_rows(spark):
     odd = table(spark, docs + repeats, LAYOUT).selectExpr("*", *(f"1 AS {name}" for name in [*CLASHING, "share"]))
     assert tuples(source_divergence(odd, min_documents=2)) == brute_force(docs, 2)
     assert source_divergence(odd.limit(0)).count() == 0
+
+
+def test_a_refreshed_audit_counts_each_file_once_and_equals_a_fresh_one(spark, tmp_path):
+    first = [(1, "en", "a", "x x y"), (2, "en", "b", "x z"), (3, "en", "silent", None), (4, "de", "a", "u")]
+    # Only these make y and u common enough to be kept, which changes the shares of the earlier sources too.
+    second = [(5, "en", "c", "y x"), (6, "en", "a", "y w"), (7, "de", None, "u u v")]
+    for landed, corpus in [([*first, (None, "en", "no id", "x")], first), (second, first + second)]:
+        table(spark, landed, LAYOUT).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+        audit = jobs.refreshed_divergence(spark, str(tmp_path), f"{tmp_path}/out", min_documents=2)
+        assert tuples(audit) == brute_force(corpus, 2)
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/term_counts").selectExpr("sum(count)")) == [(13,)]
