@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchframe import settings
 from matchframe.functions.sql import quoted
 from matchframe.operators.columns import union_sources
-from matchframe.operators.grouping import latest_rows
+from matchframe.operators.grouping import aggregate, latest_rows
 from matchframe.operators.joins import join_summary, look_up
 from matchframe.schemas import Layout, ddl
 from matchframe.sources import folders
@@ -20,10 +21,18 @@ from matchframe.sources.tables import materialize, scratch_tables
 _BUCKET, _HASH, _HASH_BITS = "key_bucket", "key_hash", 63
 # A compaction takes in an older part only if that is at most so many times as large as all newer ones.
 _SIZE_STEP = 2
-# Short pages without a dictionary let a reader fetch a few keys' rows and little else.
-_BUCKET_FORMAT = {"compression": "zstd", "parquet.page.row.count.limit": "512", "parquet.enable.dictionary": "false"}
+# Short pages without a dictionary let a reader fetch a few keys' rows and little else. In the bucket of a
+# crowded key, short row groups let it pass over the index of most pages too.
+_BUCKET_FORMAT = {
+    "compression": "zstd",
+    "parquet.page.row.count.limit": "512",
+    "parquet.block.row.count.limit": "65536",
+    "parquet.enable.dictionary": "false",
+}
 # Up to so many wanted keys are also handed to the reader as a filter.
 _MOST_PUSHED_KEYS = 512
+# So many of the most wanted keys also tell the reader where along `sort_by` their rows are needed from.
+_MOST_PUSHED_STARTS = 32
 
 
 class _Part(NamedTuple):
@@ -61,7 +70,8 @@ class VersionedTable:
     So does the cost of `rows_for`. Every folder is hashed by the `bucket_by` columns, which must be
     among the keys, into as many buckets as keep them within `settings.BUCKET_ROWS`. Buckets thus split
     as the table grows, and a wanted key opens one of them per folder. Buckets are sorted by hash, so
-    if the wanted keys are few, only their own pages are read.
+    if the wanted keys are few, only their own pages are read. Rows of one hash are sorted by `sort_by`, a
+    further key column of whole numbers without nulls, so `rows_since` can skip the early pages of a long history.
     """
 
     spark: SparkSession
@@ -71,6 +81,7 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     bucket_by: Sequence[str] = ()
     compact_after: int = 16
+    sort_by: str | None = None
 
     def latest_version(self) -> int:
         """The number of the newest complete version, counted from 0; -1 if there is none."""
@@ -111,15 +122,23 @@ class VersionedTable:
         if not live:
             return self.read(version)
         keys = materialize(wanted.select(*self.bucket_by).distinct())
-        hashes = [value for (value,) in keys.selectExpr(self._hash()).take(_MOST_PUSHED_KEYS + 1)]
-        # Parquet readers skip pages by every one of such comparisons, but only by the ends of an `IN` list.
-        on_pages = " OR ".join(["false", *(f"{_HASH} = {value}L" for value in hashes)])
-        if len(hashes) > _MOST_PUSHED_KEYS:
-            shift = min(part.shift for part in live)
-            finest = keys.selectExpr(f"shiftright({self._hash()}, {shift})").distinct().collect()
-            hashes, on_pages = [bucket << shift for (bucket,) in finest], "true"
-        rows = self._merged([self._read_part(part, hashes, on_pages) for part in live]).drop("_version")
-        return look_up(rows, keys, self.bucket_by, "left_semi", store=lambda stored: stored, nulls_match=True)
+        return look_up(self._near(keys, live), keys, self.bucket_by, "left_semi", _as_stored, nulls_match=True)
+
+    def rows_since(self, wanted: DataFrame) -> DataFrame:
+        """Of the `rows_for` the wanted ones, those from the least `sort_by` on that is wanted for their key."""
+        if not self.sort_by:
+            raise ValueError("only a table with sort_by can be read from a place on")
+        live, place = self._state().live, quoted(self.sort_by)
+        if not live:
+            return self.read()
+        starts = materialize(aggregate(wanted, self.bucket_by, {"_start": f"min({place})", "_wanted": "count(*)"}))
+        (earliest,) = starts.selectExpr("coalesce(min(_start), 0)").first()
+        # One late key lowers the common bound, so the keys likeliest to have many rows get their own.
+        busiest = starts.orderBy(F.desc("_wanted")).limit(_MOST_PUSHED_STARTS).selectExpr(self._hash(), "_start")
+        bounds = [f"({_HASH} != {value}L OR {place} >= {start}L)" for value, start in busiest.collect()]
+        rows = self._near(starts, live, " AND ".join([f"{place} >= {earliest}L", *bounds]))
+        started = look_up(rows, starts.drop("_wanted"), self.bucket_by, store=_as_stored, nulls_match=True)
+        return started.where(f"{place} >= _start").drop("_start")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were written as one version."""
@@ -131,6 +150,18 @@ class VersionedTable:
         live = {part.name for part in self._state().live}
         return [f"{self.folder}/{name}" for name in self._names() if name not in live]
 
+    def _near(self, keys: DataFrame, live: Sequence[_Part], condition: str = "true") -> DataFrame:
+        """The rows that meet a condition on key columns, from the buckets or pages in which these keys lie."""
+        hashes = [value for (value,) in keys.selectExpr(self._hash()).take(_MOST_PUSHED_KEYS + 1)]
+        # Parquet readers skip pages by every one of such comparisons, but only by the ends of an `IN` list.
+        on_pages = " OR ".join(["false", *(f"{_HASH} = {value}L" for value in hashes)])
+        if len(hashes) > _MOST_PUSHED_KEYS:
+            shift = min(part.shift for part in live)
+            finest = keys.selectExpr(f"shiftright({self._hash()}, {shift})").distinct().collect()
+            hashes, on_pages = [bucket << shift for (bucket,) in finest], "true"
+        parts = [self._read_part(part, hashes, f"({on_pages}) AND {condition}") for part in live]
+        return self._merged(parts).drop("_version")
+
     def _compact(self) -> None:
         live, progress = self._state()
         if len(live) > max(self.compact_after, 1):
@@ -163,8 +194,8 @@ class VersionedTable:
             part = _Part(name, count, 1 << (max(count - 1, 0) // settings.BUCKET_ROWS.value(self.spark)).bit_length())
             hashed = stored.selectExpr("*", f"{self._hash()} AS {_HASH}")
             dealt = hashed.selectExpr("*", f"shiftright({_HASH}, {part.shift}) AS {_BUCKET}").hint("rebalance", _BUCKET)
-            writer = dealt.sortWithinPartitions(*places, _HASH).write.options(**_BUCKET_FORMAT)
-            writer.partitionBy(*places).parquet(folder)
+            in_order = dealt.sortWithinPartitions(*places, _HASH, *filter(None, [self.sort_by]))
+            in_order.write.options(**_BUCKET_FORMAT).partitionBy(*places).parquet(folder)
         written = map(int, folders.partition_values(self.spark, folder, _BUCKET))
         return part._replace(empty=sorted(set(range(part.buckets)).difference(written)))
 
@@ -202,5 +233,9 @@ class VersionedTable:
         return _State([_Part(*part) for part in note["live"]], note["progress"])
 
 
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _version_of(name: str) -> int:
     return int(name.split("-")[0])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchframe.operators import history
 from matchframe.operators.cleaning import typed_box_scores
 from matchframe.operators.columns import derive, union_sources, unpivot
-from matchframe.operators.grouping import aggregate
+from matchframe.operators.grouping import aggregate, first_rows
 from matchframe.operators.running import running_totals
 from matchframe.operators.scaling import STATISTICS
 from matchframe.schemas import AVERAGED, FEATURES, SCALED
@@ -16,7 +16,9 @@ from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import update_table
 
 _PLAYER = ("player_id",)
-_MOMENT = ("player_id", "as_of")
+# A `tick` is an instant in microseconds. Unlike timestamps, whole numbers let a Parquet reader skip pages.
+_MOMENT = ("player_id", "tick")
+_NEXT_GAME = 2**63 - 1
 _PARTS = {"history_rows": "count(*)", **history.sums_and_counts(FEATURES)}
 _PRIOR_AVERAGES = {
     "player_id": "bigint",
@@ -24,8 +26,12 @@ _PRIOR_AVERAGES = {
     "history_rows": "bigint",
     **dict.fromkeys(history.mean_names(FEATURES), "double"),
 }
-# What the rows at the instant itself add to the history of later instants.
-_OWN_PARTS = {f"own_{name}": "double" if name.startswith("sum_") else "bigint" for name in _PARTS}
+# The `own_` parts are what the rows at the instant itself add to the history of later instants.
+_STORED = {
+    **_PRIOR_AVERAGES,
+    "tick": "bigint",
+    **{f"{own}{name}": "double" if name.startswith("sum_") else "bigint" for own in ("", "own_") for name in _PARTS},
+}
 
 
 def _arriving_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,26 +71,33 @@ def stream_prior_averages(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep, in `prior_averages`, each player's averages going into each of their game times.
 
     A late box score revises that player's later rows. The stored table doubles as the state: next
-    to its averages, every row holds the sums of the box scores at that instant. A batch opens only
-    the buckets of its own players and rewrites their rows from its earliest instant on.
+    to its averages, every row holds the sums before and at its instant, and a player's last row, without
+    `as_of`, holds those going into the next game. A batch reads and rewrites a player's rows only from
+    their earliest new instant on, so box scores that come in order need one stored row however long the career.
     """
     output = output_folder(spark, output_dir, "stream_prior_averages")
-    table = VersionedTable(spark, f"{output}/prior_averages", _PRIOR_AVERAGES | _OWN_PARTS, _MOMENT, bucket_by=_PLAYER)
+    table = VersionedTable(spark, f"{output}/prior_averages", _STORED, _MOMENT, bucket_by=_PLAYER, sort_by="tick")
 
     def apply_batch(lines: DataFrame, number: int) -> None:
-        table.upsert(_revised_averages(lines, table.rows_for(lines)), number)
+        table.upsert(_revised_averages(lines, table.rows_since(lines)), number)
 
     box = typed_box_scores(stream_table(spark, data_dir, "box_scores"))
-    arriving = box.selectExpr("player_id", "game_date AS as_of", *FEATURES).dropna(subset=list(_MOMENT))
-    return update_table(arriving, table, output, apply_batch).select(*_PRIOR_AVERAGES)
+    arriving = box.selectExpr("player_id", "unix_micros(game_date) AS tick", *FEATURES).dropna(subset=list(_MOMENT))
+    return update_table(arriving, table, output, apply_batch).where(f"tick < {_NEXT_GAME}").select(*_PRIOR_AVERAGES)
 
 
 def _revised_averages(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that new box scores add or change, given the stored rows of their players."""
+    """The rows that new box scores add or change, given their players' stored rows from the earliest of them on."""
     own_parts = {f"own_{name}": total for name, total in _PARTS.items()}
     arrived = aggregate(lines, _MOMENT, {**own_parts, "arrivals": "count(*)"})
-    merged = {name: f"sum({name})" for name in (*_OWN_PARTS, "arrivals")}
-    moments = aggregate(union_sources([arrived, stored]), _MOMENT, merged)
+    next_games = lines.selectExpr(*_PLAYER, f"{_NEXT_GAME} AS tick").distinct()
+    # The sums before a player's first stored row stand in for all the earlier rows, which were not read.
+    unread = first_rows(stored, _PLAYER, "tick").selectExpr(
+        *_PLAYER, f"-{_NEXT_GAME} AS tick", *(f"{name} AS own_{name}" for name in _PARTS)
+    )
+    merged = {name: f"sum({name})" for name in (*own_parts, "arrivals")}
+    moments = aggregate(union_sources([arrived, stored, unread, next_games]), _MOMENT, merged)
     totals = {name: f"sum(own_{name})" for name in _PARTS} | {"earlier_arrivals": "sum(arrivals)"}
-    before = running_totals(moments, _PLAYER, ["as_of"], totals, False, union_sources([lines, stored]))
-    return derive(before.where("arrivals > 0 OR earlier_arrivals > 0"), history.means(FEATURES))
+    before = running_totals(moments, _PLAYER, ["tick"], totals, False, union_sources([lines, stored]))
+    as_of = {"as_of": f"timestamp_micros(nullif(tick, {_NEXT_GAME}))"}
+    return derive(before.where("arrivals > 0 OR earlier_arrivals > 0"), as_of | history.means(FEATURES))

@@ -4,6 +4,7 @@ import json
 import random
 import re
 from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -128,13 +129,17 @@ def test_a_batch_of_one_row_reads_one_bucket_of_each_stored_table(spark, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("job", "stored"), [(averages.stream_prior_averages, "prior_averages"), (games.stream_team_records, "results")]
+    ("job", "stored", "reader"),
+    [
+        (averages.stream_prior_averages, "prior_averages", "rows_since"),
+        (games.stream_team_records, "results", "rows_for"),
+    ],
 )
-def test_a_batch_reads_no_more_from_a_table_ten_times_larger(spark, tmp_path, monkeypatch, job, stored):
-    table, opened, rows_for = STREAMED_TABLES[job], [], VersionedTable.rows_for
+def test_a_batch_reads_no_more_from_a_table_ten_times_larger(spark, tmp_path, monkeypatch, job, stored, reader):
+    table, opened, read = STREAMED_TABLES[job], [], getattr(VersionedTable, reader)
 
     def noting_files(*call):
-        rows = rows_for(*call)
+        rows = read(*call)
         opened.extend(Path(urlparse(file).path) for file in rows.inputFiles() if f"/{stored}/" in file)
         return rows
 
@@ -146,13 +151,39 @@ def test_a_batch_reads_no_more_from_a_table_ten_times_larger(spark, tmp_path, mo
             job(spark, str(folder), str(folder / "out"))
         return sum(file.stat().st_size for file in opened)
 
-    monkeypatch.setattr(VersionedTable, "rows_for", noting_files)
+    monkeypatch.setattr(VersionedTable, reader, noting_files)
     with session_settings(spark, {settings.BUCKET_ROWS.key: 100}):
         small, large = bytes_of_a_batch(1200), bytes_of_a_batch(12_000)
     whole = sum(file.stat().st_size for file in tmp_path.glob(f"12000/out/{stored}/00000000-*/*/*.parquet"))
     assert 0 < large < 2 * small and large < whole / 20
 
 
+def test_a_batch_takes_up_a_career_only_from_its_earliest_box_score(spark, tmp_path, monkeypatch):
+    taken_up, rows_since = [], VersionedTable.rows_since
+
+    def counting(*call):
+        rows = rows_since(*call)
+        taken_up.append(dict(rows.groupBy("player_id").count().collect()))
+        return rows
+
+    def line(player_id, day):
+        return {"player_id": player_id, "game_date": str(date(1969, 1, 1) + timedelta(day)), "pts": day % 31}
+
+    careers = [line(player_id, 2 * game) for player_id in (1, 2) for game in range(1000)]
+    in_order_late_and_new = [line(1, 2000), line(1, 2002), line(2, 1993), line(2, 1998), line(3, 5)]
+    monkeypatch.setattr(VersionedTable, "rows_since", counting)
+    for first_row, batch in [(0, careers), (2000, in_order_late_and_new)]:
+        append_rows(tmp_path, "box_scores", [row | {"row_no": at} for at, row in enumerate(batch, first_row)])
+        result = averages.stream_prior_averages(spark, str(tmp_path), str(tmp_path / "out"))
+    assert taken_up == [{}, {1: 1, 2: 4}]
+    expected = []
+    for row in careers + in_order_late_and_new:
+        own = (other for other in careers + in_order_late_and_new if other["player_id"] == row["player_id"])
+        points = [other["pts"] for other in own if other["game_date"] < row["game_date"]]
+        expected.append((row["player_id"], len(points), sum(points) / len(points) if points else None))
+    assert tuples(result.select("player_id", "history_rows", "avg_pts")) == sorted(set(expected))
+
+
 def test_one_stream_parses_each_body_once_and_quarantines_exactly_once(spark, awkward_tables, awkward_dir, tmp_path):
     feed = Feed(tmp_path, awkward_tables, "stat_pages")
     feed.land()

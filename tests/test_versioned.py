@@ -13,6 +13,12 @@ from matchframe.sources.versioned import VersionedTable
 from tests.helpers import Stopped, bytes_read, session_settings, stop, tuples
 
 LAYOUT = {"id": "bigint", "season": "bigint", "pts": "int"}
+# Hadoop would count what it reads ahead, and not what it reads in vectored calls.
+PLAIN_READS = {
+    "fs.file.impl.disable.cache": "true",
+    "io.file.buffer.size": 512,
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 @pytest.fixture
@@ -81,14 +87,46 @@ def test_two_hundred_keys_read_about_as_much_from_a_table_ten_times_larger(spark
         assert [row[:1] for row in tuples(table.rows_for(small_table(spark, keys, {"id": "bigint"})))] == keys
         return bytes_read(spark) - before
 
-    # Hadoop would count what it reads ahead, and not what it reads in vectored calls.
-    plain_reads = {"fs.file.impl.disable.cache": "true", "io.file.buffer.size": 512}
-    with session_settings(spark, plain_reads | {"parquet.hadoop.vectored.io.enabled": "false"}):
+    with session_settings(spark, PLAIN_READS):
         small, large = bytes_for_keys(200_000), bytes_for_keys(2_000_000)
     # A key costs one page of each column, 20 kB here. In the smaller table, some keys share theirs.
     assert small < large < min(2 * small, 200 * 30_000)
 
 
+def test_every_key_is_read_from_its_own_start(spark, tmp_path, as_if_huge):
+    table = VersionedTable(spark, str(tmp_path), LAYOUT, ["id", "season"], bucket_by=["id"], sort_by="season")
+    pick, held = random.Random(2), {}
+    places = [(key, season) for key in [None, *range(60)] for season in range(-5, 5)]
+    assert table.rows_since(small_table(spark, [(1, 0, 0)], LAYOUT)).isEmpty()
+    for version in range(2):
+        changes = {place: (*place, version) for place in pick.sample(places, 300)}
+        table.upsert(small_table(spark, changes.values(), LAYOUT))
+        held |= changes
+    wanted = [(*place, 0) for place in [(None, 0), *pick.sample(places, 90)]]
+    expected = [row for row in held.values() if any(key == row[0] and start <= row[1] for key, start, _ in wanted)]
+    assert sorted(tuples(table.rows_since(small_table(spark, wanted, LAYOUT))), key=str) == sorted(expected, key=str)
+    assert table.rows_since(small_table(spark, [], LAYOUT)).isEmpty()
+
+
+def test_the_end_of_a_crowded_key_costs_little_more_after_a_history_ten_times_longer(spark, tmp_path):
+    layout = dict.fromkeys(["id", "tick", "value"], "bigint")
+
+    def bytes_for_end(length):
+        table = VersionedTable(spark, f"{tmp_path}/{length}", layout, ["id", "tick"], bucket_by=["id"], sort_by="tick")
+        others = spark.range(1, 1001).selectExpr("id", "0L AS tick")
+        crowded = spark.range(length).selectExpr("0L AS id", "id AS tick")
+        table.replace(others.union(crowded).selectExpr("*", "xxhash64(*) AS value"))
+        before = bytes_read(spark)
+        # The other keys are too many to be named to the reader, and are wanted from the very beginning.
+        assert len(table.rows_since(others.union(crowded.where(f"tick >= {length - 5}"))).collect()) == 1005
+        return bytes_read(spark) - before
+
+    with session_settings(spark, PLAIN_READS):
+        short, long = bytes_for_end(100_000), bytes_for_end(1_000_000)
+    # The values of the longer history alone take 8 MB. What still grows is the footer of its file.
+    assert long < min(2 * short, 400_000)
+
+
 def test_a_failed_write_leaves_the_old_table(spark, table):
     table.replace(small_table(spark, [(1, 2020, 10)], LAYOUT))
     failing = spark.range(4).selectExpr("id", "id AS season", "IF(id < 3, 0, raise_error('lost')) AS pts")
