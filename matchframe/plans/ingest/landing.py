@@ -8,7 +8,7 @@ from matchframe.operators.columns import union_sources
 from matchframe.operators.grouping import first_rows
 from matchframe.schemas import FEED_TABLES, ddl
 from matchframe.sources import folders
-from matchframe.sources.page_files import LOADED, PageFiles
+from matchframe.sources.page_files import CRAWLS_AT_ONCE, LOADED, PageFiles
 from matchframe.sources.tables import materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -16,7 +16,9 @@ log = logging.getLogger(__name__)
 _RESPONSE = ["feed", "fetch_id"]
 
 
-def load_page_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_page_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, crawls_at_once: int = CRAWLS_AT_ONCE
+) -> DataFrame:
     """Add a folder's new response files to the three page tables, and return all that these hold.
 
     Here `data_dir` is the landing folder; `sources.page_files` gives the form of its paths. The output
@@ -25,20 +27,27 @@ def load_page_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     that are not loaded because their name is wrong or claims a `fetch_id` that another file has.
 
     Tables only grow, and their own rows say what is loaded. A run that stops therefore spoils nothing,
-    and the next one adds exactly what is still missing.
+    and the next one adds exactly what is still missing. Files are listed and loaded for `crawls_at_once`
+    crawls at a time, which changes no result.
     """
     output = folders.output_folder(spark, output_dir, "load_page_files")
-    files = PageFiles.under(spark, data_dir)
-    pending = files.listing.where("is_named").join(_loaded(spark, output), _RESPONSE, "left_anti")
-    new = materialize(files.read(materialize(first_rows(pending, _RESPONSE, "path"))).hint("rebalance"))
+    files = PageFiles.under(spark, data_dir, crawls_at_once)
+    absent = files.listing.where("is_named").join(_loaded(spark, output), _RESPONSE, "left_anti")
+    pending = materialize(first_rows(absent, _RESPONSE, "path"))
+    # With nothing to add, one empty step still makes sure that all three tables exist.
+    for (portion,) in sorted(pending.select("portion").distinct().collect()) or [(0,)]:
+        _append(materialize(files.read(pending.where(f"portion = {portion}")).hint("rebalance")), output)
+    loaded = _loaded(spark, output)
+    write_table(_quarantine(files.listing, loaded), f"{output}/quarantine")
+    return loaded.drop("path").withColumnRenamed("record_count", "records")
+
+
+def _append(new: DataFrame, output: str) -> None:
     counts = dict(new.groupBy("feed").count().collect())
     for feed, table in FEED_TABLES.items():
         log.info("%d new responses for %s", counts.get(feed, 0), table)
-        if feed in counts or not folders.matching(spark, f"{output}/{table}.parquet/part-*"):
+        if feed in counts or not folders.matching(new.sparkSession, f"{output}/{table}.parquet/part-*"):
             new.where(new.feed == feed).select(*LOADED).write.mode("append").parquet(f"{output}/{table}.parquet")
-    loaded = _loaded(spark, output)
-    write_table(_quarantine(files.listing, loaded), f"{output}/quarantine")
-    return loaded.drop("path").withColumnRenamed("record_count", "records")
 
 
 def _loaded(spark: SparkSession, output: str) -> DataFrame:

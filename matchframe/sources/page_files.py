@@ -8,17 +8,23 @@ The time of the request counts microseconds since 1970, and a status that never
 must not change once it has this name, so a crawler writes it under another one first.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.operators.columns import derive
+from matchframe.operators.columns import derive, union_sources
+from matchframe.operators.grouping import aggregate
 from matchframe.operators.joins import look_up
 from matchframe.schemas import FEED_TABLES, RESPONSE
+from matchframe.sources import folders
 from matchframe.sources.pages import parse_responses
 from matchframe.sources.tables import materialize, small_table
 
+CRAWLS_AT_ONCE = 5000
+
 # A row of a page table that was loaded from a file.
 LOADED = {**RESPONSE, "size_bytes": "bigint", "good": "boolean", "record_count": "bigint", "path": "string"}
 
@@ -36,20 +42,32 @@ class PageFiles:
 
     `listing` has each file's `path`, `size_bytes` and `modified`, and what the path says. `is_named`
     is false where the path does not follow the pattern.
+
+    Spark keeps the names of all files of a scan in one process. The folders of the crawls are therefore
+    scanned in portions, one after the other, and the listing gives each file's `portion`.
     """
 
     listing: DataFrame
-    _contents: DataFrame
+    _portions: Sequence[Sequence[str]]
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> Self:
+    def under(cls, spark: SparkSession, folder: str, crawls_at_once: int = CRAWLS_AT_ONCE) -> Self:
         """List the files without opening any."""
-        source = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(folder)
-        contents = source.selectExpr(
-            _plain("_metadata.file_path"), "length AS size_bytes", "modificationTime AS modified", "content"
-        )
+        if crawls_at_once < 1:
+            raise ValueError("crawls_at_once must be at least 1")
+        # Stray files count too. Names that begin with a dot or an underscore are hidden, as for Spark.
+        strays, crawls = (folders.matching(spark, f"{folder}/[!._]*{rest}") for rest in (".json", "/[!._]*"))
+        places = [*strays, *(crawl for crawl in crawls if not crawl.rpartition("/")[0].endswith(".json"))]
+        portions = [places[start : start + crawls_at_once] for start in range(0, len(places), crawls_at_once)]
+        portions = [list(map(_as_pattern, portion)) for portion in portions] if len(portions) > 1 else [[folder]]
+        listings = (cls._listed(spark, some).selectExpr("*", f"{at} AS portion") for at, some in enumerate(portions))
+        return cls(union_sources(map(materialize, listings)), portions)
+
+    @staticmethod
+    def _listed(spark: SparkSession, places: Sequence[str]) -> DataFrame:
+        contents = _contents(spark, places)
         # Spark lists empty files but gives no row for them.
-        paths = small_table(spark, zip(source.inputFiles()), {"path": "string"}).selectExpr(_plain("path"))
+        paths = small_table(spark, zip(contents.inputFiles()), {"path": "string"}).selectExpr(_plain("path"))
         files = paths.join(contents.drop("content"), "path", "left").fillna(0, ["size_bytes"])
 
         def number(group: int, kind: str = "bigint") -> str:
@@ -64,21 +82,36 @@ class PageFiles:
             f"timestamp_micros({number(5)}) AS fetched_at",
             f"{number(6, 'int')} AS http_status",
         )
-        return cls(materialize(described.selectExpr("*", f"endswith(path, {RELATIVE_PATH}) AS is_named")), contents)
+        return described.selectExpr("*", f"endswith(path, {RELATIVE_PATH}) AS is_named")
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """`feed` and the `LOADED` columns for some rows of the listing, by default all that are named.
 
         `body` is the file's text, unchanged; it is null for an empty file and for one that is no UTF-8.
-        Files older than all wanted ones are not opened.
+        Portions without a wanted file are not scanned, nor files older than all that are wanted in theirs.
         """
         wanted = self.listing.where("is_named") if wanted is None else wanted
-        (oldest,) = wanted.selectExpr("min(unix_micros(modified))").first()
-        recent = self._contents.where("false" if oldest is None else f"modified >= timestamp_micros({oldest}L)")
-        filled = look_up(recent.selectExpr("path", "try_validate_utf8(string(content)) AS body"), wanted, ["path"])
-        responses = filled.unionByName(wanted.where("size_bytes = 0"), allowMissingColumns=True)
+        responses = [wanted.where("size_bytes = 0").selectExpr("*", "string(NULL) AS body")]
+        starts = aggregate(wanted.where("size_bytes > 0"), ["portion"], {"oldest": "min(unix_micros(modified))"})
+        for portion, oldest in starts.collect():
+            contents = _contents(wanted.sparkSession, self._portions[portion])
+            recent = contents.where(f"modified >= timestamp_micros({oldest}L)")
+            bodies = recent.selectExpr("path", "try_validate_utf8(string(content)) AS body")
+            responses.append(look_up(bodies, wanted.where(f"portion = {portion}"), ["path"]))
         judged = {"good": "is_good", "record_count": "coalesce(array_size(records), 0L)"}
-        return derive(parse_responses(responses), judged).select("feed", *LOADED)
+        return derive(parse_responses(union_sources(responses)), judged).select("feed", *LOADED)
+
+
+def _contents(spark: SparkSession, places: Sequence[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    return reader.load(list(places)).selectExpr(
+        _plain("_metadata.file_path"), "length AS size_bytes", "modificationTime AS modified", "content"
+    )
+
+
+def _as_pattern(place: str) -> str:
+    """Readers take patterns, in which some characters of a name need a backslash."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", place)
 
 
 def _plain(uri: str) -> str:

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,7 @@ from matchframe.plans.crawls.audits import crawl_audit
 from matchframe.plans.ingest.feeds import build_roster
 from matchframe.plans.ingest.landing import load_page_files
 from matchframe.schemas import FEED_TABLES
+from matchframe.sources import page_files
 from matchframe.streaming.ingest import incremental_ingest
 from tests.helpers import Stopped, assert_matches_definition, assert_same_table, bytes_read, run_sql, stop, tuples
 
@@ -82,3 +84,28 @@ def test_later_runs_open_and_add_only_new_files_even_after_a_failure(spark, tmp_
     assert load() == [("games", 1), ("stats", 1), ("stats", 2)] and bytes_read(spark) - before < 2_000_000
     files = set(output.glob("*.parquet/*.parquet"))
     assert len(load()) == 3 and set(output.glob("*.parquet/*.parquet")) == files
+
+
+def test_loading_in_portions_loses_no_file_and_scans_few_at_a_time(spark, tmp_path, monkeypatch):
+    landing, scanned, contents = tmp_path / "landing", [], page_files._contents
+    # The fifth crawl claims the fetch_id of the first, from another portion.
+    named = [f"games/crawl-{crawl}/fetch-{crawl % 4}_page-0_at-5_status-200.json" for crawl in range(5)]
+    strays = ["stray.json", "games/odd [1] {a,b}/stray.json", "kept.json/stray.json"]
+    for name in [*named, *strays, "_hidden/crawl-1/a.json", "games/.hidden/a.json"]:
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_text("" if name == named[2] else '{"data": [{"id": 1}]}')
+
+    def counting(*call):
+        rows = contents(*call)
+        scanned.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(page_files, "_contents", counting)
+    loaded = load_page_files(spark, str(landing), f"{tmp_path}/out", crawls_at_once=3)
+    assert tuples(loaded.select("fetch_id", "crawl_id", "records")) == [(0, 0, 1), (1, 1, 1), (2, 2, 0), (3, 3, 1)]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
+    assert {unquote(path).partition("/landing/")[2]: reason for path, reason in quarantine} == {
+        named[2]: "empty", named[4]: "repeated fetch_id", **dict.fromkeys(strays, "wrong name")
+    }
+    # Three portions are listed, and the last has nothing to load.
+    assert scanned == [3, 3, 2, 3, 3]
