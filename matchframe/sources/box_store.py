@@ -23,6 +23,7 @@ from matchframe.sources.staging import staged
 from matchframe.sources.tables import materialize, write_table
 
 _FOLDERS = ["source", "game_year"]
+_DIRECTORY_KEYS = ["game_id", "player_id"]
 # The columns that keep the original of the text that typing replaces.
 _ORIGINALS = {"min": "min_text", "game_date": "game_date_text"}
 _TYPED = {**INPUT_TABLES["box_scores"], "min": "double", "game_date": "timestamp"}
@@ -38,7 +39,8 @@ class PublishedBoxScores:
     """The table and its directories in one folder. Readers return typed box scores unless they say otherwise.
 
     Every change marks the directories as out of date before it touches a file, so a reader never
-    follows a stale entry: it finds the mark and builds them again.
+    follows a stale entry: it finds the mark and builds them again. A reload marks only its own export,
+    so its cost follows that export and the narrow directories, not the table.
     """
 
     spark: SparkSession
@@ -51,17 +53,29 @@ class PublishedBoxScores:
 
     def reload(self, box: DataFrame, source: str) -> None:
         """Replace one export by its rows in the raw box scores."""
-        folders.write_note(self.spark, self.folder, None)
+        stale = self._stale_exports()
+        folders.write_note(self.spark, self.folder, None if stale is None else sorted({*stale, source}))
         reload_source(_as_stored(box.where(box.source == source), ["game_year"]), self._table, source)
 
     def build_directories(self) -> None:
-        """List every game's files with its first row in each, and every player's with their earliest date."""
-        rows = self._scan([self._table]).selectExpr("*", "substring_index(_metadata.file_path, '/', -3) AS file")
-        games = first_rows(rows.select("game_id", "file", "row_no", "game_date"), ["game_id", "file"], "row_no")
-        players = aggregate(rows, ["player_id", "file"], {"first_date": "min(game_date)"})
-        for key, entries in {"game_id": games, "player_id": players}.items():
-            write_table(entries.where(f"{key} IS NOT NULL").orderBy(key), f"{self.folder}/files_by_{key}")
-        folders.write_note(self.spark, self.folder, "directories are current")
+        """List every game's files with its first row in each, and every player's with their earliest date.
+
+        Only the exports that have changed since the last time are read.
+        """
+        if (stale := self._stale_exports()) == []:
+            return
+        exports = [f"{self._table}/{folders.partition_name(self.spark, 'source', source)}" for source in stale or []]
+        changed = self._scan([at for at in exports if folders.exists(self.spark, at)] if stale else [self._table])
+        place = {"source": "coalesce(source, '')", "file": "substring_index(_metadata.file_path, '/', -3)"}
+        rows = derive(changed, place)
+        games = first_rows(rows.select("game_id", *place, "row_no", "game_date"), ["game_id", *place], "row_no")
+        players = aggregate(rows, ["player_id", *place], {"first_date": "min(game_date)"})
+        for key, entries in zip(_DIRECTORY_KEYS, [games, players]):
+            if stale:
+                listed = self.spark.read.parquet(self._directory_folder(key))
+                entries = entries.unionByName(listed.where(~listed.source.isin(stale)))
+            write_table(entries.where(f"{key} IS NOT NULL").orderBy(key), self._directory_folder(key))
+        folders.write_note(self.spark, self.folder, [])
 
     def read(self) -> DataFrame:
         """All rows, with their `game_year`."""
@@ -112,9 +126,17 @@ class PublishedBoxScores:
         return narrowed(self._scan([f"{self._table}/{unquote(file)}" for (file,) in sorted(files)]))
 
     def _directory(self, key: str) -> DataFrame:
-        if not folders.read_note(self.spark, self.folder):
-            self.build_directories()
-        return self.spark.read.parquet(f"{self.folder}/files_by_{key}")
+        self.build_directories()
+        return self.spark.read.parquet(self._directory_folder(key))
+
+    def _directory_folder(self, key: str) -> str:
+        return f"{self.folder}/files_by_{key}"
+
+    def _stale_exports(self) -> list[str] | None:
+        """The exports whose entries in the directories are out of date; None if no entry can be trusted."""
+        note = folders.read_note(self.spark, self.folder)
+        are_there = all(folders.exists(self.spark, self._directory_folder(key)) for key in _DIRECTORY_KEYS)
+        return note if are_there and isinstance(note, list) else None
 
     def _scan(self, locations: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(_STORED))

@@ -15,12 +15,14 @@ from matchframe.sources.box_store import PublishedBoxScores
 from matchframe.sources.tables import read_table
 from tests.helpers import (
     AS_IF_HUGE,
+    Stopped,
     append_rows,
     assert_matches_definition,
     assert_same_table,
     physical_plan,
     plans_run,
     session_settings,
+    stop,
     tuples,
 )
 
@@ -103,6 +105,32 @@ def test_a_reload_is_seen_by_the_next_question(spark, tmp_path):
     assert tuples(published.rows_of_games(game).select("row_no")) == [(1,), (2,), (4,)]
 
 
+def test_only_reloaded_exports_are_read_for_the_directories_also_after_a_stop(spark, tmp_path, monkeypatch):
+    names = ["kept", "50% [b].csv", "", "emptied", "50% [b].csv"]
+    append_rows(tmp_path, "box_scores", [
+        {"row_no": at, "source": name, "game_id": 1, "player_id": 2} for at, name in enumerate(names)
+    ])
+    box, published = read_table(spark, str(tmp_path), "box_scores"), PublishedBoxScores(spark, str(tmp_path / "out"))
+    published.write(box.where("row_no < 4"))
+    published.build_directories()
+    for name in names[1:4]:
+        published.reload(box.where("row_no != 3"), name)
+    write, opened = box_store.write_table, set()
+
+    def noting_files(rows, folder):
+        opened.update(file for file in rows.inputFiles() if "/box_scores/" in file)
+        return write(rows, folder)
+
+    monkeypatch.setattr(box_store, "write_table", lambda *call: (stop if "player" in call[1] else write)(*call))
+    with pytest.raises(Stopped):
+        published.build_directories()
+    monkeypatch.setattr(box_store, "write_table", noting_files)
+    wanted = spark.sql("SELECT 1L AS game_id, 2L AS player_id")
+    for rows in (published.rows_of_games(wanted), published.rows_of_players(wanted)):
+        assert tuples(rows.select("row_no", "source")) == [(at, names[at]) for at in (0, 1, 2, 4)]
+    assert opened and not any("source=kept" in file for file in opened)
+
+
 def test_stored_timelines_need_no_shuffle_and_split_the_crowded_player(spark, tiny_dir, tmp_path):
     with session_settings(spark, AS_IF_HUGE | {settings.MIN_SLICE_ROWS.key: 50}):
         averages.game_matrix_from_timelines(spark, tiny_dir, str(tmp_path))
