@@ -21,27 +21,32 @@ from matchframe.sources.tables import materialize, scratch_tables
 _BUCKET, _HASH, _HASH_BITS = "key_bucket", "key_hash", 63
 # A compaction takes in an older part only if that is at most so many times as large as all newer ones.
 _SIZE_STEP = 2
+_PAGE_ROWS = 512
 # Short pages without a dictionary let a reader fetch a few keys' rows and little else. In the bucket of a
 # crowded key, short row groups let it pass over the index of most pages too.
 _BUCKET_FORMAT = {
     "compression": "zstd",
-    "parquet.page.row.count.limit": "512",
+    "parquet.page.row.count.limit": str(_PAGE_ROWS),
     "parquet.block.row.count.limit": "65536",
     "parquet.enable.dictionary": "false",
 }
 # Up to so many wanted keys are also handed to the reader as a filter.
 _MOST_PUSHED_KEYS = 512
-# So many of the most wanted keys also tell the reader where along `sort_by` their rows are needed from.
-_MOST_PUSHED_STARTS = 32
+# However many keys are wanted, so many with the longest histories still tell the reader where to start.
+_MOST_CROWDED = 32
 
 
 class _Part(NamedTuple):
-    """A folder of `rows`, hashed into `buckets`, a power of two, of which the `empty` ones do not exist."""
+    """A folder of `rows`, hashed into `buckets`, a power of two, of which the `empty` ones do not exist.
+
+    In a sorted table, `crowded` has the hashes that fill the most pages.
+    """
 
     name: str
     rows: int
     buckets: int = 1
     empty: Sequence[int] = ()
+    crowded: Sequence[int] = ()
 
     @property
     def shift(self) -> int:
@@ -122,7 +127,8 @@ class VersionedTable:
         if not live:
             return self.read(version)
         keys = materialize(wanted.select(*self.bucket_by).distinct())
-        return look_up(self._near(keys, live), keys, self.bucket_by, "left_semi", _as_stored, nulls_match=True)
+        rows = self._near(keys.selectExpr("*", "bigint(NULL) AS _start"), live)
+        return look_up(rows, keys, self.bucket_by, "left_semi", _as_stored, nulls_match=True)
 
     def rows_since(self, wanted: DataFrame) -> DataFrame:
         """Of the `rows_for` the wanted ones, those from the least `sort_by` on that is wanted for their key."""
@@ -131,13 +137,8 @@ class VersionedTable:
         live, place = self._state().live, quoted(self.sort_by)
         if not live:
             return self.read()
-        starts = materialize(aggregate(wanted, self.bucket_by, {"_start": f"min({place})", "_wanted": "count(*)"}))
-        (earliest,) = starts.selectExpr("coalesce(min(_start), 0)").first()
-        # One late key lowers the common bound, so the keys likeliest to have many rows get their own.
-        busiest = starts.orderBy(F.desc("_wanted")).limit(_MOST_PUSHED_STARTS).selectExpr(self._hash(), "_start")
-        bounds = [f"({_HASH} != {value}L OR {place} >= {start}L)" for value, start in busiest.collect()]
-        rows = self._near(starts, live, " AND ".join([f"{place} >= {earliest}L", *bounds]))
-        started = look_up(rows, starts.drop("_wanted"), self.bucket_by, store=_as_stored, nulls_match=True)
+        starts = materialize(aggregate(wanted, self.bucket_by, {"_start": f"min({place})"}))
+        started = look_up(self._near(starts, live), starts, self.bucket_by, store=_as_stored, nulls_match=True)
         return started.where(f"{place} >= _start").drop("_start")
 
     def changes(self, version: int) -> DataFrame:
@@ -150,18 +151,36 @@ class VersionedTable:
         live = {part.name for part in self._state().live}
         return [f"{self.folder}/{name}" for name in self._names() if name not in live]
 
-    def _near(self, keys: DataFrame, live: Sequence[_Part], condition: str = "true") -> DataFrame:
-        """The rows that meet a condition on key columns, from the buckets or pages in which these keys lie."""
-        hashes = [value for (value,) in keys.selectExpr(self._hash()).take(_MOST_PUSHED_KEYS + 1)]
-        # Parquet readers skip pages by every one of such comparisons, but only by the ends of an `IN` list.
-        on_pages = " OR ".join(["false", *(f"{_HASH} = {value}L" for value in hashes)])
-        if len(hashes) > _MOST_PUSHED_KEYS:
-            shift = min(part.shift for part in live)
-            finest = keys.selectExpr(f"shiftright({self._hash()}, {shift})").distinct().collect()
-            hashes, on_pages = [bucket << shift for (bucket,) in finest], "true"
-        parts = [self._read_part(part, hashes, f"({on_pages}) AND {condition}") for part in live]
+    def _near(self, keys: DataFrame, live: Sequence[_Part]) -> DataFrame:
+        """The rows of the pages or buckets in which these keys lie, each key from its `_start` on if it has one."""
+        starts = keys.selectExpr(f"{self._hash()} AS {_HASH}", "_start")
+        few = starts.take(_MOST_PUSHED_KEYS + 1)
+        if len(few) > _MOST_PUSHED_KEYS:
+            parts = self._read_buckets(starts, live)
+        else:
+            # Parquet readers skip pages by every one of such comparisons, but only by the ends of an `IN` list.
+            on_pages = " OR ".join(["false", *(f"{_HASH} = {value}L AND {self._since(start)}" for value, start in few)])
+            parts = [self._read_part(part, [value for value, _ in few], on_pages) for part in live]
         return self._merged(parts).drop("_version")
 
+    def _read_buckets(self, starts: DataFrame, live: Sequence[_Part]) -> list[DataFrame]:
+        """Per part, the buckets of many hashes from their earliest start on, and its crowded ones from their own."""
+        shift = min(part.shift for part in live)
+        buckets = starts.groupBy(F.shiftright(_HASH, shift)).min("_start").collect()
+        hashes = [bucket << shift for bucket, _ in buckets]
+        since_earliest = self._since(min((start for _, start in buckets if start is not None), default=None))
+        crowded = {value for part in live for value in part.crowded}
+        own = starts.where(F.col(_HASH).isin(crowded)).groupBy(_HASH).min("_start").collect() if crowded else []
+
+        def condition(part: _Part) -> str:
+            bounds = (f"({_HASH} != {value}L OR {self._since(start)})" for value, start in own if value in part.crowded)
+            return " AND ".join([since_earliest, *bounds])
+
+        return [self._read_part(part, hashes, condition(part)) for part in live]
+
+    def _since(self, start: int | None) -> str:
+        return "true" if start is None else f"{quoted(self.sort_by)} >= {start}L"
+
     def _compact(self) -> None:
         live, progress = self._state()
         if len(live) > max(self.compact_after, 1):
@@ -196,6 +215,8 @@ class VersionedTable:
             dealt = hashed.selectExpr("*", f"shiftright({_HASH}, {part.shift}) AS {_BUCKET}").hint("rebalance", _BUCKET)
             in_order = dealt.sortWithinPartitions(*places, _HASH, *filter(None, [self.sort_by]))
             in_order.write.options(**_BUCKET_FORMAT).partitionBy(*places).parquet(folder)
+            if self.sort_by and count > _PAGE_ROWS:
+                part = part._replace(crowded=_crowded_hashes(hashed))
         written = map(int, folders.partition_values(self.spark, folder, _BUCKET))
         return part._replace(empty=sorted(set(range(part.buckets)).difference(written)))
 
@@ -233,6 +254,11 @@ class VersionedTable:
         return _State([_Part(*part) for part in note["live"]], note["progress"])
 
 
+def _crowded_hashes(hashed: DataFrame) -> list[int]:
+    long_histories = hashed.groupBy(_HASH).count().where(f"count > {_PAGE_ROWS}")
+    return [value for value, _ in long_histories.orderBy(F.desc("count"), _HASH).take(_MOST_CROWDED)]
+
+
 def _as_stored(rows: DataFrame) -> DataFrame:
     return rows
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from matchframe import settings
-from matchframe.sources import folders
+from matchframe.sources import folders, versioned
 from matchframe.sources.tables import small_table
 from matchframe.sources.versioned import VersionedTable
 from tests.helpers import Stopped, bytes_read, session_settings, stop, tuples
@@ -93,7 +93,10 @@ def test_two_hundred_keys_read_about_as_much_from_a_table_ten_times_larger(spark
     assert small < large < min(2 * small, 200 * 30_000)
 
 
-def test_every_key_is_read_from_its_own_start(spark, tmp_path, as_if_huge):
+@pytest.mark.parametrize("most_pushed_keys", [512, 4])
+def test_every_key_is_read_from_its_own_start(spark, tmp_path, as_if_huge, monkeypatch, most_pushed_keys):
+    monkeypatch.setattr(versioned, "_MOST_PUSHED_KEYS", most_pushed_keys)
+    monkeypatch.setattr(versioned, "_PAGE_ROWS", 4)
     table = VersionedTable(spark, str(tmp_path), LAYOUT, ["id", "season"], bucket_by=["id"], sort_by="season")
     pick, held = random.Random(2), {}
     places = [(key, season) for key in [None, *range(60)] for season in range(-5, 5)]
@@ -127,6 +130,23 @@ def test_the_end_of_a_crowded_key_costs_little_more_after_a_history_ten_times_lo
     assert long < min(2 * short, 400_000)
 
 
+@pytest.mark.parametrize("crowded_keys, late_keys, most_bytes", [(1, 1000, 400_000), (50, 100, 1_200_000)])
+def test_late_rows_of_other_keys_do_not_open_long_histories(spark, tmp_path, crowded_keys, late_keys, most_bytes):
+    layout, rows = dict.fromkeys(["id", "tick", "value"], "bigint"), 1_000_000
+    table = VersionedTable(spark, str(tmp_path), layout, ["id", "tick"], bucket_by=["id"], sort_by="tick")
+    crowded = spark.range(rows).selectExpr(f"-1 - id % {crowded_keys} AS id", "id AS tick")
+    # Every late key brings more rows to the batch than a crowded one does.
+    late = spark.range(2 * late_keys).selectExpr("id DIV 2 AS id", "id % 2 AS tick")
+    table.replace(late.union(crowded).selectExpr("*", "xxhash64(*) AS value"))
+    with session_settings(spark, PLAIN_READS):
+        before = bytes_read(spark)
+        found = table.rows_since(late.union(crowded.where(f"tick >= {rows - crowded_keys}"))).collect()
+        cost = bytes_read(spark) - before
+    assert len(found) == 2 * late_keys + crowded_keys
+    # The values of the long histories alone take 8 MB.
+    assert cost < most_bytes
+
+
 def test_a_failed_write_leaves_the_old_table(spark, table):
     table.replace(small_table(spark, [(1, 2020, 10)], LAYOUT))
     failing = spark.range(4).selectExpr("id", "id AS season", "IF(id < 3, 0, raise_error('lost')) AS pts")
