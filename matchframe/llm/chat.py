@@ -16,15 +16,19 @@ backslashes there get one more, so reading back is exact, and no other text is t
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchframe.functions.sql import string
 from matchframe.operators.columns import require_columns
 from matchframe.operators.grouping import aggregate
+from matchframe.operators.joins import look_up
 from matchframe.operators.running import number_rows, running_totals
+from matchframe.operators.slices import Slicing
 from matchframe.sources.tables import materialize
 
 _OPEN, _BETWEEN, _CLOSE = "<turn><role>", "</role>", "</turn>\n"
 _MARKER_NAME = "/?(?:turn|role)>"
+_MESSAGE = ["conv_id", "message_id"]
 
 
 def format_conversations(events: DataFrame, loss_role: str = "assistant", part_chars: int = 1 << 18) -> DataFrame:
@@ -47,9 +51,11 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
 def fold_events(events: DataFrame) -> DataFrame:
     """Per message that is not deleted: `conv_id`, `message_id`, the `seq` of its first event, `role` and final `text`.
 
-    Events are grouped by message, so a crowded conversation spreads over tasks. An event that was
-    delivered twice counts once. Events with equal `seq` apply in the order start, regenerate,
-    delta, edit, delete, and a null `seq` comes first. Null text is empty, the last role given
+    Events are grouped by message, so a crowded conversation spreads over tasks. A crowded message is
+    condensed by many tasks first; only its text and partial edits since it was last rewritten meet in one.
+
+    An event that was delivered twice counts once. Events with equal `seq` apply in the order start,
+    regenerate, delta, edit, delete, and a null `seq` comes first. Null text is empty, the last role given
     holds, and without one it is empty. A null id is an id like any other. Events of unknown kinds
     and other columns are ignored, and no events give no rows.
     """
@@ -58,8 +64,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     event = f"""struct(
         seq, array_position(array('start', 'regenerate', 'delta', 'edit', 'delete'), string(kind)) AS precedence,
         kind, string(role) AS role, coalesce(string(text), '') AS text, greatest({start}, 0) AS start, {end} AS end)"""
-    known = events.selectExpr("conv_id", "message_id", f"{event} AS event").where("event.precedence > 0")
-    logs = aggregate(known, ["conv_id", "message_id"], {"log": "sort_array(collect_set(event))"})
+    known = events.selectExpr(*_MESSAGE, "seq", f"{event} AS event").where("event.precedence > 0")
+    if (slicing := Slicing.find(events, _MESSAGE, ["seq"])).cuts:
+        condensed = _with_joined_deltas(_still_in_effect(known.where(slicing.is_cut())), slicing)
+        known = known.where(f"NOT {slicing.is_cut()}").unionByName(condensed)
+    logs = aggregate(known, _MESSAGE, {"log": "sort_array(collect_set(event))"})
     after_edit = "IF(event.end IS NULL, '', substring(message.text, greatest(event.start, event.end) + 1))"
     folded = f"""aggregate(log, struct('' AS role, '' AS text, false AS is_deleted), (message, event) -> struct(
         coalesce(event.role, message.role) AS role,
@@ -73,6 +82,31 @@ def fold_events(events: DataFrame) -> DataFrame:
     return messages.where("NOT is_deleted").drop("is_deleted")
 
 
+def _still_in_effect(events: DataFrame) -> DataFrame:
+    """The distinct events from a message's last rewrite on, and the earlier ones that fix its place, role and fate."""
+    restarts = "event.kind NOT IN ('delta', 'edit')"
+    rewrites = f"{restarts} OR event.kind = 'edit' AND event.start = 0 AND event.end IS NULL"
+    marks = aggregate(events, _MESSAGE, {
+        "begun": "min(seq)",
+        "named": "max(seq) FILTER (WHERE event.role IS NOT NULL)",
+        "restarted": f"max(seq) FILTER (WHERE {restarts})",
+        "rewritten": f"max(seq) FILTER (WHERE {rewrites})",
+    })
+    matters = "coalesce(seq >= rewritten, true) OR seq IN (begun, named, restarted)"
+    return look_up(events, marks, _MESSAGE, nulls_match=True).where(matters).select(*events.columns).distinct()
+
+
+def _with_joined_deltas(events: DataFrame, slicing: Slicing) -> DataFrame:
+    """The events with one delta in place of each unbroken run of deltas within a slice."""
+    is_delta, in_slice = "event.kind = 'delta'", "PARTITION BY conv_id, message_id, slice ORDER BY event"
+    placed = slicing.assign(events, "slice").selectExpr("*", f"count_if(NOT {is_delta}) OVER ({in_slice}) AS run")
+    runs = aggregate(placed.where(is_delta), [*_MESSAGE, "slice", "run"], {"log": "sort_array(collect_list(event))"})
+    last_role, text = F.expr("try_element_at(array_compact(log.role), -1)"), F.expr("concat_ws('', log.text)")
+    joined = F.expr("log[0]").withField("role", last_role).withField("text", text)
+    deltas = runs.select(*_MESSAGE, F.expr("log[0].seq AS seq"), joined.alias("event"))
+    return deltas.unionByName(events.where(f"NOT {is_delta}"))
+
+
 def render_messages(messages: DataFrame, loss_role: str = "assistant", part_chars: int = 1 << 18) -> DataFrame:
     """Per `conv_id` and `part`: `n_turns`, the rendered `text`, and its `loss_spans`.
 

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from matchframe.llm import chat
 from tests.helpers import tuples
 from tests.llm.corpora import table
@@ -67,12 +69,15 @@ def plain_rendering(events):
     return rendered
 
 
-def test_random_logs_are_rendered_as_by_a_plain_replay(spark):
-    pick = random.Random(1).choice
-    kinds, places = ["start", "regenerate", "delete", *["delta", "edit"] * 3], [None, 0, 1, 3, 8, 99]
+@pytest.mark.parametrize("conversations, more_deltas", [(60, 0), (4, 0), (4, 40)])
+def test_random_logs_are_rendered_as_by_a_plain_replay(spark, request, conversations, more_deltas):
+    if conversations < 60:
+        request.getfixturevalue("as_if_huge")
+    pick, ids, places = random.Random(1).choice, range(conversations), [None, 0, 1, 3, 8, 99]
+    kinds = ["start", "regenerate", "delete", *["delta", "edit"] * 3, *["delta"] * more_deltas]
     texts, roles = [None, "", "ab", "é🙂c", "<", "\\", "/turn>", "<role>\n"], [None, None, "user", "assistant"]
     events = [
-        (pick(range(60)), pick(range(5)), seq, pick(kinds), pick(roles), pick(texts), pick(places), pick(places))
+        (pick(ids), pick(range(5)), seq, pick(kinds), pick(roles), pick(texts), pick(places), pick(places))
         for seq in range(2000)
     ]
     rows = chat.format_conversations(log(spark, events + events[::7])).collect()
@@ -100,6 +105,25 @@ def test_a_crowded_conversation_is_rendered_in_bounded_parts(spark, as_if_huge):
     assert [text for part in parts for text in part[3]] == [f"answer {n}" for n in range(2000)]
 
 
+def test_a_crowded_message_is_condensed_before_it_is_gathered(spark, as_if_huge, monkeypatch):
+    join_deltas, gathered = chat._with_joined_deltas, []
+
+    def watched(*arguments):
+        gathered.append(join_deltas(*arguments))
+        return gathered[-1]
+
+    monkeypatch.setattr(chat, "_with_joined_deltas", watched)
+    events = [(None, None, 0, "start", "assistant", "draft"), (None, None, 10_000, "regenerate", None, "anew ")]
+    events += [(None, None, seq, "edit", None, "x", 1, 2) for seq in range(1, 10_000)]
+    events += [(None, None, seq, "delta", None, f"{seq} ") for seq in range(10_000, 20_000)] * 2
+    events += [(None, None, 15_000, "edit", None, "A", 0, 1), (1, 1, 1, "start", "user", "hello")]
+    assert tuples(chat.fold_events(log(spark, events))) == [
+        (None, None, 0, "assistant", "Anew " + "".join(f"{seq} " for seq in range(10_000, 20_000))),
+        (1, 1, 1, "user", "hello"),
+    ]
+    assert gathered[0].count() < 100
+
+
 def test_odd_turns(spark):
     long = "é" * 400_000
     turns = [(1, None, "user", "last"), (1, 0, None, None), (None, 0, "assistant", long)]
