@@ -35,6 +35,8 @@ _PART_OF_WORD = {word: part for part, (_, words) in PARTS.items() for word in wo
 # In a name such as `has-sidebar`, what follows one of these words describes the layout, not the element.
 _LAYOUT_REMARK = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses numbers of thousands of digits, and eight significant ones are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
 # Kinds of elements in the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -84,11 +86,15 @@ class Block(NamedTuple):
 
 
 def blocks_of(html: str | None) -> list[Block]:
-    """All visible text in page order, with references decoded and white space reduced to single spaces."""
+    """All visible text in page order, with references decoded and white space reduced to single spaces.
+
+    As in a browser, a tag or comment that never ends hides the rest of the page.
+    """
     reader = _BlockReader()
     # Browsers read a marked section as a comment; Python's parser refuses those that it does not know.
-    reader.feed((html or "").replace("<![", "<! ["))
-    reader.close()
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html or "").replace("<![", "<! ["))
+    # This releases the last text. Closing the parser would take unfinished markup for text too, in quadratic time.
+    reader.feed("<")
     reader.end_block()
     return reader.blocks
 

@@ -37,11 +37,13 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm | None = None, separato
     white space reduced to single spaces. By default the labeller is fitted on these pages.
 
     Null and empty pages, and those without an article, give the empty text. Broken markup is read as
-    far as it goes, and a page of any length is labelled as one sequence. Every row is answered on its
-    own, also if it repeats or lacks an id or address. Other columns are ignored, and no rows give no rows.
+    far as it goes, bytes that are no UTF-8 become U+FFFD, and a page of any length is labelled as one
+    sequence. Every row is answered on its own, also if it repeats or lacks an id or address. Other columns
+    are ignored, and no rows give no rows.
     """
     require_columns(pages, ["page_id", "url", "html"], "pages")
-    rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "coalesce(string(html), '') AS html")
+    html = "make_valid_utf8(coalesce(string(html), '')) AS html"
+    rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", html)
     return in_small_batches(rows).mapInArrow(
         partial(_extract, labeller or fit_block_labeller(pages), separator),
         "page_id long, url string, text string, n_blocks long, n_kept long",
@@ -62,11 +64,11 @@ def fit_block_labeller(
     in place of the markup.
     """
     require_columns(pages, ["html"], "pages")
-    truth = f"string({quoted(main_text) if main_text else 'NULL'}) AS truth"
+    truth = f"make_valid_utf8(string({quoted(main_text) if main_text else 'NULL'})) AS truth"
     # Only about twice as many pages as needed are parsed. The id keeps copies from being drawn together.
     draw = f"xxhash64({'page_id, ' if 'page_id' in pages.columns else ''}html)"
     drawn = pages.where(f"html IS NOT NULL AND pmod({draw}, {max(pages.count(), 1)}) < {2 * examples}")
-    stretches = in_small_batches(drawn.selectExpr("string(html) AS html", truth)).mapInArrow(
+    stretches = in_small_batches(drawn.selectExpr("make_valid_utf8(string(html)) AS html", truth)).mapInArrow(
         _labelled_stretches, "inputs binary, labels binary"
     )
     sample = stretches.selectExpr("xxhash64(inputs, labels) AS draw", "*").orderBy("draw").limit(examples)

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pytest
@@ -142,6 +143,40 @@ def test_given_texts_teach_what_the_markup_does_not_say(spark):
     assert [row[2] for row in tuples(extract_main_text(labelled, taught))] == [page(n)[3] for n in range(60)]
 
 
+@pytest.mark.parametrize(
+    "ending, text",
+    [
+        ("<a href='/next", "kept"),
+        ("<!-- hidden <b>remark</b>", "kept"),
+        ("</sp", "kept"),
+        (" by R&amp", "kept by R&"),
+        (" if a <", "kept if a <"),
+    ],
+)
+def test_a_page_that_is_cut_short_keeps_its_text_and_shows_no_markup(ending, text):
+    assert [block.text for block in blocks_of(f"<p>kept{ending}")] == [text]
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<!--", "</", "<?"])
+def test_markup_that_never_ends_is_read_in_linear_time(opening):
+    before = time.process_time()
+    assert [block.text for block in blocks_of(f"<p>kept{opening * 40_000}")] == ["kept"]
+    # Reading on from every one of the openings would take minutes.
+    assert time.process_time() - before < 10
+
+
+def test_references_of_any_length_are_decoded():
+    zeros, ones = "0" * 5000, "1" * 5000
+    (block,) = blocks_of(f"<p title='&#{ones};'>&#{zeros}65; &#{ones}; &#{zeros}; &#x{zeros}42; &#{zeros}128578")
+    assert block.text == "A \ufffd \ufffd B 🙂"
+
+
+def test_bytes_of_another_encoding_do_not_stop_the_job(spark):
+    latin = LAYOUTS["tags"].replace("Shops", "Cafés").encode("latin-1", "replace")
+    page = spark.range(1).selectExpr("id AS page_id", "'latin' AS url", f"string(unhex('{latin.hex()}')) AS html")
+    assert extract_main_text(page).first().text == " ".join(STORY).replace("Shops", "Caf\ufffds")
+
+
 def test_odd_rows(spark, labeller):
     long_story = [f"{prose(line, 40)}." for line in range(16_000)]
     rows = [
