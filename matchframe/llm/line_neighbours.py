@@ -31,9 +31,7 @@ def likely_partners(lines: DataFrame, jaccard: Jaccard, store: Store) -> DataFra
     looks = entries.selectExpr("shiftleft(token, 14) | shiftleft(int(4 * log2(size)), 6) | (bitmap & 63) AS look")
     crowds = looks.groupBy("look").count().where(f"count >= {_CROWD}").selectExpr("shiftright(look, 14) AS token")
     crowded = store(narrow_down(entries, crowds, ["token"], store))
-    usual = " | ".join(f"mode(bitmap & shiftleft(255L, {bit}), true)" for bit in range(0, 64, 8))
-    words = aggregate(crowded, ["token"], {"count": "count(*)", "usual": usual})
-    waiting, found = look_up(crowded, words, ["token"], store=store), []
+    waiting, found = look_up(crowded, _usual_bitmaps(crowded), ["token"], store=store), []
     typical = _most_typical(waiting, jaccard, store)
     while not found or not waiting.isEmpty():
         banded = _in_bands(waiting, len(found))
@@ -42,6 +40,16 @@ def likely_partners(lines: DataFrame, jaccard: Jaccard, store: Store) -> DataFra
     return store(union_sources([typical, *found]).distinct())
 
 
+def _usual_bitmaps(entries: DataFrame) -> DataFrame:
+    """Per word, the `count` of its lines and the `usual` bitmap, which has the commonest value of each byte."""
+    pieces = ", ".join(f"shiftright(bitmap, {bit}) & 255" for bit in range(0, 64, 8))
+    values = entries.selectExpr("token", f"posexplode(array({pieces})) AS (byte, value)")
+    tallies = values.groupBy("token", "byte", "value").count()
+    # A count and its value are compared as one number, which keeps the aggregate in generated code.
+    best = aggregate(tallies, ["token", "byte"], {"count": "sum(count)", "value": "min(value - 256 * count) & 255"})
+    return aggregate(best, ["token"], {"count": "max(count)", "usual": "bit_or(shiftleft(value, 8 * byte))"})
+
+
 def _in_bands(entries: DataFrame, turn: int) -> DataFrame:
     """Numbers of bands are powers of two, so the words of one crowd mostly divide it alike."""
     bands = f"shiftleft(1L, int(ceil(log2(ceil(count / {_BAND_LINES}))))) AS bands"
@@ -63,9 +71,12 @@ def _most_typical(entries: DataFrame, jaccard: Jaccard, store: Store) -> DataFra
     """Per line, an earlier line whose bitmap is nearest to the `usual` one of a word that they share."""
     measured = entries.selectExpr("token", _LINE, "bit_count(bitmap ^ usual) AS oddity")
     firsts = aggregate(measured, ["token", "oddity"], {"line": "min(line)"})
-    # A word has at most 65 leaders, one for each number of differing bits.
-    leaders = aggregate(firsts, ["token"], {"leaders": "collect_list(struct(oddity, line))"})
-    best = "array_min(filter(leaders, leader -> leader.line.place < line.place)).line AS other"
+    # A word has at most 65 leaders, one for each number of differing bits. One behind a more typical one never wins.
+    earliest = "min(line.place) OVER (PARTITION BY token ORDER BY oddity) AS earliest"
+    unbeaten = firsts.selectExpr("*", earliest).where("line.place = earliest")
+    leaders = aggregate(unbeaten, ["token"], {"leaders": "sort_array(collect_list(struct(oddity, line))).line"})
+    # As a plain column, this would be computed anew for each mention in the filters.
+    best = "explode(slice(filter(leaders, leader -> leader.place < line.place), 1, 1)) AS other"
     return _nearest(_plausible(look_up(measured, leaders, ["token"], store=store).selectExpr("line", best), jaccard))
 
 
