@@ -119,7 +119,8 @@ def fingerprint_links(distinct: DataFrame, radius: int, store: Store) -> DataFra
         inner = union_sources(_variants(centres, flips, "true", wave) for flips in range(reach + 1))
         ball = inner.union(_variants(centres, reach + 1, "bit_get(fingerprint, bit) = 1", wave)) if is_odd else inner
         hubs = aggregate(inner, ["variant"], {"hub": "min(fingerprint)"})
-        met = ball.join(hubs, "variant").where("fingerprint != hub")
+        # Spark takes the variants to be as small as their fingerprints, and would broadcast them.
+        met = ball.join(hubs.hint("merge"), "variant").where("fingerprint != hub")
         pairs = met.selectExpr("least(fingerprint, hub) AS node", "greatest(fingerprint, hub) AS other")
         collisions.append(store(pairs.distinct()))
     return union_sources(collisions).distinct().where(f"bit_count(node ^ other) <= {radius}")

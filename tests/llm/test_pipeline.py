@@ -1,9 +1,11 @@
 """The five stages, on documents made up for the test so that each stage has something to decide."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
-from tests.helpers import Stopped, tuples
+from tests.helpers import Stopped, plans_run, tuples
 from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, odd_documents, table
 from tests.llm.test_language_id import speech
 
@@ -56,6 +58,14 @@ def test_removed_lines_are_gone_from_the_packed_ids(stages, ids_of):
     assert packed == {n: len(ids_of(row.text)) + 1 for n, row in rows.items()}
 
 
+def test_near_copies_are_found_without_broadcasting_their_variants(spark, tmp_path):
+    docs = table(spark, [(1, CLEAN[0]), (2, CLEAN[0]), (3, CLEAN[1])], "doc_id long, text string")
+    with plans_run(spark) as plans:
+        kept = by_id(corpus_pipeline.deduplicate_documents(spark, docs, str(tmp_path)))
+    joins = re.findall(r"\) (\w+Join).*\nLeft keys \[1\]: \[variant#", "\n".join(plans))
+    assert kept.keys() == {1, 3} and set(joins) == {"SortMergeJoin"}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert run(spark, tmp_path, []).count() == 0
 
