@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 import xxhash
@@ -6,7 +7,7 @@ import xxhash
 from matchframe.llm.components import connected_components
 from matchframe.llm.simhash import drop_near_duplicates, fingerprint_links, fingerprints, near_duplicate_groups
 from matchframe.sources.tables import materialize
-from tests.helpers import tuples
+from tests.helpers import plans_run, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose, table
 
 
@@ -64,6 +65,16 @@ def test_links_connect_exactly_what_all_pairs_would(spark, radius):
     assert set(tuples(links)) == {(a, b) for a in prints for b in prints if a < b and are_close(a, b, radius)}
 
 
+def joins_on_variants(plans):
+    return set(re.findall(r"\) (\w+Join).*\nLeft keys \[1\]: \[variant#", "\n".join(plans)))
+
+
+def test_variants_are_shuffled_however_small_the_table_of_fingerprints(spark):
+    with plans_run(spark) as plans:
+        links = tuples(fingerprint_links(table(spark, [(0,), (7,), (-1,)], "fingerprint long"), 3, materialize))
+    assert links == [(0, 7)] and joins_on_variants(plans) == {"SortMergeJoin"}
+
+
 def test_a_dense_cluster_gives_far_fewer_links_than_close_pairs(spark):
     prints = [bits << 20 for bits in range(1024)]
     links = tuples(fingerprint_links(table(spark, [(bits,) for bits in prints], "fingerprint long"), 3, materialize))
