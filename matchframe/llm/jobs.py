@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchframe.functions.sql import double
+from matchframe.functions.sql import double, string
 from matchframe.llm import chat
 from matchframe.llm.corpus import read_benchmark, read_documents, words_of
 from matchframe.llm.decontamination import benchmark_overlap, indexed_overlap
@@ -126,13 +126,20 @@ def stored_tokens(
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the credentials in each document as `kind:start:end`, with counts and a digest of the pattern matches."""
+    """List the credentials in each document as `kind:start:end`, with counts and a digest of the pattern matches.
+
+    A pattern's span is its whole match, so that of an assignment begins at the keyword.
+    """
 
     def joined(spans: str) -> str:
         return f"concat_ws(',', transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)))"
 
     matched = f"filter(spans, span -> span.kind != '{INFERRED}')"
-    return scan_secrets(read_documents(spark, data_dir)).selectExpr(
+    kinds = ", ".join(map(string, [*PATTERNS, INFERRED]))
+    whole = f"""struct(span.match_start AS start, array_position(array({kinds}), span.kind) AS place,
+        span.kind AS kind, span.end AS end)"""
+    scanned = scan_secrets(read_documents(spark, data_dir))
+    return scanned.selectExpr("doc_id", f"sort_array(transform(spans, span -> {whole})) AS spans").selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS),
         f"sha2({joined(matched)}, 256) AS base_sha256",

@@ -57,9 +57,14 @@ _THRESHOLDS = (10.0, 24.0)
 _HELD_OUT_EVERY = 5
 _MOST_KINDS = 256
 _PORTION_BYTES = 1 << 20
-_SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "format": pa.string(), "bits": pa.float64()}
-)
+_SPAN = pa.struct({
+    "kind": pa.string(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "format": pa.string(),
+    "bits": pa.float64(),
+    "match_start": pa.int64(),
+})
 _FITTED = "kind string, transitions string, min_bits double, recall double"
 
 
@@ -102,7 +107,8 @@ def scan_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
     A span has a `kind`, and a `start` and an exclusive `end` in code points. Each pattern gives its
     leftmost, non-overlapping matches. A candidate that lies in no such span gets the kind
     `INFERRED`, with its `format` and `bits`, if it reaches the threshold of a format. By default,
-    formats are learned from what the patterns find in these documents.
+    formats are learned from what the patterns find in these documents. `start` is that of the secret
+    itself; `match_start` is that of the whole match, which for an assignment begins with its keyword.
 
     Null and empty texts have no spans. Texts, labels and candidates of any length count whole. Rows
     without an id are left out, and rows that share an id count once. Other columns are ignored, and
@@ -110,7 +116,7 @@ def scan_secrets(docs: DataFrame, formats: Formats | None = None) -> DataFrame:
     """
     docs = unique_documents(docs)
     formats = formats or learn_formats(pattern_credentials(docs), docs)
-    spans = "array<struct<kind string, start long, end long, format string, bits double>>"
+    spans = "array<struct<kind string, start long, end long, format string, bits double, match_start long>>"
     texts = in_small_batches(texts_of(docs))
     return texts.mapInArrow(partial(_scan, formats), f"doc_id long, spans {spans}")
 
@@ -179,15 +185,15 @@ def _class_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"step": np.arange(len(counts)), "count": counts})
 
 
-def _pattern_spans(texts: pa.Array) -> dict[int, list[tuple[str, int, int]]]:
-    """The kind, start and end of the pattern matches, for each row that has any."""
+def _pattern_spans(texts: pa.Array) -> dict[int, list[tuple[str, int, int, int]]]:
+    """For each row with pattern matches: their kind, the secret's start and end, and their own start."""
     spans = defaultdict(list)
     for kind, (pattern, min_length) in PATTERNS.items():
         matcher = re.compile(pattern, re.ASCII)
         # Arrow tells quickly which texts match at all, but not where.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = matcher.finditer(texts[row].as_py())
-            spans[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= min_length]
+            spans[row] += [(kind, *match.span(1), match.start()) for match in matches if len(match[1]) >= min_length]
     return spans
 
 
@@ -196,7 +202,7 @@ def _credentials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for row, spans in _pattern_spans(batch["text"]).items():
             text = batch["text"][row].as_py()
-            found += [{"kind": kind, "value": text[start:end]} for kind, start, end in spans]
+            found += [{"kind": kind, "value": text[start:end]} for kind, start, end, _ in spans]
         yield pa.RecordBatch.from_pylist(found, pa.schema({"kind": pa.string(), "value": pa.string()}))
 
 
@@ -209,12 +215,12 @@ def _scan(formats: Formats, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))})
 
 
-def _all_spans(candidates: Iterator[re.Match], known: list[tuple[str, int, int]], best: Callable) -> list[tuple]:
-    spans = [(*span, None, None) for span in known]
+def _all_spans(candidates: Iterator[re.Match], known: list[tuple[str, int, int, int]], best: Callable) -> list[tuple]:
+    spans = [(*span, None, None, match_start) for *span, match_start in known]
     ahead, covered_to = sorted(known, key=lambda span: -span[1]), 0
     for candidate in candidates:
         while ahead and ahead[-1][1] <= candidate.start():
             covered_to = max(covered_to, ahead.pop()[2])
         if candidate.end() > covered_to and (fit := best(candidate[0].translate(_TO_SHAPE))):
-            spans.append((INFERRED, *candidate.span(), *reversed(fit)))
+            spans.append((INFERRED, *candidate.span(), *reversed(fit), candidate.start()))
     return sorted(spans, key=lambda span: span[1])

@@ -71,7 +71,7 @@ def test_near_duplicates_equal_a_search_over_all_pairs(spark, sample_dir, texts)
 def test_pattern_matches_are_listed_and_prose_is_left_alone(spark, sample_dir, texts):
     for doc_id, row in by_id(jobs.secret_spans(spark, sample_dir)).items():
         spans = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row.spans)]
-        expected = test_secret_scan.brute_force(texts[doc_id])
+        expected = test_secret_scan.brute_force(texts[doc_id], whole_matches=True)
         assert [span for span in spans if span[0] != "inferred"] == expected
         assert row.n_assign + row.n_access + row.n_hex == len(expected)
         assert all(re.search(r"\d", texts[doc_id][start:end]) for kind, start, end in spans if kind == "inferred")

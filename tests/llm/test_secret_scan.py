@@ -1,5 +1,6 @@
 """Every credential here is made up for the test, from a seeded random generator or by hand."""
 
+import hashlib
 import itertools
 import math
 import random
@@ -10,6 +11,7 @@ from collections import defaultdict
 import pytest
 
 from matchframe.llm.automata import END, Automaton, infer_transitions
+from matchframe.llm.jobs import secret_spans
 from matchframe.llm.secret_scan import INFERRED, learn_formats, scan_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, table
 
@@ -20,14 +22,14 @@ def drawn(seed, alphabet, length):
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     rules = [
         ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
         ("access", "AKIA[A-Z0-9]+", 0, 18),
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -44,6 +46,14 @@ def test_pattern_spans_equal_a_plain_search(spark):
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    texts = ['🙂 Token = "0123456789abcdef"', "secret:AKIA0123456789ABCD", "token=short"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(secret_spans(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(["assign:2:27,hex:11:27", "assign:0:25,access:7:25", ""]):
+        assert (rows[doc_id].spans, rows[doc_id].base_sha256) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+
+
 def test_states_merge_into_the_grammar_behind_the_examples():
     chooser = random.Random(0)
     examples = ["x" + "ab" * int(chooser.expovariate(0.5)) + "y" for _ in range(2000)]
