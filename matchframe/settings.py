@@ -38,6 +38,9 @@ STREAM_BATCH_BYTES = Setting("spark.matchframe.streamBatchBytes", 64 * 1024**3)
 # The buckets of a stream's stored table hold about this many rows at most; a batch opens only those it touches.
 BUCKET_ROWS = Setting("spark.matchframe.bucketRows", 100_000)
 
+# A file of a CSV export holds at most this many rows, since one task may have to read all of it.
+CSV_FILE_ROWS = Setting("spark.matchframe.csvFileRows", 100_000)
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a heavy stage should be spread."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import settings
 from matchframe.functions.dates import EXACT_TIMESTAMP_FORMATS
 from matchframe.functions.sql import listed, quoted
 from matchframe.operators.columns import require_columns
@@ -24,9 +25,14 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Store the rows as the export in `folder`. An earlier one stays readable until the new one is complete."""
+    """Store the rows as the export in `folder`. An earlier one stays readable until the new one is complete.
+
+    A file whose values may hold line breaks cannot be shared among tasks, so
+    none gets more than `settings.CSV_FILE_ROWS` rows.
+    """
+    files = {"maxRecordsPerFile": settings.CSV_FILE_ROWS.value(rows.sparkSession)}
     with staged(rows.sparkSession, folder) as place:
-        rows.write.mode("append").options(**_DIALECT, **EXACT_TIMESTAMP_FORMATS).csv(place)
+        rows.write.mode("append").options(**_DIALECT, **EXACT_TIMESTAMP_FORMATS, **files).csv(place)
 
 
 def write_indexed_csv(
