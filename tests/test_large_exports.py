@@ -2,7 +2,8 @@
 
 from matchframe import settings
 from matchframe.plans.training import saved
-from tests.helpers import session_settings
+from matchframe.sources.tables import read_table
+from tests.helpers import session_settings, tuples
 
 
 def rows_per_file(folder):
@@ -14,3 +15,10 @@ def test_a_saved_model_learns_from_an_export_in_short_files(spark, tiny_dir, tmp
         answers = saved.predict_with_saved_model(spark, tiny_dir, str(tmp_path)).collect()
     assert max(rows_per_file(tmp_path / "normalized_csv")) == 500
     assert answers and all(abs(row.prediction - row.trained_prediction) < 1e-9 for row in answers)
+
+
+def test_training_reads_every_row_of_an_export_in_many_files(spark, tiny_dir, tmp_path):
+    with session_settings(spark, {settings.CSV_FILE_ROWS.key: 200}):
+        trained = saved.train_from_export(spark, tiny_dir, str(tmp_path))
+    assert len(rows_per_file(tmp_path / "normalized_csv")) > 10
+    assert tuples(trained.select("row_no")) == tuples(read_table(spark, tiny_dir, "box_scores").select("row_no"))
