@@ -59,6 +59,7 @@ def running_totals(
     totals: Mapping[str, str],
     include_current: bool = True,
     spread_like: DataFrame | None = None,
+    dealt_by: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Add columns with totals over the rows of the same key so far.
 
@@ -66,9 +67,16 @@ def running_totals(
     `order` ascends with nulls first and should leave no ties within a key. Null is a key of its
     own, and without keys the totals run through the whole table. `spread_like` may offer a table
     that is cheaper to scan than `rows` and has similar keys and order values, to place the cuts.
+    `dealt_by` may name one of the keys and a number of tasks: rows that agree in that key then share
+    a task, unless they are cut.
     """
     slicing = Slicing.find(rows if spread_like is None else spread_like, keys, order)
-    return SlicedRows.cut(rows, rows, slicing, totals).totalled(_UP_TO_HERE if include_current else _BEFORE_HERE)
+    sliced = SlicedRows.cut(rows, rows, slicing, totals)
+    if dealt_by:
+        key, tasks = dealt_by
+        # Spark drops a constant slice from the window, and would then shuffle again.
+        sliced = sliced._replace(rows=sliced.rows.repartition(tasks, key, *(["_slice"] if slicing.cuts else [])))
+    return sliced.totalled(_UP_TO_HERE if include_current else _BEFORE_HERE)
 
 
 def number_rows(

@@ -103,14 +103,25 @@ class VersionedTable:
         """
         return self._write(rows, "snapshot", version, _State([], progress))
 
-    def upsert(self, rows: DataFrame, version: int | None = None, progress: Any = None) -> int:
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, progress: Any = None, buckets: int | None = None
+    ) -> int:
         """Let each row replace all stored rows of its key; return the version.
 
-        The keys of `rows` must be unique; null is a key like any other.
+        The keys of `rows` must be unique; null is a key like any other. Rows that are already partitioned by
+        `bucket_of(buckets)` are written without another shuffle if that number is given.
         """
         self._compact()
         live = self._state().live
-        return self._write(rows, "changes" if live else "snapshot", version, _State(live, progress))
+        return self._write(rows, "changes" if live else "snapshot", version, _State(live, progress), buckets)
+
+    def bucket_count(self, row_count: int) -> int:
+        """The number of buckets for a version with so many rows."""
+        return 1 << (max(row_count - 1, 0) // settings.BUCKET_ROWS.value(self.spark)).bit_length()
+
+    def bucket_of(self, buckets: int) -> str:
+        """The expression for a row's bucket, given a `bucket_count`."""
+        return f"shiftright({self._hash()}, {_Part('', 0, buckets).shift})"
 
     def read(self, version: int | None = None, version_as: str | None = None) -> DataFrame:
         """The table as of a version, by default the latest; no rows before the first.
@@ -190,12 +201,14 @@ class VersionedTable:
             rows = self._merged(list(map(self._read_part, live[first:])))
             self._write(rows, "merged", self.latest_version(), _State(live[:first], progress))
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None, before: _State) -> int:
+    def _write(
+        self, rows: DataFrame, kind: str, version: int | None, before: _State, buckets: int | None = None
+    ) -> int:
         version = self.latest_version() + 1 if version is None else version
         # The suffix keeps a retry clear of whatever a stopped attempt left behind.
         name = f"{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        write = self._write_buckets if self.bucket_by else self._write_whole
-        part = write(rows.selectExpr(*map(quoted, self.layout)), name)
+        rows = rows.selectExpr(*map(quoted, self.layout))
+        part = self._write_buckets(rows, name, buckets) if self.bucket_by else self._write_whole(rows, name)
         folders.write_note(self.spark, f"{self.folder}/{name}", before._replace(live=[*before.live, part])._asdict())
         folders.commit(self.spark, f"{self.folder}/{name}")
         return version
@@ -205,19 +218,30 @@ class VersionedTable:
         # A table without keys is only ever replaced, so its size decides nothing.
         return _Part(name, self._read_part(_Part(name, 0)).count() if self.keys else 0)
 
-    def _write_buckets(self, rows: DataFrame, name: str) -> _Part:
-        folder, places = f"{self.folder}/{name}", [_BUCKET, *self.partition_by]
+    def _write_buckets(self, rows: DataFrame, name: str, buckets: int | None) -> _Part:
+        folder = f"{self.folder}/{name}"
+        if buckets:
+            self._write_dealt(rows.selectExpr("*", f"{self.bucket_of(buckets)} AS {_BUCKET}"), folder)
+            written = self.spark.read.schema(ddl(self.layout)).parquet(folder)
+            return self._described(_Part(name, written.count(), buckets), written)
         with scratch_tables(self.spark) as store:
             stored = store(rows)
             count = stored.count()
-            part = _Part(name, count, 1 << (max(count - 1, 0) // settings.BUCKET_ROWS.value(self.spark)).bit_length())
-            hashed = stored.selectExpr("*", f"{self._hash()} AS {_HASH}")
-            dealt = hashed.selectExpr("*", f"shiftright({_HASH}, {part.shift}) AS {_BUCKET}").hint("rebalance", _BUCKET)
-            in_order = dealt.sortWithinPartitions(*places, _HASH, *filter(None, [self.sort_by]))
-            in_order.write.options(**_BUCKET_FORMAT).partitionBy(*places).parquet(folder)
-            if self.sort_by and count > _PAGE_ROWS:
-                part = part._replace(crowded=_crowded_hashes(hashed))
-        written = map(int, folders.partition_values(self.spark, folder, _BUCKET))
+            buckets = self.bucket_count(count)
+            marked = stored.selectExpr("*", f"{self.bucket_of(buckets)} AS {_BUCKET}")
+            self._write_dealt(marked.hint("rebalance", _BUCKET), folder)
+            return self._described(_Part(name, count, buckets), stored)
+
+    def _write_dealt(self, dealt: DataFrame, folder: str) -> None:
+        hashed, places = dealt.selectExpr("*", f"{self._hash()} AS {_HASH}"), [_BUCKET, *self.partition_by]
+        in_order = hashed.sortWithinPartitions(*places, _HASH, *filter(None, [self.sort_by]))
+        in_order.write.options(**_BUCKET_FORMAT).partitionBy(*places).parquet(folder)
+
+    def _described(self, part: _Part, rows: DataFrame) -> _Part:
+        """A part whose rows were just written, with its empty buckets and crowded hashes."""
+        if self.sort_by and part.rows > _PAGE_ROWS:
+            part = part._replace(crowded=_crowded_hashes(rows.selectExpr(f"{self._hash()} AS {_HASH}")))
+        written = map(int, folders.partition_values(self.spark, f"{self.folder}/{part.name}", _BUCKET))
         return part._replace(empty=sorted(set(range(part.buckets)).difference(written)))
 
     def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import settings
 from matchframe.operators import history
 from matchframe.operators.cleaning import typed_box_scores
 from matchframe.operators.columns import derive, union_sources, unpivot
@@ -11,7 +12,7 @@ from matchframe.operators.scaling import STATISTICS
 from matchframe.schemas import AVERAGED, FEATURES, SCALED
 from matchframe.sources.folders import output_folder
 from matchframe.sources.pages import box_score_records
-from matchframe.sources.tables import stream_table
+from matchframe.sources.tables import scratch_tables, stream_table
 from matchframe.sources.versioned import VersionedTable
 from matchframe.streaming.sinks import update_table
 
@@ -79,25 +80,39 @@ def stream_prior_averages(spark: SparkSession, data_dir: str, output_dir: str |
     table = VersionedTable(spark, f"{output}/prior_averages", _STORED, _MOMENT, bucket_by=_PLAYER, sort_by="tick")
 
     def apply_batch(lines: DataFrame, number: int) -> None:
-        table.upsert(_revised_averages(lines, table.rows_since(lines)), number)
+        with scratch_tables(spark) as store:
+            moments = store(_moments(lines, table.rows_since(lines)))
+            # Totals and averages make a row several times as large, so it goes to its bucket before it gets them.
+            buckets = table.bucket_count(moments.count())
+            marked = moments.selectExpr("*", f"{table.bucket_of(buckets)} AS bucket")
+            table.upsert(_revised_averages(marked, max(buckets, settings.parallelism(spark))), number, buckets=buckets)
 
     box = typed_box_scores(stream_table(spark, data_dir, "box_scores"))
     arriving = box.selectExpr("player_id", "unix_micros(game_date) AS tick", *FEATURES).dropna(subset=list(_MOMENT))
     return update_table(arriving, table, output, apply_batch).where(f"tick < {_NEXT_GAME}").select(*_PRIOR_AVERAGES)
 
 
-def _revised_averages(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that new box scores add or change, given their players' stored rows from the earliest of them on."""
-    own_parts = {f"own_{name}": total for name, total in _PARTS.items()}
-    arrived = aggregate(lines, _MOMENT, {**own_parts, "arrivals": "count(*)"})
+def _moments(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `own_` parts and `arrivals` per instant, of new box scores and their players' stored rows from then on."""
+    arrived = lines.selectExpr(
+        *_MOMENT,
+        "1L AS arrivals",
+        "1L AS own_history_rows",
+        *(f"{name} AS own_sum_{name}" for name in FEATURES),
+        *(f"bigint({name} IS NOT NULL) AS own_count_{name}" for name in FEATURES),
+    )
     next_games = lines.selectExpr(*_PLAYER, f"{_NEXT_GAME} AS tick").distinct()
     # The sums before a player's first stored row stand in for all the earlier rows, which were not read.
     unread = first_rows(stored, _PLAYER, "tick").selectExpr(
         *_PLAYER, f"-{_NEXT_GAME} AS tick", *(f"{name} AS own_{name}" for name in _PARTS)
     )
-    merged = {name: f"sum({name})" for name in (*own_parts, "arrivals")}
-    moments = aggregate(union_sources([arrived, stored, unread, next_games]), _MOMENT, merged)
+    merged = {f"own_{name}": f"sum(own_{name})" for name in _PARTS} | {"arrivals": "sum(arrivals)"}
+    return aggregate(union_sources([arrived, stored, unread, next_games]), _MOMENT, merged)
+
+
+def _revised_averages(moments: DataFrame, tasks: int) -> DataFrame:
+    """The rows that the arrivals among some `_moments` add or change, partitioned by their `bucket`."""
     totals = {name: f"sum(own_{name})" for name in _PARTS} | {"earlier_arrivals": "sum(arrivals)"}
-    before = running_totals(moments, _PLAYER, ["tick"], totals, False, union_sources([lines, stored]))
+    before = running_totals(moments, ["bucket", *_PLAYER], ["tick"], totals, False, dealt_by=("bucket", tasks))
     as_of = {"as_of": f"timestamp_micros(nullif(tick, {_NEXT_GAME}))"}
     return derive(before.where("arrivals > 0 OR earlier_arrivals > 0"), as_of | history.means(FEATURES))

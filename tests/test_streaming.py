@@ -184,6 +184,16 @@ def test_a_batch_takes_up_a_career_only_from_its_earliest_box_score(spark, tmp_p
     assert tuples(result.select("player_id", "history_rows", "avg_pts")) == sorted(set(expected))
 
 
+@pytest.mark.parametrize("slice_rows", [1, 100_000])
+def test_averages_reach_their_buckets_without_being_shuffled(spark, awkward_dir, tmp_path, slice_rows):
+    job, sizes = averages.stream_prior_averages, {settings.BUCKET_ROWS.key: 20, settings.MIN_SLICE_ROWS.key: slice_rows}
+    with session_settings(spark, sizes), plans_run(spark) as plans:
+        result = job(spark, awkward_dir, str(tmp_path))
+    shuffled = re.findall(r"\) Exchange\nInput .*", "\n".join(plans))
+    assert shuffled and not any("avg_" in columns for columns in shuffled)
+    assert_matches_definition(result, job, awkward_dir)
+
+
 def test_one_stream_parses_each_body_once_and_quarantines_exactly_once(spark, awkward_tables, awkward_dir, tmp_path):
     feed = Feed(tmp_path, awkward_tables, "stat_pages")
     feed.land()
