@@ -8,6 +8,7 @@ shard this is plain sequential training. Rows stay on the executors; only weight
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from matchframe.functions.sql import quoted
 from matchframe.models.checkpoints import Checkpoints
+from matchframe.models.minibatches import Learners
 from matchframe.models.network import HIDDEN_UNITS, LEARNING_RATE, Network, TrainingState
 from matchframe.models.shards import Shard, ShardedRows, sharded
 from matchframe.operators import splits
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 
 # Few enough rows for their hidden activations to stay in the processor's cache.
 _ROWS_PER_PRODUCT = 512
+# The rows of so many batches are fetched from a shard together.
+_BATCHES_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -145,15 +149,17 @@ def _train_shard(
     options: TrainingOptions,
 ) -> dict[str, np.ndarray]:
     """One epoch on one shard. Per network: batches, their summed loss, and the state times the rows."""
-    order, sums = splits.epoch_permutation(shard.row_hashes, epoch), {}
+    order, sums, alike = splits.epoch_permutation(shard.row_hashes, epoch), {}, defaultdict(dict)
     for name, objective in objectives.items():
-        state, losses, rate = states[name], [], options.of(objective).learning_rate
-        for batch in shard.batches([*objective.inputs, objective.target], options.batch_size, order):
-            loss, gradient = state.network.loss_and_gradient(batch[:, :-1], batch[:, -1])
-            state = state.step(gradient, rate)
-            losses.append(loss)
-        learned = np.concatenate([state.network.weights, state.first_moment, state.second_moment])
-        sums[name] = np.concatenate([[len(losses), sum(losses)], len(order) * learned])
+        alike[states[name].network.layers()[0].shape, states[name].steps][name] = objective
+    for group in alike.values():
+        rates = [options.of(objective).learning_rate for objective in group.values()]
+        learners, size = Learners([states[name] for name in group], rates), _BATCHES_AT_ONCE * options.batch_size
+        for examples in zip(*(shard.batches([*goal.inputs, goal.target], size, order) for goal in group.values())):
+            learners.learn(examples, options.batch_size)
+        for name, state, summed_loss in zip(group, learners.states(), learners.summed_losses):
+            learned = np.concatenate([state.network.weights, state.first_moment, state.second_moment])
+            sums[name] = np.concatenate([[learners.batches, summed_loss], len(order) * learned])
     return sums
 
 
