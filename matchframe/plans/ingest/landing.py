@@ -31,18 +31,25 @@ def load_page_files(
     crawls at a time, which changes no result.
     """
     output = folders.output_folder(spark, output_dir, "load_page_files")
-    files = PageFiles.under(spark, data_dir, crawls_at_once)
-    absent = files.listing.where("is_named").join(_loaded(spark, output), _RESPONSE, "left_anti")
-    pending = materialize(first_rows(absent, _RESPONSE, "path"))
-    # With nothing to add, one empty step still makes sure that all three tables exist.
-    for (portion,) in sorted(pending.select("portion").distinct().collect()) or [(0,)]:
-        _append(materialize(files.read(pending.where(f"portion = {portion}")).hint("rebalance")), output)
+    listings = []
+    for files in PageFiles.under(spark, data_dir, crawls_at_once):
+        _append(files.read(_pending(files.listing, _loaded(spark, output))), output)
+        listings.append(files.listing)
     loaded = _loaded(spark, output)
-    write_table(_quarantine(files.listing, loaded), f"{output}/quarantine")
+    write_table(_quarantine(union_sources(listings), loaded), f"{output}/quarantine")
     return loaded.drop("path").withColumnRenamed("record_count", "records")
 
 
+def _pending(listing: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The first file of each listed response that is not loaded yet."""
+    named = listing.where("is_named")
+    # The range lets the scan pass over what other portions have loaded.
+    nearby = loaded.where(loaded.fetch_id.between(*named.selectExpr("min(fetch_id)", "max(fetch_id)").first()))
+    return materialize(first_rows(named.join(nearby.hint("merge"), _RESPONSE, "left_anti"), _RESPONSE, "path"))
+
+
 def _append(new: DataFrame, output: str) -> None:
+    """Add responses to their tables. All three tables exist afterwards, even with nothing to add."""
     counts = dict(new.groupBy("feed").count().collect())
     for feed, table in FEED_TABLES.items():
         log.info("%d new responses for %s", counts.get(feed, 0), table)
@@ -61,7 +68,7 @@ def _loaded(spark: SparkSession, output: str) -> DataFrame:
 def _quarantine(listing: DataFrame, loaded: DataFrame) -> DataFrame:
     # Only the ends of the paths are compared, so that the landing folder may move.
     name = "substring_index(path, '/', -3) AS name"
-    left_out = listing.selectExpr("*", name).join(loaded.selectExpr(name), "name", "left_anti")
+    left_out = listing.selectExpr("*", name).join(loaded.selectExpr(name).hint("merge"), "name", "left_anti")
     return union_sources([
         loaded.where("NOT good").selectExpr("path", "IF(size_bytes = 0, 'empty', 'broken') AS reason"),
         left_out.selectExpr("path", "IF(is_named, 'repeated fetch_id', 'wrong name') AS reason"),

@@ -9,15 +9,14 @@ must not change once it has this name, so a crawler writes it under another one
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import settings
 from matchframe.operators.columns import derive, union_sources
-from matchframe.operators.grouping import aggregate
-from matchframe.operators.joins import look_up
 from matchframe.schemas import FEED_TABLES, RESPONSE
 from matchframe.sources import folders
 from matchframe.sources.pages import parse_responses
@@ -32,43 +31,46 @@ LOADED = {**RESPONSE, "size_bytes": "bigint", "good": "boolean", "record_count":
 RELATIVE_PATH = """format_string('%s/crawl-%d/fetch-%d_page-%d_at-%d_status-%s.json',
     feed, crawl_id, fetch_id, page, unix_micros(fetched_at), coalesce(string(http_status), 'none'))"""
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NUMBER = r"(-?\d+)"
 _PATH = rf"/({'|'.join(FEED_TABLES)})/crawl-{_NUMBER}/fetch-{_NUMBER}_page-{_NUMBER}_at-{_NUMBER}_status-(-?\w+)\.json$"
 
 
 @dataclass(frozen=True)
 class PageFiles:
-    """The JSON files under a folder, as of one listing.
+    """Some of the JSON files under a folder, as of one listing.
 
     `listing` has each file's `path`, `size_bytes` and `modified`, and what the path says. `is_named`
     is false where the path does not follow the pattern.
-
-    Spark keeps the names of all files of a scan in one process. The folders of the crawls are therefore
-    scanned in portions, one after the other, and the listing gives each file's `portion`.
     """
 
     listing: DataFrame
-    _portions: Sequence[Sequence[str]]
+    _scan: DataFrame
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str, crawls_at_once: int = CRAWLS_AT_ONCE) -> Self:
-        """List the files without opening any."""
+    def under(cls, spark: SparkSession, folder: str, crawls_at_once: int = CRAWLS_AT_ONCE) -> Iterator[Self]:
+        """List the files without opening any, in portions of crawls that follow each other by path.
+
+        Spark gathers the names of all files of a scan in one process. A portion is therefore listed only
+        once, when it is asked for, and should be let go before the next.
+        """
         if crawls_at_once < 1:
             raise ValueError("crawls_at_once must be at least 1")
         # Stray files count too. Names that begin with a dot or an underscore are hidden, as for Spark.
         strays, crawls = (folders.matching(spark, f"{folder}/[!._]*{rest}") for rest in (".json", "/[!._]*"))
         places = [*strays, *(crawl for crawl in crawls if not crawl.rpartition("/")[0].endswith(".json"))]
+        places.sort(key=lambda place: f"{place}/")
         portions = [places[start : start + crawls_at_once] for start in range(0, len(places), crawls_at_once)]
-        portions = [list(map(_as_pattern, portion)) for portion in portions] if len(portions) > 1 else [[folder]]
-        listings = (cls._listed(spark, some).selectExpr("*", f"{at} AS portion") for at, some in enumerate(portions))
-        return cls(union_sources(map(materialize, listings)), portions)
+        for portion in [list(map(_as_pattern, portion)) for portion in portions] if len(portions) > 1 else [[folder]]:
+            with settings.overridden(spark, _LISTING_TASKS, str(settings.parallelism(spark))):
+                contents = _contents(spark, portion)
+            yield cls(_scanned(cls._listed(spark, contents)), contents)
 
     @staticmethod
-    def _listed(spark: SparkSession, places: Sequence[str]) -> DataFrame:
-        contents = _contents(spark, places)
+    def _listed(spark: SparkSession, contents: DataFrame) -> DataFrame:
         # Spark lists empty files but gives no row for them.
         paths = small_table(spark, zip(contents.inputFiles()), {"path": "string"}).selectExpr(_plain("path"))
-        files = paths.join(contents.drop("content"), "path", "left").fillna(0, ["size_bytes"])
+        files = paths.join(contents.drop("content").hint("shuffle_hash"), "path", "left").fillna(0, ["size_bytes"])
 
         def number(group: int, kind: str = "bigint") -> str:
             return f"try_cast(regexp_extract(path, r'{_PATH}', {group}) AS {kind})"
@@ -88,18 +90,24 @@ class PageFiles:
         """`feed` and the `LOADED` columns for some rows of the listing, by default all that are named.
 
         `body` is the file's text, unchanged; it is null for an empty file and for one that is no UTF-8.
-        Portions without a wanted file are not scanned, nor files older than all that are wanted in theirs.
+        Files older than all the wanted ones are not opened. The rows are stored, so the others are opened once.
         """
         wanted = self.listing.where("is_named") if wanted is None else wanted
         responses = [wanted.where("size_bytes = 0").selectExpr("*", "string(NULL) AS body")]
-        starts = aggregate(wanted.where("size_bytes > 0"), ["portion"], {"oldest": "min(unix_micros(modified))"})
-        for portion, oldest in starts.collect():
-            contents = _contents(wanted.sparkSession, self._portions[portion])
-            recent = contents.where(f"modified >= timestamp_micros({oldest}L)")
+        (oldest,) = wanted.where("size_bytes > 0").selectExpr("min(unix_micros(modified))").first()
+        if oldest is not None:
+            recent = self._scan.where(f"modified >= timestamp_micros({oldest}L)")
             bodies = recent.selectExpr("path", "try_validate_utf8(string(content)) AS body")
-            responses.append(look_up(bodies, wanted.where(f"portion = {portion}"), ["path"]))
+            # The shuffle also evens out the tasks, and no list of paths has to be broadcast.
+            responses.append(bodies.join(wanted.hint("shuffle_hash"), "path"))
         judged = {"good": "is_good", "record_count": "coalesce(array_size(records), 0L)"}
-        return derive(parse_responses(union_sources(responses)), judged).select("feed", *LOADED)
+        return _scanned(derive(parse_responses(union_sources(responses)), judged).select("feed", *LOADED))
+
+
+def _scanned(rows: DataFrame) -> DataFrame:
+    """Materialize a scan of small files. By default, Spark would start a task for every 32 of them."""
+    with settings.overridden(rows.sparkSession, "spark.sql.files.openCostInBytes", "256k"):
+        return materialize(rows)
 
 
 def _contents(spark: SparkSession, places: Sequence[str]) -> DataFrame:

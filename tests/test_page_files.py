@@ -14,7 +14,16 @@ from matchframe.plans.ingest.landing import load_page_files
 from matchframe.schemas import FEED_TABLES
 from matchframe.sources import page_files
 from matchframe.streaming.ingest import incremental_ingest
-from tests.helpers import Stopped, assert_matches_definition, assert_same_table, bytes_read, run_sql, stop, tuples
+from tests.helpers import (
+    Stopped,
+    assert_matches_definition,
+    assert_same_table,
+    bytes_read,
+    plans_run,
+    run_sql,
+    stop,
+    tuples,
+)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -107,5 +116,13 @@ def test_loading_in_portions_loses_no_file_and_scans_few_at_a_time(spark, tmp_pa
     assert {unquote(path).partition("/landing/")[2]: reason for path, reason in quarantine} == {
         named[2]: "empty", named[4]: "repeated fetch_id", **dict.fromkeys(strays, "wrong name")
     }
-    # Three portions are listed, and the last has nothing to load.
-    assert scanned == [3, 3, 2, 3, 3]
+    # Three portions are listed, each of them once.
+    assert scanned == [3, 3, 2]
+
+
+def test_no_list_of_paths_is_broadcast(spark, tmp_path):
+    for fetch_id in range(3):
+        land(tmp_path / "landed", "stats", fetch_id, "{}")
+    with plans_run(spark) as plans:
+        assert load_page_files(spark, f"{tmp_path}/landed", f"{tmp_path}/out").count() == 3
+    assert not any("BroadcastExchange" in plan for plan in plans)
