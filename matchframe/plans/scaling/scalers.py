@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchframe import settings
 from matchframe.operators import scaling
 from matchframe.operators.cleaning import coerce_numeric, drop_missing_target, fill_zero
 from matchframe.operators.columns import derive_apart, unpivot
@@ -18,11 +19,13 @@ from matchframe.sources.tables import read_table
 def normalize_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zero-fill and min-max scale each export on its own range: the table that models train on.
 
-    Scaled values are never null and lie between 0 and 1. Writes the export `normalized_csv`.
+    Scaled values are never null and lie between 0 and 1. Writes the export `normalized_csv`. Their
+    many digits make it far larger than the input, so beyond `settings.PLAIN_CSV_ROWS` its files are gzipped.
     """
     output = output_folder(spark, output_dir, "normalize_box_scores")
-    normalized = scaling.normalize(read_table(spark, data_dir, "box_scores"))
-    write_csv(normalized, f"{output}/normalized_csv")
+    box = read_table(spark, data_dir, "box_scores")
+    normalized = scaling.normalize(box)
+    write_csv(normalized, f"{output}/normalized_csv", compressed=box.count() > settings.PLAIN_CSV_ROWS.value(spark))
     return normalized
 
 

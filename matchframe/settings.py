@@ -41,6 +41,9 @@ BUCKET_ROWS = Setting("spark.matchframe.bucketRows", 100_000)
 # A file of a CSV export holds at most this many rows, since one task may have to read all of it.
 CSV_FILE_ROWS = Setting("spark.matchframe.csvFileRows", 100_000)
 
+# The files of the normalized box scores are compressed once the export has more rows than this.
+PLAIN_CSV_ROWS = Setting("spark.matchframe.plainCsvRows", 1_000_000)
+
 
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which a heavy stage should be spread."""

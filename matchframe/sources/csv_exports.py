@@ -22,15 +22,16 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, compressed: bool = False) -> None:
     """Store the rows as the export in `folder`. An earlier one stays readable until the new one is complete.
 
-    A file whose values may hold line breaks cannot be shared among tasks, so
+    A file that is `compressed`, or whose values may hold line breaks, cannot be shared among tasks, so
     none gets more than `settings.CSV_FILE_ROWS` rows.
     """
-    files = {"maxRecordsPerFile": settings.CSV_FILE_ROWS.value(rows.sparkSession)}
+    files = {"maxRecordsPerFile": settings.CSV_FILE_ROWS.value(rows.sparkSession), **(_GZIP if compressed else {})}
     with staged(rows.sparkSession, folder) as place:
         rows.write.mode("append").options(**_DIALECT, **EXACT_TIMESTAMP_FORMATS, **files).csv(place)
 

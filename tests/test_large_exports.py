@@ -1,7 +1,9 @@
 """Large CSV exports lie in files that a task can read at ease."""
 
 from matchframe import settings
+from matchframe.plans.scaling.scalers import normalize_box_scores
 from matchframe.plans.training import saved
+from matchframe.sources.csv_exports import read_csv_columns
 from matchframe.sources.tables import read_table
 from tests.helpers import session_settings, tuples
 
@@ -22,3 +24,12 @@ def test_training_reads_every_row_of_an_export_in_many_files(spark, tiny_dir, tm
         trained = saved.train_from_export(spark, tiny_dir, str(tmp_path))
     assert len(rows_per_file(tmp_path / "normalized_csv")) > 10
     assert tuples(trained.select("row_no")) == tuples(read_table(spark, tiny_dir, "box_scores").select("row_no"))
+
+
+def test_a_large_normalized_export_is_compressed_without_loss(spark, tiny_dir, tmp_path):
+    with session_settings(spark, {settings.PLAIN_CSV_ROWS.key: 1000}):
+        normalized = normalize_box_scores(spark, tiny_dir, str(tmp_path))
+    assert {path.suffix for path in tmp_path.glob("normalized_csv/part-*")} == {".gz"}
+    numbers = {name: kind for name, kind in normalized.dtypes if kind != "string"}
+    exported = read_csv_columns(spark, f"{tmp_path}/normalized_csv", numbers)
+    assert tuples(exported) == tuples(normalized.select(*numbers))
