@@ -18,6 +18,9 @@ EPSILON = 1e-8
 # The last entry of each unit's weights is its bias.
 BIAS_SLOT = -1
 
+# Few enough rows for their hidden activations to stay in the processor's cache.
+_PREDICTED_AT_ONCE = 192
+
 
 @dataclass(frozen=True, eq=False)
 class Network:
@@ -48,7 +51,11 @@ class Network:
         return self.weights[: -units - 1].reshape(-1, units), self.weights[-units - 1 :]
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return self._forward(inputs)[1]
+        predictions = np.empty(len(inputs))
+        for start in range(0, len(inputs), _PREDICTED_AT_ONCE):
+            rows = slice(start, start + _PREDICTED_AT_ONCE)
+            predictions[rows] = self._forward(inputs[rows])[1]
+        return predictions
 
     def loss_and_gradient(self, inputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean squared error, and its gradient in the order of `weights`."""

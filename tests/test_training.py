@@ -1,5 +1,6 @@
 """Training across tasks against straightforward single-process arithmetic."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -76,6 +77,16 @@ def test_a_network_survives_its_table(spark):
     assert np.array_equal(network_from_table(table, 19).weights, network.weights)
 
 
+def test_predicting_never_holds_the_activations_of_all_rows():
+    network, inputs = random_network(3, seed=1), np.random.default_rng(1).normal(size=(10_001, 3))
+    tracemalloc.start()
+    predictions, (_, peak) = network.predict(inputs), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    hidden, output = network.layers()
+    assert predictions == pytest.approx(np.maximum(inputs @ hidden[:-1] + hidden[-1], 0) @ output[:-1] + output[-1])
+    assert peak < 1_000_000 and network.predict(inputs[:0]).shape == (0,)
+
+
 def test_the_gradient_matches_finite_differences():
     generator, network = np.random.default_rng(1), random_network(3, seed=1, units=5)
     inputs, targets = generator.normal(size=(20, 3)), generator.normal(size=20)
