@@ -9,6 +9,7 @@ from matchframe.plans.datasets.training_tables import prepare_training_set
 from matchframe.plans.history.averages import prior_averages_all_games
 from matchframe.plans.history.lineups import game_labels
 from matchframe.plans.lookups.answers import team_games
+from matchframe.plans.quality.validation import validate_box_scores
 from matchframe.plans.training import holdout
 from matchframe.sources.pages import box_score_records
 from matchframe.sources.tables import read_table
@@ -42,6 +43,13 @@ def test_prior_averages_take_one_window_and_never_join_history(spark, tiny_dir):
     assert sum(operator.endswith("Join") for operator in plan) == 1
 
 
+def test_rows_are_not_sorted_to_be_written_by_verdict(spark, tiny_dir):
+    with plans_run(spark) as plans:
+        validate_box_scores(spark, tiny_dir)
+    (write,) = (plan for plan in plans if "WriteFiles" in plan and "verdict" in plan)
+    assert not re.search(r"\) Sort\b", write)
+
+
 def test_no_filter_parses_page_bodies_a_second_time(spark, tiny_dir):
     assert "Filter" not in operators(box_score_records(read_table(spark, tiny_dir, "stat_pages")))
 
