@@ -175,6 +175,7 @@ def _candidate_pairs(lines: DataFrame, side: str, jaccard: Jaccard) -> DataFrame
         # Most pairs end at this looser form of the next filter, which needs no checked arithmetic.
         f"bit_count(large.bitmap ^ small.bitmap) <= {large.most_bits}",
         jaccard.bitmaps_allow("large.bitmap", "small.bitmap", sizes),
+        jaccard.halves_allow("large", "small", sizes),
         f"IF({small.size} = {large.size}, {small_is_first}, {small.size} < {large.size})",
         jaccard.is_reached_by(small.size, sizes),
         jaccard.is_reached_by(most_overlap, sizes),
@@ -206,7 +207,7 @@ def _in_cells(entries: DataFrame, copies: str, cell: str, jaccard: Jaccard) -> D
     # A size class takes five bits, and a level eight.
     of_word = f"IF({_IS_COMMON}, shiftleft({cell}, 5) + first_class + number % classes, 0)"
     key = f"token + shiftleft({of_word}, {LEVEL_SHIFT + 8}) AS cell"
-    return copied.selectExpr(key, "doc_id", "bitmap", *_Entry.packed(jaccard))
+    return copied.selectExpr(key, "doc_id", "bitmap", "half_bitmap", *_Entry.packed(jaccard))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:

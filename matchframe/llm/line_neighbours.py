@@ -26,7 +26,7 @@ _BAND = "PARTITION BY token, band"
 def likely_partners(lines: DataFrame, jaccard: Jaccard, store: Store) -> DataFrame:
     """Pairs of an `earlier` and a `later` line from the stored `summaries`, at most two per later line."""
     indexed = f"explode(slice(prefix, 1, {jaccard.indexed_prefix('size')})) AS token"
-    entries = lines.selectExpr("* EXCEPT (prefix)", indexed)
+    entries = lines.selectExpr("* EXCEPT (prefix, half_bitmap)", indexed)
     # A token takes 40 bits. Together with its line's size class and six bits of the bitmap, it is still one number.
     looks = entries.selectExpr("shiftleft(token, 14) | shiftleft(int(4 * log2(size)), 6) | (bitmap & 63) AS look")
     crowds = looks.groupBy("look").count().where(f"count >= {_CROWD}").selectExpr("shiftright(look, 14) AS token")

@@ -2,7 +2,8 @@
 
 A word's *token* is its 32-bit hash below its *level*, which grows with the number of lines in the
 whole corpus that hold the word, so sorted tokens begin with the rarest. A line's summary is its
-place, the `size` of its set, a parity `bitmap` of its words and the `prefix` of its tokens.
+place, the `size` of its set, a parity `bitmap` of its words and the `prefix` of its tokens. A long
+line fills the 64 bits so evenly that they tell little, so it also has the `half_bitmap` of half of all words.
 
 Words are made distinct before they are hashed. Two words with one hash therefore only add
 candidates to the join, and never hide one.
@@ -33,6 +34,8 @@ _BUCKET_OF_CODE = f"code & {_BUCKETS - 1}"
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 # For every so many words, a line's prefix gets one more word, and must share one more.
 _WORDS_PER_EXTRA = 64
+# From so many words on, a line has a half bitmap.
+_LONG_LINE = 96
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,12 @@ class Jaccard:
         """Each differing bit stands for at least one word that only one of the lines has."""
         return f"{self.bottom + self.top}L * bit_count({one} ^ {other}) <= {self.bottom - self.top}L * ({sizes})"
 
+    def halves_allow(self, one: str, other: str, sizes: str) -> str:
+        """`bitmaps_allow` on 128 bits, for two long lines: each half of the words is counted apart."""
+        half, whole = (f"{one}.{name} ^ {other}.{name}" for name in ("half_bitmap", "bitmap"))
+        bits = f"coalesce(bit_count({half}) + bit_count({half} ^ {whole}), 0)"
+        return f"{self.bottom + self.top}L * {bits} <= {self.bottom - self.top}L * ({sizes})"
+
 
 def level_of(count: float) -> int:
     return int(LEVELS_PER_DOUBLING * math.log2(max(count, 1)))
@@ -110,11 +119,14 @@ def summaries(sets: DataFrame, rarity: Column, jaccard: Jaccard) -> DataFrame:
     """The summary of each of the `hashed_sets`."""
     # Spark sorts numbers much faster if it knows that none is null.
     tokens = f"transform(codes, code -> coalesce(get(offsets, {_BUCKET_OF_CODE}), 0L) + code)"
+    # A shift takes the lowest six bits of a code, so the seventh is free to choose the half.
+    half = "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(bigint(shiftright(code, 6) & 1), code))"
     return sets.withColumn("offsets", rarity).selectExpr(
         "doc_id",
         "line_no",
         "size(codes) AS size",
         "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code)) AS bitmap",
+        f"IF(size(codes) >= {_LONG_LINE}, {half}, NULL) AS half_bitmap",
         f"slice(sort_array({tokens}), 1, {jaccard.probing_prefix('size(codes)')}) AS prefix",
     )
 

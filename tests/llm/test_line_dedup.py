@@ -130,6 +130,16 @@ def test_a_large_group_of_near_copies_needs_few_verifications(spark, as_if_huge,
     assert verified.total() < 3 * 1500
 
 
+def test_long_lines_with_equal_bitmaps_are_told_apart_before_verification(spark, verified):
+    hashed = spark.range(2000).selectExpr("concat('own', id) AS word").groupBy(F.expr("hash(word) & 127"))
+    word_of = dict(hashed.agg(F.min("word")).collect())
+    # The lines' own words fall on the same bits, but in different halves. Repeats make the shared words the rarest.
+    own = [" ".join(word_of[half + bit] for bit in range(40)) for half in (0, 64)]
+    texts = dict(enumerate([*(f"{prose('shared', 100)} {rest}" for rest in own), "\n".join([" ".join(own)] * 8)]))
+    assert tuples(remove_similar_lines(documents(spark, texts))) == brute_force(texts)
+    assert verified.total() == 0
+
+
 def test_odd_rows(spark, either_join):
     docs = odd_documents(spark)
     assert tuples(remove_similar_lines(docs)) == brute_force(ODD_TEXTS)
