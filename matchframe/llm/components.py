@@ -23,7 +23,9 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         return edges.selectExpr("node", "other AS root")
     roots = merges.pop().selectExpr("node", "parent AS root")
     for parents in reversed(merges):
-        followed = join_salted(parents.drop("count"), roots.withColumnRenamed("node", "parent"), ["parent"], "left")
+        # All turns are followed in one query, so the driver would hold the broadcasts of all of them at once.
+        later = roots.withColumnRenamed("node", "parent").hint("merge")
+        followed = join_salted(parents.drop("count"), later, ["parent"], "left")
         roots = followed.selectExpr("node", "coalesce(root, parent) AS root")
     return store(roots)
 
@@ -38,6 +40,6 @@ def _parents(edges: DataFrame, turn: int) -> DataFrame:
 def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """The edges between parents. Each join renames one end and reverses the edge for the next."""
     for _ in range(2):
-        renamed = join_salted(edges, parents.drop("count"), ["node"], counts=parents)
+        renamed = join_salted(edges, parents.drop("count").hint("merge"), ["node"], counts=parents)
         edges = renamed.selectExpr("other AS node", "parent AS other")
     return edges.where("node != other").distinct()

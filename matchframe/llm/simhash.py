@@ -54,13 +54,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
         prints = store(fingerprints(docs, shingle_words))
         distinct = store(aggregate(prints, ["fingerprint"], {"first_id": "min(doc_id)", "count": "count(*)"}))
         roots = connected_components(fingerprint_links(distinct, radius, store), store)
-        linked = store(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+        # These tables grow with the corpus, and a broadcast takes many times the file size that Spark judges them by.
+        linked = store(distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint"))
         smallest = store(aggregate(linked, ["root"], {"smallest_id": "min(first_id)", "count": "count(*)"}))
-        merged = join_salted(linked.select("fingerprint", "root"), smallest.drop("count"), ["root"], counts=smallest)
-        groups = distinct.join(merged, "fingerprint", "left").selectExpr(
+        members = linked.select("fingerprint", "root")
+        merged = join_salted(members, smallest.drop("count").hint("merge"), ["root"], counts=smallest)
+        groups = distinct.join(merged.hint("merge"), "fingerprint", "left").selectExpr(
             "fingerprint", "coalesce(smallest_id, first_id) AS component_id"
         )
-        return materialize(join_salted(prints, store(groups), ["fingerprint"], counts=distinct))
+        return materialize(join_salted(prints, store(groups).hint("merge"), ["fingerprint"], counts=distinct))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

@@ -7,7 +7,7 @@ import xxhash
 from matchframe.llm.components import connected_components
 from matchframe.llm.simhash import drop_near_duplicates, fingerprint_links, fingerprints, near_duplicate_groups
 from matchframe.sources.tables import materialize
-from tests.helpers import plans_run, tuples
+from tests.helpers import plans_run, session_settings, tuples
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, odd_documents, prose, table
 
 
@@ -95,3 +95,13 @@ def test_odd_rows(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and set(by_id(kept)) == {row[2] for row in expected}
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_no_table_of_fingerprints_or_groups_passes_through_the_driver(spark):
+    words = [f"word{number}" for number in range(1000)]
+    texts = {number: " ".join(words[number:]) for number in range(6)}
+    docs = table(spark, list(texts.items()), "doc_id long, text string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}), plans_run(spark) as plans:
+        groups = tuples(near_duplicate_groups(docs))
+    assert groups == brute_force(texts) and len({row[2] for row in groups}) < len({row[1] for row in groups})
+    assert not any("BroadcastExchange" in plan for plan in plans)
