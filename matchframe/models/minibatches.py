@@ -6,6 +6,7 @@ for all networks. The operations keep their order, since training magnifies any
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 import numpy as np
 
@@ -38,6 +39,16 @@ class Learners:
             for before, weights, first, second in zip(self._before, self._weights, *self._moments.copy())
         ]
 
+    def split(self, size: int) -> list[Self]:
+        """The networks in groups of `size` that go on independently, each with its batches and losses so far."""
+        states, groups = self.states(), []
+        for start in range(0, len(states), size):
+            own = slice(start, start + size)
+            group = type(self)(states[own], self._rates[own, 0])
+            group.batches, group.summed_losses = self.batches, self.summed_losses[own].copy()
+            groups.append(group)
+        return groups
+
     def learn(self, examples: Sequence[np.ndarray], batch_size: int) -> None:
         """Take a step per batch of each network's rows, which end in the target. The last batch may be short."""
         rows = np.stack(examples)

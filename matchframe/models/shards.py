@@ -1,9 +1,11 @@
 """Training rows, dealt into shards that stay on the executors between passes."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from matchframe.functions.sql import quoted
+from matchframe.models.matrices import packed, unpacked
 from matchframe.operators import splits
 
 # Shard results are added up in groups of this size, level by level, until one group is left.
@@ -49,16 +52,22 @@ class ShardedRows:
 
         The order of additions is fixed by shard number, so sums repeat bit for bit on any cluster.
         """
+        return self.sum_over_groups(partial(map, work), 1)
+
+    def sum_over_groups(
+        self, work: Callable[[Sequence[Shard]], Iterable[Mapping[str, np.ndarray]]], size: int
+    ) -> dict[str, np.ndarray]:
+        """Like `sum_over_shards`, for `work` that takes up to `size` shards of a task and has a result for each."""
         columns = self.columns
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (block for batch in batches for block in batch.to_struct_array()):
-                matrix = np.frombuffer(block["matrix"].as_buffer()).reshape(-1, len(columns))
-                vectors = work(Shard(columns, np.frombuffer(block["row_hashes"].as_buffer(), np.int64), matrix))
-                part = block["shard"].as_py()
-                yield pa.RecordBatch.from_pylist(
-                    [{"name": name, "part": part, "vector": vector} for name, vector in vectors.items()]
-                )
+            blocks = (block for batch in batches for block in batch.to_struct_array())
+            while group := list(islice(blocks, size)):
+                yield pa.RecordBatch.from_pylist([
+                    {"name": name, "part": block["shard"].as_py(), "vector": vector}
+                    for block, vectors in zip(group, work([_opened(block, columns) for block in group]), strict=True)
+                    for name, vector in vectors.items()
+                ])
 
         results, parts = self.blocks.mapInArrow(run, _RESULT), self.shard_count
         while parts > _FAN_IN:
@@ -82,17 +91,18 @@ def sharded(
     shards = splits.shard_count(row_count, shard_rows)
 
     def pack(shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by("row_hash")
-        matrix = np.column_stack([ordered[name].to_numpy() for name in columns])
+        order = pc.sort_indices(shard["row_hash"]).to_numpy()
+        matrix = pc.list_flatten(shard["numbers"]).to_numpy().reshape(-1, len(columns))[order]
         return pa.Table.from_pylist([{
             "shard": shard["shard"][0].as_py(),
             "spoiled_rows": np.count_nonzero(~np.isfinite(matrix).all(axis=1)),
-            "row_hashes": ordered["row_hash"].to_numpy().tobytes(),
-            "matrix": matrix.tobytes(),
+            "row_hashes": shard["row_hash"].to_numpy()[order].tobytes(),
+            "matrix": packed(matrix),
         }])
 
-    doubles = [f"double({name}) AS {name}" for name in map(quoted, columns)]
-    blocks = splits.deal_into_shards(rows, keys, doubles, shards, seed).groupBy("shard").applyInArrow(pack, _BLOCK)
+    # One array reaches Python much quicker than as many columns.
+    numbers = [f"array({', '.join(f'double({name})' for name in map(quoted, columns))}) AS numbers"]
+    blocks = splits.deal_into_shards(rows, keys, numbers, shards, seed).groupBy("shard").applyInArrow(pack, _BLOCK)
     blocks.persist()
     try:
         if spoiled := blocks.selectExpr("sum(spoiled_rows)").first()[0]:
@@ -102,6 +112,11 @@ def sharded(
         blocks.unpersist()
 
 
+def _opened(block: pa.StructScalar, columns: Sequence[str]) -> Shard:
+    row_hashes = np.frombuffer(block["row_hashes"].as_buffer(), np.int64)
+    return Shard(columns, row_hashes, unpacked(block["matrix"].as_buffer()))
+
+
 def _ordered_sum(results: pa.Table) -> np.ndarray:
     return np.stack(results.sort_by("part")["vector"].to_numpy()).sum(axis=0)
 

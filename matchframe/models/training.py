@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 _ROWS_PER_PRODUCT = 512
 # The rows of so many batches are fetched from a shard together.
 _BATCHES_AT_ONCE = 32
+# A task trains several shards at once, up to so many networks and rows in all.
+_NETWORKS_AT_ONCE = 8
+_ROWS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -99,8 +102,8 @@ def train_networks(
         if not data.row_count:
             return states
         for epoch in range(finished_epochs + 1, options.epochs + 1):
-            work = partial(_train_shard, epoch=epoch, objectives=objectives, states=states, options=options)
-            sums = data.sum_over_shards(work)
+            work = partial(_train_shards, epoch=epoch, objectives=objectives, states=states, options=options)
+            sums = data.sum_over_groups(work, _shards_at_once(len(objectives), options.shard_rows))
             states = {name: _average_of_shards(state, sums[name], data) for name, state in states.items()}
             for name, state in states.items():
                 log.info("%s: epoch %d, mean batch loss %.6g", name, epoch, state.losses[-1])
@@ -141,30 +144,57 @@ def _columns_of(objectives: Iterable[Objective]) -> list[str]:
     return sorted({name for objective in objectives for name in (*objective.inputs, objective.target)})
 
 
-def _train_shard(
-    shard: Shard,
+def _shards_at_once(networks: int, shard_rows: int) -> int:
+    return max(1, min(_NETWORKS_AT_ONCE // max(1, networks), _ROWS_AT_ONCE // shard_rows))
+
+
+def _train_shards(
+    shards: Sequence[Shard],
     epoch: int,
     objectives: Mapping[str, Objective],
     states: Mapping[str, TrainingState],
     options: TrainingOptions,
-) -> dict[str, np.ndarray]:
-    """One epoch on one shard. Per network: batches, their summed loss, and the state times the rows."""
-    order, sums, alike = splits.epoch_permutation(shard.row_hashes, epoch), {}, defaultdict(dict)
+) -> list[dict[str, np.ndarray]]:
+    """One epoch on each shard. Per shard and network: batches, their summed loss, and the state times the rows."""
+    orders = [splits.epoch_permutation(shard.row_hashes, epoch) for shard in shards]
+    results, alike = [{} for _ in shards], defaultdict(dict)
     for name, objective in objectives.items():
         alike[states[name].network.layers()[0].shape, states[name].steps][name] = objective
     for group in alike.values():
-        rates = [options.of(objective).learning_rate for objective in group.values()]
-        learners, size = Learners([states[name] for name in group], rates), _BATCHES_AT_ONCE * options.batch_size
-        for examples in zip(*(shard.batches([*goal.inputs, goal.target], size, order) for goal in group.values())):
+        trained = _learn_in_step(shards, orders, list(group.values()), [states[name] for name in group], options)
+        for sums, order, learners in zip(results, orders, trained):
+            for name, state, summed_loss in zip(group, learners.states(), learners.summed_losses):
+                learned = np.concatenate([state.network.weights, state.first_moment, state.second_moment])
+                sums[name] = np.concatenate([[learners.batches, summed_loss], len(order) * learned])
+    return results
+
+
+def _learn_in_step(
+    shards: Sequence[Shard],
+    orders: Sequence[np.ndarray],
+    goals: Sequence[Objective],
+    states: list[TrainingState],
+    options: TrainingOptions,
+) -> list[Learners]:
+    """Train each shard's own copy of the networks. The copies step together until the shortest shard runs out."""
+    size = _BATCHES_AT_ONCE * options.batch_size
+
+    def learn(learners: Learners, visits: Sequence[tuple[Shard, np.ndarray]]) -> None:
+        feeds = [shard.batches([*goal.inputs, goal.target], size, order) for shard, order in visits for goal in goals]
+        for examples in zip(*feeds):
             learners.learn(examples, options.batch_size)
-        for name, state, summed_loss in zip(group, learners.states(), learners.summed_losses):
-            learned = np.concatenate([state.network.weights, state.first_moment, state.second_moment])
-            sums[name] = np.concatenate([[learners.batches, summed_loss], len(order) * learned])
-    return sums
+
+    common_rows = min(map(len, orders)) // size * size
+    together = Learners(states * len(shards), [options.of(goal).learning_rate for goal in goals] * len(shards))
+    learn(together, [(shard, order[:common_rows]) for shard, order in zip(shards, orders)])
+    apart = together.split(len(goals))
+    for learners, shard, order in zip(apart, shards, orders):
+        learn(learners, [(shard, order[common_rows:])])
+    return apart
 
 
 def _average_of_shards(before: TrainingState, sums: np.ndarray, data: ShardedRows) -> TrainingState:
-    """The state after an epoch, from the results of `_train_shard` added up over all shards."""
+    """The state after an epoch, from the results of `_train_shards` added up over all shards."""
     batches, summed_loss = sums[:2]
     weights, first_moment, second_moment = sums[2:].reshape(3, -1) / data.row_count
     steps = before.steps + math.ceil(batches / data.shard_count)

@@ -136,7 +136,8 @@ def deal_into_shards(
 def epoch_permutation(row_hashes: np.ndarray, epoch: int) -> np.ndarray:
     """The order in which an epoch visits a shard's rows, given sorted by hash; see `_TURN`."""
     turns = ((row_hashes & _LOW_HALF) + epoch * (row_hashes >> 32)) & _LOW_HALF
-    return np.argsort(turns, kind="stable")
+    # With each row's place below its turn, a plain sort does the work of a stable one several times quicker.
+    return np.sort(turns.view(np.uint64) << 32 | np.arange(len(turns), dtype=np.uint64)).view(np.int64) & _LOW_HALF
 
 
 def assign_batches(
